@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.functions.accounts import account_number, use_code
+from parcelreach.functions.accounts import LAYER_CODES, account_number, use_code
 from parcelreach.functions.text import trim_space
 from parcelreach.operators.rolls import REPORT_CODES_MARKERS, csv_fields, is_report_header
-from parcelreach.operators.skew import join_summary, spread
+from parcelreach.operators.skew import join_summary
 from parcelreach.workspace import checkpoint, measured
 
 # Shorter numbers turn up everywhere by chance.
@@ -14,6 +14,8 @@ MIN_ID_DIGITS = 5
 # What a land-use code looks like: a class letter, a digit and perhaps a suffix.
 CODE_PATTERN = "[A-Za-z][0-9][A-Za-z]?"
 
+_FILE = ("src", "file_name")
+
 
 def known_ids(shapes: DataFrame) -> DataFrame:
     """Each county's distinct ``account`` numbers that are long enough to be told from chance."""
@@ -52,13 +54,17 @@ def infer_layouts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     Fixed-width files get spans of characters, from 0 with the end excluded. ``id_share`` and ``code_share`` are
     the fractions of the file's records that support the proposal.
     """
-    text = spread(lines.select("src", "file_name", "line_no", "line_text").where("line_text != ''"), "file_name", "line_no")
+    text = lines.select(*_FILE, "line_no", "line_text").where("line_text != ''")
     files = checkpoint(_formats(text))
     rows = join_summary(text, files.select("file_name", "format"), "file_name")
-    cells = checkpoint(_candidate_cells(rows))
-
-    accounts = cells.withColumn("account", account_number("token")).join(ids, ["src", "account"], "left_semi")
-    codes = cells.where(use_code("token").rlike(rf"^{CODE_PATTERN}\z"))
+    fields, fixed = checkpoint(_delimited_cells(rows)), rows.where("format = 'fixed'")
+
+    numbers = fields.union(_number_cells(fixed)).withColumn("account", account_number("token"))
+    accounts = numbers.join(ids, ["src", "account"], "left_semi").withColumn("is_typical", F.lit(True))
+    words = fields.union(_tokens(fixed, CODE_PATTERN, *_FILE).selectExpr("*", "start + length(token)"))
+    # Other fields may look like codes too, but only the real one is mostly homes.
+    codes = words.where(use_code("token").rlike(rf"^{CODE_PATTERN}\z"))
+    codes = codes.withColumn("is_typical", use_code("token").rlike(LAYER_CODES))
     proposed = files
     for name, evidence in (("id", accounts), ("code", codes)):
         proposed = proposed.join(_likeliest_place(evidence).toDF("file_name", name), "file_name", "left")
@@ -115,24 +121,31 @@ def _formats(lines: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_cells(lines: DataFrame) -> DataFrame:
-    """Every ``token`` that could be an id or a code. Its ``start`` and ``end`` count fields or characters."""
-    key = "src", "file_name"
+def _delimited_cells(lines: DataFrame) -> DataFrame:
+    """Each field that has a digit as a ``token``, with its place as ``start`` and ``end``."""
     report_cells = f"""array(
         if({is_report_header()}, regexp_extract(line_text, r'\\S+', 0), NULL),
         regexp_extract(line_text, r'{REPORT_CODES_MARKERS[0]}\\s*(\\w*)', 1))"""
     fields = f"""CASE format WHEN 'tab' THEN split(line_text, '\\t') WHEN 'csv' THEN {csv_fields()}
         WHEN 'report' THEN {report_cells} END"""
-    delimited = lines.selectExpr(*key, f"posexplode({fields}) AS (start, token)").where("token RLIKE '[0-9]'")
-    pattern = f"[0-9][0-9.-]{{{MIN_ID_DIGITS - 2},}}[0-9]|{CODE_PATTERN}(?![0-9]{{{MIN_ID_DIGITS - 1}}})"
-    fixed = _tokens(lines.where("format = 'fixed'"), pattern, *key)
-    return delimited.selectExpr(*key, "token", "start", "start + 1 AS end").union(
-        fixed.selectExpr(*key, "token", "start", "start + length(token)")
-    )
+    cells = lines.selectExpr(*_FILE, f"posexplode({fields}) AS (start, token)").where("token RLIKE '[0-9]'")
+    return cells.selectExpr(*_FILE, "token", "start", "start + 1 AS end")
+
+
+def _number_cells(lines: DataFrame) -> DataFrame:
+    """The heads and tails of each number in fixed-width lines, where an id may run into the field beside it."""
+    numbers = _tokens(lines, f"[0-9][0-9.-]{{{MIN_ID_DIGITS - 2},}}[0-9]", *_FILE)
+    cuts = numbers.selectExpr("*", f"explode(sequence({MIN_ID_DIGITS}, length(token))) AS size")
+    head = "struct(left(token, size) AS token, start, start + size AS end)"
+    tail = "struct(right(token, size) AS token, start + length(token) - size AS start, start + length(token) AS end)"
+    # A tail that differs from a longer one only by leading zeros would count the same id again.
+    is_new = "right(token, size) RLIKE '^[1-9]' AND left(token, length(token) - size) RLIKE '[1-9]'"
+    return cuts.selectExpr(*_FILE, f"inline(if({is_new}, array({head}, {tail}), array({head})))")
 
 
 def _likeliest_place(cells: DataFrame) -> DataFrame:
     """Per file, the span of the cells that most often start, or end, at one place: a field is aligned either way."""
+    summary = "count_if(is_typical) AS typical", "count(*) AS hits", "min(start) AS start", "max(end) AS end"
     aligned = cells.selectExpr("*", "explode(array(start, -end)) AS edge")
-    places = aligned.groupBy("file_name", "edge").agg(*map(F.expr, ("count(*) AS hits", "min(start) AS start", "max(end) AS end")))
-    return places.groupBy("file_name").agg(F.expr("max_by(struct(hits, start, end), struct(hits, -start, end))"))
+    places = aligned.groupBy("file_name", "edge").agg(*map(F.expr, summary))
+    return places.groupBy("file_name").agg(F.expr("max_by(struct(hits, start, end), struct(typical, hits, edge))"))

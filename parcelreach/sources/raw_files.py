@@ -5,13 +5,13 @@ Each reader returns the columns of the matching table in ``parcelreach.schemas``
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from parcelreach.functions.text import decode_text
+from parcelreach.functions.text import decode_text, null_if_empty
 from parcelreach.operators.skew import join_summary
+from parcelreach.schemas import INPUT_SCHEMAS
 from parcelreach.sources.files import read_files, read_lines
 
-# Quotes are doubled, not escaped by a backslash, and a quoted cell may span lines.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 # Tab-separated rolls come in Windows-1252, and all others in UTF-8.
 ROLL_IS_UTF8 = "NOT startswith(layout, 'tab')"
 
@@ -21,16 +21,28 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.strip().lower().replace(" ", "_") for name in rows.columns))
 
 
-def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The census survey with every cell as text. Its header decides which measures there are."""
-    return normalize_headers(spark.read.csv(path, **CSV_OPTIONS))
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header, every cell as text. Quotes are doubled, and a quoted cell may span lines."""
+    # Left to detect CRLF line ends by itself, the parser would also rewrite the line breaks within cells.
+    rows = normalize_headers(spark.read.csv(path, header=True, escape='"', multiLine=True, lineSep="\n"))
+    first, last = (f"`{rows.columns[end]}`" for end in (0, -1))
+    without_return = F.expr(rf"regexp_replace({last}, r'\r\z', '')")
+    return rows.where(rf"NOT {first} <=> '\r'").withColumn(rows.columns[-1], without_return)
 
 
 def read_campus_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The campus list with every cell as text. Without a ``campus_id`` column, rows are numbered in file order."""
-    rows = normalize_headers(spark.read.csv(path, **CSV_OPTIONS))
-    numbered = "campus_id" in rows.columns
-    return rows.withColumn("campus_id", F.expr("bigint(campus_id)" if numbered else "monotonically_increasing_id() + 1"))
+    """The campus list. Without a ``campus_id`` column, its rows are numbered in file order."""
+    rows = read_csv(spark, path)
+    number = "bigint(campus_id)" if "campus_id" in rows.columns else "monotonically_increasing_id() + 1"
+    return rows.withColumn("campus_id", F.expr(number))
+
+
+def read_sources_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The county settings. A setting that has no column is null for every county."""
+    rows = read_csv(spark, path)
+    schema = StructType.fromDDL(INPUT_SCHEMAS["county_sources"])
+    complete = _with_defaults(rows, **dict.fromkeys(schema.names, "string(NULL)"))
+    return complete.select([null_if_empty(field.name).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def read_roll_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
@@ -65,5 +77,5 @@ def read_archive_folder(spark: SparkSession, folder: str, manifest: DataFrame) -
     )
 
 
-def _with_defaults(manifest: DataFrame, **defaults: str) -> DataFrame:
-    return manifest.withColumns({name: F.expr(sql) for name, sql in defaults.items() if name not in manifest.columns})
+def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in defaults.items() if name not in rows.columns})
