@@ -28,14 +28,13 @@ def parse_json(text: Column | str, schema: str) -> Column:
 def geometry_to_geom(geometry: Column, *, latitude_first: Column | bool = False) -> Column:
     """A GeoJSON Polygon or MultiPolygon as a multipolygon, without third coordinates.
 
-    ``geometry`` has the fields ``type`` and ``coordinates``, the latter still as JSON text. Other types and
+    ``geometry`` has the fields ``type`` and ``coordinates``, the latter as an array of JSON texts. Other types and
     wrong nesting give null. A coordinate that isn't a number stays as a null, which ``has_geom`` rejects.
     """
     kind = geometry["type"]
-    numbers = F.regexp_replace(geometry["coordinates"], _STRING_OR_BOOLEAN, "null")
-    nested = F.when(kind == "MultiPolygon", numbers).when(
-        kind == "Polygon", F.concat(F.lit("["), numbers, F.lit("]"))
-    )
+    listed = F.array_join(geometry["coordinates"], ",", "null")
+    form = F.when(kind == "MultiPolygon", "[%s]").when(kind == "Polygon", "[[%s]]")
+    nested = F.printf(form, F.regexp_replace(listed, _STRING_OR_BOOLEAN, "null"))
     x_at = F.lit(latitude_first).cast("int")
     return _map_vertices(
         F.from_json(nested, "array<array<array<array<double>>>>", _STRICT),
@@ -44,11 +43,11 @@ def geometry_to_geom(geometry: Column, *, latitude_first: Column | bool = False)
 
 
 def to_feature(geom: Column | str, properties: Column) -> Column:
-    """The text of a GeoJSON Feature. ``properties`` is JSON text; null stands for none."""
+    """The text of a GeoJSON Feature. ``properties`` is the JSON text of an object; anything else means none."""
     coordinates = F.to_json(_map_vertices(geom, lambda corner: F.array(corner["x"], corner["y"])))
     return F.concat(
         F.lit('{"type":"Feature","properties":'),
-        F.coalesce(properties, F.lit("{}")),
+        F.when(properties.startswith("{"), properties).otherwise("{}"),
         F.lit(',"geometry":{"type":"MultiPolygon","coordinates":'),
         coordinates,
         F.lit("}}"),

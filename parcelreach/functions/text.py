@@ -1,5 +1,7 @@
 """Reading numbers and text out of cells typed by hand. Unreadable input gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def whole_number(text: Column | str) -> Column:
 def decimal_number(text: Column | str) -> Column:
     """A finite decimal number. A plain cast would also accept ``NaN``, ``Infinity`` and ``1d``."""
     number = F.regexp_extract(trim_space(text), _DECIMAL, 0).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # The remainder leaves a finite number as it is and turns an overflow such as 1e999 into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def decode_text(raw: Column | str, is_utf8: Column) -> Column:

@@ -32,7 +32,9 @@ def count_outside(geoms: pa.Array, point_lists: pa.Array, tolerance: float) -> p
     stride = max(len(row), 1)
     pairs, crossings = np.unique((shapes.ring_polygon[edges.ring[edge]] * stride + point)[crossed], return_counts=True)
     held[pairs[crossings % 2 == 1] % stride] = True
-    return records(points=np.bincount(row, minlength=shapes.count), outside=np.bincount(row[~held], minlength=shapes.count))
+    return records(
+        points=np.bincount(row, minlength=shapes.count), outside=np.bincount(row[~held], minlength=shapes.count)
+    )
 
 
 def distance_to_segment(x: np.ndarray, y: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> np.ndarray:

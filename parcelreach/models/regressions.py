@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.settings import ADULT_TOTAL, POVERTY_BANDS, POVERTY_TOTAL, WORKING_AGE_TOTAL
-from parcelreach.workspace import measured
+from parcelreach.workspace import measured, small_table
 
 
 def _ratio(part: str, whole: str) -> str:
@@ -47,7 +47,7 @@ def predict_income(census: DataFrame) -> DataFrame:
     The model is a ridge regression of log income. Tracts whose code ends in 0 or 5 are held out. An unknown
     predictor takes its training mean, and predictions stay within the range of the training incomes.
     """
-    role = "CASE WHEN median_income IS NULL THEN 'missing' WHEN right(tract, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
+    role = "if(median_income IS NULL, 'missing', if(right(tract, 1) IN ('0', '5'), 'test', 'train'))"
     predictors = {f"share_{i}": sql for i, sql in enumerate(_INCOME_PREDICTORS)}
     income = "if(role = 'train', median_income, NULL)"
     tracts, seen = measured(
@@ -97,7 +97,7 @@ def people_per_dwelling(parcels: DataFrame, census: DataFrame) -> DataFrame:
         (term, float(_determinant([*matrix[:i], moments, *matrix[i + 1 :]]) / divisor) if divisor else None, count)
         for i, term in enumerate(terms)
     ]
-    return parcels.sparkSession.createDataFrame(rows, "term string, coefficient double, observations bigint")
+    return small_table(parcels.sparkSession, rows, "term string, coefficient double, observations bigint")
 
 
 def access_odds(residents: DataFrame, index: PolygonIndex, census: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -109,13 +109,17 @@ def access_odds(residents: DataFrame, index: PolygonIndex, census: DataFrame, pe
     inhabited = residents.where("people > 0").select("shape_id", "x", "y", "tract", "people")
     outcomes = index.summarize(inhabited, label="double(count(campuses) > 0)").groupBy("tract", "label").sum("people")
     profiles = census.selectExpr("tract", *(f"{sql} AS {name}" for name, sql in PROFILE.items())).dropna()
-    rows, seen = measured(outcomes.toDF("tract", "label", "people").join(profiles, "tract"), labels="collect_set(label)")
+    rows, seen = measured(
+        outcomes.toDF("tract", "label", "people").join(profiles, "tract"), labels="collect_set(label)"
+    )
     terms = []
     if len(seen["labels"]) == 2:
-        regression = LogisticRegression(weightCol="people", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500)
+        regression = LogisticRegression(
+            weightCol="people", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+        )
         model = regression.fit(rows.withColumn("features", array_to_vector(F.array(*PROFILE))))
         terms = [("intercept", model.intercept), *zip(PROFILE, model.coefficients.toArray().tolist())]
-    return residents.sparkSession.createDataFrame(terms, "term string, coefficient double")
+    return small_table(residents.sparkSession, terms, "term string, coefficient double")
 
 
 def _determinant(matrix: list[list[Fraction]]) -> Fraction:

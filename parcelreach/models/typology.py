@@ -73,7 +73,9 @@ def _squared_distance(centre: list[float]) -> str:
 def _nearest(centres: list[list[float]]) -> Column:
     # Ties are settled by the centre itself, so that renumbering the clusters moves no tract.
     rank = sorted(centres).index
-    options = (f"struct({_squared_distance(c)} AS gap, {rank(c)} AS rank, {i} AS cluster)" for i, c in enumerate(centres))
+    options = (
+        f"struct({_squared_distance(c)} AS gap, {rank(c)} AS rank, {i} AS cluster)" for i, c in enumerate(centres)
+    )
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 

@@ -48,7 +48,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     box = "struct(min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax) AS box"
     cells = core.groupBy(*_CELL).agg(*map(F.expr, ("min(lowest) AS node", f"array({extremes}) AS extremes", box)))
     cells = checkpoint(cells)
-    clusters = with_component(cells.select(*_CELL, "node"), "node", _cell_links(cells, core, radius, near), "cluster_id")
+    clusters = with_component(
+        cells.select(*_CELL, "node"), "node", _cell_links(cells, core, radius, near), "cluster_id"
+    )
     core = checkpoint(join_summary(core, clusters, _CELL).select(*_CELL, "x", "y", "cluster_id"))
 
     border = (
@@ -59,7 +61,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
         .agg(F.expr("'border' AS role"), F.expr("min(cluster_id) AS cluster_id"))
     )
     roles = border.union(core.selectExpr("x", "y", "'core'", "cluster_id"))
-    return points.join(roles, ["x", "y"], "left").selectExpr("shape_id", "coalesce(role, 'noise') AS role", "cluster_id")
+    return points.join(roles, ["x", "y"], "left").selectExpr(
+        "shape_id", "coalesce(role, 'noise') AS role", "cluster_id"
+    )
 
 
 def _in_cells_around(rows: DataFrame, offsets: list[tuple[int, int]] = _AROUND) -> DataFrame:

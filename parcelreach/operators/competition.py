@@ -8,7 +8,7 @@ from parcelreach.operators.campuses import institutions, per_mode
 from parcelreach.operators.components import with_component
 from parcelreach.operators.skew import join_summary
 from parcelreach.operators.spatial_join import PolygonIndex
-from parcelreach.workspace import checkpoint
+from parcelreach.workspace import checkpoint, small_table, snapshot
 
 # Gains within this fraction of the best count as equal to it.
 TIE_TOLERANCE = 1e-9
@@ -21,7 +21,11 @@ def closure_impact(residents: DataFrame, index: PolygonIndex, campuses: DataFram
     key = ["opeid8", "travel_mode"]
     reached = catchments(residents.select(*_RESIDENT), index, key, border=True)
     marked = reached.selectExpr("*", "count(*) OVER (PARTITION BY shard, shape_id, travel_mode) = 1 AS is_sole")
-    sums = "sum(people) AS reached_people", "count_if(is_sole) AS sole_parcels", "sum(if(is_sole, people, 0)) AS sole_people"
+    sums = (
+        "sum(people) AS reached_people",
+        "count_if(is_sole) AS sole_parcels",
+        "sum(if(is_sole, people, 0)) AS sole_people",
+    )
     return per_mode(institutions(campuses)).join(marked.groupBy(*key).agg(*map(F.expr, sums)), key, "left").fillna(0)
 
 
@@ -42,7 +46,7 @@ def coverage_classes(covered: DataFrame, parcel: str = "shape_id") -> DataFrame:
     digest = ", ".join(f"bit_xor(xxhash64({seed}, candidate)) OVER (PARTITION BY {parcel})" for seed in (1, 2))
     classed = covered.selectExpr("candidate", "people", f"struct({digest}) AS class")
     sizes = F.expr("count(*) AS parcels"), F.expr("sum(people) AS people")
-    return checkpoint(classed.groupBy("class", "candidate").agg(*sizes))
+    return snapshot(classed.groupBy("class", "candidate").agg(*sizes))
 
 
 def shared_catchments(classes: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def greedy_cover(classes: DataFrame, picks: int) -> DataFrame:
         rows.append((pick, candidate, gain, covered))
     kind = classes.schema["candidate"].dataType.simpleString()
     schema = f"pick int, candidate {kind}, added_people double, covered_people double"
-    return classes.sparkSession.createDataFrame(rows, schema)
+    return small_table(classes.sparkSession, rows, schema)
 
 
 def floating_catchment(residents: DataFrame, polygons: DataFrame) -> DataFrame:

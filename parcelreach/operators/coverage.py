@@ -44,8 +44,10 @@ def covered_area(isochrones: DataFrame, tolerance: float = 0.008) -> DataFrame:
     spans = expand_rows(nearby, _merged_spans, [*TRIP, "spacing"], _SPANS)
 
     reach = f"(spacing * {_SPACINGS_PER_STRETCH})"
-    cut = spans.selectExpr("*", f"explode(sequence(floor(west / {reach}), floor(east / {reach}))) AS stretch").withColumns(
-        {"west": F.expr(f"greatest(west, stretch * {reach})"), "east": F.expr(f"least(east, (stretch + 1) * {reach})")}
+    cut = (
+        spans.selectExpr("*", f"explode(sequence(floor(west / {reach}), floor(east / {reach}))) AS stretch")
+        .withColumn("west", F.expr(f"greatest(west, stretch * {reach})"))
+        .withColumn("east", F.expr(f"least(east, (stretch + 1) * {reach})"))
     )
     areas = _union_area(cut, list(TRIP), within=["stretch"])
     return trips.join(areas, list(TRIP), "left").selectExpr(*TRIP, "campuses", "coalesce(area, 0D) AS covered_area")

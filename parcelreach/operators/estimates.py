@@ -36,7 +36,9 @@ def area_quantiles(measured_shapes: DataFrame, percentiles: Sequence[int]) -> Da
     """Per county and ``percentile``, one of its shapes' areas that has about that rank."""
     areas = F.percentile_approx("area", [percentile / 100 for percentile in percentiles], _RANK_ACCURACY)
     counties = measured_shapes.where("area IS NOT NULL").groupBy("src")
-    summary = counties.agg(F.expr("count(*) AS shapes"), F.lit(list(percentiles)).alias("percentile"), areas.alias("area"))
+    summary = counties.agg(
+        F.expr("count(*) AS shapes"), F.lit(list(percentiles)).alias("percentile"), areas.alias("area")
+    )
     rows = summary.selectExpr("src", "shapes", "inline(arrays_zip(percentile, area))")
     return rows.select("src", "percentile", "shapes", "area")
 

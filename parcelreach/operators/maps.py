@@ -65,7 +65,9 @@ def dissolve(shapes: DataFrame, parcels_per_piece: int = PARCELS_PER_PIECE) -> D
     distinct = shapes.groupBy("use_class", outline_key()).agg(*map(F.expr, summary))
     lots = repair_polygons(distinct.select("lot", "use_class", "parcels", "geom")).where("area > 0")
     lots = checkpoint(lots)
-    sides = expand_rows(lots, _directed_sides, ["lot", "use_class"], "x0 double, y0 double, x1 double, y1 double, way bigint")
+    sides = expand_rows(
+        lots, _directed_sides, ["lot", "use_class"], "x0 double, y0 double, x1 double, y1 double, way bigint"
+    )
     sides = checkpoint(sides)
 
     shared = sides.groupBy("use_class", *_SIDE).agg(F.expr("min(lot) AS lowest"), F.expr("count(*) AS lots"))

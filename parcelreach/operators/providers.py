@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.functions.geojson import geometry_to_geom, parse_json, to_feature, using
+from parcelreach.functions.geojson import geometry_to_geom, parse_json, using
 from parcelreach.functions.text import decimal_number, whole_number
 from parcelreach.operators.isochrones import FEATURE, POLYGON_KEY, polygon_path, with_checked_geom
 from parcelreach.settings import TRIAL_MINUTES, durations
@@ -89,14 +89,13 @@ def with_reply_polygon(responses: DataFrame) -> DataFrame:
 
 
 def harvestable(replies: DataFrame, files: DataFrame) -> DataFrame:
-    """For each absent file the earliest decoded reply with a polygon: ``file_path``, ``response_id``, ``feature``."""
+    """For each absent file the earliest decoded reply with a polygon, and the ``properties`` that its file keeps."""
     usable = replies.where(r"geom IS NOT NULL AND unitid_ipeds RLIKE r'^[0-9]+\z' AND opeid8 RLIKE r'^[0-9]+\z'")
     properties = "if(provider = 'otp', get_json_object(body, '$.features[0].properties'), NULL) AS properties"
     earliest = usable.groupBy(polygon_path().alias("file_path")).agg(
         F.expr(f"min_by(struct(response_id, geom, {properties}), struct(received_at, response_id)) AS reply")
     )
-    feature = to_feature("reply.geom", F.expr("if(startswith(reply.properties, '{'), reply.properties, NULL)"))
-    return without_existing(earliest, files).select("file_path", "reply.response_id", feature.alias("feature"))
+    return without_existing(earliest, files).select("file_path", "reply.*")
 
 
 def failed_replies(replies: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def _body_part(path: str) -> Column:
 
 
 def _one_ring(ring: Column) -> Column:
-    return F.struct(F.lit("Polygon").alias("type"), F.concat(F.lit("["), ring, F.lit("]")).alias("coordinates"))
+    return F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates"))
 
 
 def _first_feature_geometry() -> Column:

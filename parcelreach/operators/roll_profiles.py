@@ -75,7 +75,11 @@ def infer_layouts(lines: DataFrame, ids: DataFrame) -> DataFrame:
         "fields",
         *(f"if(format IN ('tab', 'csv'), {name}.start, NULL) AS {name}_field" for name in ("id", "code")),
         *(f"get(header, {name}.start) AS {name}_column" for name in ("id", "code")),
-        *(f"if(format = 'fixed', {name}.{end}, NULL) AS {name}_{end}" for name in ("id", "code") for end in ("start", "end")),
+        *(
+            f"if(format = 'fixed', {name}.{end}, NULL) AS {name}_{end}"
+            for name in ("id", "code")
+            for end in ("start", "end")
+        ),
         *(f"least(1D, coalesce({name}.hits, 0) / records) AS {name}_share" for name in ("id", "code")),
     )
 

@@ -57,7 +57,9 @@ def areal_weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     tracts = study.table("tract_shapes").selectExpr("geoid AS tract", "geom")
     transit = checkpoint(study.isochrones(modes=["transit"]).select("geom"))
     parcels, index, by_area = in_parallel(
-        spark, lambda: study.parcels, lambda: reach_index(transit), lambda: checkpoint(covered_share(tracts, "tract", transit))
+        spark, lambda: study.parcels, lambda: reach_index(transit), lambda: checkpoint(
+            covered_share(tracts, "tract", transit)
+        )
     )
     by_centre = index.summarize(shape_centres(tracts, "tract"), centre_served="count(campuses) > 0").drop("x", "y")
     return by_area.join(equity.served_weight(parcels, index), "tract", "left").join(by_centre, "tract")
@@ -66,7 +68,7 @@ def areal_weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def underserved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense neighbourhoods of homes that no campus reaches by transit."""
     study = Study(spark, data_dir)
-    parcels, index = study.parcels_and(lambda: study.reach(modes=["transit"]))
+    parcels, index = study.homes_and(lambda: study.reach(modes=["transit"]))
     homes = checkpoint(unreached(parcels.select("shape_id", "x", "y"), index))
     return density_clusters(homes, CLUSTER_RADIUS_DEGREES, CLUSTER_MIN_HOMES)
 
@@ -75,7 +77,7 @@ def institution_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels behind the institution report: each once per institution and mode that strictly holds it."""
     study = Study(spark, data_dir)
     key = ["opeid8", "travel_mode"]
-    parcels, index = study.parcels_and(lambda: study.reach(*key))
+    parcels, index = study.homes_and(lambda: study.reach(*key))
     covered = catchments(parcels.select("shape_id", "x", "y", "tract"), index, key, border=False)
     return covered.select(*key, "shape_id", "tract")
 
@@ -83,7 +85,9 @@ def institution_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who would lose all access by a mode if one institution closed."""
     study = Study(spark, data_dir)
-    return competition.closure_impact(*study.residents_and(lambda: study.reach("opeid8", "travel_mode")), study.campuses)
+    return competition.closure_impact(
+        *study.residents_and(lambda: study.reach("opeid8", "travel_mode")), study.campuses
+    )
 
 
 def catchment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,9 @@ def new_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = checkpoint(centres.groupBy("x", "y").agg(F.expr("min(geoid) AS candidate")))
     classes = competition.coverage_classes(within_distance(demand, sites, SITE_RADIUS_METERS))
     picks = competition.greedy_cover(classes, PICKS)
-    return sites.join(F.broadcast(picks), "candidate").selectExpr("pick", "candidate AS tract", "x", "y", "added_people")
+    return sites.join(F.broadcast(picks), "candidate").selectExpr(
+        "pick", "candidate AS tract", "x", "y", "added_people"
+    )
 
 
 def floating_catchment_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +126,7 @@ def floating_catchment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_parcels_reached(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct parcels that each sector reaches per mode and duration, estimated from stored sketches."""
     study = Study(spark, data_dir)
-    parcels, index = study.parcels_and(lambda: study.reach("sector_code", *TRIP, minutes=durations(LONGEST_MINUTES)))
+    parcels, index = study.homes_and(lambda: study.reach("sector_code", *TRIP, minutes=durations(LONGEST_MINUTES)))
     sketches = Warehouse.scratch(spark).replace("reach_sketches", estimates.reach_sketches(parcels, index))
     return estimates.parcels_per_sector(sketches)
 

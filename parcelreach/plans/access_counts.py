@@ -45,8 +45,13 @@ class ModeCounts:
         moved = count_changes(self._parcels, self._campuses, changes)
         before = "0L"
         if self._warehouse.has(COUNTS):
-            moved, before = moved.join(self._warehouse.read(COUNTS), COUNT_KEY, "left"), "coalesce(institution_count, 0)"
-        updated = checkpoint(moved.selectExpr(*COUNT_KEY, f"{before} AS count_before", f"{before} + change AS count_after"))
+            moved, before = (
+                moved.join(self._warehouse.read(COUNTS), COUNT_KEY, "left"),
+                "coalesce(institution_count, 0)",
+            )
+        updated = checkpoint(
+            moved.selectExpr(*COUNT_KEY, f"{before} AS count_before", f"{before} + change AS count_after")
+        )
         self._warehouse.upsert(COUNTS, updated.selectExpr(*COUNT_KEY, "count_after AS institution_count"), COUNT_KEY)
         return updated
 
@@ -54,7 +59,7 @@ class ModeCounts:
 def parcel_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parcel and scenario, the campuses within 30 minutes. Counts of 0 have no row."""
     study = Study(spark, data_dir)
-    parcels, index = study.parcels_and(lambda: scenario_index(study.isochrones()))
+    parcels, index = study.homes_and(lambda: scenario_index(study.isochrones()))
     counts = access_cube(parcels.select("shape_id", "x", "y"), index)
     return Warehouse.scratch(spark).replace("access_counts", counts.drop("x", "y"))
 
@@ -63,7 +68,7 @@ def access_count_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the counts, merges in what the newly harvested polygons change, and lists those changes."""
     study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
     files = study.table("isochrone_files")
-    parcels, harvested = study.parcels_and(
+    parcels, harvested = study.homes_and(
         lambda: harvest(study.table("provider_responses"), files, warehouse.path("polygons"), warehouse)
     )
     counts = ModeCounts(warehouse, parcels, study.campuses)

@@ -21,7 +21,9 @@ class RepeatedTractError(ValueError):
     """The census survey gives a tract more than once."""
 
 
-def load_census(tract_shapes: DataFrame, survey_rows: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def load_census(
+    tract_shapes: DataFrame, survey_rows: DataFrame, warehouse: Warehouse, strict: bool = False
+) -> DataFrame:
     """Merges the survey's measures into the stored table ``census``, which has every tract and its geometry.
 
     The rows of a repeated tract go to ``refused_survey_rows`` instead, since nothing says which one is right. With
@@ -55,7 +57,9 @@ def region_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median incomes, with each suppressed one filled in as the mean of its neighbouring tracts'."""
     study = Study(spark, data_dir)
-    return fill_from_neighbours(attach_measures(study.table("tract_shapes"), study.table("survey_rows")), "median_income")
+    return fill_from_neighbours(
+        attach_measures(study.table("tract_shapes"), study.table("survey_rows")), "median_income"
+    )
 
 
 def tract_hops_to_campus(spark: SparkSession, data_dir: str) -> DataFrame:

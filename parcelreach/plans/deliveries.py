@@ -38,10 +38,21 @@ class Deliveries:
         return reproject(decode_records(self.layers))
 
     def parcel_shapes(self, sources: DataFrame) -> DataFrame:
-        """The records as identified shapes, by the attribute names in each county's settings."""
+        """The records with their ``raw_id`` and ``use_code``, by the attribute names in each county's settings."""
         named = self.records().join(sources.select("src", "id_field", "use_code_field"), "src")
         cells = attribute(F.col("id_field")).alias("raw_id"), attribute(F.col("use_code_field")).alias("use_code")
-        return identify_shapes(named.select("archive_name", "fetched_at", "src", "record_no", *cells, "geom"), sources)
+        return named.select("archive_name", "fetched_at", "layer", "record_no", "src", *cells, "geom")
+
+    def roll_lines(self) -> DataFrame:
+        """The lines of the tax rolls. A long roll is dealt out to many tasks before any line is parsed."""
+        return checkpoint(spread(archived_roll_lines(self.members), "file_name", F.expr("line_no DIV 10000")))
+
+    def boundaries(self) -> DataFrame:
+        """For each kind of layer and each code, the outline from its latest delivery."""
+        cells = {name: attribute(F.lit(field)) for name, field in BOUNDARY_ATTRIBUTES.items()}
+        order = "PARTITION BY layer_kind, geoid ORDER BY fetched_at DESC, archive_name DESC, layer, record_no"
+        ranked = self.records().withColumns(cells).selectExpr("*", f"row_number() OVER ({order}) AS turn")
+        return ranked.where("geoid IS NOT NULL AND turn = 1").select("layer_kind", *cells, "archive_name", "geom")
 
     def rejections(self) -> DataFrame:
         """The ``reason`` for every archive or ``layer`` that gives no records."""
@@ -52,16 +63,36 @@ class Deliveries:
         return rejected.selectExpr("archive_name", "layer", "coalesce(problem, 'no shapefile') AS reason").distinct()
 
 
+def archived_inputs(archives: DataFrame, sources: DataFrame) -> dict[str, DataFrame]:
+    """The inputs ``parcel_shapes``, ``roll_lines`` and ``tract_shapes`` of a study that starts from zips alone.
+
+    Shapes are numbered from the newest delivery to the oldest, so that of two duplicates the newer survives.
+    """
+    parcels = Deliveries(_parcel_archives(archives, sources))
+    tracts = Deliveries(archives.where("layer_kind = 'tract'"))
+
+    def numbered_shapes() -> DataFrame:
+        ordered = checkpoint(parcels.parcel_shapes(sources)).orderBy(
+            F.desc("fetched_at"), "archive_name", "layer", "record_no"
+        )
+        return checkpoint(
+            ordered.selectExpr("monotonically_increasing_id() AS shape_id", "src", "raw_id", "use_code", "geom")
+        )
+
+    steps = {
+        "parcel_shapes": numbered_shapes,
+        "roll_lines": parcels.roll_lines,
+        "tract_shapes": lambda: checkpoint(tracts.boundaries().select("geoid", "statefp", "countyfp", "geom")),
+    }
+    return dict(zip(steps, in_parallel(archives.sparkSession, *steps.values())))
+
+
 def load_boundaries(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replaces the stored tract and county ``boundaries`` by each code's outline from its latest delivery."""
     deliveries = Deliveries(archives.where("layer_kind IN ('tract', 'county')"))
-    records = deliveries.records().withColumns({name: attribute(F.lit(field)) for name, field in BOUNDARY_ATTRIBUTES.items()})
-    order = "PARTITION BY layer_kind, geoid ORDER BY fetched_at DESC, archive_name DESC, layer, record_no"
-    latest = records.where("geoid IS NOT NULL").selectExpr("*", f"row_number() OVER ({order}) AS turn").where("turn = 1")
-    boundaries = latest.select("layer_kind", *BOUNDARY_ATTRIBUTES, "archive_name", "geom")
     stored, _ = in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace("boundaries", boundaries, partition_by="layer_kind"),
+        lambda: warehouse.replace("boundaries", deliveries.boundaries(), partition_by="layer_kind"),
         lambda: warehouse.replace("rejected_boundary_archives", deliveries.rejections()),
     )
     return stored
@@ -76,12 +107,11 @@ def ingest_archives(archives: DataFrame, sources: DataFrame, warehouse: Warehous
     deliveries = Deliveries(wanted)
 
     def records() -> DataFrame:
-        lines = checkpoint(spread(archived_roll_lines(deliveries.members), "file_name", F.expr("line_no DIV 10000")))
-        homes = filter_residential(roll_records(lines, sources), sources)
+        homes = filter_residential(roll_records(deliveries.roll_lines(), sources), sources)
         return homes.withColumn("archive_name", F.regexp_replace("file_name", r"/[^/]*\z", ""))
 
     shapes, homes = in_parallel(warehouse.spark, lambda: deliveries.parcel_shapes(sources), records)
-    parcels = residential_parcels(shapes, homes, ("archive_name", *ACCOUNT))
+    parcels = residential_parcels(identify_shapes(shapes, sources), homes, ("archive_name", *ACCOUNT))
     parcels = parcels.select("archive_name", "src", "record_no", "tax_id", "use_code", "units", "geom")
     in_parallel(
         warehouse.spark,
@@ -114,7 +144,9 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     edition = "struct(fetched_at, archive_name)"
     stored = warehouse.read("shapes")
     offered = delivered.groupBy(*ACCOUNT).agg(F.expr(f"max({edition}) AS newest"))
-    held = stored.groupBy(*ACCOUNT).agg(F.expr(f"max({edition}) AS held"), F.expr("any(action != 'inserted') AS existed"))
+    held = stored.groupBy(*ACCOUNT).agg(
+        F.expr(f"max({edition}) AS held"), F.expr("any(action != 'inserted') AS existed")
+    )
     due = offered.join(held, list(ACCOUNT), "left").where("held IS NULL OR newest > held")
     changes = join_summary(delivered, due, list(ACCOUNT)).where(f"{edition} = newest")
     changes = changes.selectExpr("*", "if(existed, 'replaced', 'inserted') AS action", "bigint(NULL) AS shape_id")
@@ -125,7 +157,7 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
 def delivered_shapes(archives: DataFrame, sources: DataFrame) -> DataFrame:
     """The shapes in the active counties' parcel archives, without those whose tax id is a placeholder."""
     shapes = Deliveries(_parcel_archives(archives, sources)).parcel_shapes(sources)
-    return checkpoint(shapes.where("tax_id RLIKE '[1-9]'"))
+    return checkpoint(identify_shapes(shapes, sources).where("tax_id RLIKE '[1-9]'"))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from parcelreach.operators.geometry import simplify_polygons
 from parcelreach.operators.isochrones import CAMPUS_IDS, POLYGON_KEY, TRIP
 from parcelreach.plans.study import Study
 from parcelreach.settings import LONGEST_MINUTES, STUDY_MINUTES, TRIAL_MINUTES, durations
-from parcelreach.sources.files import write_files
-from parcelreach.sources.raw_files import read_isochrone_folder
+from parcelreach.sources.raw_files import read_isochrone_folder, write_geojson
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
@@ -39,8 +38,8 @@ def harvest(responses: DataFrame, files: DataFrame, folder: str, warehouse: Ware
         lambda: checkpoint(providers.harvestable(replies, files)),
         lambda: warehouse.replace("failed_replies", providers.failed_replies(replies)),
     )
-    write_files(winners.selectExpr("file_path AS file_name", "0 AS position", "feature AS line"), folder, replace=False)
-    return winners.drop("feature").join(read_isochrone_folder(warehouse.spark, folder), "file_path")
+    write_geojson(winners, folder, replace=False)
+    return winners.select("file_path", "response_id").join(read_isochrone_folder(warehouse.spark, folder), "file_path")
 
 
 def load_isochrones(
@@ -66,7 +65,9 @@ def load_isochrones(
 def isochrone_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons still to be requested, with each provider's parameters."""
     study = Study(spark, data_dir)
-    return plan_requests(study.table("campus_rows"), study.table("isochrone_files"), Warehouse.scratch(spark)).drop("body")
+    return plan_requests(
+        study.table("campus_rows"), study.table("isochrone_files"), Warehouse.scratch(spark)
+    ).drop("body")
 
 
 def response_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,9 @@ def provider_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def isochrone_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new polygon files that the logged replies yield, as written and read back."""
     study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
-    files = harvest(study.table("provider_responses"), study.table("isochrone_files"), warehouse.path("polygons"), warehouse)
+    files = harvest(
+        study.table("provider_responses"), study.table("isochrone_files"), warehouse.path("polygons"), warehouse
+    )
     return isochrones.with_file_geom(files).select("file_path", "response_id", "geom")
 
 

@@ -28,7 +28,7 @@ def store_by_cell(shapes: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def publish_tiles(study: Study, folder: str) -> DataFrame:
     """Writes the map tiles as zoom/x/y files with one GeoJSON Feature per line, and returns one row per file."""
-    parcels, index = study.parcels_and(lambda: study.reach("travel_mode"))
+    parcels, index = study.homes_and(lambda: study.reach("travel_mode"))
     counted = count_reachable(parcels.select("shape_id", "x", "y"), index).withColumn("reach", F.struct(*TRAVEL_MODES))
     outlined = checkpoint(counted.join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id"))
     features = maps.with_tile_file(checkpoint(maps.tile_features(outlined, OUTLINE_ZOOMS, OVERVIEW_ZOOMS)))

@@ -11,6 +11,8 @@ from parcelreach.settings import GROUPS
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
 
+LAYER_COLUMNS = ("shape_id", "src", "tax_id", "use_code", "units", "area", "ctr_x", "ctr_y", "tract", "tract_pct")
+
 
 def stage_counties(study: Study, warehouse: Warehouse, keep_staging: bool) -> list[DataFrame]:
     """The active counties' shapes and the residential roll records. The other counties go to ``skipped_sources``.
@@ -52,10 +54,8 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
         study.spark, lambda: checkpoint(parcels.distinct_parcels(shapes, checkpoint(records))), lambda: study.tracts
     )
     placed = checkpoint(parcels.assign_tracts(parcels.drop_oversize(distinct).drop("geohash", "copies"), tracts))
-    layer = parcels.area_weights(placed).join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id")
-    layer = layer.selectExpr(
-        "shape_id", "src", "tax_id", "use_code", "units", "area", "x AS ctr_x", "y AS ctr_y", "tract", "tract_pct", "geom"
-    )
+    weighted = parcels.area_weights(placed).withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"}).select(*LAYER_COLUMNS)
+    layer = weighted.join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id")
     if warehouse.has("census"):
         census = warehouse.read("census").drop("residential_area")
     else:
@@ -82,7 +82,9 @@ def parcel_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residential parcels that are left once those with the same tax id and geohash cell count as one."""
-    return _distinct(Study(spark, data_dir)).select("shape_id", "src", "tax_id", "use_code", "units", "geohash", "copies")
+    return _distinct(Study(spark, data_dir)).select(
+        "shape_id", "src", "tax_id", "use_code", "units", "geohash", "copies"
+    )
 
 
 def oversize_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def tract_residential_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's residential parcels, dwelling units and land, and that land's share of the tract."""
     study = Study(spark, data_dir)
     tracts = with_measures(study.table("tract_shapes")).select(F.col("geoid").alias("tract"), "area")
-    return tracts.join(parcels.tract_land(study.parcels), "tract", "left").selectExpr(
+    return tracts.join(parcels.tract_land(study.homes), "tract", "left").selectExpr(
         "tract",
         "coalesce(parcels, 0) AS parcels",
         "units",
@@ -111,7 +113,7 @@ def parcel_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, census people against those placed on parcels: why the published shares don't total one."""
     study = Study(spark, data_dir)
-    return population_balance(*study.parcels_and(lambda: study.census), study.sources)
+    return population_balance(*in_parallel(spark, lambda: study.parcels, lambda: study.census), study.sources)
 
 
 def _distinct(study: Study) -> DataFrame:

@@ -44,7 +44,9 @@ class Analysis:
         study = self._study
         return institution_population(study.residents, self._index, study.campuses, self._totals, self._minutes)
 
-    def write_scenarios(self, folder: str, families: Sequence[str] = tuple(FAMILIES), accumulate: bool = True) -> DataFrame:
+    def write_scenarios(
+        self, folder: str, families: Sequence[str] = tuple(FAMILIES), accumulate: bool = True
+    ) -> DataFrame:
         """Writes one file per family and scenario, and returns their rows.
 
         Population shares are accumulated before they are written, so writing again can't accumulate them twice.

@@ -5,7 +5,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +35,10 @@ class RebuildOptions:
     strict_census: bool = False
     minutes: tuple[int, ...] = (STUDY_MINUTES,)
     # Giving the id of a run that stopped resumes it: the parcel and isochrone phases it finished aren't redone.
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    run_id: str | None = None
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[\w-]+", self.run_id):
+        if self.run_id and not re.fullmatch(r"[\w-]+", self.run_id):
             raise ValueError(f"A run id is made of letters, digits, '_' and '-', not {self.run_id!r}.")
         if not set(self.minutes) <= set(durations(max(self.minutes))):
             raise ValueError(f"Durations must be whole steps below the longest, which {self.minutes} are not.")
@@ -47,10 +47,11 @@ class RebuildOptions:
 def rebuild(study: Study, warehouse: Warehouse, report_folder: str, options: RebuildOptions | None = None) -> None:
     """Reloads the settings, campuses and census, and runs the phases that are switched on."""
     options = options or RebuildOptions()
-    logger.info("Starting run %s.", options.run_id)
+    run_id = options.run_id or uuid.uuid4().hex[:12]
+    logger.info("Starting run %s.", run_id)
 
     def phase(name: str, switched_on: bool, work: Callable[[], object]) -> None:
-        marker = f"runs/{options.run_id}/{name}.done"
+        marker = f"runs/{run_id}/{name}.done"
         if not switched_on or warehouse.root.find(marker):
             logger.info("Skipping the %s phase.", name)
             return

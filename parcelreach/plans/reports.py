@@ -48,7 +48,11 @@ def analysis_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = read_report_lines(spark, folder)
     index = lines.where(f"file_name = '{INDEX_FILE}'").selectExpr("fields[0] AS file_name", "line_no AS index_line")
-    summary = "count(*) AS data_rows", "min_by(fields[0], line_no) AS first_key", "max_by(fields[0], line_no) AS last_key"
+    summary = (
+        "count(*) AS data_rows",
+        "min_by(fields[0], line_no) AS first_key",
+        "max_by(fields[0], line_no) AS last_key",
+    )
     contents = lines.where("line_no > 1").groupBy("file_name").agg(*map(F.expr, summary))
     return index.join(contents, "file_name", "left").fillna({"data_rows": 0})
 

@@ -52,7 +52,9 @@ def shape_isochrone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     files = checkpoint(scan_files(study.table("isochrone_files")).where("status = 'ok'").select("file_path", "geom"))
     matches = PolygonIndex(files).join(shape_centres(study.table("parcel_shapes")))
-    pairs = Warehouse.scratch(spark).replace("shape_polygon_pairs", matches.select("shape_id", "file_path", "on_border"))
+    pairs = Warehouse.scratch(spark).replace(
+        "shape_polygon_pairs", matches.select("shape_id", "file_path", "on_border")
+    )
     sums = pairs.groupBy("file_path").agg(
         F.expr("count_if(NOT on_border) AS n_inside"),
         F.expr("count(*) AS n_touching"),

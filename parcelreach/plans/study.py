@@ -77,15 +77,20 @@ class Study:
         return parcels.tract_index(self.table("tract_shapes"))
 
     @cached_property
-    def parcels(self) -> DataFrame:
-        """The residential parcels that have a centre, with their ``tract`` and their weight ``tract_pct``."""
+    def homes(self) -> DataFrame:
+        """The distinct residential parcels of plausible size that have a centre, with their ``tract``."""
 
         def plausible() -> DataFrame:
             distinct = parcels.distinct_parcels(self.active_shapes, self.residential_records, with_unlocated=False)
             return parcels.drop_oversize(distinct).select("shape_id", "use_code", "units", "area", "x", "y")
 
         homes, tracts = in_parallel(self.spark, plausible, lambda: self.tracts)
-        return parcels.area_weights(checkpoint(parcels.assign_tracts(homes, tracts).drop("tracts_touched")))
+        return checkpoint(parcels.assign_tracts(homes, tracts).drop("tracts_touched"))
+
+    @cached_property
+    def parcels(self) -> DataFrame:
+        """The ``homes`` with their weight ``tract_pct``."""
+        return checkpoint(parcels.area_weights(self.homes))
 
     @cached_property
     def residents(self) -> DataFrame:
@@ -106,9 +111,9 @@ class Study:
         """The campuses' polygons with the columns ``by``, ready for spatial joins."""
         return reach_index(self.isochrones(minutes, modes), *by)
 
-    def parcels_and(self, other: Callable[[], Result]) -> tuple[DataFrame, Result]:
-        """``parcels`` and the result of an independent step, computed side by side."""
-        return tuple(in_parallel(self.spark, lambda: self.parcels, other))
+    def homes_and(self, other: Callable[[], Result]) -> tuple[DataFrame, Result]:
+        """``homes`` and the result of an independent step, computed side by side."""
+        return tuple(in_parallel(self.spark, lambda: self.homes, other))
 
     def residents_and(self, other: Callable[[], Result]) -> tuple[DataFrame, Result]:
         """``residents`` and the result of an independent step, computed side by side."""
@@ -124,7 +129,7 @@ class StoredStudy(Study):
         self.campuses = warehouse.read("campuses")
         self.census = warehouse.read("census").drop("geom")
         layer = warehouse.read("parcels").withColumnsRenamed({"ctr_x": "x", "ctr_y": "y"})
-        self.parcels = layer.where("x IS NOT NULL").drop("geom")
+        self.homes = self.parcels = layer.where("x IS NOT NULL").drop("geom")
         self._polygons = warehouse.read("isochrones")
 
     def polygons(self, minutes: Sequence[int] = (STUDY_MINUTES,), modes: Sequence[str] = TRAVEL_MODES) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folders of named files, read and written by the executors."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ class Folder:
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(given).toString()
+        # Readers take every path for a glob pattern. This one matches just the folder, whatever its name.
+        self.pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
 
     @classmethod
     @contextmanager
@@ -43,7 +46,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
-        found = self._files.globStatus(self._path(pattern)) or ()
+        found = self._files.globStatus(self._new_path(f"{self.pattern}/{pattern}")) or ()
         return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
 
     def read_text(self, name: str) -> str:
@@ -79,7 +82,7 @@ def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     Files are opened only if ``content`` is selected.
     """
     root = Folder(spark, folder)
-    files = spark.read.load(root.uri, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
+    files = spark.read.load(root.pattern, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
     name = root.relative_name("_metadata.file_path").alias("file_name")
     return files.select(name, F.col("modificationTime").alias("modified_at"), "content")
 
@@ -91,7 +94,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     its block plus the sizes of the blocks before.
     """
     root = Folder(spark, folder)
-    text = spark.read.text(root.uri, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
+    text = spark.read.text(root.pattern, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
     lines = checkpoint(
         text.selectExpr(
             "_metadata.file_path AS uri",

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelreach.functions.geojson import to_feature
 from parcelreach.functions.text import decode_text, null_if_empty
 from parcelreach.operators.skew import join_summary
 from parcelreach.schemas import INPUT_SCHEMAS
-from parcelreach.sources.files import read_files, read_lines
+from parcelreach.sources.files import read_files, read_lines, write_files
 
 # Tab-separated rolls come in Windows-1252, and all others in UTF-8.
 ROLL_IS_UTF8 = "NOT startswith(layout, 'tab')"
@@ -64,6 +65,13 @@ def read_isochrone_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_geojson(polygons: DataFrame, folder: str, replace: bool = True) -> None:
+    """Writes each row's ``geom``, and any ``properties``, as one GeoJSON Feature under its ``file_path``."""
+    described = _with_defaults(polygons, properties="'{}'")
+    features = described.withColumn("line", to_feature("geom", F.col("properties")))
+    write_files(features.selectExpr("file_path AS file_name", "0 AS position", "line"), folder, replace)
+
+
 def read_archive_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """The zips that ``manifest`` lists by ``archive_name``, ``layer_kind``, ``src`` and ``fetched_at``.
 
@@ -73,7 +81,11 @@ def read_archive_folder(spark: SparkSession, folder: str, manifest: DataFrame) -
     files = read_files(spark, folder).selectExpr("file_name AS path", "content")
     listed = _with_defaults(manifest, path="archive_name").join(files, "path", "left")
     return listed.selectExpr(
-        "archive_name", "layer_kind", "src", "timestamp(fetched_at) AS fetched_at", "coalesce(content, X'') AS zip_bytes"
+        "archive_name",
+        "layer_kind",
+        "src",
+        "timestamp(fetched_at) AS fetched_at",
+        "coalesce(content, X'') AS zip_bytes",
     )
 
 

@@ -51,7 +51,9 @@ def institution_lines(report: DataFrame) -> DataFrame:
     columns = ("opeid8", "travel_mode", "provider", "travel_minutes", *WORKING_AGE)
     order = f"array(1L, try_cast(opeid8 AS bigint), array_position(array{TRAVEL_MODES}, travel_mode), travel_minutes)"
     cells = ", ".join(f"string({name})" for name in columns)
-    header = report.sparkSession.sql(f"SELECT array(0L) AS position, concat_ws('\\t', array{INSTITUTION_HEADER}) AS line")
+    header = report.sparkSession.sql(
+        f"SELECT array(0L) AS position, concat_ws('\\t', array{INSTITUTION_HEADER}) AS line"
+    )
     lines = header.union(report.selectExpr(order, f"array_join(array({cells}), '\\t', '')"))
     return lines.selectExpr(f"'{INSTITUTION_FILE}' AS file_name", "position", "line")
 

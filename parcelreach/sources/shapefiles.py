@@ -7,16 +7,19 @@ cluster and decoded there, so a county with millions of parcels isn't left to on
 import re
 import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.outlines import Polygon, assign_holes, to_geoms
 from parcelreach.operators.geometry import expand_rows
+from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
+from parcelreach.sources.files import read_files
 
 RECORDS_PER_RUN = 5000
 
@@ -38,6 +41,19 @@ _RUN = pa.schema(
 )
 
 
+def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The records, in degrees, of all usable layers that lie unzipped under a folder.
+
+    A layer's subfolder takes the place of its ``archive_name``.
+    """
+    members = read_files(spark, folder).selectExpr(
+        r"regexp_replace(file_name, r'/?[^/]*\z', '') AS archive_name",
+        "substring_index(file_name, '/', -1) AS member",
+        "content",
+    )
+    return reproject(decode_records(with_crs(layer_runs(members)).where("crs IS NOT NULL")))
+
+
 def layer_runs(members: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> DataFrame:
     """The layers among expanded archive members, as runs of undecoded records with the ``layer`` and its ``prj``.
 
@@ -160,8 +176,8 @@ def _polygons(shape: bytes) -> list[Polygon] | None:
     if bounds is None:
         return None
     points = np.frombuffer(shape, "<f8", 2 * bounds[-1], offset=40 + 4 * len(bounds)).reshape(-1, 2)
-    return assign_holes([points[a:b] for a, b in zip(bounds, bounds[1:])], shell_sign=-1)
+    return assign_holes([points[a:b] for a, b in pairwise(bounds)], shell_sign=-1)
 
 
 def _values(cells: bytes, bounds: list[int], encoding: str) -> list[str | None]:
-    return [cells[a:b].decode(encoding, errors="replace").strip(" ") or None for a, b in zip(bounds, bounds[1:])]
+    return [cells[a:b].decode(encoding, errors="replace").strip(" ") or None for a, b in pairwise(bounds)]

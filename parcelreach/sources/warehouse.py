@@ -15,6 +15,8 @@ from parcelreach.sources.files import Folder
 from parcelreach.workspace import scratch_path
 
 _MARKER = "_complete.json"
+# Spark would read a partition named by the empty string back as null.
+_EMPTY_PARTITION = "__empty__"
 # After this many upserts the next one writes the table whole, which keeps reads short.
 MAX_CHANGE_SETS = 8
 
@@ -45,21 +47,22 @@ class Warehouse:
         """The place for a folder of files beside the tables."""
         return f"{self.root.uri}/{name}"
 
-    def has(self, table: str, before: int | None = None) -> bool:
-        """Whether the table has been written, or had been before the given version."""
-        return bool(self._current(table, before))
+    def has(self, table: str) -> bool:
+        """Whether the table has been written."""
+        return bool(self._current(table))
 
     def next_version(self, table: str) -> int:
         """The number that the table's next write will get, from 0."""
         return _next_number(self._current(table))
 
-    def read(self, table: str, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
-        versions = self._current(table, before)
+    def read(self, table: str) -> DataFrame:
+        """The table as it is now."""
+        versions = self._current(table)
         if not versions:
             raise FileNotFoundError(f"No table {table!r} in {self.root.uri}: run the phase that stores it first.")
-        frames, keys = zip(*map(self._open, versions))
-        return _apply_changes(frames[0], frames[1:], keys[-1])
+        markers = [self._marker(version) for version in versions]
+        base, *change_sets = (self._scan(version.folder, marker) for version, marker in zip(versions, markers))
+        return _apply_changes(base, change_sets, markers[-1]["keys"])
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Makes ``rows`` the whole table, and returns them as stored."""
@@ -93,34 +96,37 @@ class Warehouse:
         else:
             self._write(table, number, changes, keys, partition_by)
 
-    def _current(self, table: str, before: int | None = None) -> list[_Version]:
+    def _current(self, table: str) -> list[_Version]:
         """The latest whole version, followed by the change sets since."""
         versions: list[_Version] = []
         for marker in self.root.find(f"{table}/*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
             number, kind, _ = folder.removeprefix(f"{table}/").split("-")
             version = _Version(int(number), kind == "whole", folder)
-            if before is None or version.number < before:
-                versions = [version] if version.is_whole else [*versions, version]
+            versions = [version] if version.is_whole else [*versions, version]
         return versions
 
     def _write(
         self, table: str, number: int, rows: DataFrame, keys: Sequence[str], partition_by: str | None
     ) -> DataFrame:
         folder = f"{table}/{number:010d}-{'changes' if keys else 'whole'}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gathers a small partition into one file and still splits a large one among tasks.
-        clustered = rows.hint("rebalance", partition_by) if partition_by else rows
-        clustered.write.parquet(self.path(folder), partitionBy=partition_by)
-        self.root.add_text(f"{folder}/{_MARKER}", json.dumps({"schema": rows.schema.jsonValue(), "keys": keys}))
-        return self._scan(folder, rows.schema)
-
-    def _open(self, version: _Version) -> tuple[DataFrame, list[str]]:
-        marker = json.loads(self.root.read_text(f"{version.folder}/{_MARKER}"))
-        return self._scan(version.folder, StructType.fromJson(marker["schema"])), marker["keys"]
-
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.path(folder))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        marker = {"schema": rows.schema.jsonValue(), "keys": keys, "partition_by": partition_by}
+        if partition_by:
+            # Rebalancing gathers a small partition into one file and still splits a large one among tasks.
+            rows = rows.replace("", _EMPTY_PARTITION, partition_by).hint("rebalance", partition_by)
+        rows.write.parquet(self.path(folder), partitionBy=partition_by)
+        self.root.add_text(f"{folder}/{_MARKER}", json.dumps(marker))
+        return self._scan(folder, marker)
+
+    def _marker(self, version: _Version) -> dict:
+        return json.loads(self.root.read_text(f"{version.folder}/{_MARKER}"))
+
+    def _scan(self, folder: str, marker: dict) -> DataFrame:
+        schema = StructType.fromJson(marker["schema"])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root.pattern}/{folder}")
+        if marker["partition_by"]:
+            return rows.replace(_EMPTY_PARTITION, "", marker["partition_by"]).select(*schema.names)
+        return rows
 
 
 def _next_number(versions: list[_Version]) -> int:

@@ -18,7 +18,7 @@ SURVIVORS = "surviving_parcels"
 
 
 def track_accounts(
-    roll_lines: DataFrame, sources: DataFrame, warehouse: Warehouse, interval: str | None = None
+    roll_lines: DataFrame, study: Study, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keeps ``accounts`` current: each residential account's records, units and first use code.
 
@@ -26,9 +26,13 @@ def track_accounts(
     """
 
     def store(lines: DataFrame, number: int) -> None:
-        homes = rolls.filter_residential(rolls.roll_records(lines, sources), sources).where("tax_id IS NOT NULL")
+        homes = rolls.filter_residential(
+            rolls.roll_records(lines, study.sources), study.sources
+        ).where("tax_id IS NOT NULL")
         first = F.expr("min(struct(file_name, line_no, use_code)) AS first")
-        accounts = homes.groupBy(*ACCOUNT).agg(F.expr("count(*) AS records"), F.expr("try_sum(units) AS total_units"), first)
+        accounts = homes.groupBy(*ACCOUNT).agg(
+            F.expr("count(*) AS records"), F.expr("try_sum(units) AS total_units"), first
+        )
         if warehouse.has(ACCOUNTS):
             held = warehouse.read(ACCOUNTS).selectExpr(*ACCOUNT, "struct(records, total_units, first) AS held")
             accounts = accounts.join(held, list(ACCOUNT), "left").selectExpr(

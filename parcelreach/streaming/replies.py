@@ -28,7 +28,9 @@ def track_requests(responses: DataFrame, warehouse: Warehouse, interval: str | N
         .agg(F.expr("count(*) AS replies"), F.expr(earliest))
         .select(*REQUEST, "replies", "winner.*")
     )
-    return start(requests, warehouse, REQUESTS, lambda rows, n: warehouse.upsert(REQUESTS, rows, REQUEST, version=n), interval)
+    return start(
+        requests, warehouse, REQUESTS, lambda rows, n: warehouse.upsert(REQUESTS, rows, REQUEST, version=n), interval
+    )
 
 
 def track_provider_health(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -44,7 +46,9 @@ def track_provider_health(responses: DataFrame, warehouse: Warehouse, interval:
     replies = _distinct_replies(responses, "provider", hour, "http_status", "geom IS NOT NULL AS has_polygon")
     hours = replies.groupBy(*key).agg(*map(F.expr, counts))
     return start(
-        hours, warehouse, PROVIDER_HEALTH, lambda rows, n: warehouse.upsert(PROVIDER_HEALTH, rows, key, version=n), interval
+        hours, warehouse, PROVIDER_HEALTH, lambda rows, n: warehouse.upsert(
+            PROVIDER_HEALTH, rows, key, version=n
+        ), interval
     )
 
 
@@ -71,12 +75,19 @@ def merge_sessions(bursts: DataFrame) -> DataFrame:
     """Joins each request's spans of time that overlap or lie within the session gap of each other."""
     in_order = f"PARTITION BY {', '.join(REQUEST)} ORDER BY started_at"
     last_end = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = bursts.selectExpr("*", f"unix_micros(started_at) - unix_micros({last_end}) > {SESSION_GAP_SECONDS}e6 AS opens")
+    marked = bursts.selectExpr(
+        "*", f"unix_micros(started_at) - unix_micros({last_end}) > {SESSION_GAP_SECONDS}e6 AS opens"
+    )
     return _merge_by(marked.selectExpr("*", f"count_if(opens) OVER ({in_order}) AS session"), "session")
 
 
 def _merge_by(spans: DataFrame, group: str) -> DataFrame:
-    merged = "min(started_at) AS started_at", "max(ended_at) AS ended_at", "sum(replies) AS replies", "any(succeeded) AS succeeded"
+    merged = (
+        "min(started_at) AS started_at",
+        "max(ended_at) AS ended_at",
+        "sum(replies) AS replies",
+        "any(succeeded) AS succeeded",
+    )
     return spans.groupBy(*REQUEST, F.expr(f"{group} AS burst")).agg(*map(F.expr, merged)).drop("burst")
 
 

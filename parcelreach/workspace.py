@@ -3,13 +3,15 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,13 @@ def measured(
     return kept, kept.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0].asDict()
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a model's coefficients, as a DataFrame that needs no tasks to be read."""
+    struct = StructType.fromDDL(schema)
+    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(struct.names)})
+    return spark.createDataFrame(table, struct)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submits independent steps together, so that one's small stages fill the cores that another leaves idle."""
     shared_folder(spark)

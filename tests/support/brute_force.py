@@ -275,7 +275,9 @@ class BruteForce:
 
     @cached_property
     def census(self):
-        values = {tract: rows[0].values for tract, rows in grouped(self.survey, lambda r: r.tract).items() if not rows[1:]}
+        values = {
+            tract: rows[0].values for tract, rows in grouped(self.survey, lambda r: r.tract).items() if not rows[1:]
+        }
         return {
             t.geoid: changed(t, county=t.statefp + t.countyfp, values=values.get(t.geoid, {}))
             for t in self.table("tract_shapes")

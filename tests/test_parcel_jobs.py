@@ -37,7 +37,12 @@ def test_dedupe_never_multiplies_a_crowded_account(spark):
     lot = frame(spark, "parcel_shapes", [(0, "a", "7", None, [[plane.box(0, 0, 1e-4, 1e-4)]])])
     shapes = lot.selectExpr("explode(sequence(1L, 40000L)) AS shape_id", "* EXCEPT (shape_id)")
     records = spark.range(1_000_000).selectExpr(
-        "'a' AS src", "'f' AS file_name", "id AS line_no", "'0000000000007' AS tax_id", "'A1' AS use_code", "id AS units"
+        "'a' AS src",
+        "'f' AS file_name",
+        "id AS line_no",
+        "'0000000000007' AS tax_id",
+        "'A1' AS use_code",
+        "id AS units",
     )
     survivors = distinct_parcels(identify_shapes(shapes, sources), records)
     assert_same(survivors.select("shape_id", "units", "copies"), [(1, 0, 40_000 * 1_000_000)])

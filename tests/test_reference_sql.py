@@ -1,0 +1,26 @@
+"""The queries that have a SQL statement of their result, against DuckDB."""
+
+from importlib import resources
+
+import duckdb
+import pytest
+
+from parcelreach import plans
+from parcelreach.cli import named_queries
+from parcelreach.schemas import INPUT_SCHEMAS
+from tests.support.frames import assert_same
+
+STATED = sorted(
+    file.name.removesuffix(".sql") for file in resources.files(plans).iterdir() if file.name.endswith(".sql")
+)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(spark, town, sample_root, name):
+    for folder in (town, str(sample_root / "sf0.01")):
+        database = duckdb.connect()
+        for table in INPUT_SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        expected, actual = database.sql(plans.reference_sql(name)), named_queries()[name](spark, folder)
+        assert actual.columns == list(expected.columns)
+        assert_same(actual, expected.fetchall(), relative=0)

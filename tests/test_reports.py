@@ -94,7 +94,9 @@ def test_duplicate_check(run, published):
         places = 9 if key[0] == "population" else 3
         return key[0], repr([[value and round(value, places) for value in row] for row in published[key]])
 
-    groups = [["institution_pop.tsv"], *([file_name(*k) for k in keys] for keys in grouped(published, content).values())]
+    groups = [
+        ["institution_pop.tsv"], *([file_name(*k) for k in keys] for keys in grouped(published, content).values())
+    ]
     expected = [(name, min(names), len(names)) for names in groups for name in names]
     assert_same(run(reports.report_duplicate_check), expected)
 

@@ -81,7 +81,7 @@ def test_retry_sessions(replay, requests, warehouse):
 
 
 def test_accounts(spark, data_dir, replay, truth, warehouse):
-    replay("roll_lines", lambda stream: parcels.track_accounts(stream, Study(spark, data_dir).sources, warehouse))
+    replay("roll_lines", lambda stream: parcels.track_accounts(stream, Study(spark, data_dir), warehouse))
     accounts = grouped([record for record in truth.home_records if record.tax_id], lambda r: (r.src, r.tax_id))
     expected = [(*key, len(rows), sum(r.units for r in rows), rows[0].use_code) for key, rows in accounts.items()]
     assert_same(parcels.current_accounts(warehouse), expected)
