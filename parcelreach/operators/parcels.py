@@ -47,19 +47,20 @@ def first_records(records: DataFrame) -> DataFrame:
     return accounts.select(*ACCOUNT, "first.*", "copies")
 
 
-def distinct_parcels(shapes: DataFrame, records: DataFrame, with_unlocated: bool = True) -> DataFrame:
-    """The deduplicated ``residential_parcels`` of identified shapes, measured and without their geometry.
+def located_parcels(shapes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The deduplicated ``residential_parcels`` that have a centre, measured and without their geometry.
 
-    Of a shape's matches only its account's first record can survive, so the join is made with that one alone and
-    never multiplies an account's shapes by its records. Shapes with missing geometry aren't deduplicated and do
-    keep a row per record; they reach no tract or campus, and are left out unless ``with_unlocated``.
+    Of a shape's matches only its account's first record can survive deduplication. So the join is made with
+    ``accounts``, the ``first_records``, and never multiplies an account's shapes by its records.
     """
-    measured = with_measures(shapes).select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")
-    if not with_unlocated:
-        return dedupe_parcels(residential_parcels(measured.where("area IS NOT NULL"), first_records(records)))
+    return dedupe_parcels(residential_parcels(_measured(shapes).where("area IS NOT NULL"), accounts))
+
+
+def distinct_parcels(shapes: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``located_parcels``, and those with missing geometry. These aren't deduplicated and keep every record."""
     partners = first_records(records).selectExpr("*", "true AS located")
     partners = partners.unionByName(records.selectExpr("*", "1L AS copies", "false AS located"))
-    flagged = measured.selectExpr("*", "area IS NOT NULL AS located")
+    flagged = _measured(shapes).selectExpr("*", "area IS NOT NULL AS located")
     return dedupe_parcels(residential_parcels(flagged, partners, (*ACCOUNT, "located")).drop("located"))
 
 
@@ -127,3 +128,7 @@ def with_use_class(shapes: DataFrame, records: DataFrame) -> DataFrame:
     codes = first_records(records.where("use_code IS NOT NULL")).selectExpr(*ACCOUNT, "use_code AS roll_code")
     use_class = "coalesce(nullif(left(if(has_roll, roll_code, use_code), 1), ''), '?') AS use_class"
     return join_summary(shapes, codes, list(ACCOUNT), "left").selectExpr(*shapes.columns, use_class)
+
+
+def _measured(shapes: DataFrame) -> DataFrame:
+    return with_measures(shapes).select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")

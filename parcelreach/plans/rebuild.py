@@ -52,7 +52,7 @@ def rebuild(study: Study, warehouse: Warehouse, report_folder: str, options: Reb
 
     def phase(name: str, switched_on: bool, work: Callable[[], object]) -> None:
         marker = f"runs/{run_id}/{name}.done"
-        if not switched_on or warehouse.root.find(marker):
+        if not switched_on or warehouse.root.has(marker):
             logger.info("Skipping the %s phase.", name)
             return
         started = time.monotonic()

@@ -81,7 +81,7 @@ class Study:
         """The distinct residential parcels of plausible size that have a centre, with their ``tract``."""
 
         def plausible() -> DataFrame:
-            distinct = parcels.distinct_parcels(self.active_shapes, self.residential_records, with_unlocated=False)
+            distinct = parcels.located_parcels(self.active_shapes, parcels.first_records(self.residential_records))
             return parcels.drop_oversize(distinct).select("shape_id", "use_code", "units", "area", "x", "y")
 
         homes, tracts = in_parallel(self.spark, plausible, lambda: self.tracts)

@@ -14,8 +14,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelreach.operators.skew import join_summary, spread
-from parcelreach.workspace import checkpoint, scratch_path
+from parcelreach.operators.skew import spread
+from parcelreach.workspace import checkpoint, scratch_path, snapshot
 
 
 class Folder:
@@ -44,10 +44,14 @@ class Folder:
         """Makes the folder if it isn't there yet."""
         self._files.mkdirs(self._new_path(self.uri))
 
-    def find(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern, in order."""
-        found = self._files.globStatus(self._new_path(f"{self.pattern}/{pattern}")) or ()
-        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
+    def has(self, name: str) -> bool:
+        """Whether a relative path exists."""
+        return self._files.exists(self._path(name))
+
+    def names_descending(self, subfolder: str) -> Iterator[str]:
+        """The names in a subfolder, from the greatest down. Each is fetched only when it is asked for."""
+        found = self._files.globStatus(self._new_path(f"{self.pattern}/{subfolder}/*")) or ()
+        return (found[i].getPath().getName() for i in reversed(range(len(found))))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -105,8 +109,8 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     )
     blocks = lines.groupBy("uri", "block").agg(F.expr("min(position) AS first"), F.expr("count(*) AS size"))
     lines_before = F.sum("size").over(Window.partitionBy("uri").orderBy("block")) - F.col("size")
-    blocks = blocks.withColumns({"before": lines_before, "file_name": root.relative_name("uri")})
-    return join_summary(lines, blocks, ["uri", "block"]).selectExpr(
+    blocks = snapshot(blocks.withColumns({"before": lines_before, "file_name": root.relative_name("uri")}))
+    return lines.join(blocks, ["uri", "block"]).selectExpr(
         "file_name",
         "before + position - first + 1 AS line_no",
         "if(endswith(line, X'0D'), substring(line, 1, length(line) - 1), line) AS line",

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from parcelreach.functions.geojson import to_feature
 from parcelreach.functions.text import decode_text, null_if_empty
-from parcelreach.operators.skew import join_summary
 from parcelreach.schemas import INPUT_SCHEMAS
 from parcelreach.sources.files import read_files, read_lines, write_files
+from parcelreach.workspace import snapshot
 
 # Tab-separated rolls come in Windows-1252, and all others in UTF-8.
 ROLL_IS_UTF8 = "NOT startswith(layout, 'tab')"
@@ -53,7 +53,7 @@ def read_roll_files(spark: SparkSession, folder: str, manifest: DataFrame) -> Da
     ``is_utf8``, if that isn't as usual for its layout.
     """
     listed = _with_defaults(manifest, path="file_name", is_utf8=ROLL_IS_UTF8)
-    lines = join_summary(read_lines(spark, folder).withColumnRenamed("file_name", "path"), listed, "path")
+    lines = read_lines(spark, folder).withColumnRenamed("file_name", "path").join(snapshot(listed), "path")
     text = decode_text("line", F.expr("boolean(is_utf8)"))
     return lines.select("src", "file_name", "layout", "line_no", text.alias("line_text"))
 
@@ -78,15 +78,12 @@ def read_archive_folder(spark: SparkSession, folder: str, manifest: DataFrame) -
     The manifest may also say at which ``path`` below the folder a zip lies, if not at its name. One that is absent
     or empty comes back without bytes, and is later reported as unreadable.
     """
-    files = read_files(spark, folder).selectExpr("file_name AS path", "content")
-    listed = _with_defaults(manifest, path="archive_name").join(files, "path", "left")
-    return listed.selectExpr(
-        "archive_name",
-        "layer_kind",
-        "src",
-        "timestamp(fetched_at) AS fetched_at",
-        "coalesce(content, X'') AS zip_bytes",
-    )
+    files = read_files(spark, folder).selectExpr("file_name AS path", "content AS zip_bytes")
+    listed = _with_defaults(manifest, path="archive_name")
+    # Unlike one outer join, these two let a small manifest go to the files, so that no zip is shuffled.
+    absent = listed.join(files, "path", "left_anti").selectExpr("*", "X'' AS zip_bytes")
+    archives = listed.join(files, "path").unionByName(absent)
+    return archives.selectExpr("archive_name", "layer_kind", "src", "timestamp(fetched_at) AS fetched_at", "zip_bytes")
 
 
 def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:

@@ -64,6 +64,10 @@ class Warehouse:
         base, *change_sets = (self._scan(version.folder, marker) for version, marker in zip(versions, markers))
         return _apply_changes(base, change_sets, markers[-1]["keys"])
 
+    def lookup(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of ``wanted``. If that is a small snapshot, the table isn't shuffled."""
+        return self.read(table).join(wanted, list(keys), "left_semi")
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Makes ``rows`` the whole table, and returns them as stored."""
         return self._write(table, self.next_version(table), rows, (), partition_by)
@@ -99,11 +103,12 @@ class Warehouse:
     def _current(self, table: str) -> list[_Version]:
         """The latest whole version, followed by the change sets since."""
         versions: list[_Version] = []
-        for marker in self.root.find(f"{table}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.removeprefix(f"{table}/").split("-")
-            version = _Version(int(number), kind == "whole", folder)
-            versions = [version] if version.is_whole else [*versions, version]
+        for name in self.root.names_descending(table):
+            if self.root.has(f"{table}/{name}/{_MARKER}"):
+                number, kind, _ = name.split("-")
+                versions.insert(0, _Version(int(number), kind == "whole", f"{table}/{name}"))
+                if versions[0].is_whole:
+                    break
         return versions
 
     def _write(

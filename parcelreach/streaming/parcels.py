@@ -16,6 +16,9 @@ from parcelreach.workspace import in_parallel, snapshot
 ACCOUNTS = "accounts"
 SURVIVORS = "surviving_parcels"
 
+# Parcels without a tax id are never duplicates, so each is told apart by its own shape id.
+_DUPLICATE_KEY = "struct(tax_id, geohash, if(tax_id IS NULL, shape_id, NULL) AS lone_shape) AS duplicate_key"
+
 
 def track_accounts(
     roll_lines: DataFrame, study: Study, warehouse: Warehouse, interval: str | None = None
@@ -25,22 +28,23 @@ def track_accounts(
     Every roll file must arrive within one batch, because its lines depend on its headers.
     """
 
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = "sum(records) AS records", "sum(total_units) AS total_units", "min(first) AS first"
+        return rows.groupBy(*ACCOUNT).agg(*map(F.expr, sums))
+
     def store(lines: DataFrame, number: int) -> None:
-        homes = rolls.filter_residential(
-            rolls.roll_records(lines, study.sources), study.sources
-        ).where("tax_id IS NOT NULL")
-        first = F.expr("min(struct(file_name, line_no, use_code)) AS first")
-        accounts = homes.groupBy(*ACCOUNT).agg(
-            F.expr("count(*) AS records"), F.expr("try_sum(units) AS total_units"), first
-        )
-        if warehouse.has(ACCOUNTS):
-            held = warehouse.read(ACCOUNTS).selectExpr(*ACCOUNT, "struct(records, total_units, first) AS held")
-            accounts = accounts.join(held, list(ACCOUNT), "left").selectExpr(
+        homes = rolls.filter_residential(rolls.roll_records(lines, study.sources), study.sources)
+        accounts = totals(
+            homes.where("tax_id IS NOT NULL").selectExpr(
                 *ACCOUNT,
-                "records + coalesce(held.records, 0) AS records",
-                "if(held IS NULL, total_units, try_add(total_units, held.total_units)) AS total_units",
-                "least(first, held.first) AS first",
+                "1L AS records",
+                "cast(units AS decimal(38)) AS total_units",
+                "struct(file_name, line_no, use_code) AS first",
             )
+        )
+        if warehouse.has(ACCOUNTS):
+            accounts = snapshot(accounts)
+            accounts = totals(accounts.unionByName(warehouse.lookup(ACCOUNTS, accounts, ACCOUNT)))
         warehouse.upsert(ACCOUNTS, accounts, ACCOUNT, version=number)
 
     return start(roll_lines, warehouse, ACCOUNTS, store, interval)
@@ -48,7 +52,8 @@ def track_accounts(
 
 def current_accounts(warehouse: Warehouse) -> DataFrame:
     """The accounts that ``track_accounts`` has stored so far."""
-    return warehouse.read(ACCOUNTS).select(*ACCOUNT, "records", "total_units", "first.use_code")
+    units = "try_cast(total_units AS bigint) AS total_units"
+    return warehouse.read(ACCOUNTS).selectExpr(*ACCOUNT, "records", units, "first.use_code")
 
 
 def track_parcels(shapes: DataFrame, study: Study, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -57,18 +62,18 @@ def track_parcels(shapes: DataFrame, study: Study, warehouse: Warehouse, interva
     A late duplicate that ranks first takes the stored one's place. Oversize parcels are stored too, since they
     still displace their duplicates.
     """
-    records, tracts = in_parallel(study.spark, lambda: snapshot(study.residential_records), lambda: study.tracts)
+    accounts, tracts = in_parallel(
+        study.spark, lambda: snapshot(parcels.first_records(study.residential_records)), lambda: study.tracts
+    )
     active = study.sources.where("active")
 
     def store(batch: DataFrame, number: int) -> None:
-        best = parcels.distinct_parcels(parcels.identify_shapes(batch, active), records, with_unlocated=False)
-        # Parcels without a tax id are never duplicates, so each is told apart by its own shape id.
-        best = best.selectExpr(
-            "struct(tax_id, geohash, if(tax_id IS NULL, shape_id, NULL) AS lone_shape) AS duplicate_key",
-            *("src", "shape_id", "use_code", "units", "area", "x", "y"),
-        )
+        best = parcels.located_parcels(parcels.identify_shapes(batch, active), accounts)
+        best = best.selectExpr(_DUPLICATE_KEY, "src", "shape_id", "use_code", "units", "area", "x", "y")
         if warehouse.has(SURVIVORS):
-            held = warehouse.read(SURVIVORS).selectExpr("duplicate_key", "struct(src, shape_id) AS held")
+            best = snapshot(best)
+            rivals = warehouse.lookup(SURVIVORS, best, ["duplicate_key"])
+            held = rivals.selectExpr("duplicate_key", "struct(src, shape_id) AS held")
             best = best.join(held, "duplicate_key", "left").where("held IS NULL OR struct(src, shape_id) < held")
         warehouse.upsert(SURVIVORS, parcels.assign_tracts(best.drop("held"), tracts), ["duplicate_key"], version=number)
 
@@ -82,7 +87,7 @@ def current_tract_land(warehouse: Warehouse) -> DataFrame:
 
 def track_access(files: DataFrame, study: Study, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keeps ``mode_counts`` current while polygon files land. Each batch tests only its own polygons."""
-    counts = ModeCounts(warehouse, snapshot(study.residents), study.campuses)
+    counts = ModeCounts(warehouse, study.homes, study.campuses)
     return start(files, warehouse, COUNTS, lambda batch, _: counts.add_files(batch), interval)
 
 
