@@ -5,15 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelreach.functions.evaluation import using
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_OR_BOOLEAN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|true|false'
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating a costly ``value`` once however often ``body`` refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
 def parse_json(text: Column | str, schema: str) -> Column:
     """A complete JSON value of type ``schema``; null if the text is cut short or has anything after it.
 

@@ -39,7 +39,7 @@ def covered_area(isochrones: DataFrame, tolerance: float = 0.008) -> DataFrame:
     # Neighbouring polygons go to the same batch, where most of their overlap is merged before the shuffle.
     district = [f"floor({axis} / spacing / 256) AS district_{axis}" for axis in "xy"]
     order = [*TRIP, "district_x", "district_y"]
-    solid = join_summary(polygons.where("held_area > 0").drop("campuses"), trips, list(TRIP))
+    solid = join_summary(polygons.where("held_area > 0").drop("campuses"), trips, TRIP)
     nearby = spread(solid.selectExpr(*TRIP, "spacing", "geom", *district), *order).sortWithinPartitions(*order)
     spans = expand_rows(nearby, _merged_spans, [*TRIP, "spacing"], _SPANS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelreach.functions.evaluation import fields_once
 from parcelreach.functions.geo import bounding_box, box_geohash, has_geom
 from parcelreach.kernels.containment import count_outside
 from parcelreach.kernels.measures import interior, measure, overlap
@@ -58,7 +59,7 @@ def with_points_outside(rows: DataFrame, points: str, tolerance: float) -> DataF
 def with_bounding_box(shapes: DataFrame) -> DataFrame:
     """Adds ``xmin``, ``ymin``, ``xmax`` and ``ymax`` without leaving the JVM; null for a missing shape."""
     box = F.struct(*(side.alias(name) for name, side in bounding_box().items()))
-    return shapes.select("*", F.inline(F.array(F.when(has_geom(), box))))
+    return shapes.select("*", fields_once(F.when(has_geom(), box)))
 
 
 def repair_polygons(shapes: DataFrame) -> DataFrame:
@@ -113,8 +114,7 @@ def expand_rows(
 
 
 def _kernel_columns(kernel: Callable[..., pa.Array], fields: str, *geoms: str) -> Column:
-    # As a generator, because Catalyst would copy a plain projection of the kernel into every filter on it.
-    return F.inline(F.array(apply_kernel(kernel, f"struct<{fields}>", *geoms)))
+    return fields_once(apply_kernel(kernel, f"struct<{fields}>", *geoms))
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelreach.functions.evaluation import columns_once, fields_once, using
 from parcelreach.functions.geo import has_geom
-from parcelreach.functions.geojson import geometry_to_geom, parse_json, using
+from parcelreach.functions.geojson import geometry_to_geom, parse_json
 from parcelreach.operators.campuses import per_trip
 from parcelreach.operators.skew import join_summary
 from parcelreach.settings import PREFERRED_PROVIDER, TRAVEL_MODES, TRIAL_MINUTES, TRIAL_PROVIDERS
@@ -40,14 +41,12 @@ def with_file_keys(files: DataFrame) -> DataFrame:
         words[0] AS provider, bigint(words[1]) AS unitid_ipeds, bigint(words[2]) AS opeid8, words[3] AS travel_mode,
         coalesce(try_cast(words[4] AS int), {TRIAL_MINUTES}) AS travel_minutes)"""
     split = files.selectExpr("*", f"if(file_path RLIKE r'{_GOOD_PATH}', split(file_path, '[/.-]'), NULL) AS words")
-    return split.selectExpr("* EXCEPT (words)", f"inline(array(if(words IS NULL, NULL, {keys})))")
+    return split.select("*", fields_once(F.expr(f"if(words IS NULL, NULL, {keys})"))).drop("words")
 
 
 def with_checked_geom(rows: DataFrame, decoded: Column) -> DataFrame:
     """Adds ``decoded`` as ``geom``, or null unless it has a position and all its positions are numbers."""
-    # As a generator, so that filters on the result don't decode the text again.
-    once = rows.withColumn("geom", F.explode(F.array(decoded)))
-    return once.withColumn("geom", F.when(has_geom(), F.col("geom")))
+    return rows.select("*", columns_once(geom=decoded)).withColumn("geom", F.when(has_geom(), F.col("geom")))
 
 
 def with_file_geom(files: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def identical_files(files: DataFrame) -> DataFrame:
     """The files whose text, line endings aside, equals another's. Only digests are shuffled."""
     text = files.select("file_path", F.regexp_replace("geojson", r"\r\n?", "\n").alias("text"))
     # The second digest keeps apart texts that were made to collide in MD5.
-    digests = text.selectExpr("file_path", "inline(array(struct(md5(text) AS md5, xxhash64(text) AS check)))")
+    digests = text.select("file_path", columns_once(md5=F.md5("text"), check=F.xxhash64("text")))
     groups = digests.groupBy("md5", "check").agg(F.expr("min(file_path) AS first_path"), F.expr("count(*) AS copies"))
     repeated = join_summary(digests, groups.where("copies > 1"), ["md5", "check"])
     return repeated.select("file_path", "first_path", "copies", "md5")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.accounts import LAYER_CODES, MULTIFAMILY_PREFIX, layer_use_code, shape_tax_id
+from parcelreach.functions.evaluation import columns_once
 from parcelreach.operators.geometry import with_measures
 from parcelreach.operators.skew import join_summary
 from parcelreach.operators.spatial_join import PolygonIndex
@@ -20,8 +21,8 @@ ACCOUNT = ("src", "tax_id")
 def identify_shapes(shapes: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
     """The shapes of the given sources, with ``tax_id``, ``has_roll`` and a normalised ``use_code``."""
     settings = sources.selectExpr("src", "id_pad", "has_roll IS TRUE AS has_roll")
-    identified = {"tax_id": shape_tax_id("raw_id", "id_pad"), "use_code": layer_use_code("use_code")}
-    return shapes.join(settings, "src", how).withColumns(identified).drop("raw_id", "id_pad")
+    identified = shapes.join(settings, "src", how).select("*", columns_once(tax_id=shape_tax_id("raw_id", "id_pad")))
+    return identified.withColumn("use_code", layer_use_code("use_code")).drop("raw_id", "id_pad")
 
 
 def residential_parcels(shapes: DataFrame, records: DataFrame, on: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -127,7 +128,7 @@ def with_use_class(shapes: DataFrame, records: DataFrame) -> DataFrame:
     """
     codes = first_records(records.where("use_code IS NOT NULL")).selectExpr(*ACCOUNT, "use_code AS roll_code")
     use_class = "coalesce(nullif(left(if(has_roll, roll_code, use_code), 1), ''), '?') AS use_class"
-    return join_summary(shapes, codes, list(ACCOUNT), "left").selectExpr(*shapes.columns, use_class)
+    return join_summary(shapes, codes, ACCOUNT, "left").selectExpr(*shapes.columns, use_class)
 
 
 def _measured(shapes: DataFrame) -> DataFrame:

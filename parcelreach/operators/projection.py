@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelreach.functions.evaluation import columns_once
 from parcelreach.kernels.projection import to_degrees
 from parcelreach.operators.geometry import apply_kernel
 from parcelreach.schemas import GEOM
@@ -46,7 +47,7 @@ def with_crs(layers: DataFrame) -> DataFrame:
         layers.selectExpr("*", r"lower(regexp_replace(prj, r'\s+', '')) AS wkt")
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
         .selectExpr("*", f"{kind} AS kind")
-        .selectExpr(*others, f"explode(array(if(kind IS NULL, NULL, struct(kind, {', '.join(values)})))) AS crs")
+        .select(*others, columns_once(crs=F.when(F.isnotnull("kind"), F.struct("kind", *values))))
     )
 
 

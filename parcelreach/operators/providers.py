@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.functions.geojson import geometry_to_geom, parse_json, using
+from parcelreach.functions.evaluation import using
+from parcelreach.functions.geojson import geometry_to_geom, parse_json
 from parcelreach.functions.text import decimal_number, whole_number
 from parcelreach.operators.isochrones import FEATURE, POLYGON_KEY, polygon_path, with_checked_geom
 from parcelreach.settings import TRIAL_MINUTES, durations

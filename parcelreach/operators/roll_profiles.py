@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.accounts import LAYER_CODES, account_number, use_code
 from parcelreach.functions.text import trim_space
-from parcelreach.operators.rolls import REPORT_CODES_MARKERS, csv_fields, is_report_header
+from parcelreach.operators.rolls import CSV_FIELDS, IS_REPORT_HEADER, REPORT_CODES_MARKERS
 from parcelreach.operators.skew import join_summary
 from parcelreach.workspace import checkpoint, measured
 
@@ -101,12 +101,11 @@ def _formats(lines: DataFrame) -> DataFrame:
     traits = lines.selectExpr(
         "*",
         "size(split(line_text, '\\t')) AS tab_fields",
-        f"{csv_fields()} AS csv_cells",
-        "length(line_text) AS width",
+        f"{CSV_FIELDS} AS csv_cells",
     )
     files = traits.groupBy("src", "file_name").agg(
         F.expr("count(*) AS lines"),
-        F.expr(f"count_if({is_report_header()}) AS headers"),
+        F.expr(f"count_if({IS_REPORT_HEADER}) AS headers"),
         F.expr("mode(tab_fields, true) AS tab_fields"),
         F.expr("mode(size(csv_cells), true) AS csv_fields"),
         F.expr("max(if(line_no = 1, csv_cells, NULL)) AS header"),
@@ -128,9 +127,9 @@ def _formats(lines: DataFrame) -> DataFrame:
 def _delimited_cells(lines: DataFrame) -> DataFrame:
     """Each field that has a digit as a ``token``, with its place as ``start`` and ``end``."""
     report_cells = f"""array(
-        if({is_report_header()}, regexp_extract(line_text, r'\\S+', 0), NULL),
+        if({IS_REPORT_HEADER}, regexp_extract(line_text, r'\\S+', 0), NULL),
         regexp_extract(line_text, r'{REPORT_CODES_MARKERS[0]}\\s*(\\w*)', 1))"""
-    fields = f"""CASE format WHEN 'tab' THEN split(line_text, '\\t') WHEN 'csv' THEN {csv_fields()}
+    fields = f"""CASE format WHEN 'tab' THEN split(line_text, '\\t') WHEN 'csv' THEN {CSV_FIELDS}
         WHEN 'report' THEN {report_cells} END"""
     cells = lines.selectExpr(*_FILE, f"posexplode({fields}) AS (start, token)").where("token RLIKE '[0-9]'")
     return cells.selectExpr(*_FILE, "token", "start", "start + 1 AS end")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.accounts import is_residential, parse_units, roll_tax_id, use_code
+from parcelreach.functions.evaluation import columns_once, fields_once
 
 
 class TabLayout(NamedTuple):
@@ -39,7 +40,12 @@ LINES_PER_BLOCK = 65536
 
 _LINE = ("src", "file_name", "line_no")
 # The comma before a field, and the field with any quotes. The quantifiers never backtrack.
-_CSV_FIELDS = """regexp_extract_all(',' || line_text, r',((?:"[^"]*+")*+[^,]*+)', 1)"""
+_QUOTED_FIELDS = """regexp_extract_all(',' || line_text, r',((?:"[^"]*+")*+[^,]*+)', 1)"""
+_UNQUOTED = r"""if(startswith({0}, '"'), replace(regexp_replace({0}, r'^"|"\z', ''), '""', '"'), {0})"""
+
+# SQL over ``line_text``: the fields of a CSV line, and whether a line opens an account in a printed report.
+CSV_FIELDS = f"transform({_QUOTED_FIELDS}, field -> {_UNQUOTED.format('field')})"
+IS_REPORT_HEADER = " AND ".join(f"contains(line_text, '{marker}')" for marker in REPORT_HEADER_MARKERS)
 
 
 def tab_records(lines: DataFrame, layouts: dict[str, TabLayout] = TAB_LAYOUTS) -> DataFrame:
@@ -79,29 +85,17 @@ def filter_residential(records: DataFrame, sources: DataFrame) -> DataFrame:
     return ruled.where(is_residential(F.col("use_code"), F.col("code_rule"))).drop("code_rule")
 
 
-def csv_fields(line: str = "line_text") -> str:
-    """SQL for the unquoted fields of a CSV line."""
-    return f"transform({_CSV_FIELDS.replace('line_text', line)}, field -> {_unquoted('field')})"
-
-
-def is_report_header(line: str = "line_text") -> str:
-    """SQL for whether a line opens an account in a printed report."""
-    return " AND ".join(f"contains({line}, '{marker}')" for marker in REPORT_HEADER_MARKERS)
-
-
 def _normalize(cells: DataFrame) -> DataFrame:
-    return cells.select(
-        *_LINE,
-        roll_tax_id("id_cell").alias("tax_id"),
-        use_code("code_cell").alias("use_code"),
-        parse_units("units_cell").alias("units"),
+    record = columns_once(
+        tax_id=roll_tax_id("id_cell"), use_code=use_code("code_cell"), units=parse_units("units_cell")
     )
+    return cells.select(*_LINE, record)
 
 
 def _cells(lines: DataFrame, id_cell: str, code_cell: str, units_cell: str = "NULL", valid: str = "true") -> DataFrame:
-    """Cuts the three cells out of each valid line. As a generator, so that no later filter parses it again."""
+    """Cuts the three cells out of each valid line."""
     cells = f"{id_cell} AS id_cell, {code_cell} AS code_cell, string({units_cell}) AS units_cell, {valid} AS valid"
-    return lines.selectExpr(*_LINE, f"inline(array(struct({cells})))").where("valid").drop("valid")
+    return lines.select(*_LINE, fields_once(F.expr(f"struct({cells})"))).where("valid").drop("valid")
 
 
 def _by_layout(choices: dict[str, object]) -> str:
@@ -124,11 +118,6 @@ def _fixed_cells(lines: DataFrame, layouts: dict[str, FixedLayout]) -> DataFrame
     return cells.where(use_code("code_cell").isNotNull())
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""regexp_replace({field}, r'^"|"\\z', '')"""
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
 def _csv_cells(lines: DataFrame, sources: DataFrame) -> DataFrame:
     def last_place(name: str) -> str:
         return f"int(size(names) - nullif(array_position(reverse(names), {name}), 0))"
@@ -136,7 +125,7 @@ def _csv_cells(lines: DataFrame, sources: DataFrame) -> DataFrame:
     csv = lines.where("layout = 'csv'")
     places = (
         csv.where("line_no = 1")
-        .selectExpr("src", "file_name", f"{csv_fields()} AS names")
+        .selectExpr("src", "file_name", f"{CSV_FIELDS} AS names")
         .join(sources, "src")
         .selectExpr(
             "file_name", f"{last_place('roll_id_column')} AS id_at", f"{last_place('roll_code_column')} AS code_at"
@@ -144,9 +133,9 @@ def _csv_cells(lines: DataFrame, sources: DataFrame) -> DataFrame:
     )
     rows = csv.where("line_no != 1 AND line_text != ''").join(places, "file_name")
     return _cells(
-        rows.selectExpr("*", f"{_CSV_FIELDS} AS fields"),
-        _unquoted("get(fields, id_at)"),
-        _unquoted("get(fields, code_at)"),
+        rows.selectExpr("*", f"{_QUOTED_FIELDS} AS fields"),
+        _UNQUOTED.format("get(fields, id_at)"),
+        _UNQUOTED.format("get(fields, code_at)"),
         valid="id_at < size(fields) AND code_at < size(fields)",
     )
 
@@ -160,11 +149,11 @@ def _report_cells(lines: DataFrame, sources: DataFrame, lines_per_block: int) ->
     opening, closing = REPORT_CODES_MARKERS
     listed = F.regexp_extract("line_text", rf"(?s){opening}(.*?)\p{{IsWhite_Space}}{closing}", 1)
     homes = F.filter("codes", lambda code: is_residential(code, F.col("code_rule")))
-    relevant = lines.where(f"layout = 'report' AND (contains(line_text, '{opening}') OR {is_report_header()})")
+    relevant = lines.where(f"layout = 'report' AND (contains(line_text, '{opening}') OR {IS_REPORT_HEADER})")
     marked = (
         _with_code_rule(relevant, sources)
         .withColumn("codes", F.array_compact(F.transform(F.split(listed, ","), use_code)))
-        .withColumns({"home": F.get(homes, 0), "is_header": F.expr(is_report_header())})
+        .withColumns({"home": F.get(homes, 0), "is_header": F.expr(IS_REPORT_HEADER)})
         .selectExpr(
             *_LINE,
             f"line_no DIV {lines_per_block} AS block",

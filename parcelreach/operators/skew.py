@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows to an aggregate on its grouping key: the skew-safe form of a window over that key.
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins rows to an aggregate on its grouping key: the skew-safe form of a window over that key.
 
-    A window would pull a hot key's rows into one task. Adaptive execution splits a hot key of a join, but only
-    if both sides come straight from a shuffle, so the aggregate is made to give up its partitioning.
+    A window would pull a hot key's rows into one task. Adaptive execution splits a hot key of a join, but only if
+    both sides come straight from a shuffle. So the aggregate's keys are passed through a generator, which makes Spark
+    forget that it is partitioned by them already.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    listed = ", ".join(keys)
+    return rows.join(summary.selectExpr(f"inline(array(struct({listed})))", f"* EXCEPT ({listed})"), keys, how)
 
 
 def slice_counts(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
@@ -26,7 +27,7 @@ def with_slice(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataF
     """Salts each row with one ``slice`` of its key. The salt is a hash, so a retried task repeats it."""
     salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(slices, 1)")).cast("int")
     hot = counts.where("slices > 1").select(*keys, "slices")
-    return join_summary(rows, hot, list(keys), "left").withColumn("slice", salt).drop("slices")
+    return join_summary(rows, hot, keys, "left").withColumn("slice", salt).drop("slices")
 
 
 def every_slice() -> Column:

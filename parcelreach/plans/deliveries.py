@@ -148,7 +148,7 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.expr(f"max({edition}) AS held"), F.expr("any(action != 'inserted') AS existed")
     )
     due = offered.join(held, list(ACCOUNT), "left").where("held IS NULL OR newest > held")
-    changes = join_summary(delivered, due, list(ACCOUNT)).where(f"{edition} = newest")
+    changes = join_summary(delivered, due, ACCOUNT).where(f"{edition} = newest")
     changes = changes.selectExpr("*", "if(existed, 'replaced', 'inserted') AS action", "bigint(NULL) AS shape_id")
     warehouse.upsert("shapes", changes.select(*stored.columns), ACCOUNT)
     return warehouse.read("shapes")

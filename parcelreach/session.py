@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Polygon files and reports are tiny. The default would make a task of every 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Codes are plain letters, and loading ICU's case tables takes every new JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each column expression triples the time to build a plan.
