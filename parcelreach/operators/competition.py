@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelreach.operators.access import catchments
 from parcelreach.operators.campuses import institutions, per_mode
 from parcelreach.operators.components import with_component
-from parcelreach.operators.skew import join_summary
+from parcelreach.operators.skew import join_summary, salt_both, spread
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.workspace import checkpoint, small_table, snapshot
 
@@ -14,6 +14,7 @@ from parcelreach.workspace import checkpoint, small_table, snapshot
 TIE_TOLERANCE = 1e-9
 _RESIDENT = ("shape_id", "x", "y", "people")
 _LEADERS = 32
+_RIVALS_PER_SLICE = 256
 
 
 def closure_impact(residents: DataFrame, index: PolygonIndex, campuses: DataFrame) -> DataFrame:
@@ -52,9 +53,15 @@ def coverage_classes(covered: DataFrame, parcel: str = "shape_id") -> DataFrame:
 def shared_catchments(classes: DataFrame) -> DataFrame:
     """For each two institutions that share a parcel, what they share and its Jaccard index."""
     sizes = classes.groupBy("candidate").agg(F.expr("sum(parcels) AS size"))
+    higher, lower = salt_both(
+        classes.selectExpr("class", "candidate AS opeid8_b"),
+        classes.withColumnRenamed("candidate", "opeid8_a"),
+        ["class"],
+        _RIVALS_PER_SLICE,
+    )
     shared = (
-        classes.withColumnRenamed("candidate", "opeid8_a")
-        .join(classes.selectExpr("class", "candidate AS opeid8_b"), "class")
+        spread(lower, "class", "slice")
+        .join(higher, ["class", "slice"])
         .where("opeid8_a < opeid8_b")
         .groupBy("opeid8_a", "opeid8_b")
         .agg(F.expr("sum(parcels) AS shared_parcels"), F.expr("sum(people) AS shared_people"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from parcelreach.kernels.arrays import run_starts
 from parcelreach.kernels.shapes import Shapes, concat_geoms
 from parcelreach.kernels.sweep import inside, scan, stretches
+from parcelreach.operators.batches import Expansion, expand_rows
 from parcelreach.operators.box_join import boxed, touching_boxes
-from parcelreach.operators.geometry import expand_rows, with_interior, with_overlap
+from parcelreach.operators.geometry import with_interior, with_overlap
 from parcelreach.operators.isochrones import CAMPUS_IDS, TRIP, preferred_provider
 from parcelreach.operators.skew import join_summary, spread
 from parcelreach.settings import TRIAL_PROVIDERS
@@ -89,7 +90,7 @@ def _union_area(spans: DataFrame, keys: list[str], within: list[str]) -> DataFra
     return added.groupBy(*keys).agg(F.expr("sum(added) AS area"))
 
 
-def _merged_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
+def _merged_spans(batch: pa.RecordBatch) -> Expansion:
     """The spans that any polygon of a run of rows with the same trip covers."""
     shapes = Shapes(batch["geom"])
     run = np.cumsum(run_starts(*(batch[name].to_numpy(zero_copy_only=False) for name in TRIP)))
@@ -98,7 +99,7 @@ def _merged_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array
     return _as_spans(shapes.ring_shape[ring], line, x, inside(shapes.ring_polygon[ring]))
 
 
-def _common_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
+def _common_spans(batch: pa.RecordBatch) -> Expansion:
     """The spans that both the ``geom`` and the ``cover`` of each row hold."""
     shapes = Shapes(concat_geoms(batch["geom"], batch["cover"]))
     row = shapes.ring_shape % batch.num_rows
@@ -108,8 +109,6 @@ def _common_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array
     return _as_spans(row[ring], line, x, inside(polygon, is_zone) & inside(polygon, ~is_zone))
 
 
-def _as_spans(
-    row: np.ndarray, line: np.ndarray, x: np.ndarray, covered: np.ndarray
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
+def _as_spans(row: np.ndarray, line: np.ndarray, x: np.ndarray, covered: np.ndarray) -> Expansion:
     start, end = stretches(covered)
     return row[start], {"line": pa.array(line[start]), "west": pa.array(x[start]), "east": pa.array(x[end])}

@@ -1,13 +1,11 @@
 """Geometry stages over a table with a ``geom`` column. None of them shuffles."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from parcelreach.functions.evaluation import fields_once
 from parcelreach.functions.geo import bounding_box, box_geohash, has_geom
@@ -15,11 +13,9 @@ from parcelreach.kernels.containment import count_outside
 from parcelreach.kernels.measures import interior, measure, overlap
 from parcelreach.kernels.outlines import repair
 from parcelreach.kernels.simplify import simplify
+from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
 
-# Input handed to a kernel at a time. Kernels work in arrays many times the size of their input.
-_KERNEL_BYTES = 1 << 20
-
 
 def with_measures(shapes: DataFrame) -> DataFrame:
     """Adds ``area``, ``perimeter``, the bounding box, ``geohash`` and the centre ``x``, ``y`` with ``is_fallback``.
@@ -82,41 +78,5 @@ def shape_centres(shapes: DataFrame, key: str = "shape_id") -> DataFrame:
     return with_measures(shapes.select(key, "geom")).select(key, "x", "y")
 
 
-def apply_kernel(kernel: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
-    """A column computed by ``kernel`` from Arrow arrays of the given columns."""
-
-    def run(*arrays: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(arrays), names=[str(i) for i in range(len(arrays))])
-        return pa.concat_arrays([kernel(*piece.columns) for piece in _pieces(batch)])
-
-    return F.arrow_udf(run, result_type)(*columns)
-
-
-def expand_rows(
-    rows: DataFrame,
-    kernel: Callable[[pa.RecordBatch], tuple[np.ndarray, dict[str, pa.Array]]],
-    keep: list[str],
-    added: str,
-) -> DataFrame:
-    """Turns each row into any number of rows, which have the columns ``keep`` and those declared in ``added``.
-
-    ``kernel`` returns the number of the input row behind each output row, and the added columns.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _pieces(batch):
-                source, columns = kernel(piece)
-                yield pa.record_batch({name: piece[name].take(source) for name in keep} | columns)
-
-    schema = rows.schema
-    return rows.mapInArrow(run, StructType([*(schema[name] for name in keep), *StructType.fromDDL(added)]))
-
-
 def _kernel_columns(kernel: Callable[..., pa.Array], fields: str, *geoms: str) -> Column:
     return fields_once(apply_kernel(kernel, f"struct<{fields}>", *geoms))
-
-
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    step = max(1, batch.num_rows * _KERNEL_BYTES // max(batch.nbytes, 1))
-    return (batch.slice(start, step) for start in range(0, max(batch.num_rows, 1), step))

@@ -1,6 +1,7 @@
 """Laying parcels out for maps: storage cells, dissolved districts and zoomable tiles."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ from parcelreach.functions.geojson import to_feature
 from parcelreach.kernels.arrays import offsets_of
 from parcelreach.kernels.outlines import bounded_polygons, to_geoms
 from parcelreach.kernels.shapes import Shapes
+from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
 from parcelreach.operators.components import with_component
-from parcelreach.operators.geometry import apply_kernel, expand_rows, repair_polygons, with_bounding_box
+from parcelreach.operators.geometry import repair_polygons, with_bounding_box
 from parcelreach.operators.skew import join_summary, slice_counts, spread, with_slice
 from parcelreach.schemas import GEOM
 from parcelreach.workspace import checkpoint
@@ -48,7 +50,8 @@ def cell_extents(stored: DataFrame) -> DataFrame:
 
 def in_window(stored: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
     """The shapes whose box touches a map window. On a table stored by cell, Parquet statistics skip the rest."""
-    return stored.where(f"xmin <= {xmax!r}D AND xmax >= {xmin!r}D AND ymin <= {ymax!r}D AND ymax >= {ymin!r}D")
+    across = (F.col("xmin") <= xmax) & (F.col("xmax") >= xmin)
+    return stored.where(across & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
 
 
 def dissolve(shapes: DataFrame, parcels_per_piece: int = PARCELS_PER_PIECE) -> DataFrame:
@@ -160,7 +163,7 @@ def _in_pieces(districts: DataFrame, size: int) -> DataFrame:
     return join_summary(keyed, numbered, ["district_id", "run"]).drop("run")
 
 
-def _directed_sides(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
+def _directed_sides(batch: pa.RecordBatch) -> Expansion:
     """Each side of sound rings from its lower to its higher end, with ``way`` 1 if the land is then on its left."""
     shapes = Shapes(batch["geom"])
     x, y, following = shapes.x, shapes.y, shapes.next
@@ -179,6 +182,6 @@ def _trace_borders(side_lists: pa.Array) -> pa.Array:
     bounds = offsets_of(side_lists.value_lengths().to_numpy()).tolist()
     borders = (
         [((x0, y0), (x1, y1))[:: 1 if way > 0 else -1] for x0, y0, x1, y1, way in sides[a:b] for _ in range(abs(way))]
-        for a, b in zip(bounds, bounds[1:])
+        for a, b in pairwise(bounds)
     )
     return to_geoms([bounded_polygons(border) for border in borders])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelreach.functions.geo import outline_key
 from parcelreach.operators.box_join import boxed, touching_pairs
 from parcelreach.operators.geometry import with_interior, with_overlap
-from parcelreach.operators.skew import every_slice, join_summary, slice_counts, spread, with_slice
+from parcelreach.operators.skew import salt_both, spread
 from parcelreach.workspace import checkpoint
 
 _COPIES_PER_SLICE = 256
@@ -42,12 +42,11 @@ def overlapping_pairs(shapes: DataFrame, min_share: float) -> DataFrame:
 
 def _shape_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Spells out pairs of outlines as pairs of shapes. The copies of a common outline are salted into slices."""
-    counts = checkpoint(slice_counts(members, ["outline"], _COPIES_PER_SLICE).where("slices > 1"))
-    left = join_summary(pairs.join(members, "outline"), counts.toDF("other", "slices"), "other", "left")
-    right = with_slice(members, counts, ["outline"]).toDF("other", "other_id", "other_src", "slice")
+    others = members.toDF("other", "other_id", "other_src")
+    others, firsts = salt_both(others, pairs.join(members, "outline"), ["other"], _COPIES_PER_SLICE)
     return (
-        spread(left.fillna({"slices": 1}).select("*", every_slice()), "other", "slice")
-        .join(right, ["other", "slice"])
+        spread(firsts, "other", "slice")
+        .join(others, ["other", "slice"])
         .where("outline != other OR shape_id < other_id")
         .selectExpr(
             "least(shape_id, other_id) AS shape_a",

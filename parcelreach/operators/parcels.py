@@ -48,21 +48,23 @@ def first_records(records: DataFrame) -> DataFrame:
     return accounts.select(*ACCOUNT, "first.*", "copies")
 
 
-def located_parcels(shapes: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The deduplicated ``residential_parcels`` that have a centre, measured and without their geometry.
+def distinct_parcels(shapes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The deduplicated ``residential_parcels``, measured, without their geometry and with at most one row per shape.
 
     Of a shape's matches only its account's first record can survive deduplication. So the join is made with
-    ``accounts``, the ``first_records``, and never multiplies an account's shapes by its records.
+    ``accounts``, the ``first_records``, and never multiplies an account's shapes by its records. A shape with missing
+    geometry has no duplicates: its one row stands for as many parcels as it has ``copies``.
     """
-    return dedupe_parcels(residential_parcels(_measured(shapes).where("area IS NOT NULL"), accounts))
+    measured = with_measures(shapes).select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")
+    return dedupe_parcels(residential_parcels(measured, accounts))
 
 
-def distinct_parcels(shapes: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``located_parcels``, and those with missing geometry. These aren't deduplicated and keep every record."""
-    partners = first_records(records).selectExpr("*", "true AS located")
-    partners = partners.unionByName(records.selectExpr("*", "1L AS copies", "false AS located"))
-    flagged = _measured(shapes).selectExpr("*", "area IS NOT NULL AS located")
-    return dedupe_parcels(residential_parcels(flagged, partners, (*ACCOUNT, "located")).drop("located"))
+def with_every_record(parcels: DataFrame, records: DataFrame) -> DataFrame:
+    """Spells out the ``distinct_parcels`` with missing geometry, as one row for each record of their account."""
+    stands_for_several = F.expr("area IS NULL AND copies > 1")
+    shapes = parcels.where(stands_for_several).drop("use_code", "units", "copies")
+    spelled_out = shapes.join(records.selectExpr(*ACCOUNT, "use_code", "units", "1L AS copies"), list(ACCOUNT))
+    return parcels.where(~stands_for_several).unionByName(spelled_out)
 
 
 def dedupe_parcels(parcels: DataFrame) -> DataFrame:
@@ -93,19 +95,23 @@ def drop_oversize(parcels: DataFrame, max_area: float = MAX_PARCEL_AREA) -> Data
 
 
 def removal_audit(parcels: DataFrame, max_area: float = MAX_PARCEL_AREA) -> DataFrame:
-    """Per county, its parcels before and after ``drop_oversize``."""
-    counts = F.expr("count(*) AS parcels_before"), F.count_if(is_oversize(max_area)).alias("parcels_removed")
+    """Per county, its ``distinct_parcels`` before and after ``drop_oversize``."""
+    counts = (
+        F.expr("sum(if(area IS NULL, copies, 1)) AS parcels_before"),
+        F.count_if(is_oversize(max_area)).alias("parcels_removed"),
+    )
     return parcels.groupBy("src").agg(*counts).selectExpr("*", "parcels_before - parcels_removed AS parcels_after")
 
 
 def tract_index(tract_shapes: DataFrame) -> PolygonIndex:
-    """The census tracts, ready for ``assign_tracts``."""
-    return PolygonIndex(tract_shapes.selectExpr("geoid", "geom"))
+    """The census tracts, ready for ``assign_tracts``. Of tracts with one outline the lowest stands for all."""
+    outlines = tract_shapes.groupBy("geom").agg(F.expr("min(geoid) AS geoid"), F.expr("count(*) AS tracts"))
+    return PolygonIndex(outlines)
 
 
 def assign_tracts(points: DataFrame, tracts: PolygonIndex) -> DataFrame:
     """Adds ``tracts_touched`` and the lowest of those tracts as ``tract``, which settles points on a border."""
-    return tracts.summarize(points, tract="min(geoid)", tracts_touched="count(geoid)")
+    return tracts.summarize(points, tract="min(geoid)", tracts_touched="coalesce(sum(tracts), 0)")
 
 
 def area_weights(parcels: DataFrame) -> DataFrame:
@@ -129,7 +135,3 @@ def with_use_class(shapes: DataFrame, records: DataFrame) -> DataFrame:
     codes = first_records(records.where("use_code IS NOT NULL")).selectExpr(*ACCOUNT, "use_code AS roll_code")
     use_class = "coalesce(nullif(left(if(has_roll, roll_code, use_code), 1), ''), '?') AS use_class"
     return join_summary(shapes, codes, ACCOUNT, "left").selectExpr(*shapes.columns, use_class)
-
-
-def _measured(shapes: DataFrame) -> DataFrame:
-    return with_measures(shapes).select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")

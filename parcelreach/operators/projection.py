@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.evaluation import columns_once
 from parcelreach.kernels.projection import to_degrees
-from parcelreach.operators.geometry import apply_kernel
+from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
 
 _NUMBER = r"([-+0-9.e]+)[,\]]"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.geo import great_circle_meters
 from parcelreach.kernels.arrays import offsets_of
-from parcelreach.operators.geometry import expand_rows
+from parcelreach.operators.batches import Expansion, expand_rows
 from parcelreach.operators.skew import join_summary, slice_counts, spread, with_slice
 from parcelreach.settings import EARTH_RADIUS_METERS
 from parcelreach.workspace import checkpoint, snapshot
@@ -104,7 +104,7 @@ def _narrow_down(candidates: DataFrame, cells: DataFrame, width: float, count: i
     return join_summary(offered, limits, _CELL).where("meters <= farthest").select(*_CELL, "site")
 
 
-def _rank_packs(batch: pa.RecordBatch, count: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
+def _rank_packs(batch: pa.RecordBatch, count: int) -> Expansion:
     columns = {"point_id": [], "place": [], "site_id": [], "meters": []}
     for (point_ids, points), (site_ids, sites) in zip(_unit_vectors(batch["points"]), _unit_vectors(batch["sites"])):
         squared = sum((points[axis][:, None] - sites[axis]) ** 2 for axis in range(3))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelreach.workspace import snapshot
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Joins rows to an aggregate on its grouping key: the skew-safe form of a window over that key.
@@ -35,6 +37,18 @@ def every_slice() -> Column:
     return F.expr("explode(sequence(0, slices - 1)) AS slice")
 
 
+def salt_both(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """Prepares a many-to-many join on ``keys`` and ``slice``, by slicing hot keys and repeating their partners.
+
+    Adaptive execution judges skew by a task's input, and so misses a key that is small but multiplies.
+    """
+    hot = snapshot(slice_counts(rows, keys, rows_per_slice).where("slices > 1"))
+    repeated = partners.join(hot, list(keys), "left").fillna({"slices": 1}).select("*", every_slice())
+    return with_slice(rows, hot, keys), repeated.drop("slices")
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash-partitions rows ahead of a step that is costly per row.
 

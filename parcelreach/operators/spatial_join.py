@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.tiles import AXIS_LIMIT, LEVEL_FACTOR, TILE_COLUMNS, cut_tiles
-from parcelreach.operators.geometry import expand_rows
+from parcelreach.operators.batches import Expansion, expand_rows
 from parcelreach.operators.skew import every_slice, join_summary, slice_counts, spread, with_slice
 from parcelreach.workspace import checkpoint, measured, snapshot
 
@@ -48,7 +48,7 @@ class PolygonIndex:
         if math.frexp(cells_per_degree)[0] != 0.5:
             raise ValueError("cells_per_degree must be a power of two, so that finding a cell is exact.")
 
-        def cut(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        def cut(batch: pa.RecordBatch) -> Expansion:
             source, tiles = cut_tiles(batch["geom"], cells_per_degree)
             payload = batch.drop_columns(["geom"]).nbytes / max(batch.num_rows, 1)
             # Spark's row format takes up to twice the bytes of Arrow's.

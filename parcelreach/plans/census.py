@@ -12,10 +12,13 @@ from parcelreach.operators.census import (
     survey_long,
 )
 from parcelreach.operators.gap_fill import fill_from_neighbours
+from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.study import Study
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
 
+HOST_SECTOR = "pub4y"
+
 
 class RepeatedTractError(ValueError):
     """The census survey gives a tract more than once."""
@@ -65,6 +68,6 @@ def survey_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_hops_to_campus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's remoteness: the tract borders to cross to reach one with a public four-year campus."""
     study = Study(spark, data_dir)
-    hosts = study.tracts.join(select_campuses(study.campuses, "pub4y").select("x", "y").distinct())
     tracts = study.table("tract_shapes").selectExpr("geoid AS tract", "geom")
-    return hops_to_hosts(tracts, hosts.selectExpr("geoid AS tract"))
+    hosts = PolygonIndex(tracts).join(select_campuses(study.campuses, HOST_SECTOR).select("x", "y").distinct())
+    return hops_to_hosts(tracts, hosts)

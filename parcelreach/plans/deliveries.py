@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from parcelreach.operators.parcels import ACCOUNT, identify_shapes, residential_parcels
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.rolls import filter_residential, roll_records
-from parcelreach.operators.skew import join_summary, spread
+from parcelreach.operators.skew import join_summary
 from parcelreach.plans.study import Study
 from parcelreach.sources.archives import archived_roll_lines, expand_archives
-from parcelreach.sources.shapefiles import attribute, decode_records, layer_runs
+from parcelreach.sources.shapefiles import attribute, decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
@@ -44,8 +44,8 @@ class Deliveries:
         return named.select("archive_name", "fetched_at", "layer", "record_no", "src", *cells, "geom")
 
     def roll_lines(self) -> DataFrame:
-        """The lines of the tax rolls. A long roll is dealt out to many tasks before any line is parsed."""
-        return checkpoint(spread(archived_roll_lines(self.members), "file_name", F.expr("line_no DIV 10000")))
+        """The lines of the tax rolls."""
+        return checkpoint(archived_roll_lines(self.members))
 
     def boundaries(self) -> DataFrame:
         """For each kind of layer and each code, the outline from its latest delivery."""
@@ -90,10 +90,11 @@ def archived_inputs(archives: DataFrame, sources: DataFrame) -> dict[str, DataFr
 def load_boundaries(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replaces the stored tract and county ``boundaries`` by each code's outline from its latest delivery."""
     deliveries = Deliveries(archives.where("layer_kind IN ('tract', 'county')"))
+    boundaries, rejections = deliveries.boundaries(), deliveries.rejections()
     stored, _ = in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace("boundaries", deliveries.boundaries(), partition_by="layer_kind"),
-        lambda: warehouse.replace("rejected_boundary_archives", deliveries.rejections()),
+        lambda: warehouse.replace("boundaries", boundaries, partition_by="layer_kind"),
+        lambda: warehouse.replace("rejected_boundary_archives", rejections),
     )
     return stored
 
@@ -172,7 +173,7 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapefile_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes and polygons of every layer in the archives, in the layer's own coordinates."""
     archives = read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes")
-    records = decode_records(layer_runs(expand_archives(archives)).drop("prj"))
+    records = with_attributes(decode_records(layer_runs(expand_archives(archives))))
     return records.select("archive_name", "layer", "record_no", "field_names", "field_values", "geom")
 
 

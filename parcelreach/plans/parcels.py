@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from parcelreach.operators import parcels
 from parcelreach.operators.audits import population_balance
 from parcelreach.operators.geometry import with_measures
+from parcelreach.operators.skew import salt_both
 from parcelreach.plans.study import Study
 from parcelreach.settings import GROUPS
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
 
+SHAPES_PER_SLICE = 1000
 LAYER_COLUMNS = ("shape_id", "src", "tax_id", "use_code", "units", "area", "ctr_x", "ctr_y", "tract", "tract_pct")
 
 
@@ -39,7 +41,8 @@ def stage_counties(study: Study, warehouse: Warehouse, keep_staging: bool) -> li
 
 def load_county_parcels(study: Study, warehouse: Warehouse, keep_staging: bool = False) -> DataFrame:
     """Replaces ``county_parcels`` by every active county's residential parcels, not yet deduplicated."""
-    loaded = parcels.residential_parcels(*stage_counties(study, warehouse, keep_staging))
+    sliced = salt_both(*stage_counties(study, warehouse, keep_staging), parcels.ACCOUNT, SHAPES_PER_SLICE)
+    loaded = parcels.residential_parcels(*sliced, on=(*parcels.ACCOUNT, "slice"))
     columns = "shape_id", "src", "tax_id", "use_code", "units", "file_name", "line_no", "geom"
     return warehouse.replace("county_parcels", loaded.select(*columns))
 
@@ -50,12 +53,14 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
     Parcels go through the joins as a few numbers. Their outlines are fetched again only for the final write.
     """
     shapes, records = stage_counties(study, warehouse, keep_staging)
-    distinct, tracts = in_parallel(
-        study.spark, lambda: checkpoint(parcels.distinct_parcels(shapes, checkpoint(records))), lambda: study.tracts
-    )
-    placed = checkpoint(parcels.assign_tracts(parcels.drop_oversize(distinct).drop("geohash", "copies"), tracts))
-    weighted = parcels.area_weights(placed).withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"}).select(*LAYER_COLUMNS)
-    layer = weighted.join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id")
+    records, tracts = in_parallel(study.spark, lambda: checkpoint(records), lambda: study.tracts)
+    distinct = parcels.distinct_parcels(shapes, parcels.first_records(records))
+    distinct = checkpoint(distinct.drop("geohash", "file_name", "line_no"))
+    located = parcels.assign_tracts(parcels.drop_oversize(distinct.where("x IS NOT NULL")), tracts)
+    unlocated = parcels.with_every_record(distinct.where("x IS NULL"), records)
+    placed = checkpoint(located.unionByName(unlocated, allowMissingColumns=True))
+    outlined = parcels.area_weights(placed).join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id")
+    layer = outlined.withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"})
     if warehouse.has("census"):
         census = warehouse.read("census").drop("residential_area")
     else:
@@ -63,7 +68,7 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
     land = parcels.tract_land(placed).select("tract", "residential_area")
     stored, _, _ = in_parallel(
         study.spark,
-        lambda: warehouse.replace("parcels", layer),
+        lambda: warehouse.replace("parcels", layer.select(*LAYER_COLUMNS, "geom")),
         lambda: warehouse.replace("oversize_audit", parcels.removal_audit(distinct)),
         lambda: warehouse.replace("census", census.join(land, "tract", "left")),
     )
@@ -82,14 +87,18 @@ def parcel_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residential parcels that are left once those with the same tax id and geohash cell count as one."""
-    return _distinct(Study(spark, data_dir)).select(
-        "shape_id", "src", "tax_id", "use_code", "units", "geohash", "copies"
-    )
+    study = Study(spark, data_dir)
+    records = checkpoint(study.residential_records)
+    distinct = checkpoint(parcels.distinct_parcels(study.active_shapes, parcels.first_records(records)))
+    survivors = parcels.with_every_record(distinct, records)
+    return survivors.select("shape_id", "src", "tax_id", "use_code", "units", "geohash", "copies")
 
 
 def oversize_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, how many parcels are dropped as too large to be homes."""
-    return parcels.removal_audit(_distinct(Study(spark, data_dir)))
+    study = Study(spark, data_dir)
+    accounts = parcels.first_records(study.residential_records)
+    return parcels.removal_audit(parcels.distinct_parcels(study.active_shapes, accounts))
 
 
 def tract_residential_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +123,3 @@ def population_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county, census people against those placed on parcels: why the published shares don't total one."""
     study = Study(spark, data_dir)
     return population_balance(*in_parallel(spark, lambda: study.parcels, lambda: study.census), study.sources)
-
-
-def _distinct(study: Study) -> DataFrame:
-    return parcels.distinct_parcels(study.active_shapes, checkpoint(study.residential_records))

@@ -81,8 +81,9 @@ class Study:
         """The distinct residential parcels of plausible size that have a centre, with their ``tract``."""
 
         def plausible() -> DataFrame:
-            distinct = parcels.located_parcels(self.active_shapes, parcels.first_records(self.residential_records))
-            return parcels.drop_oversize(distinct).select("shape_id", "use_code", "units", "area", "x", "y")
+            distinct = parcels.distinct_parcels(self.active_shapes, parcels.first_records(self.residential_records))
+            located = distinct.where("x IS NOT NULL")
+            return parcels.drop_oversize(located).select("shape_id", "use_code", "units", "area", "x", "y")
 
         homes, tracts = in_parallel(self.spark, plausible, lambda: self.tracts)
         return checkpoint(parcels.assign_tracts(homes, tracts).drop("tracts_touched"))

@@ -2,22 +2,33 @@
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.text import decode_text
-from parcelreach.operators.geometry import expand_rows
+from parcelreach.operators.batches import unpack_rows
+from parcelreach.operators.skew import spread
 from parcelreach.sources.raw_files import ROLL_IS_UTF8
 
+ROLL_BYTES_PER_RUN = 1 << 20
+
 # What the standard library raises for a cut, corrupt, encrypted or endlessly nested zip.
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
-_MEMBER = pa.schema([("member", pa.string()), ("content", pa.binary()), ("problem", pa.string())])
+_ZIP_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -26,27 +37,30 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     Zips inside zips are expanded and folders are flattened. Of members with one name the most deeply nested
     wins, then the last. An unreadable archive gives a single row, with a ``problem`` and no member.
     """
+    return unpack_rows(archives, "zip_bytes", _members, "member string, content binary, problem string")
+
 
-    def expand(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        found = [_members(data) for data in batch["zip_bytes"].to_pylist()]
-        members = pa.RecordBatch.from_pylist([row for rows in found for row in rows], _MEMBER)
-        source = np.repeat(np.arange(len(found)), [len(rows) for rows in found])
-        return source, dict(zip(_MEMBER.names, members.columns))
+def archived_roll_lines(members: DataFrame, bytes_per_run: int = ROLL_BYTES_PER_RUN) -> DataFrame:
+    """The lines of members named roll_LAYOUT.txt. Their ``file_name`` is the archive's name, '/' and their own.
 
-    keep = [name for name in archives.columns if name != "zip_bytes"]
-    return expand_rows(archives, expand, keep, "member string, content binary, problem string")
+    A long roll is cut into runs of whole lines, which are spread over the cluster before they are decoded.
+    """
 
+    def runs(content: bytes) -> Iterator[dict]:
+        stream, first_line = io.BytesIO(content), 1
+        while run := stream.read(bytes_per_run) + stream.readline():
+            yield {"first_line": first_line, "run": run[:-1].removesuffix(b"\r") if run.endswith(b"\n") else run}
+            first_line += run.count(b"\n")
 
-def archived_roll_lines(members: DataFrame) -> DataFrame:
-    """The lines of members named roll_LAYOUT.txt. Their ``file_name`` is the archive's name, '/' and their own."""
-    rolls = members.withColumn("layout", F.regexp_extract("member", r"^roll_(.+)\.txt\z", 1)).where("layout != ''")
-    lines = rolls.select(
+    rolls = members.selectExpr(
         "src",
-        F.concat_ws("/", "archive_name", "member").alias("file_name"),
-        "layout",
-        F.posexplode(F.split(decode_text("content", F.expr(ROLL_IS_UTF8)), r"\r?\n")).alias("position", "line_text"),
-    )
-    return lines.selectExpr("src", "file_name", "layout", "position + 1L AS line_no", "line_text")
+        "archive_name || '/' || member AS file_name",
+        r"regexp_extract(member, r'^roll_(.+)\.txt\z', 1) AS layout",
+        "content",
+    ).where("layout != ''")
+    dealt = spread(unpack_rows(rolls, "content", runs, "first_line bigint, run binary"), "file_name", "first_line")
+    lines = dealt.select("*", F.posexplode(F.split(decode_text("run", F.expr(ROLL_IS_UTF8)), r"\r?\n")))
+    return lines.selectExpr("src", "file_name", "layout", "first_line + pos AS line_no", "col AS line_text")
 
 
 def _members(data: bytes) -> list[dict]:

@@ -1,21 +1,24 @@
 """Polygon shapefile layers, after ESRI's Shapefile Technical Description (1998) and the dBase III format.
 
-One task only checks a layer's index and cuts its bytes into runs of records. The runs are then spread over the
-cluster and decoded there, so a county with millions of parcels isn't left to one core.
+One task only checks a layer and cuts its bytes into runs of records. The runs are then spread over the cluster and
+decoded there, so a county with millions of parcels isn't left to one core. Attributes stay undecoded until a query
+asks for them.
 """
 
 import re
 import struct
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreach.functions.text import decode_text, null_if_empty
 from parcelreach.kernels.outlines import Polygon, assign_holes, to_geoms
-from parcelreach.operators.geometry import expand_rows
+from parcelreach.operators.batches import apply_kernel, unpack_rows
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
@@ -28,21 +31,15 @@ _NULL_SHAPE = 0
 _POLYGON_TYPES = (5, 15, 25)
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
-_DELETED = ord("*")
 
 _RUN_COLUMNS = (
-    "layer string, prj string, problem string, encoding string, field_names array<string>, "
-    "field_widths array<int>, first_record bigint, shapes array<binary>, attributes array<binary>"
-)
-_RUN = pa.schema(
-    [(name, pa.string()) for name in ("layer", "prj", "problem", "encoding")]
-    + [("field_names", pa.list_(pa.string())), ("field_widths", pa.list_(pa.int32())), ("first_record", pa.int64())]
-    + [(name, pa.list_(pa.binary())) for name in ("shapes", "attributes")]
+    "layer string, prj string, problem string, is_utf8 boolean, fields array<struct<name:string,start:int,width:int>>, "
+    "first_record bigint, shapes array<binary>, table_rows array<binary>"
 )
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The records, in degrees, of all usable layers that lie unzipped under a folder.
+    """The records, in degrees and with their attributes, of all usable layers that lie unzipped under a folder.
 
     A layer's subfolder takes the place of its ``archive_name``.
     """
@@ -51,7 +48,7 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
         "substring_index(file_name, '/', -1) AS member",
         "content",
     )
-    return reproject(decode_records(with_crs(layer_runs(members)).where("crs IS NOT NULL")))
+    return with_attributes(reproject(decode_records(with_crs(layer_runs(members)).where("crs IS NOT NULL"))))
 
 
 def layer_runs(members: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> DataFrame:
@@ -60,81 +57,70 @@ def layer_runs(members: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> Da
     A layer is a .shp with a .shx and a .dbf of the same stem, in any case. One that can't be read gives a single
     row with a ``problem``. The archive's own columns are kept.
     """
-
-    def cut(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        found = [list(_runs(dict(files), records_per_run)) for files in batch["files"].to_pylist()]
-        runs = pa.RecordBatch.from_pylist([run for runs in found for run in runs], _RUN)
-        return np.repeat(np.arange(len(found)), [len(runs) for runs in found]), dict(zip(_RUN.names, runs.columns))
-
     archive = [name for name in members.columns if name not in ("member", "content", "problem")]
     layers = (
         members.where(F.col("member").rlike(r"(?i)\.(shp|shx|dbf|prj|cpg)\z"))
         .groupBy(*archive, F.expr("lower(left(member, length(member) - 4)) AS stem"))
         .agg(F.expr("map_from_entries(collect_list(struct(member, content))) AS files"))
     )
-    return expand_rows(layers, cut, archive, _RUN_COLUMNS)
+    return unpack_rows(layers.drop("stem"), "files", partial(_runs, size=records_per_run), _RUN_COLUMNS)
 
 
 def decode_records(runs: DataFrame) -> DataFrame:
-    """One row per record that isn't deleted: ``record_no``, ``field_names``, ``field_values`` and ``geom``.
+    """One row per record that isn't deleted, with its ``record_no`` and its ``geom`` in the layer's own coordinates.
 
-    Coordinates are still the layer's own. Clockwise rings are shells, and others holes of the smallest shell
-    around them.
+    Clockwise rings are shells, and others holes of the smallest shell around them.
     """
+    readable = spread(runs.where("problem IS NULL"), "archive_name", "layer", "first_record")
+    numbers = "sequence(first_record, first_record + size(shapes) - 1)"
+    records = readable.where("size(shapes) > 0").selectExpr(
+        "* EXCEPT (problem, first_record, shapes, table_rows)",
+        f"inline(arrays_zip({numbers}, table_rows, shapes)) AS (record_no, cells, shape)",
+    )
+    present = records.where("NOT startswith(cells, binary('*'))")
+    return present.withColumn("geom", apply_kernel(_decode_shapes, GEOM, "shape")).drop("shape")
+
 
-    def decode(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        source, numbers, values, shapes = [], [], [], []
-        for row, run in enumerate(batch.select(consumed).to_pylist()):
-            bounds = np.cumsum([1, *run["field_widths"]]).tolist()
-            for number, (shape, cells) in enumerate(zip(run["shapes"], run["attributes"]), run["first_record"]):
-                if cells[0] != _DELETED:
-                    source.append(row)
-                    numbers.append(number)
-                    values.append(_values(cells, bounds, run["encoding"]))
-                    shapes.append(_polygons(shape))
-        return np.array(source, np.int64), {
-            "record_no": pa.array(numbers, pa.int64()),
-            "field_values": pa.array(values, pa.list_(pa.string())),
-            "geom": to_geoms(shapes),
-        }
-
-    consumed = ["encoding", "field_widths", "first_record", "shapes", "attributes"]
-    readable = spread(runs.where("problem IS NULL").drop("problem"), "archive_name", "layer", "first_record")
-    keep = [name for name in readable.columns if name not in consumed]
-    return expand_rows(readable, decode, keep, f"record_no bigint, field_values array<string>, geom {GEOM}")
+def with_attributes(records: DataFrame) -> DataFrame:
+    """Decodes all attributes of each record into ``field_names`` and ``field_values``."""
+    decoded = {"field_names": F.col("fields.name"), "field_values": F.transform("fields", _value)}
+    return records.withColumns(decoded).drop("fields", "cells", "is_utf8")
 
 
 def attribute(name: Column) -> Column:
     """A record's value of the attribute called ``name``, in any case; null if the layer has none."""
-    place = F.array_position(F.expr("transform(field_names, field -> upper(field))"), F.upper(name))
-    return F.get("field_values", place.cast("int") - 1)
+    return _value(F.get(F.filter("fields", lambda field: F.upper(field["name"]) == F.upper(name)), 0))
+
 
+def _value(field: Column) -> Column:
+    return null_if_empty(F.trim(decode_text(F.substring("cells", field["start"], field["width"]), F.col("is_utf8"))))
 
-def _runs(files: dict[str, bytes], size: int) -> Iterator[dict]:
+
+def _runs(members: list[tuple[str, bytes]], size: int) -> Iterator[dict]:
+    files = dict(members)
     for layer in (name for name in files if name.lower().endswith(".shp")):
         # Where names differ only in case, the companion that is spelled like the layer wins.
         ranked = sorted(files, key=lambda name, stem=layer[:-3]: (name[:-3] == stem, name))
         parts = {name[-3:].lower(): files[name] for name in [*ranked, layer]}
-        encoding = "utf-8" if re.search(rb"(?i)utf[-_ ]?8|65001", parts.get("cpg", b"")) else "cp1252"
+        is_utf8 = bool(re.search(rb"(?i)utf[-_ ]?8|65001", parts.get("cpg", b"")))
         try:
             if not {"shx", "dbf"} <= parts.keys():
                 raise ValueError("its .shx or .dbf is absent")
-            names, widths, attributes = _split_table(parts["dbf"], encoding)
             shapes = _split_shapes(parts["shp"], parts["shx"])
-            if len(shapes) != len(attributes):
-                raise ValueError("its numbers of shapes and of attribute rows differ")
+            fields, table_rows = _split_table(parts["dbf"], len(shapes), "utf-8" if is_utf8 else "cp1252")
         except (ValueError, struct.error) as error:
             yield {"layer": layer, "problem": f"unreadable layer: {error}"}
             continue
         prj = parts["prj"].decode("utf-8-sig", errors="replace") if "prj" in parts else None
-        shared = {"layer": layer, "prj": prj, "encoding": encoding, "field_names": names, "field_widths": widths}
+        shared = {"layer": layer, "prj": prj, "is_utf8": is_utf8, "fields": fields}
         for start in range(0, max(len(shapes), 1), size):
             run = slice(start, start + size)
-            yield shared | {"first_record": start + 1, "shapes": shapes[run], "attributes": attributes[run]}
+            yield shared | {"first_record": start + 1, "shapes": shapes[run], "table_rows": table_rows[run]}
 
 
-def _split_table(dbf: bytes, encoding: str) -> tuple[list[str], list[int], list[bytes]]:
-    count, start, length = struct.unpack_from("<IHH", dbf, 4)
+def _split_table(dbf: bytes, records: int, encoding: str) -> tuple[list[tuple], list[bytes]]:
+    """The fields of an attribute table, with where in a row each starts and its width, and the rows."""
+    count, start, row_width = struct.unpack_from("<IHH", dbf, 4)
     names, widths = [], []
     for at in range(32, start - 32, 32):
         if dbf[at : at + 1] == b"\r":
@@ -142,9 +128,11 @@ def _split_table(dbf: bytes, encoding: str) -> tuple[list[str], list[int], list[
         name, width = struct.unpack_from("<11s5xB", dbf, at)
         names.append(name.partition(b"\0")[0].decode(encoding, errors="replace").strip(" "))
         widths.append(width)
-    if sum(widths) >= length or start + count * length > len(dbf):
-        raise ValueError("its attribute table is cut short")
-    return names, widths, [dbf[at : at + length] for at in range(start, start + count * length, length)]
+    if count != records or sum(widths) >= row_width or start + count * row_width > len(dbf):
+        raise ValueError("its attribute table lacks one whole row for each shape")
+    # Places count from 1, and a row's first byte says whether it is deleted.
+    fields = list(zip(names, accumulate(widths, initial=2), widths))
+    return fields, [dbf[at : at + row_width] for at in range(start, start + count * row_width, row_width)]
 
 
 def _split_shapes(shp: bytes, shx: bytes) -> list[bytes]:
@@ -171,13 +159,13 @@ def _ring_bounds(shape: bytes) -> list[int] | None:
     return bounds
 
 
+def _decode_shapes(shapes: pa.Array) -> pa.Array:
+    return to_geoms([_polygons(shape) for shape in shapes.to_pylist()])
+
+
 def _polygons(shape: bytes) -> list[Polygon] | None:
     bounds = _ring_bounds(shape)
     if bounds is None:
         return None
     points = np.frombuffer(shape, "<f8", 2 * bounds[-1], offset=40 + 4 * len(bounds)).reshape(-1, 2)
     return assign_holes([points[a:b] for a, b in pairwise(bounds)], shell_sign=-1)
-
-
-def _values(cells: bytes, bounds: list[int], encoding: str) -> list[str | None]:
-    return [cells[a:b].decode(encoding, errors="replace").strip(" ") or None for a, b in pairwise(bounds)]

@@ -68,7 +68,7 @@ def track_parcels(shapes: DataFrame, study: Study, warehouse: Warehouse, interva
     active = study.sources.where("active")
 
     def store(batch: DataFrame, number: int) -> None:
-        best = parcels.located_parcels(parcels.identify_shapes(batch, active), accounts)
+        best = parcels.distinct_parcels(parcels.identify_shapes(batch, active), accounts).where("x IS NOT NULL")
         best = best.selectExpr(_DUPLICATE_KEY, "src", "shape_id", "use_code", "units", "area", "x", "y")
         if warehouse.has(SURVIVORS):
             best = snapshot(best)

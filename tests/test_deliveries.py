@@ -8,9 +8,9 @@ from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.plans import deliveries
 from parcelreach.plans.study import Study
 from parcelreach.schemas import GEOM
-from parcelreach.sources.archives import expand_archives
+from parcelreach.sources.archives import archived_roll_lines, expand_archives
 from parcelreach.sources.raw_files import read_archive_folder
-from parcelreach.sources.shapefiles import decode_records, layer_runs
+from parcelreach.sources.shapefiles import decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
 from tests.support import gis_files
 from tests.support.brute_force import columns, grouped
@@ -67,10 +67,18 @@ def test_a_layer_survives_being_cut_into_runs(spark):
     records = [((f" {i}",), [puddle, field, stray, islet, pond]) for i in range(1, 12)]
     archive = [("a.zip", gis_files.zipped(gis_files.layer("lots", ["N"], records, deleted=[4])))]
     members = expand_archives(frame(spark, "archive_name string, zip_bytes binary", archive))
-    decoded = decode_records(layer_runs(members, records_per_run=3)).select("record_no", "field_values", "geom")
+    decoded = with_attributes(decode_records(layer_runs(members, records_per_run=3)))
+    decoded = decoded.select("record_no", "field_values", "geom")
     assert_same(decoded, [(i, [str(i)], [[field, pond], [stray], [islet, puddle]]) for i in range(1, 12) if i != 4])
 
 
+def test_a_roll_survives_being_cut_into_runs(spark):
+    lines = ["", "Åse\rsaid", "", "", *(f"line {i}" * i for i in range(9)), "last\r"]
+    member = "a", "a.zip", "roll_csv.txt", "\r\n".join(lines).encode()
+    members = frame(spark, "src string, archive_name string, member string, content binary", [member])
+    assert_same(archived_roll_lines(members, bytes_per_run=7).select("line_no", "line_text"), enumerate(lines, 1))
+
+
 def test_reprojection(run, truth):
     expected = columns(truth.delivered, "archive_name layer record_no crs_kind geom")
     assert_same(run(deliveries.shape_reproject), expected, relative=1e-12)

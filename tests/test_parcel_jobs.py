@@ -3,7 +3,7 @@
 from collections import Counter
 
 from parcelreach.operators.census import apportion
-from parcelreach.operators.parcels import area_weights, distinct_parcels, drop_oversize, identify_shapes
+from parcelreach.operators.parcels import area_weights, distinct_parcels, drop_oversize, first_records, identify_shapes
 from parcelreach.plans import parcels
 from parcelreach.plans.study import Study
 from parcelreach.settings import WORKING_AGE
@@ -44,7 +44,7 @@ def test_dedupe_never_multiplies_a_crowded_account(spark):
         "'A1' AS use_code",
         "id AS units",
     )
-    survivors = distinct_parcels(identify_shapes(shapes, sources), records)
+    survivors = distinct_parcels(identify_shapes(shapes, sources), first_records(records))
     assert_same(survivors.select("shape_id", "units", "copies"), [(1, 0, 40_000 * 1_000_000)])
 
 
