@@ -4,6 +4,7 @@ Every parser takes roll lines, picks those of its layouts, skips what is malform
 ``src``, ``file_name``, ``line_no``, ``tax_id``, ``use_code`` and ``units``.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -98,23 +99,34 @@ def _cells(lines: DataFrame, id_cell: str, code_cell: str, units_cell: str = "NU
     return lines.select(*_LINE, fields_once(F.expr(f"struct({cells})"))).where("valid").drop("valid")
 
 
-def _by_layout(choices: dict[str, object]) -> str:
-    cases = (f"WHEN '{name}' THEN {'NULL' if sql is None else sql}" for name, sql in choices.items())
-    return f"CASE layout {' '.join(cases)} END"
+def _by_layout(layouts: dict[str, tuple], sql_for: Callable[[tuple], str]) -> str:
+    """SQL that picks the expression for each line's own layout, so that one scan serves several."""
+    cases = " ".join(f"WHEN '{name}' THEN {sql_for(layout)}" for name, layout in layouts.items())
+    return f"CASE layout {cases} END"
 
 
 def _tab_cells(lines: DataFrame, layouts: dict[str, TabLayout]) -> DataFrame:
-    size, *places = (_by_layout(dict(zip(layouts, setting))) for setting in zip(*layouts.values()))
-    split = lines.where(F.col("layout").isin(*layouts)).withColumn("fields", F.split("line_text", "\t"))
-    return _cells(split, *(f"get(fields, int({place}))" for place in places), valid=f"size(fields) = {size}")
+    def field(place: int | None) -> str:
+        return "NULL" if place is None else f"get(fields, {place})"
+
+    return _cells(
+        lines.where(F.col("layout").isin(*layouts)).withColumn("fields", F.split("line_text", "\t")),
+        id_cell=_by_layout(layouts, lambda layout: field(layout.id_at)),
+        code_cell=_by_layout(layouts, lambda layout: field(layout.code_at)),
+        units_cell=_by_layout(layouts, lambda layout: field(layout.units_at)),
+        valid=_by_layout(layouts, lambda layout: f"size(fields) = {layout.fields}"),
+    )
 
 
 def _fixed_cells(lines: DataFrame, layouts: dict[str, FixedLayout]) -> DataFrame:
-    id_cell, code_cell = (
-        _by_layout({name: f"substring(line_text, {a + 1}, {b - a})" for name, (a, b) in zip(layouts, spans)})
-        for spans in zip(*layouts.values())
+    def span(start: int, end: int) -> str:
+        return f"substring(line_text, {start + 1}, {end - start})"
+
+    cells = _cells(
+        lines.where(F.col("layout").isin(*layouts)),
+        id_cell=_by_layout(layouts, lambda layout: span(*layout.id_span)),
+        code_cell=_by_layout(layouts, lambda layout: span(*layout.code_span)),
     )
-    cells = _cells(lines.where(F.col("layout").isin(*layouts)), id_cell, code_cell)
     return cells.where(use_code("code_cell").isNotNull())
 
 
@@ -144,7 +156,7 @@ def _report_cells(lines: DataFrame, sources: DataFrame, lines_per_block: int) ->
     """Carries each header down to its lines of codes without sorting a whole file in one task.
 
     Each block of lines is first reduced to one piece per record. Only a block's first and last piece can belong
-    to a record that spans blocks, so only those two meet the rest of their file.
+    to a record that spans blocks, so only those two leave their block's ``lane`` to meet the rest of their file.
     """
     opening, closing = REPORT_CODES_MARKERS
     listed = F.regexp_extract("line_text", rf"(?s){opening}(.*?)\p{{IsWhite_Space}}{closing}", 1)

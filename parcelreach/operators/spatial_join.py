@@ -81,17 +81,21 @@ class PolygonIndex:
         return self._match(points, "left").groupBy("shard", *points.columns).agg(*results).drop("shard")
 
     def _match(self, points: DataFrame, how: str) -> DataFrame:
-        settings = points.sparkSession.conf
-        if self._bytes <= int(settings.get(*BROADCAST_BYTES)):
-            sharded = spread(points.withColumn("shard", F.xxhash64(*points.columns)), "shard")
-            probes = sharded.withColumn("probe", self._cells("x", "y"))
-            return probes.join(F.broadcast(self._tiles), F.expr(f"probe = cell AND ({_HOLDS})"), how)
+        is_small = self._bytes <= int(points.sparkSession.conf.get(*BROADCAST_BYTES))
+        return self._match_by_broadcast(points, how) if is_small else self._match_by_shuffle(points, how)
 
+    def _match_by_broadcast(self, points: DataFrame, how: str) -> DataFrame:
+        sharded = spread(points.withColumn("shard", F.xxhash64(*points.columns)), "shard")
+        probes = sharded.withColumn("probe", self._cells("x", "y"))
+        return probes.join(F.broadcast(self._tiles), F.expr(f"probe = cell AND ({_HOLDS})"), how)
+
+    def _match_by_shuffle(self, points: DataFrame, how: str) -> DataFrame:
+        points_per_slice = int(points.sparkSession.conf.get(*POINTS_PER_SLICE))
         grid = ["grid_x", "grid_y"]
         placed = checkpoint(points).withColumns(
             {f"grid_{axis}": F.expr(f"floor({axis} * {self._cells_per_degree}D)") for axis in "xy"}
         )
-        occupied = checkpoint(slice_counts(placed.dropna(subset=grid), grid, int(settings.get(*POINTS_PER_SLICE))))
+        occupied = checkpoint(slice_counts(placed.dropna(subset=grid), grid, points_per_slice))
         # Tiles of every level are sent to the finest cells that have points, so each point is shuffled once.
         corner = (f"{name} / {self._cells_per_degree}D" for name in grid)
         tiles = join_summary(self._tiles, occupied.withColumn("cell", self._cells(*corner)), "cell")

@@ -3,6 +3,6 @@
 from importlib import resources
 
 
-def reference_sql(query: str) -> str:
+def duckdb_sql(query: str) -> str:
     """DuckDB SQL that states a query's result over the input tables, for the queries that SQL can express."""
     return resources.files(__name__).joinpath(f"{query}.sql").read_text(encoding="utf-8")

@@ -9,12 +9,13 @@ from parcelreach.operators.parcels import ACCOUNT, identify_shapes, residential_
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.rolls import filter_residential, roll_records
 from parcelreach.operators.skew import join_summary
+from parcelreach.plans.parcels import build_parcel_layer
 from parcelreach.plans.study import Study
 from parcelreach.sources.archives import archived_roll_lines, expand_archives
 from parcelreach.sources.shapefiles import attribute, decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint, in_parallel
+from parcelreach.workspace import checkpoint, in_parallel, snapshot
 
 # The attributes of a boundary layer, by the column that each becomes.
 BOUNDARY_ATTRIBUTES = {"geoid": "GEOID", "statefp": "STATEFP", "countyfp": "COUNTYFP", "boundary_name": "NAME"}
@@ -72,12 +73,10 @@ def archived_inputs(archives: DataFrame, sources: DataFrame) -> dict[str, DataFr
     tracts = Deliveries(archives.where("layer_kind = 'tract'"))
 
     def numbered_shapes() -> DataFrame:
-        ordered = checkpoint(parcels.parcel_shapes(sources)).orderBy(
-            F.desc("fetched_at"), "archive_name", "layer", "record_no"
-        )
-        return checkpoint(
-            ordered.selectExpr("monotonically_increasing_id() AS shape_id", "src", "raw_id", "use_code", "geom")
-        )
+        shapes = checkpoint(parcels.parcel_shapes(sources))
+        ordered = shapes.orderBy(F.desc("fetched_at"), "archive_name", "layer", "record_no")
+        numbered = ordered.withColumn("shape_id", F.monotonically_increasing_id())
+        return snapshot(numbered.select("shape_id", "src", "raw_id", "use_code", "geom"))
 
     steps = {
         "parcel_shapes": numbered_shapes,
@@ -143,7 +142,7 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     Stored rows remember their archive, so an older or repeated delivery changes nothing and order doesn't matter.
     """
     edition = "struct(fetched_at, archive_name)"
-    stored = warehouse.read("shapes")
+    stored = warehouse.lookup("shapes", delivered, ACCOUNT)
     offered = delivered.groupBy(*ACCOUNT).agg(F.expr(f"max({edition}) AS newest"))
     held = stored.groupBy(*ACCOUNT).agg(
         F.expr(f"max({edition}) AS held"), F.expr("any(action != 'inserted') AS existed")
@@ -158,13 +157,13 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
 def delivered_shapes(archives: DataFrame, sources: DataFrame) -> DataFrame:
     """The shapes in the active counties' parcel archives, without those whose tax id is a placeholder."""
     shapes = Deliveries(_parcel_archives(archives, sources)).parcel_shapes(sources)
-    return checkpoint(identify_shapes(shapes, sources).where("tax_id RLIKE '[1-9]'"))
+    return snapshot(identify_shapes(shapes, sources).where("tax_id RLIKE '[1-9]'"))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expands and stores every archive, and lists each member's size and MD5. Unreadable archives are set aside."""
     warehouse = Warehouse.scratch(spark)
-    members = Deliveries(read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes")).members
+    members = Deliveries(_zips(spark, data_dir)).members
     warehouse.replace("unreadable_archives", members.where("problem IS NOT NULL").select("archive_name", "problem"))
     stored = warehouse.replace("archive_members", members.where("problem IS NULL").drop("problem"))
     return stored.selectExpr("archive_name", "member", "bigint(length(content)) AS size_bytes", "md5(content) AS md5")
@@ -172,21 +171,27 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapefile_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes and polygons of every layer in the archives, in the layer's own coordinates."""
-    archives = read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes")
-    records = with_attributes(decode_records(layer_runs(expand_archives(archives))))
+    records = with_attributes(decode_records(layer_runs(expand_archives(_zips(spark, data_dir)))))
     return records.select("archive_name", "layer", "record_no", "field_names", "field_values", "geom")
 
 
 def shape_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layer's shapes in longitude and latitude. Layers without a usable projection are listed and left out."""
-    deliveries = Deliveries(read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes"))
+    deliveries = Deliveries(_zips(spark, data_dir))
     Warehouse.scratch(spark).replace("rejected_layers", deliveries.rejections())
     return deliveries.records().select("archive_name", "layer", "record_no", "crs_kind", "geom")
 
 
 def archive_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives and layers that can't be used, with the reason: what to ask the counties to send again."""
-    return Deliveries(read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes")).rejections()
+    return Deliveries(_zips(spark, data_dir)).rejections()
+
+
+def delivered_parcel_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted parcel layer that the zipped deliveries give by themselves, with their own rolls and tracts."""
+    given = Study(spark, data_dir)
+    study = Study(spark, data_dir, **archived_inputs(given.table("source_archives"), given.sources))
+    return build_parcel_layer(study, Warehouse.scratch(spark)).drop("shape_id", "geom")
 
 
 def shape_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,5 +205,9 @@ def shape_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_deliveries(delivered, warehouse).drop("fetched_at", "use_code")
 
 
+def _zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes")
+
+
 def _parcel_archives(archives: DataFrame, sources: DataFrame) -> DataFrame:
     return archives.where("layer_kind = 'parcel'").join(sources.where("active"), "src", "left_semi")

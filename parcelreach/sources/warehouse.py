@@ -83,12 +83,16 @@ class Warehouse:
     ) -> None:
         """Replaces all stored rows of each key that occurs in ``rows`` or ``cleared``. Others aren't rewritten.
 
-        A stream passes its batch id as ``version``; a version that is stored already is skipped.
+        A stream passes its batch id as ``version``. The latest version may come again after a restart, and is skipped.
         """
         versions = self._current(table)
         number = _next_number(versions) if version is None else version
-        if number < _next_number(versions):
+        if versions and number == versions[-1].number:
             return
+        if number < _next_number(versions):
+            raise ValueError(
+                f"Table {table!r} is past version {number}: its stream's progress was lost or is another's."
+            )
         if not versions:
             self._write(table, number, rows, (), partition_by)
             return

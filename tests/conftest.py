@@ -10,13 +10,24 @@ from parcelreach.sources.warehouse import Warehouse
 from tests.support.brute_force import BruteForce
 from tests.support.town import write_town
 
+LARGE_ROUTES = {
+    "spark.parcelreach.tiles.broadcastBytes": "0",
+    "spark.parcelreach.tiles.pointsPerSlice": "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the jobs on this folder of TEST_DATA_DIR instead of the invented town")
+    parser.addoption("--large-routes", action="store_true", help="make small tables take the routes of large ones")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     # Tiny tables need neither large memory pages nor the JVM's optimising compiler.
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -24,6 +35,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
+    if request.config.getoption("--large-routes", False):
+        settings |= LARGE_ROUTES
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

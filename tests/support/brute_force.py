@@ -120,13 +120,16 @@ def _first(document, *lists):
 
 
 class BruteForce:
-    """The intermediate results of the study for the tables in a folder."""
+    """The results of the study for the tables in a folder, some of which may be given as rows instead."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, **tables):
         self._folder = folder
+        self._tables = tables
         self._held = {}
 
     def table(self, name):
+        if name in self._tables:
+            return self._tables[name]
         rows = pq.read_table(f"{self._folder}/{name}.parquet").to_pylist()
         return [Row(**{column: plain(value) for column, value in row.items()}) for row in rows]
 

@@ -13,7 +13,7 @@ from parcelreach.sources.raw_files import read_archive_folder
 from parcelreach.sources.shapefiles import decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
 from tests.support import gis_files
-from tests.support.brute_force import columns, grouped
+from tests.support.brute_force import BruteForce, changed, columns, grouped
 from tests.support.frames import assert_same, frame
 from tests.support.plane import box
 
@@ -40,6 +40,26 @@ def merged(truth):
     return rows
 
 
+@pytest.fixture
+def boundaries(truth):
+    records = [r for r in truth.delivered if r.layer_kind in ("tract", "county") and r.cells.get("GEOID")]
+    records.sort(key=lambda r: (r.layer, r.record_no))
+    winners = (
+        max(group, key=lambda r: (r.fetched_at, r.archive_name))
+        for group in grouped(records, lambda r: (r.layer_kind, r.cells["GEOID"])).values()
+    )
+    fields = "geoid", "statefp", "countyfp", "name"
+    return [changed(winner, **{field: winner.cells.get(field.upper()) for field in fields}) for winner in winners]
+
+
+def archived_records(truth, archive):
+    for name, content in archive.members.items():
+        if name.startswith("roll_") and name.endswith(".txt"):
+            text = content.decode("cp1252" if "tab" in name else "utf-8")
+            lines = dict(enumerate(text.replace("\r\n", "\n").split("\n"), 1))
+            yield from truth.parse_roll(archive.src, f"{archive.archive_name}/{name}", name[5:-4], lines)
+
+
 def test_members(run, truth):
     expected = [
         (archive.archive_name, name, len(content), hashlib.md5(content).hexdigest())
@@ -103,27 +123,29 @@ def test_every_archive_gives_records_or_a_reason(run, truth):
     assert all(row.reason for row in rejected)
 
 
-def test_boundaries(archives, truth, warehouse):
-    records = [r for r in truth.delivered if r.layer_kind in ("tract", "county") and r.cells.get("GEOID")]
-    records.sort(key=lambda r: (r.layer, r.record_no))
-    winners = (
-        max(group, key=lambda r: (r.fetched_at, r.archive_name))
-        for group in grouped(records, lambda r: (r.layer_kind, r.cells["GEOID"])).values()
-    )
-    fields = "GEOID", "STATEFP", "COUNTYFP", "NAME"
-    expected = [(r.layer_kind, *map(r.cells.get, fields), r.archive_name, r.geom) for r in winners]
+def test_boundaries(archives, boundaries, warehouse):
+    expected = columns(boundaries, "layer_kind geoid statefp countyfp name archive_name geom")
     assert_same(deliveries.load_boundaries(archives, warehouse), expected, relative=1e-12)
 
 
+def test_layer_from_deliveries_alone(run, data_dir, truth, boundaries):
+    records = sorted((r for r in truth.delivered if hasattr(r, "tax_id")), key=lambda r: (r.archive_name, r.record_no))
+    records.sort(key=lambda record: record.fetched_at, reverse=True)
+    delivered = BruteForce(
+        data_dir,
+        parcel_shapes=[changed(record, shape_id=i, raw_id=record.tax_id) for i, record in enumerate(records)],
+        tract_shapes=[boundary for boundary in boundaries if boundary.layer_kind == "tract"],
+    )
+    delivered.records = [record for archive in truth.archives for record in archived_records(truth, archive)]
+    expected = columns(delivered.layer, "src tax_id use_code units area x y tract tract_pct")
+    assert_same(run(deliveries.delivered_parcel_layer), expected, relative=1e-7)
+
+
 def test_ingest_adds_nothing_when_repeated(spark, data_dir, archives, truth, warehouse):
     expected = []
     for shapes in grouped([r for r in truth.delivered if hasattr(r, "tax_id")], lambda r: r.archive_name).values():
-        src, records = shapes[0].src, []
-        for name, content in shapes[0].members.items():
-            if name.startswith("roll_") and name.endswith(".txt"):
-                lines = content.decode("cp1252" if "tab" in name else "utf-8").replace("\r\n", "\n").split("\n")
-                records += truth.parse_roll(src, name, name[5:-4], dict(enumerate(lines, 1)))
-        homes = truth.match(shapes, [record for record in records if truth.is_residential(src, record.use_code)])
+        records = archived_records(truth, shapes[0])
+        homes = truth.match(shapes, [record for record in records if truth.is_residential(record.src, record.use_code)])
         expected += columns(homes, "archive_name src record_no tax_id use_code units geom")
     sources = Study(spark, data_dir).sources
     for _ in range(2):

@@ -21,6 +21,6 @@ def test_query_equals_its_sql(spark, town, sample_root, name):
         database = duckdb.connect()
         for table in INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        expected, actual = database.sql(plans.reference_sql(name)), named_queries()[name](spark, folder)
+        expected, actual = database.sql(plans.duckdb_sql(name)), named_queries()[name](spark, folder)
         assert actual.columns == list(expected.columns)
         assert_same(actual, expected.fetchall(), relative=0)

@@ -36,8 +36,10 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
 
 def test_a_version_is_applied_once(spark, warehouse):
     for value in (1, 2):
-        warehouse.upsert("t", spark.range(1).selectExpr("id", f"{value} AS n"), ["id"], version=0)
+        warehouse.upsert("t", spark.range(1).selectExpr("id", f"{value} AS n"), ["id"], version=3)
     assert_same(warehouse.read("t"), [(0, 1)])
+    with pytest.raises(ValueError, match="past version 0"):
+        warehouse.upsert("t", warehouse.read("t"), ["id"], version=0)
 
 
 def test_files_keep_their_names_and_order(spark, tmp_path):
