@@ -21,16 +21,15 @@ _UNREACHED = 2**62
 
 
 def corners(shapes: DataFrame, key: str) -> DataFrame:
-    """The distinct vertices of each shape that isn't missing, as ``key``, ``x`` and ``y``."""
-    distinct = F.inline(F.when(has_geom(), F.array_distinct(vertices())))
-    return shapes.select(key, distinct)
+    """The vertices of each shape that isn't missing, as ``key``, ``x`` and ``y``."""
+    return shapes.select(key, F.inline(F.when(has_geom(), vertices())))
 
 
 def contiguous_blocks(shapes: DataFrame) -> DataFrame:
     """Each shape with the lowest id and the size of the block of adjoining shapes that it belongs to."""
     touching = checkpoint(corners(shapes, "shape_id"))
-    shared = touching.groupBy("x", "y").agg(F.expr("min(shape_id) AS lowest"), F.expr("count(*) AS shapes"))
-    links = join_summary(touching, shared.where("shapes > 1"), ["x", "y"]).where("shape_id != lowest")
+    shared = touching.groupBy("x", "y").agg(F.expr("min(shape_id) AS lowest"), F.expr("max(shape_id) AS highest"))
+    links = join_summary(touching, shared.where("lowest < highest"), ["x", "y"]).where("shape_id != lowest")
     labels = connected_components(links.select("shape_id", "lowest")).toDF("shape_id", "block_id")
     sized = join_summary(labels, labels.groupBy("block_id").count(), "block_id")
     return (

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.functions.text import decode_text, null_if_empty
+from parcelreach.kernels.arrays import expand_ranges, offsets_of
 from parcelreach.kernels.outlines import Polygon, assign_holes, to_geoms
-from parcelreach.operators.batches import apply_kernel, unpack_rows
+from parcelreach.operators.batches import Expansion, expand_rows, unpack_rows
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
@@ -31,11 +32,16 @@ _NULL_SHAPE = 0
 _POLYGON_TYPES = (5, 15, 25)
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
+# A polygon record has its type and box, its numbers of rings and of points, the start of each ring, and the points.
+_COUNTS_AT = 36
+_RINGS_AT = 44
+_DELETED = b"*"
 
 _RUN_COLUMNS = (
     "layer string, prj string, problem string, is_utf8 boolean, fields array<struct<name:string,start:int,width:int>>, "
-    "first_record bigint, shapes array<binary>, table_rows array<binary>"
+    "first_record bigint, records int, shapes binary, shape_sizes binary, table_rows binary"
 )
+_PACKED = ("first_record", "records", "shapes", "shape_sizes", "table_rows")
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,14 +77,9 @@ def decode_records(runs: DataFrame) -> DataFrame:
 
     Clockwise rings are shells, and others holes of the smallest shell around them.
     """
-    readable = spread(runs.where("problem IS NULL"), "archive_name", "layer", "first_record")
-    numbers = "sequence(first_record, first_record + size(shapes) - 1)"
-    records = readable.where("size(shapes) > 0").selectExpr(
-        "* EXCEPT (problem, first_record, shapes, table_rows)",
-        f"inline(arrays_zip({numbers}, table_rows, shapes)) AS (record_no, cells, shape)",
-    )
-    present = records.where("NOT startswith(cells, binary('*'))")
-    return present.withColumn("geom", apply_kernel(_decode_shapes, GEOM, "shape")).drop("shape")
+    readable = spread(runs.where("problem IS NULL AND records > 0"), "archive_name", "layer", "first_record")
+    keep = [name for name in runs.columns if name not in ("problem", *_PACKED)]
+    return expand_rows(readable, _decode_runs, keep, f"record_no bigint, cells binary, geom {GEOM}")
 
 
 def with_attributes(records: DataFrame) -> DataFrame:
@@ -106,20 +107,26 @@ def _runs(members: list[tuple[str, bytes]], size: int) -> Iterator[dict]:
         try:
             if not {"shx", "dbf"} <= parts.keys():
                 raise ValueError("its .shx or .dbf is absent")
-            shapes = _split_shapes(parts["shp"], parts["shx"])
-            fields, table_rows = _split_table(parts["dbf"], len(shapes), "utf-8" if is_utf8 else "cp1252")
+            index = _checked_index(parts["shp"], parts["shx"])
+            fields, table_rows = _checked_table(parts["dbf"], len(index), "utf-8" if is_utf8 else "cp1252")
         except (ValueError, struct.error) as error:
             yield {"layer": layer, "problem": f"unreadable layer: {error}"}
             continue
         prj = parts["prj"].decode("utf-8-sig", errors="replace") if "prj" in parts else None
         shared = {"layer": layer, "prj": prj, "is_utf8": is_utf8, "fields": fields}
-        for start in range(0, max(len(shapes), 1), size):
-            run = slice(start, start + size)
-            yield shared | {"first_record": start + 1, "shapes": shapes[run], "table_rows": table_rows[run]}
-
-
-def _split_table(dbf: bytes, records: int, encoding: str) -> tuple[list[tuple], list[bytes]]:
-    """The fields of an attribute table, with where in a row each starts and its width, and the rows."""
+        for start in range(0, max(len(index), 1), size):
+            run = index[start : start + size]
+            yield shared | {
+                "first_record": start + 1,
+                "records": len(run),
+                "shapes": b"".join(parts["shp"][at : at + length] for at, length in run.tolist()),
+                "shape_sizes": run[:, 1].tobytes(),
+                "table_rows": table_rows[start : start + size].tobytes(),
+            }
+
+
+def _checked_table(dbf: bytes, records: int, encoding: str) -> tuple[list[tuple], np.ndarray]:
+    """The fields of an attribute table, with where in a row each starts and its width, and a view of its rows."""
     count, start, row_width = struct.unpack_from("<IHH", dbf, 4)
     names, widths = [], []
     for at in range(32, start - 32, 32):
@@ -132,40 +139,55 @@ def _split_table(dbf: bytes, records: int, encoding: str) -> tuple[list[tuple],
         raise ValueError("its attribute table lacks one whole row for each shape")
     # Places count from 1, and a row's first byte says whether it is deleted.
     fields = list(zip(names, accumulate(widths, initial=2), widths))
-    return fields, [dbf[at : at + row_width] for at in range(start, start + count * row_width, row_width)]
+    return fields, np.frombuffer(dbf, np.uint8, count * row_width, start).reshape(count, row_width)
 
 
-def _split_shapes(shp: bytes, shx: bytes) -> list[bytes]:
+def _checked_index(shp: bytes, shx: bytes) -> np.ndarray:
+    """The offset and size of each record's shape. Raises ``ValueError`` unless all can be decoded."""
     if struct.unpack_from(">i", shp)[0] != _FILE_CODE or struct.unpack_from("<i", shp, 32)[0] not in _POLYGON_TYPES:
         raise ValueError("it is not a polygon shapefile")
-    # The index counts in 16-bit words and points at each record's header of 8 bytes.
-    index = 2 * np.frombuffer(shx, ">u4", offset=_HEADER_BYTES).reshape(-1, 2).astype(np.int64) + (8, 0)
-    if (index.sum(axis=1) > len(shp)).any():
-        raise ValueError("its shapes are cut short")
-    shapes = [shp[at : at + length] for at, length in index.tolist()]
-    for shape in shapes:
-        _ring_bounds(shape)
-    return shapes
+    words = np.frombuffer(shp, "<u2", len(shp) // 2)
 
+    def integers(at: np.ndarray) -> np.ndarray:
+        return words[at // 2] + (words[at // 2 + 1].astype(np.int64) << 16)
 
-def _ring_bounds(shape: bytes) -> list[int] | None:
-    """Where each ring of a record starts and the last ends; None for a null shape. Raises if it is corrupt."""
-    if struct.unpack_from("<i", shape)[0] == _NULL_SHAPE:
-        return None
-    kind, rings, points = struct.unpack_from("<i32xII", shape)
-    bounds = [*struct.unpack_from(f"<{rings}I", shape, 44), points]
-    if kind not in _POLYGON_TYPES or 44 + 4 * rings + 16 * points > len(shape) or bounds != sorted(bounds):
-        raise ValueError("it has a corrupt shape")
-    return bounds
+    def require(holds: np.ndarray) -> None:
+        if not holds.all():
+            raise ValueError("its shapes are cut short or corrupt")
 
-
-def _decode_shapes(shapes: pa.Array) -> pa.Array:
-    return to_geoms([_polygons(shape) for shape in shapes.to_pylist()])
-
-
-def _polygons(shape: bytes) -> list[Polygon] | None:
-    bounds = _ring_bounds(shape)
-    if bounds is None:
+    # The index counts in 16-bit words and points at each record's header of 8 bytes.
+    index = 2 * np.frombuffer(shx, ">u4", offset=_HEADER_BYTES).reshape(-1, 2).astype(np.int64) + (8, 0)
+    require((index[:, 1] >= 4) & (index.sum(axis=1) <= len(shp)))
+    at, size = index[integers(index[:, 0]) != _NULL_SHAPE].T
+    require(np.isin(integers(at), _POLYGON_TYPES) & (size >= _RINGS_AT))
+    rings, points = integers(at + _COUNTS_AT), integers(at + _COUNTS_AT + 4)
+    require(_RINGS_AT + 4 * rings + 16 * points <= size)
+    record, ring = expand_ranges(np.zeros_like(rings), rings)
+    starts = integers(at[record] + _RINGS_AT + 4 * ring)
+    require((starts <= points[record]) & ((ring == 0) | (starts >= np.roll(starts, 1))))
+    return index
+
+
+def _decode_runs(batch: pa.RecordBatch) -> Expansion:
+    source, numbers, rows, shapes = [], [], [], []
+    for place, run in enumerate(batch.select(_PACKED).to_pylist()):
+        width = len(run["table_rows"]) // run["records"]
+        for i, at in enumerate(offsets_of(np.frombuffer(run["shape_sizes"], np.int64))[:-1].tolist()):
+            if not (cells := run["table_rows"][i * width : (i + 1) * width]).startswith(_DELETED):
+                source.append(place)
+                numbers.append(run["first_record"] + i)
+                rows.append(cells)
+                shapes.append(_polygons(run["shapes"], at))
+    columns = {
+        "record_no": pa.array(numbers, pa.int64()), "cells": pa.array(rows, pa.binary()), "geom": to_geoms(shapes)
+    }
+    return np.array(source, np.int64), columns
+
+
+def _polygons(shapes: bytes, at: int) -> list[Polygon] | None:
+    if struct.unpack_from("<i", shapes, at)[0] == _NULL_SHAPE:
         return None
-    points = np.frombuffer(shape, "<f8", 2 * bounds[-1], offset=40 + 4 * len(bounds)).reshape(-1, 2)
-    return assign_holes([points[a:b] for a, b in pairwise(bounds)], shell_sign=-1)
+    rings, count = struct.unpack_from("<II", shapes, at + _COUNTS_AT)
+    starts = struct.unpack_from(f"<{rings}I", shapes, at + _RINGS_AT)
+    points = np.frombuffer(shapes, "<f8", 2 * count, at + _RINGS_AT + 4 * rings).reshape(-1, 2)
+    return assign_holes([points[a:b] for a, b in pairwise([*starts, count])], shell_sign=-1)

@@ -1,6 +1,7 @@
 """Zips, shapefiles, projections and the jobs that load them."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -92,6 +93,27 @@ def test_a_layer_survives_being_cut_into_runs(spark):
     assert_same(decoded, [(i, [str(i)], [[field, pond], [stray], [islet, puddle]]) for i in range(1, 12) if i != 4])
 
 
+def test_corrupt_deliveries_never_fail_the_job(spark):
+    chance = random.Random(0)
+    records = [((str(i),), [box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2)]) for i in range(3)]
+    files = {name: content for name, content in gis_files.layer("a", ["N"], records).items() if name != "a.prj"}
+    files["a.prj"] = gis_files.lambert(33.0, 45.0, 23.0, -96.0).encode()
+
+    def corrupted(content):
+        # Deliberately damaged: cut short, or with a few bytes overwritten.
+        damaged = bytearray(content[: chance.choice((None, None, chance.randrange(1, len(content))))])
+        for _ in range(3):
+            damaged[chance.randrange(len(damaged))] = chance.choice((0, 255, chance.randrange(256)))
+        return bytes(damaged)
+
+    zips = [gis_files.zipped(files | {name: corrupted(files[name])}) for name in list(files) * 250]
+    zips += [corrupted(gis_files.zipped(files)) for _ in range(500)]
+    rows = [("whole", gis_files.zipped(files)), *((str(i), content) for i, content in enumerate(zips))]
+    delivered = deliveries.Deliveries(frame(spark, "archive_name string, zip_bytes binary", rows))
+    read = {row.archive_name for row in with_attributes(delivered.records()).collect()}
+    assert "whole" in read and len(read) + delivered.rejections().count() == len(rows)
+
+
 def test_a_roll_survives_being_cut_into_runs(spark):
     lines = ["", "Åse\rsaid", "", "", *(f"line {i}" * i for i in range(9)), "last\r"]
     member = "a", "a.zip", "roll_csv.txt", "\r\n".join(lines).encode()
