@@ -14,7 +14,7 @@ from parcelreach.workspace import measured, small_table
 
 
 def _ratio(part: str, whole: str) -> str:
-    return f"if({whole} > 0, ({part}) / {whole}, NULL)"
+    return f"if({whole} > 0 AND abs({part}) < double('inf'), ({part}) / {whole}, NULL)"
 
 
 # What describes a neighbourhood. Each is null unless its inputs are known and its divisor is positive.
@@ -87,9 +87,9 @@ def people_per_dwelling(parcels: DataFrame, census: DataFrame) -> DataFrame:
     is recognised for certain; its coefficients are null.
     """
     terms = list(_DWELLINGS)
-    tracts = parcels.groupBy("tract").agg(*(F.expr(f"cast({v} AS decimal(19)) AS {k}") for k, v in _DWELLINGS.items()))
+    tracts = parcels.groupBy("tract").agg(*(F.expr(f"cast({v} AS decimal(38)) AS {k}") for k, v in _DWELLINGS.items()))
     observed = tracts.join(census.selectExpr("tract", f"{WORKING_AGE_TOTAL} AS people").dropna(), "tract")
-    columns = (f"array({', '.join(f'sum({row} * {column})' for row in terms)})" for column in [*terms, "people"])
+    columns = (f"array({', '.join(_sum_of_products(row, column) for row in terms)})" for column in [*terms, "people"])
     count, *sums = observed.selectExpr("count(*)", *columns).first()
     *matrix, moments = ([Fraction(value or 0) for value in column] for column in sums)
     divisor = _determinant(matrix)
@@ -122,6 +122,12 @@ def access_odds(residents: DataFrame, index: PolygonIndex, census: DataFrame, pe
     return small_table(residents.sparkSession, terms, "term string, coefficient double")
 
 
+def _sum_of_products(a: str, b: str) -> str:
+    """SQL for the sum as text: exact, unless absurd numbers of units take it beyond the range of a decimal."""
+    rough = f"sum(double({a}) * {b})"
+    return f"if({rough} < 1e37, string(try_sum(try_multiply({a}, {b}))), string({rough}))"
+
+
 def _determinant(matrix: list[list[Fraction]]) -> Fraction:
     if not matrix:
         return Fraction(1)

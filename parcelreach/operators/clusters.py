@@ -67,7 +67,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
 
 
 def _in_cells_around(rows: DataFrame, offsets: list[tuple[int, int]] = _AROUND) -> DataFrame:
-    moved = ", ".join(f"cell_x + {dx}, cell_y + {dy}" for dx, dy in offsets)
+    moved = ", ".join(f"try_add(cell_x, {dx}), try_add(cell_y, {dy})" for dx, dy in offsets)
     return rows.selectExpr("* EXCEPT (cell_x, cell_y)", f"stack({len(offsets)}, {moved}) AS (cell_x, cell_y)")
 
 

@@ -82,7 +82,7 @@ def shares_in_reach(residents: DataFrame, index: PolygonIndex, thresholds: Seque
     counted = stack_modes(count_reachable(residents, index), "campuses")
     buckets = counted.groupBy("travel_mode", "campuses").agg(F.expr("sum(people) AS people"), F.expr("count(*) AS n"))
     # Whole parts add up exactly, so a share can neither exceed 1 nor rise with the threshold by rounding.
-    exact = buckets.selectExpr("*", "bigint(1e15 * people / sum(people) OVER (PARTITION BY travel_mode)) AS part")
+    exact = buckets.selectExpr("*", "bigint(people / sum(people) OVER (PARTITION BY travel_mode) * 1e15) AS part")
     share = F.expr("sum(if(campuses >= min_campuses, part, 0)) / sum(part) AS share")
     rows = exact.withColumn("min_campuses", F.explode(F.lit(list(thresholds))))
     return rows.groupBy("travel_mode", "min_campuses").agg(share, F.expr("sum(n) AS sampled_parcels"))

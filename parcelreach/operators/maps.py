@@ -26,6 +26,7 @@ FEATURES_PER_PAGE = 5000
 
 # Each side of an overview tile has 2 ** 4 bins.
 _BIN_BITS = 4
+_MAX_TILES_ACROSS = 16
 # The latitude at which the square Web Mercator map ends.
 _MAP_EDGE = 85.0511287798066
 _SIDE = ["x0", "y0", "x1", "y1"]
@@ -105,8 +106,7 @@ def tile_features(parcels: DataFrame, outline_zooms: Sequence[int], overview_zoo
         with_bounding_box(parcels)
         .withColumn("feature", to_feature("geom", F.expr("to_json(struct(shape_id, reach.*))")))
         .withColumn("zoom", F.explode(F.lit(list(outline_zooms))))
-        .selectExpr("*", f"explode(sequence({_column('xmin', 'zoom')}, {_column('xmax', 'zoom')})) AS tile_x")
-        .selectExpr("*", f"explode(sequence({_row('ymax', 'zoom')}, {_row('ymin', 'zoom')})) AS tile_y")
+        .selectExpr("*", f"inline({_tiles_of_outline()})")
         .selectExpr(*_TILE, "shape_id AS position", "feature", "1L AS parcels", f"{most} AS max_campuses")
     )
 
@@ -142,6 +142,21 @@ def with_tile_file(features: DataFrame, features_per_page: int = FEATURES_PER_PA
     return paged.selectExpr(*features.columns, name)
 
 
+def _tiles_of_outline() -> str:
+    """SQL for the tiles that show a parcel.
+
+    A box many tiles wide comes from a corrupt vertex and could cover the world. Such an outline is shown where its
+    vertices and its centre are.
+    """
+    west, east = _column("xmin", "zoom"), _column("xmax", "zoom")
+    north, south = _row("ymax", "zoom"), _row("ymin", "zoom")
+    under_box = f"""flatten(transform(sequence({west}, {east}),
+        i -> transform(sequence({north}, {south}), j -> struct(i AS tile_x, j AS tile_y))))"""
+    at_vertices = f"""array_distinct(transform(array_append(flatten(flatten(geom)), struct(x, y)),
+        v -> struct({_column("v.x", "zoom")} AS tile_x, {_row("v.y", "zoom")} AS tile_y)))"""
+    return f"if(greatest({east} - {west}, {south} - {north}) < {_MAX_TILES_ACROSS}, {under_box}, {at_vertices})"
+
+
 def _column(x: str, zoom: str) -> str:
     return _on_map(f"({x} + 180) / 360", zoom)
 

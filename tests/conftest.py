@@ -28,13 +28,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(request):
-    # Tiny tables need neither large memory pages nor the JVM's optimising compiler.
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.buffer.pageSize": "1m",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.buffer.pageSize": "1m", "spark.driver.memory": "4g"}
     if request.config.getoption("--large-routes", False):
         settings |= LARGE_ROUTES
     session = build_session("local[*]", settings)

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from parcelreach.operators.maps import dissolve, in_window, with_tile_file
+from parcelreach.operators.maps import dissolve, in_window, tile_features, with_tile_file
 from parcelreach.plans import maps
 from parcelreach.plans.study import Study
 from parcelreach.schemas import GEOM
@@ -115,6 +115,12 @@ def test_tiles_hold_every_parcel_with_its_counts(spark, data_dir, truth, tmp_pat
         assert all(found["properties"][mode] == len(reach[mode][parcel.shape_id]) for mode in MODES)
 
 
+def test_a_corrupt_outline_does_not_fill_the_world_with_tiles(spark):
+    parcel = lots(spark, [("B", [[plane.box(-170, -80, 170, 80)]])])
+    features = tile_features(parcel.selectExpr("*", "0D AS x", "0D AS y", "struct(0L AS walk) AS reach"), [14], [8])
+    assert features.where("zoom = 14").count() == 5
+
+
 def test_a_crowded_tile_is_written_in_pages(spark):
     features = spark.range(1000).selectExpr("14 AS zoom", "1 AS tile_x", "2 AS tile_y", "id AS position")
     pages = dict(with_tile_file(features, 400).groupBy("file_name").count().collect())

@@ -132,6 +132,12 @@ def test_a_fit_that_is_not_unique_has_no_coefficients(spark):
     assert_same(fit.select("coefficient", "observations"), [(None, 8)] * 4)
 
 
+def test_absurd_numbers_of_units_do_not_overflow_the_fit(spark):
+    homes = frame(spark, "tract string, use_code string, units bigint", [("t", "B1", 2**63 - 1)] * 3)
+    census = frame(spark, "tract string, demog_pop_18_to_64_all double", [("t", 10.0)])
+    assert_same(people_per_dwelling(homes, census).select("coefficient", "observations"), [(None, 1)] * 4)
+
+
 def test_equity_model_finds_the_minimum(run, truth):
     reach, observed = truth.reach("transit"), [p for p in truth.residents if p.people > 0 and profile(p.values)]
     rows = np.array([(1, *profile(p.values), bool(reach[p.shape_id]), p.people) for p in observed])
