@@ -34,6 +34,18 @@ def best_per_group(group: np.ndarray, score: np.ndarray) -> np.ndarray:
     return order[run_starts(group[order])]
 
 
+def lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, the lowest one that the links from ``first`` to ``second`` connect it with."""
+    label = np.arange(size)
+    while len(first):
+        np.minimum.at(label, np.maximum(first, second), np.minimum(first, second))
+        while (label[label] != label).any():
+            label = label[label]
+        apart = label[first] != label[second]
+        first, second = label[first[apart]], label[second[apart]]
+    return label
+
+
 def nest(values: pa.Array, offsets: np.ndarray, absent: np.ndarray | None = None) -> pa.ListArray:
     """An Arrow array of lists, null where ``absent``."""
     mask = None if absent is None else pa.array(absent)

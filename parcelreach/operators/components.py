@@ -7,12 +7,12 @@ number of passes is logarithmic in the size of the graph, whatever its diameter.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelreach.kernels.arrays import lowest_connected
 from parcelreach.operators.skew import join_summary
 from parcelreach.workspace import checkpoint, measured, snapshot
 
@@ -73,11 +73,4 @@ def _link_to_lowest(links: pa.RecordBatch) -> pa.RecordBatch:
     ends = pa.concat_arrays(links.columns)
     nodes = pc.unique(ends).sort()
     first, second = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    label = np.arange(len(nodes))
-    while len(first):
-        np.minimum.at(label, np.maximum(first, second), np.minimum(first, second))
-        while (label[label] != label).any():
-            label = label[label]
-        apart = label[first] != label[second]
-        first, second = label[first[apart]], label[second[apart]]
-    return pa.record_batch([nodes, nodes.take(label)], schema=links.schema)
+    return pa.record_batch([nodes, nodes.take(lowest_connected(first, second, len(nodes)))], schema=links.schema)

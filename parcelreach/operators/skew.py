@@ -52,10 +52,9 @@ def salt_both(
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash-partitions rows ahead of a step that is costly per row.
 
-    Adaptive execution sizes partitions by bytes and would merge these into a few slow tasks.
+    Adaptive execution sizes partitions by bytes and would merge these into a few slow tasks. There is one partition
+    per core, or as many as ``spark.sql.shuffle.partitions`` has been set to if that is more.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    on_one_machine = spark.sparkContext.master.startswith("local")
-    return rows.repartition(cores if on_one_machine else max(cores, configured), *by)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *by)
