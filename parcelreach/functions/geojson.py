@@ -7,36 +7,51 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.evaluation import using
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_OR_BOOLEAN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|true|false'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The opening quote of a string that spells the start of an array or an object. No closing quote can match.
+_LOOKS_NESTED = r'"(?=(?:\s|\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:[\[{]|\\u00[57][bB]))'
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
-    """A complete JSON value of type ``schema``; null if the text is cut short or has anything after it.
+def parse_json(text: Column | str, fields: str) -> Column:
+    """The declared ``fields`` of a text that is exactly one JSON object; null for any other text.
 
-    ``from_json`` alone ignores trailing text and returns what it could read of a broken value. So the value
-    is wrapped in an object with a last field, which the parser reaches only if all before it is well formed.
+    ``from_json`` alone ignores trailing text and returns what it could read of a broken value. So the text becomes the
+    first of two list items. The second holds a hash of the text, which the text itself can't imitate.
+
+    A field declared as a string takes any value as its JSON text. Strings that merely spell an array or an object
+    get a tilde in front, so that they can't pass for one when that text is parsed in turn.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {schema}, complete boolean", _STRICT)
-    return using(parsed, lambda document: F.when(document["complete"], document["value"]))
+    seal = F.xxhash64(text)
+    marked = F.regexp_replace(text, _LOOKS_NESTED, '"~')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+
+    def first_item(document: Column) -> Column:
+        items = document["items"]
+        is_sealed = (F.array_size(items) == 2) & (F.get(items, 1)["seal"] == seal.cast("string"))
+        return F.when(is_sealed & document["broken"].isNull(), F.get(items, 0))
+
+    return using(F.from_json(wrapped, f"items array<struct<{fields},seal:string>>, broken string", _STRICT), first_item)
 
 
 def geometry_to_geom(geometry: Column, *, latitude_first: Column | bool = False) -> Column:
-    """A GeoJSON Polygon or MultiPolygon as a multipolygon, without third coordinates.
+    """A GeoJSON Polygon or MultiPolygon as a multipolygon, without whatever follows a position's first two numbers.
 
-    ``geometry`` has the fields ``type`` and ``coordinates``, the latter as an array of JSON texts. Other types and
-    wrong nesting give null. A coordinate that isn't a number stays as a null, which ``has_geom`` rejects.
+    ``geometry`` has the fields ``type`` and ``coordinates``, the latter as JSON text. Other types and wrong nesting
+    give null. A coordinate that isn't a number stays as a null, which ``has_geom`` rejects.
     """
-    kind = geometry["type"]
-    listed = F.array_join(geometry["coordinates"], ",", "null")
-    form = F.when(kind == "MultiPolygon", "[%s]").when(kind == "Polygon", "[[%s]]")
-    nested = F.printf(form, F.regexp_replace(listed, _STRING_OR_BOOLEAN, "null"))
+    kind, coordinates = geometry["type"], geometry["coordinates"]
+    form = F.when(kind == "MultiPolygon", "%s").when(kind == "Polygon", "[%s]")
+    nested = F.when(coordinates.startswith("["), F.printf(form, F.regexp_replace(coordinates, _STRING, '""')))
     x_at = F.lit(latitude_first).cast("int")
-    return _map_vertices(
-        F.from_json(nested, "array<array<array<array<double>>>>", _STRICT),
-        lambda position: F.struct(F.get(position, x_at).alias("x"), F.get(position, 1 - x_at).alias("y")),
-    )
+
+    def vertex(position: Column) -> Column:
+        x, y = (F.get(position, at).try_cast("double") for at in (x_at, 1 - x_at))
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    # Reading items as text accepts positions that hold lists or objects too, but is slower and rarely needed.
+    attempts = (F.from_json(nested, f"array<array<array<array<{item}>>>>", _STRICT) for item in ("double", "string"))
+    return F.coalesce(*(_map_vertices(attempt, vertex) for attempt in attempts))
 
 
 def to_feature(geom: Column | str, properties: Column) -> Column:

@@ -15,7 +15,7 @@ from parcelreach.settings import PREFERRED_PROVIDER, TRAVEL_MODES, TRIAL_MINUTES
 CAMPUS_IDS = ("unitid_ipeds", "opeid8")
 TRIP = ("travel_mode", "travel_minutes")
 POLYGON_KEY = (*CAMPUS_IDS, *TRIP)
-FEATURE = "struct<geometry:struct<type:string,coordinates:array<string>>>"
+FEATURE = "geometry:struct<type:string,coordinates:string>"
 
 _STEM = f"[0-9]{{1,18}}-[0-9]{{1,18}}-({'|'.join(TRAVEL_MODES)})"
 _TIMED_PATH = f"({'|'.join(sorted(set(PREFERRED_PROVIDER.values())))})/{_STEM}-[0-9]{{1,9}}"

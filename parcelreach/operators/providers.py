@@ -123,15 +123,17 @@ def _request_forms() -> list[str]:
 def _body_part(path: str) -> Column:
     """The JSON text at ``path`` in a body that is complete. Whatever else the body holds may have any form."""
     top, bracket, rest = path.partition("[")
-    return F.get_json_object(parse_json("body", f"struct<{top}:string>")[top], f"${bracket}{rest}")
+    return F.get_json_object(parse_json("body", f"{top}:string")[top], f"${bracket}{rest}")
 
 
 def _one_ring(ring: Column) -> Column:
-    return F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates"))
+    rings = F.when(ring.startswith("["), F.format_string("[%s]", ring))
+    return F.struct(F.lit("Polygon").alias("type"), rings.alias("coordinates"))
 
 
 def _first_feature_geometry() -> Column:
-    return F.from_json(F.get(parse_json("body", "struct<features:array<string>>")["features"], 0), FEATURE)["geometry"]
+    first = F.get(parse_json("body", "features:array<string>")["features"], 0)
+    return F.from_json(first, f"struct<{FEATURE}>")["geometry"]
 
 
 def _latitude_first_geometry() -> Column:
