@@ -4,8 +4,6 @@ Shapes adjoin if they share a vertex exactly. They are linked through that verte
 corner shared by many shapes costs no more than their number.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.geo import has_geom, vertices
 from parcelreach.operators.components import LINKS_PER_TASK, connected_components
-from parcelreach.operators.skew import join_summary
+from parcelreach.operators.skew import in_blocks, join_summary, spread
 from parcelreach.workspace import checkpoint, measured, snapshot
 
 _UNREACHED = 2**62
@@ -25,12 +23,12 @@ def corners(shapes: DataFrame, key: str) -> DataFrame:
     return shapes.select(key, F.inline(F.when(has_geom(), vertices())))
 
 
-def contiguous_blocks(shapes: DataFrame) -> DataFrame:
+def contiguous_blocks(shapes: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each shape with the lowest id and the size of the block of adjoining shapes that it belongs to."""
     touching = checkpoint(corners(shapes, "shape_id"))
     shared = touching.groupBy("x", "y").agg(F.expr("min(shape_id) AS lowest"), F.expr("max(shape_id) AS highest"))
     links = join_summary(touching, shared.where("lowest < highest"), ["x", "y"]).where("shape_id != lowest")
-    labels = connected_components(links.select("shape_id", "lowest")).toDF("shape_id", "block_id")
+    labels = connected_components(links.select("shape_id", "lowest"), links_per_task).toDF("shape_id", "block_id")
     sized = join_summary(labels, labels.groupBy("block_id").count(), "block_id")
     return (
         shapes.select("shape_id")
@@ -48,16 +46,11 @@ def hops_to_hosts(tracts: DataFrame, hosts: DataFrame, links_per_task: int = LIN
     """
     touching = corners(tracts, "tract").selectExpr("tract", "concat_ws(' ', x + 0D, y + 0D) AS junction")
     own = hosts.selectExpr("tract", "0 AS hops", "tract AS host_tract").distinct()
-    links, seen = measured(touching.join(own, "tract", "left"), links="count(*)")
-    blocks = max(1, math.ceil(seen["links"] / links_per_task))
-    links = checkpoint(links.repartitionByRange(blocks, "tract").withColumn("block", F.spark_partition_id()))
+    links = in_blocks(touching.join(own, "tract", "left"), links_per_task, "tract")
 
     label = "if(hops IS NULL, NULL, struct(hops, host_tract))"
     while True:
-        links = links.groupBy("block").applyInArrow(_settle_block, links.schema)
-        if blocks == 1:
-            break
-        links = snapshot(links)
+        links = snapshot(spread(links, "block").groupBy("block").applyInArrow(_settle_block, links.schema))
         offers = links.withColumn("hops", F.expr("hops + 1")).groupBy("junction").agg(F.expr(f"min({label}) AS offer"))
         offered, seen = measured(
             join_summary(links, offers, "junction"), snapshot, better=f"count_if(NOT least(offer, {label}) <=> {label})"

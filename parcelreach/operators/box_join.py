@@ -1,7 +1,8 @@
 """The join of shapes whose bounding boxes touch.
 
 A box lives in the grid cells of its own size, at most four, and visits those of all larger sizes. Whatever the mix
-of sizes, a cell is thus home to only a few boxes that don't overlap, and no box is copied to many cells.
+of sizes, a cell is thus home to only a few boxes that don't overlap, and no box is copied to many cells. Where many
+boxes do overlap, the cell is salted.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.operators.geometry import with_bounding_box
+from parcelreach.operators.skew import salted_join
 from parcelreach.workspace import measured
 
+VISITORS_PER_SLICE = 64
+
 # Cells of one level are this many times as wide as those of the level below.
 _LEVEL_FACTOR = 4
 _NARROWEST_CELL = 1e-9
@@ -54,9 +58,8 @@ def _visits(visitors: Boxes, visitor_columns: Sequence[str], hosts: Boxes, host_
         F.struct(*visitor_columns, *_BOX).alias("visitor"), F.explode(F.lit(hosts.levels)).alias("level")
     )
     homes = hosts.rows.select(F.struct(*host_columns, *_BOX).alias("host"), "level")
-    pairs = _in_cells(visits.where("level >= visitor.level"), "visitor").join(
-        _in_cells(homes, "host"), ["level", "cell_x", "cell_y"]
-    )
+    visits = _in_cells(visits.where("level >= visitor.level"), "visitor")
+    pairs = salted_join(visits, _in_cells(homes, "host"), ["level", "cell_x", "cell_y"], VISITORS_PER_SLICE)
     corner = {axis: f"greatest(visitor.{axis}min, host.{axis}min)" for axis in "xy"}
     touch = (f"{corner[axis]} <= least(visitor.{axis}max, host.{axis}max)" for axis in "xy")
     # Two boxes may meet in several cells. The one that holds the corner of their common part reports them.

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.operators.components import with_component
-from parcelreach.operators.skew import join_summary
+from parcelreach.operators.skew import join_summary, salted_join, slice_counts, with_slice
 from parcelreach.workspace import checkpoint
 
 # Of the radius. Just under 1/sqrt(2), and over 1/2 so that near points are at most two cells apart.
 _CELL_SIDE = 0.7
+_POINTS_PER_SLICE = 256
 _CELL = ["cell_x", "cell_y"]
 _AROUND = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+_BOX = "struct(min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax) AS box"
 _DIRECTIONS = ("x", "-x", "y", "-y", "x + y", "x - y", "y - x", "-x - y")
 
 
@@ -33,10 +35,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     spots = checkpoint(join_summary(spots, full, _CELL))
 
     others = spots.selectExpr(*_CELL, "x AS other_x", "y AS other_y", "weight")
+    sparse = spots.where("NOT is_core").selectExpr(*_CELL, "x", "y", "struct(cell_x, cell_y, lowest) AS spot")
     counted = (
-        _in_cells_around(spots.where("NOT is_core").selectExpr(*_CELL, "struct(cell_x, cell_y, x, y, lowest) AS spot"))
-        .selectExpr("*", "spot.x", "spot.y")
-        .join(others, _CELL)
+        salted_join(others, _in_cells_around(sparse), _CELL, _POINTS_PER_SLICE)
         .where(near)
         .groupBy("spot.cell_x", "spot.cell_y", "x", "y", "spot.lowest")
         .agg(F.expr(f"sum(weight) >= {min_points} AS is_core"))
@@ -45,17 +46,14 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     core = spots.where("is_core")
 
     extremes = ", ".join(f"max_by(struct(x, y), {direction})" for direction in _DIRECTIONS)
-    box = "struct(min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax) AS box"
-    cells = core.groupBy(*_CELL).agg(*map(F.expr, ("min(lowest) AS node", f"array({extremes}) AS extremes", box)))
+    cells = core.groupBy(*_CELL).agg(*map(F.expr, ("min(lowest) AS node", f"array({extremes}) AS extremes", _BOX)))
     cells = checkpoint(cells)
-    clusters = with_component(
-        cells.select(*_CELL, "node"), "node", _cell_links(cells, core, radius, near), "cluster_id"
-    )
+    clusters = with_component(cells.select(*_CELL, "node"), "node", _cell_links(cells, core, radius), "cluster_id")
     core = checkpoint(join_summary(core, clusters, _CELL).select(*_CELL, "x", "y", "cluster_id"))
 
+    others = core.selectExpr(*_CELL, "x AS other_x", "y AS other_y", "cluster_id")
     border = (
-        _in_cells_around(spots.where("NOT is_core"))
-        .join(core.selectExpr(*_CELL, "x AS other_x", "y AS other_y", "cluster_id"), _CELL)
+        salted_join(others, _in_cells_around(spots.where("NOT is_core")), _CELL, _POINTS_PER_SLICE)
         .where(near)
         .groupBy("x", "y")
         .agg(F.expr("'border' AS role"), F.expr("min(cluster_id) AS cluster_id"))
@@ -71,37 +69,46 @@ def _in_cells_around(rows: DataFrame, offsets: list[tuple[int, int]] = _AROUND)
     return rows.selectExpr("* EXCEPT (cell_x, cell_y)", f"stack({len(offsets)}, {moved}) AS (cell_x, cell_y)")
 
 
-def _cell_links(cells: DataFrame, core: DataFrame, radius: float, near: str) -> DataFrame:
+def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     """Pairs of cells that have core points near each other.
 
-    The cells' boxes rule most pairs out and their extreme points prove most others. For the rest, only the points
-    within reach of the other cell's box are compared, each until its first hit.
+    The cells' boxes rule most pairs out and their extreme points prove most others. For the rest, the points
+    within reach of the other cell's box are packed by neighbourhood, and packs in reach of each other are compared.
     """
-
-    def within_reach(low: str, high: str, box: str) -> str:
-        gaps = (f"greatest(0D, {box}.{a}min - {high.format(a)}, {low.format(a)} - {box}.{a}max)" for a in "xy")
-        return " + ".join(f"{gap} * {gap}" for gap in gaps) + f" <= {radius * radius!r}D"
-
-    extremes_near = f"(a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= {radius * radius!r}D"
+    neighbours = _in_cells_around(cells.selectExpr(*_CELL, "struct(*) AS other"), [s for s in _AROUND if s > (0, 0)])
     pairs = checkpoint(
-        _in_cells_around(cells.selectExpr(*_CELL, "struct(*) AS other"), [step for step in _AROUND if step > (0, 0)])
-        .join(cells, _CELL)
-        .where(within_reach("box.{}min", "box.{}max", "other.box"))
+        neighbours.join(cells, _CELL)
+        .where(_boxes_in_reach("box", "other.box", radius))
         .selectExpr(
-            "node",
-            "other.node AS other_node",
-            f"exists(extremes, a -> exists(other.extremes, b -> {extremes_near})) AS is_proven",
-            "struct(cell_x, cell_y, other.box AS box) AS here",
-            "struct(other.cell_x AS cell_x, other.cell_y AS cell_y, box) AS there",
+            "struct(node, other.node AS other_node) AS pair",
+            f"{_any_near('extremes', 'other.extremes', radius)} AS is_proven",
+            "struct(cell_x, cell_y, other.box AS facing, true AS is_first) AS here",
+            "struct(other.cell_x AS cell_x, other.cell_y AS cell_y, box AS facing, false AS is_first) AS there",
         )
     )
-    here, there = (
-        pairs.where("NOT is_proven")
-        .selectExpr("struct(node, other_node) AS pair", f"{side}.*")
-        .join(core, _CELL)
-        .where(within_reach("{}", "{}", "box"))
-        for side in ("here", "there")
-    )
-    facing = there.selectExpr("pair AS other_pair", "x AS other_x", "y AS other_y")
-    touching = here.select("pair", "x", "y").join(facing, F.expr(f"pair = other_pair AND {near}"), "left_semi")
-    return pairs.where("is_proven").select("node", "other_node").union(touching.select("pair.*"))
+    sides = pairs.where("NOT is_proven").selectExpr("pair", "inline(array(here, there))")
+    touching = facing_packs(core.join(sides, _CELL), radius).where(_any_near("points", "other.points", radius))
+    return pairs.where("is_proven").select("pair.*").union(touching.select("pair.*"))
+
+
+def facing_packs(points: DataFrame, radius: float) -> DataFrame:
+    """For each ``pair`` of cells, bounded packs of one's ``points`` with those of the ``other`` that may be near."""
+    own_box = "named_struct('xmin', x, 'xmax', x, 'ymin', y, 'ymax', y)"
+    patch = f"struct(floor(x / {radius / 16!r}D) AS i, floor(y / {radius / 16!r}D) AS j) AS patch"
+    key = ["pair", "is_first", "patch"]
+    points = checkpoint(points.where(_boxes_in_reach(own_box, "facing", radius)).selectExpr(*key[:2], patch, "x", "y"))
+    sliced = with_slice(points, slice_counts(points, key, _POINTS_PER_SLICE), key)
+    packs = checkpoint(sliced.groupBy(*key, "slice").agg(F.expr("collect_list(struct(x, y)) AS points"), F.expr(_BOX)))
+    others = packs.where("NOT is_first").selectExpr("pair", "struct(points, box) AS other")
+    paired = salted_join(packs.where("is_first").select("pair", "points", "box"), others, ["pair"], rows_per_slice=4)
+    return paired.where(_boxes_in_reach("box", "other.box", radius))
+
+
+def _boxes_in_reach(first: str, second: str, radius: float) -> str:
+    gaps = (f"greatest(0D, {first}.{a}min - {second}.{a}max, {second}.{a}min - {first}.{a}max)" for a in "xy")
+    return " + ".join(f"{gap} * {gap}" for gap in gaps) + f" <= {radius * radius!r}D"
+
+
+def _any_near(first: str, second: str, radius: float) -> str:
+    near = f"(a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= {radius * radius!r}D"
+    return f"exists({first}, a -> exists({second}, b -> {near}))"

@@ -1,12 +1,11 @@
 """Filling a tract measure where it is suppressed, so that each filled value is the mean of its neighbours'.
 
 That is a sparse, symmetric linear system, which falls apart into one system per gap: a set of adjoining tracts
-without a value. All are solved by preconditioned conjugate gradients. Gaps are nearly always a few tracts, and
-many share a task. A gap too large for a task is solved with one Spark job per step.
+without a value. It is solved by conjugate gradients on the cluster, preconditioned by exact solutions within blocks.
+Gaps are nearly always a few tracts and lie within one block, and then the first step is the last. Only a gap too large
+for a block takes more.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,11 +15,12 @@ from pyspark.sql import functions as F
 from parcelreach.functions.geo import outline_key
 from parcelreach.operators.adjacency import corners
 from parcelreach.operators.components import LINKS_PER_TASK, with_component
-from parcelreach.operators.skew import join_summary
+from parcelreach.operators.skew import in_blocks, join_summary, salted_join, spread
 from parcelreach.workspace import checkpoint, measured, snapshot
 
 # Solving stops once the residual's squared norm has shrunk by this factor.
-_SETTLED = 1e-26
+_SETTLED = 1e-24
+_CORNERS_PER_SLICE = 16
 
 
 def fill_from_neighbours(tracts: DataFrame, measure: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -32,17 +32,9 @@ def fill_from_neighbours(tracts: DataFrame, measure: str, links_per_task: int =
     terms = checkpoint(_equations(keyed))
     terms = with_component(terms, "node", terms.where("weight > 0").select("node", "neighbour"), "gap")
     gaps = terms.groupBy("gap").agg(*map(F.expr, ("count(*) AS size", "min(low) AS floor", "max(high) AS ceiling")))
-    terms, seen = measured(
-        join_summary(terms, gaps.where("floor IS NOT NULL"), "gap"),
-        small=f"count_if(size <= {links_per_task})",
-        large=f"count_if(size > {links_per_task})",
-    )
-
-    bundles = max(1, math.ceil(seen["small"] / links_per_task))
-    small = terms.where(f"size <= {links_per_task}").selectExpr("*", f"pmod(xxhash64(gap), {bundles}) AS bundle")
-    solved = small.groupBy("bundle").applyInArrow(_solve_in_task, "node string, value double")
-    if seen["large"]:
-        solved = solved.union(_solve_on_cluster(terms.where(f"size > {links_per_task}")))
+    solvable = join_summary(terms, gaps.where("floor IS NOT NULL"), "gap")
+    # A large gap is cut by tract codes, which mostly run through neighbours.
+    solved = _solve(in_blocks(solvable, links_per_task, "gap", F.expr(f"if(size > {links_per_task}, place, NULL)")))
     origin = "CASE WHEN given IS NOT NULL THEN 'survey' WHEN value IS NOT NULL THEN 'filled' ELSE 'unknown' END"
     filled = keyed.join(solved, "node", "left")
     return filled.selectExpr("tract", f"coalesce(given, value) AS {measure}", f"{origin} AS origin")
@@ -54,18 +46,20 @@ def _equations(tracts: DataFrame) -> DataFrame:
     Tracts with one outline have the same neighbours and get the same value, so they form a single node.
     """
     summary = "count(*) - count(given) AS unknown", "count(given) AS known", "coalesce(sum(given), 0D) AS total"
-    bounds = "min(given) AS low", "max(given) AS high", "any_value(geom) AS geom"
+    bounds = "min(given) AS low", "max(given) AS high", "min(tract) AS place", "any_value(geom) AS geom"
     nodes = checkpoint(tracts.groupBy("node").agg(*map(F.expr, (*summary, *bounds))))
     open_nodes = nodes.where("unknown > 0")
-    pairs = corners(open_nodes, "node").join(corners(nodes, "node").withColumnRenamed("node", "neighbour"), ["x", "y"])
+    around = corners(nodes, "node").withColumnRenamed("node", "neighbour")
+    pairs = salted_join(corners(open_nodes, "node"), around, ["x", "y"], _CORNERS_PER_SLICE)
     coupled = "if(node = neighbour, 0, unknown)"
     return (
         pairs.select("node", "neighbour")
         .distinct()
-        .join(open_nodes.selectExpr("node", "double(unknown) AS copies"), "node")
-        .join(nodes.withColumnRenamed("node", "neighbour"), "neighbour")
+        .join(open_nodes.selectExpr("node", "place", "double(unknown) AS copies"), "node")
+        .join(nodes.drop("place").withColumnRenamed("node", "neighbour"), "neighbour")
         .selectExpr(
             "node",
+            "place",
             "neighbour",
             f"copies * {coupled} AS weight",
             f"copies * (known + {coupled}) AS diagonal",
@@ -76,53 +70,49 @@ def _equations(tracts: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_task(terms: pa.Table) -> pa.Table:
-    nodes = pc.unique(terms["node"])
-    node, neighbour = (pc.index_in(terms[name], nodes).fill_null(0).to_numpy() for name in ("node", "neighbour"))
-    weight = terms["weight"].to_numpy()
-    diagonal, residual = (np.bincount(node, terms[name].to_numpy()) for name in ("diagonal", "pull"))
-    value, direction = np.zeros(len(nodes)), residual / diagonal
-    norm = first_norm = residual @ direction
-    while norm > _SETTLED * first_norm:
-        effect = diagonal * direction - np.bincount(node, weight * direction[neighbour])
-        step = norm / (direction @ effect)
-        value, residual = value + step * direction, residual - step * effect
-        last_norm, norm = norm, residual @ (residual / diagonal)
-        direction = residual / diagonal + norm / last_norm * direction
-    first_term = np.unique(node, return_index=True)[1]
-    floor, ceiling = (terms[name].to_numpy()[first_term] for name in ("floor", "ceiling"))
-    return pa.table({"node": nodes, "value": np.clip(value, floor, ceiling)})
-
-
-def _solve_on_cluster(terms: DataFrame) -> DataFrame:
-    fixed = "node", "diagonal", "floor", "ceiling"
-    couplings = snapshot(terms.where("weight > 0").select("node", "neighbour", "weight"))
+def _solve(terms: DataFrame) -> DataFrame:
+    """Conjugate gradients with one reduction per step, after Chronopoulos and Gear (1989)."""
+    fixed = "node", "block", "diagonal", "floor", "ceiling"
+    couplings = terms.where("weight > 0").select("block", "node", "neighbour", "weight")
     sums = F.expr("sum(diagonal) AS diagonal"), F.expr("sum(pull) AS residual")
-    state = terms.groupBy("node", "floor", "ceiling").agg(*sums)
-    state = state.selectExpr(*fixed, "0D AS value", "residual", "residual / diagonal AS direction")
-    first_norm = None
+    state = terms.groupBy("node", "block", "floor", "ceiling").agg(*sums)
+    state = snapshot(state.selectExpr(*fixed, "0D AS value", "residual", "0D AS direction", "0D AS effect"))
+    first_norm = last_norm = step = None
     while True:
-        pulls = couplings.join(state.selectExpr("node AS neighbour", "direction"), "neighbour")
-        pulled = pulls.groupBy("node").agg(F.expr("sum(weight * direction) AS pulled"))
-        effect = "diagonal * direction - coalesce(pulled, 0D) AS effect"
-        # The next residual's norm is expanded into sums over this one, which saves a second pass per step.
-        state, seen = measured(
-            state.join(pulled, "node", "left").selectExpr(*state.columns, effect),
-            snapshot,
-            norm="sum(residual * residual / diagonal)",
-            curvature="sum(direction * effect)",
-            mixed="sum(residual * effect / diagonal)",
-            effect_norm="sum(effect * effect / diagonal)",
-        )
-        first_norm = seen["norm"] if first_norm is None else first_norm
-        if seen["norm"] <= _SETTLED * first_norm:
+        by_block = spread(state, "block").groupBy("block").cogroup(spread(couplings, "block").groupBy("block"))
+        solved = by_block.applyInArrow(_solve_block, state.withColumn("guess", F.col("value")).schema)
+        state, seen = measured(solved, snapshot, norm="coalesce(sum(residual * guess), 0D)")
+        norm, first_norm = seen["norm"], first_norm or seen["norm"]
+        if norm <= _SETTLED * first_norm:
             return state.selectExpr("node", "least(greatest(value, floor), ceiling) AS value")
-        step = seen["norm"] / seen["curvature"]
-        carry = max(0.0, 1 + step * (step * seen["effect_norm"] - 2 * seen["mixed"]) / seen["norm"])
-        residual = f"(residual - {step!r}D * effect)"
+        pulls = couplings.join(state.selectExpr("node AS neighbour", "guess"), "neighbour")
+        state = state.join(pulls.groupBy("node").agg(F.expr("sum(weight * guess) AS pulled")), "node", "left")
+        state = state.withColumn("response", F.expr("diagonal * guess - coalesce(pulled, 0D)"))
+        state, seen = measured(state, snapshot, curvature="sum(guess * response)")
+        carry = norm / last_norm if step else 0.0
+        step, last_norm = norm / (seen["curvature"] - (carry * norm / step if step else 0)), norm
+        direction, effect = f"(guess + {carry!r}D * direction)", f"(response + {carry!r}D * effect)"
         state = state.selectExpr(
             *fixed,
-            f"value + {step!r}D * direction AS value",
-            f"{residual} AS residual",
-            f"{residual} / diagonal + {carry!r}D * direction AS direction",
+            f"value + {step!r}D * {direction} AS value",
+            f"residual - {step!r}D * {effect} AS residual",
+            f"{direction} AS direction",
+            f"{effect} AS effect",
         )
+
+
+def _solve_block(state: pa.Table, couplings: pa.Table) -> pa.Table:
+    """Adds the ``guess`` that would remove the residual if the block had no neighbours."""
+    nodes = state["node"].combine_chunks()
+    within = couplings.filter(pc.is_in(couplings["neighbour"], nodes))
+    node, neighbour = (pc.index_in(within[name], nodes).to_numpy() for name in ("node", "neighbour"))
+    weight, diagonal, residual = within["weight"].to_numpy(), state["diagonal"].to_numpy(), state["residual"].to_numpy()
+    guess, direction = np.zeros(len(nodes)), residual / diagonal
+    norm = first_norm = residual @ direction
+    while norm > _SETTLED / 1e4 * first_norm:
+        effect = diagonal * direction - np.bincount(node, weight * direction[neighbour], len(nodes))
+        step = norm / (direction @ effect)
+        guess, residual = guess + step * direction, residual - step * effect
+        last_norm, norm = norm, residual @ (residual / diagonal)
+        direction = residual / diagonal + norm / last_norm * direction
+    return state.append_column("guess", pa.array(guess))

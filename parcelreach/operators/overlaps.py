@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelreach.functions.geo import outline_key
 from parcelreach.operators.box_join import boxed, touching_pairs
 from parcelreach.operators.geometry import with_interior, with_overlap
-from parcelreach.operators.skew import salt_both, spread
+from parcelreach.operators.skew import salted_join, spread
 from parcelreach.workspace import checkpoint
 
 _COPIES_PER_SLICE = 256
@@ -20,7 +20,7 @@ def overlapping_pairs(shapes: DataFrame, min_share: float) -> DataFrame:
     """
     keyed = shapes.withColumn("outline", outline_key())
     distinct = keyed.groupBy("outline").agg(F.expr("any_value(geom) AS geom"), F.expr("count(*) AS copies"))
-    boxes = boxed(with_interior(distinct).where("held_area > 0").drop("x", "y", "perimeter"))
+    boxes = boxed(with_interior(distinct).where("held_area > 0").drop("x", "y", "width_change"))
     outlines = boxes.rows
 
     common_box = " * ".join(f"(least(a.{axis}max, b.{axis}max) - greatest(a.{axis}min, b.{axis}min))" for axis in "xy")
@@ -32,7 +32,7 @@ def overlapping_pairs(shapes: DataFrame, min_share: float) -> DataFrame:
     )
     for side in ("outline", "other"):
         candidates = candidates.join(outlines.selectExpr(f"outline AS {side}", f"geom AS {side}_geom"), side)
-    shares = with_overlap(candidates, "outline_geom", "other_geom").selectExpr(
+    shares = with_overlap(spread(candidates, "outline", "other"), "outline_geom", "other_geom").selectExpr(
         "outline", "other", "least(1D, common_area / smaller_area) AS overlap_share"
     )
     repeated = outlines.where("copies > 1").selectExpr("outline", "outline", "1D")
@@ -43,10 +43,9 @@ def overlapping_pairs(shapes: DataFrame, min_share: float) -> DataFrame:
 def _shape_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Spells out pairs of outlines as pairs of shapes. The copies of a common outline are salted into slices."""
     others = members.toDF("other", "other_id", "other_src")
-    others, firsts = salt_both(others, pairs.join(members, "outline"), ["other"], _COPIES_PER_SLICE)
+    firsts = salted_join(members, pairs, ["outline"], _COPIES_PER_SLICE)
     return (
-        spread(firsts, "other", "slice")
-        .join(others, ["other", "slice"])
+        salted_join(others, firsts, ["other"], _COPIES_PER_SLICE)
         .where("outline != other OR shape_id < other_id")
         .selectExpr(
             "least(shape_id, other_id) AS shape_a",

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from parcelreach.functions.accounts import LAYER_CODES, MULTIFAMILY_PREFIX, layer_use_code, shape_tax_id
 from parcelreach.functions.evaluation import columns_once
 from parcelreach.operators.geometry import with_measures
-from parcelreach.operators.skew import join_summary
+from parcelreach.operators.skew import join_summary, salt_both, salted_join
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.settings import MAX_PARCEL_AREA
 
 ACCOUNT = ("src", "tax_id")
+SHAPES_PER_SLICE = 1000
 
 
 def identify_shapes(shapes: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
@@ -25,22 +26,34 @@ def identify_shapes(shapes: DataFrame, sources: DataFrame, how: str = "inner") -
     return identified.withColumn("use_code", layer_use_code("use_code")).drop("raw_id", "id_pad")
 
 
+def possible_homes(shapes: DataFrame) -> DataFrame:
+    """The identified shapes that their layer calls homes, or that have an account to look up in a roll."""
+    return shapes.where(f"if(has_roll, tax_id IS NOT NULL, use_code RLIKE '{LAYER_CODES}')")
+
+
 def residential_parcels(shapes: DataFrame, records: DataFrame, on: Sequence[str] = ACCOUNT) -> DataFrame:
     """Identified shapes that are homes, with their ``use_code`` and ``units``.
 
     In a county with a roll there is one row per shape and matching residential record. Elsewhere the layer's own
     code decides. One outer join serves both, so the shapes are read once.
     """
-    candidates = shapes.where(f"if(has_roll, tax_id IS NOT NULL, use_code RLIKE '{LAYER_CODES}')")
     roll = records.withColumnRenamed("use_code", "roll_code").withColumn("has_roll", F.lit(True))
     return (
-        join_summary(candidates, roll, [*on, "has_roll"], "left")
+        join_summary(possible_homes(shapes), roll, [*on, "has_roll"], "left")
         .where("NOT has_roll OR roll_code IS NOT NULL")
         .withColumns({"use_code": F.expr("coalesce(roll_code, use_code)"), "units": F.expr("coalesce(units, 1)")})
         .drop("roll_code", "has_roll")
     )
 
 
+def every_match(
+    shapes: DataFrame, records: DataFrame, on: Sequence[str] = ACCOUNT, shapes_per_slice: int = SHAPES_PER_SLICE
+) -> DataFrame:
+    """The ``residential_parcels`` of shapes and all records. A crowded account's pairs are shared among tasks."""
+    sliced = salt_both(shapes, records, on, shapes_per_slice)
+    return residential_parcels(*sliced, on=(*on, "slice")).drop("slice")
+
+
 def first_records(records: DataFrame) -> DataFrame:
     """Each account's first record by file and line, with the account's number of records as ``copies``."""
     first = F.expr("min(struct(file_name, line_no, use_code, units)) AS first")
@@ -55,16 +68,17 @@ def distinct_parcels(shapes: DataFrame, accounts: DataFrame) -> DataFrame:
     ``accounts``, the ``first_records``, and never multiplies an account's shapes by its records. A shape with missing
     geometry has no duplicates: its one row stands for as many parcels as it has ``copies``.
     """
-    measured = with_measures(shapes).select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")
+    measured = with_measures(possible_homes(shapes))
+    measured = measured.select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")
     return dedupe_parcels(residential_parcels(measured, accounts))
 
 
-def with_every_record(parcels: DataFrame, records: DataFrame) -> DataFrame:
+def with_every_record(parcels: DataFrame, records: DataFrame, shapes_per_slice: int = SHAPES_PER_SLICE) -> DataFrame:
     """Spells out the ``distinct_parcels`` with missing geometry, as one row for each record of their account."""
     stands_for_several = F.expr("area IS NULL AND copies > 1")
     shapes = parcels.where(stands_for_several).drop("use_code", "units", "copies")
-    spelled_out = shapes.join(records.selectExpr(*ACCOUNT, "use_code", "units", "1L AS copies"), list(ACCOUNT))
-    return parcels.where(~stands_for_several).unionByName(spelled_out)
+    each = records.selectExpr(*ACCOUNT, "use_code", "units", "1L AS copies")
+    return parcels.where(~stands_for_several).unionByName(salted_join(shapes, each, ACCOUNT, shapes_per_slice))
 
 
 def dedupe_parcels(parcels: DataFrame) -> DataFrame:

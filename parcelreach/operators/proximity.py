@@ -1,6 +1,8 @@
 """Joins by great-circle distance. Points and sites have the columns ``x`` and ``y``, in degrees."""
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -48,8 +50,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, count: int, sites_per_cel
     """The ``count`` nearest sites of each point, however far: ``point_id``, ``place``, ``site_id`` and ``meters``.
 
     Equal distances go to the lower ``site_id``. The cells that hold points are refined, each keeping only the
-    sites that can be among the nearest of some place in it, until every cell has few. A cell's points are then
-    ranked against those in packs of bounded size.
+    sites that can be among the nearest of some place in it, until it has few. Its points are then ranked against
+    those in packs of bounded size, while only the crowded cells are refined further.
     """
     # Folds coordinates that are out of range back onto the same point of the sphere.
     latitude = "degrees(asin(sin(radians(y))))"
@@ -66,34 +68,41 @@ def nearest_sites(points: DataFrame, sites: DataFrame, count: int, sites_per_cel
         .where(f"turn <= {count}")
         .selectExpr("0L AS cell_x", "0L AS cell_y", "struct(site_id, x, y) AS site")
     )
-    candidates, width = checkpoint(candidates), _WIDEST_CELL
+    work = reduce(DataFrame.union, settled_cells(points, checkpoint(candidates), count, sites_per_cell))
+    work = spread(work, "width", *_CELL, "slice").select("points", "sites")
+    ranked = "point_id bigint, place int, site_id bigint, meters double"
+    return expand_rows(work, lambda batch: _rank_packs(batch, count), [], ranked)
+
+
+def settled_cells(points: DataFrame, candidates: DataFrame, count: int, sites_per_cell: int) -> Iterator[DataFrame]:
+    """For each ``width`` of cell, packs of the ``points`` whose cell has few ``sites`` left. Only the others go on."""
+    width = _WIDEST_CELL
     while True:
         width /= _SPLIT
         placed = points.withColumns(
             {f"cell_{axis}": F.expr(f"floor(({axis} + {_WIDEST_CELL / 2}D) / {width!r}D)") for axis in "xy"}
         )
-        cells = checkpoint(slice_counts(placed, _CELL, POINTS_PER_PACK))
+        cells = snapshot(slice_counts(placed, _CELL, POINTS_PER_PACK))
         candidates = snapshot(_narrow_down(candidates, cells, width, count))
-        if width <= _NARROWEST_CELL or candidates.groupBy(*_CELL).count().where(f"count > {sites_per_cell}").isEmpty():
-            break
+        too_many = (F.col("count") > sites_per_cell) & F.lit(width > _NARROWEST_CELL)
+        crowded = snapshot(candidates.groupBy(*_CELL).count().where(too_many))
 
-    packs = with_slice(placed, cells, _CELL).groupBy(*_CELL, "slice")
-    packs = packs.agg(F.expr("collect_list(struct(point_id, x, y)) AS points"))
-    choices = candidates.groupBy(*_CELL).agg(F.expr("sort_array(collect_list(site)) AS sites"))
-    work = spread(join_summary(packs, choices, _CELL), *_CELL, "slice").select("points", "sites")
-    ranked = "point_id bigint, place int, site_id bigint, meters double"
-    return expand_rows(work, lambda batch: _rank_packs(batch, count), [], ranked)
+        packs = with_slice(placed.join(crowded, _CELL, "left_anti"), cells, _CELL).groupBy(*_CELL, "slice")
+        packs = packs.agg(F.expr("collect_list(struct(point_id, x, y)) AS points"), F.lit(width).alias("width"))
+        choices = candidates.join(crowded, _CELL, "left_anti").groupBy(*_CELL)
+        yield join_summary(packs, choices.agg(F.expr("sort_array(collect_list(site)) AS sites")), _CELL)
+        if crowded.isEmpty():
+            return
+        points = snapshot(placed.join(crowded, _CELL, "left_semi"))
 
 
 def _narrow_down(candidates: DataFrame, cells: DataFrame, width: float, count: int) -> DataFrame:
     """Hands each cell its parent's sites, less those that ``count`` others beat everywhere in the cell."""
-    children = cells.selectExpr(
-        "struct(cell_x, cell_y) AS child", *(f"{name} DIV {_SPLIT} AS {name}" for name in _CELL)
-    )
+    parents = cells.groupBy(*(F.expr(f"{name} DIV {_SPLIT}") for name in _CELL))
+    families = parents.agg(F.expr("collect_list(struct(cell_x, cell_y))")).toDF(*_CELL, "children")
     middle = (f"((child.{name} + 0.5D) * {width!r}D - {_WIDEST_CELL / 2}D)" for name in _CELL)
-    offered = candidates.join(children, _CELL).select(
-        "child.*", "site", great_circle_meters(*middle, "site.x", "site.y").alias("meters")
-    )
+    offered = join_summary(candidates, families, _CELL).selectExpr("site", "explode(children) AS child")
+    offered = offered.select("child.*", "site", great_circle_meters(*middle, "site.x", "site.y").alias("meters"))
     diagonal = EARTH_RADIUS_METERS * math.radians(width) * math.sqrt(2) * (1 + 1e-6)
     limits = (
         offered.selectExpr("*", "row_number() OVER (PARTITION BY cell_x, cell_y ORDER BY meters) AS turn")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.workspace import snapshot
+from parcelreach.workspace import measured, snapshot
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,6 +49,19 @@ def salt_both(
     return with_slice(rows, hot, keys), repeated.drop("slices")
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """An inner many-to-many join in which a task pairs about ``rows_per_slice`` rows of a key with its partners."""
+    rows, partners = salt_both(rows, partners, keys, rows_per_slice)
+    return spread(rows, *keys, "slice").join(partners, [*keys, "slice"]).drop("slice")
+
+
+def in_blocks(rows: DataFrame, rows_per_block: int, *order: Column | str) -> DataFrame:
+    """Numbers each row's ``block``: ranges of ``order``, at least one per core and of about so many rows at most."""
+    stored, seen = measured(rows, snapshot, size="count(*)")
+    blocks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-seen["size"] // rows_per_block))
+    return snapshot(stored.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash-partitions rows ahead of a step that is costly per row.
 

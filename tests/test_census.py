@@ -5,6 +5,7 @@ import pytest
 
 from parcelreach.operators.adjacency import hops_to_hosts
 from parcelreach.operators.gap_fill import fill_from_neighbours
+from parcelreach.operators.skew import in_blocks
 from parcelreach.plans import census
 from parcelreach.schemas import GEOM
 from parcelreach.sources.raw_files import read_csv
@@ -57,7 +58,23 @@ def test_repeated_tracts_are_refused_or_stop_a_strict_load(spark, tmp_path, ware
     assert_same(warehouse.read("refused_survey_rows").select("geo_id"), [("1US02",), ("9US02",)])
 
 
-def test_gap_fill(run, truth):
+@pytest.fixture
+def several_blocks(monkeypatch):
+    """Fails a test in which the graph of tracts isn't shared among several tasks."""
+    counts = []
+
+    def counting(*arguments):
+        blocks = in_blocks(*arguments)
+        counts.append(blocks.select("block").distinct().count())
+        return blocks
+
+    for module in ("adjacency", "gap_fill"):
+        monkeypatch.setattr(f"parcelreach.operators.{module}.in_blocks", counting)
+    yield
+    assert min(counts) > 1
+
+
+def test_gap_fill(run, truth, several_blocks):
     around = truth.tract_neighbours
     incomes = {code: tract.values.get("median_income") for code, tract in truth.census.items()}
     known, gaps = {code: income for code, income in incomes.items() if income is not None}, []
@@ -70,13 +87,13 @@ def test_gap_fill(run, truth):
     assert_same(run(census.survey_gap_fill), [(tract, (known | filled).get(tract), origin[tract]) for tract in around])
 
 
-def test_a_gap_too_large_for_one_task_is_solved_on_the_cluster(spark):
+def test_a_gap_too_large_for_one_block_is_solved_across_several(spark, several_blocks):
     tracts = strip_of_tracts(spark, [0.0, *[None] * 5, 60.0, None, 80.0])
     filled = fill_from_neighbours(tracts, "income", links_per_task=5).select("tract", "income")
     assert_same(filled, [(f"t{i:03d}", 10.0 * i) for i in range(9)])
 
 
-def test_hops(run, truth):
+def test_hops(run, truth, several_blocks):
     x, y = np.reshape([(c.x, c.y) for c in truth.campuses if c.sector_code == "pub4y" and c.x], (-1, 2)).T
     level = {code: (0, code) for code, tract in truth.census.items() if plane.holds(tract.geom, x, y).any()}
     best, around = {}, truth.tract_neighbours

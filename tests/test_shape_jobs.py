@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from parcelreach.operators.adjacency import contiguous_blocks
 from parcelreach.plans import shapes
+from parcelreach.sources.tables import read_table
 from tests.support import plane
 from tests.support.brute_force import columns, components, digits, grouped
 from tests.support.frames import assert_same, plain
@@ -77,12 +79,15 @@ def test_overlapping_pairs(run, truth):
     assert_same(run(shapes.overlapping_shapes), expected)
 
 
-def test_contiguous_blocks(run, truth):
+def test_contiguous_blocks_also_through_contraction_passes(spark, data_dir, run, truth):
     first_at = {}
     links = [(s.shape_id, first_at.setdefault(v, s.shape_id)) for s in truth.located for v in plane.vertices_of(s.geom)]
     block = components([shape.shape_id for shape in truth.shapes], links)
     sizes = Counter(block.values())
-    assert_same(run(shapes.contiguous_blocks), [(shape, lowest, sizes[lowest]) for shape, lowest in block.items()])
+    expected = [(shape, lowest, sizes[lowest]) for shape, lowest in block.items()]
+    assert_same(run(shapes.contiguous_blocks), expected)
+    few_links = (len(block) - len(sizes)) // 10
+    assert_same(contiguous_blocks(read_table(spark, data_dir, "parcel_shapes"), few_links), expected)
 
 
 def test_area_quantiles_have_about_their_rank(run, truth):
