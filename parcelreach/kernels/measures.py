@@ -7,9 +7,9 @@ so sums of raw products would lose most of their digits.
 import numpy as np
 import pyarrow as pa
 
-from parcelreach.kernels.arrays import best_per_group, records
+from parcelreach.kernels.arrays import best_per_group, records, run_starts
 from parcelreach.kernels.shapes import Shapes, concat_geoms
-from parcelreach.kernels.sweep import inside, trapezoids
+from parcelreach.kernels.sweep import Trapezoids, inside, trapezoids
 
 
 def planar_area(shapes: Shapes) -> np.ndarray:
@@ -46,7 +46,7 @@ def measure(geoms: pa.Array) -> pa.Array:
 
 
 def interior(geoms: pa.Array) -> pa.Array:
-    """The area that each shape really holds, its perimeter, and a point well inside it.
+    """The area that each shape really holds, the sum of all changes of its width, and a point well inside it.
 
     The point is the middle of the shape's largest trapezoid, or the first vertex if there is no interior.
     """
@@ -61,7 +61,8 @@ def interior(geoms: pa.Array) -> pa.Array:
     x[owner[best]] += (pieces.bottom_middle + pieces.top_middle)[best] / 2
     y[owner[best]] += (pieces.bottom + pieces.height / 2)[best]
     held = np.bincount(owner, area, shapes.count).astype(float)
-    return records(shapes.missing, held_area=held, perimeter=_perimeter(shapes), x=x, y=y)
+    change = _width_change(pieces, owner, area > 0, shapes.count)
+    return records(shapes.missing, held_area=held, width_change=change, x=x, y=y)
 
 
 def overlap(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -80,6 +81,17 @@ def overlap(first: pa.Array, second: pa.Array) -> pa.Array:
     return records(common_area=total(in_first & in_second), joint_area=total(in_first | in_second))
 
 
+def _width_change(pieces: Trapezoids, owner: np.ndarray, held: np.ndarray, count: int) -> np.ndarray:
+    """The total variation, from south to north, of the length that a level line has inside each shape."""
+    first = run_starts(owner, pieces.bottom)
+    band = np.cumsum(first) - 1
+    below, above = (np.bincount(band, width * held) for width in (pieces.bottom_width, pieces.top_width))
+    owner, bottom, height = owner[first], pieces.bottom[first], pieces.height[first]
+    goes_on = (owner == np.roll(owner, -1)) & (np.abs(np.roll(bottom, -1) - bottom - height) <= 1e-6 * height)
+    carried = np.minimum(above, np.roll(below, -1)) * goes_on
+    return np.bincount(owner, below + np.abs(above - below) + above - 2 * carried, count).astype(float)
+
+
 def _perimeter(shapes: Shapes) -> np.ndarray:
     return shapes.reduce(np.add, np.hypot(shapes.x[shapes.next] - shapes.x, shapes.y[shapes.next] - shapes.y))
 

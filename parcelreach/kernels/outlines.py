@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +15,25 @@ from parcelreach.kernels.shapes import Shapes, concat_geoms
 # A ring is an array of (x, y) rows; segments are an array of (x0, y0, x1, y1) rows.
 Polygon = list[np.ndarray]
 
-# Rounding a crossing to the nearest double can, rarely, make a new one. Tracing again removes it.
-_MAX_TRACES = 4
+# Rounding a crossing to the nearest double can, rarely, make a new one. Trying again nearly always removes it.
+_EXACT_ATTEMPTS = 4
 
 
 def repair(geoms: pa.Array) -> pa.Array:
-    """Whether each shape had an unsound ring, its sound form, and the area of that form."""
+    """Whether each shape had an unsound ring, its sound form, and the area of that form.
+
+    Every result is checked. A shape that stays unsound is snapped to ever coarser grids, beginning in the last digit of
+    its coordinates. That merges the points whose rounding keeps crossing, and can at worst leave nothing.
+    """
     shapes = Shapes(geoms)
     missing, was_repaired = shapes.missing, np.zeros(shapes.count, bool)
-    for _ in range(_MAX_TRACES):
+    for attempt in count():
         unsound = _unsound_rings(shapes)
         broken = np.unique(shapes.ring_shape[unsound])
         if not len(broken):
             break
         was_repaired[broken] = True
-        mended = to_geoms([_mend(shapes, shape, unsound) for shape in broken])
+        mended = to_geoms([_mend(shapes, shape, unsound, attempt) for shape in broken])
         source = np.arange(shapes.count)
         source[broken] = shapes.count + np.arange(len(broken))
         geoms = concat_geoms(geoms, mended).take(source)
@@ -39,15 +43,18 @@ def repair(geoms: pa.Array) -> pa.Array:
 
 def enclosed_polygons(segments: np.ndarray) -> list[Polygon]:
     """Sound polygons for the even-odd interior of closed chains of segments, in any order or direction."""
-    pieces = Counter(_split_at_meetings(segments))
-    border = [piece for piece, copies in pieces.items() if copies % 2]
-    return bounded_polygons(_with_interior_on_left(border))
+    for attempt in count():
+        pieces = Counter(_split_at_meetings(_snapped(segments, attempt)))
+        border = [piece for piece, copies in pieces.items() if copies % 2]
+        segments = np.array(border).reshape(-1, 4)
+        if not len(_meetings(segments, np.zeros(len(segments), np.int64))[0]):
+            break
+    return assign_holes(closed_rings(_with_interior_on_left(border)), shell_sign=1)
 
 
-def bounded_polygons(border: list[tuple]) -> list[Polygon]:
-    """The polygons to the left of closed chains of sides, each given as a pair of points."""
-    loops = [np.array(loop) for loop in _trace(border)]
-    return assign_holes([loop for loop in loops if signed_area(loop) != 0], shell_sign=1)
+def closed_rings(border: list[tuple]) -> list[np.ndarray]:
+    """The rings that closed chains of sides make, each with its land on the left. A side is a pair of points."""
+    return [ring for ring in map(np.array, _trace(border)) if signed_area(ring) != 0]
 
 
 def assign_holes(rings: list[np.ndarray], shell_sign: int) -> list[Polygon]:
@@ -102,19 +109,27 @@ def _unsound_rings(shapes: Shapes) -> np.ndarray:
     return unsound
 
 
-def _mend(shapes: Shapes, shape: int, unsound: np.ndarray) -> list[Polygon]:
+def _mend(shapes: Shapes, shape: int, unsound: np.ndarray, attempt: int) -> list[Polygon]:
     mended = []
     for polygon in range(*shapes.shape_offsets[shape : shape + 2]):
         first, stop = shapes.polygon_offsets[polygon : polygon + 2]
         bounds = pairwise(shapes.ring_offsets[first : stop + 1])
         rings = [np.column_stack([shapes.x[a:b], shapes.y[a:b]]) for a, b in bounds]
         if unsound[first:stop].any():
-            mended += enclosed_polygons(np.concatenate([_segments(ring) for ring in rings]))
+            mended += enclosed_polygons(_snapped(np.concatenate([_segments(ring) for ring in rings]), attempt))
         elif rings:
             mended.append(rings)
     return mended
 
 
+def _snapped(segments: np.ndarray, attempt: int) -> np.ndarray:
+    """From the attempts after the exact ones, each drops one more binary digit of the coordinates."""
+    if attempt < _EXACT_ATTEMPTS:
+        return segments
+    grid = np.ldexp(np.spacing(np.abs(segments).max(initial=0)), attempt - _EXACT_ATTEMPTS)
+    return np.round(segments / grid) * grid
+
+
 def _segments(ring: np.ndarray) -> np.ndarray:
     return np.hstack([ring, np.concatenate([ring[1:], ring[:1]])])
 

@@ -85,19 +85,15 @@ def trapezoids(edges: Edges, ring_group: np.ndarray) -> Trapezoids:
 
 
 def scan(
-    edges: Edges,
-    ring_group: np.ndarray,
-    ring_spacing: np.ndarray,
-    ring_heights: tuple[np.ndarray, np.ndarray] | None = None,
+    edges: Edges, ring_group: np.ndarray, ring_spacing: np.ndarray, ring_lines: tuple[np.ndarray, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Crossings with the lines y = (line + 1/2) * spacing, as (ring, line, x) in sweep order.
 
-    ``ring_heights`` gives the lowest and highest y of interest, which must be equal within a group.
+    ``ring_lines`` gives each ring the first line of interest, and the one after the last.
     """
-    spacing, ends = ring_spacing[edges.ring], np.stack([edges.y0, edges.y1])
-    if ring_heights:
-        ends = np.clip(ends, *(limit[edges.ring] for limit in ring_heights))
-    first, stop = np.ceil(ends / spacing - 0.5).astype(np.int64)
+    spacing = ring_spacing[edges.ring]
+    ends = np.ceil(np.stack([edges.y0, edges.y1]) / spacing - 0.5)
+    first, stop = np.clip(ends, *(limit[edges.ring] for limit in ring_lines)).astype(np.int64)
     edge, line = expand_ranges(first, stop)
     ring, x = edges.ring[edge], edges.x_at(edge, (line + 0.5) * spacing[edge])
     order = np.lexsort((x, line, ring_group[ring]))

@@ -3,8 +3,9 @@
 Merging thousands of outlines would have to happen in one place. Instead every polygon is cut into the spans it
 covers on evenly spaced level lines, and spans are merged line by line, which any number of tasks can share.
 
-Sampling lines errs by at most half their spacing times the boundary's total east-west extent. The spacing is
-chosen from that bound, so that the error stays below ``tolerance`` of the area for shapes of any size.
+Sampling a shape errs by at most half the spacing times the sum of all changes of its width from south to north. The
+spacing is half of what that bound allows for ``tolerance``, which leaves room for the corners that overlaps add. Spikes
+have no width and so no say. Tall shapes are scanned in slabs, so there is no limit on the number of lines.
 """
 
 import numpy as np
@@ -17,7 +18,7 @@ from parcelreach.kernels.shapes import Shapes, concat_geoms
 from parcelreach.kernels.sweep import inside, scan, stretches
 from parcelreach.operators.batches import Expansion, expand_rows
 from parcelreach.operators.box_join import boxed, touching_boxes
-from parcelreach.operators.geometry import with_interior, with_overlap
+from parcelreach.operators.geometry import with_bounding_box, with_interior, with_overlap
 from parcelreach.operators.isochrones import CAMPUS_IDS, TRIP, preferred_provider
 from parcelreach.operators.skew import join_summary, spread
 from parcelreach.settings import TRIAL_PROVIDERS
@@ -26,22 +27,24 @@ from parcelreach.workspace import checkpoint
 _SPANS = "line bigint, west double, east double"
 # Lines are merged in stretches of this many spacings, so that no task gets a line across the whole map.
 _SPACINGS_PER_STRETCH = 4096
-# Keeps a sliver without real area from asking for endlessly many lines.
-_MAX_LINES_PER_PERIMETER = 2**18
+_LINES_PER_SLAB = 2048
+# Lines any closer could not be told apart in the coordinates of a map.
+_RESOLUTION = 2.0**-46
 
 
 def covered_area(isochrones: DataFrame, tolerance: float = 0.008) -> DataFrame:
     """Per mode and duration, the ``campuses`` with a polygon and the ``covered_area`` that at least one holds."""
     distinct = isochrones.groupBy(*TRIP, "geom").agg(F.expr("count(*) AS campuses"))
-    polygons = checkpoint(with_interior(distinct))
-    spacing = _spacing("sum(held_area)", "sum(perimeter)", tolerance, longest="max(perimeter)")
+    polygons = checkpoint(with_bounding_box(with_interior(distinct)))
+    spacing = _spacing("sum(held_area)", "sum(width_change)", tolerance)
     trips = checkpoint(polygons.groupBy(*TRIP).agg(F.expr("sum(campuses) AS campuses"), F.expr(spacing)))
 
     # Neighbouring polygons go to the same batch, where most of their overlap is merged before the shuffle.
     district = [f"floor({axis} / spacing / 256) AS district_{axis}" for axis in "xy"]
-    order = [*TRIP, "district_x", "district_y"]
+    order = [*TRIP, "slab", "district_x", "district_y"]
     solid = join_summary(polygons.where("held_area > 0").drop("campuses"), trips, TRIP)
-    nearby = spread(solid.selectExpr(*TRIP, "spacing", "geom", *district), *order).sortWithinPartitions(*order)
+    slabs = solid.selectExpr(*TRIP, "spacing", "geom", *district, _slabs("ymin", "ymax", "spacing"))
+    nearby = spread(slabs, *order).sortWithinPartitions(*order)
     spans = expand_rows(nearby, _merged_spans, [*TRIP, "spacing"], _SPANS)
 
     reach = f"(spacing * {_SPACINGS_PER_STRETCH})"
@@ -56,11 +59,12 @@ def covered_area(isochrones: DataFrame, tolerance: float = 0.008) -> DataFrame:
 
 def covered_share(zones: DataFrame, key: str, polygons: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """For each zone that has area, the ``area_share`` of it that at least one of the polygons holds."""
-    spacing = _spacing("held_area", "perimeter", tolerance, longest="perimeter")
+    spacing = _spacing("held_area", "width_change", tolerance)
     solid = boxed(with_interior(zones).where("held_area > 0").selectExpr(key, "geom", "held_area", spacing))
     pairs = touching_boxes(solid, [key, "spacing", "geom"], boxed(polygons.select("geom").distinct()), ["geom"])
-    pairs = pairs.selectExpr(f"a.{key}", "a.spacing", "a.geom", "b.geom AS cover")
-    spans = expand_rows(spread(pairs, key, F.hash("cover")), _common_spans, [key, "spacing"], _SPANS)
+    slabs = _slabs("greatest(a.ymin, b.ymin)", "least(a.ymax, b.ymax)", "a.spacing")
+    pairs = pairs.selectExpr(f"a.{key}", "a.spacing", "a.geom", "b.geom AS cover", slabs)
+    spans = expand_rows(spread(pairs, key, "slab", F.hash("cover")), _common_spans, [key, "spacing"], _SPANS)
     shares = solid.rows.join(_union_area(spans, [key], within=[]), key, "left")
     return shares.selectExpr(key, "least(1D, coalesce(area, 0D) / held_area) AS area_share")
 
@@ -77,9 +81,13 @@ def provider_overlap(polygons: DataFrame) -> DataFrame:
     )
 
 
-def _spacing(area: str, perimeter: str, tolerance: float, longest: str) -> str:
-    by_error = f"try_divide({2 * tolerance}D * {area}, {perimeter})"
-    return f"greatest({by_error}, {longest} / {_MAX_LINES_PER_PERIMETER}) AS spacing"
+def _spacing(area: str, width_change: str, tolerance: float) -> str:
+    return f"greatest(try_divide({tolerance}D * {area}, {width_change}), {_RESOLUTION}D) AS spacing"
+
+
+def _slabs(south: str, north: str, spacing: str) -> str:
+    first, last = (f"floor({height} / {spacing} / {_LINES_PER_SLAB})" for height in (south, north))
+    return f"explode(sequence({first}, {last})) AS slab"
 
 
 def _union_area(spans: DataFrame, keys: list[str], within: list[str]) -> DataFrame:
@@ -94,8 +102,7 @@ def _merged_spans(batch: pa.RecordBatch) -> Expansion:
     """The spans that any polygon of a run of rows with the same trip covers."""
     shapes = Shapes(batch["geom"])
     run = np.cumsum(run_starts(*(batch[name].to_numpy(zero_copy_only=False) for name in TRIP)))
-    spacing = batch["spacing"].to_numpy()
-    ring, line, x = scan(shapes.edges(shapes.x, shapes.y), run[shapes.ring_shape], spacing[shapes.ring_shape])
+    ring, line, x = _scan_slabs(batch, shapes, shapes.ring_shape, run[shapes.ring_shape])
     return _as_spans(shapes.ring_shape[ring], line, x, inside(shapes.ring_polygon[ring]))
 
 
@@ -103,12 +110,17 @@ def _common_spans(batch: pa.RecordBatch) -> Expansion:
     """The spans that both the ``geom`` and the ``cover`` of each row hold."""
     shapes = Shapes(concat_geoms(batch["geom"], batch["cover"]))
     row = shapes.ring_shape % batch.num_rows
-    heights = shapes.reduce(np.minimum, shapes.y)[row], shapes.reduce(np.maximum, shapes.y)[row]
-    ring, line, x = scan(shapes.edges(shapes.x, shapes.y), row, batch["spacing"].to_numpy()[row], heights)
+    ring, line, x = _scan_slabs(batch, shapes, row, row)
     polygon, is_zone = shapes.ring_polygon[ring], shapes.ring_shape[ring] < batch.num_rows
     return _as_spans(row[ring], line, x, inside(polygon, is_zone) & inside(polygon, ~is_zone))
 
 
+def _scan_slabs(batch: pa.RecordBatch, shapes: Shapes, ring_row: np.ndarray, ring_group: np.ndarray) -> tuple:
+    first, spacing = batch["slab"].to_numpy()[ring_row] * _LINES_PER_SLAB, batch["spacing"].to_numpy()[ring_row]
+    return scan(shapes.edges(shapes.x, shapes.y), ring_group, spacing, (first, first + _LINES_PER_SLAB))
+
+
 def _as_spans(row: np.ndarray, line: np.ndarray, x: np.ndarray, covered: np.ndarray) -> Expansion:
     start, end = stretches(covered)
+    start, end = start[x[start] < x[end]], end[x[start] < x[end]]
     return row[start], {"line": pa.array(line[start]), "west": pa.array(x[start]), "east": pa.array(x[end])}

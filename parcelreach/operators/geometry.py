@@ -30,11 +30,12 @@ def with_measures(shapes: DataFrame) -> DataFrame:
 
 
 def with_interior(shapes: DataFrame) -> DataFrame:
-    """Adds ``held_area``, ``perimeter`` and a point ``x``, ``y`` that is never in a hole or on the border.
+    """Adds ``held_area``, ``width_change`` and a point ``x``, ``y`` that is never in a hole or on the border.
 
     ``held_area`` counts every point of the shape once. Where it is 0 the point is the first vertex.
+    ``width_change`` sums how the shape widens and narrows from south to north.
     """
-    fields = "held_area double, perimeter double, x double, y double"
+    fields = "held_area double, width_change double, x double, y double"
     return shapes.select("*", _kernel_columns(interior, fields, "geom"))
 
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.functions.geo import outline_key
+from parcelreach.functions.geo import has_geom, outline_key
 from parcelreach.functions.geojson import to_feature
 from parcelreach.kernels.arrays import offsets_of
-from parcelreach.kernels.outlines import bounded_polygons, to_geoms
+from parcelreach.kernels.outlines import assign_holes, closed_rings, to_geoms
 from parcelreach.kernels.shapes import Shapes
 from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
 from parcelreach.operators.components import with_component
@@ -21,12 +21,12 @@ from parcelreach.schemas import GEOM
 from parcelreach.workspace import checkpoint
 
 CELLS_PER_DEGREE = 64
-PARCELS_PER_PIECE = 2000
 FEATURES_PER_PAGE = 5000
 
 # Each side of an overview tile has 2 ** 4 bins.
 _BIN_BITS = 4
-_MAX_TILES_ACROSS = 16
+# Degrees by which a row of tiles is widened, beyond any rounding of its latitudes.
+_HAIR = 1e-11
 # The latitude at which the square Web Mercator map ends.
 _MAP_EDGE = 85.0511287798066
 _SIDE = ["x0", "y0", "x1", "y1"]
@@ -55,14 +55,13 @@ def in_window(stored: DataFrame, xmin: float, ymin: float, xmax: float, ymax: fl
     return stored.where(across & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
 
 
-def dissolve(shapes: DataFrame, parcels_per_piece: int = PARCELS_PER_PIECE) -> DataFrame:
+def dissolve(shapes: DataFrame) -> DataFrame:
     """Merges shapes of one ``use_class`` that share a side into districts, and traces their outlines.
 
     With every ring turned to keep its land on the left, a shared side occurs once in each direction and cancels in
-    an aggregation. Only the sides that are left get to be traced. A district of more than ``parcels_per_piece``
-    outlines comes in several pieces of consecutive ``shape_id``, so that no task has to trace a whole city.
+    an aggregation, however large the district. The sides that are left form chains, each of which is traced by itself.
 
-    Returns ``district_id`` (its lowest ``shape_id``), ``piece``, ``use_class``, ``parcels``, ``area`` and ``geom``.
+    Returns ``district_id`` (its lowest ``shape_id``), ``use_class``, ``parcels``, ``area`` and ``geom``.
     Identical outlines count as several parcels but add their area once.
     """
     summary = "min(shape_id) AS lot", "count(*) AS parcels", "any_value(geom) AS geom"
@@ -74,40 +73,64 @@ def dissolve(shapes: DataFrame, parcels_per_piece: int = PARCELS_PER_PIECE) -> D
     )
     sides = checkpoint(sides)
 
-    shared = sides.groupBy("use_class", *_SIDE).agg(F.expr("min(lot) AS lowest"), F.expr("count(*) AS lots"))
+    tallies = "min(lot) AS lowest", "count(*) AS lots", "sum(way) AS net"
+    shared = checkpoint(sides.groupBy("use_class", *_SIDE).agg(*map(F.expr, tallies)))
     links = join_summary(sides, shared.where("lots > 1"), ["use_class", *_SIDE]).select("lot", "lowest")
     districts = checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id"))
-    pieces = checkpoint(_in_pieces(districts, parcels_per_piece))
 
-    key = ["district_id", "piece"]
-    borders = (
-        spread(sides.join(pieces.select("lot", *key), "lot"), *key)
-        .groupBy(*key, *_SIDE)
-        .agg(F.expr("sum(way) AS way"))
-        .where("way != 0")
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(x0, y0, x1, y1, way))) AS sides"))
-        .select(*key, apply_kernel(_trace_borders, GEOM, "sides").alias("geom"))
+    # Ends whose hashes collide merely share a chain.
+    ends = (f"xxhash64(district_id, x{end}, y{end}) AS end{end}" for end in "01")
+    borders = shared.where("net != 0").join(districts.selectExpr("lot AS lowest", "district_id"), "lowest")
+    borders = checkpoint(borders.selectExpr("district_id", *_SIDE, "net", *ends))
+    chained = with_component(borders, "end0", borders.select("end0", "end1"), "chain")
+    outlines = (
+        spread(chained, "chain")
+        .groupBy("chain", "district_id")
+        .agg(F.expr("sort_array(collect_list(struct(x0, y0, x1, y1, net))) AS sides"))
+        .select("district_id", apply_kernel(_trace_chains, GEOM, "sides").alias("rings"))
+        .groupBy("district_id")
+        .agg(F.expr("sort_array(flatten(collect_list(rings))) AS rings"))
+        .select("district_id", apply_kernel(_nest_rings, GEOM, "rings").alias("geom"))
     )
-    totals = pieces.groupBy(*key, "use_class").agg(F.expr("sum(parcels) AS parcels"), F.expr("sum(area) AS area"))
-    return totals.join(borders, key, "left")
+    totals = F.expr("sum(parcels) AS parcels"), F.expr("sum(area) AS area")
+    return districts.groupBy("district_id", "use_class").agg(*totals).join(outlines, "district_id", "left")
+
+
+def with_outline_fault(parcels: DataFrame) -> DataFrame:
+    """Adds the ``fault`` that keeps an outline off a map, or null. Such outlines come from corrupt coordinates."""
+    off_globe = "exists(flatten(flatten(geom)), v -> abs(v.x) > 180 OR abs(v.y) > 90)"
+    steps = "transform(ring, (v, i) -> abs(v.x - ring[(i + 1) % size(ring)].x))"
+    wraps = f"exists(flatten(geom), ring -> array_max({steps}) >= 180)"
+    fault = f"""CASE WHEN {off_globe} THEN 'a vertex is off the globe'
+        WHEN {wraps} THEN 'a side goes the long way around the globe' END"""
+    return parcels.withColumn("fault", F.when(~has_geom(), "the outline is missing").otherwise(F.expr(fault)))
 
 
 def tile_features(parcels: DataFrame, outline_zooms: Sequence[int], overview_zooms: Sequence[int]) -> DataFrame:
     """The GeoJSON ``feature`` rows of each Web Mercator tile, with the ``parcels`` and ``max_campuses`` behind them.
 
     ``parcels`` has ``shape_id``, its centre, ``geom`` and one count of campuses per column of the struct ``reach``.
-    At an outline zoom a parcel appears in every tile that its box touches. At an overview zoom, where a parcel
-    would be smaller than a pixel, each occupied bin of a tile is one square with its parcels' mean counts.
+    At an outline zoom a parcel appears in every tile that it touches, unless its outline has a fault. At an overview
+    zoom, where a parcel would be smaller than a pixel, each occupied bin of a tile is one square with its parcels'
+    mean counts.
     """
     counts = parcels.schema["reach"].dataType.names
     most = f"greatest({', '.join(f'reach.{name}' for name in counts)}, 0)"
-    outlines = (
-        with_bounding_box(parcels)
+    in_rows = (
+        with_bounding_box(with_outline_fault(parcels).where("fault IS NULL"))
         .withColumn("feature", to_feature("geom", F.expr("to_json(struct(shape_id, reach.*))")))
         .withColumn("zoom", F.explode(F.lit(list(outline_zooms))))
-        .selectExpr("*", f"inline({_tiles_of_outline()})")
-        .selectExpr(*_TILE, "shape_id AS position", "feature", "1L AS parcels", f"{most} AS max_campuses")
+        .withColumn("tile_y", F.expr(f"explode(sequence({_row('ymax', 'zoom')}, {_row('ymin', 'zoom')}))"))
+        .selectExpr("zoom", "tile_y", "shape_id", "feature", f"{most} AS max_campuses", "geom")
+    )
+    outlines = expand_rows(in_rows, _touched_columns, in_rows.columns[:-1], "west bigint, east bigint").selectExpr(
+        "zoom",
+        "explode(sequence(west, east)) AS tile_x",
+        "tile_y",
+        "shape_id AS position",
+        "feature",
+        "1L AS parcels",
+        "max_campuses",
     )
 
     depth = f"(zoom + {_BIN_BITS})"
@@ -136,25 +159,47 @@ def tile_features(parcels: DataFrame, outline_zooms: Sequence[int], overview_zoo
 
 
 def with_tile_file(features: DataFrame, features_per_page: int = FEATURES_PER_PAGE) -> DataFrame:
-    """Adds each feature's ``file_name``: zoom/x/y.geojsonl, followed in a crowded tile by y-1.geojsonl and so on."""
+    """Adds each feature's ``file_name``, a page of its tile: zoom/x/y-0.geojsonl, then y-1.geojsonl and so on."""
     paged = with_slice(features, slice_counts(features, _TILE, features_per_page), _TILE)
-    name = "concat_ws('/', zoom, tile_x, concat_ws('-', tile_y, nullif(slice, 0))) || '.geojsonl' AS file_name"
+    name = "format_string('%d/%d/%d-%d.geojsonl', zoom, tile_x, tile_y, slice) AS file_name"
     return paged.selectExpr(*features.columns, name)
 
 
-def _tiles_of_outline() -> str:
-    """SQL for the tiles that show a parcel.
+def page_manifests(pages: DataFrame) -> DataFrame:
+    """The lines of zoom/x/pages.jsonl, one per tile of that column: its ``y``, its ``features`` and its ``pages``."""
+    entry = "to_json(struct(tile_y AS y, sum(features) AS features, sort_array(collect_list(file_name)) AS pages))"
+    tiles = pages.groupBy(*_TILE).agg(F.expr(f"{entry} AS line"))
+    return tiles.selectExpr("concat_ws('/', zoom, tile_x, 'pages.jsonl') AS file_name", "tile_y AS position", "line")
 
-    A box many tiles wide comes from a corrupt vertex and could cover the world. Such an outline is shown where its
-    vertices and its centre are.
-    """
-    west, east = _column("xmin", "zoom"), _column("xmax", "zoom")
-    north, south = _row("ymax", "zoom"), _row("ymin", "zoom")
-    under_box = f"""flatten(transform(sequence({west}, {east}),
-        i -> transform(sequence({north}, {south}), j -> struct(i AS tile_x, j AS tile_y))))"""
-    at_vertices = f"""array_distinct(transform(array_append(flatten(flatten(geom)), struct(x, y)),
-        v -> struct({_column("v.x", "zoom")} AS tile_x, {_row("v.y", "zoom")} AS tile_y)))"""
-    return f"if(greatest({east} - {west}, {south} - {north}) < {_MAX_TILES_ACROSS}, {under_box}, {at_vertices})"
+
+def _touched_columns(batch: pa.RecordBatch) -> Expansion:
+    """The ranges of tiles that each outline touches in its row: along its sides, and across its inside."""
+    shapes = Shapes(batch["geom"])
+    tiles, row = 2 ** batch["zoom"].to_numpy().astype(np.int64), batch["tile_y"].to_numpy()
+    north, south = (np.degrees(np.arctan(np.sinh(np.pi * (1 - 2 * edge / tiles)))) for edge in (row, row + 1))
+    north, south = np.where(row == 0, 90, north + _HAIR), np.where(row == tiles - 1, -90, south - _HAIR)
+    edges = shapes.edges(shapes.x, shapes.y)
+    shape = shapes.ring_shape[edges.ring]
+
+    side = np.flatnonzero((edges.y0 <= north[shape]) & (edges.y1 >= south[shape]))
+    ends, rising = np.stack([edges.x0[side], edges.x1[side]]), edges.y0[side] < edges.y1[side]
+    for end, y in zip(ends, (np.maximum(edges.y0, south[shape]), np.minimum(edges.y1, north[shape]))):
+        end[rising] = edges.x_at(side[rising], y[side[rising]])
+    middle = (north + south)[shape] / 2
+    crossing = np.flatnonzero((edges.y0 <= middle) & (middle < edges.y1))
+    x = edges.x_at(crossing, middle[crossing])
+    order = np.lexsort((x, shapes.ring_polygon[edges.ring[crossing]]))
+
+    owner = np.concatenate([shape[side], shape[crossing[order[::2]]]])
+    ranges = np.hstack([np.sort(ends, axis=0), x[order].reshape(-1, 2).T])
+    # Each outline's columns get a range of numbers to themselves, so that one running maximum merges them all.
+    base = owner * 2 * tiles.max()
+    west, east = base + np.clip(np.floor((ranges + 180) / 360 * tiles[owner]), 0, tiles[owner] - 1).astype(np.int64)
+    order = np.argsort(west)
+    west, east, base = west[order], np.maximum.accumulate(east[order]), base[order]
+    opens = west > np.append(-1, east[:-1])[: len(west)]
+    columns = {"west": (west - base)[opens], "east": (east - base)[np.roll(opens, -1)]}
+    return owner[order][opens], {name: pa.array(values) for name, values in columns.items()}
 
 
 def _column(x: str, zoom: str) -> str:
@@ -169,15 +214,6 @@ def _on_map(fraction: str, zoom: str) -> str:
     return f"least(greatest(floor({fraction} * pow(2, {zoom})), 0), shiftleft(1L, {zoom}) - 1)"
 
 
-def _in_pieces(districts: DataFrame, size: int) -> DataFrame:
-    """Numbers each lot's ``piece`` by counting runs of ids, so that a large district is never sorted in one task."""
-    keyed = districts.selectExpr("*", f"lot DIV {max(size // 4, 1)} AS run")
-    before = "sum(count) OVER (PARTITION BY district_id ORDER BY run) - count"
-    runs = keyed.groupBy("district_id", "run").count()
-    numbered = runs.selectExpr("district_id", "run", f"int(({before}) DIV {size}) AS piece")
-    return join_summary(keyed, numbered, ["district_id", "run"]).drop("run")
-
-
 def _directed_sides(batch: pa.RecordBatch) -> Expansion:
     """Each side of sound rings from its lower to its higher end, with ``way`` 1 if the land is then on its left."""
     shapes = Shapes(batch["geom"])
@@ -192,11 +228,25 @@ def _directed_sides(batch: pa.RecordBatch) -> Expansion:
     return shapes.vertex_shape[start], {name: pa.array(column) for name, column in zip([*_SIDE, "way"], values)}
 
 
-def _trace_borders(side_lists: pa.Array) -> pa.Array:
+def _trace_chains(side_lists: pa.Array) -> pa.Array:
+    """Each chain's rings, as polygons of one ring, without the vertices at which they run straight on."""
     sides = list(zip(*(field.to_pylist() for field in side_lists.flatten().flatten())))
     bounds = offsets_of(side_lists.value_lengths().to_numpy()).tolist()
     borders = (
         [((x0, y0), (x1, y1))[:: 1 if way > 0 else -1] for x0, y0, x1, y1, way in sides[a:b] for _ in range(abs(way))]
         for a, b in pairwise(bounds)
     )
-    return to_geoms([bounded_polygons(border) for border in borders])
+    return to_geoms([[[_corners(ring)] for ring in closed_rings(border)] for border in borders])
+
+
+def _corners(ring: np.ndarray) -> np.ndarray:
+    ahead = np.diff(ring, axis=0)
+    behind = np.roll(ahead, 1, axis=0)
+    turns = ring[:-1][ahead[:, 0] * behind[:, 1] != ahead[:, 1] * behind[:, 0]]
+    return np.concatenate([turns, turns[:1]])
+
+
+def _nest_rings(geoms: pa.Array) -> pa.Array:
+    shapes = Shapes(geoms)
+    rings = np.split(np.column_stack([shapes.x, shapes.y]), shapes.ring_offsets[1:-1])
+    return to_geoms([assign_holes(rings[a:b], shell_sign=1) for a, b in pairwise(shapes.shape_offsets.tolist())])

@@ -1,5 +1,7 @@
 """The geometry kernels on arbitrary rings. A tiny grid makes them touch, overlap and cross in every way."""
 
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -70,6 +72,17 @@ def test_points_outside(geom, points):
     assert result == {"points": len(set(points)), "outside": (~plane.holds(geom, *zip(*set(points)))).sum()}
 
 
+@pytest.mark.parametrize("sides", [5, 9, 14, 23])
+def test_crossings_too_close_to_round_apart_still_end_sound(sides):
+    # Many sides through almost one point, at coordinates that doubles can't hold exactly.
+    turns = [math.pi * i / sides + 0.1 for i in range(sides)]
+    ends = [(math.cos(turn + way * math.pi), math.sin(turn + way * math.pi)) for turn in turns for way in (0, 1)]
+    star = [[[(-90.1 + x / 1000, 22.3 + y / 1000) for x, y in ends]]]
+    _, area, geom = plain(repair(column(star))[0].as_py())
+    assert all(map(plane.is_sound, plane.rings_of(geom))) and area == pytest.approx(plane.held_area(star), rel=1e-7)
+    assert not repair(column(geom))[0]["was_repaired"].as_py()
+
+
 def test_a_bow_tie_becomes_two_polygons():
     result = repair(column([[[(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]]]))[0].as_py()
     assert result["area"] == 2 and [len(rings) for rings in result["geom"]] == [1, 1]

@@ -75,6 +75,14 @@ def test_anomalies_are_judged_within_their_county(spark):
     assert_same(flagged, [(120, "size"), (121, "aspect"), (122, "size")])
 
 
+def test_one_more_peer_never_makes_the_yardstick_jump(spark):
+    sizes = [("town", 1)] * 600 + [(f"farms{n}", 20) for n in range(20, 40) for _ in range(n)]
+    rows = [(i, src, None, "A1", [[plane.box(0, 0, w * 2e-4, w * 2e-4)]]) for i, (src, w) in enumerate(sizes)]
+    farms = anomaly_scores(frame(spark, "parcel_shapes", rows)).where("src != 'town'")
+    peers, scores = zip(*sorted(farms.select("peers", "score").distinct().collect()))
+    assert peers == tuple(range(20, 40)) and np.abs(np.diff(scores)).max() < 0.1
+
+
 def test_every_tract_gets_an_income(run, truth):
     rows = run(models.income_imputation).collect()
     expected = [
