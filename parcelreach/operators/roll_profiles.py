@@ -1,6 +1,6 @@
 """Working out the layout of an undocumented tax roll from the account numbers on the county's shapes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.accounts import LAYER_CODES, account_number, use_code
@@ -17,10 +17,10 @@ CODE_PATTERN = "[A-Za-z][0-9][A-Za-z]?"
 _FILE = ("src", "file_name")
 
 
-def known_ids(shapes: DataFrame) -> DataFrame:
-    """Each county's distinct ``account`` numbers that are long enough to be told from chance."""
+def known_ids(shapes: DataFrame, min_digits: int = MIN_ID_DIGITS) -> DataFrame:
+    """Each county's distinct ``account`` numbers of at least so many digits."""
     accounts = shapes.select("src", account_number("raw_id").alias("account"))
-    return accounts.where(f"length(account) >= {MIN_ID_DIGITS}").distinct()
+    return accounts.where(f"length(account) >= {min_digits}").distinct()
 
 
 def id_end_offsets(lines: DataFrame, ids: DataFrame, marker: str) -> DataFrame:
@@ -48,7 +48,7 @@ def id_end_offsets(lines: DataFrame, ids: DataFrame, marker: str) -> DataFrame:
 def infer_layouts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Proposes the settings of each roll file from its text alone.
 
-    ``format`` is 'report', 'tab', 'csv' or 'fixed'. The id is wherever the county's known ids occur on most lines,
+    ``format`` is 'report', 'tab', 'csv' or 'fixed'. The id is wherever most of the county's known ids occur,
     and the code wherever most lines look like one. Delimited files get the number of ``fields`` and the places
     ``id_field`` and ``code_field``, from 0, and CSV files also the header names ``id_column`` and ``code_column``.
     Fixed-width files get spans of characters, from 0 with the end excluded. ``id_share`` and ``code_share`` are
@@ -60,14 +60,14 @@ def infer_layouts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     fields, fixed = checkpoint(_delimited_cells(rows)), rows.where("format = 'fixed'")
 
     numbers = fields.union(_number_cells(fixed)).withColumn("account", account_number("token"))
-    accounts = numbers.join(ids, ["src", "account"], "left_semi").withColumn("is_typical", F.lit(True))
+    accounts = numbers.join(ids, ["src", "account"], "left_semi")
     words = fields.union(_tokens(fixed, CODE_PATTERN, *_FILE).selectExpr("*", "start + length(token)"))
-    # Other fields may look like codes too, but only the real one is mostly homes.
     codes = words.where(use_code("token").rlike(rf"^{CODE_PATTERN}\z"))
-    codes = codes.withColumn("is_typical", use_code("token").rlike(LAYER_CODES))
     proposed = files
-    for name, evidence in (("id", accounts), ("code", codes)):
-        proposed = proposed.join(_likeliest_place(evidence).toDF("file_name", name), "file_name", "left")
+    # A count of rooms equals a short id too, but only a few different ones. And only the real codes are mostly homes.
+    supports = F.expr("count(DISTINCT account)"), F.count_if(use_code("token").rlike(LAYER_CODES))
+    for name, evidence, support in zip(("id", "code"), (accounts, codes), supports):
+        proposed = proposed.join(_likeliest_place(evidence, support).toDF("file_name", name), "file_name", "left")
     return proposed.selectExpr(
         "src",
         "file_name",
@@ -136,9 +136,9 @@ def _delimited_cells(lines: DataFrame) -> DataFrame:
 
 
 def _number_cells(lines: DataFrame) -> DataFrame:
-    """The heads and tails of each number in fixed-width lines, where an id may run into the field beside it."""
-    numbers = _tokens(lines, f"[0-9][0-9.-]{{{MIN_ID_DIGITS - 2},}}[0-9]", *_FILE)
-    cuts = numbers.selectExpr("*", f"explode(sequence({MIN_ID_DIGITS}, length(token))) AS size")
+    """Each number in fixed-width lines, and its longer heads and tails: an id may run into the field beside it."""
+    numbers = _tokens(lines, "[0-9](?:[0-9.-]*[0-9])?", *_FILE)
+    cuts = numbers.selectExpr("*", f"explode(sequence(least({MIN_ID_DIGITS}, length(token)), length(token))) AS size")
     head = "struct(left(token, size) AS token, start, start + size AS end)"
     tail = "struct(right(token, size) AS token, start + length(token) - size AS start, start + length(token) AS end)"
     # A tail that differs from a longer one only by leading zeros would count the same id again.
@@ -146,9 +146,9 @@ def _number_cells(lines: DataFrame) -> DataFrame:
     return cuts.selectExpr(*_FILE, f"inline(if({is_new}, array({head}, {tail}), array({head})))")
 
 
-def _likeliest_place(cells: DataFrame) -> DataFrame:
+def _likeliest_place(cells: DataFrame, support: Column) -> DataFrame:
     """Per file, the span of the cells that most often start, or end, at one place: a field is aligned either way."""
-    summary = "count_if(is_typical) AS typical", "count(*) AS hits", "min(start) AS start", "max(end) AS end"
+    summary = "count(*) AS hits", "min(start) AS start", "max(end) AS end"
     aligned = cells.selectExpr("*", "explode(array(start, -end)) AS edge")
-    places = aligned.groupBy("file_name", "edge").agg(*map(F.expr, summary))
+    places = aligned.groupBy("file_name", "edge").agg(support.alias("typical"), *map(F.expr, summary))
     return places.groupBy("file_name").agg(F.expr("max_by(struct(hits, start, end), struct(typical, hits, edge))"))

@@ -4,8 +4,6 @@ Every parser takes roll lines, picks those of its layouts, skips what is malform
 ``src``, ``file_name``, ``line_no``, ``tax_id``, ``use_code`` and ``units``.
 """
 
-from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.accounts import is_residential, parse_units, roll_tax_id, use_code
 from parcelreach.functions.evaluation import columns_once, fields_once
+from parcelreach.workspace import snapshot
 
 
 class TabLayout(NamedTuple):
@@ -31,6 +30,16 @@ class FixedLayout(NamedTuple):
     code_span: tuple[int, int]
 
 
+class _Cut(NamedTuple):
+    """SQL that splits a line into ``fields``, takes its three cells, and says whether it is a record."""
+
+    fields: str
+    id_cell: str
+    code_cell: str
+    units_cell: str
+    valid: str
+
+
 # The formats in which counties deliver their rolls.
 TAB_LAYOUTS = {"tab37": TabLayout(fields=37, units_at=32), "tab31": TabLayout(fields=31)}
 FIXED_LAYOUTS = {"wide": FixedLayout((546, 596), (2741, 2751)), "narrow": FixedLayout((0, 12), (63, 65))}
@@ -43,6 +52,13 @@ _LINE = ("src", "file_name", "line_no")
 # The comma before a field, and the field with any quotes. The quantifiers never backtrack.
 _QUOTED_FIELDS = """regexp_extract_all(',' || line_text, r',((?:"[^"]*+")*+[^,]*+)', 1)"""
 _UNQUOTED = r"""if(startswith({0}, '"'), replace(regexp_replace({0}, r'^"|"\z', ''), '""', '"'), {0})"""
+_CSV_CUT = _Cut(
+    _QUOTED_FIELDS,
+    _UNQUOTED.format("get(fields, id_at)"),
+    _UNQUOTED.format("get(fields, code_at)"),
+    "NULL",
+    valid="line_no != 1 AND line_text != '' AND id_at < size(fields) AND code_at < size(fields)",
+)
 
 # SQL over ``line_text``: the fields of a CSV line, and whether a line opens an account in a printed report.
 CSV_FIELDS = f"transform({_QUOTED_FIELDS}, field -> {_UNQUOTED.format('field')})"
@@ -51,17 +67,17 @@ IS_REPORT_HEADER = " AND ".join(f"contains(line_text, '{marker}')" for marker in
 
 def tab_records(lines: DataFrame, layouts: dict[str, TabLayout] = TAB_LAYOUTS) -> DataFrame:
     """One record per line that has exactly its layout's number of fields."""
-    return _normalize(_tab_cells(lines, layouts))
+    return _normalize(_line_cells(lines, {name: _tab_cut(layout) for name, layout in layouts.items()}))
 
 
 def fixed_records(lines: DataFrame, layouts: dict[str, FixedLayout] = FIXED_LAYOUTS) -> DataFrame:
     """One record per fixed-width line that has a use code."""
-    return _normalize(_fixed_cells(lines, layouts))
+    return _normalize(_line_cells(lines, {name: _fixed_cut(layout) for name, layout in layouts.items()}))
 
 
 def csv_records(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """One record per CSV line that reaches the id and code columns named in its county's settings."""
-    return _normalize(_csv_cells(lines, sources))
+    return _normalize(_line_cells(_with_csv_places(lines, sources), {"csv": _CSV_CUT}))
 
 
 def report_records(lines: DataFrame, sources: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -70,14 +86,14 @@ def report_records(lines: DataFrame, sources: DataFrame, lines_per_block: int =
 
 
 def roll_records(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """The records of all layouts, residential or not."""
-    cells = (
-        _tab_cells(lines, TAB_LAYOUTS),
-        _fixed_cells(lines, FIXED_LAYOUTS),
-        _csv_cells(lines, sources),
-        _report_cells(lines, sources, LINES_PER_BLOCK),
-    )
-    return _normalize(reduce(DataFrame.unionByName, cells))
+    """The records of all layouts, residential or not.
+
+    The lines are scanned three times: for the CSV headers, for the printed reports, and for all other layouts.
+    """
+    cuts = {name: _tab_cut(layout) for name, layout in TAB_LAYOUTS.items()} | {"csv": _CSV_CUT}
+    cuts |= {name: _fixed_cut(layout) for name, layout in FIXED_LAYOUTS.items()}
+    single_lines = _line_cells(_with_csv_places(lines, sources), cuts)
+    return _normalize(single_lines.unionByName(_report_cells(lines, sources, LINES_PER_BLOCK)))
 
 
 def filter_residential(records: DataFrame, sources: DataFrame) -> DataFrame:
@@ -99,57 +115,36 @@ def _cells(lines: DataFrame, id_cell: str, code_cell: str, units_cell: str = "NU
     return lines.select(*_LINE, fields_once(F.expr(f"struct({cells})"))).where("valid").drop("valid")
 
 
-def _by_layout(layouts: dict[str, tuple], sql_for: Callable[[tuple], str]) -> str:
-    """SQL that picks the expression for each line's own layout, so that one scan serves several."""
-    cases = " ".join(f"WHEN '{name}' THEN {sql_for(layout)}" for name, layout in layouts.items())
-    return f"CASE layout {cases} END"
+def _line_cells(lines: DataFrame, cuts: dict[str, _Cut]) -> DataFrame:
+    """Cuts each line by the expressions for its own layout, so that one scan serves all."""
 
+    def by_layout(expressions: tuple[str, ...]) -> str:
+        return f"CASE layout {' '.join(f'WHEN {name!r} THEN {sql}' for name, sql in zip(cuts, expressions))} END"
 
-def _tab_cells(lines: DataFrame, layouts: dict[str, TabLayout]) -> DataFrame:
-    def field(place: int | None) -> str:
-        return "NULL" if place is None else f"get(fields, {place})"
+    fields, *cells = map(by_layout, zip(*cuts.values()))
+    return _cells(lines.where(F.col("layout").isin(*cuts)).selectExpr("*", f"{fields} AS fields"), *cells)
 
-    return _cells(
-        lines.where(F.col("layout").isin(*layouts)).withColumn("fields", F.split("line_text", "\t")),
-        id_cell=_by_layout(layouts, lambda layout: field(layout.id_at)),
-        code_cell=_by_layout(layouts, lambda layout: field(layout.code_at)),
-        units_cell=_by_layout(layouts, lambda layout: field(layout.units_at)),
-        valid=_by_layout(layouts, lambda layout: f"size(fields) = {layout.fields}"),
-    )
 
+def _tab_cut(layout: TabLayout) -> _Cut:
+    cells = ("NULL" if at is None else f"get(fields, {at})" for at in (layout.id_at, layout.code_at, layout.units_at))
+    return _Cut(r"split(line_text, '\t')", *cells, valid=f"size(fields) = {layout.fields}")
 
-def _fixed_cells(lines: DataFrame, layouts: dict[str, FixedLayout]) -> DataFrame:
-    def span(start: int, end: int) -> str:
-        return f"substring(line_text, {start + 1}, {end - start})"
 
-    cells = _cells(
-        lines.where(F.col("layout").isin(*layouts)),
-        id_cell=_by_layout(layouts, lambda layout: span(*layout.id_span)),
-        code_cell=_by_layout(layouts, lambda layout: span(*layout.code_span)),
-    )
-    return cells.where(use_code("code_cell").isNotNull())
+def _fixed_cut(layout: FixedLayout) -> _Cut:
+    id_cell, code_cell = (f"substring(line_text, {start + 1}, {end - start})" for start, end in layout)
+    return _Cut("NULL", id_cell, code_cell, "NULL", valid=rf"{code_cell} RLIKE r'\P{{IsWhite_Space}}'")
+
 
+def _with_csv_places(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds to the lines of a CSV file where its header has the id and the code."""
 
-def _csv_cells(lines: DataFrame, sources: DataFrame) -> DataFrame:
     def last_place(name: str) -> str:
-        return f"int(size(names) - nullif(array_position(reverse(names), {name}), 0))"
+        return f"int(size(names) - nullif(array_position(reverse(names), roll_{name}_column), 0)) AS {name}_at"
 
-    csv = lines.where("layout = 'csv'")
-    places = (
-        csv.where("line_no = 1")
-        .selectExpr("src", "file_name", f"{CSV_FIELDS} AS names")
-        .join(sources, "src")
-        .selectExpr(
-            "file_name", f"{last_place('roll_id_column')} AS id_at", f"{last_place('roll_code_column')} AS code_at"
-        )
-    )
-    rows = csv.where("line_no != 1 AND line_text != ''").join(places, "file_name")
-    return _cells(
-        rows.selectExpr("*", f"{_QUOTED_FIELDS} AS fields"),
-        _UNQUOTED.format("get(fields, id_at)"),
-        _UNQUOTED.format("get(fields, code_at)"),
-        valid="id_at < size(fields) AND code_at < size(fields)",
-    )
+    headers = lines.where("layout = 'csv' AND line_no = 1").selectExpr("src", "file_name", f"{CSV_FIELDS} AS names")
+    places = headers.join(sources, "src").selectExpr("src", "file_name", last_place("id"), last_place("code"))
+    # Stored, the places have a known size, by which Spark can tell that the lines needn't be shuffled to them.
+    return lines.join(snapshot(places), ["src", "file_name"], "left")
 
 
 def _report_cells(lines: DataFrame, sources: DataFrame, lines_per_block: int) -> DataFrame:
@@ -179,14 +174,14 @@ def _report_cells(lines: DataFrame, sources: DataFrame, lines_per_block: int) ->
     pieces = (
         marked.selectExpr(
             "*",
-            "max(header) OVER (PARTITION BY file_name, block ORDER BY line_no) AS record",
-            "max(header) OVER (PARTITION BY file_name, block) AS last_record",
+            "max(header) OVER (PARTITION BY src, file_name, block ORDER BY line_no) AS record",
+            "max(header) OVER (PARTITION BY src, file_name, block) AS last_record",
         )
         .groupBy("src", "file_name", "block", "record", F.expr("if(record < last_record, block, NULL) AS lane"))
         .agg(*summary)
     )
     records = (
-        pieces.selectExpr("*", "max(record) OVER (PARTITION BY file_name, lane ORDER BY block, record) AS line_no")
+        pieces.selectExpr("*", "max(record) OVER (PARTITION BY src, file_name, lane ORDER BY block, record) AS line_no")
         .groupBy(*_LINE, "lane")
         .agg(*summary)
     )

@@ -61,4 +61,4 @@ def field_offset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed settings for every roll file, worked out without looking at its declared layout."""
     study = Study(spark, data_dir)
-    return infer_layouts(study.table("roll_lines"), known_ids(study.table("parcel_shapes")))
+    return infer_layouts(study.table("roll_lines"), known_ids(study.table("parcel_shapes"), min_digits=1))
