@@ -46,35 +46,43 @@ def expand_rows(
     return rows.mapInArrow(run, _schema(rows, keep, added))
 
 
-def unpack_rows(rows: DataFrame, packed: str, unpack: Callable[..., Iterable[dict]], added: str) -> DataFrame:
-    """Replaces a column of whole files by the rows that ``unpack`` yields for each, which are passed on as they come.
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], keep: Sequence[str], added: str
+) -> DataFrame:
+    """Turns each partition's rows, which stand for files or ranges of them, into rows that are passed on as they come.
 
-    A yielded row has some of the columns declared in ``added``.
+    A yielded row has the columns ``keep`` and some of those declared in ``added``.
     """
-    schema = _schema(rows, [name for name in rows.columns if name != packed], added)
+    schema = _schema(rows, keep, added)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, waiting_bytes = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            for part in unpack(row.pop(packed)):
-                size = sum(map(_bulk, part.values()))
-                if waiting and waiting_bytes + size > _OUTPUT_BYTES:
-                    yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
-                    waiting, waiting_bytes = [], 0
-                waiting.append(row | part)
-                waiting_bytes += size
+        for row in convert(row for batch in batches for row in batch.to_pylist()):
+            waiting.append(row)
+            waiting_bytes += sum(len(value) if isinstance(value, bytes | str) else 64 for value in row.values())
+            if waiting_bytes > _OUTPUT_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                waiting, waiting_bytes = [], 0
         if waiting:
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def _bulk(value: object) -> int:
-    """Roughly the bytes that a value takes in a batch."""
-    if isinstance(value, list):
-        return sum(map(_bulk, value))
-    return len(value) if isinstance(value, bytes | str) else 16
+def stream_rows(
+    rows: DataFrame, expand: Callable[[dict], Iterable[dict[str, pa.Array]]], keep: Sequence[str], added: str
+) -> DataFrame:
+    """Like ``expand_rows``, for rows that each stand for so many that ``expand`` yields their columns bit by bit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, row in enumerate(batch.to_pylist()):
+                for columns in map(pa.record_batch, expand(row)):
+                    kept = batch.select(keep).take(np.full(columns.num_rows, place))
+                    yield pa.record_batch([*kept.columns, *columns.columns], [*keep, *columns.column_names])
+
+    return rows.mapInArrow(run, _schema(rows, keep, added))
 
 
 def _schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:

@@ -5,13 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelreach.operators.parcels import ACCOUNT, identify_shapes, residential_parcels
+from parcelreach.operators.parcels import ACCOUNT, every_match, identify_shapes, possible_homes
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.rolls import filter_residential, roll_records
 from parcelreach.operators.skew import join_summary
 from parcelreach.plans.parcels import build_parcel_layer
 from parcelreach.plans.study import Study
-from parcelreach.sources.archives import archived_roll_lines, expand_archives
+from parcelreach.sources.archives import archived_roll_lines, conventional_rolls, expand_archives
 from parcelreach.sources.shapefiles import attribute, decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
@@ -20,13 +20,15 @@ from parcelreach.workspace import checkpoint, in_parallel, snapshot
 # The attributes of a boundary layer, by the column that each becomes.
 BOUNDARY_ATTRIBUTES = {"geoid": "GEOID", "statefp": "STATEFP", "countyfp": "COUNTYFP", "boundary_name": "NAME"}
 
+_NO_LAYER = "no shapefile"
+
 
 class Deliveries:
     """A set of archives, each unzipped once however many of its parts are read."""
 
     def __init__(self, archives: DataFrame):
         self._archives = archives
-        self.members = checkpoint(expand_archives(archives))
+        self.members = expand_archives(archives)
 
     @cached_property
     def layers(self) -> DataFrame:
@@ -44,9 +46,13 @@ class Deliveries:
         cells = attribute(F.col("id_field")).alias("raw_id"), attribute(F.col("use_code_field")).alias("use_code")
         return named.select("archive_name", "fetched_at", "layer", "record_no", "src", *cells, "geom")
 
+    def possible_homes(self, sources: DataFrame) -> DataFrame:
+        """The identified ``parcel_shapes`` that may be homes, stored."""
+        return snapshot(possible_homes(identify_shapes(self.parcel_shapes(sources), sources)))
+
     def roll_lines(self) -> DataFrame:
         """The lines of the tax rolls."""
-        return checkpoint(archived_roll_lines(self.members))
+        return snapshot(archived_roll_lines(conventional_rolls(self.members)))
 
     def boundaries(self) -> DataFrame:
         """For each kind of layer and each code, the outline from its latest delivery."""
@@ -61,15 +67,53 @@ class Deliveries:
         outcomes = self.layers.select("archive_name", "layer", "problem").union(unreadable)
         listed = self._archives.select("archive_name").join(outcomes, "archive_name", "left")
         rejected = listed.where("problem IS NOT NULL OR layer IS NULL")
-        return rejected.selectExpr("archive_name", "layer", "coalesce(problem, 'no shapefile') AS reason").distinct()
+        return rejected.selectExpr("archive_name", "layer", f"coalesce(problem, '{_NO_LAYER}') AS reason").distinct()
+
+
+class Downloads(Deliveries):
+    """Parcel deliveries as counties publish them: a zip with several layers, and the tax roll in a zip of its own.
+
+    ``settings`` has a row per county and roll file: ``src``, the ``layer_name`` to load, in any case, the name of the
+    ``roll_archive``, the ``roll_member`` with its folders, and its ``layout``. The last three are null for a county
+    without a roll. ``roll_archives`` holds the roll zips by ``archive_name``. Whatever isn't named is ignored.
+    """
 
+    def __init__(self, archives: DataFrame, roll_archives: DataFrame, settings: DataFrame):
+        super().__init__(archives.join(settings, "src", "left_semi"))
+        self._settings = settings = snapshot(settings.join(archives, "src", "left_semi"))
+        rolls = settings.selectExpr("src", "roll_archive AS archive_name", "roll_member AS member", "layout")
+        self._rolls = rolls.where("archive_name IS NOT NULL").distinct()
+        named = roll_archives.drop("src").join(self._rolls, "archive_name", "left_semi")
+        self._roll_members = expand_archives(named, flatten=False)
+
+    @cached_property
+    def layers(self) -> DataFrame:
+        """The runs of the named layers."""
+        named = self._settings.selectExpr("src AS county", "lower(layer_name) AS wanted")
+        return super().layers.join(named, F.expr("src = county AND lower(layer) = wanted"), "left_semi")
+
+    def roll_lines(self) -> DataFrame:
+        """The lines of the named roll files."""
+        found = self._roll_members.join(self._rolls, ["archive_name", "member"])
+        return snapshot(archived_roll_lines(found.withColumn("file_name", F.col("member"))))
 
-def archived_inputs(archives: DataFrame, sources: DataFrame) -> dict[str, DataFrame]:
+    def rejections(self) -> DataFrame:
+        """The ``reason`` for every download that is unusable, or lacks the named ``layer`` or roll file."""
+        unreadable = self._roll_members.where("problem IS NOT NULL").select("archive_name", "problem")
+        absent = self._rolls.join(self._roll_members, ["archive_name", "member"], "left_anti")
+        rolls = absent.join(unreadable, "archive_name", "left")
+        rolls = rolls.selectExpr("archive_name", "member", "coalesce(problem, 'the named roll file is absent')")
+        return super().rejections().replace(_NO_LAYER, "the named layer is absent", "reason").union(rolls)
+
+
+def archived_inputs(archives: DataFrame, sources: DataFrame, settings: DataFrame | None = None) -> dict[str, DataFrame]:
     """The inputs ``parcel_shapes``, ``roll_lines`` and ``tract_shapes`` of a study that starts from zips alone.
 
-    Shapes are numbered from the newest delivery to the oldest, so that of two duplicates the newer survives.
+    Shapes are numbered from the newest delivery to the oldest, so that of two duplicates the newer survives. With
+    ``settings``, the parcel zips are taken as ``Downloads``.
     """
-    parcels = Deliveries(_parcel_archives(archives, sources))
+    wanted = _parcel_archives(archives, sources)
+    parcels = Deliveries(wanted) if settings is None else Downloads(wanted, archives, settings)
     tracts = Deliveries(archives.where("layer_kind = 'tract'"))
 
     def numbered_shapes() -> DataFrame:
@@ -108,10 +152,10 @@ def ingest_archives(archives: DataFrame, sources: DataFrame, warehouse: Warehous
 
     def records() -> DataFrame:
         homes = filter_residential(roll_records(deliveries.roll_lines(), sources), sources)
-        return homes.withColumn("archive_name", F.regexp_replace("file_name", r"/[^/]*\z", ""))
+        return snapshot(homes.withColumn("archive_name", F.regexp_replace("file_name", r"/[^/]*\z", "")))
 
-    shapes, homes = in_parallel(warehouse.spark, lambda: deliveries.parcel_shapes(sources), records)
-    parcels = residential_parcels(identify_shapes(shapes, sources), homes, ("archive_name", *ACCOUNT))
+    shapes, homes = in_parallel(warehouse.spark, lambda: deliveries.possible_homes(sources), records)
+    parcels = every_match(shapes, homes, ("archive_name", *ACCOUNT))
     parcels = parcels.select("archive_name", "src", "record_no", "tax_id", "use_code", "units", "geom")
     in_parallel(
         warehouse.spark,
@@ -121,6 +165,25 @@ def ingest_archives(archives: DataFrame, sources: DataFrame, warehouse: Warehous
     return warehouse.read("delivered_parcels")
 
 
+def load_downloads(archives: DataFrame, sources: DataFrame, settings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replaces each active county's ``downloaded_parcels`` by the homes in its ``Downloads``, if it has any zip.
+
+    ``archives`` lists the roll zips too, under any ``layer_kind`` but 'parcel'. Downloads that can't be used go to
+    ``rejected_downloads``, and the others are loaded all the same.
+    """
+    wanted = _parcel_archives(archives, sources).join(settings, "src", "left_semi")
+    downloads = Downloads(wanted, archives, settings)
+    shapes, homes = in_parallel(
+        warehouse.spark,
+        lambda: downloads.possible_homes(sources),
+        lambda: snapshot(filter_residential(roll_records(downloads.roll_lines(), sources), sources)),
+    )
+    warehouse.replace("rejected_downloads", downloads.rejections())
+    columns = "archive_name", "src", "record_no", "tax_id", "use_code", "units", "file_name", "geom"
+    warehouse.upsert("downloaded_parcels", every_match(shapes, homes).select(*columns), ["src"], wanted, "src")
+    return warehouse.read("downloaded_parcels")
+
+
 def store_shapes(parcel_shapes: DataFrame, sources: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replaces the stored ``shapes``, into which later deliveries are merged."""
     shapes = identify_shapes(parcel_shapes, sources, "left").selectExpr(
@@ -163,10 +226,10 @@ def delivered_shapes(archives: DataFrame, sources: DataFrame) -> DataFrame:
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expands and stores every archive, and lists each member's size and MD5. Unreadable archives are set aside."""
     warehouse = Warehouse.scratch(spark)
-    members = Deliveries(_zips(spark, data_dir)).members
+    members = expand_archives(_zips(spark, data_dir), warehouse.path("member_files"))
     warehouse.replace("unreadable_archives", members.where("problem IS NOT NULL").select("archive_name", "problem"))
     stored = warehouse.replace("archive_members", members.where("problem IS NULL").drop("problem"))
-    return stored.selectExpr("archive_name", "member", "bigint(length(content)) AS size_bytes", "md5(content) AS md5")
+    return stored.selectExpr("archive_name", "member", "part.size AS size_bytes", "md5")
 
 
 def shapefile_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,36 @@
-"""Expanding zip deliveries into their member files."""
+"""Expanding zip deliveries into their member files.
 
+Members are streamed in chunks to the cluster's shared folder, many to one file. Rows only say where their bytes lie,
+so any number of tasks can later read ranges of one member.
+"""
+
+import hashlib
 import io
 import lzma
 import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.text import decode_text
-from parcelreach.operators.batches import unpack_rows
+from parcelreach.operators.batches import map_rows
 from parcelreach.operators.skew import spread
+from parcelreach.sources.files import FILE_PART, Folder, TaskStorage
 from parcelreach.sources.raw_files import ROLL_IS_UTF8
+from parcelreach.workspace import scratch_path, snapshot
 
-ROLL_BYTES_PER_RUN = 1 << 20
+CHUNK_BYTES = 1 << 20
+MEMBER_COLUMNS = ("member", "part", "md5", "line_runs", "problem")
 
+_LINE_RUNS = "array<struct<start:bigint,size:bigint,first_line:bigint>>"
 # What the standard library raises for a cut, corrupt, encrypted or endlessly nested zip.
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -31,52 +45,141 @@ _ZIP_ERRORS = (
 )
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """Replaces ``zip_bytes`` by one row per ``member``, with its ``content``.
+class StorageError(Exception):
+    """The storage failed, not the zip, so the task should be tried again."""
+
+
+def expand_archives(
+    archives: DataFrame, folder: str | None = None, flatten: bool = True, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Replaces ``zip_bytes``, or a ``zip_uri``, by one row per ``member``, whose bytes are stored under ``folder``.
 
-    Zips inside zips are expanded and folders are flattened. Of members with one name the most deeply nested
-    wins, then the last. An unreadable archive gives a single row, with a ``problem`` and no member.
+    A row has the stored ``part``, its ``md5``, and ``line_runs``: ranges of whole lines of about ``chunk_bytes``.
+    Zips inside zips are expanded. With ``flatten`` a member's name is without its folders. Of members with one name
+    the most deeply nested wins, then the last. An unreadable archive gives one row, with a ``problem`` and no member.
     """
-    return unpack_rows(archives, "zip_bytes", _members, "member string, content binary, problem string")
+    spark, storage = archives.sparkSession, TaskStorage()
+    root = Folder(spark, folder or scratch_path(spark, "members")).uri
+
+    def source(archive: dict) -> BinaryIO:
+        if "zip_bytes" in archive:
+            return io.BytesIO(archive.pop("zip_bytes"))
+        uri = archive["zip_uri"]
+        return io.BufferedReader(_StoredZip(storage.open(uri)), 1 << 16) if uri and storage.has(uri) else io.BytesIO()
+
+    def expand(rows: Iterator[dict]) -> Iterator[dict]:
+        if (first := next(rows, None)) is None:
+            return
+        with storage.create(uri := f"{root}/{uuid.uuid4().hex}") as stream:
+            pack = _Pack(stream, uri, chunk_bytes)
+            for archive in chain([first], rows):
+                with source(archive) as zipped:
+                    yield from (archive | member for member in _members(zipped, pack, flatten))
+
+    kept = [name for name in archives.columns if name not in ("zip_bytes", "zip_uri")]
+    added = f"member string, part {FILE_PART}, md5 string, line_runs {_LINE_RUNS}, problem string"
+    return snapshot(map_rows(archives, expand, kept, added))
+
+
+def conventional_rolls(members: DataFrame) -> DataFrame:
+    """The members named roll_LAYOUT.txt, with that ``layout`` and the ``file_name`` ARCHIVE/MEMBER."""
+    layout = r"regexp_extract(member, r'^roll_(.+)\.txt\z', 1) AS layout"
+    return members.selectExpr("*", "archive_name || '/' || member AS file_name", layout).where("layout != ''")
+
+
+def archived_roll_lines(rolls: DataFrame) -> DataFrame:
+    """The lines of members that have a ``src``, ``file_name`` and ``layout``. A long roll is read by many tasks."""
+    storage = TaskStorage()
+
+    def read(runs: Iterator[dict]) -> Iterator[dict]:
+        for run in runs:
+            text = storage.read(run["part"], run["start"], run["size"])
+            yield run | {"run": text[:-1].removesuffix(b"\r") if text.endswith(b"\n") else text}
+
+    runs = spread(rolls.selectExpr("src", "file_name", "layout", "part", "inline(line_runs)"), "file_name", "start")
+    texts = map_rows(runs, read, ["src", "file_name", "layout", "first_line"], "run binary")
+    lines = texts.select("*", F.posexplode(F.split(decode_text("run", F.expr(ROLL_IS_UTF8)), r"\r?\n")))
+    return lines.selectExpr("src", "file_name", "layout", "first_line + pos AS line_no", "col AS line_text")
 
 
-def archived_roll_lines(members: DataFrame, bytes_per_run: int = ROLL_BYTES_PER_RUN) -> DataFrame:
-    """The lines of members named roll_LAYOUT.txt. Their ``file_name`` is the archive's name, '/' and their own.
+class _Pack:
+    """A file in the shared folder that a task appends members to."""
 
-    A long roll is cut into runs of whole lines, which are spread over the cluster before they are decoded.
-    """
+    def __init__(self, stream: pa.NativeFile, uri: str, chunk_bytes: int):
+        self._stream, self._uri, self.chunk_bytes = stream, uri, chunk_bytes
 
-    def runs(content: bytes) -> Iterator[dict]:
-        stream, first_line = io.BytesIO(content), 1
-        while run := stream.read(bytes_per_run) + stream.readline():
-            yield {"first_line": first_line, "run": run[:-1].removesuffix(b"\r") if run.endswith(b"\n") else run}
-            first_line += run.count(b"\n")
-
-    rolls = members.selectExpr(
-        "src",
-        "archive_name || '/' || member AS file_name",
-        r"regexp_extract(member, r'^roll_(.+)\.txt\z', 1) AS layout",
-        "content",
-    ).where("layout != ''")
-    dealt = spread(unpack_rows(rolls, "content", runs, "first_line bigint, run binary"), "file_name", "first_line")
-    lines = dealt.select("*", F.posexplode(F.split(decode_text("run", F.expr(ROLL_IS_UTF8)), r"\r?\n")))
-    return lines.selectExpr("src", "file_name", "layout", "first_line + pos AS line_no", "col AS line_text")
+    def add(self, content: BinaryIO) -> dict:
+        offset, digest, runs = self._stream.tell(), hashlib.md5(usedforsecurity=False), []
+        size, run_start, first_line = 0, 0, 1
+        while chunk := content.read(self.chunk_bytes):
+            with _storage_access():
+                self._stream.write(chunk)
+            digest.update(chunk)
+            if lines := chunk.count(b"\n"):
+                run_end = size + chunk.rindex(b"\n") + 1
+                runs.append((run_start, run_end - run_start, first_line))
+                run_start, first_line = run_end, first_line + lines
+            size += len(chunk)
+        if run_start < size:
+            runs.append((run_start, size - run_start, first_line))
+        return {"part": (self._uri, offset, size), "md5": digest.hexdigest(), "line_runs": runs}
+
+
+class _StoredZip(io.RawIOBase):
+    """A zip read in place. Failures of the storage are kept apart from those that a corrupt zip causes."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._at = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (at := offset + (0, self._at, self._size)[whence]) < 0:
+            raise OSError("a position before the start")
+        self._at = at
+        return at
+
+    def readinto(self, buffer: memoryview) -> int:
+        if (size := min(len(buffer), self._size - self._at)) <= 0:
+            return 0
+        with _storage_access():
+            buffer[:size] = self._file.read_at(size, self._at)
+        self._at += size
+        return size
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+@contextmanager
+def _storage_access() -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        raise StorageError(error) from error
 
 
-def _members(data: bytes) -> list[dict]:
+def _members(zipped: BinaryIO, pack: _Pack, flatten: bool) -> list[dict]:
     try:
-        by_depth = sorted(_entries(data, depth=0), key=lambda entry: entry[0])
+        by_depth = sorted(_entries(zipped, pack, depth=0), key=lambda entry: entry[0])
     except _ZIP_ERRORS as error:
         return [{"problem": f"unreadable zip: {error}"}]
-    winners = {name: content for _, name, content in by_depth}
-    return [{"member": name, "content": content} for name, content in winners.items()]
-
-
-def _entries(data: bytes, depth: int) -> Iterator[tuple[int, str, bytes]]:
-    with zipfile.ZipFile(io.BytesIO(data)) as archive:
-        for entry in archive.infolist():
-            name = entry.filename.rpartition("/")[2]
-            if name.lower().endswith(".zip"):
-                yield from _entries(archive.read(entry), depth + 1)
-            elif name:
-                yield depth, name, archive.read(entry)
+    winners = {path.rpartition("/")[2] if flatten else path: stored for _, path, stored in by_depth}
+    return [{"member": name} | stored for name, stored in winners.items()]
+
+
+def _entries(zipped: BinaryIO, pack: _Pack, depth: int) -> Iterator[tuple[int, str, dict]]:
+    with zipfile.ZipFile(zipped) as archive:
+        for entry in (entry for entry in archive.infolist() if entry.filename.rpartition("/")[2]):
+            with archive.open(entry) as content:
+                if entry.filename.lower().endswith(".zip"):
+                    # Seeking in a member inflates it anew, which only a large one is worth.
+                    inner = io.BytesIO(content.read()) if entry.file_size <= pack.chunk_bytes else content
+                    yield from _entries(inner, pack, depth + 1)
+                else:
+                    yield depth, entry.filename, pack.add(content)

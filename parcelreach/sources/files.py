@@ -5,9 +5,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelreach.operators.skew import spread
-from parcelreach.workspace import checkpoint, scratch_path, snapshot
+from parcelreach.workspace import scratch_path, snapshot
+
+LATEST_FILE = "latest.txt"
+# A stretch of a stored file, which rows carry in place of its bytes.
+FILE_PART = "struct<uri:string,offset:bigint,size:bigint>"
+
+# The scheme and any host of a URI.
+_STORE = r"\w+:(?://[^/]*)?"
 
 
 class Folder:
@@ -73,22 +80,70 @@ class Folder:
             raise OSError(f"Could not add {self.uri}/{name}.")
 
     def relative_name(self, file_uri: str) -> Column:
-        """The path below this folder, from a column that holds Spark's ``_metadata.file_path``."""
-        return F.expr(f"substring(url_decode(replace({file_uri}, '+', '%2B')), {len(self.uri) + 2})")
+        """The path below this folder, from a column of URIs such as Spark's ``_metadata.file_path``."""
+        path = f"url_decode(replace(regexp_replace({file_uri}, r'^{_STORE}', ''), '+', '%2B'))"
+        return F.expr(f"substring({path}, {len(re.sub(f'^{_STORE}', '', self.uri)) + 2})")
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
 
+class TaskStorage:
+    """Access to files from within tasks, by the URIs that Spark knows them under."""
+
+    def __init__(self) -> None:
+        self._systems: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+
+    def has(self, uri: str) -> bool:
+        """Whether there is such a file."""
+        files, path = self._resolve(uri)
+        return files.get_file_info(path).is_file
+
+    def open(self, uri: str) -> pa.NativeFile:
+        """A file for reading at any position."""
+        files, path = self._resolve(uri)
+        return files.open_input_file(path)
+
+    def read(self, part: dict, start: int = 0, size: int | None = None) -> bytes:
+        """A range of a ``FILE_PART``, or as much of the range as the part has."""
+        size = max(0, part["size"] - start if size is None else min(size, part["size"] - start))
+        with self.open(part["uri"]) as file:
+            return file.read_at(size, part["offset"] + start) if size else b""
+
+    @contextmanager
+    def create(self, uri: str) -> Iterator[pa.NativeFile]:
+        """Writes under a hidden name and then renames, so no reader sees half a file and a task can be retried."""
+        files, path = self._resolve(uri)
+        files.create_dir(posixpath.dirname(path))
+        with files.open_output_stream(draft := _draft_name(path), compression=None, buffer_size=1 << 16) as stream:
+            yield stream
+        files.move(draft, path)
+
+    def _resolve(self, uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        store, path = re.fullmatch(f"(?s)({_STORE})/(.*)", uri).groups()
+        if store not in self._systems:
+            # Hadoop and Arrow name the same object store differently.
+            self._systems[store] = pyarrow.fs.FileSystem.from_uri(f"{store.replace('s3a:', 's3:')}/")
+        files, top = self._systems[store]
+        return files, posixpath.join(top, path)
+
+
 def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """One row per non-empty file under a folder: ``file_name``, ``modified_at`` and its bytes as ``content``.
+    """One row per file under a folder: ``file_name``, ``modified_at``, ``size`` and its bytes as ``content``.
 
-    Files are opened only if ``content`` is selected.
+    Files are opened only if ``content`` is selected. An empty file has no ``modified_at``.
     """
     root = Folder(spark, folder)
-    files = spark.read.load(root.pattern, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    name = root.relative_name("_metadata.file_path").alias("file_name")
-    return files.select(name, F.col("modificationTime").alias("modified_at"), "content")
+    scan = spark.read.load(root.pattern, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
+    described = "modificationTime AS modified_at", "length AS size", "content"
+    files = scan.selectExpr("_metadata.file_path AS uri", *described)
+    # The scan passes over empty files. They are found in the listing that it was planned from.
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark).toDF("uri")
+    files, listing = (rows.withColumn("uri", root.relative_name("uri")) for rows in (files, listing))
+    empty = listing.join(files, "uri", "left_anti").selectExpr("uri", "NULL", "0L", "X''")
+    return files.union(empty).withColumnRenamed("uri", "file_name")
 
 
 def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -99,7 +154,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """
     root = Folder(spark, folder)
     text = spark.read.text(root.pattern, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
-    lines = checkpoint(
+    lines = snapshot(
         text.selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
@@ -120,28 +175,21 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 def write_files(lines: DataFrame, folder: str, replace: bool = True, line_end: str = "\n") -> None:
     """Writes rows of (``file_name``, ``position``, ``line``) as named files, each in order of position.
 
-    ``line`` is text or bytes. A file is written under a hidden name and renamed once complete, so readers never
-    see half of one and a task can be retried. Unless ``replace`` is set, existing files are left alone.
+    ``line`` is text or bytes. Unless ``replace`` is set, existing files are left alone.
     """
     root = Folder(lines.sparkSession, folder)
     root.create()
-    # Hadoop and Arrow name the same object store differently.
-    uri = quote(root.uri.replace("s3a://", "s3://", 1), safe="/:@")
+    uri, storage = root.uri, TaskStorage()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, content in groupby(rows, key=itemgetter(0)):
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"{name!r} is not a path below the output folder.")
-            target = f"{base}/{name}"
-            if replace or not files.get_file_info(target).is_file:
-                draft = _draft_name(target)
-                files.create_dir(posixpath.dirname(target))
-                with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            if replace or not storage.has(f"{uri}/{name}"):
+                with storage.create(f"{uri}/{name}") as stream:
                     for _, line in content:
                         stream.write(line + line_end.encode())
-                files.move(draft, target)
         return iter(())
 
     ordered = spread(lines, "file_name").sortWithinPartitions("file_name", "position")
@@ -149,5 +197,24 @@ def write_files(lines: DataFrame, folder: str, replace: bool = True, line_end: s
     written.write.format("noop").mode("append").save()
 
 
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A fresh subfolder to publish in. Once all is written, ``latest.txt`` names it instead of the edition before.
+
+    So readers switch at one moment and never see a file of an earlier run, although nothing is deleted.
+    """
+    name = f"edition-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+    edition = Folder(spark, f"{folder}/{name}")
+    edition.create()
+    yield edition.uri
+    with TaskStorage().create(f"{Folder(spark, folder).uri}/{LATEST_FILE}") as pointer:
+        pointer.write(f"{name}\n".encode())
+
+
+def latest_edition(spark: SparkSession, folder: str) -> Folder:
+    """The subfolder that the last complete ``new_edition`` wrote."""
+    return Folder(spark, f"{folder}/{Folder(spark, folder).read_text(LATEST_FILE).strip()}")
+
+
 def _draft_name(path: str) -> str:
     return posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")

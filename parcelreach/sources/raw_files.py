@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from parcelreach.functions.geojson import to_feature
 from parcelreach.functions.text import decode_text, null_if_empty
+from parcelreach.operators.skew import spread
 from parcelreach.schemas import INPUT_SCHEMAS
-from parcelreach.sources.files import read_files, read_lines, write_files
+from parcelreach.sources.files import Folder, read_files, read_lines, write_files
 from parcelreach.workspace import snapshot
 
 # Tab-separated rolls come in Windows-1252, and all others in UTF-8.
@@ -75,15 +76,12 @@ def write_geojson(polygons: DataFrame, folder: str, replace: bool = True) -> Non
 def read_archive_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """The zips that ``manifest`` lists by ``archive_name``, ``layer_kind``, ``src`` and ``fetched_at``.
 
-    The manifest may also say at which ``path`` below the folder a zip lies, if not at its name. One that is absent
-    or empty comes back without bytes, and is later reported as unreadable.
+    Each has a ``zip_uri`` in place of its bytes, so it may be of any size. The manifest may say at which ``path`` below
+    the folder a zip lies, if not at its name. One that is absent or empty is later reported as unreadable.
     """
-    files = read_files(spark, folder).selectExpr("file_name AS path", "content AS zip_bytes")
-    listed = _with_defaults(manifest, path="archive_name")
-    # Unlike one outer join, these two let a small manifest go to the files, so that no zip is shuffled.
-    absent = listed.join(files, "path", "left_anti").selectExpr("*", "X'' AS zip_bytes")
-    archives = listed.join(files, "path").unionByName(absent)
-    return archives.selectExpr("archive_name", "layer_kind", "src", "timestamp(fetched_at) AS fetched_at", "zip_bytes")
+    uri = F.concat(F.lit(f"{Folder(spark, folder).uri}/"), "path").alias("zip_uri")
+    listed = _with_defaults(manifest, path="archive_name").withColumn("fetched_at", F.expr("timestamp(fetched_at)"))
+    return spread(listed.select("archive_name", "layer_kind", "src", "fetched_at", uri), "archive_name")
 
 
 def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Polygon shapefile layers, after ESRI's Shapefile Technical Description (1998) and the dBase III format.
 
-One task only checks a layer and cuts its bytes into runs of records. The runs are then spread over the cluster and
-decoded there, so a county with millions of parcels isn't left to one core. Attributes stay undecoded until a query
-asks for them.
+A layer is planned from its headers as runs of record numbers. Each run is checked and decoded by the task that gets it,
+which reads just that range of the index, the shapes and the attribute table. So no row or task holds a whole layer.
+Attributes stay undecoded until a query asks for them.
 """
 
 import re
@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.functions.text import decode_text, null_if_empty
-from parcelreach.kernels.arrays import expand_ranges, offsets_of
-from parcelreach.kernels.outlines import Polygon, assign_holes, to_geoms
-from parcelreach.operators.batches import Expansion, expand_rows, unpack_rows
+from parcelreach.kernels.arrays import expand_ranges, nest, offsets_of, records, run_starts
+from parcelreach.kernels.outlines import assign_holes, to_geoms
+from parcelreach.kernels.shapes import concat_geoms
+from parcelreach.operators.batches import map_rows, stream_rows
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
-from parcelreach.sources.files import read_files
+from parcelreach.sources.archives import CHUNK_BYTES, MEMBER_COLUMNS
+from parcelreach.sources.files import FILE_PART, Folder, TaskStorage, read_files
 
 RECORDS_PER_RUN = 5000
 
@@ -35,13 +37,15 @@ _HEADER_BYTES = 100
 # A polygon record has its type and box, its numbers of rings and of points, the start of each ring, and the points.
 _COUNTS_AT = 36
 _RINGS_AT = 44
-_DELETED = b"*"
+_DELETED = ord("*")
+# No header of an attribute table, and no projection or name of a character set, is longer.
+_SMALL_FILE_BYTES = 1 << 16
 
+_FILES = f"struct<shp:{FILE_PART},shx:{FILE_PART},dbf:{FILE_PART},rows_at:bigint,row_width:bigint>"
 _RUN_COLUMNS = (
     "layer string, prj string, problem string, is_utf8 boolean, fields array<struct<name:string,start:int,width:int>>, "
-    "first_record bigint, records int, shapes binary, shape_sizes binary, table_rows binary"
+    f"files {_FILES}, first_record bigint, records bigint"
 )
-_PACKED = ("first_record", "records", "shapes", "shape_sizes", "table_rows")
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,27 +53,37 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
 
     A layer's subfolder takes the place of its ``archive_name``.
     """
-    members = read_files(spark, folder).selectExpr(
-        r"regexp_replace(file_name, r'/?[^/]*\z', '') AS archive_name",
-        "substring_index(file_name, '/', -1) AS member",
-        "content",
+    uri = F.concat(F.lit(f"{Folder(spark, folder).uri}/"), "file_name")
+    members = (
+        read_files(spark, folder)
+        .withColumn("uri", uri)
+        .selectExpr(
+            r"regexp_replace(file_name, r'/?[^/]*\z', '') AS archive_name",
+            "substring_index(file_name, '/', -1) AS member",
+            "struct(uri, 0L AS offset, size) AS part",
+        )
     )
     return with_attributes(reproject(decode_records(with_crs(layer_runs(members)).where("crs IS NOT NULL"))))
 
 
 def layer_runs(members: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> DataFrame:
-    """The layers among expanded archive members, as runs of undecoded records with the ``layer`` and its ``prj``.
+    """The layers among expanded archive members, as checked runs of records with the ``layer`` and its ``prj``.
 
-    A layer is a .shp with a .shx and a .dbf of the same stem, in any case. One that can't be read gives a single
-    row with a ``problem``. The archive's own columns are kept.
+    A layer is a .shp with a .shx and a .dbf of the same stem, in any case. If any part of it can't be read, all its
+    rows have that ``problem``. The archive's own columns are kept.
     """
-    archive = [name for name in members.columns if name not in ("member", "content", "problem")]
-    layers = (
+    archive, storage = [name for name in members.columns if name not in MEMBER_COLUMNS], TaskStorage()
+    stems = (
         members.where(F.col("member").rlike(r"(?i)\.(shp|shx|dbf|prj|cpg)\z"))
-        .groupBy(*archive, F.expr("lower(left(member, length(member) - 4)) AS stem"))
-        .agg(F.expr("map_from_entries(collect_list(struct(member, content))) AS files"))
+        .withColumn("stem", F.expr("lower(left(member, length(member) - 4))"))
+        .transform(spread, "archive_name", "stem")
+        .groupBy(*archive, "stem")
+        .agg(F.expr("map_from_entries(collect_list(struct(member, part))) AS parts"))
     )
-    return unpack_rows(layers.drop("stem"), "files", partial(_runs, size=records_per_run), _RUN_COLUMNS)
+    runs = map_rows(stems, partial(_plan_runs, storage, records_per_run), archive, _RUN_COLUMNS)
+    others = [name for name in runs.columns if name != "problem"]
+    checked = map_rows(_spread_runs(runs), partial(_check_runs, storage), others, "problem string")
+    return checked.withColumn("problem", F.expr("min(problem) OVER (PARTITION BY archive_name, layer)"))
 
 
 def decode_records(runs: DataFrame) -> DataFrame:
@@ -77,15 +91,16 @@ def decode_records(runs: DataFrame) -> DataFrame:
 
     Clockwise rings are shells, and others holes of the smallest shell around them.
     """
-    readable = spread(runs.where("problem IS NULL AND records > 0"), "archive_name", "layer", "first_record")
-    keep = [name for name in runs.columns if name not in ("problem", *_PACKED)]
-    return expand_rows(readable, _decode_runs, keep, f"record_no bigint, cells binary, geom {GEOM}")
+    readable = _spread_runs(runs.where("problem IS NULL AND records > 0"))
+    keep = [name for name in runs.columns if name not in ("problem", "files", "first_record", "records")]
+    added = f"record_no bigint, cells binary, geom {GEOM}"
+    return stream_rows(readable, partial(_decode_run, TaskStorage()), keep, added)
 
 
-def with_attributes(records: DataFrame) -> DataFrame:
+def with_attributes(rows: DataFrame) -> DataFrame:
     """Decodes all attributes of each record into ``field_names`` and ``field_values``."""
     decoded = {"field_names": F.col("fields.name"), "field_values": F.transform("fields", _value)}
-    return records.withColumns(decoded).drop("fields", "cells", "is_utf8")
+    return rows.withColumns(decoded).drop("fields", "cells", "is_utf8")
 
 
 def attribute(name: Column) -> Column:
@@ -97,97 +112,135 @@ def _value(field: Column) -> Column:
     return null_if_empty(F.trim(decode_text(F.substring("cells", field["start"], field["width"]), F.col("is_utf8"))))
 
 
-def _runs(members: list[tuple[str, bytes]], size: int) -> Iterator[dict]:
-    files = dict(members)
-    for layer in (name for name in files if name.lower().endswith(".shp")):
-        # Where names differ only in case, the companion that is spelled like the layer wins.
-        ranked = sorted(files, key=lambda name, stem=layer[:-3]: (name[:-3] == stem, name))
-        parts = {name[-3:].lower(): files[name] for name in [*ranked, layer]}
-        is_utf8 = bool(re.search(rb"(?i)utf[-_ ]?8|65001", parts.get("cpg", b"")))
-        try:
-            if not {"shx", "dbf"} <= parts.keys():
-                raise ValueError("its .shx or .dbf is absent")
-            index = _checked_index(parts["shp"], parts["shx"])
-            fields, table_rows = _checked_table(parts["dbf"], len(index), "utf-8" if is_utf8 else "cp1252")
-        except (ValueError, struct.error) as error:
-            yield {"layer": layer, "problem": f"unreadable layer: {error}"}
-            continue
-        prj = parts["prj"].decode("utf-8-sig", errors="replace") if "prj" in parts else None
-        shared = {"layer": layer, "prj": prj, "is_utf8": is_utf8, "fields": fields}
-        for start in range(0, max(len(index), 1), size):
-            run = index[start : start + size]
-            yield shared | {
-                "first_record": start + 1,
-                "records": len(run),
-                "shapes": b"".join(parts["shp"][at : at + length] for at, length in run.tolist()),
-                "shape_sizes": run[:, 1].tobytes(),
-                "table_rows": table_rows[start : start + size].tobytes(),
-            }
-
-
-def _checked_table(dbf: bytes, records: int, encoding: str) -> tuple[list[tuple], np.ndarray]:
-    """The fields of an attribute table, with where in a row each starts and its width, and a view of its rows."""
-    count, start, row_width = struct.unpack_from("<IHH", dbf, 4)
+def _spread_runs(runs: DataFrame) -> DataFrame:
+    return spread(runs, "archive_name", "layer", "first_record")
+
+
+def _plan_runs(storage: TaskStorage, size: int, stems: Iterator[dict]) -> Iterator[dict]:
+    for stem in stems:
+        named = dict(stem["parts"])
+        for layer in (name for name in named if name.lower().endswith(".shp")):
+            # Where names differ only in case, the companion that is spelled like the layer wins.
+            ranked = sorted(named, key=lambda name, own=layer[:-3]: (name[:-3] == own, name))
+            try:
+                described, count = _describe(storage, {name[-3:].lower(): named[name] for name in [*ranked, layer]})
+            except (ValueError, struct.error) as error:
+                yield stem | {"layer": layer, "problem": f"unreadable layer: {error}"}
+                continue
+            step = min(size, 1 + CHUNK_BYTES // described["files"]["row_width"])
+            for start in range(0, max(count, 1), step):
+                run = {"layer": layer, "first_record": start + 1, "records": min(step, count - start)}
+                yield stem | described | run
+
+
+def _describe(storage: TaskStorage, parts: dict[str, dict]) -> tuple[dict, int]:
+    """What a layer's runs have in common, and its number of records. Only headers are read."""
+    if not {"shx", "dbf"} <= parts.keys():
+        raise ValueError("its .shx or .dbf is absent")
+    heads = {kind: storage.read(parts[kind], 0, _SMALL_FILE_BYTES) for kind in parts.keys() - {"shx"}}
+    file_code, shape_type = struct.unpack_from(">i", heads["shp"])[0], struct.unpack_from("<i", heads["shp"], 32)[0]
+    if file_code != _FILE_CODE or shape_type not in _POLYGON_TYPES:
+        raise ValueError("it is not a polygon shapefile")
+    is_utf8 = bool(re.search(rb"(?i)utf[-_ ]?8|65001", heads.get("cpg", b"")))
+    count, rows_at, row_width = struct.unpack_from("<IHH", heads["dbf"], 4)
     names, widths = [], []
-    for at in range(32, start - 32, 32):
-        if dbf[at : at + 1] == b"\r":
+    for at in range(32, rows_at - 32, 32):
+        if heads["dbf"][at : at + 1] == b"\r":
             break
-        name, width = struct.unpack_from("<11s5xB", dbf, at)
-        names.append(name.partition(b"\0")[0].decode(encoding, errors="replace").strip(" "))
+        name, width = struct.unpack_from("<11s5xB", heads["dbf"], at)
+        names.append(name.partition(b"\0")[0].decode("utf-8" if is_utf8 else "cp1252", errors="replace").strip(" "))
         widths.append(width)
-    if count != records or sum(widths) >= row_width or start + count * row_width > len(dbf):
+    is_indexed = parts["shx"]["size"] == _HEADER_BYTES + 8 * count
+    if not is_indexed or sum(widths) >= row_width or rows_at + count * row_width > parts["dbf"]["size"]:
         raise ValueError("its attribute table lacks one whole row for each shape")
-    # Places count from 1, and a row's first byte says whether it is deleted.
-    fields = list(zip(names, accumulate(widths, initial=2), widths))
-    return fields, np.frombuffer(dbf, np.uint8, count * row_width, start).reshape(count, row_width)
-
-
-def _checked_index(shp: bytes, shx: bytes) -> np.ndarray:
-    """The offset and size of each record's shape. Raises ``ValueError`` unless all can be decoded."""
-    if struct.unpack_from(">i", shp)[0] != _FILE_CODE or struct.unpack_from("<i", shp, 32)[0] not in _POLYGON_TYPES:
-        raise ValueError("it is not a polygon shapefile")
-    words = np.frombuffer(shp, "<u2", len(shp) // 2)
-
-    def integers(at: np.ndarray) -> np.ndarray:
-        return words[at // 2] + (words[at // 2 + 1].astype(np.int64) << 16)
-
-    def require(holds: np.ndarray) -> None:
-        if not holds.all():
-            raise ValueError("its shapes are cut short or corrupt")
-
+    return {
+        "prj": heads["prj"].decode("utf-8-sig", errors="replace") if "prj" in heads else None,
+        "is_utf8": is_utf8,
+        # Places count from 1, and a row's first byte says whether it is deleted.
+        "fields": list(zip(names, accumulate(widths, initial=2), widths)),
+        "files": parts | {"rows_at": rows_at, "row_width": row_width},
+    }, count
+
+
+def _check_runs(storage: TaskStorage, runs: Iterator[dict]) -> Iterator[dict]:
+    for run in runs:
+        if run["records"] and not all(stretch.is_sound() for stretch in _stretches(storage, run)):
+            run["problem"] = "unreadable layer: its shapes are cut short or corrupt"
+        yield run
+
+
+def _decode_run(storage: TaskStorage, run: dict) -> Iterator[dict[str, pa.Array]]:
+    files, first = run["files"], run["first_record"]
+    width = files["row_width"]
+    for stretch in _stretches(storage, run):
+        count = len(stretch.at)
+        rows = storage.read(files["dbf"], files["rows_at"] + (first - 1) * width, count * width)
+        cells = pa.Array.from_buffers(pa.binary(width), count, [None, pa.py_buffer(rows)]).cast(pa.binary())
+        columns = {"record_no": pa.array(first + np.arange(count)), "cells": cells, "geom": stretch.geoms()}
+        is_live = np.frombuffer(rows, np.uint8)[::width] != _DELETED
+        yield {name: column.filter(is_live) for name, column in columns.items()}
+        first += count
+
+
+def _stretches(storage: TaskStorage, run: dict) -> Iterator["_Stretch"]:
+    """A run's shapes, about a chunk of the file at a time."""
+    entries = storage.read(run["files"]["shx"], _HEADER_BYTES + 8 * (run["first_record"] - 1), 8 * run["records"])
     # The index counts in 16-bit words and points at each record's header of 8 bytes.
-    index = 2 * np.frombuffer(shx, ">u4", offset=_HEADER_BYTES).reshape(-1, 2).astype(np.int64) + (8, 0)
-    require((index[:, 1] >= 4) & (index.sum(axis=1) <= len(shp)))
-    at, size = index[integers(index[:, 0]) != _NULL_SHAPE].T
-    require(np.isin(integers(at), _POLYGON_TYPES) & (size >= _RINGS_AT))
-    rings, points = integers(at + _COUNTS_AT), integers(at + _COUNTS_AT + 4)
-    require(_RINGS_AT + 4 * rings + 16 * points <= size)
-    record, ring = expand_ranges(np.zeros_like(rings), rings)
-    starts = integers(at[record] + _RINGS_AT + 4 * ring)
-    require((starts <= points[record]) & ((ring == 0) | (starts >= np.roll(starts, 1))))
-    return index
-
-
-def _decode_runs(batch: pa.RecordBatch) -> Expansion:
-    source, numbers, rows, shapes = [], [], [], []
-    for place, run in enumerate(batch.select(_PACKED).to_pylist()):
-        width = len(run["table_rows"]) // run["records"]
-        for i, at in enumerate(offsets_of(np.frombuffer(run["shape_sizes"], np.int64))[:-1].tolist()):
-            if not (cells := run["table_rows"][i * width : (i + 1) * width]).startswith(_DELETED):
-                source.append(place)
-                numbers.append(run["first_record"] + i)
-                rows.append(cells)
-                shapes.append(_polygons(run["shapes"], at))
-    columns = {
-        "record_no": pa.array(numbers, pa.int64()), "cells": pa.array(rows, pa.binary()), "geom": to_geoms(shapes)
-    }
-    return np.array(source, np.int64), columns
-
-
-def _polygons(shapes: bytes, at: int) -> list[Polygon] | None:
-    if struct.unpack_from("<i", shapes, at)[0] == _NULL_SHAPE:
-        return None
-    rings, count = struct.unpack_from("<II", shapes, at + _COUNTS_AT)
-    starts = struct.unpack_from(f"<{rings}I", shapes, at + _RINGS_AT)
-    points = np.frombuffer(shapes, "<f8", 2 * count, at + _RINGS_AT + 4 * rings).reshape(-1, 2)
-    return assign_holes([points[a:b] for a, b in pairwise([*starts, count])], shell_sign=-1)
+    at, size = (2 * np.frombuffer(entries, ">u4").reshape(-1, 2).astype(np.int64) + (8, 0)).T
+    cuts = np.flatnonzero(run_starts(at // CHUNK_BYTES))[1:]
+    for places, sizes in zip(np.split(at, cuts), np.split(size, cuts)):
+        start, end = int(places.min()), int((places + sizes).max())
+        is_there = end <= run["files"]["shp"]["size"]
+        data = storage.read(run["files"]["shp"], start, end - start) if is_there else b""
+        yield _Stretch(data, places - start, sizes)
+
+
+class _Stretch:
+    """Bytes of a .shp file, with the place and size of each record in them."""
+
+    def __init__(self, data: bytes, at: np.ndarray, size: np.ndarray):
+        self._data, self.at, self._size = data, at, size
+
+    def is_sound(self) -> bool:
+        """Whether every record can be decoded."""
+        if not ((self._size >= 4) & (self.at + self._size <= len(self._data))).all():
+            return False
+        is_shape = self._integers(self.at) != _NULL_SHAPE
+        at, size = self.at[is_shape], self._size[is_shape]
+        if not (np.isin(self._integers(at), _POLYGON_TYPES) & (size >= _RINGS_AT)).all():
+            return False
+        rings, points = self._integers(at + _COUNTS_AT), self._integers(at + _COUNTS_AT + 4)
+        if (_RINGS_AT + 4 * rings + 16 * points > size).any():
+            return False
+        record, ring = expand_ranges(np.zeros_like(rings), rings)
+        starts = self._integers(at[record] + _RINGS_AT + 4 * ring)
+        return bool(((starts <= points[record]) & ((ring == 0) | (starts >= np.roll(starts, 1)))).all())
+
+    def geoms(self) -> pa.Array:
+        """The records as a geom column. Only those with several rings are visited one by one, to sort out holes."""
+        shape = np.flatnonzero(self._integers(self.at) != _NULL_SHAPE)
+        at = self.at[shape]
+        rings, points = self._integers(at + _COUNTS_AT), self._integers(at + _COUNTS_AT + 4)
+        points_at, plain = at + _RINGS_AT + 4 * rings, rings == 1
+        skipped = self._integers(at[plain] + _RINGS_AT)
+        owner, point = expand_ranges(skipped, points[plain])
+        x_at, each = points_at[plain][owner] + 16 * point, np.arange(plain.sum() + 1)
+        vertices = records(x=self._numbers("<f8", x_at), y=self._numbers("<f8", x_at + 8))
+        one_ring = nest(nest(nest(vertices, offsets_of(points[plain] - skipped)), each), each)
+
+        others = []
+        for i in np.flatnonzero(~plain):
+            starts = self._integers(at[i] + _RINGS_AT + 4 * np.arange(rings[i]))
+            corners = np.frombuffer(self._data, "<f8", 2 * points[i], points_at[i]).reshape(-1, 2)
+            others.append(assign_holes([corners[a:b] for a, b in pairwise([*starts, points[i]])], shell_sign=-1))
+        source = np.full(len(self.at), -1)
+        source[np.concatenate([shape[plain], shape[~plain]])] = np.arange(len(shape))
+        return concat_geoms(one_ring, to_geoms(others)).take(pa.array(source, mask=source < 0))
+
+    def _integers(self, at: np.ndarray) -> np.ndarray:
+        return self._numbers("<u4", at).astype(np.int64)
+
+    def _numbers(self, kind: str, at: np.ndarray) -> np.ndarray:
+        """The numbers that start at the given bytes, which needn't be aligned."""
+        starts = max(0, len(self._data) - np.dtype(kind).itemsize + 1)
+        return np.ndarray(starts, kind, self._data, strides=1)[at]

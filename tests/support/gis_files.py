@@ -117,7 +117,7 @@ def unzipped(data):
 
 def layer(stem, fields, records, prj=DEGREES, utf8=False, shape_type=5, deleted=()):
     """The files of a layer. Each record is (cells, rings or None), with the rings in degrees."""
-    body = index = b""
+    body, index = bytearray(), bytearray()
     for number, (_, rings) in enumerate(records, 1):
         points = [value for ring in rings or () for vertex in ring for value in project(prj or "", *vertex)]
         starts = [sum(map(len, rings[:i])) for i in range(len(rings or ()))]

@@ -4,12 +4,14 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.plans import deliveries
 from parcelreach.plans.study import Study
 from parcelreach.schemas import GEOM
-from parcelreach.sources.archives import archived_roll_lines, expand_archives
+from parcelreach.sources.archives import CHUNK_BYTES, archived_roll_lines, conventional_rolls, expand_archives
+from parcelreach.sources.files import TaskStorage
 from parcelreach.sources.raw_files import read_archive_folder
 from parcelreach.sources.shapefiles import decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
@@ -74,7 +76,8 @@ def test_the_deepest_and_then_the_last_member_of_a_name_wins(spark):
     inner = gis_files.zipped([("x/a.txt", b"deep")])
     data = gis_files.zipped([("in.zip", inner), ("a.txt", b"shallow"), ("b.txt", b"first"), ("b.txt", b"last")])
     members = expand_archives(frame(spark, "zip_bytes binary", [(data,)]))
-    assert_same(members, [("a.txt", b"deep", None), ("b.txt", b"last", None)])
+    stored = [(row.member, TaskStorage().read(row.part.asDict())) for row in members.collect()]
+    assert_same(stored, [("a.txt", b"deep"), ("b.txt", b"last")])
 
 
 def test_shapefile_records(run, truth):
@@ -93,6 +96,50 @@ def test_a_layer_survives_being_cut_into_runs(spark):
     assert_same(decoded, [(i, [str(i)], [[field, pond], [stray], [islet, puddle]]) for i in range(1, 12) if i != 4])
 
 
+def test_no_row_and_no_task_holds_a_large_layer(spark, tmp_path):
+    files = gis_files.layer("lots", ["N"], [((str(i),), [box(i, 0, i + 1, 1)[::-1]]) for i in range(1, 100_001)])
+    (tmp_path / "a.zip").write_bytes(gis_files.zipped(files))
+    listed = frame(spark, "source_archives", [{"archive_name": name} for name in ("a.zip", "absent.zip")])
+    delivered = deliveries.Deliveries(read_archive_folder(spark, str(tmp_path), listed.drop("zip_bytes")))
+    assert len(files["lots.shp"]) > 10 * CHUNK_BYTES
+    assert max(len(repr(row)) for rows in (delivered.members, delivered.layers) for row in rows.collect()) < 3000
+    sound = with_attributes(delivered.records()).where("record_no = field_values[0] AND record_no = geom[0][0][0].x")
+    per_task = [size for _, size in sound.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) <= 30_000
+    assert_same(delivered.rejections().select("archive_name"), [("absent.zip",)])
+
+
+def test_one_corrupt_run_rejects_its_whole_layer(spark):
+    files = gis_files.layer("lots", ["N"], [((str(i),), [box(0, 0, 1, 1)]) for i in range(9)])
+    # Deliberately cut within the last record.
+    archive = [("a.zip", gis_files.zipped(files | {"lots.shp": files["lots.shp"][:-8]}))]
+    members = expand_archives(frame(spark, "archive_name string, zip_bytes binary", archive))
+    assert decode_records(layer_runs(members, records_per_run=2)).isEmpty()
+
+
+def test_downloads_load_only_what_their_settings_name(spark, warehouse):
+    def layer(stem, account):
+        return gis_files.layer(stem, ["ACCT"], [((account,), [box(0, 0, 1, 1)[::-1]])])
+
+    shapes = gis_files.zipped(layer("gis/LOTS", "7") | layer("old_lots", "8") | {"roll_csv.txt": "id,code\n7,B9"})
+    zips = [(f"{src}.zip", "parcel", src, None, shapes) for src in "abcd"] + [("cut.zip", "roll", None, None, b"PK")]
+    for name, roll in (("ra.zip", "id,code\n7,A1\n8,A1"), ("rb.zip", "code,id\nB2,7")):
+        inner = gis_files.zipped({"2024/export.txt": roll, "2023/export.txt": "id,code\n7,A9"})
+        zips.append((name, "roll", None, None, gis_files.zipped({"inner.zip": inner})))
+    common = {"active": True, "has_roll": True, "id_pad": 13, "roll_id_column": "id", "roll_code_column": "code"}
+    sources = frame(spark, "county_sources", [common | {"src": src, "id_field": "acct"} for src in "abcd"])
+    named = zip("abcd", ("lots.shp", "lots.shp", "lots.shp", "other.shp"), ("ra.zip", "rb.zip", "cut.zip", None))
+    named = [(*row, "2024/export.txt", "csv") for row in named] + [("a", "lots.shp", "ra.zip", "lost.txt", "csv")]
+    declared = "src string, layer_name string, roll_archive string, roll_member string, layout string"
+    settings = frame(spark, declared, named)
+    for _ in range(2):
+        loaded = deliveries.load_downloads(frame(spark, "source_archives", zips), sources, settings, warehouse)
+        assert_same(loaded.selectExpr("src", "int(tax_id)", "use_code"), [("a", 7, "A1"), ("b", 7, "B2")])
+    reasons = {row.archive_name: row.reason.partition(":")[0] for row in warehouse.read("rejected_downloads").collect()}
+    absent = {"d.zip": "the named layer is absent", "ra.zip": "the named roll file is absent"}
+    assert reasons == absent | {"cut.zip": "unreadable zip"}
+
+
 def test_corrupt_deliveries_never_fail_the_job(spark):
     chance = random.Random(0)
     records = [((str(i),), [box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2)]) for i in range(3)]
@@ -116,9 +163,10 @@ def test_corrupt_deliveries_never_fail_the_job(spark):
 
 def test_a_roll_survives_being_cut_into_runs(spark):
     lines = ["", "Åse\rsaid", "", "", *(f"line {i}" * i for i in range(9)), "last\r"]
-    member = "a", "a.zip", "roll_csv.txt", "\r\n".join(lines).encode()
-    members = frame(spark, "src string, archive_name string, member string, content binary", [member])
-    assert_same(archived_roll_lines(members, bytes_per_run=7).select("line_no", "line_text"), enumerate(lines, 1))
+    data = gis_files.zipped({"inner.zip": gis_files.zipped({"roll_csv.txt": "\r\n".join(lines)})})
+    archive = frame(spark, "src string, archive_name string, zip_bytes binary", [("a", "a.zip", data)])
+    rolls = conventional_rolls(expand_archives(archive, chunk_bytes=7))
+    assert_same(archived_roll_lines(rolls).select("line_no", "line_text"), enumerate(lines, 1))
 
 
 def test_reprojection(run, truth):
@@ -183,5 +231,7 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, data_dir,
     deliveries.store_shapes(study.table("parcel_shapes"), study.sources, warehouse)
     delivered = deliveries.delivered_shapes(study.table("source_archives"), study.sources)
     for part in ("hash(archive_name) > 0", "hash(archive_name) <= 0", "true"):
+        version = warehouse.next_version("shapes")
         shapes = deliveries.merge_deliveries(delivered.where(part), warehouse)
+    assert warehouse.next_version("shapes") == version
     assert_same(shapes.drop("fetched_at", "use_code"), merged, relative=1e-12)
