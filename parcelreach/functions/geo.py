@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelreach.settings import EARTH_RADIUS_METERS
 
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+REGION_LENGTH = 3
 _BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 # A geohash of 12 characters has 30 bits for each axis.
 _AXIS_BITS = 30
@@ -62,6 +63,11 @@ def geohash(x: str, y: str) -> Column:
     return F.expr(f"if({x} IS NULL OR {y} IS NULL, NULL, {spelled})")
 
 
+def map_region(x: str, y: str) -> Column:
+    """The geohash cell, some 150 km wide, by which tables that change place by place are partitioned."""
+    return F.left(geohash(x, y), F.lit(REGION_LENGTH))
+
+
 def box_geohash(xmin: str = "xmin", ymin: str = "ymin", xmax: str = "xmax", ymax: str = "ymax") -> Column:
     """The smallest geohash cell that holds a box; the empty string if only the whole world does."""
 

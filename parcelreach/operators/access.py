@@ -29,14 +29,16 @@ def scenario_index(isochrones: DataFrame, *by: str) -> PolygonIndex:
     return reach_index(isochrones.withColumn("campus_type", kind), "sector_code", "campus_type", *TRIP, *by)
 
 
-def access_cube(parcels: DataFrame, index: PolygonIndex) -> DataFrame:
-    """Each parcel's ``institution_count`` in every ``scenario`` in which it is at least 1.
+def access_cube(matches: DataFrame, parcel: Sequence[str]) -> DataFrame:
+    """Each parcel's ``institution_count`` in every ``scenario`` in which it is at least 1, with its columns ``parcel``.
 
-    One spatial join with a ``scenario_index`` serves all scenarios, and the counting shuffles nothing more.
+    ``matches`` is one spatial join with a ``scenario_index``. Campuses are counted by kind before each kind is dealt
+    to its scenarios, and neither count shuffles anything.
     """
-    matches = per_scenario(index.join(parcels))
-    counts = matches.groupBy("shard", *parcels.columns, *SCENARIO_PARTS).agg(F.expr("sum(campuses) AS reached"))
-    return counts.select(*parcels.columns, scenario_label().alias("scenario"), F.expr("reached AS institution_count"))
+    count = F.expr("sum(campuses) AS campuses")
+    kinds = matches.groupBy("shard", *parcel, "sector_code", "campus_type", *TRIP).agg(count)
+    counts = per_scenario(kinds).groupBy("shard", *parcel, *SCENARIO_PARTS).agg(count)
+    return counts.select(*parcel, scenario_label().alias("scenario"), F.expr("campuses AS institution_count"))
 
 
 def count_reachable(parcels: DataFrame, index: PolygonIndex, modes: Sequence[str] = TRAVEL_MODES) -> DataFrame:

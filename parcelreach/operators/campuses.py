@@ -20,20 +20,28 @@ from parcelreach.functions.text import decimal_number, null_if_empty, whole_numb
 from parcelreach.settings import STUDY_MINUTES, TRAVEL_MODES
 
 SCENARIO_PARTS = ("sector", "campus_type", "travel_mode", "travel_minutes")
+# What the analysis needs to know of a campus.
+CAMPUS_COLUMNS = "campus_id unitid_ipeds opeid8 campus_name campus_type sector_code zip5 x y accuracyscore".split()
 
 
 def clean_campuses(campus_rows: DataFrame) -> DataFrame:
-    """The campus list with numeric ids, a location, a five-digit postal code and a sector code."""
-    typed = campus_rows.select(
-        "campus_id",
-        *(whole_number(name).alias(name) for name in ("unitid_ipeds", "opeid8")),
-        *(null_if_empty(name).alias(name) for name in ("campus_name", "campus_type")),
-        sector_code(null_if_empty("sector")).alias("sector_code"),
-        zip5(null_if_empty("zip")).alias("zip5"),
-        *(decimal_number(name).alias(name) for name in ("longitude", "latitude", "accuracyscore")),
-    )
-    located = typed.withColumn("location", point("longitude", "latitude"))
-    return located.selectExpr("* EXCEPT (longitude, latitude, location, accuracyscore)", "location.*", "accuracyscore")
+    """The campus list with numeric ids, a location, a five-digit postal code and a sector code.
+
+    Every column of the list stays, unforeseen ones as text. One that has the name of a derived column gets the prefix
+    ``listed_``.
+    """
+    numbers = dict.fromkeys(("unitid_ipeds", "opeid8"), whole_number)
+    numbers |= dict.fromkeys(("latitude", "longitude", "accuracyscore"), decimal_number)
+    derived = {"zip": ("zip5", zip5), "sector": ("sector_code", sector_code)}
+    columns = [F.col("campus_id")]
+    for name in (name for name in campus_rows.columns if name != "campus_id"):
+        cell = null_if_empty(F.col(f"`{name.replace('`', '``')}`").cast("string"))
+        is_taken = name in ("x", "y", "zip5", "sector_code", "tract", "county", "county_name", "in_region")
+        columns.append((numbers[name](cell) if name in numbers else cell).alias("listed_" * is_taken + name))
+        if name in derived:
+            columns.append(derived[name][1](cell).alias(derived[name][0]))
+    location = point("longitude", "latitude")
+    return campus_rows.select(*columns).withColumns({"x": location["x"], "y": location["y"]})
 
 
 def select_campuses(campuses: DataFrame, sector: str = EVERY, campus_type: str = EVERY) -> DataFrame:

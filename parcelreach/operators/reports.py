@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.campuses import EVERY
-from parcelreach.operators.access import catchments
 from parcelreach.operators.campuses import institutions, per_trip
+from parcelreach.operators.census import apportion
 from parcelreach.operators.isochrones import TRIP, preferred_provider
-from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.settings import (
     ADULT_TOTAL,
     DEGREE_HOLDERS,
@@ -88,16 +87,18 @@ def with_measures_named(reports: DataFrame) -> DataFrame:
 
 
 def institution_population(
-    residents: DataFrame, index: PolygonIndex, campuses: DataFrame, totals: DataFrame, minutes: Sequence[int]
+    matches: DataFrame, census: DataFrame, campuses: DataFrame, totals: DataFrame, minutes: Sequence[int]
 ) -> DataFrame:
     """The working-age people strictly inside each institution's polygons, and a row of the region's ``totals``.
 
-    A parcel counts once per institution however many of its campuses reach it. An empty catchment has null sums.
+    ``matches`` is the spatial join of the weighted parcels. A parcel counts once per institution however many of its
+    campuses reach it. An empty catchment has null sums.
     """
     key = ["opeid8", *TRIP]
-    people = residents.select("shape_id", "x", "y", *(f"pop_{group}" for group in GROUPS))
+    inside = matches.where("NOT on_border").select("shard", "shape_id", "tract", "tract_pct", *key).distinct()
+    weights = inside.groupBy("tract", *key).agg(F.expr("sum(tract_pct) AS tract_pct"))
     sums = (F.expr(f"sum(pop_{group}) AS {measure}") for group, measure in zip(GROUPS, WORKING_AGE))
-    reached = catchments(people, index, key, border=False).groupBy(*key).agg(*sums)
+    reached = apportion(weights, census).groupBy(*key).agg(*sums)
     expected = per_trip(institutions(campuses), minutes).withColumn("provider", preferred_provider())
     rows = expected.join(reached, key, "left").selectExpr(
         "string(opeid8) AS opeid8", "travel_mode", "provider", "travel_minutes", *WORKING_AGE

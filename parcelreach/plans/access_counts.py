@@ -1,27 +1,64 @@
 """The stored number of campuses in reach of each parcel, built at once or kept up as polygons arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreach.functions.geo import map_region
 from parcelreach.operators.access import access_cube, count_changes, polygon_changes, scenario_index
+from parcelreach.operators.campuses import scenarios
 from parcelreach.operators.isochrones import POLYGON_KEY, preferred_files, usable_polygons
 from parcelreach.plans.isochrones import harvest
-from parcelreach.plans.study import Study
+from parcelreach.plans.parcels import build_parcel_layer
+from parcelreach.plans.study import Study, stored_parcels
 from parcelreach.settings import STUDY_MINUTES
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint
+from parcelreach.workspace import checkpoint, in_parallel, snapshot
 
+ACCESS_COUNTS = "access_counts"
+SCENARIOS = "scenarios"
 COUNTS = "mode_counts"
 COUNTED_POLYGONS = "counted_polygons"
 COUNT_KEY = ["shape_id", "travel_mode"]
 
+_WEIGHTED = ("shape_id", "tract", "tract_pct")
+
+
+class Reach:
+    """Which campuses reach which parcels within some durations. One prepared spatial join serves every use.
+
+    With a ``warehouse``, the ``counts`` replace its table ``access_counts`` and are read from there, and the ``grid``
+    replaces ``scenarios``.
+    """
+
+    def __init__(
+        self,
+        study: Study,
+        minutes: Sequence[int] = (STUDY_MINUTES,),
+        by_institution: bool = False,
+        warehouse: Warehouse | None = None,
+    ):
+        further = ["opeid8"] if by_institution else []
+        self.parcels, index, self.grid = in_parallel(
+            study.spark,
+            lambda: study.parcels.select(*_WEIGHTED, "x", "y"),
+            lambda: scenario_index(study.isochrones(minutes), *further),
+            lambda: checkpoint(scenarios(study.campuses, minutes)),
+        )
+        self.matches = index.join(self.parcels)
+        self.counts = access_cube(self.matches, _WEIGHTED)
+        if warehouse:
+            self.counts = warehouse.replace(ACCESS_COUNTS, self.counts)
+            warehouse.replace(SCENARIOS, self.grid)
+
 
 class ModeCounts:
     """The table ``mode_counts``: each parcel's ``institution_count`` per mode, where an absent row means 0.
 
     The polygons that have been counted are stored beside it, so that only new or outranking files cause work. Both
     tables advance through the same version numbers, the polygons first. A gap between them is an update that was
-    stopped halfway, and is closed before the next one starts.
+    stopped halfway, and is closed before the next one starts. Counts are stored by region, and a polygon touches few.
     """
 
     def __init__(self, warehouse: Warehouse, parcels: DataFrame, campuses: DataFrame):
@@ -33,35 +70,38 @@ class ModeCounts:
         """Counts polygon files in, and returns ``count_before`` and ``count_after`` wherever they differ."""
         warehouse = self._warehouse
         version = warehouse.next_version(COUNTED_POLYGONS)
-        arrived = usable_polygons(preferred_files(files, [STUDY_MINUTES]))
-        counted = warehouse.read(COUNTED_POLYGONS) if version else arrived.limit(0)
+        arrived = snapshot(usable_polygons(preferred_files(files, [STUDY_MINUTES])))
         if warehouse.next_version(COUNTS) < version:
-            self._apply(counted.where(f"version = {version - 1}"))
+            self._apply(warehouse.read(COUNTED_POLYGONS).where(f"version = {version - 1}"), version - 1)
+        counted = warehouse.lookup(COUNTED_POLYGONS, arrived, POLYGON_KEY) if version else arrived.limit(0)
         changes = checkpoint(polygon_changes(counted, arrived).withColumn("version", F.lit(version)))
-        warehouse.upsert(COUNTED_POLYGONS, changes, POLYGON_KEY)
-        return self._apply(changes)
-
-    def _apply(self, changes: DataFrame) -> DataFrame:
-        moved = count_changes(self._parcels, self._campuses, changes)
-        before = "0L"
-        if self._warehouse.has(COUNTS):
-            moved, before = (
-                moved.join(self._warehouse.read(COUNTS), COUNT_KEY, "left"),
-                "coalesce(institution_count, 0)",
-            )
-        updated = checkpoint(
-            moved.selectExpr(*COUNT_KEY, f"{before} AS count_before", f"{before} + change AS count_after")
-        )
-        self._warehouse.upsert(COUNTS, updated.selectExpr(*COUNT_KEY, "count_after AS institution_count"), COUNT_KEY)
-        return updated
+        warehouse.upsert(COUNTED_POLYGONS, changes, POLYGON_KEY, version=version)
+        return self._apply(changes, version)
+
+    def _apply(self, changes: DataFrame, version: int) -> DataFrame:
+        warehouse, before = self._warehouse, "0L"
+        moved = count_changes(self._parcels, self._campuses, changes).withColumn("region", map_region("x", "y"))
+        if warehouse.has(COUNTS):
+            moved, before = snapshot(moved), "coalesce(institution_count, 0)"
+            moved = moved.join(warehouse.lookup(COUNTS, moved, COUNT_KEY).drop("region"), COUNT_KEY, "left")
+        both = f"{before} AS count_before", f"{before} + change AS count_after"
+        updated = checkpoint(moved.selectExpr(*COUNT_KEY, "region", *both))
+        counts = updated.selectExpr(*COUNT_KEY, "region", "count_after AS institution_count")
+        warehouse.upsert(COUNTS, counts, COUNT_KEY, partition_by="region", version=version)
+        return updated.drop("region")
+
+
+def store_mapped_layer(study: Study, warehouse: Warehouse) -> Warehouse:
+    """Stores all that maps and exports start from: the parcel layer and its access counts."""
+    build_parcel_layer(study, warehouse)
+    study.parcels = stored_parcels(warehouse)
+    Reach(study, warehouse=warehouse)
+    return warehouse
 
 
 def parcel_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parcel and scenario, the campuses within 30 minutes. Counts of 0 have no row."""
-    study = Study(spark, data_dir)
-    parcels, index = study.homes_and(lambda: scenario_index(study.isochrones()))
-    counts = access_cube(parcels.select("shape_id", "x", "y"), index)
-    return Warehouse.scratch(spark).replace("access_counts", counts.drop("x", "y"))
+    return Reach(Study(spark, data_dir), warehouse=Warehouse.scratch(spark)).counts.drop("tract", "tract_pct")
 
 
 def access_count_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

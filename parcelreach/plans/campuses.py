@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelreach.operators.campuses import clean_campuses, scenario_sizes, scenarios
+from parcelreach.operators.campuses import CAMPUS_COLUMNS, clean_campuses, scenario_sizes, scenarios
 from parcelreach.operators.competition import markets
 from parcelreach.operators.geometry import shape_centres
 from parcelreach.operators.isochrones import attach_isochrones
@@ -15,8 +15,11 @@ NEAREST_CAMPUSES = 3
 
 
 def load_campuses(campus_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replaces the stored table ``campuses`` by the typed list. Repeated rows stay: each is counted as a campus."""
-    return warehouse.replace("campuses", clean_campuses(campus_rows))
+    """Replaces the stored table ``campuses`` by the typed list. Repeated rows stay: each is counted as a campus.
+
+    All columns are stored, and those that the analysis needs are returned.
+    """
+    return warehouse.replace("campuses", clean_campuses(campus_rows)).select(*CAMPUS_COLUMNS)
 
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from parcelreach.operators.audits import nesting_faults, polygon_findings
 from parcelreach.operators.coverage import covered_area, provider_overlap
 from parcelreach.operators.geometry import simplify_polygons
 from parcelreach.operators.isochrones import CAMPUS_IDS, POLYGON_KEY, TRIP
-from parcelreach.plans.study import Study
+from parcelreach.plans.study import Study, record_loaded_minutes
 from parcelreach.settings import LONGEST_MINUTES, STUDY_MINUTES, TRIAL_MINUTES, durations
 from parcelreach.sources.raw_files import read_isochrone_folder, write_geojson
 from parcelreach.sources.tables import read_table
@@ -58,6 +58,7 @@ def load_isochrones(
         loaded = warehouse.read("isochrones").where(F.col("travel_minutes").isin(*minutes))
         cleared = loaded.join(named.select(*TRIP).distinct(), list(TRIP), "left_anti")
     warehouse.upsert("isochrones", polygons, POLYGON_KEY, cleared)
+    record_loaded_minutes(warehouse, minutes)
     attached = isochrones.attach_isochrones(campuses, warehouse.read("isochrones"), minutes)
     return attached.select("campus_id", *TRIP, "provider", "file_path", "geom")
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreach.functions.campuses import EVERY
 from parcelreach.operators import maps
-from parcelreach.operators.access import count_reachable
 from parcelreach.operators.equity import geohash_rollup
 from parcelreach.operators.geometry import with_measures
 from parcelreach.operators.parcels import assign_tracts, with_use_class
-from parcelreach.plans.study import Study
-from parcelreach.settings import TRAVEL_MODES
-from parcelreach.sources.files import write_files
+from parcelreach.plans.access_counts import ACCESS_COUNTS, SCENARIOS, store_mapped_layer
+from parcelreach.plans.study import Study, stored_parcels
+from parcelreach.settings import STUDY_MINUTES, TRAVEL_MODES
+from parcelreach.sources.files import new_edition, write_files
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint, scratch_path
+from parcelreach.workspace import checkpoint
 
 GEOHASH_LENGTHS = (4, 5, 6, 7)
 OVERVIEW_ZOOMS = (8, 9, 10, 11, 12, 13)
@@ -26,15 +27,28 @@ def store_by_cell(shapes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("cell_extents", maps.cell_extents(stored))
 
 
-def publish_tiles(study: Study, folder: str) -> DataFrame:
-    """Writes the map tiles as zoom/x/y files with one GeoJSON Feature per line, and returns one row per file."""
-    parcels, index = study.homes_and(lambda: study.reach("travel_mode"))
-    counted = count_reachable(parcels.select("shape_id", "x", "y"), index).withColumn("reach", F.struct(*TRAVEL_MODES))
-    outlined = checkpoint(counted.join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id"))
-    features = maps.with_tile_file(checkpoint(maps.tile_features(outlined, OUTLINE_ZOOMS, OVERVIEW_ZOOMS)))
-    write_files(features.selectExpr("file_name", "position", "feature AS line"), folder)
+def publish_tiles(warehouse: Warehouse, folder: str, minutes: int = STUDY_MINUTES) -> DataFrame:
+    """Publishes the stored parcels and their stored counts as a new edition of map tiles, and lists its pages.
+
+    A page has one GeoJSON Feature per line, and zoom/x/pages.jsonl names the pages of every tile in that column.
+    Parcels whose outline can't be drawn go to the table ``unmapped_parcels``, with the reason.
+    """
+    labels = {mode: f"{EVERY}_{EVERY}_{mode}_{minutes}" for mode in TRAVEL_MODES}
+    if warehouse.read(SCENARIOS).where(F.col("travel_minutes") == minutes).isEmpty():
+        raise ValueError(f"No campuses were counted for {minutes} minutes: run the analysis for them first.")
+    by_mode = (F.expr(f"max(if(scenario = '{name}', institution_count, 0)) AS {mode}") for mode, name in labels.items())
+    counts = warehouse.read(ACCESS_COUNTS).where(F.col("scenario").isin(*labels.values()))
+    parcels = stored_parcels(warehouse).join(counts.groupBy("shape_id").agg(*by_mode), "shape_id", "left")
+    reach = F.struct(*TRAVEL_MODES).alias("reach")
+    parcels = checkpoint(parcels.fillna(0, TRAVEL_MODES).select("shape_id", "x", "y", "geom", reach))
+    warehouse.replace("unmapped_parcels", maps.with_outline_fault(parcels).select("shape_id", "fault").dropna())
+
+    features = maps.with_tile_file(checkpoint(maps.tile_features(parcels, OUTLINE_ZOOMS, OVERVIEW_ZOOMS)))
     summary = "count(*) AS features", "sum(parcels) AS parcels", "max(max_campuses) AS max_campuses"
-    return features.groupBy("zoom", "tile_x", "tile_y", "file_name").agg(*map(F.expr, summary))
+    pages = checkpoint(features.groupBy("zoom", "tile_x", "tile_y", "file_name").agg(*map(F.expr, summary)))
+    with new_edition(warehouse.spark, folder) as edition:
+        write_files(maps.page_manifests(pages).union(features.select("file_name", "position", "feature")), edition)
+    return pages
 
 
 def shape_grid_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +65,8 @@ def population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes zoomable tiles of parcel outlines with the campuses in reach by each mode, and lists the tiles."""
-    return publish_tiles(Study(spark, data_dir), scratch_path(spark, "tiles"))
+    warehouse = store_mapped_layer(Study(spark, data_dir), Warehouse.scratch(spark))
+    return publish_tiles(warehouse, warehouse.path("tiles"))
 
 
 def land_use_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:

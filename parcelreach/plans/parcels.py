@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from parcelreach.operators import parcels
 from parcelreach.operators.audits import population_balance
 from parcelreach.operators.geometry import with_measures
-from parcelreach.operators.skew import salt_both
+from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.study import Study
 from parcelreach.settings import GROUPS
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
 
-SHAPES_PER_SLICE = 1000
+OVERSIZE_PARCELS = "oversize_parcels"
+LOADED_COUNTIES = "loaded_counties"
 LAYER_COLUMNS = ("shape_id", "src", "tax_id", "use_code", "units", "area", "ctr_x", "ctr_y", "tract", "tract_pct")
+STORED_COLUMNS = (*LAYER_COLUMNS, "geom", "geohash")
 
 
 def stage_counties(study: Study, warehouse: Warehouse, keep_staging: bool) -> list[DataFrame]:
@@ -41,8 +43,7 @@ def stage_counties(study: Study, warehouse: Warehouse, keep_staging: bool) -> li
 
 def load_county_parcels(study: Study, warehouse: Warehouse, keep_staging: bool = False) -> DataFrame:
     """Replaces ``county_parcels`` by every active county's residential parcels, not yet deduplicated."""
-    sliced = salt_both(*stage_counties(study, warehouse, keep_staging), parcels.ACCOUNT, SHAPES_PER_SLICE)
-    loaded = parcels.residential_parcels(*sliced, on=(*parcels.ACCOUNT, "slice"))
+    loaded = parcels.every_match(*stage_counties(study, warehouse, keep_staging))
     columns = "shape_id", "src", "tax_id", "use_code", "units", "file_name", "line_no", "geom"
     return warehouse.replace("county_parcels", loaded.select(*columns))
 
@@ -50,29 +51,46 @@ def load_county_parcels(study: Study, warehouse: Warehouse, keep_staging: bool =
 def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool = False) -> DataFrame:
     """Replaces the weighted layer ``parcels`` and its ``oversize_audit``, and adds each tract's land to ``census``.
 
-    Parcels go through the joins as a few numbers. Their outlines are fetched again only for the final write.
+    Parcels go through the joins as a few numbers. Their outlines are fetched again only for the final write. The
+    ``oversize_parcels`` and ``loaded_counties`` are stored too, so that further counties can be merged in later.
     """
     shapes, records = stage_counties(study, warehouse, keep_staging)
     records, tracts = in_parallel(study.spark, lambda: checkpoint(records), lambda: study.tracts)
-    distinct = parcels.distinct_parcels(shapes, parcels.first_records(records))
-    distinct = checkpoint(distinct.drop("geohash", "file_name", "line_no"))
-    located = parcels.assign_tracts(parcels.drop_oversize(distinct.where("x IS NOT NULL")), tracts)
-    unlocated = parcels.with_every_record(distinct.where("x IS NULL"), records)
-    placed = checkpoint(located.unionByName(unlocated, allowMissingColumns=True))
-    outlined = parcels.area_weights(placed).join(study.table("parcel_shapes").select("shape_id", "geom"), "shape_id")
-    layer = outlined.withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"})
+    distinct = checkpoint(parcels.distinct_parcels(shapes, parcels.first_records(records)).drop("file_name", "line_no"))
+    placed = checkpoint(place_parcels(distinct, records, tracts))
+    layer = with_outlines(parcels.area_weights(placed), study)
     if warehouse.has("census"):
         census = warehouse.read("census").drop("residential_area")
     else:
         census = study.table("tract_shapes").withColumnRenamed("geoid", "tract")
     land = parcels.tract_land(placed).select("tract", "residential_area")
-    stored, _, _ = in_parallel(
+    stored, *_ = in_parallel(
         study.spark,
-        lambda: warehouse.replace("parcels", layer.select(*LAYER_COLUMNS, "geom")),
+        lambda: warehouse.replace("parcels", layer, partition_by="src"),
+        lambda: warehouse.replace(OVERSIZE_PARCELS, oversize_parcels(distinct), partition_by="src"),
+        lambda: warehouse.replace(LOADED_COUNTIES, study.sources.where("active").select("src")),
         lambda: warehouse.replace("oversize_audit", parcels.removal_audit(distinct)),
         lambda: warehouse.replace("census", census.join(land, "tract", "left")),
     )
-    return stored
+    return stored.drop("geohash")
+
+
+def place_parcels(distinct: DataFrame, records: DataFrame, tracts: PolygonIndex) -> DataFrame:
+    """The distinct parcels of plausible size, each with its ``tract``. Those without an outline have none."""
+    located = parcels.assign_tracts(parcels.drop_oversize(distinct.where("x IS NOT NULL")), tracts)
+    unlocated = parcels.with_every_record(distinct.where("x IS NULL"), records)
+    return located.unionByName(unlocated, allowMissingColumns=True)
+
+
+def with_outlines(weighted: DataFrame, study: Study) -> DataFrame:
+    """Weighted parcels in the columns of the stored layer."""
+    outlined = weighted.join(study.home_outlines, "shape_id")
+    return outlined.withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"}).select(*STORED_COLUMNS)
+
+
+def oversize_parcels(distinct: DataFrame) -> DataFrame:
+    """The parcels dropped for their size. They are remembered because they still displace their duplicates."""
+    return distinct.where(parcels.is_oversize()).select("shape_id", "src", "tax_id", "geohash", "use_code", "area")
 
 
 def county_parcel_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.operators.access import access_cube, scenario_index
-from parcelreach.operators.campuses import scenarios
 from parcelreach.operators.census import region_totals
 from parcelreach.operators.reports import FAMILIES, POPULATION, at_least, institution_population, scenario_reports
-from parcelreach.plans.study import Study
+from parcelreach.plans.access_counts import Reach
+from parcelreach.plans.study import StoredStudy, Study
 from parcelreach.settings import STUDY_MINUTES
 from parcelreach.sources import report_files
 from parcelreach.sources.files import write_files
@@ -18,31 +17,32 @@ from parcelreach.workspace import checkpoint, in_parallel
 
 
 class Analysis:
-    """The reports of a study for some durations. One index of the polygons serves them all."""
-
-    def __init__(self, study: Study, minutes: Sequence[int] = (STUDY_MINUTES,), by_institution: bool = True):
+    """The reports of a study for some durations. With a ``warehouse`` the counts behind them are stored there."""
+
+    def __init__(
+        self,
+        study: Study,
+        minutes: Sequence[int] = (STUDY_MINUTES,),
+        by_institution: bool = True,
+        warehouse: Warehouse | None = None,
+    ):
         self._study = study
         self._minutes = minutes
-        further = ["opeid8"] if by_institution else []
-        _, census, self._index, self.grid = in_parallel(
-            study.spark,
-            lambda: study.parcels,
-            lambda: study.census,
-            lambda: scenario_index(study.isochrones(minutes), *further),
-            lambda: checkpoint(scenarios(study.campuses, minutes)),
+        self._reach, census = in_parallel(
+            study.spark, lambda: Reach(study, minutes, by_institution, warehouse), lambda: study.census
         )
+        self.grid = self._reach.grid
         self._totals = region_totals(census, study.sources)
 
     def exact_reports(self, families: Sequence[str] = tuple(FAMILIES)) -> DataFrame:
         """The scenario reports for exactly each count of campuses."""
-        parcels = self._study.parcels.where("tract IS NOT NULL").select("shape_id", "x", "y", "tract", "tract_pct")
-        counts = access_cube(parcels, self._index)
-        return scenario_reports(parcels, counts, self._study.census, self._totals, self.grid, families)
+        reach = self._reach
+        return scenario_reports(reach.parcels, reach.counts, self._study.census, self._totals, self.grid, families)
 
     def institution_report(self) -> DataFrame:
         """The people in reach of each institution. Needs ``by_institution``."""
         study = self._study
-        return institution_population(study.residents, self._index, study.campuses, self._totals, self._minutes)
+        return institution_population(self._reach.matches, study.census, study.campuses, self._totals, self._minutes)
 
     def write_scenarios(
         self, folder: str, families: Sequence[str] = tuple(FAMILIES), accumulate: bool = True
@@ -63,11 +63,21 @@ class Analysis:
         return report
 
 
-def publish(study: Study, folder: str, minutes: Sequence[int] = (STUDY_MINUTES,)) -> None:
-    """Writes all reports into ``folder``, replacing files of the same names, and then its index."""
-    analysis = Analysis(study, minutes)
+def publish(
+    study: Study, folder: str, minutes: Sequence[int] = (STUDY_MINUTES,), warehouse: Warehouse | None = None
+) -> None:
+    """Writes all reports into ``folder``, replacing files of the same names, and then the index of just those.
+
+    Other files are left alone. Among them may be reports of scenarios that no longer exist, so readers go by the index.
+    """
+    analysis = Analysis(study, minutes, warehouse=warehouse)
     in_parallel(study.spark, lambda: analysis.write_scenarios(folder), lambda: analysis.write_institutions(folder))
-    report_files.write_index(study.spark, folder)
+    report_files.write_index(report_files.scenario_files(analysis.grid), folder)
+
+
+def analyse(warehouse: Warehouse, folder: str, minutes: Sequence[int] = (STUDY_MINUTES,)) -> None:
+    """The analysis phase: from the stored tables alone, replaces the stored counts and publishes their reports."""
+    publish(StoredStudy(warehouse), folder, minutes, warehouse)
 
 
 def accumulate_files(folder: str, warehouse: Warehouse) -> DataFrame:

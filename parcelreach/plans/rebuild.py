@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelreach.operators.reports import with_measures_named
 from parcelreach.plans.campuses import load_campuses
 from parcelreach.plans.census import load_census
+from parcelreach.plans.deliveries import load_boundaries
 from parcelreach.plans.isochrones import load_isochrones
 from parcelreach.plans.parcels import build_parcel_layer
-from parcelreach.plans.publishing import publish
-from parcelreach.plans.study import StoredStudy, Study
+from parcelreach.plans.publishing import analyse
+from parcelreach.plans.study import Study
 from parcelreach.settings import STUDY_MINUTES, durations
 from parcelreach.sources.report_files import parse_reports, read_report_lines
 from parcelreach.sources.warehouse import Warehouse
@@ -44,8 +45,14 @@ class RebuildOptions:
             raise ValueError(f"Durations must be whole steps below the longest, which {self.minutes} are not.")
 
 
-def rebuild(study: Study, warehouse: Warehouse, report_folder: str, options: RebuildOptions | None = None) -> None:
-    """Reloads the settings, campuses and census, and runs the phases that are switched on."""
+def rebuild(
+    study: Study,
+    warehouse: Warehouse,
+    report_folder: str,
+    options: RebuildOptions | None = None,
+    boundary_zips: DataFrame | None = None,
+) -> None:
+    """Reloads the settings, campuses, census and any zipped boundaries, and runs the phases that are switched on."""
     options = options or RebuildOptions()
     run_id = options.run_id or uuid.uuid4().hex[:12]
     logger.info("Starting run %s.", run_id)
@@ -66,6 +73,8 @@ def rebuild(study: Study, warehouse: Warehouse, report_folder: str, options: Reb
 
     def travel() -> None:
         warehouse.replace("county_sources", study.sources)
+        if boundary_zips is not None:
+            load_boundaries(boundary_zips, warehouse)
         campuses = load_campuses(study.table("campus_rows"), warehouse)
         phase(
             "isochrone",
@@ -75,7 +84,7 @@ def rebuild(study: Study, warehouse: Warehouse, report_folder: str, options: Reb
 
     in_parallel(study.spark, land, travel)
     if options.analysis:
-        publish(StoredStudy(warehouse), report_folder, options.minutes)
+        analyse(warehouse, report_folder, options.minutes)
         logger.info("Published the reports in %s.", report_folder)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators.audits import identical_reports, report_growth
 from parcelreach.operators.reports import POPULATION, family_table, with_measures_named
-from parcelreach.plans.publishing import Analysis, accumulate_files, publish
+from parcelreach.plans.publishing import Analysis, accumulate_files, analyse, publish
 from parcelreach.plans.rebuild import RebuildOptions, rebuild
-from parcelreach.plans.study import StoredStudy, Study
+from parcelreach.plans.study import Study
 from parcelreach.sources.report_files import INDEX_FILE, read_report_lines, with_scenario
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import measured, scratch_path
@@ -44,7 +44,7 @@ def analysis_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     folder = warehouse.path("reports")
     rebuild(Study(spark, data_dir), warehouse, folder, RebuildOptions(analysis=False))
-    publish(StoredStudy(warehouse), folder)
+    analyse(warehouse, folder)
 
     lines = read_report_lines(spark, folder)
     index = lines.where(f"file_name = '{INDEX_FILE}'").selectExpr("fields[0] AS file_name", "line_no AS index_line")

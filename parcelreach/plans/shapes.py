@@ -13,7 +13,6 @@ from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.study import Study
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint
 
 MIN_OVERLAP_SHARE = 0.1
 AREA_PERCENTILES = (1, 25, 50, 75, 95, 99)
@@ -48,20 +47,22 @@ def shape_tract_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_isochrone_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores every pair of a shape and a polygon file that holds its centre, and sums the pairs up per file."""
-    study = Study(spark, data_dir)
-    files = checkpoint(scan_files(study.table("isochrone_files")).where("status = 'ok'").select("file_path", "geom"))
-    matches = PolygonIndex(files).join(shape_centres(study.table("parcel_shapes")))
-    pairs = Warehouse.scratch(spark).replace(
-        "shape_polygon_pairs", matches.select("shape_id", "file_path", "on_border")
-    )
-    sums = pairs.groupBy("file_path").agg(
+    """Stores every pair of a shape and a polygon file that holds its centre, and sums the pairs up per file.
+
+    Tiles and pairs name a polygon by a number, which the stored table ``polygon_files`` resolves.
+    """
+    study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
+    usable = scan_files(study.table("isochrone_files")).where("status = 'ok'").select("file_path", "geom")
+    files = warehouse.replace("polygon_files", usable.withColumn("polygon_id", F.monotonically_increasing_id()))
+    matches = PolygonIndex(files.drop("file_path")).join(shape_centres(study.table("parcel_shapes")))
+    pairs = warehouse.replace("shape_polygon_pairs", matches.select("shape_id", "polygon_id", "on_border"))
+    sums = pairs.groupBy("polygon_id").agg(
         F.expr("count_if(NOT on_border) AS n_inside"),
         F.expr("count(*) AS n_touching"),
         F.expr("min(shape_id) AS min_shape_id"),
         F.expr("max(shape_id) AS max_shape_id"),
     )
-    return files.select("file_path").join(sums, "file_path", "left").fillna(0, ["n_inside", "n_touching"])
+    return files.join(sums, "polygon_id", "left").drop("polygon_id", "geom").fillna(0, ["n_inside", "n_touching"])
 
 
 def overlapping_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators import parcels, rolls
 from parcelreach.operators.access import reach_index
-from parcelreach.operators.campuses import clean_campuses
+from parcelreach.operators.campuses import CAMPUS_COLUMNS, clean_campuses
 from parcelreach.operators.census import apportion, attach_measures
 from parcelreach.operators.isochrones import campus_polygons, preferred_files, usable_polygons
 from parcelreach.operators.spatial_join import PolygonIndex
@@ -49,7 +49,7 @@ class Study:
     @cached_property
     def campuses(self) -> DataFrame:
         """The typed campus list."""
-        return clean_campuses(self.table("campus_rows"))
+        return clean_campuses(self.table("campus_rows")).select(*CAMPUS_COLUMNS)
 
     @cached_property
     def census(self) -> DataFrame:
@@ -71,6 +71,11 @@ class Study:
         """The shapes of the active counties, with their tax ids."""
         return parcels.identify_shapes(self.table("parcel_shapes"), self.sources.where("active"))
 
+    @cached_property
+    def home_outlines(self) -> DataFrame:
+        """The ``geom`` of each ``shape_id`` that may be a home, for joining back to parcels that have shed it."""
+        return parcels.possible_homes(self.active_shapes).select("shape_id", "geom")
+
     @cached_property
     def tracts(self) -> PolygonIndex:
         """The tract outlines, ready for spatial joins."""
@@ -127,12 +132,30 @@ class StoredStudy(Study):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark)
         self.sources = warehouse.read("county_sources")
-        self.campuses = warehouse.read("campuses")
+        self.campuses = warehouse.read("campuses").select(*CAMPUS_COLUMNS)
         self.census = warehouse.read("census").drop("geom")
-        layer = warehouse.read("parcels").withColumnsRenamed({"ctr_x": "x", "ctr_y": "y"})
-        self.homes = self.parcels = layer.where("x IS NOT NULL").drop("geom")
+        self.homes = self.parcels = stored_parcels(warehouse).drop("geom")
         self._polygons = warehouse.read("isochrones")
+        self._warehouse = warehouse
 
     def polygons(self, minutes: Sequence[int] = (STUDY_MINUTES,), modes: Sequence[str] = TRAVEL_MODES) -> DataFrame:
-        """The stored polygons for the given trips."""
+        """The stored polygons for the given trips. A duration that was never loaded would read as 'nobody in reach'."""
+        if absent := [duration for duration in minutes if not self._warehouse.root.has(_loaded_marker(duration))]:
+            raise ValueError(f"No polygons were loaded for {absent} minutes: run the isochrone phase for them first.")
         return self._polygons.where(F.col("travel_minutes").isin(*minutes) & F.col("travel_mode").isin(*modes))
+
+
+def stored_parcels(warehouse: Warehouse) -> DataFrame:
+    """The parcels of the stored layer that have a centre, which is named ``x`` and ``y``."""
+    return warehouse.read("parcels").withColumnsRenamed({"ctr_x": "x", "ctr_y": "y"}).where("x IS NOT NULL")
+
+
+def record_loaded_minutes(warehouse: Warehouse, minutes: Sequence[int]) -> None:
+    """Notes that the stored polygons are complete for these durations, even where there are none."""
+    for marker in map(_loaded_marker, minutes):
+        if not warehouse.root.has(marker):
+            warehouse.root.add_text(marker, "")
+
+
+def _loaded_marker(minutes: int) -> str:
+    return f"loaded_minutes/{minutes}.done"

@@ -19,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     # One run compiles more classes than the default 100, and most of them are needed again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streams remember the id of every reply, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

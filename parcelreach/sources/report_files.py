@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators.reports import FAMILIES, POPULATION, RATIO_PLACES, with_measures_named
 from parcelreach.settings import TRAVEL_MODES, WORKING_AGE
-from parcelreach.sources.files import read_files, read_lines, write_files
+from parcelreach.sources.files import Folder, read_lines, write_files
 
 INDEX_FILE = "index.txt"
 INSTITUTION_FILE = "institution_pop.tsv"
@@ -58,15 +58,22 @@ def institution_lines(report: DataFrame) -> DataFrame:
     return lines.selectExpr(f"'{INSTITUTION_FILE}' AS file_name", "position", "line")
 
 
-def write_index(spark: SparkSession, folder: str) -> None:
-    """Lists all other files of the folder in code-point order. Call it last: it marks the folder complete."""
-    names = read_files(spark, folder).where(f"file_name != '{INDEX_FILE}'")
-    write_files(names.selectExpr(f"'{INDEX_FILE}' AS file_name", "file_name AS position", "file_name AS line"), folder)
+def write_index(files: DataFrame, folder: str) -> None:
+    """Lists the ``scenario_files`` and the institution report in code-point order. Call it last: it ends a run."""
+    names = files.sparkSession.sql(f"SELECT '{INSTITUTION_FILE}' AS line").union(files.select(scenario_file_name()))
+    write_files(names.selectExpr(f"'{INDEX_FILE}' AS file_name", "line AS position", "line"), folder)
 
 
 def read_report_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The lines of the published files: ``file_name``, ``line_no`` and the array of their ``fields``."""
-    return read_lines(spark, folder, glob).selectExpr("file_name", "line_no", "split(string(line), '\\t') AS fields")
+    """The lines of the published files: ``file_name``, ``line_no`` and the array of their ``fields``.
+
+    Where the folder has an index, only it and the files that it lists count.
+    """
+    lines, root = read_lines(spark, folder, glob), Folder(spark, folder)
+    if root.has(INDEX_FILE):
+        listed = spark.read.text(f"{root.pattern}/{INDEX_FILE}").union(spark.sql(f"SELECT '{INDEX_FILE}'"))
+        lines = lines.join(listed.toDF("file_name"), "file_name", "left_semi")
+    return lines.selectExpr("file_name", "line_no", "split(string(line), '\\t') AS fields")
 
 
 def with_scenario(files: DataFrame) -> DataFrame:

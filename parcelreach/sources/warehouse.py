@@ -3,35 +3,29 @@
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelreach.operators.skew import join_summary
 from parcelreach.sources.files import Folder
-from parcelreach.workspace import scratch_path
+from parcelreach.workspace import scratch_path, snapshot
 
-_MARKER = "_complete.json"
-# Spark would read a partition named by the empty string back as null.
-_EMPTY_PARTITION = "__empty__"
-# After this many upserts the next one writes the table whole, which keeps reads short.
-MAX_CHANGE_SETS = 8
+# The session setting for the number of hash buckets of a new upserted table, with its default.
+BUCKETS = ("spark.parcelreach.warehouse.buckets", "16")
 
-
-class _Version(NamedTuple):
-    number: int
-    is_whole: bool
-    folder: str
+_BUCKET = "_bucket"
+_WRITE = "_write"
+# Spark would give the empty string and null the same folder.
+_EMPTY_PARTITION, _NULL_PARTITION = "__empty__", "__null__"
 
 
 class Warehouse:
-    """A folder of Parquet tables that can be replaced and upserted safely, by one writer per table.
+    """A folder of partitioned Parquet tables that can be replaced and upserted safely, by one writer per table.
 
-    Every write goes to a new numbered folder and counts only once its marker is there. A job that stops halfway
-    leaves the table as it was, a job may read the table that it writes, and nothing is ever deleted.
+    Every write goes to a new folder, and counts only once a numbered marker says which partitions to take from which
+    folder. A job that stops halfway leaves the table as it was, a job may read the table that it writes, and nothing
+    is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,28 +43,27 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         """Whether the table has been written."""
-        return bool(self._current(table))
+        return self.next_version(table) > 0
 
     def next_version(self, table: str) -> int:
         """The number that the table's next write will get, from 0."""
-        return _next_number(self._current(table))
+        markers = (name for name in self.root.names_descending(f"{table}/_versions") if name.endswith(".json"))
+        return int(next(markers, "-1").removesuffix(".json")) + 1
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        versions = self._current(table)
-        if not versions:
-            raise FileNotFoundError(f"No table {table!r} in {self.root.uri}: run the phase that stores it first.")
-        markers = [self._marker(version) for version in versions]
-        base, *change_sets = (self._scan(version.folder, marker) for version, marker in zip(versions, markers))
-        return _apply_changes(base, change_sets, markers[-1]["keys"])
+        return self._scan(table, self._marker(table))
 
     def lookup(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with the keys of ``wanted``. If that is a small snapshot, the table isn't shuffled."""
-        return self.read(table).join(wanted, list(keys), "left_semi")
+        """The stored rows with the keys of the snapshot ``wanted``. Only the partitions of those keys are read."""
+        marker = self._marker(table)
+        stored = self._scan(table, marker, _partitions(wanted, marker))
+        return stored.withColumn("_key", F.struct(*keys)).join(_keys(wanted, keys), "_key", "left_semi").drop("_key")
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Makes ``rows`` the whole table, and returns them as stored."""
-        return self._write(table, self.next_version(table), rows, (), partition_by)
+        self._write(table, self.next_version(table), rows, {"partition_by": partition_by})
+        return self.read(table)
 
     def upsert(
         self,
@@ -81,75 +74,93 @@ class Warehouse:
         partition_by: str | None = None,
         version: int | None = None,
     ) -> None:
-        """Replaces all stored rows of each key that occurs in ``rows`` or ``cleared``. Others aren't rewritten.
+        """Replaces all stored rows of each key that occurs in ``rows`` or ``cleared``, rewriting only their partitions.
+
+        A table keeps the partitioning that it began with: a text column that follows from the key, which ``cleared``
+        must then have too, or else hash buckets of the key. Without any change nothing is written.
 
         A stream passes its batch id as ``version``. The latest version may come again after a restart, and is skipped.
         """
-        versions = self._current(table)
-        number = _next_number(versions) if version is None else version
-        if versions and number == versions[-1].number:
+        due = self.next_version(table)
+        number = due if version is None else version
+        if number == due - 1:
             return
-        if number < _next_number(versions):
-            raise ValueError(
-                f"Table {table!r} is past version {number}: its stream's progress was lost or is another's."
-            )
-        if not versions:
-            self._write(table, number, rows, (), partition_by)
+        if number < due:
+            raise ValueError(f"Table {table!r} is past version {number}: its stream lost its progress or is another's.")
+        if not due:
+            buckets = {"partition_by": _BUCKET, "keys": keys, "buckets": int(self.spark.conf.get(*BUCKETS))}
+            self._write(table, number, rows, {"partition_by": partition_by} if partition_by else buckets)
             return
-        changes = rows.withColumn("_present", F.lit(True))
+        marker = self._marker(table)
+        if not marker["partition_by"]:
+            raise ValueError(f"Table {table!r} was stored without partitions, so it can only be replaced.")
+        rows = named = snapshot(rows)
         if cleared is not None:
-            changes = changes.unionByName(cleared.select(*keys), allowMissingColumns=True)
-        if len(versions) > MAX_CHANGE_SETS:
-            self._write(table, number, _apply_changes(self.read(table), [changes], keys), (), partition_by)
+            columns = [name for name in rows.columns if name in (*keys, marker["partition_by"])]
+            named = snapshot(rows.select(columns).union(cleared.select(columns)).distinct())
+        if touched := _partitions(named, marker):
+            stored = self._scan(table, marker, touched).withColumn("_key", F.struct(*keys))
+            others = stored.join(_keys(named, keys), "_key", "left_anti").drop("_key")
+            self._write(table, number, others.unionByName(rows), marker, touched)
+        elif version is not None:
+            self._commit(table, number, marker)
+
+    def _write(self, table: str, number: int, rows: DataFrame, marker: dict, touched: list | None = None) -> None:
+        """Stores the whole table, or the ``touched`` partitions of it."""
+        write, column = f"v{number}-{uuid.uuid4().hex[:8]}", marker["partition_by"]
+        if touched is None:
+            marker = marker | {"schema": rows.schema.jsonValue(), "base": write, "rewritten": {}}
         else:
-            self._write(table, number, changes, keys, partition_by)
-
-    def _current(self, table: str) -> list[_Version]:
-        """The latest whole version, followed by the change sets since."""
-        versions: list[_Version] = []
-        for name in self.root.names_descending(table):
-            if self.root.has(f"{table}/{name}/{_MARKER}"):
-                number, kind, _ = name.split("-")
-                versions.insert(0, _Version(int(number), kind == "whole", f"{table}/{name}"))
-                if versions[0].is_whole:
-                    break
-        return versions
-
-    def _write(
-        self, table: str, number: int, rows: DataFrame, keys: Sequence[str], partition_by: str | None
-    ) -> DataFrame:
-        folder = f"{table}/{number:010d}-{'changes' if keys else 'whole'}-{uuid.uuid4().hex[:8]}"
-        marker = {"schema": rows.schema.jsonValue(), "keys": keys, "partition_by": partition_by}
-        if partition_by:
+            marker = marker | {"rewritten": marker["rewritten"] | dict.fromkeys(touched, write)}
+        if column:
             # Rebalancing gathers a small partition into one file and still splits a large one among tasks.
-            rows = rows.replace("", _EMPTY_PARTITION, partition_by).hint("rebalance", partition_by)
-        rows.write.parquet(self.path(folder), partitionBy=partition_by)
-        self.root.add_text(f"{folder}/{_MARKER}", json.dumps(marker))
-        return self._scan(folder, marker)
-
-    def _marker(self, version: _Version) -> dict:
-        return json.loads(self.root.read_text(f"{version.folder}/{_MARKER}"))
-
-    def _scan(self, folder: str, marker: dict) -> DataFrame:
-        schema = StructType.fromJson(marker["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root.pattern}/{folder}")
-        if marker["partition_by"]:
-            return rows.replace(_EMPTY_PARTITION, "", marker["partition_by"]).select(*schema.names)
-        return rows
-
-
-def _next_number(versions: list[_Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
-
-
-def _apply_changes(base: DataFrame, change_sets: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key the rows of the last change set that names it, or else those of ``base``."""
-    if not change_sets:
-        return base
-    key = f"struct({', '.join(keys)}) AS _key"
-    numbered = (rows.selectExpr("*", key, f"{i} AS _turn") for i, rows in enumerate(change_sets, 1))
-    changes = reduce(DataFrame.unionByName, numbered)
-    latest = changes.groupBy("_key").agg(F.expr("max(_turn) AS _latest"))
-    everything = base.selectExpr("*", "true AS _present", key, "0 AS _turn").unionByName(changes)
-    current = join_summary(everything, latest, "_key", "left").where("_present AND _turn = coalesce(_latest, 0)")
-    return current.select(*base.columns)
+            rows = rows.withColumn(column, _partition(marker)).hint("rebalance", column)
+        rows.write.parquet(self.path(f"{table}/{_WRITE}={write}"), partitionBy=column)
+        self._commit(table, number, marker)
+
+    def _commit(self, table: str, number: int, marker: dict) -> None:
+        self.root.add_text(_marker_name(table, number), json.dumps(marker))
+
+    def _marker(self, table: str) -> dict:
+        if not (due := self.next_version(table)):
+            raise FileNotFoundError(f"No table {table!r} in {self.root.uri}: run the phase that stores it first.")
+        return json.loads(self.root.read_text(_marker_name(table, due - 1)))
+
+    def _scan(self, table: str, marker: dict, partitions: list | None = None) -> DataFrame:
+        schema, column = StructType.fromJson(marker["schema"]), marker["partition_by"]
+        base, rewritten = marker["base"], marker["rewritten"]
+        writes = {rewritten.get(name, base) for name in partitions} if partitions else {base, *rewritten.values()}
+        in_paths = f"{_WRITE} string, {_BUCKET} string" if column == _BUCKET else f"{_WRITE} string"
+        reader = self.spark.read.schema(StructType([*schema, *StructType.fromDDL(in_paths)]))
+        folders = (f"{self.root.pattern}/{table}/{_WRITE}={write}" for write in sorted(writes))
+        rows = reader.option("basePath", self.path(table)).parquet(*folders)
+        # Both filters are on partition columns alone, so they choose folders before any file is opened.
+        if partitions is not None:
+            rows = rows.where(F.col(column).isin(partitions))
+        if rewritten:
+            holders = F.from_json(F.lit(json.dumps(rewritten)), "map<string,string>")
+            rows = rows.where(F.col(_WRITE) == F.coalesce(holders[F.col(column)], F.lit(base)))
+        if column:
+            rows = rows.replace({_EMPTY_PARTITION: "", _NULL_PARTITION: None}, subset=column)
+        return rows.drop(_WRITE, _BUCKET).to(schema.toNullable())
+
+
+def _marker_name(table: str, number: int) -> str:
+    return f"{table}/_versions/{number:010d}.json"
+
+
+def _keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys as one struct, in which nulls are equal."""
+    return rows.select(F.struct(*keys).alias("_key"))
+
+
+def _partition(marker: dict) -> Column:
+    if marker["partition_by"] == _BUCKET:
+        return F.pmod(F.xxhash64(*marker["keys"]), marker["buckets"]).cast("string")
+    name = F.col(marker["partition_by"])
+    return F.when(name == "", _EMPTY_PARTITION).when(name.isNull(), _NULL_PARTITION).otherwise(name)
+
+
+def _partitions(rows: DataFrame, marker: dict) -> list:
+    """The names of the partitions that the rows belong to. There are only as many as counties, map cells or buckets."""
+    return [name for (name,) in rows.select(_partition(marker)).distinct().collect()]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelreach.functions.geo import REGION_LENGTH
 from parcelreach.operators import parcels, rolls
 from parcelreach.operators.campuses import per_mode
 from parcelreach.operators.parcels import ACCOUNT
@@ -18,6 +19,7 @@ SURVIVORS = "surviving_parcels"
 
 # Parcels without a tax id are never duplicates, so each is told apart by its own shape id.
 _DUPLICATE_KEY = "struct(tax_id, geohash, if(tax_id IS NULL, shape_id, NULL) AS lone_shape) AS duplicate_key"
+_REGION = f"left(geohash, {REGION_LENGTH}) AS region"
 
 
 def track_accounts(
@@ -45,7 +47,7 @@ def track_accounts(
         if warehouse.has(ACCOUNTS):
             accounts = snapshot(accounts)
             accounts = totals(accounts.unionByName(warehouse.lookup(ACCOUNTS, accounts, ACCOUNT)))
-        warehouse.upsert(ACCOUNTS, accounts, ACCOUNT, version=number)
+        warehouse.upsert(ACCOUNTS, accounts, ACCOUNT, partition_by="src", version=number)
 
     return start(roll_lines, warehouse, ACCOUNTS, store, interval)
 
@@ -69,13 +71,14 @@ def track_parcels(shapes: DataFrame, study: Study, warehouse: Warehouse, interva
 
     def store(batch: DataFrame, number: int) -> None:
         best = parcels.distinct_parcels(parcels.identify_shapes(batch, active), accounts).where("x IS NOT NULL")
-        best = best.selectExpr(_DUPLICATE_KEY, "src", "shape_id", "use_code", "units", "area", "x", "y")
+        best = best.selectExpr(_DUPLICATE_KEY, _REGION, "src", "shape_id", "use_code", "units", "area", "x", "y")
         if warehouse.has(SURVIVORS):
             best = snapshot(best)
             rivals = warehouse.lookup(SURVIVORS, best, ["duplicate_key"])
             held = rivals.selectExpr("duplicate_key", "struct(src, shape_id) AS held")
             best = best.join(held, "duplicate_key", "left").where("held IS NULL OR struct(src, shape_id) < held")
-        warehouse.upsert(SURVIVORS, parcels.assign_tracts(best.drop("held"), tracts), ["duplicate_key"], version=number)
+        placed = parcels.assign_tracts(best.drop("held"), tracts)
+        warehouse.upsert(SURVIVORS, placed, ["duplicate_key"], partition_by="region", version=number)
 
     return start(shapes, warehouse, SURVIVORS, store, interval)
 

@@ -1,7 +1,8 @@
 """Streams over the log of provider replies.
 
-Replies can be logged days late and must still count, so these streams set no watermark. Their state grows with the
-number of replies; on a cluster, keep it in Spark's RocksDB state store.
+Replies can be logged days late and must still count, so these streams set no watermark. Their state is the ids of
+the replies seen and the hourly counts, which ``build_session`` keeps on disk in RocksDB. Polygons and sessions are
+merged into the buckets of the stored table that a batch touches.
 """
 
 from pyspark.sql import DataFrame
@@ -21,16 +22,25 @@ SESSION_GAP_SECONDS = 600
 
 def track_requests(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keeps ``requests`` current: each request's number of replies, and the earliest reply with a polygon."""
-    earliest = "min_by(struct(response_id, geom), if(geom IS NULL, NULL, struct(received_at, response_id))) AS winner"
-    requests = (
-        _distinct_replies(responses.dropna(subset=list(CAMPUS_IDS)), *REQUEST, "received_at", "geom")
-        .groupBy(*REQUEST)
-        .agg(F.expr("count(*) AS replies"), F.expr(earliest))
-        .select(*REQUEST, "replies", "winner.*")
-    )
-    return start(
-        requests, warehouse, REQUESTS, lambda rows, n: warehouse.upsert(REQUESTS, rows, REQUEST, version=n), interval
-    )
+    earliest = "min_by(winner, if(winner.geom IS NULL, NULL, struct(winner.received_at, winner.response_id))) AS winner"
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*REQUEST).agg(F.expr("sum(replies) AS replies"), F.expr(earliest))
+
+    def store(replies: DataFrame, number: int) -> None:
+        requests = totals(replies)
+        if warehouse.has(REQUESTS):
+            requests = totals(requests.unionByName(warehouse.lookup(REQUESTS, replies, REQUEST)))
+        warehouse.upsert(REQUESTS, requests, REQUEST, version=number)
+
+    each = "1L AS replies", "struct(received_at, response_id, geom) AS winner"
+    replies = _distinct_replies(responses.dropna(subset=list(CAMPUS_IDS)), *REQUEST, *each)
+    return start(replies, warehouse, REQUESTS, store, interval)
+
+
+def current_requests(warehouse: Warehouse) -> DataFrame:
+    """The requests that ``track_requests`` has stored so far."""
+    return warehouse.read(REQUESTS).select(*REQUEST, "replies", "winner.response_id", "winner.geom")
 
 
 def track_provider_health(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -45,11 +55,11 @@ def track_provider_health(responses: DataFrame, warehouse: Warehouse, interval:
     hour = f"timestamp_seconds({_slot(3600)} * 3600) AS hour_start"
     replies = _distinct_replies(responses, "provider", hour, "http_status", "geom IS NOT NULL AS has_polygon")
     hours = replies.groupBy(*key).agg(*map(F.expr, counts))
-    return start(
-        hours, warehouse, PROVIDER_HEALTH, lambda rows, n: warehouse.upsert(
-            PROVIDER_HEALTH, rows, key, version=n
-        ), interval
-    )
+
+    def store(changed: DataFrame, number: int) -> None:
+        warehouse.upsert(PROVIDER_HEALTH, changed, key, version=number)
+
+    return start(hours, warehouse, PROVIDER_HEALTH, store, interval)
 
 
 def track_retry_sessions(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -63,7 +73,7 @@ def track_retry_sessions(responses: DataFrame, warehouse: Warehouse, interval: s
         # Replies within one slot are always one session, which bounds the rows of even the busiest request.
         bursts = _merge_by(replies, _slot(SESSION_GAP_SECONDS, "started_at"))
         if warehouse.has(RETRY_SESSIONS):
-            bursts = bursts.unionByName(warehouse.read(RETRY_SESSIONS).join(bursts, list(REQUEST), "left_semi"))
+            bursts = bursts.unionByName(warehouse.lookup(RETRY_SESSIONS, replies, REQUEST))
         warehouse.upsert(RETRY_SESSIONS, merge_sessions(bursts), REQUEST, version=number)
 
     spans = "received_at AS started_at", "received_at AS ended_at", "1L AS replies", "geom IS NOT NULL AS succeeded"

@@ -2,11 +2,21 @@
 
 import json
 import math
+import random
+from itertools import product
 
 import pytest
 
-from parcelreach.operators.maps import dissolve, in_window, tile_features, with_tile_file
+from parcelreach.operators.maps import (
+    dissolve,
+    in_window,
+    page_manifests,
+    tile_features,
+    with_outline_fault,
+    with_tile_file,
+)
 from parcelreach.plans import maps
+from parcelreach.plans.access_counts import store_mapped_layer
 from parcelreach.plans.study import Study
 from parcelreach.schemas import GEOM
 from parcelreach.sources.tables import read_table
@@ -30,6 +40,19 @@ def lots(spark, rows):
     return frame(spark, f"shape_id bigint, use_class string, geom {GEOM}", [(i, *row) for i, row in enumerate(rows)])
 
 
+def mapped(spark, *geoms):
+    parcels = lots(spark, [("B", geom) for geom in geoms])
+    return parcels.selectExpr("*", "0D AS x", "0D AS y", "struct(0L AS walk) AS reach")
+
+
+def tile_of(x, y):
+    return int((x + 180) / 360 * 2**14), int((0.5 - math.log(math.tan(math.radians(45 + y / 2))) / math.tau) * 2**14)
+
+
+def json_lines(path):
+    return list(map(json.loads, path.read_text().splitlines()))
+
+
 def test_layout_by_cell(spark, data_dir, truth, warehouse):
     cells = grouped(truth.located, lambda s: tuple(math.floor(32 * (s.box[i] + s.box[i + 2])) for i in (0, 1)))
     expected = [(*cell, len(group), *plane.bounds([p for s in group for p in s.geom])) for cell, group in cells.items()]
@@ -85,21 +108,25 @@ def test_a_block_around_a_shop_dissolves_into_one_outline_with_a_hole(spark):
     places = [(x, y) for y in range(3) for x in range(3)]
     block = [("AF"[x == y == 1], [[plane.box(x, y, x + 1, y + 1)[:: 1 if x else -1]]]) for x, y in places]
     districts = dissolve(lots(spark, [*block, block[0], ("A", [[plane.box(3, 3, 4, 4)]]), ("A", None)])).collect()
-    outlines = [(*row[:5], [plane.bounds([[ring]]) for ring in plane.rings_of(row.geom)]) for row in districts]
-    expected = [(0, 0, "A", 9, 8.0, [(0, 0, 3, 3), (1, 1, 2, 2)]), (4, 0, "F", 1, 1.0, [(1, 1, 2, 2)])]
-    assert_same(outlines, [*expected, (10, 0, "A", 1, 1.0, [(3, 3, 4, 4)])])
+    outlines = [(*row[:4], [plane.bounds([[ring]]) for ring in plane.rings_of(row.geom)]) for row in districts]
+    expected = [(0, "A", 9, 8.0, [(0, 0, 3, 3), (1, 1, 2, 2)]), (4, "F", 1, 1.0, [(1, 1, 2, 2)])]
+    assert_same(outlines, [*expected, (10, "A", 1, 1.0, [(3, 3, 4, 4)])])
 
 
-def test_a_large_district_comes_in_bounded_pieces(spark):
-    street = lots(spark, [("A", [[plane.box(x, 0, x + 1, 1)]]) for x in range(100)])
-    pieces = [(row.district_id, row.piece, plane.bounds(row.geom)) for row in dissolve(street, 20).collect()]
-    assert_same(pieces, [(0, i, (20.0 * i, 0.0, 20.0 * i + 20, 1.0)) for i in range(5)])
+def test_a_large_district_with_scattered_ids_becomes_one_square(spark):
+    places = random.Random(0).sample(list(product(range(70), repeat=2)), 4900)
+    districts = dissolve(lots(spark, [("A", [[plane.box(x, y, x + 1, y + 1)]]) for x, y in places]))
+    assert_same(districts, [(0, "A", 4900, 4900.0, [[plane.box(0, 0, 70, 70)]])])
 
 
-def test_tiles_hold_every_parcel_with_its_counts(spark, data_dir, truth, tmp_path):
-    index = maps.publish_tiles(Study(spark, data_dir), str(tmp_path)).collect()
-    tiles = {row.file_name: list(map(json.loads, (tmp_path / row.file_name).read_text().splitlines())) for row in index}
-    assert [len(tiles[row.file_name]) for row in index] == [row.features for row in index]
+def test_tiles_hold_every_parcel_with_its_counts(spark, data_dir, truth, tmp_path, warehouse):
+    (tmp_path / "latest.txt").write_text("an earlier edition")
+    index = maps.publish_tiles(store_mapped_layer(Study(spark, data_dir), warehouse), str(tmp_path)).collect()
+    edition = tmp_path / (tmp_path / "latest.txt").read_text().strip()
+    manifests = map(json_lines, edition.glob("*/*/pages.jsonl"))
+    listed = [page for manifest in manifests for tile in manifest for page in tile["pages"]]
+    tiles = {page: json_lines(edition / page) for page in listed}
+    assert {page: len(features) for page, features in tiles.items()} == {row.file_name: row.features for row in index}
     homes = [parcel for parcel in truth.layer if parcel.x is not None]
     for zoom in maps.OVERVIEW_ZOOMS:
         bins = [found for row in index if row.zoom == zoom for found in tiles[row.file_name]]
@@ -107,22 +134,42 @@ def test_tiles_hold_every_parcel_with_its_counts(spark, data_dir, truth, tmp_pat
 
     reach = {mode: truth.reach(mode) for mode in MODES}
     shown = {(name, f["properties"].get("shape_id")): f for name, features in tiles.items() for f in features}
-    for parcel in homes:
-        column = int((parcel.x + 180) / 360 * 2**14)
-        row = int((0.5 - math.log(math.tan(math.radians(45 + parcel.y / 2))) / math.tau) * 2**14)
-        found = shown[f"14/{column}/{row}.geojsonl", parcel.shape_id]
+    unmapped = {row.shape_id for row in warehouse.read("unmapped_parcels").collect()}
+    assert unmapped == {p.shape_id for p in homes if p.box[2] - p.box[0] >= 180 or max(map(abs, p.box)) > 180}
+    for parcel in (parcel for parcel in homes if parcel.shape_id not in unmapped):
+        found = shown["14/{}/{}-0.geojsonl".format(*tile_of(*plane.vertices_of(parcel.geom)[0])), parcel.shape_id]
         assert found["geometry"]["coordinates"] == json.loads(json.dumps(parcel.geom))
         assert all(found["properties"][mode] == len(reach[mode][parcel.shape_id]) for mode in MODES)
 
 
-def test_a_corrupt_outline_does_not_fill_the_world_with_tiles(spark):
-    parcel = lots(spark, [("B", [[plane.box(-170, -80, 170, 80)]])])
-    features = tile_features(parcel.selectExpr("*", "0D AS x", "0D AS y", "struct(0L AS walk) AS reach"), [14], [8])
-    assert features.where("zoom = 14").count() == 5
+@pytest.mark.parametrize(
+    "rings",
+    [
+        [plane.box(-90.001, 22, -89.601, 22.0001)],
+        [[(-90.001, 22), (-89.3, 22.5), (-89.5, 22.52)]],
+        [plane.box(-90.001, 22, -89.7, 22.3), plane.box(-89.93, 22.07, -89.77, 22.23)],
+    ],
+)
+def test_an_outline_of_any_size_is_in_just_the_tiles_that_it_touches(spark, rings):
+    def corner(column, row):
+        return column / 2**14 * 360 - 180, math.degrees(math.atan(math.sinh(math.pi * (1 - row / 2**13))))
+
+    xmin, ymin, xmax, ymax = plane.bounds([rings])
+    near = product(*(range(low - 1, high + 2) for low, high in zip(tile_of(xmin, ymax), tile_of(xmax, ymin))))
+    squares = {(x, y): [[plane.box(*corner(x, y + 1), *corner(x + 1, y))]] for x, y in near}
+    touched = [tile for tile, square in squares.items() if plane.integrate([[rings], square], all)[0] > 0]
+    assert_same(tile_features(mapped(spark, [rings]), [14], [8]).where("zoom = 14").select("tile_x", "tile_y"), touched)
+
+
+def test_corrupt_outlines_are_set_aside_with_a_reason(spark):
+    parcels = mapped(spark, [[plane.box(-170, -80, 170, 80)]], [[plane.box(0, 0, 1, 1e9)]])
+    assert with_outline_fault(parcels).select("fault").dropna().distinct().count() == 2
+    assert_same(tile_features(parcels, [14], [8]).select("zoom", "parcels"), [(8, 2)])
 
 
-def test_a_crowded_tile_is_written_in_pages(spark):
+def test_the_manifest_names_every_page_of_a_crowded_tile(spark):
     features = spark.range(1000).selectExpr("14 AS zoom", "1 AS tile_x", "2 AS tile_y", "id AS position")
-    pages = dict(with_tile_file(features, 400).groupBy("file_name").count().collect())
-    assert pages.keys() == {"14/1/2.geojsonl", "14/1/2-1.geojsonl", "14/1/2-2.geojsonl"}
-    assert sum(pages.values()) == 1000 and max(pages.values()) < 400
+    pages = with_tile_file(features, 400).groupBy("zoom", "tile_x", "tile_y", "file_name").count()
+    [(name, _, line)] = page_manifests(pages.withColumnRenamed("count", "features")).collect()
+    assert name == "14/1/pages.jsonl" and pages.where("count >= 400").isEmpty()
+    assert json.loads(line) == {"y": 2, "features": 1000, "pages": [f"14/1/2-{page}.geojsonl" for page in range(3)]}

@@ -1,9 +1,11 @@
 """The published reports, their files, and whole runs of the study."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelreach.plans import rebuild, reports
-from parcelreach.plans.publishing import accumulate_files
+from parcelreach.plans.campuses import load_campuses
+from parcelreach.plans.publishing import accumulate_files, analyse
 from parcelreach.plans.rebuild import RebuildOptions
 from parcelreach.plans.study import Study
 from tests.support.brute_force import GROUPS, MODES, grouped, total
@@ -133,3 +135,21 @@ def test_finished_and_skipped_phases_are_not_redone(spark, data_dir, institution
     assert header[:4] == ["opeid8", "mode", "provider", "time"]
     assert [tuple(line[:3]) for line in lines] == [row[:3] for row in institution_rows]
     assert (folder / "index.txt").read_text().splitlines() == sorted(path.name for path in folder.glob("*.tsv"))
+
+
+def test_a_rerun_with_other_sectors_replaces_the_counts_and_the_index(spark, data_dir, tmp_path, warehouse):
+    folder, study = tmp_path / "reports", Study(spark, data_dir)
+    rebuild.rebuild(study, warehouse, str(folder))
+    (folder / "notes.txt").write_text("someone else's")
+    renamed = study.table("campus_rows").withColumn("sector", F.lit("Trade"))
+    load_campuses(renamed, warehouse)
+    analyse(warehouse, str(folder))
+
+    scenario_files = set((folder / "index.txt").read_text().split()) - {"institution_pop.tsv"}
+    assert len(scenario_files) == 81 and {name.split("_")[1] for name in scenario_files} == {"all", "4yr", "trade"}
+    assert reports.check_duplicates(spark, str(folder)).count() == 82
+    assert (folder / "notes.txt").read_text() == "someone else's"
+    counted = warehouse.read("access_counts").selectExpr("split(scenario, '_')[0]").distinct()
+    assert_same(counted, [("all",), ("trade",)])
+    with pytest.raises(ValueError, match="60"):
+        analyse(warehouse, str(folder), [30, 60])

@@ -1,17 +1,17 @@
 """Stored tables, named files and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from parcelreach.sources import warehouse as warehouse_module
 from parcelreach.sources.files import read_files, write_files
 from parcelreach.workspace import checkpoint, scratch_path, shared_folder
 from tests.support.frames import assert_same, frame
 
 
-def test_upserts_replace_and_clear_whole_keys_across_a_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SETS", 2)
+@pytest.mark.parametrize("partition_by", ["key", None])
+def test_upserts_replace_and_clear_whole_keys(spark, warehouse, partition_by):
     steps = [
         ([("01", 1), ("01", 2), (None, 3), ("", 4), ("a/b", 5)], []),
         ([("01", 6)], ["a/b"]),
@@ -22,11 +22,35 @@ def test_upserts_replace_and_clear_whole_keys_across_a_compaction(spark, warehou
     expected = []
     for rows, cleared in steps:
         gone = frame(spark, "key string", [(key,) for key in cleared])
-        warehouse.upsert("t", frame(spark, "key string, n int", rows), ["key"], gone, partition_by="key")
+        warehouse.upsert("t", frame(spark, "key string, n int", rows), ["key"], gone, partition_by)
         expected = [row for row in expected if row[0] not in [*cleared, *dict(rows)]] + rows
         assert_same(warehouse.read("t"), expected)
 
 
+def test_many_upserts_leave_other_partitions_and_the_partitioning_alone(spark, warehouse):
+    def files():
+        return {tuple(row) for row in warehouse.read("t").selectExpr("src", "input_file_name()").collect()}
+
+    warehouse.replace("t", frame(spark, "src string, n int", [(src, 0) for src in "abc"]), partition_by="src")
+    untouched = {file for file in files() if file[0] != "b"}
+    for n in range(1, 21):
+        warehouse.upsert("t", frame(spark, "src string, n int", [("b", n)]), ["src", "n"])
+    assert untouched < files() and all(f"/src={src}/" in name for src, name in files())
+    assert warehouse.read("t").count() == 23
+
+
+def test_a_small_batch_reads_and_writes_only_its_bucket(spark, warehouse, tmp_path):
+    warehouse.upsert("t", spark.range(1000).selectExpr("id", "0 AS n"), ["id"])
+    [(home,)] = warehouse.read("t").where("id = 7").selectExpr("input_file_name()").collect()
+    for file in tmp_path.rglob("*.parquet"):
+        if f"/{file.parent.name}/" not in home:
+            file.write_text("Deliberately damaged, so that reading it would fail.")
+    batch = frame(spark, "id bigint, n int", [(7, 1)])
+    warehouse.upsert("t", batch, ["id"])
+    assert_same(warehouse.lookup("t", batch, ["id"]), [(7, 1)])
+    assert len(list(tmp_path.rglob("_write=v1-*/_bucket=*"))) == 1
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("t", spark.range(3))
     with pytest.raises(Exception, match="stopped for the test"):
@@ -46,7 +70,9 @@ def test_files_keep_their_names_and_order(spark, tmp_path):
     folder = str(tmp_path / "50% é [x]")
     lines = [("a b/ü+%20.gz", 2, "second"), ("a b/ü+%20.gz", 1, "first"), ("c", 0, "")]
     write_files(frame(spark, "file_name string, position int, line string", lines), folder)
-    assert_same(read_files(spark, folder).drop("modified_at"), [("a b/ü+%20.gz", b"first\nsecond\n"), ("c", b"\n")])
+    Path(folder, "a b/empty %41é").touch()
+    expected = [("a b/ü+%20.gz", b"first\nsecond\n"), ("c", b"\n"), ("a b/empty %41é", b"")]
+    assert_same(read_files(spark, folder).select("file_name", "content"), expected)
 
 
 def test_no_file_is_written_outside_its_folder(spark, tmp_path):

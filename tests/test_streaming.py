@@ -47,13 +47,15 @@ def requests(truth):
     return grouped(identified, lambda r: (r.provider, r.unitid_ipeds, r.opeid8, r.travel_mode, r.travel_minutes))
 
 
-def test_requests(replay, requests, warehouse):
+def test_requests(spark, replay, requests, warehouse):
     replay("provider_responses", lambda stream: replies.track_requests(stream, warehouse))
     expected = [
         (*request, len(log), *next(((r.response_id, r.geom) for r in log if r.geom), (None, None)))
         for request, log in requests.items()
     ]
-    assert_same(warehouse.read(replies.REQUESTS), expected)
+    assert_same(replies.current_requests(warehouse), expected)
+    operators = spark.read.load(warehouse.path(f"streams/{replies.REQUESTS}"), "state-metadata")
+    assert_same(operators.select("operatorName"), [("dedupe",)])
 
 
 def test_provider_health(replay, truth, warehouse):
