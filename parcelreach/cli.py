@@ -10,13 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelreach import plans
-from parcelreach.plans.deliveries import archived_inputs
+from parcelreach.plans import deliveries
+from parcelreach.plans.expansion import add_counties
+from parcelreach.plans.exports import export_parcel_layer, publish_directory
 from parcelreach.plans.isochrones import harvest, plan_requests
 from parcelreach.plans.maps import publish_tiles
-from parcelreach.plans.publishing import accumulate_files, publish
+from parcelreach.plans.publishing import accumulate_files, analyse
 from parcelreach.plans.rebuild import RebuildOptions, rebuild
 from parcelreach.plans.reports import check_duplicates, check_growth
-from parcelreach.plans.study import StoredStudy, Study
+from parcelreach.plans.study import Study
 from parcelreach.session import build_session
 from parcelreach.settings import STUDY_MINUTES
 from parcelreach.sources import raw_files
@@ -63,16 +65,18 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, warehouse, reports, minutes = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs, warehouse, reports, minutes, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     inputs.add_argument("--data", help="folder of Parquet input tables; the next options replace some of them")
     inputs.add_argument("--sources-csv", help="county settings")
     inputs.add_argument("--campus-csv", help="campus list")
     inputs.add_argument("--survey-csv", help="census survey")
     inputs.add_argument("--polygons", help="folder of GeoJSON travel-time polygons")
-    inputs.add_argument("--zips", nargs=2, metavar=("FOLDER", "MANIFEST"), help="zipped parcel and tract layers")
+    inputs.add_argument("--zips", nargs=2, metavar=("FOLDER", "MANIFEST"), help="zipped layers and tax rolls")
+    inputs.add_argument("--downloads-csv", help="per county, the layer to load from its zips and its zipped roll files")
     inputs.add_argument("--rolls", nargs=2, metavar=("FOLDER", "MANIFEST"), help="tax rolls as text files")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     reports.add_argument("--reports", required=True, help="folder of the published reports")
+    output.add_argument("--output", required=True, help="folder to write to")
     minutes.add_argument("--minutes", type=int, nargs="+", default=[STUDY_MINUTES], help="travel times to report")
 
     parser = argparse.ArgumentParser(prog="parcelreach", description=__doc__)
@@ -92,8 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_check, reports)
     command(_accumulate, warehouse, reports)
     command(_requests, inputs, warehouse)
-    command(_harvest, inputs, warehouse).add_argument("--output", required=True, help="folder for the new files")
-    command(_tiles, inputs).add_argument("--output", required=True, help="folder for the tiles")
+    command(_harvest, inputs, warehouse, output)
+    for load in (_boundaries, _ingest, _merge, _expand):
+        command(load, inputs, warehouse)
+    tiles = command(_tiles, warehouse, output)
+    tiles.add_argument("--minutes", type=int, default=STUDY_MINUTES, help="travel time to show")
+    command(_export, warehouse, output)
+    command(_directory, warehouse, output)
     stream = command(_stream, inputs, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the Parquet files arrive")
@@ -106,7 +115,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _study(spark: SparkSession, given: argparse.Namespace) -> Study:
+def _zips(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    if not given.zips:
+        return Study(spark, given.data).table("source_archives")
+    return raw_files.read_archive_folder(spark, given.zips[0], raw_files.read_csv(spark, given.zips[1]))
+
+
+def _download_settings(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None:
+    return raw_files.read_csv(spark, given.downloads_csv).replace("", None) if given.downloads_csv else None
+
+
+def _study(spark: SparkSession, given: argparse.Namespace, unzip: bool = True) -> Study:
     readers = {
         "county_sources": (raw_files.read_sources_csv, given.sources_csv),
         "campus_rows": (raw_files.read_campus_csv, given.campus_csv),
@@ -114,9 +133,9 @@ def _study(spark: SparkSession, given: argparse.Namespace) -> Study:
         "isochrone_files": (raw_files.read_isochrone_folder, given.polygons),
     }
     inputs = {name: read(spark, path) for name, (read, path) in readers.items() if path}
-    if given.zips:
-        archives = raw_files.read_archive_folder(spark, given.zips[0], raw_files.read_csv(spark, given.zips[1]))
-        inputs |= archived_inputs(archives, Study(spark, given.data, **inputs).sources)
+    if given.zips and unzip:
+        sources = Study(spark, given.data, **inputs).sources
+        inputs |= deliveries.archived_inputs(_zips(spark, given), sources, _download_settings(spark, given))
     if given.rolls:
         inputs["roll_lines"] = raw_files.read_roll_files(
             spark, given.rolls[0], raw_files.read_csv(spark, given.rolls[1])
@@ -133,12 +152,13 @@ def _rebuild(spark: SparkSession, given: argparse.Namespace) -> None:
         minutes=tuple(given.minutes),
         run_id=given.run_id,
     )
-    rebuild(_study(spark, given), Warehouse(spark, given.warehouse), given.reports, options)
+    boundary_zips = _zips(spark, given) if given.zips else None
+    rebuild(_study(spark, given), Warehouse(spark, given.warehouse), given.reports, options, boundary_zips)
 
 
 def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Publish the reports again from the stored tables."""
-    publish(StoredStudy(Warehouse(spark, given.warehouse)), given.reports, given.minutes)
+    """Count the campuses in reach and publish the reports again, from the stored tables."""
+    analyse(Warehouse(spark, given.warehouse), given.reports, given.minutes)
 
 
 def _check(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -164,9 +184,46 @@ def _harvest(spark: SparkSession, given: argparse.Namespace) -> None:
     harvest(study.table("provider_responses"), study.table("isochrone_files"), given.output, warehouse)
 
 
+def _boundaries(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Replace the stored tract and county boundaries by those in the zips."""
+    deliveries.load_boundaries(_zips(spark, given), Warehouse(spark, given.warehouse))
+
+
+def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store the residential parcels in the counties' zips, with the rolls inside them or in zips of their own."""
+    sources, warehouse = _study(spark, given, unzip=False).sources, Warehouse(spark, given.warehouse)
+    if given.downloads_csv:
+        deliveries.load_downloads(_zips(spark, given), sources, _download_settings(spark, given), warehouse)
+    else:
+        deliveries.ingest_archives(_zips(spark, given), sources, warehouse)
+
+
+def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Merge later deliveries into the stored shapes, which the first run takes from the input table."""
+    study, warehouse = _study(spark, given, unzip=False), Warehouse(spark, given.warehouse)
+    if not warehouse.has("shapes"):
+        deliveries.store_shapes(study.table("parcel_shapes"), study.sources, warehouse)
+    deliveries.merge_deliveries(deliveries.delivered_shapes(_zips(spark, given), study.sources), warehouse)
+
+
+def _expand(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Add the newly activated counties to the stored parcel layer."""
+    add_counties(_study(spark, given), Warehouse(spark, given.warehouse)).groupBy("src", "change").count().show()
+
+
 def _tiles(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Publish map tiles of the parcels and their access."""
-    publish_tiles(_study(spark, given), given.output)
+    """Publish map tiles of the stored parcels and their access."""
+    publish_tiles(Warehouse(spark, given.warehouse), given.output, given.minutes)
+
+
+def _export(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Export the stored parcels with every scenario's count as GeoParquet."""
+    export_parcel_layer(Warehouse(spark, given.warehouse), given.output)
+
+
+def _directory(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Publish the stored campuses with their tract and county as CSV."""
+    publish_directory(Warehouse(spark, given.warehouse), given.output)
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:

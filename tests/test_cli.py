@@ -1,5 +1,7 @@
 """The command line, from files as they are delivered to published reports."""
 
+import csv
+
 import pytest
 
 from parcelreach.cli import main
@@ -31,8 +33,13 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
         "campuses.csv": "unitid_ipeds,opeid8,Campus Name,zip,sector,campus_type,Latitude,Longitude,AccuracyScore\r\n"
         '1,09,Elm College,,Public 2-year,Main,22,-90,"1"\r\n\r\n',
         "measures.csv": f"geo_id,tract,{','.join(measures)}\n1400000US07001000001,1{',100' * len(measures)}\n",
-        "zips.csv": "archive_name,layer_kind,src,fetched_at\nelm.zip,parcel,elm,2024-03-01\nt.zip,tract,,2024-03-01\n",
-        "zips/elm.zip": gis_files.zipped(lots_layer() | {"roll_narrow.txt": roll}),
+        "zips.csv": "archive_name,layer_kind,src,fetched_at\nelm.zip,parcel,elm,2024-03-01\nt.zip,tract,,2024-03-01\n"
+        "c.zip,county,,2024-03-01\ntaxes.zip,roll,elm,2024-03-01\n",
+        "downloads.csv": "src,layer_name,roll_archive,roll_member,layout\n"
+        "elm,lots.shp,taxes.zip,out/ACCOUNTS.DAT,narrow\n",
+        "zips/elm.zip": gis_files.zipped(lots_layer()),
+        "zips/taxes.zip": gis_files.zipped({"out/ACCOUNTS.DAT": roll}),
+        "zips/c.zip": gis_files.zipped(gis_files.layer("county", ["GEOID", "NAME"], [(("07001", "Elm"), tract[0][1])])),
         "zips/t.zip": gis_files.zipped(gis_files.layer("tracts", ["GEOID", "STATEFP", "COUNTYFP"], tract)),
         "polygons/otp/1-09-walk-30.geojson": feature([[box(-90.01, 21.99, -89.99, 22.01)]]),
     }
@@ -40,11 +47,13 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
 
-    command = (
+    def run(command):
+        main([word.replace("~", str(tmp_path)) for word in f"{command} --warehouse ~/tables".split()])
+
+    run(
         "rebuild --sources-csv ~/sources.csv --campus-csv ~/campuses.csv --survey-csv ~/measures.csv"
-        " --zips ~/zips ~/zips.csv --polygons ~/polygons --warehouse ~/tables --reports ~/reports"
+        " --zips ~/zips ~/zips.csv --downloads-csv ~/downloads.csv --polygons ~/polygons --reports ~/reports"
     )
-    main([word.replace("~", str(tmp_path)) for word in command.split()])
     _, *lines = (tmp_path / "reports/population_pub2y_main_walk_30.tsv").read_text().splitlines()
     assert [float(line.split("\t")[-1]) for line in lines] == pytest.approx([1, 0.25])
     assert_same(Warehouse(spark, str(tmp_path / "tables")).read("campuses").select("accuracyscore"), [(1.0,)])
@@ -52,6 +61,13 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
     main(["check", "--reports", str(tmp_path / "reports")])
     assert "rows_45" in capsys.readouterr().out
 
+    run("directory --output ~/directory")
+    texts = (file.read_text() for file in tmp_path.glob("directory/*/*.csv"))
+    [listed] = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    assert (listed["campus_name"], listed["county_name"], listed["tract"]) == ("Elm College", "Elm", "07001000001")
+    run("export --output ~/export")
+    assert len(list(tmp_path.glob("export/*/county-elm/*.parquet"))) == 1
+
 
 def test_unzipped_layers_are_read_too(spark, tmp_path):
     (tmp_path / "elm").mkdir()
