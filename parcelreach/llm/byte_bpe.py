@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import offsets_of, owners_of
-from parcelreach.llm.batches import cut_bytes, flat_bytes, utf8, with_fields
+from parcelreach.llm.batches import cut_bytes, flat_bytes, pieces, utf8, with_fields
 from parcelreach.llm.word_cache import WordCache, join_lists
 
 # Splits text into the words that are encoded separately.
@@ -59,7 +59,9 @@ ORDER BY text
 """
 
 _IDS = pa.list_(pa.int32())
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 2 << 20
+# The recursive query keeps the rows of all its steps, some hundred times the bytes of its words.
+_QUERY_BYTES = 1 << 18
 
 
 class ByteBpe:
@@ -84,6 +86,17 @@ class ByteBpe:
         codec = self._codec
         return with_fields(rows, lambda ids: [codec.value.decode(ids)], "decoded binary", F.col("ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``decode`` after ``encode``, within one worker instead of two that each hold the vocabulary."""
+        codec = self._codec
+
+        def kernel(texts: pa.Array) -> list:
+            ids = codec.value.encode(texts)
+            decoded = [codec.value.decode(piece["ids"]) for piece in pieces([pa.record_batch({"ids": ids})])]
+            return [ids, pa.concat_arrays(decoded)]
+
+        return with_fields(docs, kernel, "ids array<int>, decoded binary", utf8("text"), piece_bytes=_TEXT_BYTES)
+
 
 class Codec:
     """The vocabulary inside one worker, with a private in-memory database that opens on first use."""
@@ -109,7 +122,9 @@ class Codec:
     def _split_and_encode(self, chunks: list[str]) -> pa.ListArray:
         split = pa.array(list(map(regex.compile(SPLIT_PATTERN).findall, chunks)), pa.list_(pa.large_string()))
         words = split.values.cast(pa.large_binary()).dictionary_encode()
-        return join_lists(self._encode_words(words.dictionary).take(words.indices), split.offsets)
+        groups = pieces([pa.record_batch({"word": words.dictionary})], _QUERY_BYTES)
+        ids = pa.concat_arrays([self._encode_words(group["word"]) for group in groups])
+        return join_lists(ids.take(words.indices), split.offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         long = pc.binary_length(words).to_numpy() > LONGEST_QUERIED_WORD

@@ -74,7 +74,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and a digest of its byte-level BPE ids, and a digest of what they decode to."""
     codec = ByteBpe(spark, vocabulary_file(BYTE_RANKS))
-    return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).selectExpr(
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -62,6 +62,7 @@ class WordCache:
             places[places < 0] = len(self._words) + np.arange(len(new))
             new_ids = encode_words([word.decode(errors="replace") for word in new.to_pylist()])
             self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+            pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
 

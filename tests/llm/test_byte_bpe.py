@@ -11,7 +11,7 @@ from parcelreach.llm import queries
 from parcelreach.llm.byte_bpe import LONGEST_QUERIED_WORD, SPLIT_PATTERN, ByteBpe, Codec
 from parcelreach.llm.word_cache import vocabulary_file
 from parcelreach.workspace import small_table
-from tests.llm.corpus import unordered, write_documents
+from tests.llm.corpus import documents, unordered, write_documents
 
 AWKWARD = [*"   \n\r\t\v.,'s1aaZЖ中😀\0\x1c\x1f\x85\xa0½", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "<|endoftext|>", "'ll"]
 
@@ -47,6 +47,12 @@ def test_digests_of_a_round_trip(spark, tmp_path, odd_documents):
     assert unordered(result.collect()) == unordered(expected)
 
 
+def test_stored_ids_decode_to_their_text(spark, odd_documents):
+    codec = ByteBpe(spark, vocabulary_file(queries.BYTE_RANKS))
+    decoded = codec.decode(codec.encode(documents(spark, odd_documents)).drop("text")).select("doc_id", "decoded")
+    assert unordered(decoded.collect()) == unordered((i, (text or "").encode()) for i, text in odd_documents)
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark):
     rows = [([64, 65], b"ab"), ([], b""), (None, None), ([64, None], None), ([64, 50256], None), ([-1], None)]
     table = small_table(spark, rows, "ids array<int>, result binary").selectExpr("*", "1 AS decoded").coalesce(1)
