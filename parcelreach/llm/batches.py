@@ -1,5 +1,6 @@
 """Running Python over texts and vectors in pieces of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,31 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from parcelreach.kernels.arrays import run_starts
+from parcelreach.llm.frames import spare_name
 
 PIECE_BYTES = 1 << 20
 
-
-def utf8(text: str) -> Column:
-    """The bytes of a text column; none for a null."""
-    return F.coalesce(F.col(text).cast("string").cast("binary"), F.lit(b""))
-
-
-def digest(data: Column) -> Column:
-    """128 bits of SHA-256, which stand for the bytes in a join."""
-    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
-
-
-def document_key() -> Column:
-    """Tells documents apart even where ``doc_id`` is null or reused. Rows share it if both id and text are equal."""
-    return digest(F.concat(utf8("doc_id"), F.lit(b":"), utf8("text")))
-
-
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
+_SPACE = re.compile(rb"\s")
 
 
 def with_fields(
@@ -68,6 +49,15 @@ def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> I
             yield batch
 
 
+def text_blocks(text: bytes, size: int = 1 << 16) -> Iterator[bytes]:
+    """A text in blocks of about ``size`` bytes, cut only at white space, so that few words are held at once."""
+    start = 0
+    while len(text) - start > 1.5 * size and (space := _SPACE.search(text, start + size)):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recuts batches that are sorted by ``key``, so that no key is in two of them."""
     waiting = []

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import offsets_of, owners_of
-from parcelreach.llm.batches import cut_bytes, flat_bytes, pieces, utf8, with_fields
+from parcelreach.llm.batches import cut_bytes, flat_bytes, pieces, with_fields
+from parcelreach.llm.frames import utf8
 from parcelreach.llm.word_cache import WordCache, join_lists
 
 # Splits text into the words that are encoded separately.
@@ -62,6 +63,7 @@ _IDS = pa.list_(pa.int32())
 _TEXT_BYTES = 2 << 20
 # The recursive query keeps the rows of all its steps, some hundred times the bytes of its words.
 _QUERY_BYTES = 1 << 18
+_TOKENS_AT_ONCE = 1 << 16
 
 
 class ByteBpe:
@@ -91,9 +93,7 @@ class ByteBpe:
         codec = self._codec
 
         def kernel(texts: pa.Array) -> list:
-            ids = codec.value.encode(texts)
-            decoded = [codec.value.decode(piece["ids"]) for piece in pieces([pa.record_batch({"ids": ids})])]
-            return [ids, pa.concat_arrays(decoded)]
+            return [ids := codec.value.encode(texts), codec.value.decode(ids)]
 
         return with_fields(docs, kernel, "ids array<int>, decoded binary", utf8("text"), piece_bytes=_TEXT_BYTES)
 
@@ -110,13 +110,17 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        owner = owners_of(offsets_of(lengths)).astype(np.int32)
-        encoded = {"text": owner, "position": np.arange(len(owner), dtype=np.int32), "token": pc.list_flatten(ids)}
-        text, parts = self._query(SPELL_TEXTS, "encoded", encoded)
-        known = np.zeros_like(lengths)
-        known[text] = pc.list_value_length(parts)
-        data, offsets = flat_bytes(pc.list_flatten(parts))
-        decoded = cut_bytes(data, offsets[offsets_of(known)]).cast(pa.binary())
+        bounds, tokens = offsets_of(lengths), pc.list_flatten(ids)
+        known, sizes, spelled = np.zeros_like(lengths), np.zeros_like(lengths), [np.zeros(0, np.uint8)]
+        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+            position = start + np.arange(len(token := tokens[start : start + _TOKENS_AT_ONCE]), dtype=np.int32)
+            owner = owners_of(np.clip(bounds, start, start + len(token))).astype(np.int32)
+            text, parts = self._query(SPELL_TEXTS, "encoded", {"text": owner, "position": position, "token": token})
+            data, offsets = flat_bytes(parts.values)
+            known[text] += np.diff(parts.offsets)
+            sizes[text] += np.diff(offsets[parts.offsets])
+            spelled.append(data)
+        decoded = cut_bytes(np.concatenate(spelled), offsets_of(sizes)).cast(pa.binary())
         return pc.if_else(pc.and_(ids.is_valid(), known == lengths), decoded, None)
 
     def _split_and_encode(self, chunks: list[str]) -> pa.ListArray:

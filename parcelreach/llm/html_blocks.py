@@ -83,7 +83,7 @@ class Block:
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed. Bad markup is no error."""
+    """The visible blocks of a page, however malformed, in order, with references decoded and white space collapsed."""
     blocks, run, described, open_tags = [], [], {}, {}
     at = Element("")
 

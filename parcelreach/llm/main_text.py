@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import offsets_of
-from parcelreach.llm.batches import utf8, with_fields
+from parcelreach.llm.batches import with_fields
 from parcelreach.llm.bilstm import BiLstm
 from parcelreach.llm.block_features import FEATURES, block_vectors
+from parcelreach.llm.frames import hash_sample, utf8
 from parcelreach.llm.html_blocks import Block, leaf_blocks
 from parcelreach.llm.page_layouts import practice_page
 
@@ -32,12 +33,10 @@ _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusm
 def fit_labeller(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_page_bytes: int = SAMPLE_PAGE_BYTES
 ) -> BiLstm:
-    """Trains on at most ``sample_pages`` pages of at most ``sample_page_bytes``, chosen by a hash of their ``url``."""
-    drawn = pages.select(F.xxhash64("url").alias("lot"), utf8("html").alias("html"))
-    last_lot = drawn.select("lot").orderBy("lot").limit(sample_pages).agg(F.max("lot")).first()[0]
-    sample = drawn.where((F.col("lot") <= F.lit(last_lot)) & (F.length("html") <= sample_page_bytes))
-    sample = sample.orderBy("lot", "html").limit(sample_pages).toArrow()["html"].to_pylist()
-    return train_labeller([html.decode(errors="replace") for html in sample])
+    """Trains on at most ``sample_pages`` pages of at most ``sample_page_bytes``, chosen by a hash of ``page_id``."""
+    bounded = F.when(F.length(utf8("html")) <= sample_page_bytes, utf8("html"))
+    sample = hash_sample(pages.select("page_id", bounded.alias("html")), "page_id", sample_pages).toArrow()
+    return train_labeller([html.decode(errors="replace") for html in sample["html"].to_pylist() if html])
 
 
 def train_labeller(sample: Sequence[str], practice_pages: int = PRACTICE_PAGES, steps: int = TRAINING_STEPS) -> BiLstm:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcelreach.kernels.arrays import expand_ranges, nest, offsets_of
-from parcelreach.llm.batches import cut_bytes, pieces, spare_name, utf8
+from parcelreach.llm.batches import cut_bytes, pieces
+from parcelreach.llm.frames import spare_name, utf8
 from parcelreach.llm.word_cache import WordCache
 from parcelreach.operators.skew import spread
 from parcelreach.workspace import measured, snapshot

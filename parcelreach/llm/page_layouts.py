@@ -42,7 +42,8 @@ class _Composer:
 
     def page(self) -> str:
         article = self.article() if self.chance(0.96) else ""
-        main = self.some(0.15, self.menu, self.advert) + article + self.some(0.3, self.extras, self.sidebar, self.advert)
+        main = self.some(0.15, self.menu, self.advert) + article
+        main += self.some(0.3, self.extras, self.sidebar, self.advert)
         main += self.some(0.55, self.comments) + self.some(0.2, self.form)
         columns = [self.part("content", main, "main") if self.chance(0.4) else main, self.some(0.6, self.sidebar)]
         self.random.shuffle(columns)
@@ -110,7 +111,7 @@ class _Composer:
 
     def sidebar(self) -> str:
         card = self.random.choice([self.anonymous(), self.opening("content", "article")])
-        teasers = (_element(card, f"<h4><a>{self.text(2, 9)}</a></h4><p>{self.text(6, 40)}</p>") for _ in self.few(1, 4))
+        teasers = (_element(card, f"<h4><a>{self.text(2, 9)}</a></h4><p>{self.text(6, 40)}") for _ in self.few(1, 4))
         inner = self.random.choice([self.links(10), "".join(teasers), f"<p>{self.text(8, 80)}</p>{self.links(6)}"])
         if self.candour == 1 and self.chance(0.2):
             inner = "".join(f"<p>{self.text(8, 120)}</p>" for _ in self.few(1, 3))
@@ -118,7 +119,7 @@ class _Composer:
 
     def comments(self) -> str:
         card = self.random.choice([*[self.opening("comments", "article")] * 3, "article", "li", self.anonymous()])
-        author = self.random.choice(["<b>{}</b>", "<a>{}</a>", "<div><span>{}</span></div>", "<h4>{}</h4>", "<p>{}", ""])
+        author = self.random.choice(["<b>{}</b>", "<a>{}</a>", "<div><span>{}</div>", "<h4>{}</h4>", "<p>{}", ""])
         tag = self.random.choice(["p", "p", "p", self.anonymous(), self.opening("content", None)])
         reply, longest = "<a>Reply</a>" * self.chance(0.4), self.random.choice([25, 60, 160])
         paragraph = "<p>" * (tag != "p" and self.chance(0.5))

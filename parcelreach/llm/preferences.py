@@ -26,7 +26,10 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Renders the turns that two versions of a conversation share as one ``prompt``, and the rest of each after it.
 
@@ -48,7 +51,8 @@ def format_preferences(
         F.expr("sort_array(collect_set(message) FILTER (WHERE NOT is_chosen)) AS rejected"),
     )
     agreement = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
-    parts = parts.select("*", columns_once(shared=F.expr(f"int(array_position({agreement} || array(false), false) - 1)")))
+    shared = F.expr(f"int(array_position({agreement} || array(false), false) - 1)")
+    parts = parts.select("*", columns_once(shared=shared))
 
     # Turns that agree again after an earlier part has diverged are no part of the prompt.
     later = parts.where("part > 0")

@@ -10,6 +10,7 @@ import math
 import re
 import string
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.llm.batches import spare_name, utf8, with_fields
+from parcelreach.llm.batches import text_blocks, with_fields
+from parcelreach.llm.frames import hash_sample, spare_name, utf8
 from parcelreach.workspace import snapshot
 
 TRAINING_LABELS = 10_000
@@ -53,8 +55,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training_labels: int = TR
     averaged. Without examples of both kinds, every text gets the same mildly favourable evidence.
     """
     labelled = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    sample = labelled.groupBy("doc_id").agg(F.avg("quality").alias("good"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_labels)
+    sample = hash_sample(labelled.groupBy("doc_id").agg(F.avg("quality").alias("good")), "doc_id", training_labels)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = with_fields(rows, lambda texts: [_feature_matrix(texts).tolist()], "features array<double>", utf8("text"))
     rows = rows.groupBy("doc_id", "good").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
@@ -186,8 +187,13 @@ def _feature_matrix(texts: pa.Array) -> np.ndarray:
     return np.array([_statistics(text) for text in texts.to_pylist()])
 
 
-def _statistics(text: bytes) -> list[float]:
+def _statistics(text: bytes) -> Sequence[float]:
     """Statistics of a whole text that depend little on its language or length. The first is 0 only without words."""
+    sizes, values = zip(*((len(block), _block_statistics(block)) for block in text_blocks(text)))
+    return np.average(values, axis=0, weights=sizes) if len(sizes) > 1 else values[0]
+
+
+def _block_statistics(text: bytes) -> list[float]:
     words, lines = text.split(), text.splitlines()
     if not words:
         return [0.0] * _FEATURES

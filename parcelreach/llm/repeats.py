@@ -10,26 +10,16 @@ only decide which suffixes meet, so a collision costs time and never changes the
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.llm.batches import (
-    digest,
-    document_key,
-    flat_bytes,
-    group_bounds,
-    pieces,
-    spare_name,
-    utf8,
-    whole_groups,
-    with_fields,
-)
+from parcelreach.llm.batches import flat_bytes, group_bounds, pieces, whole_groups, with_fields
+from parcelreach.llm.frames import digest, document_key, shuffles_released, spare_name, utf8
 from parcelreach.llm.suffix_buckets import anchored_runs, repeated_windows
 from parcelreach.operators.skew import join_summary, spread
 from parcelreach.workspace import snapshot
@@ -85,25 +75,13 @@ def _with_covered(docs: DataFrame, length: int, bucket_bytes: int) -> tuple[Data
         raise ValueError(f"A passage must have at least one byte, not {length}.")
     key, covered = spare_name(docs, "key"), spare_name(docs, "covered")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("data"))
-    with _shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession):
         ranges = _repeated_ranges(texts, length, max(1, length // 4), bucket_bytes)
     stretches = F.expr(f"flatten(sort_array(collect_set(array(start, start + windows + {length - 1}))))")
     found = ranges.groupBy("key").agg(stretches).toDF(key, covered)
     return join_summary(docs.withColumn(key, document_key()), found, key, "left").drop(key), covered
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Has Spark free a step's shuffle space as soon as its result is stored, not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, earlier)
-
-
 def _repeated_ranges(texts: DataFrame, length: int, gram: int, bucket_bytes: int) -> DataFrame:
     """For the ``data`` of each ``key``, the ranges of starts of windows that occur twice. Ranges may overlap."""
     excerpts = _shared_excerpts(texts, length, gram)

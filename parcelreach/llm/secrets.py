@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.llm.batches import spare_name, utf8, with_fields
+from parcelreach.llm.batches import with_fields
 from parcelreach.llm.decoding import layers
+from parcelreach.llm.frames import spare_name, utf8
 
 # Per kind of secret, a pattern whose group is the secret, and the fewest characters that it must have.
 RULES = {

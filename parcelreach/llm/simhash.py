@@ -17,10 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelreach.llm.batches import document_key, each_list, spare_name, utf8, with_fields
+from parcelreach.llm.batches import each_list, text_blocks, with_fields
+from parcelreach.llm.frames import document_key, spare_name, utf8
 from parcelreach.operators.components import with_component
 from parcelreach.operators.skew import join_summary, slice_counts, spread, with_slice
-from parcelreach.workspace import measured, snapshot
+from parcelreach.workspace import snapshot
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -30,7 +31,6 @@ BROADCAST_BYTES = 16 << 20
 
 _BITS = 64
 _NODE_BYTES = 13
-_SHINGLES_AT_ONCE = 60_000
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -159,14 +159,16 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    words, votes, shingles = [], np.zeros(_BITS, np.int64), 0
+    for block in text_blocks(text):
+        words = words[max(0, len(words) - shingle_words + 1) :] + block.lower().split()
+        joined = map(b" ".join, zip(*(islice(words, i, None) for i in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+        shingles += len(hashes)
+    if words and not shingles:
+        return _signed(xxhash.xxh64_intdigest(b" ".join(words), HASH_SEED))
+    return int.from_bytes(np.packbits(2 * votes > shingles), "little", signed=True)
 
 
 def _build_trees(shards: pa.Array) -> list:

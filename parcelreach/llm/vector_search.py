@@ -22,9 +22,11 @@ ROWS_PER_BLOCK = 32_768
 
 Metric = Literal["inner_product", "euclidean"]
 
+_FOUND = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 2048
 _VALUES_AT_ONCE = 1 << 20
+_LARGEST_SCORE = 0.999 * 2**63
 # While more than this share of the pairs survives, one matrix product is cheaper than picking them out.
 _DENSE_SHARE = 1 / 32
 
@@ -46,16 +48,16 @@ def top_k(
     Both inputs have a ``vec_id`` and an integer ``vector``. The score is the inner product, or minus the squared
     distance. Ties go to the lower id, and a query never finds its own id. Shorter vectors are padded with zeros.
     Repeated rows count once, and of several vectors under one id the least counts. A row takes no part if its id, its
-    vector or a component is null, or if its length is 2³⁰ or more, which could overflow a score.
+    vector or a component is null, and no pair does whose vectors are so long that its score might overflow.
 
     Both sides are hashed into blocks of about ``rows_per_block``, and each pair of blocks is searched by itself.
     """
     if k < 1 or metric not in ("inner_product", "euclidean"):
         raise ValueError(f"Can't search for the best {k} by {metric}.")
-    (queries, asked), (candidates, offered) = _searchable(queries), _searchable(candidates)
-    query_blocks = 1 + asked // rows_per_block
+    (queries, query_count), (candidates, candidate_count) = _searchable(queries), _searchable(candidates)
+    query_blocks = 1 + query_count // rows_per_block
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(1 + offered // rows_per_block, cores // query_blocks)
+    candidate_blocks = max(1 + candidate_count // rows_per_block, cores // query_blocks)
 
     def tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         rows = rows.withColumn(own, F.expr(f"int(pmod(xxhash64(vec_id), {own_blocks}))"))
@@ -65,7 +67,7 @@ def top_k(
     best = (
         tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
         .cogroup(tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(lambda left, right: _search_tile(left, right, k, metric), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda asked, offered: _search_tile(asked, offered, k, metric), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -80,7 +82,7 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
     for size in sorted({max(2, width // segments) for segments in (1, 4, 16, 64)}, reverse=True):
         starts = np.arange(0, width, size)
         sizes = np.diff(starts, append=width)
-        means = np.add.reduceat(vectors, starts, axis=1) / sizes
+        means = np.add.reduceat(vectors, starts, axis=1, dtype=float) / sizes
         scatter = np.add.reduceat((vectors - np.repeat(means, sizes, axis=1)) ** 2, starts, axis=1)
         levels.append(np.hstack([means * np.sqrt(sizes), np.sqrt(scatter)]))
     return levels
@@ -103,7 +105,7 @@ def survivors(queries: list[np.ndarray], candidates: list[np.ndarray], reach: np
 
 def _searchable(rows: DataFrame) -> tuple[DataFrame, int]:
     usable = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector").where(
-        "vec_id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < pow(2, 60)"
+        "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     )
     stored, seen = measured(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), snapshot, size="count(*)")
     return stored, seen["size"]
@@ -133,20 +135,21 @@ def _search(
     """Goes through the candidates in growing chunks, so that each query's k-th score soon prunes the rest."""
     query_levels = segment_statistics(queries)
     query_squares, squares = (np.einsum("ij,ij->i", side, side) for side in (queries, vectors))
+    query_lengths, lengths = (np.linalg.norm(side[0], axis=1) for side in (query_levels, levels))
     best, bar, start = np.zeros((3, 0), np.int64), np.full(len(queries), -np.inf), 0
     while start < len(ids):
         chunk = slice(start, start + min(start + k + 1, _CANDIDATES_AT_ONCE))
         if metric == "inner_product":
-            reach = np.add.outer(query_squares - 2 * bar, squares[chunk])
+            reach = np.add.outer(query_lengths**2 - 2 * bar, lengths[chunk] ** 2)
         else:
             reach = np.add.outer(-bar, np.zeros_like(squares[chunk]))
         query, row = survivors(query_levels, [level[chunk] for level in levels], reach)
         row = row + start
-        score = _products(queries, vectors, query, row)
+        score, largest = _products(queries, vectors, query, row), query_lengths[query] * lengths[row]
         if metric == "euclidean":
-            score = 2 * score - query_squares[query] - squares[row]
-        contenders = np.stack([query, ids[row], score])[:, (ids[row] != query_ids[query]) & (score >= bar[query])]
-        best = np.hstack([best, contenders])
+            score, largest = 2 * score - query_squares[query] - squares[row], (query_lengths[query] + lengths[row]) ** 2
+        contends = (ids[row] != query_ids[query]) & (score >= bar[query]) & (largest < _LARGEST_SCORE)
+        best = np.hstack([best, np.stack([query, ids[row], score])[:, contends]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         bar[best[0, place == k - 1]] = best[2, place == k - 1]

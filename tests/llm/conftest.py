@@ -13,7 +13,7 @@ def odd_documents():
     """Pairs of id and text, with nulls, blanks, copies, repeated rows and ids, and one very long text."""
     random = Random(1)
     texts = [prose(random, random.randint(1, 300)) for _ in range(40)]
-    unusual = [None, "", " \t\n", "one", "Two words", "ÉCOLE école\xa0x \N{EM SPACE} y 😀\x00z", "it's 12,5.\r\n\n  ok  "]
+    unusual = [None, "", " \t\n", "one", "Two words", "ÉCOLE école\xa0x \N{EM SPACE} y 😀\0z", "it's 12,5.\r\n\n  ok  "]
     rows = list(enumerate([*texts, *unusual, texts[0], texts[1].upper(), prose(random, 70_000)]))
     return [*rows, rows[2], (3, prose(random, 90)), (None, texts[4]), (None, prose(random, 50))]
 

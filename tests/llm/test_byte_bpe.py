@@ -13,7 +13,7 @@ from parcelreach.llm.word_cache import vocabulary_file
 from parcelreach.workspace import small_table
 from tests.llm.corpus import documents, unordered, write_documents
 
-AWKWARD = [*"   \n\r\t\v.,'s1aaZЖ中😀\0\x1c\x1f\x85\xa0½", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "<|endoftext|>", "'ll"]
+AWKWARD = [*"   \n\r\t\v.,'s1aaZЖ中😀\0\x1c\x1f\x85\xa0½\N{EM SPACE}\N{IDEOGRAPHIC SPACE}", "<|endoftext|>", "'ll"]
 
 
 def load(name):

@@ -20,7 +20,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     folder = write_documents(tmp_path, [*clean, *junk, *copies, *sharing, *leaking, (500, None), (501, "")])
     cut = [(300, f"{sides[0]} <"), (301, f"> {sides[1]}")]
     redacted = [(400, f"{sides[2]} password=[REDACTED]")]
-    outcomes = [clean + copies + sharing + leaking, clean + sharing + leaking, clean + cut + leaking, clean + cut + redacted]
+    outcomes = [clean + rest for rest in (copies + sharing + leaking, sharing + leaking, cut + leaking, cut + redacted)]
 
     clashing = [f"7 AS {name}" for name in ("row", "host", "keep", "key", "fingerprint", "length", "result")]
     docs = original = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *clashing)

@@ -73,15 +73,19 @@ def test_sequences_join_the_ids_of_their_pieces(spark, tokenizer_file):
     docs = documents(spark, [(1, "a b c"), (2, None)])
     pieces = packing.token_pieces(docs, tokenizer_file, word_by_word=False)
     (sequence,) = packing.assemble_sequences(packing.pack_pieces(pieces)).collect()
-    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*Tokenizer.from_file(tokenizer_file).encode("a b c").ids, 1, 1]
+    ids = Tokenizer.from_file(tokenizer_file).encode("a b c").ids
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids, 1, 1]
     assert (sequence.doc_ids, sequence.lengths) == ([1, 2], [4, 1])
 
 
 def test_a_full_word_cache_forgets_without_changing_results():
+    def bytes_as_ids(words):
+        return pa.array([[*word.encode()] for word in words], pa.list_(pa.int32()))
+
     random, cache = Random(8), WordCache(max_bytes=2000)
     for _ in range(5):
         texts = [prose(random, 200).encode() for _ in range(3)]
-        ids = cache.encode(pa.array(texts), lambda words: pa.array([[*w.encode()] for w in words], pa.list_(pa.int32())))
+        ids = cache.encode(pa.array(texts), bytes_as_ids)
         assert list(map(bytes, ids.to_pylist())) == texts
 
 

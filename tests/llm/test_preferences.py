@@ -21,7 +21,8 @@ def test_parts_add_up_to_the_common_prefix_and_masked_completions(spark):
     random = Random(10)
     choices = [(role, text) for role in ("user", "assistant") for text in ("yes", "😀 é\n", "")]
     chosen = [random.choices(choices, k=random.randint(0, 12)) for _ in range(200)] + [[("assistant", "x" * 500_000)]]
-    rejected = [[m if random.random() < 0.85 else random.choice(choices) for m in c[: random.randint(0, 30)]] for c in chosen]
+    cut = (messages[: random.randint(0, 30)] for messages in chosen)
+    rejected = [[m if random.random() < 0.85 else random.choice(choices) for m in messages] for messages in cut]
     rows = sorted(format_preferences(table(spark, chosen), table(spark, rejected), turns_per_part=4).collect())
     for i, versions in enumerate(zip(chosen, rejected)):
         parts = [row for row in rows if row.conv_id == i]
@@ -35,7 +36,8 @@ def test_parts_add_up_to_the_common_prefix_and_masked_completions(spark):
 
 
 def test_nulls_repeats_and_other_columns(spark):
-    shared = [(1, None, "system", "s"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user", "x")]
+    shared = [(1, None, "system", "s"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
+    shared.append((None, 0, "user", "stray"))
     chosen = small_table(spark, [*shared, *shared, (1, 2, "assistant", "good")], TURNS)
     rejected = small_table(spark, [*shared, (1, 2, "assistant", None)], TURNS)
     (pair,) = format_preferences(chosen.selectExpr("*", "1 AS part", "2 AS chosen"), rejected).collect()

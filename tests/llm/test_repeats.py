@@ -38,7 +38,8 @@ def test_refinement_finds_exactly_the_equal_windows(texts, length):
     data, offsets = flat(texts)
     windows = {at + i: text[i : i + length] for text, at in zip(texts, offsets) for i in range(len(text) - length + 1)}
     seen = Counter(windows.values())
-    assert repeated_windows(data, offsets, length).tolist() == [at for at, window in windows.items() if seen[window] > 1]
+    expected = [at for at, window in windows.items() if seen[window] > 1]
+    assert repeated_windows(data, offsets, length).tolist() == expected
 
 
 @given(few_letter_texts, st.integers(1, 6), st.integers(0, 7))
@@ -56,7 +57,8 @@ def test_runs_hold_each_window_once_and_equal_ones_in_one_bucket(texts, gram, sl
 
 def test_digests_equal_those_of_counting_every_window(spark, tmp_path, odd_documents):
     random = Random(4)
-    exact, short, halved = "".join(random.choices("xyz", k=400)), "".join(random.choices("uvw", k=399)), prose(random, 100)
+    exact, short = "".join(random.choices("xyz", k=400)), "".join(random.choices("uvw", k=399))
+    halved = prose(random, 100)
     long_text = max((text or "" for _, text in odd_documents), key=len)
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "q" * 400, "r" * 401, "tick tock " * 30_000]
     texts += [halved, halved[:250], halved[250:], long_text[120_000:140_000]]

@@ -20,7 +20,8 @@ from tests.llm.corpus import documents, unordered, write_documents
 
 SECRET = "password=made.up.1"
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
-FRAGMENTS = ["token", "PassWD", "api_key", "=", ":", " ", '"', "'", "abcdef", "0123456789ab", "AKIA", "X" * 8, "é", "\n"]
+FRAGMENTS = ["token", "PassWD", "api_key", "to\N{KELVIN SIGN}en", "abcdef", "0123456789ab", "AKIA", "X" * 8]
+FRAGMENTS += [*"=: \"'é\n%\\", "%3D", "&#0;"]
 
 
 def plain_spans(text):
@@ -48,7 +49,7 @@ def full_width(text):
     return "".join(chr(ord(letter) + 0xFEE0) for letter in text)
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS, "to\N{KELVIN SIGN}en", "%3D", "%", "\\", "&#0;"]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 @settings(deadline=None, max_examples=500)
 def test_plain_findings_follow_the_patterns(text):
     assert [secret[:3] for secret in find_secrets(text) if not secret.encodings] == plain_spans(text)
