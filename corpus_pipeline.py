@@ -4,10 +4,13 @@ A stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor ke
 columns they were given, with ``n_chars`` brought up to date where a text changed. An empty table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.llm import packing, quality, repeats, secrets, simhash
+from parcelreach.llm.frames import spare_name
 from parcelreach.llm.queries import PACKING_TOKENIZER, document_site, read_corpus_table
 from parcelreach.llm.word_cache import vocabulary_file
 from parcelreach.workspace import snapshot
@@ -26,12 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts out every passage of 400 bytes that occurs twice, and drops the documents that this leaves empty."""
-    return _recounted(repeats.remove_repeats(docs))
+    return _rewritten(docs, repeats.remove_repeats)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces plain and encoded secrets by a placeholder. Every row stays, and a null text stays null."""
-    return _recounted(secrets.redact_secrets(docs))
+    return _rewritten(docs, secrets.redact_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    before = spare_name(docs, "before")
+    after = rewrite(docs.withColumn(before, F.xxhash64("text")))
+    n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
+    return after.withColumn("n_chars", n_chars).drop(before)
