@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from parcelreach.llm.html_blocks import PATH_SLOTS, Block, Element
 
 WORD_BUCKETS = 128
 
-_LAYOUT_FEATURES = 23
+_LAYOUT_FEATURES = 26
 _PATH_BYTES = math.ceil(len(PATH_SLOTS) / 8)
 FEATURES = 8 * _PATH_BYTES + WORD_BUCKETS + _LAYOUT_FEATURES
 
@@ -43,8 +44,9 @@ def _hashed_words(texts: list[str]) -> np.ndarray:
 def _layout(page: list[Block]) -> list[tuple]:
     """Describes each block's *group*, the container that it is a paragraph of, beside the page's other groups."""
     groups = [_above(block.element.block) for block in page]
-    titles = [block.element for block in page if block.element.block.tag == "h1" and not block.linked]
+    titles = _titles(page)
     titled = {_above(title.block) for title in titles}
+    titled_looks = {(_above(group), group.look) for group in titled}
     # Whatever holds the title is no furniture, however it is named.
     harmless = {None, *(title.furniture for title in titles)}
     prose, linked, plain, furnishing = Counter(), Counter(), Counter(), Counter()
@@ -71,6 +73,9 @@ def _layout(page: list[Block]) -> list[tuple]:
             group.look == fullest.look,
             group in titled,
             _above(group) in titled,
+            (_above(group), group.look) in titled_looks,
+            bool(titled),
+            group.look.endswith("."),
         )
         for group in prose
     }
@@ -98,6 +103,13 @@ def _layout(page: list[Block]) -> list[tuple]:
     return rows
 
 
+def _titles(page: list[Block]) -> list[Element]:
+    """The top-level headings that aren't links or, without any, the first of the next level outside the furniture."""
+    unlinked = [block.element for block in page if not block.linked]
+    lesser = (element for element in unlinked if element.block.tag == "h2" and element.furniture is None)
+    return [element for element in unlinked if element.block.tag == "h1"] or list(islice(lesser, 1))
+
+
 def _above(element: Element) -> Element:
     return element.parent.container if element.parent else element
 

@@ -5,7 +5,7 @@ LSTM reads a page's leaf blocks in order, so each is judged by all that comes be
 """
 
 from collections.abc import Sequence
-from itertools import compress, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from parcelreach.llm.page_layouts import practice_page
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 200_000
-PRACTICE_PAGES = 2000
-TRAINING_STEPS = 500
+PRACTICE_PAGES = 4000
+TRAINING_STEPS = 1000
 
 _LONGEST_LESSON = 80
 # For a corpus that has no words to lend to the practice pages.
@@ -44,11 +44,10 @@ def train_labeller(sample: Sequence[str], practice_pages: int = PRACTICE_PAGES,
     pages = [leaf_blocks(html) for html in sample]
     words = [word for page in pages for block in page for word in block.text.split()]
     lessons = [(page, labels) for page in pages if len(page) <= _LONGEST_LESSON and (labels := _declared_labels(page))]
-    lessons += [practice_page(max(words, _FILLER, key=len), seed) for seed in range(practice_pages)]
-    pages, labels = zip(*lessons)
+    practice = (practice_page(max(words, _FILLER, key=len), seed) for seed in range(practice_pages))
+    examples = [(block_vectors([page]), np.array(labels, np.float32)) for page, labels in chain(lessons, practice)]
     labeller = BiLstm(FEATURES)
-    sequences = np.split(block_vectors(pages), offsets_of(list(map(len, pages)))[1:-1])
-    labeller.fit(sequences, [np.array(page, np.float32) for page in labels], steps)
+    labeller.fit(*zip(*examples), steps)
     return labeller
 
 

@@ -38,7 +38,7 @@ class _Composer:
     def __init__(self, words: Sequence[str], random: Random):
         self.words, self.random = words, random
         # How often this site announces a part at all, and how often by its tag instead of a name.
-        self.candour, self.semantic = random.choice([1, 1, 1, 0.7, 0, 0]), random.choice([0, 0.5, 1])
+        self.candour, self.semantic = random.choice([1, 1, 0.7, 0, 0]), random.choice([0, 0.5, 1])
 
     def page(self) -> str:
         article = self.article() if self.chance(0.96) else ""
@@ -86,7 +86,8 @@ class _Composer:
         return _element(inline, text) if inline != "a" and self.chance(0.15) else text
 
     def header(self) -> str:
-        name = _element(self.random.choice(["div", "p", "h1", "h2"]), _element("a", self.text(1, 3)))
+        name = _element("a" if self.chance(0.6) else "span", self.text(1, 3))
+        name = _element(self.random.choice(["div", "div", "p", "h1", "h2"]), name)
         motto = _element(self.random.choice(["p", "div"]), self.text(2, 12)) * self.chance(0.5)
         return self.part("header", name + motto + self.some(0.5, self.menu) + self.some(0.1, self.form))
 
@@ -97,7 +98,7 @@ class _Composer:
         return self.part("footer", self.links(3) * self.chance(0.5) + self.remark("footer", 40))
 
     def notice(self) -> str:
-        return self.part("notice", self.remark("notice", 50) + _element("a", self.text(1, 2)) * self.chance(0.6))
+        return self.part("notice", self.remark("notice", 90) + _element("a", self.text(1, 2)) * self.chance(0.6))
 
     def advert(self) -> str:
         remark = self.remark("advert", 40)
@@ -113,19 +114,20 @@ class _Composer:
         card = self.random.choice([self.anonymous(), self.opening("content", "article")])
         teasers = (_element(card, f"<h4><a>{self.text(2, 9)}</a></h4><p>{self.text(6, 40)}") for _ in self.few(1, 4))
         inner = self.random.choice([self.links(10), "".join(teasers), f"<p>{self.text(8, 80)}</p>{self.links(6)}"])
-        if self.candour == 1 and self.chance(0.2):
+        if self.chance(0.25):
             inner = "".join(f"<p>{self.text(8, 120)}</p>" for _ in self.few(1, 3))
         return self.part("sidebar", self.heading("sidebar") + inner)
 
     def comments(self) -> str:
         card = self.random.choice([*[self.opening("comments", "article")] * 3, "article", "li", self.anonymous()])
         author = self.random.choice(["<b>{}</b>", "<a>{}</a>", "<div><span>{}</div>", "<h4>{}</h4>", "<p>{}", ""])
-        tag = self.random.choice(["p", "p", "p", self.anonymous(), self.opening("content", None)])
+        tag = self.random.choice(["p", "p", self.anonymous(), self.opening("content", None)])
         reply, longest = "<a>Reply</a>" * self.chance(0.4), self.random.choice([25, 60, 160])
         paragraph = "<p>" * (tag != "p" and self.chance(0.5))
         texts = [_element(tag, paragraph + self.text(longest // 8, longest)) for _ in self.few(1, 7)]
         cards = (_element(card, author.format(self.phrase("comments", 3)) + text + reply) for text in texts)
-        return self.part("comments", self.heading("comments") + self.wrap("".join(cards)))
+        listed = "".join(texts if self.chance(0.35) else cards)
+        return self.part("comments", self.heading("comments") + self.wrap(listed))
 
     def part(self, kind: str, inner: str, tag: str | None = None) -> str:
         return _element(self.opening(kind, tag or _SEMANTIC_TAGS.get(kind)), self.wrap(inner))
@@ -146,7 +148,8 @@ class _Composer:
         return _element(self.random.choice(["h2", "h3", "h4", "div"]), self.phrase(kind, 3)) * self.chance(0.6)
 
     def remark(self, kind: str, words: int) -> str:
-        return self.random.choice(["{}", "{}", "<p>{}</p>", "<span>{}</span>"]).format(self.phrase(kind, words))
+        form = self.random.choice(["{}", "{}", "<p>{}</p>", "<p>{}</p>", "<span>{}</span>"])
+        return form.format(self.phrase(kind, words))
 
     def phrase(self, kind: str, words: int) -> str:
         return f"{self.random.choice(_STOCK_PHRASES[kind]) * self.chance(0.4)} {self.text(1 + words // 8, words)}"
