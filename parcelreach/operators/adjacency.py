@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelreach.functions.geo import has_geom, vertices
 from parcelreach.operators.components import LINKS_PER_TASK, connected_components
 from parcelreach.operators.skew import in_blocks, join_summary, spread
-from parcelreach.workspace import checkpoint, measured, snapshot
+from parcelreach.workspace import checkpoint, measured, snapshot, temporary_snapshots
 
 _UNREACHED = 2**62
 
@@ -49,16 +49,18 @@ def hops_to_hosts(tracts: DataFrame, hosts: DataFrame, links_per_task: int = LIN
     links = in_blocks(touching.join(own, "tract", "left"), links_per_task, "tract")
 
     label = "if(hops IS NULL, NULL, struct(hops, host_tract))"
-    while True:
-        links = snapshot(spread(links, "block").groupBy("block").applyInArrow(_settle_block, links.schema))
-        offers = links.withColumn("hops", F.expr("hops + 1")).groupBy("junction").agg(F.expr(f"min({label}) AS offer"))
-        offered, seen = measured(
-            join_summary(links, offers, "junction"), snapshot, better=f"count_if(NOT least(offer, {label}) <=> {label})"
-        )
-        if not seen["better"]:
-            break
-        links = offered.selectExpr("tract", "junction", f"inline(array(least(offer, {label})))", "block")
-    return tracts.select("tract").join(links.select("tract", "hops", "host_tract").distinct(), "tract", "left")
+    improvements = f"count_if(NOT least(offer, {label}) <=> {label})"
+    with temporary_snapshots(tracts.sparkSession) as keep:
+        while True:
+            links = keep(spread(links, "block").groupBy("block").applyInArrow(_settle_block, links.schema))
+            offers = links.withColumn("hops", F.expr("hops + 1")).groupBy("junction")
+            offered = join_summary(links, offers.agg(F.expr(f"min({label}) AS offer")), "junction")
+            offered, seen = measured(offered, keep, better=improvements)
+            if not seen["better"]:
+                break
+            links = offered.selectExpr("tract", "junction", f"inline(array(least(offer, {label})))", "block")
+        settled = snapshot(links.select("tract", "hops", "host_tract").distinct())
+    return tracts.select("tract").join(settled, "tract", "left")
 
 
 def _settle_block(links: pa.Table) -> pa.Table:

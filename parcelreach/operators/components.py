@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import lowest_connected
 from parcelreach.operators.skew import join_summary
-from parcelreach.workspace import checkpoint, measured, snapshot
+from parcelreach.workspace import measured, snapshot, temporary_snapshots
 
 # The most links that one task is given to finish.
 LINKS_PER_TASK = 500_000
@@ -25,22 +25,23 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has two columns of node ids. Their direction and any repeats don't matter.
     """
-    links = links.toDF("node", "component")
-    merges = []
-    while True:
-        # Each batch is first thinned to a spanning forest, so that dense spots shuffle few links.
-        forests = links.mapInArrow(lambda batches: map(_link_to_lowest, batches), links.schema)
-        links, seen = measured(forests.where("node != component"), snapshot, links="count(*)")
-        if seen["links"] <= links_per_task:
-            break
-        merges.append(snapshot(_first_neighbours(links, seed=len(merges))))
-        links = _relabel(_relabel(links, "node", merges[-1]), "component", merges[-1]).distinct()
-
-    labels = checkpoint(links.repartition(1).mapInArrow(_finish, links.schema))
+    links, merges = links.toDF("node", "component"), []
+    with temporary_snapshots(links.sparkSession) as keep:
+        while True:
+            # Each batch is first thinned to a spanning forest, so that dense spots shuffle few links.
+            forests = links.mapInArrow(lambda batches: map(_link_to_lowest, batches), links.schema)
+            links, seen = measured(forests.where("node != component"), keep, links="count(*)")
+            if seen["links"] <= links_per_task:
+                break
+            merges.append(keep(_first_neighbours(links, seed=len(merges))))
+            links = _relabel(_relabel(links, "node", merges[-1]), "component", merges[-1]).distinct()
+
+        labels = links.repartition(1).mapInArrow(_finish, links.schema)
+        for merge in reversed(merges):
+            labels = _relabel(merge, "component", keep(labels))
+        labels = snapshot(labels)
     if not merges:
         return labels
-    for merge in reversed(merges):
-        labels = snapshot(_relabel(merge, "component", labels))
     lowest = labels.groupBy("component").agg(F.expr("min(node) AS lowest"))
     return join_summary(labels, lowest, "component").selectExpr("node", "lowest AS component")
 

@@ -6,6 +6,8 @@ Gaps are nearly always a few tracts and lie within one block, and then the first
 for a block takes more.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +18,7 @@ from parcelreach.functions.geo import outline_key
 from parcelreach.operators.adjacency import corners
 from parcelreach.operators.components import LINKS_PER_TASK, with_component
 from parcelreach.operators.skew import in_blocks, join_summary, salted_join, spread
-from parcelreach.workspace import checkpoint, measured, snapshot
+from parcelreach.workspace import checkpoint, measured, snapshot, temporary_snapshots
 
 # Solving stops once the residual's squared norm has shrunk by this factor.
 _SETTLED = 1e-24
@@ -34,7 +36,9 @@ def fill_from_neighbours(tracts: DataFrame, measure: str, links_per_task: int =
     gaps = terms.groupBy("gap").agg(*map(F.expr, ("count(*) AS size", "min(low) AS floor", "max(high) AS ceiling")))
     solvable = join_summary(terms, gaps.where("floor IS NOT NULL"), "gap")
     # A large gap is cut by tract codes, which mostly run through neighbours.
-    solved = _solve(in_blocks(solvable, links_per_task, "gap", F.expr(f"if(size > {links_per_task}, place, NULL)")))
+    blocks = in_blocks(solvable, links_per_task, "gap", F.expr(f"if(size > {links_per_task}, place, NULL)"))
+    with temporary_snapshots(tracts.sparkSession) as keep:
+        solved = snapshot(_solve(blocks, keep))
     origin = "CASE WHEN given IS NOT NULL THEN 'survey' WHEN value IS NOT NULL THEN 'filled' ELSE 'unknown' END"
     filled = keyed.join(solved, "node", "left")
     return filled.selectExpr("tract", f"coalesce(given, value) AS {measure}", f"{origin} AS origin")
@@ -70,25 +74,25 @@ def _equations(tracts: DataFrame) -> DataFrame:
     )
 
 
-def _solve(terms: DataFrame) -> DataFrame:
+def _solve(terms: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Conjugate gradients with one reduction per step, after Chronopoulos and Gear (1989)."""
     fixed = "node", "block", "diagonal", "floor", "ceiling"
     couplings = terms.where("weight > 0").select("block", "node", "neighbour", "weight")
     sums = F.expr("sum(diagonal) AS diagonal"), F.expr("sum(pull) AS residual")
     state = terms.groupBy("node", "block", "floor", "ceiling").agg(*sums)
-    state = snapshot(state.selectExpr(*fixed, "0D AS value", "residual", "0D AS direction", "0D AS effect"))
+    state = keep(state.selectExpr(*fixed, "0D AS value", "residual", "0D AS direction", "0D AS effect"))
     first_norm = last_norm = step = None
     while True:
         by_block = spread(state, "block").groupBy("block").cogroup(spread(couplings, "block").groupBy("block"))
         solved = by_block.applyInArrow(_solve_block, state.withColumn("guess", F.col("value")).schema)
-        state, seen = measured(solved, snapshot, norm="coalesce(sum(residual * guess), 0D)")
+        state, seen = measured(solved, keep, norm="coalesce(sum(residual * guess), 0D)")
         norm, first_norm = seen["norm"], first_norm or seen["norm"]
         if norm <= _SETTLED * first_norm:
             return state.selectExpr("node", "least(greatest(value, floor), ceiling) AS value")
         pulls = couplings.join(state.selectExpr("node AS neighbour", "guess"), "neighbour")
         state = state.join(pulls.groupBy("node").agg(F.expr("sum(weight * guess) AS pulled")), "node", "left")
         state = state.withColumn("response", F.expr("diagonal * guess - coalesce(pulled, 0D)"))
-        state, seen = measured(state, snapshot, curvature="sum(guess * response)")
+        state, seen = measured(state, keep, curvature="sum(guess * response)")
         carry = norm / last_norm if step else 0.0
         step, last_norm = norm / (seen["curvature"] - (carry * norm / step if step else 0)), norm
         direction, effect = f"(guess + {carry!r}D * direction)", f"(response + {carry!r}D * effect)"

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelreach.sources.files import Folder
 from parcelreach.sources.warehouse import Warehouse
+from parcelreach.workspace import temporary_snapshots
 
 
 def start(
@@ -25,9 +25,8 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         # Writing the batch out evaluates it exactly once, and hands it to a session with adaptive execution.
-        with Folder.temporary(warehouse.spark, "batch") as folder:
-            batch.write.mode("append").parquet(folder.uri)
-            store(warehouse.spark.read.schema(batch.schema).parquet(folder.uri), number)
+        with temporary_snapshots(warehouse.spark) as keep:
+            store(keep(batch), number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -3,8 +3,9 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -48,9 +49,23 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
     Loops use this. A checkpoint inherits its plan's size estimate, which compounds with every pass.
     """
-    path = scratch_path(rows.sparkSession, "snapshot")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows.sparkSession, rows, scratch_path(rows.sparkSession, "snapshot"))
+
+
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``snapshot`` whose tables go into a new folder, which is removed again afterwards.
+
+    Whatever is to outlive the block must be stored by the ordinary ``snapshot`` within it.
+    """
+    folder = scratch_path(spark, "steps")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield lambda rows: _stored(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.delete(path, True)
 
 
 def measured(
@@ -74,3 +89,8 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
