@@ -50,7 +50,7 @@ class Reach:
         self.counts = access_cube(self.matches, _WEIGHTED)
         if warehouse:
             self.counts = warehouse.replace(ACCESS_COUNTS, self.counts)
-            warehouse.replace(SCENARIOS, self.grid)
+            warehouse.replace(SCENARIOS, self.grid.withColumn("layer", F.lit(warehouse.next_version("parcels"))))
 
 
 class ModeCounts:
@@ -91,6 +91,17 @@ class ModeCounts:
         return updated.drop("region")
 
 
+def counted_scenarios(warehouse: Warehouse) -> list[str]:
+    """The scenarios of the stored counts, in code-point order: nine for each sector and duration.
+
+    Counts that are older than the stored layer are refused, since its new parcels would seem out of all reach.
+    """
+    rows = warehouse.read(SCENARIOS).select("scenario", "layer").distinct().collect()
+    if any(row.layer != warehouse.next_version("parcels") for row in rows):
+        raise ValueError("The parcel layer has changed since the campuses were counted: run the analysis again.")
+    return sorted(row.scenario for row in rows)
+
+
 def store_mapped_layer(study: Study, warehouse: Warehouse) -> Warehouse:
     """Stores all that maps and exports start from: the parcel layer and its access counts."""
     build_parcel_layer(study, warehouse)

@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelreach.operators.parcels import assign_tracts, tract_index
 from parcelreach.operators.spatial_join import PolygonIndex
-from parcelreach.plans.access_counts import ACCESS_COUNTS, SCENARIOS, store_mapped_layer
+from parcelreach.plans.access_counts import ACCESS_COUNTS, counted_scenarios, store_mapped_layer
 from parcelreach.plans.campuses import load_campuses
 from parcelreach.plans.deliveries import load_boundaries
 from parcelreach.plans.study import Study
@@ -23,7 +23,7 @@ def export_parcel_layer(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Returns the files as read back. Parcels that nothing reaches, or that have no tract or outline, are there too.
     """
-    scenarios = sorted(row.scenario for row in warehouse.read(SCENARIOS).select("scenario").distinct().collect())
+    scenarios = counted_scenarios(warehouse)
     names = [f"accessibility_{scenario}_inst_count" for scenario in scenarios]
     reached = F.expr("map_from_entries(collect_list(struct(scenario, institution_count))) AS reached")
     layer = warehouse.read("parcels").select(*EXPORTED_COLUMNS, "geom")

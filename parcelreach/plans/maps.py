@@ -8,7 +8,7 @@ from parcelreach.operators import maps
 from parcelreach.operators.equity import geohash_rollup
 from parcelreach.operators.geometry import with_measures
 from parcelreach.operators.parcels import assign_tracts, with_use_class
-from parcelreach.plans.access_counts import ACCESS_COUNTS, SCENARIOS, store_mapped_layer
+from parcelreach.plans.access_counts import ACCESS_COUNTS, counted_scenarios, store_mapped_layer
 from parcelreach.plans.study import Study, stored_parcels
 from parcelreach.settings import STUDY_MINUTES, TRAVEL_MODES
 from parcelreach.sources.files import new_edition, write_files
@@ -34,7 +34,7 @@ def publish_tiles(warehouse: Warehouse, folder: str, minutes: int = STUDY_MINUTE
     Parcels whose outline can't be drawn go to the table ``unmapped_parcels``, with the reason.
     """
     labels = {mode: f"{EVERY}_{EVERY}_{mode}_{minutes}" for mode in TRAVEL_MODES}
-    if warehouse.read(SCENARIOS).where(F.col("travel_minutes") == minutes).isEmpty():
+    if not set(labels.values()).issubset(counted_scenarios(warehouse)):
         raise ValueError(f"No campuses were counted for {minutes} minutes: run the analysis for them first.")
     by_mode = (F.expr(f"max(if(scenario = '{name}', institution_count, 0)) AS {mode}") for mode, name in labels.items())
     counts = warehouse.read(ACCESS_COUNTS).where(F.col("scenario").isin(*labels.values()))

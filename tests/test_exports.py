@@ -6,6 +6,7 @@ import struct
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from parcelreach.kernels.wkb import to_wkb
 from parcelreach.plans import exports
@@ -61,7 +62,8 @@ def test_a_new_export_has_no_earlier_county_or_scenario(spark, warehouse, tmp_pa
     for county, scenario in (("old", "gone_all_walk_30"), ("a/b", "x.`y`_all_walk_30")):
         warehouse.replace("parcels", frame(spark, layer, [{"shape_id": 1, "src": county, "geom": SQUARE}]))
         counts = frame(spark, "shape_id long, scenario string, institution_count long", [(1, scenario, 2)])
-        warehouse.replace("scenarios", warehouse.replace("access_counts", counts))
+        warehouse.replace("access_counts", counts)
+        warehouse.replace("scenarios", counts.selectExpr("scenario", f"{warehouse.next_version('parcels')} AS layer"))
         exported = exports.export_parcel_layer(warehouse, str(tmp_path / "export"))
     assert_same(exported, [(1, "a/b", *[None] * 5, wkb(SQUARE), 2)])
     [schema] = map(pq.read_schema, latest(tmp_path / "export").rglob("*.parquet"))
@@ -69,6 +71,10 @@ def test_a_new_export_has_no_earlier_county_or_scenario(spark, warehouse, tmp_pa
     declared = json.loads(schema.metadata[b"geo"])
     assert declared["columns"][declared["primary_column"]] == {"encoding": "WKB", "geometry_types": ["MultiPolygon"]}
 
+    warehouse.replace("parcels", warehouse.read("parcels"))
+    with pytest.raises(ValueError, match="run the analysis again"):
+        exports.export_parcel_layer(warehouse, str(tmp_path / "export"))
+
 
 def test_a_large_county_is_exported_in_several_files(spark, tmp_path):
     parcels = frame(spark, f"shape_id long, src string, geom {GEOM}", [(i, "big", SQUARE) for i in range(1000)])
