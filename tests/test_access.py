@@ -72,10 +72,10 @@ def test_a_refresh_that_stops_halfway_is_finished_once(spark, warehouse, monkeyp
         text = feature([[plane.box(west, 0, west + 1, 1)]])
         return frame(spark, "isochrone_files", [(f"otp/{name}-walk-30.geojson", text, START)])
 
-    def stop_before_the_counts(table, *rest, upsert=warehouse.upsert):
+    def stop_before_the_counts(table, *rest, upsert=warehouse.upsert, **options):
         if table == COUNTS:
             raise InterruptedError
-        upsert(table, *rest)
+        upsert(table, *rest, **options)
 
     parcels = frame(spark, "shape_id bigint, x double, y double", [(1, 0.5, 0.5), (2, 5.5, 0.5)])
     counts = ModeCounts(warehouse, parcels, frame(spark, "unitid_ipeds bigint, opeid8 bigint", [(1, 9), (1, 9)]))
@@ -85,7 +85,7 @@ def test_a_refresh_that_stops_halfway_is_finished_once(spark, warehouse, monkeyp
         counts.add_files(files("1-9", west=5))
     counts.add_files(files("1-9", west=5))
     assert counts.add_files(files("1-9", west=5)).isEmpty()
-    assert_same(warehouse.read(COUNTS), [(1, "walk", 0), (2, "walk", 2)])
+    assert_same(warehouse.read(COUNTS).drop("region"), [(1, "walk", 0), (2, "walk", 2)])
 
 
 def test_travel_time_bands(run, truth):
