@@ -9,7 +9,7 @@ tasks refine whole buckets. A bucket too large for a task is first dealt out aga
 only decide which suffixes meet, so a collision costs time and never changes the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -22,7 +22,7 @@ from parcelreach.llm.batches import flat_bytes, group_bounds, pieces, whole_grou
 from parcelreach.llm.frames import digest, document_key, shuffles_released, spare_name, utf8
 from parcelreach.llm.suffix_buckets import anchored_runs, repeated_windows
 from parcelreach.operators.skew import join_summary, spread
-from parcelreach.workspace import snapshot
+from parcelreach.workspace import snapshot, temporary_snapshots
 
 PASSAGE_BYTES = 400
 BUCKET_BYTES = 1 << 20
@@ -75,42 +75,42 @@ def _with_covered(docs: DataFrame, length: int, bucket_bytes: int) -> tuple[Data
         raise ValueError(f"A passage must have at least one byte, not {length}.")
     key, covered = spare_name(docs, "key"), spare_name(docs, "covered")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("data"))
-    with shuffles_released(docs.sparkSession):
-        ranges = _repeated_ranges(texts, length, max(1, length // 4), bucket_bytes)
+    with shuffles_released(docs.sparkSession), temporary_snapshots(docs.sparkSession) as keep:
+        ranges = snapshot(_repeated_ranges(texts, length, max(1, length // 4), bucket_bytes, keep))
     stretches = F.expr(f"flatten(sort_array(collect_set(array(start, start + windows + {length - 1}))))")
     found = ranges.groupBy("key").agg(stretches).toDF(key, covered)
     return join_summary(docs.withColumn(key, document_key()), found, key, "left").drop(key), covered
 
 
-def _repeated_ranges(texts: DataFrame, length: int, gram: int, bucket_bytes: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, length: int, gram: int, bucket_bytes: int, keep: Callable) -> DataFrame:
     """For the ``data`` of each ``key``, the ranges of starts of windows that occur twice. Ranges may overlap."""
-    excerpts = _shared_excerpts(texts, length, gram)
-    census = snapshot(excerpts.groupBy("bucket", "excerpt", "windows").agg(F.count("*").alias("copies")))
+    excerpts = _shared_excerpts(texts, length, gram, keep)
+    census = keep(excerpts.groupBy("bucket", "excerpt", "windows").agg(F.count("*").alias("copies")))
     found = census.where("copies > 1").selectExpr("excerpt AS key", "0L AS start", "windows")
 
     bulk = census.groupBy("bucket").agg(F.expr(f"sum(windows + {length - 1}) AS bytes"))
-    crowded = snapshot(bulk.where((F.col("bytes") > bucket_bytes) & F.lit(gram < length)).select("bucket"))
+    crowded = keep(bulk.where((F.col("bytes") > bucket_bytes) & F.lit(gram < length)).select("bucket"))
     distinct = excerpts.groupBy("bucket", F.col("excerpt").alias("key"), "data").agg(F.count("*").alias("copies"))
     if not crowded.isEmpty():
-        to_deal_again = snapshot(distinct.join(crowded, "bucket", "left_semi").select("key", "data"))
+        to_deal_again = keep(distinct.join(crowded, "bucket", "left_semi").select("key", "data"))
         longer_gram = length - (length - gram) // _SLACK_DIVISOR
-        found = found.union(_repeated_ranges(to_deal_again, length, longer_gram, bucket_bytes))
+        found = found.union(keep(_repeated_ranges(to_deal_again, length, longer_gram, bucket_bytes, keep)))
         distinct = distinct.join(crowded, "bucket", "left_anti")
     buckets = spread(distinct, "bucket").sortWithinPartitions("bucket")
     found = found.union(buckets.mapInArrow(partial(_refine, length=length), _RANGES))
 
     places = excerpts.select("key", "start", "excerpt").join(found.toDF("excerpt", "shift", "windows"), "excerpt")
-    return snapshot(places.selectExpr("key", "start + shift AS start", "windows"))
+    return places.selectExpr("key", "start + shift AS start", "windows")
 
 
-def _shared_excerpts(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _shared_excerpts(texts: DataFrame, length: int, gram: int, keep: Callable) -> DataFrame:
     """The runs of windows that aren't alone in their bucket, with their ``data`` and its digest, ``excerpt``."""
     deal = partial(_deal, length=length, gram=gram)
-    runs = snapshot(texts.mapInArrow(deal, f"{_RANGES}, bucket long, recurs boolean"))
+    runs = keep(texts.mapInArrow(deal, f"{_RANGES}, bucket long, recurs boolean"))
     shared = runs.groupBy("bucket").agg(F.expr("sum(1 + int(recurs)) AS anchors")).where("anchors > 1")
     wanted = join_summary(runs, shared, "bucket", "left_semi")
     wanted = wanted.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, windows, bucket))) AS runs"))
-    return snapshot(
+    return keep(
         join_summary(texts, wanted, "key")
         .selectExpr("key", "data", "inline(runs)")
         .withColumn("data", F.expr(f"substring(data, start + 1, windows + {length - 1})"))
