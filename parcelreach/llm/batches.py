@@ -3,11 +3,12 @@
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +21,19 @@ PIECE_BYTES = 1 << 20
 _SPACE = re.compile(rb"\s")
 
 
+class PerWorker:
+    """An object that each Python worker builds once from a broadcast source, and keeps for its later tasks."""
+
+    def __init__(self, spark: SparkSession, build: Callable, source: object):
+        self._build, self._slot = build, spark.sparkContext.broadcast({"source": source})
+
+    def get(self) -> Any:
+        slot = self._slot.value
+        if "built" not in slot:
+            slot["built"] = self._build(slot["source"])
+        return slot["built"]
+
+
 def with_fields(
     rows: DataFrame, kernel: Callable[..., Sequence], fields: str, *inputs: Column, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:

@@ -6,7 +6,6 @@ file in the format of ``tiktoken``, and the ids are those that library gives for
 
 import base64
 import heapq
-from functools import cached_property
 from pathlib import Path
 
 import duckdb
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import offsets_of, owners_of
-from parcelreach.llm.batches import cut_bytes, flat_bytes, pieces, with_fields
+from parcelreach.llm.batches import PerWorker, cut_bytes, flat_bytes, pieces, with_fields
 from parcelreach.llm.frames import utf8
 from parcelreach.llm.word_cache import WordCache, join_lists
 
@@ -74,35 +73,35 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{rank_file} doesn't give every byte a rank.")
-        self._codec = spark.sparkContext.broadcast(Codec(ranks))
+        self._codec = PerWorker(spark, Codec, ranks)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Adds the ``ids`` of ``text``, none for a null or empty one. The names of special tokens are ordinary text."""
         codec = self._codec
         return with_fields(
-            docs, lambda texts: [codec.value.encode(texts)], "ids array<int>", utf8("text"), piece_bytes=_TEXT_BYTES
+            docs, lambda texts: [codec.get().encode(texts)], "ids array<int>", utf8("text"), piece_bytes=_TEXT_BYTES
         )
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Adds ``decoded``, the bytes that ``ids`` spell. It is null if they are, or if any id is null or unknown."""
         codec = self._codec
-        return with_fields(rows, lambda ids: [codec.value.decode(ids)], "decoded binary", F.col("ids"))
+        return with_fields(rows, lambda ids: [codec.get().decode(ids)], "decoded binary", F.col("ids"))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``decode`` after ``encode``, within one worker instead of two that each hold the vocabulary."""
         codec = self._codec
 
         def kernel(texts: pa.Array) -> list:
-            return [ids := codec.value.encode(texts), codec.value.decode(ids)]
+            return [ids := codec.get().encode(texts), codec.get().decode(ids)]
 
         return with_fields(docs, kernel, "ids array<int>, decoded binary", utf8("text"), piece_bytes=_TEXT_BYTES)
 
 
 class Codec:
-    """The vocabulary inside one worker, with a private in-memory database that opens on first use."""
+    """The vocabulary inside one worker, with a private in-memory database."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks, self._cache = ranks, WordCache()
+        self._ranks, self._cache, self._database = ranks, WordCache(), _vocabulary_database(ranks)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -162,18 +161,18 @@ class Codec:
         result = self._database.register(name, pa.table(columns)).sql(sql).to_arrow_table()
         return [column.combine_chunks() for column in result.columns]
 
-    @cached_property
-    def _database(self) -> duckdb.DuckDBPyConnection:
-        ranks = self._ranks
-        merges = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        merges = np.array(merges, np.int32).reshape(-1, 3)
-        database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        database.from_arrow(pa.table(list(merges.T), ["token", "follower", "rank"])).create("merges")
-        tokens = pa.array(ranks.values(), pa.int32())
-        database.from_arrow(pa.table({"token": tokens, "bytes": list(ranks)})).create("vocabulary")
-        return database
+
+def _vocabulary_database(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
+    """The tables ``vocabulary`` and ``merges``, which has every way of cutting a token into two."""
+    merges = [
+        (ranks[token[:cut]], ranks[token[cut:]], rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    ]
+    database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+    columns = list(np.array(merges, np.int32).reshape(-1, 3).T)
+    database.from_arrow(pa.table(columns, ["token", "follower", "rank"])).create("merges")
+    tokens = pa.array(ranks.values(), pa.int32())
+    database.from_arrow(pa.table({"token": tokens, "bytes": list(ranks)})).create("vocabulary")
+    return database

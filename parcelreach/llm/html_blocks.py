@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+# A reference with more digits than Python will convert. Like zero, it stands for no character.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -106,7 +108,7 @@ def leaf_blocks(html: str) -> list[Block]:
     parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")) + [None] * 3
     for text, tag, attributes in zip(parts[::4], parts[2::4], parts[3::4]):
         if text and not at.unseen:
-            run.append((unescape(text), at))
+            run.append((unescape(_ENDLESS_NUMBER.sub("&#0;", text)) if "&" in text else text, at))
         if not tag:
             continue
         closing, tag = tag[0] == "/", tag.lstrip("/").lower()

@@ -7,7 +7,6 @@ costs the square of each document's length when documents don't attend to each o
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import batched
 from pathlib import Path
 from typing import Literal
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcelreach.kernels.arrays import expand_ranges, nest, offsets_of
-from parcelreach.llm.batches import cut_bytes, pieces
+from parcelreach.llm.batches import PerWorker, cut_bytes, pieces
 from parcelreach.llm.frames import spare_name, utf8
 from parcelreach.llm.word_cache import WordCache
 from parcelreach.operators.skew import spread
@@ -68,11 +67,11 @@ def token_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece of ``end_id`` alone. Every row is a
     document, whatever its id. Turn ``word_by_word`` off for a tokenizer whose tokens can span white space.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(_WorkerTokenizer(Path(tokenizer_file).read_text("utf-8")))
+    tokenizer = PerWorker(docs.sparkSession, _CachingTokenizer, Path(tokenizer_file).read_text("utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, _TEXT_BYTES):
-            encoded = shipped.value.encode(batch["data"], word_by_word)
+            encoded = tokenizer.get().encode(batch["data"], word_by_word)
             offsets = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4")
             sizes = np.diff(offsets) + 1
@@ -144,24 +143,19 @@ def best_fit(lengths: np.ndarray, rules: BinRules) -> tuple[np.ndarray, np.ndarr
     return bins, offsets
 
 
-class _WorkerTokenizer:
-    """A tokenizer's definition. As a broadcast value it is parsed once per worker, whose tasks share its cache."""
+class _CachingTokenizer:
+    """A tokenizer that is asked about each distinct word only once."""
 
     def __init__(self, definition: str):
-        self._definition, self._cache = definition, WordCache()
+        self._tokenizer, self._cache = Tokenizer.from_str(definition), WordCache()
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array, word_by_word: bool) -> pa.ListArray:
         if word_by_word:
             return self._cache.encode(texts, self._encode_words)
         return self._encode_each([text.decode(errors="replace") for text in texts.to_pylist()])
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 

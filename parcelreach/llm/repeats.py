@@ -92,9 +92,10 @@ def _repeated_ranges(texts: DataFrame, length: int, gram: int, bucket_bytes: int
     crowded = keep(bulk.where((F.col("bytes") > bucket_bytes) & F.lit(gram < length)).select("bucket"))
     distinct = excerpts.groupBy("bucket", F.col("excerpt").alias("key"), "data").agg(F.count("*").alias("copies"))
     if not crowded.isEmpty():
-        to_deal_again = keep(distinct.join(crowded, "bucket", "left_semi").select("key", "data"))
+        to_deal_again = keep(distinct.join(crowded, "bucket", "left_semi").drop("bucket"))
         longer_gram = length - (length - gram) // _SLACK_DIVISOR
-        found = found.union(keep(_repeated_ranges(to_deal_again, length, longer_gram, bucket_bytes, keep)))
+        deeper = _repeated_ranges(to_deal_again.drop("copies"), length, longer_gram, bucket_bytes, keep)
+        found = found.union(keep(deeper.join(to_deal_again.where("copies = 1"), "key", "left_semi")))
         distinct = distinct.join(crowded, "bucket", "left_anti")
     buckets = spread(distinct, "bucket").sortWithinPartitions("bucket")
     found = found.union(buckets.mapInArrow(partial(_refine, length=length), _RANGES))
@@ -135,8 +136,11 @@ def _refine(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         # A bucket that holds only copies of one excerpt can't be split.
         excerpts = excerpts.filter((np.repeat(sizes, sizes) > 1) | (excerpts["copies"].to_numpy() == 1))
         data, offsets = flat_bytes(excerpts["data"])
-        if len(starts := repeated_windows(data, offsets, length)):
-            owner = np.searchsorted(offsets, starts, "right") - 1
+        starts = repeated_windows(data, offsets, length)
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        # An excerpt with copies is known to be repeated throughout.
+        if (is_news := excerpts["copies"].to_numpy()[owner] == 1).any():
+            starts, owner = starts[is_news], owner[is_news]
             bounds = group_bounds(starts - np.arange(len(starts)), owner)
             starts, owner = starts[bounds[:-1]], owner[bounds[:-1]]
             yield pa.record_batch(

@@ -91,6 +91,7 @@ def test_odd_pages(spark, labeller):
         ("<div>a<div hidden><p>b</div>c<span style='display: none'>d</span><select><option>e</select>", ["a", "c"]),
         ("</div></p><ul><li>a<li>b<ul><li>c</ul>d</ul><svg/>e<!-- open", ["a", "b", "c", "d", "e"]),
         ("<p>a<template><p>b</template><svg><path/></svg>c<img alt='x", ["ac"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"], id="endless reference"),
     ],
 )
 def test_blocks_of_rough_markup(html, blocks):
