@@ -10,6 +10,7 @@ import numpy as np
 
 from parcelreach.kernels.arrays import expand_ranges, offsets_of
 
+_BATCH = 24
 _WEIGHT_DECAY = 0.02
 
 
@@ -17,14 +18,14 @@ class BiLstm:
     """A rectified projection of each item, an LSTM in each direction, and a logistic output over all three."""
 
     def __init__(self, features: int, embedding: int = 48, hidden: int = 24, seed: int = 0):
-        self._random = np.random.default_rng(seed)
+        random = np.random.default_rng(seed)
         shapes = {
             "project": (features, embedding),
             "input": (2, embedding, 4 * hidden),
             "recur": (2, hidden, 4 * hidden),
             "output": (embedding + 2 * hidden, 1),
         }
-        weights = {name: self._random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()}
+        weights = {name: random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()}
         # The gates are in the order input, forget, output, candidate. Forget gates start open.
         gate_bias = np.tile(np.repeat([0.0, 1.0, 0.0, 0.0], hidden), (2, 1, 1))
         weights |= {"project_bias": np.zeros(embedding), "gate_bias": gate_bias, "output_bias": np.zeros(1)}
@@ -34,14 +35,24 @@ class BiLstm:
         """For every item, the log-odds of the label 1, given its whole sequence."""
         return self._forward(items, lengths)[0]
 
-    def fit(self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], steps: int, batch: int = 24) -> None:
-        """Trains with Adam on random batches. Items labelled NaN serve only as context."""
+    def flat_weights(self) -> np.ndarray:
+        """All weights as one vector."""
+        return np.concatenate([values.ravel() for values in self.weights.values()])
+
+    def load(self, flat_weights: np.ndarray) -> None:
+        """The inverse of ``flat_weights``."""
+        bounds = pairwise(offsets_of([values.size for values in self.weights.values()]))
+        for values, (start, end) in zip(self.weights.values(), bounds):
+            values[:] = flat_weights[start:end].reshape(values.shape)
+
+    def fit(self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], rates: np.ndarray) -> None:
+        """Takes an Adam step on a random batch for each learning rate. Items labelled NaN serve only as context."""
+        random = np.random.default_rng(0)
         mean, square = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            picks = self._random.integers(len(sequences), size=batch)
+        for step, rate in enumerate(rates.tolist(), 1):
+            picks = random.integers(len(sequences), size=_BATCH)
             items, truth = np.vstack([sequences[i] for i in picks]), np.concatenate([labels[i] for i in picks])
             gradients = self.gradients(items, np.array([len(labels[i]) for i in picks]), truth)
-            rate = 0.015 * min(1.0, 2 * (1 - (step - 1) / steps))
             for name, gradient in gradients.items():
                 mean[name] += 0.1 * (gradient - mean[name])
                 square[name] += 0.01 * (gradient**2 - square[name])

@@ -4,7 +4,9 @@ After Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence
 LSTM reads a page's leaf blocks in order, so each is judged by all that comes before and after it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from copy import deepcopy
+from functools import partial
 from itertools import chain, compress, pairwise
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import offsets_of
-from parcelreach.llm.batches import with_fields
+from parcelreach.llm.batches import as_matrix, with_fields
 from parcelreach.llm.bilstm import BiLstm
 from parcelreach.llm.block_features import FEATURES, block_vectors
 from parcelreach.llm.frames import hash_sample, utf8
@@ -22,9 +24,10 @@ from parcelreach.llm.page_layouts import practice_page
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 200_000
-PRACTICE_PAGES = 4000
-TRAINING_STEPS = 1000
 
+# Training is by parameter averaging: in each round, every task trains a copy on practice pages of its own.
+_ROUNDS, _TASKS, _STEPS_PER_ROUND, _PRACTICE_PAGES = 4, 4, 200, 400
+_PEAK_RATE = 0.015
 _LONGEST_LESSON = 80
 # For a corpus that has no words to lend to the practice pages.
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusmod tempor.".split() * 20
@@ -33,21 +36,26 @@ _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusm
 def fit_labeller(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_page_bytes: int = SAMPLE_PAGE_BYTES
 ) -> BiLstm:
-    """Trains on at most ``sample_pages`` pages of at most ``sample_page_bytes``, chosen by a hash of ``page_id``."""
-    bounded = F.when(F.length(utf8("html")) <= sample_page_bytes, utf8("html"))
-    sample = hash_sample(pages.select("page_id", bounded.alias("html")), "page_id", sample_pages).toArrow()
-    return train_labeller([html.decode(errors="replace") for html in sample["html"].to_pylist() if html])
-
+    """Trains on at most ``sample_pages`` pages of at most ``sample_page_bytes``, chosen by a hash of ``page_id``.
 
-def train_labeller(sample: Sequence[str], practice_pages: int = PRACTICE_PAGES, steps: int = TRAINING_STEPS) -> BiLstm:
-    """Learns from those pages whose markup says where their article is, and from their words in random layouts."""
-    pages = [leaf_blocks(html) for html in sample]
-    words = [word for page in pages for block in page for word in block.text.split()]
-    lessons = [(page, labels) for page in pages if len(page) <= _LONGEST_LESSON and (labels := _declared_labels(page))]
-    practice = (practice_page(max(words, _FILLER, key=len), seed) for seed in range(practice_pages))
-    examples = [(block_vectors([page]), np.array(labels, np.float32)) for page, labels in chain(lessons, practice)]
-    labeller = BiLstm(FEATURES)
-    labeller.fit(*zip(*examples), steps)
+    It learns from those whose markup says where their article is, and from the words of all in random layouts.
+    """
+    spark, labeller = pages.sparkSession, BiLstm(FEATURES)
+    bounded = F.when(F.length(utf8("html")) <= sample_page_bytes, utf8("html"))
+    drawn = hash_sample(pages.select("page_id", bounded.alias("html")), "page_id", sample_pages).toArrow()
+    sample = spark.sparkContext.broadcast([html.decode(errors="replace") for html in drawn["html"].to_pylist() if html])
+
+    def train(rates: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            copy = deepcopy(labeller)
+            copy.fit(*zip(*_examples(sample.value[number % _TASKS :: _TASKS], number)), rates)
+            yield pa.record_batch({"weights": [copy.flat_weights()]})
+
+    schedule = _PEAK_RATE * np.minimum(1, np.linspace(2, 0, _ROUNDS * _STEPS_PER_ROUND))
+    for done, rates in enumerate(np.split(schedule, _ROUNDS)):
+        tasks = spark.range(done * _TASKS, (done + 1) * _TASKS, numPartitions=_TASKS)
+        copies = tasks.mapInArrow(partial(train, rates), "weights array<float>").toArrow()
+        labeller.load(as_matrix(copies["weights"]).mean(axis=0))
     return labeller
 
 
@@ -75,6 +83,15 @@ def main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
     ]
 
 
+def _examples(sample: Sequence[str], series: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The block vectors and labels of the sample's usable pages, and of one ``series`` of practice pages."""
+    pages = [leaf_blocks(html) for html in sample]
+    words = max([word for page in pages for block in page for word in block.text.split()], _FILLER, key=len)
+    lessons = [(page, labels) for page in pages if len(page) <= _LONGEST_LESSON and (labels := _declared_labels(page))]
+    practice = (practice_page(words, series * _PRACTICE_PAGES + i) for i in range(_PRACTICE_PAGES))
+    return ((block_vectors([page]), np.array(labels, np.float32)) for page, labels in chain(lessons, practice))
+
+
 def _declared_labels(page: list[Block]) -> list[float] | None:
     """Labels read off a page with one plain ``article`` element. Blocks deeper in it than its paragraphs get NaN."""
     plain = [block.element for block in page if block.element.furniture is None]

@@ -28,6 +28,8 @@ LAYOUTS = {
         <div class="k6"><b>FEW</b><p>MANY</p></div></div></div><div class="k7">SOME</div>""",
     "table": """<table><tr><td colspan=2><a href=/>FEW</a><tr><td>LINKS<td><h1>TITLE</h1>PARAGRAPHS PARAGRAPHS
         <td><b>FEW</b>LINKS<tr><td colspan=2><small>&copy; SOME</small></table>""",
+    "nested": """<header>LINKS</header><article><header><h1>TITLE</h1></header>PARAGRAPHS<div class=share>FEW</div>
+        PARAGRAPHS<section class=comments><p>MANY<p>MANY</section></article><div class=cookie-banner><p>MANY</div>""",
     "bare": "<nav>LINKS</nav><h1>TITLE</h1>PARAGRAPHS PARAGRAPHS<footer>SOME</footer>",
 }
 
