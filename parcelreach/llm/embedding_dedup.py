@@ -9,7 +9,7 @@ Pairs never leave the task that checks them. It passes on only each vector's num
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import lowest_connected, nest
 from parcelreach.llm.batches import as_matrix, group_bounds, whole_groups, with_fields
+from parcelreach.llm.frames import shuffles_released
 from parcelreach.operators.components import with_component
 from parcelreach.operators.skew import join_summary, slice_counts, spread
 from parcelreach.workspace import snapshot
@@ -26,7 +27,10 @@ from parcelreach.workspace import snapshot
 MIN_COSINE = 0.93
 RECALL = 0.999
 ROWS_PER_SLICE = 1024
+# Each table shuffles every vector once, so this bounds the disk that is needed at one time.
+TABLES_PER_PASS = 5
 
+_FINDINGS = "node long, links long, joined_to long"
 _BUCKET_ROWS = 512
 _FEWEST_PROJECTIONS = 3
 # In units of the largest distance that links.
@@ -93,10 +97,10 @@ def near_duplicate_vectors(
     largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     hashing = HashTables.tuned(largest_label, min_cosine, recall)
 
-    findings = _tiles(nodes, hashing, rows_per_slice).mapInArrow(
-        partial(_check_tiles, min_cosine=min_cosine), "node long, links long, joined_to long"
-    )
-    findings = snapshot(findings)
+    check = partial(_check_tiles, min_cosine=min_cosine)
+    with shuffles_released(vectors.sparkSession):
+        passes = [snapshot(tiles.mapInArrow(check, _FINDINGS)) for tiles in tile_passes(nodes, hashing, rows_per_slice)]
+    findings = reduce(DataFrame.union, passes)
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = with_component(nodes, "node", findings.select("node", "joined_to"), "component")
     nodes = snapshot(nodes.join(degrees, "node", "left"))
@@ -109,8 +113,8 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(nodes: DataFrame, hashing: HashTables, rows_per_slice: int) -> DataFrame:
-    """The nodes, sorted into tiles. A tile is a bucket or, where that is crowded, one or two of its slices."""
+def tile_passes(nodes: DataFrame, hashing: HashTables, rows_per_slice: int) -> Iterator[DataFrame]:
+    """For a few tables at a time, the nodes sorted into tiles: buckets, or one or two slices of a crowded one."""
 
     def kernel(embeddings: pa.Array) -> list:
         keys = hashing.keys(_unit_rows(embeddings))
@@ -132,12 +136,15 @@ def _tiles(nodes: DataFrame, hashing: HashTables, rows_per_slice: int) -> DataFr
         "copies",
         "embedding",
     )
-    return spread(tiles, "tile").sortWithinPartitions("tile", "label", "table")
+    for first in range(0, hashing.tables, TABLES_PER_PASS):
+        some = tiles.where(F.col("table").between(first, first + TABLES_PER_PASS - 1))
+        yield spread(some, "tile").sortWithinPartitions("tile", "label", "table")
 
 
 def _check_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
-        tile, side, table, node, copies = (batch[name].to_numpy() for name in ("tile", "side", "table", "node", "copies"))
+        tile, side, table = (batch[name].to_numpy() for name in ("tile", "side", "table"))
+        node, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         label = batch["label"].dictionary_encode().indices.to_numpy()
         units, earlier_keys = _unit_rows(batch["embedding"]), as_matrix(batch["earlier_keys"])
         links, joined_to = np.zeros(len(node), np.int64), np.arange(len(node))

@@ -11,6 +11,7 @@ from parcelreach.llm.embedding_dedup import HashTables, near_duplicate_vectors
 from parcelreach.workspace import small_table
 from tests.llm.corpus import components, unordered, write_table
 
+VECTORS = "vec_id long, vector array<long>"
 BROKEN = [None, [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf]]
 
 
@@ -32,8 +33,8 @@ def test_nearest_embeddings_equal_their_sql(spark, tmp_path, sample):
 def test_search_in_many_blocks_equals_a_full_scan(spark, metric, k):
     random = np.random.default_rng(0)
     vectors = {i: random.integers(-2, 3, random.choice([0, 5, 11, 11])).tolist() for i in range(300)}
-    rows = [*vectors.items(), (0, vectors[0]), (1, [9] * 11), (None, [1]), (300, None), (310, [1, None]), (320, [2**31])]
-    table = small_table(spark, rows, "vec_id long, vector array<long>").selectExpr("*", "1 AS score", "2 AS query_block")
+    rows = [*vectors.items(), (0, vectors[0]), (1, [9] * 11), (None, [1]), (300, None), (310, [1, None])]
+    table = small_table(spark, rows, VECTORS).selectExpr("*", "1 AS score", "2 AS query_block")
     padded = {i: np.pad(np.array(vector, int), (0, 11 - len(vector))) for i, vector in vectors.items()}
     score = np.dot if metric == "inner_product" else lambda a, b: -np.square(a - b).sum()
     expected = [
@@ -47,6 +48,13 @@ def test_search_in_many_blocks_equals_a_full_scan(spark, metric, k):
     assert unordered(found.collect()) == unordered(expected)
 
 
+def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
+    large = 3 * 10**9
+    table = small_table(spark, [(0, [large, 1]), *((i, [large, i]) for i in range(1, 40)), (99, [2**62])], VECTORS)
+    found = vector_search.top_k(table.where("vec_id = 0"), table, 2).collect()
+    assert unordered(found) == [(0, 1, 39, large**2 + 39), (0, 2, 38, large**2 + 38)]
+
+
 def test_bounds_tighten_with_resolution_and_prune():
     vectors = np.random.default_rng(1).integers(-9, 10, (200, 50)).cumsum(axis=1)
     levels = vector_search.segment_statistics(vectors)
@@ -82,7 +90,7 @@ def test_a_crowded_bucket_is_cut_into_bounded_tiles(spark):
     crowd = 1 + np.random.default_rng(3).normal(size=(600, 8)) / 1000
     rows = [(i, 0, 1, vector) for i, vector in enumerate(crowd.tolist())]
     nodes = small_table(spark, rows, "node long, label int, copies long, embedding array<double>")
-    tiles = embedding_dedup._tiles(nodes, HashTables(1.5, 3, 2), rows_per_slice=50)
+    [tiles] = embedding_dedup.tile_passes(nodes, HashTables(1.5, 3, 2), rows_per_slice=50)
     assert max(row["count"] for row in tiles.groupBy("tile").count().collect()) < 150
 
 
