@@ -27,7 +27,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 NODES_PER_TREE = 2048
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 4 << 20
 
 _BITS = 64
 _NODE_BYTES = 13
