@@ -36,8 +36,8 @@ def add_counties(study: Study, warehouse: Warehouse) -> DataFrame:
     records, tracts = in_parallel(study.spark, lambda: checkpoint(arriving.residential_records), lambda: study.tracts)
     arrivals = checkpoint(parcels.distinct_parcels(arriving.active_shapes, parcels.first_records(records)))
 
-    layer = warehouse.read("parcels")
-    held = layer.select(*_DUPLICATE, *_PARCEL).union(warehouse.read(OVERSIZE_PARCELS).select(*_DUPLICATE, *_PARCEL))
+    layer, oversize = warehouse.read("parcels"), warehouse.read(OVERSIZE_PARCELS)
+    held = layer.select(*_DUPLICATE, *_PARCEL).union(oversize.select(*_DUPLICATE, *_PARCEL))
     duels = arrivals.join(held.where(~is_new).select(*_DUPLICATE, F.struct(*_PARCEL).alias("rival")), _DUPLICATE)
     losers = snapshot(duels.selectExpr("inline(array(greatest(struct(src, shape_id), rival)))"))
     winners = arrivals.join(losers, _PARCEL, "left_anti")
@@ -54,10 +54,11 @@ def add_counties(study: Study, warehouse: Warehouse) -> DataFrame:
     census = warehouse.read("census").join(land.selectExpr("tract", "struct(residential_area) AS now"), "tract", "left")
     area = F.expr("if(now IS NULL, residential_area, now.residential_area)")
     warehouse.replace("census", census.withColumn("residential_area", area).drop("now"))
-    warehouse.upsert(OVERSIZE_PARCELS, oversize_parcels(winners), _PARCEL, cleared=losers)
+    dropped = oversize.where(~is_new).join(losers, _PARCEL, "left_anti").unionByName(oversize_parcels(winners))
+    dropped = warehouse.replace(OVERSIZE_PARCELS, dropped)
     warehouse.upsert("parcels", after, _PARCEL, cleared=removed)
-    kept, dropped = (warehouse.read(table).select("src", "use_code", "area") for table in ("parcels", OVERSIZE_PARCELS))
-    warehouse.replace("oversize_audit", parcels.removal_audit(kept.union(dropped).withColumn("copies", F.lit(1))))
+    distinct = warehouse.read("parcels").select(dropped.columns).union(dropped).withColumn("copies", F.lit(1))
+    warehouse.replace("oversize_audit", parcels.removal_audit(distinct))
     warehouse.replace(LOADED_COUNTIES, warehouse.read(LOADED_COUNTIES).union(due.select("src")))
     return _changes(before, after.where("tract IS NOT NULL"))
 

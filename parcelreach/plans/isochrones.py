@@ -57,7 +57,7 @@ def load_isochrones(
     if warehouse.has("isochrones"):
         loaded = warehouse.read("isochrones").where(F.col("travel_minutes").isin(*minutes))
         cleared = loaded.join(named.select(*TRIP).distinct(), list(TRIP), "left_anti")
-    warehouse.upsert("isochrones", polygons, POLYGON_KEY, cleared)
+    warehouse.upsert("isochrones", polygons, POLYGON_KEY, cleared, partition_by="travel_mode")
     record_loaded_minutes(warehouse, minutes)
     attached = isochrones.attach_isochrones(campuses, warehouse.read("isochrones"), minutes)
     return attached.select("campus_id", *TRIP, "provider", "file_path", "geom")

@@ -67,7 +67,7 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
     stored, *_ = in_parallel(
         study.spark,
         lambda: warehouse.replace("parcels", layer, partition_by="src"),
-        lambda: warehouse.replace(OVERSIZE_PARCELS, oversize_parcels(distinct), partition_by="src"),
+        lambda: warehouse.replace(OVERSIZE_PARCELS, oversize_parcels(distinct)),
         lambda: warehouse.replace(LOADED_COUNTIES, study.sources.where("active").select("src")),
         lambda: warehouse.replace("oversize_audit", parcels.removal_audit(distinct)),
         lambda: warehouse.replace("census", census.join(land, "tract", "left")),

@@ -62,8 +62,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Makes ``rows`` the whole table, and returns them as stored."""
-        self._write(table, self.next_version(table), rows, {"partition_by": partition_by})
-        return self.read(table)
+        return self._scan(table, self._write(table, self.next_version(table), rows, {"partition_by": partition_by}))
 
     def upsert(
         self,
@@ -105,8 +104,8 @@ class Warehouse:
         elif version is not None:
             self._commit(table, number, marker)
 
-    def _write(self, table: str, number: int, rows: DataFrame, marker: dict, touched: list | None = None) -> None:
-        """Stores the whole table, or the ``touched`` partitions of it."""
+    def _write(self, table: str, number: int, rows: DataFrame, marker: dict, touched: list | None = None) -> dict:
+        """Stores the whole table, or the ``touched`` partitions of it, and returns its new marker."""
         write, column = f"v{number}-{uuid.uuid4().hex[:8]}", marker["partition_by"]
         if touched is None:
             marker = marker | {"schema": rows.schema.jsonValue(), "base": write, "rewritten": {}}
@@ -117,6 +116,7 @@ class Warehouse:
             rows = rows.withColumn(column, _partition(marker)).hint("rebalance", column)
         rows.write.parquet(self.path(f"{table}/{_WRITE}={write}"), partitionBy=column)
         self._commit(table, number, marker)
+        return marker
 
     def _commit(self, table: str, number: int, marker: dict) -> None:
         self.root.add_text(_marker_name(table, number), json.dumps(marker))
