@@ -4,12 +4,14 @@ After Datar, Immorlica, Indyk and Mirrokni, "Locality-Sensitive Hashing Scheme B
 Unit vectors with cosine c lie at the distance ``sqrt(2 - 2c)``, so their quantised Gaussian projections tend to agree.
 
 Pairs never leave the task that checks them. It passes on only each vector's number of links and a spanning forest.
+A crowd of near copies isn't paired at all: vectors within half the linking angle of one centre all link, so they are
+simply counted.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +23,7 @@ from parcelreach.kernels.arrays import lowest_connected, nest
 from parcelreach.llm.batches import as_matrix, group_bounds, whole_groups, with_fields
 from parcelreach.llm.frames import shuffles_released
 from parcelreach.operators.components import with_component
-from parcelreach.operators.skew import join_summary, slice_counts, spread
+from parcelreach.operators.skew import join_summary, spread
 from parcelreach.workspace import snapshot
 
 MIN_COSINE = 0.93
@@ -30,7 +32,6 @@ ROWS_PER_SLICE = 1024
 # Each table shuffles every vector once, so this bounds the disk that is needed at one time.
 TABLES_PER_PASS = 5
 
-_FINDINGS = "node long, links long, joined_to long"
 _BUCKET_ROWS = 512
 _FEWEST_PROJECTIONS = 3
 # In units of the largest distance that links.
@@ -97,10 +98,14 @@ def near_duplicate_vectors(
     largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     hashing = HashTables.tuned(largest_label, min_cosine, recall)
 
-    check = partial(_check_tiles, min_cosine=min_cosine)
+    hashed = with_cliques(with_keys(nodes, hashing), min_cosine, rows_per_slice)
+    cliques = hashed.where("clique IS NOT NULL")
+    cliques = join_summary(cliques, cliques.groupBy("clique").agg(F.sum("copies").alias("size")), "clique")
+    findings = cliques.selectExpr("node", "size - copies AS links", "clique AS joined_to")
     with shuffles_released(vectors.sparkSession):
-        passes = [snapshot(tiles.mapInArrow(check, _FINDINGS)) for tiles in tile_passes(nodes, hashing, rows_per_slice)]
-    findings = reduce(DataFrame.union, passes)
+        for tiles in tile_passes(hashed, hashing.tables, rows_per_slice):
+            checked = tiles.mapInArrow(partial(_check_tiles, min_cosine=min_cosine), findings.schema)
+            findings = findings.union(snapshot(checked))
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = with_component(nodes, "node", findings.select("node", "joined_to"), "component")
     nodes = snapshot(nodes.join(degrees, "node", "left"))
@@ -113,38 +118,88 @@ def near_duplicate_vectors(
     )
 
 
-def tile_passes(nodes: DataFrame, hashing: HashTables, rows_per_slice: int) -> Iterator[DataFrame]:
-    """For a few tables at a time, the nodes sorted into tiles: buckets, or one or two slices of a crowded one."""
+def with_keys(nodes: DataFrame, hashing: HashTables) -> DataFrame:
+    """The nodes, stored with their ``keys`` in all tables."""
 
     def kernel(embeddings: pa.Array) -> list:
         keys = hashing.keys(_unit_rows(embeddings))
         return [nest(keys.ravel(), np.arange(len(keys) + 1) * hashing.tables)]
 
-    hashed = snapshot(with_fields(nodes, kernel, "keys array<long>", F.col("embedding")))
-    members = hashed.selectExpr("*", "posexplode(keys) AS (table, key)")
-    members = members.withColumn("bucket", F.xxhash64("label", "table", "key"))
-    crowded = snapshot(slice_counts(members, ["bucket"], rows_per_slice).where("slices > 1"))
-    sliced = members.join(crowded, "bucket", "left").fillna({"slices": 1})
-    sliced = sliced.selectExpr("*", "pmod(hash(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+    return snapshot(with_fields(nodes, kernel, "keys array<long>", F.col("embedding")))
+
+
+def with_cliques(hashed: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
+    """Adds a ``clique``, named by its lowest node, to nodes that surely all link with each other.
+
+    A node in buckets of more than ``crowd`` looks to the largest. It joins if it is near the centre of those who do.
+    """
+
+    def cosines(embeddings: pa.Array, centres: pa.Array) -> list:
+        units, centres = _unit_rows(embeddings), _unit_rows(centres)
+        return [np.einsum("ij,ij->i", units, centres[:, : units.shape[1]])]
+
+    members = _bucket_members(hashed).select("node", "bucket")
+    crowded = snapshot(members.groupBy("bucket").count().where(F.col("count") > crowd))
+    homes = members.join(crowded, "bucket").groupBy("node").agg(F.expr("max(struct(count, bucket)).bucket AS home"))
+    applicants = snapshot(hashed.select("node", "label", "embedding").join(homes, "node"))
+    scaled = applicants.selectExpr("*", "array_max(transform(embedding, x -> abs(double(x)))) AS scale")
+    sums = scaled.selectExpr("*", "posexplode(embedding)").groupBy("label", "home", "pos")
+    sums = sums.agg(F.expr("sum(col / scale) AS total")).groupBy("label", "home")
+    centres = sums.agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
+    compared = join_summary(applicants, centres.where("exists(centre, x -> x != 0)"), ["label", "home"])
+    compared = with_fields(compared, cosines, "cosine double", F.col("embedding"), F.col("centre"))
+    is_near = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + 1e-9
+    near = snapshot(compared.where(is_near).select("node", "label", "home"))
+    named = join_summary(near, near.groupBy("label", "home").agg(F.min("node").alias("clique")), ["label", "home"])
+    return snapshot(hashed.join(named.select("node", "clique"), "node", "left"))
+
+
+def tile_passes(hashed: DataFrame, tables: int, rows_per_slice: int) -> Iterator[DataFrame]:
+    """For a few tables at a time, the nodes sorted into tiles: buckets, or one or two slices of a crowded one.
+
+    A crowded bucket's largest clique has slices of its own, which meet the ``loose`` slices but not each other.
+    """
+    members = _bucket_members(hashed)
+    parties = members.groupBy("bucket", "clique").count().groupBy("bucket")
+    largest = F.expr("max(nvl2(clique, struct(count, clique), NULL)) AS core")
+    crowded = parties.agg(F.expr("sum(count) AS size"), largest)
+    layout = crowded.where(F.col("size") > rows_per_slice).selectExpr(
+        "bucket",
+        "core.clique AS core",
+        f"ceil((size - coalesce(core.count, 0)) / {rows_per_slice}) AS loose",
+        f"ceil(core.count / {rows_per_slice}) AS tight",
+    )
+    sliced = members.join(snapshot(layout), "bucket", "left").fillna({"loose": 1, "tight": 0})
+    sliced = sliced.where("loose > 0").selectExpr(
+        "*",
+        "if(clique = core, loose + pmod(hash(node), tight), pmod(hash(node), loose)) AS own",
+        "explode(sequence(0, if(clique = core, loose, loose + tight) - 1)) AS other",
+    )
     tiles = sliced.selectExpr(
         "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
         "tinyint(sign(own - other)) AS side",
         "slice(keys, 1, table) AS earlier_keys",
         "string(label) AS label",
+        "coalesce(clique, node) AS clique",
         "table",
         "node",
         "copies",
         "embedding",
     )
-    for first in range(0, hashing.tables, TABLES_PER_PASS):
+    for first in range(0, tables, TABLES_PER_PASS):
         some = tiles.where(F.col("table").between(first, first + TABLES_PER_PASS - 1))
         yield spread(some, "tile").sortWithinPartitions("tile", "label", "table")
 
 
+def _bucket_members(hashed: DataFrame) -> DataFrame:
+    members = hashed.selectExpr("*", "posexplode(keys) AS (table, key)")
+    return members.withColumn("bucket", F.xxhash64("label", "table", "key"))
+
+
 def _check_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
         tile, side, table = (batch[name].to_numpy() for name in ("tile", "side", "table"))
-        node, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+        node, copies, clique = (batch[name].to_numpy() for name in ("node", "copies", "clique"))
         label = batch["label"].dictionary_encode().indices.to_numpy()
         units, earlier_keys = _unit_rows(batch["embedding"]), as_matrix(batch["earlier_keys"])
         links, joined_to = np.zeros(len(node), np.int64), np.arange(len(node))
@@ -154,8 +209,8 @@ def _check_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
             left, right = start + np.flatnonzero(side[start:end] <= 0), start + np.flatnonzero(side[start:end] >= 0)
             first, second = np.nonzero(units[left] @ units[right].T >= min_cosine)
             first, second = left[first], right[second]
-            # A pair counts once, in the first table that brings it together.
-            new = (side[first] != 0) | (first < second)
+            # A pair counts once: with its clique, or else in the first table that brings it together.
+            new = ((side[first] != 0) | (first < second)) & (clique[first] != clique[second])
             for keys in earlier_keys.T[: table[start]]:
                 first, second = first[new], second[new]
                 new = keys[first] != keys[second]

@@ -69,7 +69,7 @@ def test_bounds_tighten_with_resolution_and_prune():
 
 def test_links_equal_those_of_comparing_all_pairs(spark):
     random = np.random.default_rng(2)
-    crowd = random.normal(size=24) + random.normal(size=(150, 24)) * 0.27
+    crowd = random.normal(size=24) + random.normal(size=(150, 24)) * random.uniform(0.05, 0.4, (150, 1))
     vectors = [*crowd.tolist(), *random.normal(size=(150, 24)).tolist(), *(3 * crowd[:9]).tolist(), *crowd[:9].tolist()]
     rows = [(i, vector, i % 3 // 2) for i, vector in enumerate([*vectors, [1.0, 2.0], [1.0, 2.0, 0.0]])]
     rows += [rows[200], (None, vectors[201], 0)]
@@ -86,12 +86,15 @@ def test_links_equal_those_of_comparing_all_pairs(spark):
     assert len(links) > 1000 and unordered(found.collect()) == unordered(expected)
 
 
-def test_a_crowded_bucket_is_cut_into_bounded_tiles(spark):
-    crowd = 1 + np.random.default_rng(3).normal(size=(600, 8)) / 1000
+@pytest.mark.parametrize(("min_cosine", "most_copies"), [(0.93, 3), (1.0, 13)])
+def test_a_crowded_bucket_is_cut_into_bounded_tiles_and_a_clique_is_not_paired(spark, min_cosine, most_copies):
+    crowd = 1 + np.random.default_rng(3).normal(size=(600, 8)) * np.repeat([0.001, 0.5], [570, 30])[:, None]
     rows = [(i, 0, 1, vector) for i, vector in enumerate(crowd.tolist())]
     nodes = small_table(spark, rows, "node long, label int, copies long, embedding array<double>")
-    [tiles] = embedding_dedup.tile_passes(nodes, HashTables(1.5, 3, 2), rows_per_slice=50)
-    assert max(row["count"] for row in tiles.groupBy("tile").count().collect()) < 150
+    hashed = embedding_dedup.with_cliques(embedding_dedup.with_keys(nodes, HashTables(1.5, 3, 2)), min_cosine, 50)
+    [tiles] = embedding_dedup.tile_passes(hashed, 2, rows_per_slice=50)
+    sizes = [row["count"] for row in tiles.groupBy("tile").count().collect()]
+    assert max(sizes) < 150 and sum(sizes) <= 2 * 600 * most_copies
 
 
 @pytest.mark.parametrize("rows", [100, 10**6, 10**9])
