@@ -130,9 +130,9 @@ def with_quality(
 
 
 def drop_low_quality(docs: DataFrame, classifier: TextClassifier, host: Column, path: Column) -> DataFrame:
-    """The rows of ``docs`` that ``with_quality`` keeps. The texts are classified once."""
+    """The rows of ``docs`` that ``with_quality`` keeps. The texts are read twice, but never shuffled or stored."""
     rows = docs.select(F.struct("*").alias("row"), "text", host.alias("host"), path.alias("path"))
-    scored, host, path = snapshot(with_evidence(rows, classifier).drop("text")), F.col("host"), F.col("path")
+    scored, host, path = with_evidence(rows, classifier), F.col("host"), F.col("path")
     judged = with_quality(scored, site_posteriors(scored, host, path), classifier, host, path)
     return judged.where("keep").select("row.*")
 
