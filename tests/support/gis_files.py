@@ -129,7 +129,7 @@ def layer(stem, fields, records, prj=DEGREES, utf8=False, shape_type=5, deleted=
     def headed(content):
         return struct.pack(">i20xi", 9994, 50 + len(content) // 2) + struct.pack("<ii64x", 1000, shape_type) + content
 
-    table = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + 24 * len(fields))
+    table = bytearray(struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + 24 * len(fields)))
     table += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", 24) for name in fields) + b"\r"
     for number, (cells, _) in enumerate(records, 1):
         table += b"*" if number in deleted else b" "

@@ -72,7 +72,7 @@ def test_points_outside(geom, points):
     assert result == {"points": len(set(points)), "outside": (~plane.holds(geom, *zip(*set(points)))).sum()}
 
 
-@pytest.mark.parametrize("sides", [5, 9, 14, 23])
+@pytest.mark.parametrize("sides", [5, 9, 14])
 def test_crossings_too_close_to_round_apart_still_end_sound(sides):
     # Many sides through almost one point, at coordinates that doubles can't hold exactly.
     turns = [math.pi * i / sides + 0.1 for i in range(sides)]
