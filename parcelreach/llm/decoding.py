@@ -1,4 +1,4 @@
-"""Peeling escapes, base64 and compression off a text, while keeping track of where each character came from.
+"""Peeling escapes, UTF-16, base64 and compression off a text, while keeping track of where each character came from.
 
 In a decoded layer, a byte above 127 is held as the lone surrogate that Python's ``surrogateescape`` gives it.
 """
@@ -20,20 +20,30 @@ import zstandard
 
 Span = tuple[int, int]
 ToParent = Callable[[int, int], Span]
+# The encodings taken off, from the outermost in, the text that is left, and the way back.
+Decoded = tuple[list[str], str | None, ToParent]
 
 _ESCAPE = re.compile(
     r"%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}"
+    # A form's spaces around an escaped colon or equals sign. Any other plus sign may be a digit of base64.
+    r"|\+(?:(?=%3[AaDd])|(?<=%3[AaDd]\+)(?=%2[27]))"
     r"|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}|\\[\"'/]"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon|lowbar|sol|plus|percnt);"
     # Full-width ASCII, odd spaces and invisible characters, then the UTF-8 bytes of characters like them.
     r"|[\uff01-\uff5e\xa0\xad\u3000\u200b-\u200d\u2060\ufeff]|[\udce2\udce3\udcef][\udc80-\udcbf]{2}"
 )
+_LAST_ESCAPE = re.compile(rf"(?:{_ESCAPE.pattern})\Z")
+_LONGEST_ESCAPE = 10
+# Escapes can be nested about as deep as their line is long, so a layer for each depth would cost the square of that.
+_SINGLE_STEPS = 32
+# ASCII in UTF-16, in either byte order.
+_UTF16 = re.compile(r"[\t-\r -~](?:\x00[\t-\r -~]){11,}")
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++=?=?", re.ASCII)
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 # The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
 _MAGIC = rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd"
 _COMPRESSED = re.compile(_MAGIC)
-_WORTH_READING = re.compile(rb"[\x20-\x7e]{12}|(?:[\x20-\x7e]*[\xe2\xef][\x80-\xbf]{2}){2}|" + _MAGIC)
+_WORTH_READING = re.compile(rb"(?:[\x20-\x7e]\x00?+){12}|(?:[\x20-\x7e]*[\xe2\xef][\x80-\xbf]{2}){2}|" + _MAGIC)
 _INPUT_STEP = 256
 
 
@@ -41,7 +51,7 @@ _INPUT_STEP = 256
 class Origin:
     """How a layer was decoded from its parent, and how its spans map back."""
 
-    encoding: str
+    encodings: list[str]
     to_parent: ToParent
     parent: "Origin | None"
 
@@ -52,13 +62,14 @@ class Layer:
 
     text: str | None
     origin: Origin | None = None
+    depth: int = 0
 
     def locate(self, start: int, end: int) -> tuple[int, int, list[str]]:
         """The span of the document that encodes a span of this layer, and the encodings from the outermost in."""
         origin, encodings = self.origin, []
         while origin:
             start, end = origin.to_parent(start, end)
-            encodings.append(origin.encoding)
+            encodings += reversed(origin.encodings)
             origin = origin.parent
         return start, end, encodings[::-1]
 
@@ -67,39 +78,42 @@ def layers(text: str, max_inflated_bytes: int) -> Iterator[Layer]:
     """The text itself and then whatever can be decoded from it, to any depth, until nothing new appears.
 
     A layer with the same content and source as an earlier one is skipped, which ends any cycle. Compressed streams
-    are opened until together they have given ``max_inflated_bytes``; those beyond are yielded without text.
+    are opened until together they have given ``max_inflated_bytes``; those beyond are yielded without text. Escapes
+    below the 32nd layer are taken off all at once, and give one layer.
     """
     worklist, seen, allowance = [Layer(text)], set(), max_inflated_bytes
     while worklist:
         yield (layer := worklist.pop())
         if layer.text is None:
             continue
-        children = [*_unescaped_lines(layer.text), *_base64_runs(layer.text)]
+        unescape = _unescape if layer.depth < _SINGLE_STEPS else _unescape_fully
+        children = [unescape(layer.text, *line) for line in _escaped_lines(layer.text)]
+        children += *_utf16_runs(layer.text), *_base64_runs(layer.text)
         if layer.origin:
             inflated, allowance = _inflated_streams(layer.text, allowance)
             children += inflated
-        for encoding, decoded, to_parent in children:
-            child = Layer(decoded, Origin(encoding, to_parent, layer.origin))
+        for encodings, decoded, to_parent in children:
+            child = Layer(decoded, Origin(encodings, to_parent, layer.origin), layer.depth + 1)
             content = hashlib.blake2b((decoded or "").encode(errors="surrogatepass"), digest_size=16).digest()
             if (identity := (content, *child.locate(0, len(decoded or ""))[:2])) not in seen:
                 seen.add(identity)
                 worklist.append(child)
 
 
-def _unescaped_lines(text: str) -> Iterator[tuple[str, str, ToParent]]:
+def _escaped_lines(text: str) -> Iterator[Span]:
     end = 0
     while escape := _ESCAPE.search(text, end):
         start, end = text.rfind("\n", 0, escape.start()) + 1, text.find("\n", escape.end()) + 1 or len(text)
-        yield _unescape(text, start, end)
+        yield start, end
 
 
-def _unescape(text: str, start: int, end: int) -> tuple[str, str, ToParent]:
+def _unescape(text: str, start: int, end: int) -> Decoded:
     parts, encodings = [], set()
     # Matching places in the decoded and the escaped text, at the start and after every escape.
     decoded_at, source_at = [0], [start]
     for escape in _ESCAPE.finditer(text, start, end):
         parts.append(text[source_at[-1] : escape.start()] + _character(escape[0]))
-        encodings.add("url" if escape[0][0] == "%" else "unicode")
+        encodings.add(_encoding(escape[0]))
         decoded_at.append(decoded_at[-1] + len(parts[-1]))
         source_at.append(escape.end())
 
@@ -108,10 +122,37 @@ def _unescape(text: str, start: int, end: int) -> tuple[str, str, ToParent]:
         after = min(bisect_left(decoded_at, last), bisect_right(decoded_at, last) - 1)
         return source_at[before] + first - decoded_at[before], source_at[after] + last - decoded_at[after]
 
-    return "+".join(sorted(encodings)), "".join(parts) + text[source_at[-1] : end], to_parent
+    return ["+".join(sorted(encodings))], "".join(parts) + text[source_at[-1] : end], to_parent
+
+
+def _unescape_fully(text: str, start: int, end: int) -> Decoded:
+    """Takes off escapes of any depth in one pass, by decoding each as soon as its last character is known."""
+    letters, sources, depths, steps = [], [], [], []
+    for place in range(start, end):
+        waiting = [(text[place], place, 0)]
+        while waiting:
+            for stack, value in zip((letters, sources, depths), waiting.pop()):
+                stack.append(value)
+            if escape := _LAST_ESCAPE.search("".join(letters[-_LONGEST_ESCAPE:])):
+                first = -len(escape[0])
+                source, depth = sources[first], max(depths[first:])
+                del letters[first:], sources[first:], depths[first:]
+                if depth == len(steps):
+                    steps.append(set())
+                steps[depth].add(_encoding(escape[0]))
+                waiting += ((letter, source, depth + 1) for letter in reversed(_character(escape[0])))
+    sources.append(end)
+    encodings = ["+".join(sorted(step)) for step in steps]
+    return encodings, "".join(letters), lambda first, last: (sources[first], sources[last])
+
+
+def _encoding(escape: str) -> str:
+    return "url" if escape[0] in "%+" else "unicode"
 
 
 def _character(escape: str) -> str:
+    if escape == "+":
+        return " "
     if escape[0] == "&":
         return html.unescape(escape)
     if len(escape) == 1:
@@ -125,14 +166,19 @@ def _character(escape: str) -> str:
     return _as_text(bytes.fromhex(escape[-2:]))
 
 
-def _base64_runs(text: str) -> Iterator[tuple[str, str, ToParent]]:
+def _utf16_runs(text: str) -> Iterator[Decoded]:
+    for run in _UTF16.finditer(text) if "\0" in text else ():
+        yield ["utf16"], run[0][::2], lambda first, last, start=run.start(): (start + 2 * first, start + 2 * last - 1)
+
+
+def _base64_runs(text: str) -> Iterator[Decoded]:
     for run in _BASE64.finditer(text):
         digits = run[0].encode().translate(_URL_SAFE, b"\r\n=")
         # The encoded part may follow a prefix in the same alphabet, so every alignment is tried.
         for skip in range(4):
             usable = digits[skip : len(digits) - ((len(digits) - skip) % 4 == 1)]
             if _WORTH_READING.search(decoded := binascii.a2b_base64(usable + b"==")):
-                yield "base64", _as_text(decoded), _base64_spans(run, skip, len(decoded))
+                yield ["base64"], _as_text(decoded), _base64_spans(run, skip, len(decoded))
 
 
 def _base64_spans(run: re.Match, skip: int, size: int) -> ToParent:
@@ -147,7 +193,7 @@ def _base64_spans(run: re.Match, skip: int, size: int) -> ToParent:
     return to_parent
 
 
-def _inflated_streams(text: str, allowance: int) -> tuple[list[tuple[str, str | None, ToParent]], int]:
+def _inflated_streams(text: str, allowance: int) -> tuple[list[Decoded], int]:
     data = re.sub(r"[^\x00-\x7f\udc80-\udcff]", "?", text).encode("ascii", "surrogateescape")
     children = []
     for magic in _COMPRESSED.finditer(data):
@@ -155,7 +201,7 @@ def _inflated_streams(text: str, allowance: int) -> tuple[list[tuple[str, str |
         encoding, inflated, size = _inflate(memoryview(data)[start:], allowance + 1)
         if inflated:
             opened = _as_text(inflated) if len(inflated) <= allowance else None
-            children.append((encoding, opened, lambda first, last, span=(start, start + size): span))
+            children.append(([encoding], opened, lambda first, last, span=(start, start + size): span))
             allowance = max(0, allowance - len(inflated))
     return children, allowance
 

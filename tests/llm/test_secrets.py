@@ -7,7 +7,8 @@ import hashlib
 import lzma
 import re
 import zlib
-from urllib.parse import quote
+from unittest import mock
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -60,6 +61,11 @@ def test_plain_findings_follow_the_patterns(text):
     [
         (percent(SECRET), ["url"]),
         (quote(quote(quote(SECRET))), ["url"] * 3),
+        (quote_plus('{"password": "made.up.1"}'), ["url"]),
+        (quote_plus("password = 'made.up.1'"), ["url"]),
+        (SECRET.encode("utf-16-be").decode(), ["utf16"]),
+        (b64(SECRET.encode("utf-16-le")), ["base64", "utf16"]),
+        (b64(gzip.compress(b64(SECRET).encode("utf-16"))), ["base64", "gzip", "utf16", "base64"]),
         (escaped(SECRET), ["unicode"]),
         (full_width(SECRET), ["unicode"]),
         (SECRET.replace("=", "&#61;").replace("ss", "s\N{ZERO WIDTH SPACE}s"), ["unicode"]),
@@ -96,6 +102,32 @@ def test_nesting_has_no_depth_limit():
     assert [(secret.kind, len(secret.encodings)) for secret in found] == [("hex", 0), ("assign", 1501)]
 
 
+def test_the_work_on_deep_nesting_grows_only_with_the_length():
+    text = "token%" + "25" * 20_000 + "3Dmade.up"
+    assert sum(len(layer.text) for layer in decoding.layers(text, 0)) < 40 * len(text)
+    assert [text[secret.start : secret.end] for secret in find_secrets(text) if secret.encodings] == ["made.up"]
+
+
+@given(st.lists(st.sampled_from([percent, escaped, full_width, quote]), max_size=3), st.integers(25, 45))
+@settings(deadline=None, max_examples=25)
+def test_deep_escapes_give_the_same_findings_at_once_as_step_by_step(inner, depth):
+    hidden = "="
+    for hide in inner:
+        hidden = hide(hidden) if hidden.isascii() else percent(hidden)
+    for _ in range(depth):
+        hidden = quote(hidden)
+    text = f"é token{hidden}made.up.1 end"
+    found = [secret[:3] for secret in find_secrets(text) if secret.kind == "assign"]
+    with mock.patch.object(decoding, "_SINGLE_STEPS", 1000):
+        assert found == [secret[:3] for secret in find_secrets(text) if secret.kind == "assign"]
+    assert [text[start:end] for _, start, end in found] == ["made.up.1"]
+
+
+def test_a_span_in_utf16_covers_only_its_own_characters():
+    text = f"key: {ACCESS_KEY}; rest".encode("utf-16-le").decode()
+    assert [text[secret.start : secret.end] for secret in find_secrets(text)] == ["\0".join(ACCESS_KEY)]
+
+
 def test_a_stream_that_inflates_to_itself_ends(monkeypatch):
     monkeypatch.setattr(decoding, "_inflate", lambda stream, limit: ("gzip", bytes(stream), len(stream)))
     assert len(list(decoding.layers(b64(gzip.compress(b"loop")), 1 << 60))) <= 3
