@@ -18,6 +18,12 @@ def planar_area(shapes: Shapes) -> np.ndarray:
     return _shells_less_holes(shapes, np.abs(shapes.ring_sum(cross)) / 2)
 
 
+def size(geoms: pa.Array) -> pa.Array:
+    """Area and bounding box."""
+    shapes = Shapes(geoms)
+    return records(shapes.missing, area=planar_area(shapes), **_box(shapes))
+
+
 def measure(geoms: pa.Array) -> pa.Array:
     """Area, perimeter, bounding box and centre of mass. Without a positive area the first vertex is the centre."""
     shapes = Shapes(geoms)
@@ -35,10 +41,7 @@ def measure(geoms: pa.Array) -> pa.Array:
         shapes.missing,
         area=planar_area(shapes),
         perimeter=_perimeter(shapes),
-        xmin=shapes.reduce(np.minimum, shapes.x),
-        ymin=shapes.reduce(np.minimum, shapes.y),
-        xmax=shapes.reduce(np.maximum, shapes.x),
-        ymax=shapes.reduce(np.maximum, shapes.y),
+        **_box(shapes),
         x=centre(shapes.x, moments[0]),
         y=centre(shapes.y, moments[1]),
         is_fallback=is_fallback,
@@ -92,6 +95,15 @@ def _width_change(pieces: Trapezoids, owner: np.ndarray, held: np.ndarray, count
     return np.bincount(owner, below + np.abs(above - below) + above - 2 * carried, count).astype(float)
 
 
+def _box(shapes: Shapes) -> dict[str, np.ndarray]:
+    return {
+        "xmin": shapes.reduce(np.minimum, shapes.x),
+        "ymin": shapes.reduce(np.minimum, shapes.y),
+        "xmax": shapes.reduce(np.maximum, shapes.x),
+        "ymax": shapes.reduce(np.maximum, shapes.y),
+    }
+
+
 def _perimeter(shapes: Shapes) -> np.ndarray:
     return shapes.reduce(np.add, np.hypot(shapes.x[shapes.next] - shapes.x, shapes.y[shapes.next] - shapes.y))
 

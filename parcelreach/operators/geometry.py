@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from parcelreach.functions.evaluation import fields_once
 from parcelreach.functions.geo import bounding_box, box_geohash, has_geom
 from parcelreach.kernels.containment import count_outside
-from parcelreach.kernels.measures import interior, measure, overlap
+from parcelreach.kernels.measures import interior, measure, overlap, size
 from parcelreach.kernels.outlines import repair
 from parcelreach.kernels.simplify import simplify
 from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
 
+_BOX = "xmin double, ymin double, xmax double, ymax double"
+
+
+def with_size(shapes: DataFrame) -> DataFrame:
+    """Adds ``area``, the bounding box and ``geohash`` as ``with_measures`` does, without the sweep for the centre."""
+    sizes = _kernel_columns(size, f"area double, {_BOX}", "geom")
+    return shapes.select("*", sizes).withColumn("geohash", box_geohash())
+
 
 def with_measures(shapes: DataFrame) -> DataFrame:
     """Adds ``area``, ``perimeter``, the bounding box, ``geohash`` and the centre ``x``, ``y`` with ``is_fallback``.
@@ -24,7 +32,7 @@ def with_measures(shapes: DataFrame) -> DataFrame:
     interior, so both lobes of a bow tie count; a shape without area falls back to its first vertex.
     All are null for a missing shape.
     """
-    sizes = "area double, perimeter double, xmin double, ymin double, xmax double, ymax double"
+    sizes = f"area double, perimeter double, {_BOX}"
     measures = _kernel_columns(measure, f"{sizes}, x double, y double, is_fallback boolean", "geom")
     return shapes.select("*", measures).withColumn("geohash", box_geohash())
 

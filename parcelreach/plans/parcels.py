@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators import parcels
 from parcelreach.operators.audits import population_balance
-from parcelreach.operators.geometry import with_measures
+from parcelreach.operators.geometry import with_size
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.study import Study
 from parcelreach.settings import GROUPS
@@ -122,7 +122,7 @@ def oversize_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_residential_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's residential parcels, dwelling units and land, and that land's share of the tract."""
     study = Study(spark, data_dir)
-    tracts = with_measures(study.table("tract_shapes")).select(F.col("geoid").alias("tract"), "area")
+    tracts = with_size(study.table("tract_shapes")).select(F.col("geoid").alias("tract"), "area")
     return tracts.join(parcels.tract_land(study.homes), "tract", "left").selectExpr(
         "tract",
         "coalesce(parcels, 0) AS parcels",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators import adjacency
 from parcelreach.operators.estimates import area_quantiles, common_accounts
-from parcelreach.operators.geometry import repair_polygons, shape_centres, with_interior, with_measures
+from parcelreach.operators.geometry import repair_polygons, shape_centres, with_interior, with_measures, with_size
 from parcelreach.operators.isochrones import scan_files
 from parcelreach.operators.overlaps import overlapping_pairs
 from parcelreach.operators.parcels import assign_tracts
@@ -21,7 +21,7 @@ PLACEHOLDER_SHARE = 0.001
 
 def shape_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shape's area, bounding box and smallest enclosing geohash cell."""
-    return with_measures(_shapes(spark, data_dir)).select("shape_id", "area", "xmin", "ymin", "xmax", "ymax", "geohash")
+    return with_size(_shapes(spark, data_dir)).select("shape_id", "area", "xmin", "ymin", "xmax", "ymax", "geohash")
 
 
 def shape_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def contiguous_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of parcel sizes in each county, for judging the oversize limit."""
-    return area_quantiles(with_measures(_shapes(spark, data_dir)), AREA_PERCENTILES)
+    return area_quantiles(with_size(_shapes(spark, data_dir)), AREA_PERCENTILES)
 
 
 def frequent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
