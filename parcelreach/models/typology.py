@@ -1,14 +1,16 @@
 """Clustering tracts into neighbourhood types with k-means.
 
 A single run often stops in a poor optimum, and every further run would cost dozens of passes over the tracts. So
-the restarts are tried on a coarse histogram, and only the best is refined against the tracts themselves.
+tasks try the restarts side by side on a coarse histogram, and only the best is refined against the tracts themselves.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.models.regressions import PROFILE
+from parcelreach.operators.skew import spread
 from parcelreach.workspace import measured
 
 RESTARTS = 64
@@ -28,10 +30,9 @@ def neighbourhood_types(census: DataFrame, types: int) -> DataFrame:
     tracts = _standardized(census)
     mean = F.expr(f"array({', '.join(f'avg({name})' for name in PROFILE)}) AS mean")
     bins = (f"least(greatest(round({name} * {_BINS_PER_DEVIATION}), -{_OUTER_BIN}), {_OUTER_BIN})" for name in PROFILE)
-    histogram = sorted(tracts.groupBy(*map(F.expr, bins)).agg(mean, F.expr("count(*) AS size")).collect())
-    if not histogram:
+    centres = _best_start(tracts.groupBy(*map(F.expr, bins)).agg(mean, F.expr("count(*) AS size")), types)
+    if not centres:
         return tracts.selectExpr("tract", "0 AS cluster", "0D AS distance")
-    centres = _best_start(np.array([row.mean for row in histogram]), np.array([row.size for row in histogram]), types)
 
     earlier = None
     summary = (
@@ -79,24 +80,30 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, types: int) -> list[list[float]]:
-    """The centres of the best of several weighted k-means++ runs."""
-    random = np.random.default_rng(0)
+def _best_start(histogram: DataFrame, types: int) -> list[list[float]] | None:
+    """The centres of the best of all restarts, each of which gets a copy of the histogram. None if that is empty."""
+    copies = histogram.selectExpr("mean", "size", f"explode(sequence(1, {RESTARTS})) AS seed")
+    restarts = spread(copies, "seed").groupBy("seed")
+    runs = restarts.applyInArrow(lambda bins: _k_means(bins, types), "cost double, centres array<array<double>>")
+    return runs.selectExpr("min(struct(cost, centres)).centres").first()[0]
+
+
+def _k_means(bins: pa.Table, types: int) -> pa.Table:
+    """One weighted k-means++ run. The bins are sorted first, so that a retried task repeats it."""
+    points, weights = map(np.array, zip(*sorted(zip(bins["mean"].to_pylist(), bins["size"].to_pylist()))))
+    random = np.random.default_rng(bins["seed"][0].as_py())
 
     def gaps(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def run() -> tuple[float, list[list[float]]]:
-        centres, chance = np.empty((0, points.shape[1])), weights
-        while len(centres) < types and chance.any():
-            centres = np.vstack([centres, random.choice(points, p=chance / chance.sum())])
-            chance = weights * gaps(centres).min(axis=1)
-        cost = np.inf
-        while (lower := weights @ (distances := gaps(centres)).min(axis=1)) < cost * (1 - 1e-4):
-            cost = lower
-            members = weights * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
-            members = members[members.any(axis=1)]
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return lower, centres.tolist()
-
-    return min(run() for _ in range(RESTARTS))[1]
+    centres, chance = np.empty((0, points.shape[1])), weights
+    while len(centres) < types and chance.any():
+        centres = np.vstack([centres, random.choice(points, p=chance / chance.sum())])
+        chance = weights * gaps(centres).min(axis=1)
+    cost = np.inf
+    while (lower := weights @ (distances := gaps(centres)).min(axis=1)) < cost * (1 - 1e-4):
+        cost = lower
+        members = weights * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
+        members = members[members.any(axis=1)]
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return pa.table({"cost": [lower], "centres": [centres.tolist()]})

@@ -113,7 +113,7 @@ def test_typology_is_a_good_k_means_solution(run, truth):
     assert (distances**2).sum() <= 1.2 * min(lloyd(points, seed) for seed in range(20))
 
 
-@pytest.mark.parametrize(("values", "types"), [([1, 1, 2, 2, 3], 3), ([1, 2, 3, 4, 5, 6, 90000], 5)])
+@pytest.mark.parametrize(("values", "types"), [([], 0), ([1, 1, 2, 2, 3], 3), ([1, 2, 3, 4, 5, 6, 90000], 5)])
 def test_typology_of_few_or_nearly_equal_tracts(spark, values, types):
     varied, *others = dict.fromkeys(name for parts, whole in RATIOS for name in (*parts, whole))
     tracts = frame(spark, f"tract string, {varied} double", [(str(i), value) for i, value in enumerate(values)])
