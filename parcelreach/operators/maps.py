@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.geo import has_geom, outline_key
 from parcelreach.functions.geojson import to_feature
-from parcelreach.kernels.arrays import offsets_of
-from parcelreach.kernels.outlines import assign_holes, closed_rings, to_geoms
+from parcelreach.kernels.chains import trace_chains
+from parcelreach.kernels.outlines import assign_holes, to_geoms
 from parcelreach.kernels.shapes import Shapes
 from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
 from parcelreach.operators.components import with_component
@@ -87,7 +87,7 @@ def dissolve(shapes: DataFrame) -> DataFrame:
         spread(chained, "chain")
         .groupBy("chain", "district_id")
         .agg(F.expr("sort_array(collect_list(struct(x0, y0, x1, y1, net))) AS sides"))
-        .select("district_id", apply_kernel(_trace_chains, GEOM, "sides").alias("rings"))
+        .select("district_id", apply_kernel(trace_chains, GEOM, "sides").alias("rings"))
         .groupBy("district_id")
         .agg(F.expr("sort_array(flatten(collect_list(rings))) AS rings"))
         .select("district_id", apply_kernel(_nest_rings, GEOM, "rings").alias("geom"))
@@ -228,24 +228,6 @@ def _directed_sides(batch: pa.RecordBatch) -> Expansion:
     return shapes.vertex_shape[start], {name: pa.array(column) for name, column in zip([*_SIDE, "way"], values)}
 
 
-def _trace_chains(side_lists: pa.Array) -> pa.Array:
-    """Each chain's rings, as polygons of one ring, without the vertices at which they run straight on."""
-    sides = list(zip(*(field.to_pylist() for field in side_lists.flatten().flatten())))
-    bounds = offsets_of(side_lists.value_lengths().to_numpy()).tolist()
-    borders = (
-        [((x0, y0), (x1, y1))[:: 1 if way > 0 else -1] for x0, y0, x1, y1, way in sides[a:b] for _ in range(abs(way))]
-        for a, b in pairwise(bounds)
-    )
-    return to_geoms([[[_corners(ring)] for ring in closed_rings(border)] for border in borders])
-
-
-def _corners(ring: np.ndarray) -> np.ndarray:
-    ahead = np.diff(ring, axis=0)
-    behind = np.roll(ahead, 1, axis=0)
-    turns = ring[:-1][ahead[:, 0] * behind[:, 1] != ahead[:, 1] * behind[:, 0]]
-    return np.concatenate([turns, turns[:1]])
-
-
 def _nest_rings(geoms: pa.Array) -> pa.Array:
     shapes = Shapes(geoms)
     rings = np.split(np.column_stack([shapes.x, shapes.y]), shapes.ring_offsets[1:-1])

@@ -119,6 +119,17 @@ def test_a_large_district_with_scattered_ids_becomes_one_square(spark):
     assert_same(districts, [(0, "A", 4900, 4900.0, [[plane.box(0, 0, 70, 70)]])])
 
 
+def test_scattered_lots_dissolve_into_sound_rings_around_just_their_land(spark):
+    grid = list(product(range(16), repeat=2))
+    places = random.Random(1).sample(grid, 150)
+    districts = dissolve(lots(spark, [("A", [[plane.box(x, y, x + 1, y + 1)]]) for x, y in places])).collect()
+    rings = [ring for district in districts for ring in plane.rings_of(plain(district.geom))]
+    assert all(map(plane.is_sound, rings)) and all(plane.area(plain(row.geom)) == row.parcels for row in districts)
+    uprights = [(a[0], *sorted((a[1], b[1]))) for ring in rings for a, b in zip(ring, ring[1:]) if a[0] == b[0]]
+    held = {(x, y) for x, y in grid if sum(at <= x and low <= y < high for at, low, high in uprights) % 2}
+    assert held == set(places)
+
+
 def test_tiles_hold_every_parcel_with_its_counts(spark, data_dir, truth, tmp_path, warehouse):
     (tmp_path / "latest.txt").write_text("an earlier edition")
     index = maps.publish_tiles(store_mapped_layer(Study(spark, data_dir), warehouse), str(tmp_path)).collect()
