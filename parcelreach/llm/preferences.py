@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.evaluation import columns_once
-from parcelreach.operators.skew import join_summary
+from parcelreach.operators.skew import join_summary, slice_counts
+from parcelreach.workspace import snapshot
 
 TURNS_PER_PART = 1024
 
+# A part is crowded if its two versions have more than this many rows for each of its turn numbers.
+_ROWS_PER_TURN = 8
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -39,13 +43,14 @@ def format_preferences(
     of the trained role. Prompt and completion together are that version's whole rendering.
 
     A conversation is one row, of ``part`` 0, unless it has more than ``turns_per_part`` turns. It then goes on in
-    further rows, whose texts continue those of the earlier ones, so that no row or task grows without bound.
+    further rows, whose texts continue those of the earlier ones, so that no row or task grows without bound. One that
+    crowds that many rows several times over onto few turn numbers gets parts for each number, filled by a hash.
 
     Equal versions have empty completions, and a missing version leaves the prompt empty. A null text is empty, a null
     role is ``unknown``, and a null turn comes first. Repeated rows count once, and different rows with one turn number
-    are ordered by role and text. Rows without a ``conv_id`` belong to no pair and are left out.
+    are ordered by part, role and text. Rows without a ``conv_id`` belong to no pair and are left out.
     """
-    turns = _turns(chosen, turns_per_part, is_chosen=True).union(_turns(rejected, turns_per_part, is_chosen=False))
+    turns = _with_part(_turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False)), turns_per_part)
     parts = turns.groupBy("conv_id", "part").agg(
         F.expr("sort_array(collect_set(message) FILTER (WHERE is_chosen)) AS chosen"),
         F.expr("sort_array(collect_set(message) FILTER (WHERE NOT is_chosen)) AS rejected"),
@@ -72,15 +77,23 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, turns_per_part: int, is_chosen: bool) -> DataFrame:
+def _turns(rows: DataFrame, is_chosen: bool) -> DataFrame:
     return rows.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"greatest(turn, 0) div {turns_per_part} AS part",
         "struct(turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS message",
         f"{is_chosen} AS is_chosen",
     )
 
 
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Adds the ``part``, which rises with the turn number and is the same for a turn in both versions."""
+    turns = turns.withColumn("part", F.expr(f"greatest(message.turn, 0) div {turns_per_part}"))
+    crowded = slice_counts(turns, ["conv_id", "part"], _ROWS_PER_TURN * turns_per_part).where("slices > 1")
+    crowded = snapshot(crowded.groupBy("conv_id").agg(F.max("slices").alias("slices")))
+    salted = "(greatest(message.turn, -1) + 1L) * slices + pmod(xxhash64(message.role, message.text), slices)"
+    return turns.join(crowded, "conv_id", "left").withColumn("part", F.expr(f"nvl2(slices, {salted}, part)"))
+
+
 def _render(messages: Column, template: ChatTemplate) -> Column:
     def turn(message: Column) -> Column:
         head = F.lit(template.opening), message["role"], F.lit(template.after_role)

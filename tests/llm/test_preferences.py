@@ -1,5 +1,6 @@
 """The chat turns here are made up for the tests."""
 
+import re
 from random import Random
 
 from parcelreach.llm.preferences import format_preferences
@@ -54,3 +55,15 @@ def test_no_python_runs_on_the_executors(spark, sample_dir, capsys):
 
 def test_empty_tables(spark):
     assert format_preferences(table(spark, []), table(spark, [])).collect() == []
+
+
+def test_an_id_that_reuses_its_turn_numbers_is_spread_over_bounded_rows(spark):
+    chosen = spark.range(3000).selectExpr("0L AS conv_id", "int(id % 3) AS turn", "'user' AS role", "id || ';' AS text")
+    rejected = chosen.selectExpr("conv_id", "turn", "role", "if(turn = 1, 'x' || text, text) AS text")
+    rows = format_preferences(chosen, rejected, turns_per_part=16).orderBy("part").collect()
+    joined = ("".join(row[name] for row in rows) for name in ("prompt", "chosen", "rejected"))
+    prompt, good, bad = (re.findall(r"(x?\d+);", text) for text in joined)
+    assert max((row.prompt + row.chosen).count(";") for row in rows) <= 128
+    assert sorted(map(int, prompt)) == list(range(0, 3000, 3)) and sum(row.prompt_turns for row in rows) == 1000
+    assert [int(text) % 3 for text in good] == [1] * 1000 + [2] * 1000 and len(set(good)) == 2000
+    assert sorted(bad[:1000]) == sorted(f"x{text}" for text in good[:1000]) and bad[1000:] == good[1000:]
