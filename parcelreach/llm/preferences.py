@@ -16,6 +16,8 @@ TURNS_PER_PART = 1024
 
 # A part is crowded if its two versions have more than this many rows for each of its turn numbers.
 _ROWS_PER_TURN = 8
+# Higher turn numbers share their parts, whose numbers could otherwise overflow.
+_LAST_SALTED_TURN = 2**31
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def format_preferences(
     are ordered by part, role and text. Rows without a ``conv_id`` belong to no pair and are left out.
     """
     turns = _with_part(_turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False)), turns_per_part)
-    parts = turns.groupBy("conv_id", "part").agg(
+    parts = turns.groupBy("conv_id", "part", "is_long").agg(
         F.expr("sort_array(collect_set(message) FILTER (WHERE is_chosen)) AS chosen"),
         F.expr("sort_array(collect_set(message) FILTER (WHERE NOT is_chosen)) AS rejected"),
     )
@@ -60,11 +62,11 @@ def format_preferences(
     parts = parts.select("*", columns_once(shared=shared))
 
     # Turns that agree again after an earlier part has diverged are no part of the prompt.
-    later = parts.where("part > 0")
-    divergence = parts.where("shared < greatest(size(chosen), size(rejected))").groupBy("conv_id")
-    later = join_summary(later, divergence.agg(F.min("part").alias("diverged")), "conv_id", "left")
-    later = later.withColumn("shared", F.expr("if(part > diverged, 0, shared)")).drop("diverged")
-    parts = parts.where("part = 0").unionByName(later)
+    long = parts.where("is_long")
+    divergence = long.where("shared < greatest(size(chosen), size(rejected))").groupBy("conv_id")
+    long = join_summary(long, divergence.agg(F.min("part").alias("diverged")), "conv_id", "left")
+    long = long.withColumn("shared", F.expr("if(part > diverged, 0, shared)")).drop("diverged")
+    parts = parts.where("NOT is_long").unionByName(long)
 
     rest = {side: F.expr(f"slice({side}, shared + 1, size({side}))") for side in ("chosen", "rejected")}
     return parts.select(
@@ -86,12 +88,14 @@ def _turns(rows: DataFrame, is_chosen: bool) -> DataFrame:
 
 
 def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Adds the ``part``, which rises with the turn number and is the same for a turn in both versions."""
+    """Adds the ``part``, which rises with the turn number, and ``is_long`` for conversations that go beyond part 0."""
     turns = turns.withColumn("part", F.expr(f"greatest(message.turn, 0) div {turns_per_part}"))
-    crowded = slice_counts(turns, ["conv_id", "part"], _ROWS_PER_TURN * turns_per_part).where("slices > 1")
-    crowded = snapshot(crowded.groupBy("conv_id").agg(F.max("slices").alias("slices")))
-    salted = "(greatest(message.turn, -1) + 1L) * slices + pmod(xxhash64(message.role, message.text), slices)"
-    return turns.join(crowded, "conv_id", "left").withColumn("part", F.expr(f"nvl2(slices, {salted}, part)"))
+    sizes = slice_counts(turns, ["conv_id", "part"], _ROWS_PER_TURN * turns_per_part)
+    long = snapshot(sizes.where("part > 0 OR slices > 1").groupBy("conv_id").agg(F.max("slices").alias("slices")))
+    place = f"least(greatest(message.turn, -1), {_LAST_SALTED_TURN}) + 1L"
+    salted = f"({place}) * slices + pmod(xxhash64(message.role, message.text), slices)"
+    added = {"part": F.expr(f"if(slices > 1, {salted}, part)"), "is_long": F.col("slices").isNotNull()}
+    return turns.join(long, "conv_id", "left").withColumns(added)
 
 
 def _render(messages: Column, template: ChatTemplate) -> Column:
