@@ -45,7 +45,7 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+        (tmp_path / name).write_bytes(content.encode() if isinstance(content, str) else content)
 
     def run(command):
         main([word.replace("~", str(tmp_path)) for word in f"{command} --warehouse ~/tables".split()])
@@ -72,7 +72,7 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
 def test_unzipped_layers_are_read_too(spark, tmp_path):
     (tmp_path / "elm").mkdir()
     for name, content in lots_layer().items():
-        (tmp_path / "elm" / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+        (tmp_path / "elm" / name).write_bytes(content.encode() if isinstance(content, str) else content)
     records = read_shapefiles(spark, str(tmp_path)).select("archive_name", "field_values", "geom")
     assert_same(records, [("elm", [account], [[ring[::-1]]]) for account, ring in LOTS.items()])
 
