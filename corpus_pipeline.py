@@ -5,6 +5,7 @@ columns they were given, with ``n_chars`` brought up to date where a text change
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out every passage of 400 bytes that occurs twice, and drops the documents that this leaves empty."""
-    return _rewritten(docs, repeats.remove_repeats)
+    """Cuts out every passage of over 50 words, or of 400 bytes, that occurs twice, and drops documents left empty."""
+    return _rewritten(docs, partial(repeats.remove_repeats, words=repeats.PASSAGE_WORDS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

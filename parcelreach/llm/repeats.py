@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 
 from parcelreach.llm.batches import flat_bytes, group_bounds, pieces, whole_groups, with_fields
 from parcelreach.llm.frames import digest, document_key, shuffles_released, spare_name, utf8
-from parcelreach.llm.suffix_buckets import anchored_runs, repeated_windows
+from parcelreach.llm.suffix_buckets import anchored_runs, repeated_windows, window_ends
 from parcelreach.operators.skew import join_summary, spread
 from parcelreach.workspace import snapshot, temporary_snapshots
 
 PASSAGE_BYTES = 400
+PASSAGE_WORDS = 51
 BUCKET_BYTES = 1 << 20
 
 _BLOCK_BYTES = 1 << 17
 # Each further deal leaves this many times fewer bytes of a window outside its q-gram.
 _SLACK_DIVISOR = 8
-_RANGES = "key binary, start long, windows long"
+_RANGES = "key binary, start long, size long"
 
 
 def with_repeats_cut(docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -45,14 +46,19 @@ def with_repeats_cut(docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes:
         spans, parts = zip(*map(_cut, texts.to_pylist(), covered.to_pylist()))
         return [spans, [b"".join(kept) for kept in parts]]
 
-    marked, covered = _with_covered(docs, length, bucket_bytes)
+    marked, covered = _with_covered(docs, length, None, bucket_bytes)
     fields = "repeated_spans array<struct<start: long, end: long>>, kept_bytes binary"
     return with_fields(marked, kernel, fields, utf8("text"), F.col(covered)).drop(covered)
 
 
-def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES, words: int | None = None
+) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, along with any character that a cut runs through.
 
+    A passage is any string of ``length`` bytes and, if ``words`` is given, also any shorter one with that many words.
+    Words are parted by ASCII white space, and a passage's first and last may be parts of longer ones.
+
     A document that loses all its text is dropped. One without repeats stays as it is, even if null or empty.
     """
 
@@ -62,89 +68,119 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes: i
     def kernel(texts: pa.Array, covered: pa.Array) -> list:
         return [list(map(remainder, texts.to_pylist(), covered.to_pylist()))]
 
-    marked, covered = _with_covered(docs, length, bucket_bytes)
+    marked, covered = _with_covered(docs, length, words, bucket_bytes)
     rest = spare_name(marked, "rest")
     affected = F.when(F.col(covered).isNotNull(), utf8("text"))
     cut = with_fields(marked, kernel, f"{rest} string", affected, F.col(covered)).where(f"{rest} IS DISTINCT FROM ''")
     return cut.withColumn("text", F.coalesce(rest, "text")).drop(covered, rest)
 
 
-def _with_covered(docs: DataFrame, length: int, bucket_bytes: int) -> tuple[DataFrame, str]:
+def _with_covered(docs: DataFrame, length: int, words: int | None, bucket_bytes: int) -> tuple[DataFrame, str]:
     """Adds a list of the start and end of each repeated stretch in turn, ordered by start, and gives its name."""
     if length < 1:
         raise ValueError(f"A passage must have at least one byte, not {length}.")
+    if words is not None and words < 1:
+        raise ValueError(f"A passage must have at least one word, not {words}.")
     key, covered = spare_name(docs, "key"), spare_name(docs, "covered")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("data"))
+    texts = texts.withColumn("windows", F.length("data"))
+    find = partial(_repeated_ranges, length=length, gram=max(1, length // 4), words=words, bucket_bytes=bucket_bytes)
     with shuffles_released(docs.sparkSession), temporary_snapshots(docs.sparkSession) as keep:
-        ranges = snapshot(_repeated_ranges(texts, length, max(1, length // 4), bucket_bytes, keep))
-    stretches = F.expr(f"flatten(sort_array(collect_set(array(start, start + windows + {length - 1}))))")
+        ranges = snapshot(find(texts, keep=keep))
+    if words is not None:
+        # A window stops at the first byte of its last word. The rest of that word is reached from the other side.
+        affected = join_summary(texts, ranges.select("key").distinct(), "key", "left_semi")
+        ranges = ranges.union(_found_backwards(affected, find))
+    stretches = F.expr("flatten(sort_array(collect_set(array(start, start + size))))")
     found = ranges.groupBy("key").agg(stretches).toDF(key, covered)
     return join_summary(docs.withColumn(key, document_key()), found, key, "left").drop(key), covered
 
 
-def _repeated_ranges(texts: DataFrame, length: int, gram: int, bucket_bytes: int, keep: Callable) -> DataFrame:
-    """For the ``data`` of each ``key``, the ranges of starts of windows that occur twice. Ranges may overlap."""
-    excerpts = _shared_excerpts(texts, length, gram, keep)
-    census = keep(excerpts.groupBy("bucket", "excerpt", "windows").agg(F.count("*").alias("copies")))
-    found = census.where("copies > 1").selectExpr("excerpt AS key", "0L AS start", "windows")
+def _found_backwards(texts: DataFrame, find: Callable) -> DataFrame:
+    """The ranges that ``find`` gives for whole texts read from their ends, counted from their starts again."""
+
+    def kernel(data: pa.Array) -> list:
+        return [[text[::-1] for text in data.to_pylist()]]
+
+    with shuffles_released(texts.sparkSession), temporary_snapshots(texts.sparkSession) as keep:
+        mirrored = keep(with_fields(texts, kernel, "data binary", F.col("data")))
+        ranges = join_summary(find(mirrored, keep=keep), mirrored.select("key", "windows").distinct(), "key")
+        return snapshot(ranges.selectExpr("key", "windows - start - size AS start", "size"))
+
+
+def _repeated_ranges(
+    texts: DataFrame, length: int, gram: int, words: int | None, bucket_bytes: int, keep: Callable
+) -> DataFrame:
+    """Per ``key``, the ranges of ``data`` under those of its first ``windows`` that occur twice. They may overlap."""
+    excerpts = _shared_excerpts(texts, length, gram, words, keep)
+    census = keep(excerpts.groupBy("bucket", "excerpt", "size").agg(F.count("*").alias("copies")))
+    found = census.where("copies > 1").selectExpr("excerpt AS key", "0L AS start", "size")
 
-    bulk = census.groupBy("bucket").agg(F.expr(f"sum(windows + {length - 1}) AS bytes"))
+    bulk = census.groupBy("bucket").agg(F.expr("sum(size) AS bytes"))
     crowded = keep(bulk.where((F.col("bytes") > bucket_bytes) & F.lit(gram < length)).select("bucket"))
-    distinct = excerpts.groupBy("bucket", F.col("excerpt").alias("key"), "data").agg(F.count("*").alias("copies"))
+    distinct = excerpts.groupBy("bucket", F.col("excerpt").alias("key"), "data", "windows")
+    distinct = distinct.agg(F.count("*").alias("copies"))
     if not crowded.isEmpty():
         to_deal_again = keep(distinct.join(crowded, "bucket", "left_semi").drop("bucket"))
         longer_gram = length - (length - gram) // _SLACK_DIVISOR
-        deeper = _repeated_ranges(to_deal_again.drop("copies"), length, longer_gram, bucket_bytes, keep)
+        deeper = _repeated_ranges(to_deal_again.drop("copies"), length, longer_gram, words, bucket_bytes, keep)
         found = found.union(keep(deeper.join(to_deal_again.where("copies = 1"), "key", "left_semi")))
         distinct = distinct.join(crowded, "bucket", "left_anti")
     buckets = spread(distinct, "bucket").sortWithinPartitions("bucket")
-    found = found.union(buckets.mapInArrow(partial(_refine, length=length), _RANGES))
+    found = found.union(buckets.mapInArrow(partial(_refine, length=length, words=words), _RANGES))
 
-    places = excerpts.select("key", "start", "excerpt").join(found.toDF("excerpt", "shift", "windows"), "excerpt")
-    return places.selectExpr("key", "start + shift AS start", "windows")
+    places = excerpts.select("key", "start", "excerpt").join(found.toDF("excerpt", "shift", "size"), "excerpt")
+    return places.selectExpr("key", "start + shift AS start", "size")
 
 
-def _shared_excerpts(texts: DataFrame, length: int, gram: int, keep: Callable) -> DataFrame:
-    """The runs of windows that aren't alone in their bucket, with their ``data`` and its digest, ``excerpt``."""
-    deal = partial(_deal, length=length, gram=gram)
-    runs = keep(texts.mapInArrow(deal, f"{_RANGES}, bucket long, recurs boolean"))
+def _shared_excerpts(texts: DataFrame, length: int, gram: int, words: int | None, keep: Callable) -> DataFrame:
+    """The runs of windows that aren't alone in their bucket, with their ``data`` and their digest, ``excerpt``."""
+    deal = partial(_deal, length=length, gram=gram, words=words)
+    runs = keep(texts.mapInArrow(deal, f"{_RANGES}, windows long, bucket long, recurs boolean"))
     shared = runs.groupBy("bucket").agg(F.expr("sum(1 + int(recurs)) AS anchors")).where("anchors > 1")
     wanted = join_summary(runs, shared, "bucket", "left_semi")
-    wanted = wanted.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, windows, bucket))) AS runs"))
+    wanted = wanted.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, size, windows, bucket))) AS runs"))
     return keep(
         join_summary(texts, wanted, "key")
         .selectExpr("key", "data", "inline(runs)")
-        .withColumn("data", F.expr(f"substring(data, start + 1, windows + {length - 1})"))
-        .withColumn("excerpt", digest(F.col("data")))
+        .withColumn("data", F.expr("substring(data, start + 1, size)"))
+        # Windows that start in one word can end together, so equal bytes don't imply equally many windows.
+        .withColumn("excerpt", digest(F.concat(utf8("windows"), F.lit(b":"), "data")))
     )
 
 
-def _deal(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], length: int, gram: int, words: int | None) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, _BLOCK_BYTES):
         data, offsets = flat_bytes(piece["data"])
+        past_last = offsets[:-1] + piece["windows"].to_numpy()
         # Only a piece of one long text has more than one block.
-        for shift in range(0, len(data) - length + 1, _BLOCK_BYTES):
+        for shift in range(0, len(data), _BLOCK_BYTES):
             block = data[shift : shift + _BLOCK_BYTES + length - 1]
-            runs = anchored_runs(block, np.clip(offsets - shift, 0, len(block)), length, gram)
-            runs["start"] += shift
-            yield pa.record_batch({"key": piece["key"].take(runs.pop("text"))} | runs)
+            bounds = np.clip(offsets - shift, 0, len(block))
+            counts = np.clip(past_last - shift, 0, _BLOCK_BYTES) - bounds[:-1]
+            runs = anchored_runs(block, bounds, length, gram, words, counts)
+            text, start = runs.pop("text"), runs.pop("start")
+            first = bounds[text] + start
+            size = window_ends(block, length, words)[first + runs["windows"] - 1] - first
+            yield pa.record_batch({"key": piece["key"].take(text), "start": start + shift, "size": size} | runs)
 
 
-def _refine(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _refine(batches: Iterator[pa.RecordBatch], length: int, words: int | None) -> Iterator[pa.RecordBatch]:
     for excerpts in whole_groups(pieces(batches, 2 * _BLOCK_BYTES), "bucket"):
         sizes = np.diff(group_bounds(excerpts["bucket"].to_numpy()))
         # A bucket that holds only copies of one excerpt can't be split.
         excerpts = excerpts.filter((np.repeat(sizes, sizes) > 1) | (excerpts["copies"].to_numpy() == 1))
         data, offsets = flat_bytes(excerpts["data"])
-        starts = repeated_windows(data, offsets, length)
+        starts = repeated_windows(data, offsets, length, words, excerpts["windows"].to_numpy())
         owner = np.searchsorted(offsets, starts, "right") - 1
         # An excerpt with copies is known to be repeated throughout.
         if (is_news := excerpts["copies"].to_numpy()[owner] == 1).any():
             starts, owner = starts[is_news], owner[is_news]
             bounds = group_bounds(starts - np.arange(len(starts)), owner)
+            ends = window_ends(data, length, words)[starts[bounds[1:] - 1]]
             starts, owner = starts[bounds[:-1]], owner[bounds[:-1]]
             yield pa.record_batch(
-                {"key": excerpts["key"].take(owner), "start": starts - offsets[owner], "windows": np.diff(bounds)}
+                {"key": excerpts["key"].take(owner), "start": starts - offsets[owner], "size": ends - starts}
             )
 
 

@@ -1,9 +1,12 @@
 """The array steps of suffix sorting that a task applies to its share of the corpus.
 
-A *window* is the first ``length`` bytes of a suffix. Texts lie end to end in ``data``, bounded by ``offsets``, and only
-windows that lie within one text count.
+A *window* is the first ``length`` bytes of a suffix or, if ``words`` is given, as few of them as reach into that many
+words. Texts lie end to end in ``data``, bounded by ``offsets``. Only windows that lie within one text count, and if
+``counts`` is given, only so many at the start of each text.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from parcelreach.kernels.arrays import expand_ranges
@@ -12,49 +15,84 @@ from parcelreach.llm.batches import group_bounds
 _INITIAL_GRAM = 4
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+
 
+def window_ends(data: np.ndarray, length: int, words: int | None = None) -> np.ndarray:
+    """The exclusive end of the window at each byte. Ends never fall, and lie beyond ``data`` where it is too short."""
+    starts = np.arange(len(data))
+    if words is None:
+        return starts + length
+    is_space = _IS_SPACE[data]
+    opens_word = ~is_space
+    opens_word[1:] &= is_space[:-1]
+    openings = np.append(np.flatnonzero(opens_word), len(data) + length)
+    last_opening = openings.take(np.cumsum(opens_word) + is_space + (words - 2), mode="clip")
+    return np.clip(last_opening, starts, starts + (length - 1)) + 1
 
-def repeated_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+
+def repeated_windows(
+    data: np.ndarray, offsets: np.ndarray, length: int, words: int | None = None, counts: np.ndarray | None = None
+) -> np.ndarray:
     """The ascending starts of the windows that equal another, by bucket-pointer refinement.
 
     Suffixes begin in the buckets of their first few bytes, and ``pointer`` names each suffix's bucket. Suffixes of a
     bucket agree for ``depth`` bytes, so sorting them by the pointer that many bytes later orders them for as many more.
     Each refinement reads the pointers that the last one wrote, and a suffix alone in its bucket is not sorted again.
+    A window of up to twice the depth is told by its size and by the pointers of its first and last ``depth`` bytes.
     """
-    depth = min(_INITIAL_GRAM, length)
+    starts, ends = np.arange(len(data)), window_ends(data, length, words)
+    sizes = (ends - starts) * (starts < np.repeat(_past_last(ends, offsets, counts), np.diff(offsets)))
+    shortest = int(sizes.min(initial=length, where=sizes > 0))
+    depth, found = min(_INITIAL_GRAM, shortest), []
     padded = np.concatenate([data, np.zeros(depth, np.uint8)]).astype(np.uint64)
     keys = sum(padded[i : i + len(data)] << np.uint64(8 * (depth - 1 - i)) for i in range(depth))
     pointer_bits = np.uint64(len(data).bit_length())
     pointer = np.zeros(len(data) + length, np.uint64)
-    suffixes = _split_buckets(np.arange(len(data)), keys, pointer)
-    while depth < length:
-        offset = min(depth, length - depth)
-        depth += offset
-        later = pointer[suffixes + offset]
+    suffixes = _split_buckets(starts, keys, pointer)
+    while True:
+        if 2 * depth > shortest:
+            due = suffixes[sizes[suffixes] // depth == 1]
+            due = due[pointer[ends[due] - depth] > 0]
+            halves = np.zeros_like(pointer)
+            due = _split_buckets(due, pointer[due] << pointer_bits | pointer[ends[due] - depth], halves)
+            found.append(_split_buckets(due, sizes[due].view(np.uint64) << pointer_bits | halves[due], halves))
+        if 2 * depth > length:
+            return np.sort(np.concatenate(found))
+        later = pointer[suffixes + depth]
+        depth *= 2
         pointer[suffixes[later == 0]] = 0
         suffixes, later = suffixes[later > 0], later[later > 0]
         suffixes = _split_buckets(suffixes, pointer[suffixes] << pointer_bits | later, pointer)
-    room = np.repeat(offsets[1:], np.diff(offsets))[suffixes] - suffixes
-    whole = suffixes[room >= length]
-    return np.sort(_split_buckets(whole, pointer[whole], pointer))
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> dict[str, np.ndarray]:
+def anchored_runs(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    length: int,
+    gram: int,
+    words: int | None = None,
+    counts: np.ndarray | None = None,
+) -> dict[str, np.ndarray]:
     """Deals all windows into buckets by their *anchor*, the ``gram`` bytes in them with the lowest hash.
 
     Equal windows have equal anchors, and so do most neighbours. The result has one entry per run of up to ``length``
     neighbours: their ``text``, the ``start`` of the first in it, the number of ``windows``, their ``bucket``, and
-    whether the anchor ``recurs`` among them, without which they can't equal each other.
+    whether the anchor ``recurs`` among them, without which they can't equal each other. Like a window, an anchor ends
+    early once it reaches its share of the ``words``.
     """
-    hashes = data.astype(np.uint64)
-    for step in _doubling_steps(gram):
-        hashes = hashes[:-step] * _ODD_MULTIPLIER + hashes[step:]
-        hashes ^= hashes >> np.uint64(29)
-    lowest = hashes * _ODD_MULTIPLIER & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-    for step in _doubling_steps(length - gram + 1):
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-
-    past_last = np.maximum(offsets[:-1], offsets[1:] - length + 1)
+    ends = window_ends(data, length, words)
+    gram_sizes, choices = gram, length - gram + 1
+    if words is not None:
+        starts, gram_ends = np.arange(len(data)), window_ends(data, gram, max(1, words * gram // length))
+        gram_sizes = gram_ends - starts
+        if gram < length:
+            choices = np.cumsum(np.bincount(gram_ends, minlength=len(data) + length))[ends] - starts
+    hashes = _summaries(np.pad(data, (0, 2 * length)).astype(np.uint64), len(data), gram_sizes, _mix)
+    ranked = hashes * _ODD_MULTIPLIER & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _summaries(np.pad(ranked, (0, 2 * length)), len(data), choices, np.minimum)
+
+    past_last = _past_last(ends, offsets, counts)
     cuts = np.unique(np.concatenate([group_bounds(lowest), offsets, past_last]))
     text = np.searchsorted(offsets, cuts[:-1], "right") - 1
     inside = cuts[:-1] < past_last[text]
@@ -76,6 +114,12 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     }
 
 
+def _past_last(ends: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
+    """Per text, the place after the start of its last window."""
+    fitting = np.maximum(offsets[:-1], np.searchsorted(ends, offsets[1:], "right"))
+    return fitting if counts is None else np.minimum(fitting, offsets[:-1] + counts)
+
+
 def _split_buckets(suffixes: np.ndarray, keys: np.ndarray, pointer: np.ndarray) -> np.ndarray:
     """Sorts suffixes by key and points each to its new bucket, or to 0 if it is alone. Returns those that aren't."""
     if not len(suffixes):
@@ -94,6 +138,27 @@ def _split_buckets(suffixes: np.ndarray, keys: np.ndarray, pointer: np.ndarray)
     return suffixes[shared]
 
 
+def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    hashes = first * _ODD_MULTIPLIER + second
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def _summaries(items: np.ndarray, count: int, spans: int | np.ndarray, combine: Callable) -> np.ndarray:
+    """For each of the first ``count`` items, a summary of the span that it opens, made of halves that may overlap."""
+    if np.isscalar(spans):
+        for step in _doubling_steps(spans):
+            items = combine(items[:-step], items[step:])
+        return items[:count]
+    summaries = np.empty(count, items.dtype)
+    for power in range(int(spans.max(initial=0)).bit_length()):
+        width = 1 << power
+        due = np.flatnonzero(spans >> power == 1)
+        summaries[due] = combine(items[due], items[due + spans[due] - width])
+        items = combine(items[:-width], items[width:])
+    return summaries
+
+
 def _doubling_steps(span: int) -> list[int]:
     """The shifts by which summaries of single items grow to cover ``span`` of them."""
     return [min(1 << power, span - (1 << power)) for power in range((span - 1).bit_length())]

@@ -34,6 +34,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert unordered(packed.where("piece = 0").select("doc_id").collect()) == unordered(row[:1] for row in outcomes[-1])
 
 
+def test_passages_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark, tmp_path):
+    random = Random(14)
+    long_enough = [prose(random, 51), " ".join(random.choices("abcdefgh", k=51)), "".join(random.choices("xyz", k=400))]
+    too_short = [prose(random, 50), "".join(random.choices("uvw", k=399))]
+    assert len(long_enough[0].encode()) < 400
+    rows = list(enumerate(frame.format(passage) for passage in long_enough + too_short for frame in ("<{}>", "[{}]")))
+    folder = write_documents(tmp_path, rows)
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert unordered(row[:2] for row in cut.collect()) == unordered([*enumerate(["<>", "[]"] * 3), *rows[6:]])
+
+
 def test_empty_table(spark, tmp_path):
     write_table(tmp_path, "labels", doc_id=[1], quality=[1])
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []

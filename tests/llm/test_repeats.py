@@ -28,6 +28,13 @@ def cut_by_counting(texts, length):
         yield [run.span() for run in re.finditer(b"\0+", kept)], bytes(compress(text, kept))
 
 
+def word_windows(text, length, words):
+    """By start, the shortest strings that have ``length`` bytes or reach into ``words`` words."""
+    reach = re.compile(rb"\s*+(?:\S++\s++){%d}\S" % (words - 1))
+    ends = (found.end() if (found := reach.match(text, i, i + length)) else i + length for i in range(len(text)))
+    return {i: text[i:end] for i, end in enumerate(ends) if end <= len(text)}
+
+
 def flat(texts):
     return np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
 
@@ -55,6 +62,46 @@ def test_runs_hold_each_window_once_and_equal_ones_in_one_bucket(texts, gram, sl
     assert starts == [(n, i) for n, text in enumerate(texts) for i in range(len(text) - length + 1)]
 
 
+@given(
+    st.lists(st.text("aab \n", max_size=80).map(str.encode), min_size=1, max_size=6),
+    st.integers(1, 12),
+    st.integers(0, 12),
+    st.integers(1, 7),
+)
+@settings(deadline=None, max_examples=500)
+def test_windows_that_end_at_a_word_meet_and_match_exactly(texts, gram, slack, words):
+    texts = [*texts, texts[0][3:] + b"c"]
+    length, (data, offsets) = gram + slack, flat(texts)
+    windows = {at + i: w for text, at in zip(texts, offsets) for i, w in word_windows(text, length, words).items()}
+    seen, buckets, starts = Counter(windows.values()), {}, []
+    assert repeated_windows(data, offsets, length, words).tolist() == [at for at in windows if seen[windows[at]] > 1]
+    for text, start, count, bucket, recurs in zip(*anchored_runs(data, offsets, length, gram, words).values()):
+        run = range(offsets[text] + start, offsets[text] + start + count)
+        assert recurs or len({windows[at] for at in run}) == count
+        assert all(buckets.setdefault(windows[at], bucket) == bucket for at in run)
+        starts += run
+    assert starts == list(windows)
+
+
+def test_removal_by_words_equals_counting_in_long_texts_and_crowded_buckets(spark):
+    random = Random(6)
+    passage, long_text = prose(random, 55), prose(random, 30_000)
+    texts = [f"{prose(random, 30)} {passage} {prose(random, 30)}" for _ in range(80)]
+    texts += [long_text, f"<{long_text.encode()[130_900:131_280].decode(errors='ignore')}>", f"<{'a b ' * 27}>"]
+    kept = [np.frombuffer(text.encode(), np.uint8).copy() for text in texts]
+    for way in (1, -1):
+        windows = [word_windows(text.encode()[::way], 400, 51) for text in texts]
+        seen = Counter(window for found in windows for window in found.values())
+        for rest, found in zip(kept, windows):
+            for i, window in found.items():
+                if seen[window] > 1:
+                    rest[::way][i : i + len(window)] = 0xFF
+    expected = [rest.tobytes().decode(errors="ignore") for rest in kept]
+    cut = repeats.remove_repeats(documents(spark, list(enumerate(texts))), bucket_bytes=2000, words=51)
+    assert [row.text for row in sorted(cut.collect())] == expected
+    assert all(len(rest) < len(text) for rest, text in zip(expected, texts))
+
+
 def test_digests_equal_those_of_counting_every_window(spark, tmp_path, odd_documents):
     random = Random(4)
     exact, short = "".join(random.choices("xyz", k=400)), "".join(random.choices("uvw", k=399))
