@@ -9,10 +9,10 @@ Generalizations" (1975).
 import math
 import re
 import string
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ _RIDGE = 1.0
 _SCORING_STEPS = 60
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,", re.sub("[.,]", "", string.punctuation))
 _FEATURES = len(_CHARACTER_CLASSES) + 7
+_LINE = re.compile(rb"[^\r\n]+")
 # Bounds on the number of documents that a parent's share is worth to its children.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e9
 
@@ -189,27 +190,32 @@ def _feature_matrix(texts: pa.Array) -> np.ndarray:
 
 def _statistics(text: bytes) -> Sequence[float]:
     """Statistics of a whole text that depend little on its language or length. The first is 0 only without words."""
-    sizes, values = zip(*((len(block), _block_statistics(block)) for block in text_blocks(text)))
-    return np.average(values, axis=0, weights=sizes) if len(sizes) > 1 else values[0]
-
-
-def _block_statistics(text: bytes) -> list[float]:
-    words, lines = text.split(), text.splitlines()
-    if not words:
+    words = _numbered_words(text)
+    if not len(words):
         return [0.0] * _FEATURES
-    counts, smoothed = Counter(words), len(words) + 10
+    counts, smoothed = np.bincount(words), len(words) + 10
+    pairs = np.sort(words[:-1] * len(counts) + words[1:])
+    break_bytes = text.count(b"\n") + text.count(b"\r")
+    lines = break_bytes - text.count(b"\r\n") + (not text.endswith((b"\n", b"\r")))
+    distinct_lines = {line[0] for line in _LINE.finditer(text)}
     return [
         math.log1p(len(words)),
         math.log((len(text) + 60) / smoothed),
-        math.log((len(text) + 600) / (len(lines) + 3)),
-        (max(counts.values()) - 1) / smoothed,
+        math.log((len(text) + 600) / (lines + 3)),
+        (counts.max() - 1) / smoothed,
         math.log(len(counts) + 10) / math.log(smoothed),
-        (len(words) - 1 - len(set(pairwise(words)))) / smoothed,
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / len(text),
+        np.count_nonzero(pairs[1:] == pairs[:-1]) / smoothed,
+        (len(text) - break_bytes - sum(map(len, distinct_lines))) / len(text),
         *((len(text) - len(text.translate(None, kind.encode()))) / (len(text) + 20) for kind in _CHARACTER_CLASSES),
     ]
 
 
+def _numbered_words(text: bytes) -> np.ndarray:
+    """A number for each word in turn, equal for equal words. Of a long text, only the distinct words are held."""
+    numbers = defaultdict(count().__next__)
+    return np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(bytes.split, text_blocks(text)))), np.int64)
+
+
 def _design(features: np.ndarray, knots: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Each feature, its hinges away from the median, and a constant."""
     middle = len(knots) // 2

@@ -1,5 +1,7 @@
 """The junk texts here are made up for the tests."""
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.llm import quality, queries
 from parcelreach.workspace import small_table
-from tests.llm.corpus import unordered, write_documents, write_table
+from tests.llm.corpus import prose, unordered, write_documents, write_table
 
 EVEN_ODDS = quality.TextClassifier(np.zeros(0), np.zeros(0), np.zeros(0), base_rate=0.5)
 
@@ -63,6 +65,24 @@ def test_without_bad_examples_only_texts_without_words_are_rejected(spark, tmp_p
     assert unordered(judged.collect()) == unordered((i, bool((text or "").strip())) for i, text in odd_documents)
 
 
+@pytest.mark.parametrize("section_words", [1, 40, 15_000])
+@pytest.mark.parametrize("ending", [" ", "\n", "\r", "\r\n\n"])
+def test_statistics_are_those_of_the_whole_text_at_any_length(section_words, ending):
+    text = (prose(Random(15), section_words) + ending).encode() * 3
+    words, lines = text.split(), text.splitlines()
+    smoothed = len(words) + 10
+    expected = [
+        np.log1p(len(words)),
+        np.log((len(text) + 60) / smoothed),
+        np.log((len(text) + 600) / (len(lines) + 3)),
+        (max(Counter(words).values()) - 1) / smoothed,
+        np.log(len(set(words)) + 10) / np.log(smoothed),
+        (len(words) - 1 - len(set(pairwise(words)))) / smoothed,
+        (sum(map(len, lines)) - sum(map(len, set(lines)))) / len(text),
+    ]
+    assert list(quality._statistics(text)[:7]) == pytest.approx(expected)
+
+
 def test_sites_of_urls(spark):
     urls = [("https://WWW.Example.org/news/1.html?x=/y/",), ("http://example.org/top",), ("no url",), (None,)]
     sites = small_table(spark, urls, "url string").select(*quality.host_and_path(F.col("url"))).collect()
