@@ -39,6 +39,10 @@ _SINGLE_STEPS = 32
 # ASCII in UTF-16, in either byte order.
 _UTF16 = re.compile(r"[\t-\r -~](?:\x00[\t-\r -~]){11,}")
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++=?=?", re.ASCII)
+# Digits that go on over line ends, whatever the width and the indentation of the lines.
+_WRAPPED_BASE64 = re.compile(r"(?<![\w+/-])[\w+/-]++(?:[ \t]*+(?:\r\n?|\n)[ \t]*+([\w+/-]++))+=?=?", re.ASCII)
+_WORD = re.compile(r"[A-Za-z][a-z_-]*")
+_PLAIN_TEXT = re.compile(rb"[\0\t-\r -~]+")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 # The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
 _MAGIC = rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd"
@@ -172,18 +176,30 @@ def _utf16_runs(text: str) -> Iterator[Decoded]:
 
 
 def _base64_runs(text: str) -> Iterator[Decoded]:
-    for run in _BASE64.finditer(text):
-        digits = run[0].encode().translate(_URL_SAFE, b"\r\n=")
+    # Neighbouring lines may be one value or several, so they are read both apart and joined.
+    runs = {run.span(): run for pattern in (_BASE64, _WRAPPED_BASE64) for run in pattern.finditer(text)}
+    for run in runs.values():
+        digits = run[0].encode().translate(_URL_SAFE, b" \t\r\n=")
         # The encoded part may follow a prefix in the same alphabet, so every alignment is tried.
-        for skip in range(4):
+        for skip in range(4) if len(digits) >= 16 else ():
             usable = digits[skip : len(digits) - ((len(digits) - skip) % 4 == 1)]
             if _WORTH_READING.search(decoded := binascii.a2b_base64(usable + b"==")):
-                yield ["base64"], _as_text(decoded), _base64_spans(run, skip, len(decoded))
+                encoded, decoded = _without_next_word(run, len(digits) - skip, decoded)
+                yield ["base64"], _as_text(decoded), _base64_spans(encoded, run.start(), skip, len(decoded))
 
 
-def _base64_spans(run: re.Match, skip: int, size: int) -> ToParent:
-    start, end = run.span()
-    breaks = [found.start() - i for i, found in enumerate(re.finditer(r"[\r\n]", run[0]))]
+def _without_next_word(run: re.Match, digits: int, decoded: bytes) -> tuple[str, bytes]:
+    """A run and its content, less a last line that reads as a word and would only add noise to encoded text."""
+    if run.lastindex and _WORD.fullmatch(run.string, run.start(1), run.end()):
+        size = (digits - len(run[1])) * 3 // 4
+        if size >= 12 and _PLAIN_TEXT.fullmatch(decoded, size - 12, size) and not _PLAIN_TEXT.fullmatch(decoded, size):
+            return run[0].removesuffix(run[1]).rstrip(), decoded[:size]
+    return run[0], decoded
+
+
+def _base64_spans(encoded: str, start: int, skip: int, size: int) -> ToParent:
+    end = start + len(encoded)
+    breaks = [found.start() - i for i, found in enumerate(re.finditer(r"\s", encoded))]
 
     def to_parent(first: int, last: int) -> Span:
         low, high = skip + first * 4 // 3, skip - (-last * 4 // 3)

@@ -38,6 +38,10 @@ def b64(data):
     return base64.b64encode(data if isinstance(data, bytes) else data.encode()).decode()
 
 
+def wrapped(digits, width, gap):
+    return gap.join(digits[i : i + width] for i in range(0, len(digits), width))
+
+
 def percent(text):
     return "".join(f"%{byte:02X}" for byte in text.encode())
 
@@ -97,6 +101,24 @@ def test_a_span_inside_base64_covers_only_its_own_digits():
     assert (secret.start, secret.end) == (40, 68)
 
 
+@pytest.mark.parametrize("width", [1, 4, 15, 32, 50, 64])
+@pytest.mark.parametrize("gap", ["\n", "\n    ", " \r\n\t"])
+def test_base64_is_joined_at_any_width_and_indentation(width, gap):
+    digits = b64("." * 30 + ACCESS_KEY + "X" + "." * 30)
+    text = f"data: |{gap}{wrapped(digits, width, gap)}\nother: 1"
+    (secret,) = find_secrets(text)
+    assert text[secret.start : secret.end].replace(gap, "") == digits[40:68]
+    stream = wrapped(b64(zlib.compress(f"{list(range(99))} {SECRET}".encode())).rstrip("="), width, gap)
+    assert find_secrets(f"data: {stream}") == [("assign", 6, 6 + len(stream), ["base64", "zlib"])]
+
+
+@pytest.mark.parametrize("width", [10, 12, 24])
+@pytest.mark.parametrize("following", ["The end", "data: 1", "a"])
+def test_the_word_after_a_block_of_base64_is_no_part_of_its_secret(width, following):
+    block = wrapped(b64(SECRET), width, "\n  ")
+    assert [secret.end for secret in find_secrets(f"{block}\n{following}")] == [len(block)]
+
+
 def test_nesting_has_no_depth_limit():
     found = find_secrets("token%" + "25" * 1500 + "3Dmade.up")
     assert [(secret.kind, len(secret.encodings)) for secret in found] == [("hex", 0), ("assign", 1501)]
