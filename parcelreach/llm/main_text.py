@@ -28,7 +28,6 @@ SAMPLE_PAGE_BYTES = 200_000
 # Training is by parameter averaging: in each round, every task trains a copy on practice pages of its own.
 _ROUNDS, _TASKS, _STEPS_PER_ROUND, _PRACTICE_PAGES = 4, 4, 200, 400
 _PEAK_RATE = 0.015
-_LONGEST_LESSON = 80
 # For a corpus that has no words to lend to the practice pages.
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusmod tempor.".split() * 20
 
@@ -38,7 +37,8 @@ def fit_labeller(
 ) -> BiLstm:
     """Trains on at most ``sample_pages`` pages of at most ``sample_page_bytes``, chosen by a hash of ``page_id``.
 
-    It learns from those whose markup says where their article is, and from the words of all in random layouts.
+    It learns from those whose markup says where their article is, each whole however many blocks it has, and from the
+    words of all in random layouts.
     """
     spark, labeller = pages.sparkSession, BiLstm(FEATURES)
     bounded = F.when(F.length(utf8("html")) <= sample_page_bytes, utf8("html"))
@@ -87,7 +87,7 @@ def _examples(sample: Sequence[str], series: int) -> Iterator[tuple[np.ndarray,
     """The block vectors and labels of the sample's usable pages, and of one ``series`` of practice pages."""
     pages = [leaf_blocks(html) for html in sample]
     words = max([word for page in pages for block in page for word in block.text.split()], _FILLER, key=len)
-    lessons = [(page, labels) for page in pages if len(page) <= _LONGEST_LESSON and (labels := _declared_labels(page))]
+    lessons = [(page, labels) for page in pages if (labels := _declared_labels(page))]
     practice = (practice_page(words, series * _PRACTICE_PAGES + i) for i in range(_PRACTICE_PAGES))
     return ((block_vectors([page]), np.array(labels, np.float32)) for page, labels in chain(lessons, practice))
 

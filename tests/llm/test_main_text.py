@@ -100,6 +100,12 @@ def test_blocks_of_rough_markup(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
+def test_a_long_sampled_page_is_learnt_from_whole():
+    page = "<nav><a>Home</a></nav><article>" + "<p>Some words here.</p>" * 300 + "</article>"
+    vectors, labels = next(main_text._examples([page], 0))
+    assert len(vectors) == 301 and labels.tolist() == [0] + [1] * 300
+
+
 def test_gradients_match_finite_differences():
     random, network = np.random.default_rng(0), BiLstm(4, embedding=5, hidden=3)
     network.weights = {name: values.astype(float) for name, values in network.weights.items()}
