@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.llm import embedding_dedup, main_text, packing, quality, repeats, secrets, simhash, vector_search
 from parcelreach.llm.byte_bpe import ByteBpe
+from parcelreach.llm.licenses import with_licenses
 from parcelreach.llm.word_cache import vocabulary_file
 from parcelreach.workspace import snapshot
 
@@ -113,3 +114,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(repeated_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names a license, the labels of those named or quoted, and its best template coverage."""
+    scanned = with_licenses(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = "array_join(array_sort(array_distinct({})), ',')"
+    return scanned.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.word) AS first_word",
+        "array_max(mentions.word) AS last_word",
+        f"{listed.format('mentions.label')} AS base_labels",
+        f"{listed.format('mentions.label || licenses.label')} AS labels",
+        "license_score AS score",
+    )
