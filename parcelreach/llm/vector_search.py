@@ -26,7 +26,7 @@ _FOUND = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 2048
 _VALUES_AT_ONCE = 1 << 20
-_LARGEST_SCORE = 0.999 * 2**63
+_SAFE_SCORE = 0.999 * 2**63
 # While more than this share of the pairs survives, one matrix product is cheaper than picking them out.
 _DENSE_SHARE = 1 / 32
 
@@ -48,7 +48,8 @@ def top_k(
     Both inputs have a ``vec_id`` and an integer ``vector``. The score is the inner product, or minus the squared
     distance. Ties go to the lower id, and a query never finds its own id. Shorter vectors are padded with zeros.
     Repeated rows count once, and of several vectors under one id the least counts. A row takes no part if its id, its
-    vector or a component is null, and no pair does whose vectors are so long that its score might overflow.
+    vector or a component is null, and no pair does whose exact score is too large for a long. Other columns are
+    ignored, and without queries or candidates there is no row.
 
     Both sides are hashed into blocks of about ``rows_per_block``, and each pair of blocks is searched by itself.
     """
@@ -148,15 +149,23 @@ def _search(
         score, largest = _products(queries, vectors, query, row), query_lengths[query] * lengths[row]
         if metric == "euclidean":
             score, largest = 2 * score - query_squares[query] - squares[row], (query_lengths[query] + lengths[row]) ** 2
-        contends = (ids[row] != query_ids[query]) & (score >= bar[query]) & (largest < _LARGEST_SCORE)
+        contends = (ids[row] != query_ids[query]) & (score >= bar[query])
+        # Sums of longs wrap around, so a score is right wherever the true one fits, whatever its terms.
+        for pair in np.flatnonzero(contends & (largest >= _SAFE_SCORE)):
+            contends[pair] = int(score[pair]) == _unbounded_score(queries[query[pair]], vectors[row[pair]], metric)
         best = np.hstack([best, np.stack([query, ids[row], score])[:, contends]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         bar[best[0, place == k - 1]] = best[2, place == k - 1]
         best, start = best[:, place < k], chunk.stop
     return np.stack([query_ids[best[0]], best[1], best[2]])
 
 
+def _unbounded_score(query: np.ndarray, vector: np.ndarray, metric: Metric) -> int:
+    pairs = zip(query.tolist(), vector.tolist())
+    return sum(a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in pairs)
+
+
 def _products(left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The inner products of the given pairs of rows."""
     parts = 1 + len(first) * left.shape[1] // _VALUES_AT_ONCE

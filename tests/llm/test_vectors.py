@@ -55,6 +55,15 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     assert unordered(found) == [(0, 1, 39, large**2 + 39), (0, 2, 38, large**2 + 38)]
 
 
+@pytest.mark.parametrize(
+    ("metric", "other", "score"),
+    [("inner_product", [5, 4 * 10**9], 2 * 10**10), ("euclidean", [4 * 10**9 + 3, 4], -25)],
+)
+def test_very_long_vectors_are_found_where_their_score_fits(spark, metric, other, score):
+    table = small_table(spark, [(0, [4 * 10**9, 0]), (1, other), (2, [1, 1]), (3, [-(2**40), 0])], VECTORS)
+    assert unordered(vector_search.top_k(table.where("vec_id = 0"), table, 1, metric).collect()) == [(0, 1, 1, score)]
+
+
 def test_bounds_tighten_with_resolution_and_prune():
     vectors = np.random.default_rng(1).integers(-9, 10, (200, 50)).cumsum(axis=1)
     levels = vector_search.segment_statistics(vectors)
@@ -86,6 +95,17 @@ def test_links_equal_those_of_comparing_all_pairs(spark):
     assert len(links) > 1000 and unordered(found.collect()) == unordered(expected)
 
 
+def test_embedding_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
+    random = np.random.default_rng(5)
+    vectors = (random.normal(size=(30, 1, 64)) + 0.2 * random.normal(size=(30, 4, 64))).reshape(-1, 64).astype("f4")
+    labels, units = random.integers(2, size=120), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = [(i, j) for i, j in combinations(range(120), 2) if labels[i] == labels[j] and units[i] @ units[j] >= 0.93]
+    degrees = np.bincount(np.ravel(links), minlength=120).tolist()
+    expected = [(i, degrees[i], low, i == low) for i, low in enumerate(components(120, links))]
+    folder = write_table(tmp_path, "embeddings", vec_id=range(120), embedding=list(vectors), label=labels)
+    assert len(links) > 50 and unordered(queries.embedding_groups(spark, folder).collect()) == unordered(expected)
+
+
 @pytest.mark.parametrize(("min_cosine", "most_copies"), [(0.93, 3), (1.0, 13)])
 def test_a_crowded_bucket_is_cut_into_bounded_tiles_and_a_clique_is_not_paired(spark, min_cosine, most_copies):
     crowd = 1 + np.random.default_rng(3).normal(size=(600, 8)) * np.repeat([0.001, 0.5], [570, 30])[:, None]
