@@ -7,21 +7,26 @@ import binascii
 import bz2
 import hashlib
 import html
-import io
 import lzma
 import re
 import unicodedata
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+from types import SimpleNamespace
+from typing import NamedTuple
 
 import zstandard
 
 Span = tuple[int, int]
 ToParent = Callable[[int, int], Span]
-# The encodings taken off, from the outermost in, the text that is left, and the way back.
-Decoded = tuple[list[str], str | None, ToParent]
+# Gives some bytes block by block, anew with every call.
+Blocks = Callable[[], Iterable[bytes]]
+
+WINDOW_BYTES = 4 << 20
 
 _ESCAPE = re.compile(
     r"%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}"
@@ -41,6 +46,7 @@ _UTF16 = re.compile(r"[\t-\r -~](?:\x00[\t-\r -~]){11,}")
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++=?=?", re.ASCII)
 # Digits that go on over line ends, whatever the width and the indentation of the lines.
 _WRAPPED_BASE64 = re.compile(r"(?<![\w+/-])[\w+/-]++(?:[ \t]*+(?:\r\n?|\n)[ \t]*+([\w+/-]++))+=?=?", re.ASCII)
+_BASE64_LINES = re.compile(rb"[\w+/ \t\r\n-]*")
 _WORD = re.compile(r"[A-Za-z][a-z_-]*")
 _PLAIN_TEXT = re.compile(rb"[\0\t-\r -~]+")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
@@ -48,7 +54,18 @@ _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 _MAGIC = rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd"
 _COMPRESSED = re.compile(_MAGIC)
 _WORTH_READING = re.compile(rb"(?:[\x20-\x7e]\x00?+){12}|(?:[\x20-\x7e]*[\xe2\xef][\x80-\xbf]{2}){2}|" + _MAGIC)
+_FORMATS = {0x1F: "gzip", 0x78: "zlib", 0x42: "bzip2", 0xFD: "xz", 0x28: "zstd"}
 _INPUT_STEP = 256
+_OUTPUT_STEP = 1 << 16
+
+
+class Decoded(NamedTuple):
+    """The encodings taken off, from the outermost in, the text that is left, the way back, and any ``Layer.rest``."""
+
+    encodings: list[str]
+    text: str
+    to_parent: ToParent
+    rest: Blocks | None = None
 
 
 @dataclass(frozen=True)
@@ -62,11 +79,12 @@ class Origin:
 
 @dataclass(frozen=True)
 class Layer:
-    """Decoded text. It is None for a compressed stream too large to open."""
+    """Decoded text. Where the end of a window cut it short, ``rest`` gives all that follows."""
 
-    text: str | None
+    text: str
     origin: Origin | None = None
     depth: int = 0
+    rest: Blocks | None = None
 
     def locate(self, start: int, end: int) -> tuple[int, int, list[str]]:
         """The span of the document that encodes a span of this layer, and the encodings from the outermost in."""
@@ -78,30 +96,32 @@ class Layer:
         return start, end, encodings[::-1]
 
 
-def layers(text: str, max_inflated_bytes: int) -> Iterator[Layer]:
+def layers(text: str, window_bytes: int = WINDOW_BYTES) -> Iterator[Layer]:
     """The text itself and then whatever can be decoded from it, to any depth, until nothing new appears.
 
-    A layer with the same content and source as an earlier one is skipped, which ends any cycle. Compressed streams
-    are opened until together they have given ``max_inflated_bytes``; those beyond are yielded without text. Escapes
-    below the 32nd layer are taken off all at once, and give one layer.
+    A layer with the same content and source as an earlier one is skipped, which ends any cycle. A compressed stream of
+    any size is read in windows of ``window_bytes`` that overlap by half. A stream within it, plain or in base64, is
+    followed past the window's end. Escapes below the 32nd layer are taken off all at once, and give one layer.
     """
-    worklist, seen, allowance = [Layer(text)], set(), max_inflated_bytes
+    yield (document := Layer(text))
+    worklist, seen = [_children(document, window_bytes)], set()
     while worklist:
-        yield (layer := worklist.pop())
-        if layer.text is None:
+        if (layer := next(worklist[-1], None)) is None:
+            worklist.pop()
             continue
-        unescape = _unescape if layer.depth < _SINGLE_STEPS else _unescape_fully
-        children = [unescape(layer.text, *line) for line in _escaped_lines(layer.text)]
-        children += *_utf16_runs(layer.text), *_base64_runs(layer.text)
-        if layer.origin:
-            inflated, allowance = _inflated_streams(layer.text, allowance)
-            children += inflated
-        for encodings, decoded, to_parent in children:
-            child = Layer(decoded, Origin(encodings, to_parent, layer.origin), layer.depth + 1)
-            content = hashlib.blake2b((decoded or "").encode(errors="surrogatepass"), digest_size=16).digest()
-            if (identity := (content, *child.locate(0, len(decoded or ""))[:2])) not in seen:
-                seen.add(identity)
-                worklist.append(child)
+        content = hashlib.blake2b(layer.text.encode(errors="surrogatepass"), digest_size=16).digest()
+        if (identity := (content, *layer.locate(0, len(layer.text))[:2])) not in seen:
+            seen.add(identity)
+            yield layer
+            worklist.append(_children(layer, window_bytes))
+
+
+def _children(layer: Layer, window_bytes: int) -> Iterator[Layer]:
+    unescape = _unescape if layer.depth < _SINGLE_STEPS else _unescape_fully
+    inflated = _inflated_windows(layer, window_bytes) if layer.origin else ()
+    unescaped = (unescape(layer.text, *line) for line in _escaped_lines(layer.text))
+    for child in chain(inflated, _base64_runs(layer), _utf16_runs(layer.text), unescaped):
+        yield Layer(child.text, Origin(child.encodings, child.to_parent, layer.origin), layer.depth + 1, child.rest)
 
 
 def _escaped_lines(text: str) -> Iterator[Span]:
@@ -126,7 +146,7 @@ def _unescape(text: str, start: int, end: int) -> Decoded:
         after = min(bisect_left(decoded_at, last), bisect_right(decoded_at, last) - 1)
         return source_at[before] + first - decoded_at[before], source_at[after] + last - decoded_at[after]
 
-    return ["+".join(sorted(encodings))], "".join(parts) + text[source_at[-1] : end], to_parent
+    return Decoded(["+".join(sorted(encodings))], "".join(parts) + text[source_at[-1] : end], to_parent)
 
 
 def _unescape_fully(text: str, start: int, end: int) -> Decoded:
@@ -147,7 +167,7 @@ def _unescape_fully(text: str, start: int, end: int) -> Decoded:
                 waiting += ((letter, source, depth + 1) for letter in reversed(_character(escape[0])))
     sources.append(end)
     encodings = ["+".join(sorted(step)) for step in steps]
-    return encodings, "".join(letters), lambda first, last: (sources[first], sources[last])
+    return Decoded(encodings, "".join(letters), lambda first, last: (sources[first], sources[last]))
 
 
 def _encoding(escape: str) -> str:
@@ -172,12 +192,13 @@ def _character(escape: str) -> str:
 
 def _utf16_runs(text: str) -> Iterator[Decoded]:
     for run in _UTF16.finditer(text) if "\0" in text else ():
-        yield ["utf16"], run[0][::2], lambda first, last, start=run.start(): (start + 2 * first, start + 2 * last - 1)
+        yield Decoded(["utf16"], run[0][::2], lambda first, last, at=run.start(): (at + 2 * first, at + 2 * last - 1))
 
 
-def _base64_runs(text: str) -> Iterator[Decoded]:
+def _base64_runs(layer: Layer) -> Iterator[Decoded]:
     # Neighbouring lines may be one value or several, so they are read both apart and joined.
-    runs = {run.span(): run for pattern in (_BASE64, _WRAPPED_BASE64) for run in pattern.finditer(text)}
+    runs = {run.span(): run for pattern in (_BASE64, _WRAPPED_BASE64) for run in pattern.finditer(layer.text)}
+    cut_at = len(layer.text.rstrip()) if layer.rest else None
     for run in runs.values():
         digits = run[0].encode().translate(_URL_SAFE, b" \t\r\n=")
         # The encoded part may follow a prefix in the same alphabet, so every alignment is tried.
@@ -185,7 +206,23 @@ def _base64_runs(text: str) -> Iterator[Decoded]:
             usable = digits[skip : len(digits) - ((len(digits) - skip) % 4 == 1)]
             if _WORTH_READING.search(decoded := binascii.a2b_base64(usable + b"==")):
                 encoded, decoded = _without_next_word(run, len(digits) - skip, decoded)
-                yield ["base64"], _as_text(decoded), _base64_spans(encoded, run.start(), skip, len(decoded))
+                whole = partial(_base64_blocks, digits[skip:], layer.rest)
+                rest = partial(_after, whole, len(decoded)) if run.end() == cut_at else None
+                spans = _base64_spans(encoded, run.start(), skip, len(decoded))
+                yield Decoded(["base64"], _as_text(decoded), spans, rest)
+
+
+def _base64_blocks(head: bytes, rest: Blocks) -> Iterator[bytes]:
+    digits = b""
+    for block in chain([head], rest()):
+        run = _BASE64_LINES.match(block)
+        digits += run[0].translate(_URL_SAFE, b" \t\r\n")
+        yield binascii.a2b_base64(digits[: (whole := len(digits) // 4 * 4)])
+        digits = digits[whole:]
+        if run.end() < len(block):
+            break
+    if len(digits) > 1:
+        yield binascii.a2b_base64(digits + b"==")
 
 
 def _without_next_word(run: re.Match, digits: int, decoded: bytes) -> tuple[str, bytes]:
@@ -209,40 +246,66 @@ def _base64_spans(encoded: str, start: int, skip: int, size: int) -> ToParent:
     return to_parent
 
 
-def _inflated_streams(text: str, allowance: int) -> tuple[list[Decoded], int]:
-    data = re.sub(r"[^\x00-\x7f\udc80-\udcff]", "?", text).encode("ascii", "surrogateescape")
-    children = []
+def _inflated_windows(layer: Layer, size: int) -> Iterator[Decoded]:
+    data = re.sub(r"[^\x00-\x7f\udc80-\udcff]", "?", layer.text).encode("ascii", "surrogateescape")
     for magic in _COMPRESSED.finditer(data):
-        start = magic.start()
-        encoding, inflated, size = _inflate(memoryview(data)[start:], allowance + 1)
-        if inflated:
-            opened = _as_text(inflated) if len(inflated) <= allowance else None
-            children.append(([encoding], opened, lambda first, last, span=(start, start + size): span))
-            allowance = max(0, allowance - len(inflated))
-    return children, allowance
-
-
-def _inflate(stream: memoryview, limit: int) -> tuple[str, bytes, int]:
-    """A stream's format, up to ``limit`` bytes of its content as far as that is sound, and at most how long it is."""
-    encoding = {0x1F: "gzip", 0x78: "zlib", 0x42: "bzip2", 0xFD: "xz", 0x28: "zstd"}[stream[0]]
-    content, size = io.BytesIO(), len(stream)
-    try:
-        if encoding == "zstd":
-            reader = zstandard.ZstdDecompressor().stream_reader(stream)
-            while content.tell() < limit and (chunk := reader.read1(min(1 << 16, limit - content.tell()))):
-                content.write(chunk)
-        else:
-            others = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}
-            inflater = others[encoding]() if encoding in others else zlib.decompressobj(zlib.MAX_WBITS | 32)
-            for at in range(0, len(stream), _INPUT_STEP):
-                content.write(inflater.decompress(stream[at : at + _INPUT_STEP], limit - content.tell()))
-                if inflater.eof:
-                    size = min(at + _INPUT_STEP, size) - len(inflater.unused_data)
-                if inflater.eof or content.tell() >= limit:
-                    break
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        pass
-    return encoding, content.getvalue(), size
+        stream = _Stream(memoryview(data)[magic.start() :], layer.rest)
+        # Every finding spans the whole stream, so that is first read to its end.
+        if total := sum(map(len, stream.content())):
+            span = magic.start(), magic.start() + stream.size
+            for end, window in _windows(stream.content(), size):
+                rest = partial(_after, stream.content, end) if end < total else None
+                yield Decoded([stream.encoding], _as_text(window), lambda first, last, span=span: span, rest)
+
+
+class _Stream:
+    """A compressed stream that begins with ``head``. Once it has been read, ``size`` is at most how much of that."""
+
+    def __init__(self, head: memoryview, rest: Blocks | None):
+        self.head, self._rest, self.encoding, self.size = head, rest, _FORMATS[head[0]], len(head)
+
+    def content(self) -> Iterator[bytes]:
+        """What it inflates to, as far as it is sound."""
+        blocks = chain([self.head], self._rest() if self._rest else ())
+        steps = (bytes(block[at : at + _INPUT_STEP]) for block in blocks for at in range(0, len(block), _INPUT_STEP))
+        try:
+            if self.encoding == "zstd":
+                reader = zstandard.ZstdDecompressor().stream_reader(SimpleNamespace(read=lambda _: next(steps, b"")))
+                yield from iter(partial(reader.read1, _OUTPUT_STEP), b"")
+            else:
+                yield from self._inflate(steps)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            return
+
+    def _inflate(self, steps: Iterator[bytes]) -> Iterator[bytes]:
+        others, taken = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}, 0
+        inflater = others[self.encoding]() if self.encoding in others else zlib.decompressobj(zlib.MAX_WBITS | 32)
+        for step in steps:
+            taken += len(step)
+            while not inflater.eof and (block := inflater.decompress(step, _OUTPUT_STEP)):
+                yield block
+                step = getattr(inflater, "unconsumed_tail", b"")
+            if inflater.eof:
+                self.size = min(self.size, taken - len(inflater.unused_data))
+                return
+
+
+def _windows(blocks: Iterable[bytes], size: int) -> Iterator[tuple[int, bytes]]:
+    """The end and the bytes of each window, which begins in the middle of the one before."""
+    held, start, stride = bytearray(), 0, max(size // 2, 1)
+    for block in blocks:
+        held += block
+        while len(held) > size:
+            yield start + size, bytes(held[:size])
+            del held[:stride]
+            start += stride
+    yield start + len(held), bytes(held)
+
+
+def _after(blocks: Blocks, skipped: int) -> Iterator[bytes]:
+    for block in blocks():
+        yield block[skipped:]
+        skipped = max(skipped - len(block), 0)
 
 
 def _as_text(data: bytes) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.llm.batches import with_fields
-from parcelreach.llm.decoding import layers
+from parcelreach.llm.decoding import WINDOW_BYTES, layers
 from parcelreach.llm.frames import spare_name, utf8
 
 # Per kind of secret, a pattern whose group is the secret, and the fewest characters that it must have.
@@ -18,13 +18,10 @@ RULES = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-# The kind given to a compressed stream that is too large to open, and so can't be cleared.
-UNOPENED = "unopened"
-MAX_INFLATED_BYTES = 16 << 20
 PLACEHOLDER = "[REDACTED]"
 
 _PATTERNS = {kind: (re.compile(pattern, re.ASCII), shortest) for kind, (pattern, shortest) in RULES.items()}
-_KINDS = (*RULES, UNOPENED)
+_KINDS = tuple(RULES)
 
 
 class Secret(NamedTuple):
@@ -34,30 +31,28 @@ class Secret(NamedTuple):
     encodings: list[str]
 
 
-def with_secrets(docs: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def with_secrets(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """Adds ``secrets``, the findings in ``text`` ordered by start and then by kind.
 
     A finding has a ``kind``, the ``start`` and exclusive ``end`` of the code points that hold or encode it, and the
     ``encodings`` that hid it, which are none for plain text. Of an assignment, only the value is the secret. Null and
-    empty texts have no finding, and each row is scanned by itself. If a document's compressed streams hold more than
-    ``max_inflated_bytes``, those beyond are reported whole as ``unopened``, so that nothing can hide in them.
+    empty texts have no finding, each row is scanned by itself, and an empty table stays empty. A given column
+    ``secrets`` is replaced. Compressed streams are read to their ends, ``window_bytes`` at a time.
     """
 
     def kernel(texts: pa.Array) -> list:
-        return [[find_secrets(text.decode(errors="replace"), max_inflated_bytes) for text in texts.to_pylist()]]
+        return [[find_secrets(text.decode(errors="replace"), window_bytes) for text in texts.to_pylist()]]
 
     fields = "secrets array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
     return with_fields(docs, kernel, fields, utf8("text"))
 
 
-def redact_secrets(
-    docs: DataFrame, placeholder: str = PLACEHOLDER, max_inflated_bytes: int = MAX_INFLATED_BYTES
-) -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """``docs`` with every finding in ``text`` replaced, overlapping ones together. Other texts and nulls stay."""
 
     def redact(data: bytes) -> str | None:
         text, parts, covered = data.decode(errors="replace"), [], 0
-        for secret in find_secrets(text, max_inflated_bytes):
+        for secret in find_secrets(text, window_bytes):
             if secret.start > covered or not parts:
                 parts += text[covered : secret.start], placeholder
             covered = max(covered, secret.end)
@@ -68,14 +63,15 @@ def redact_secrets(
     return redacted.withColumn("text", F.coalesce(clean, "text")).drop(clean)
 
 
-def find_secrets(text: str, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> list[Secret]:
+def find_secrets(text: str, window_bytes: int = WINDOW_BYTES) -> list[Secret]:
     """The findings in every layer of one text, less the decoded ones that lie within another of their kind."""
-    found = []
-    for layer in layers(text, max_inflated_bytes):
-        for kind, *span in [(UNOPENED, 0, 0)] if layer.text is None else _matches(layer.text):
-            found.append(Secret(kind, *layer.locate(*span)))
+    found = {}
+    for layer in layers(text, window_bytes):
+        for kind, *span in _matches(layer.text):
+            secret = Secret(kind, *layer.locate(*span))
+            found.setdefault(secret[:3], secret)
     distinct, covered = [], dict.fromkeys(_KINDS, 0)
-    for secret in sorted(found, key=lambda secret: (secret.start, _KINDS.index(secret.kind), -secret.end)):
+    for secret in sorted(found.values(), key=lambda secret: (secret.start, _KINDS.index(secret.kind), -secret.end)):
         if secret.end > covered[secret.kind] or not secret.encodings:
             distinct.append(secret)
             covered[secret.kind] = max(covered[secret.kind], secret.end)

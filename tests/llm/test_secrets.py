@@ -6,7 +6,9 @@ import gzip
 import hashlib
 import lzma
 import re
+import tracemalloc
 import zlib
+from random import Random
 from unittest import mock
 from urllib.parse import quote, quote_plus
 
@@ -126,7 +128,7 @@ def test_nesting_has_no_depth_limit():
 
 def test_the_work_on_deep_nesting_grows_only_with_the_length():
     text = "token%" + "25" * 20_000 + "3Dmade.up"
-    assert sum(len(layer.text) for layer in decoding.layers(text, 0)) < 40 * len(text)
+    assert sum(len(layer.text) for layer in decoding.layers(text)) < 40 * len(text)
     assert [text[secret.start : secret.end] for secret in find_secrets(text) if secret.encodings] == ["made.up"]
 
 
@@ -151,13 +153,34 @@ def test_a_span_in_utf16_covers_only_its_own_characters():
 
 
 def test_a_stream_that_inflates_to_itself_ends(monkeypatch):
-    monkeypatch.setattr(decoding, "_inflate", lambda stream, limit: ("gzip", bytes(stream), len(stream)))
-    assert len(list(decoding.layers(b64(gzip.compress(b"loop")), 1 << 60))) <= 3
-
-
-def test_a_stream_too_large_to_open_is_reported_whole():
-    bomb = b64(gzip.compress(bytes(1 << 20)))
-    assert [secret[:3] for secret in find_secrets(bomb, max_inflated_bytes=1000)] == [("unopened", 0, len(bomb))]
+    monkeypatch.setattr(decoding._Stream, "content", lambda stream: [bytes(stream.head)])
+    assert len(list(decoding.layers(b64(gzip.compress(b"loop"))))) <= 3
+
+
+def test_secrets_in_and_beside_a_huge_stream_are_found_in_bounded_memory():
+    contents = b"." * (17 << 20) + ACCESS_KEY.encode(), SECRET.encode(), b"nothing to see in here"
+    huge, small, harmless = (b64(gzip.compress(content)) for content in contents)
+    text = f"{small} {huge} {harmless} {small}"
+    tracemalloc.start()
+    found = find_secrets(text, window_bytes=1 << 16)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    spans = [(secret.kind, text[secret.start : secret.end]) for secret in found]
+    assert spans == [("assign", small), ("access", huge), ("assign", small)] and peak < 2 << 20
+
+
+def test_a_secret_is_found_wherever_a_window_ends():
+    for place in range(200):
+        text = b64(gzip.compress(f"{'.' * place}{ACCESS_KEY}{'.' * 90}".encode()))
+        assert [secret.kind for secret in find_secrets(text, window_bytes=64)] == ["access"]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+@pytest.mark.parametrize("wrap", [bytes, base64.b64encode, base64.encodebytes])
+def test_an_inner_stream_is_followed_through_many_windows(compress, wrap):
+    inner = compress(Random(3).randbytes(5000) + f" {SECRET} ".encode())
+    text = b64(compress(b"... " * 99 + wrap(inner)))
+    assert [secret[:3] for secret in find_secrets(text, window_bytes=501)] == [("assign", 0, len(text))]
 
 
 def test_counts_and_digests(spark, tmp_path, odd_documents):
