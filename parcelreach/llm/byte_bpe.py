@@ -5,7 +5,9 @@ file in the format of ``tiktoken``, and the ids are those that library gives for
 """
 
 import base64
-import heapq
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate, batched
 from pathlib import Path
 
 import duckdb
@@ -23,7 +25,7 @@ from parcelreach.llm.word_cache import WordCache, join_lists
 
 # Splits text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The query's work is the square of a word's length. Longer words follow the same rule with a heap.
+# The query's work is the square of a word's length. Longer words are queried in overlapping windows.
 LONGEST_QUERIED_WORD = 256
 
 # A row is a token at a position of a word, with the token after it. Each step finds every word's leftmost pair of
@@ -63,10 +65,14 @@ _TEXT_BYTES = 2 << 20
 # The recursive query keeps the rows of all its steps, some hundred times the bytes of its words.
 _QUERY_BYTES = 1 << 18
 _TOKENS_AT_ONCE = 1 << 16
+_WINDOW_BYTES, _WINDOW_STRIDE, _WINDOWS_AT_ONCE = 80, 56, 512
 
 
 class ByteBpe:
-    """A vocabulary, read where the job is submitted and broadcast. Its size doesn't depend on the data."""
+    """A vocabulary, read where the job is submitted and broadcast. Its size doesn't depend on the data.
+
+    Each row is coded by itself, and an empty table stays empty. Added columns replace given ones of their names.
+    """
 
     def __init__(self, spark: SparkSession, rank_file: str):
         lines = filter(None, map(bytes.split, Path(rank_file).read_bytes().splitlines()))
@@ -101,7 +107,8 @@ class Codec:
     """The vocabulary inside one worker, with a private in-memory database."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks, self._cache, self._database = ranks, WordCache(), _vocabulary_database(ranks)
+        self._cache, self._database = WordCache(), _vocabulary_database(ranks)
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -130,38 +137,58 @@ class Codec:
         return join_lists(ids.take(words.indices), split.offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        long = pc.binary_length(words).to_numpy() > LONGEST_QUERIED_WORD
-        data, offsets = flat_bytes(words.filter(~long))
+        is_long = pc.binary_length(words).to_numpy() > LONGEST_QUERIED_WORD
+        long = words.filter(is_long).to_pylist()
+        windows = self._each_contracted(word[start:stop] for word in long for start, stop in _windows(word))
+        spliced = pa.array([self._splice(word, windows) for word in long], _IDS)
+        in_order = np.argsort(np.argsort(is_long, stable=True))
+        return pa.concat_arrays([self._contract(words.filter(~is_long)), spliced]).take(in_order)
+
+    def _contract(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(words)
         word, token = owners_of(offsets).astype(np.int32), self._byte_tokens[data]
         follower = np.roll(token, -1)
         follower[offsets[1:] - 1] = -1
         position = (np.arange(len(data)) - offsets[word]).astype(np.int32)
         symbols = {"word": word, "position": position, "token": token, "follower": follower}
-        (queried,) = self._query(CONTRACT_WORDS, "symbols", symbols)
-        heaped = pa.array(list(map(self._contract_with_heap, words.filter(long).to_pylist())), _IDS)
-        return pa.concat_arrays([queried.cast(_IDS), heaped]).take(np.argsort(np.argsort(long, stable=True)))
-
-    def _contract_with_heap(self, word: bytes) -> list[int]:
-        ranks, size = self._ranks, len(word)
-        # Tokens are known by their first byte. Each has the place where it ends, and the token before it.
-        ends, earlier = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(ranks[pair], i, i + 2) for i in range(size - 1) if (pair := word[i : i + 2]) in ranks]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, end = heapq.heappop(pairs)
-            if not 0 < (middle := ends[start]) < size or ends[middle] != end:
-                continue
-            ends[start], ends[middle], earlier[end] = end, 0, start
-            for first, last in ((earlier[start], end), (start, ends[end] if end < size else 0)):
-                if 0 <= first < last and (rank := ranks.get(word[first:last])) is not None:
-                    heapq.heappush(pairs, (rank, first, last))
-        return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+        return self._query(CONTRACT_WORDS, "symbols", symbols)[0].cast(_IDS)
+
+    def _each_contracted(self, words: Iterator[bytes]) -> Iterator[list[int]]:
+        for some in batched(words, _WINDOWS_AT_ONCE):
+            distinct = pa.array(some).dictionary_encode()
+            yield from self._contract(distinct.dictionary).take(distinct.indices).to_pylist()
+
+    def _splice(self, word: bytes, windows: Iterator[list[int]]) -> list[int]:
+        """A long word's ids, from those of its windows.
+
+        Ids are a word's own if every two neighbours, encoded by themselves, stay as they are. So two encodings can be
+        joined at any token that they have at the same place. A window without one is queried from further back.
+        """
+        placed, widened = [], {}
+        for (start, stop), ids in zip(_windows(word), windows):
+            while True:
+                offered = list(zip(accumulate(map(self._sizes.get, ids), initial=start), ids))
+                shared = set(offered).intersection(placed[bisect_left(placed, (start,)) :])
+                if shared or not start:
+                    break
+                start = placed[max(bisect_right(placed, (start,)) - 1, 0)][0]
+                if (wider := word[start:stop]) not in widened:
+                    (widened[wider],) = self._each_contracted(iter([wider]))
+                ids = widened[wider]
+            joint = min(shared) if start else (0,)
+            placed[bisect_left(placed, joint) :] = offered[bisect_left(offered, joint) :]
+        return [token for _, token in placed]
 
     def _query(self, sql: str, name: str, columns: dict) -> list[pa.Array]:
         result = self._database.register(name, pa.table(columns)).sql(sql).to_arrow_table()
         return [column.combine_chunks() for column in result.columns]
 
 
+def _windows(word: bytes) -> Iterator[tuple[int, int]]:
+    starts = range(0, len(word) - _WINDOW_BYTES + _WINDOW_STRIDE, _WINDOW_STRIDE)
+    return ((start, start + _WINDOW_BYTES) for start in starts)
+
+
 def _vocabulary_database(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
     """The tables ``vocabulary`` and ``merges``, which has every way of cutting a token into two."""
     merges = [

@@ -28,6 +28,7 @@ def test_awkward_texts_and_long_words_get_the_ids_of_tiktoken(name):
     texts = ["".join(random.choices(AWKWARD, k=random.randint(0, 30))) for _ in range(2000)]
     for size in (7, LONGEST_QUERIED_WORD, LONGEST_QUERIED_WORD + 1, 20_001):
         texts += ["a" * size, " " * size, "=" * size, "".join(random.choices("etaoinsh", k=size))]
+    texts += ["".join(random.choice("-=*_.") * random.randint(1, 150) for _ in range(9)), "x" + "中😀ab" * 200]
     codec, data = Codec(ranks), pa.array([text.encode() for text in texts])
     ids = codec.encode(data)
     assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
