@@ -9,16 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.evaluation import columns_once
-from parcelreach.operators.skew import join_summary, slice_counts
+from parcelreach.operators.skew import join_summary
 from parcelreach.workspace import snapshot
 
-TURNS_PER_PART = 1024
-
-# A part is crowded if its two versions have more than this many rows for each of its turn numbers.
-_ROWS_PER_TURN = 8
-# Higher turn numbers share their parts, whose numbers could otherwise overflow.
-_LAST_SALTED_TURN = 2**31
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -35,7 +28,7 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Renders the turns that two versions of a conversation share as one ``prompt``, and the rest of each after it.
 
@@ -44,29 +37,28 @@ def format_preferences(
     A mask lists the spans that carry loss, in code points with exclusive ends: the text and closing marker of each turn
     of the trained role. Prompt and completion together are that version's whole rendering.
 
-    A conversation is one row, of ``part`` 0, unless it has more than ``turns_per_part`` turns. It then goes on in
-    further rows, whose texts continue those of the earlier ones, so that no row or task grows without bound. One that
-    crowds that many rows several times over onto few turn numbers gets parts for each number, filled by a hash.
+    A pair is one row, of ``part`` 0. With ``turns_per_part`` it goes on in a further row after every so many turns,
+    whose texts continue those before, so that no row or task grows with the length of a conversation.
 
     Equal versions have empty completions, and a missing version leaves the prompt empty. A null text is empty, a null
     role is ``unknown``, and a null turn comes first. Repeated rows count once, and different rows with one turn number
-    are ordered by part, role and text. Rows without a ``conv_id`` belong to no pair and are left out.
+    are ordered by role and text. Rows without a ``conv_id`` belong to no pair and are left out. Other columns are
+    ignored, and empty tables give no row.
     """
-    turns = _with_part(_turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False)), turns_per_part)
-    parts = turns.groupBy("conv_id", "part", "is_long").agg(
+    turns = _turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False))
+    turns = _with_part(turns, turns_per_part) if turns_per_part else turns.selectExpr("*", "0L AS part")
+    parts = turns.groupBy("conv_id", "part").agg(
         F.expr("sort_array(collect_set(message) FILTER (WHERE is_chosen)) AS chosen"),
         F.expr("sort_array(collect_set(message) FILTER (WHERE NOT is_chosen)) AS rejected"),
     )
     agreement = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
     shared = F.expr(f"int(array_position({agreement} || array(false), false) - 1)")
     parts = parts.select("*", columns_once(shared=shared))
-
-    # Turns that agree again after an earlier part has diverged are no part of the prompt.
-    long = parts.where("is_long")
-    divergence = long.where("shared < greatest(size(chosen), size(rejected))").groupBy("conv_id")
-    long = join_summary(long, divergence.agg(F.min("part").alias("diverged")), "conv_id", "left")
-    long = long.withColumn("shared", F.expr("if(part > diverged, 0, shared)")).drop("diverged")
-    parts = parts.where("NOT is_long").unionByName(long)
+    if turns_per_part:
+        # Turns that agree again after an earlier part has diverged are no part of the prompt.
+        divergence = parts.where("shared < greatest(size(chosen), size(rejected))").groupBy("conv_id")
+        parts = join_summary(parts, divergence.agg(F.min("part").alias("diverged")), "conv_id", "left")
+        parts = parts.withColumn("shared", F.expr("if(part > diverged, 0, shared)"))
 
     rest = {side: F.expr(f"slice({side}, shared + 1, size({side}))") for side in ("chosen", "rejected")}
     return parts.select(
@@ -88,14 +80,14 @@ def _turns(rows: DataFrame, is_chosen: bool) -> DataFrame:
 
 
 def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Adds the ``part``, which rises with the turn number, and ``is_long`` for conversations that go beyond part 0."""
-    turns = turns.withColumn("part", F.expr(f"greatest(message.turn, 0) div {turns_per_part}"))
-    sizes = slice_counts(turns, ["conv_id", "part"], _ROWS_PER_TURN * turns_per_part)
-    long = snapshot(sizes.where("part > 0 OR slices > 1").groupBy("conv_id").agg(F.max("slices").alias("slices")))
-    place = f"least(greatest(message.turn, -1), {_LAST_SALTED_TURN}) + 1L"
-    salted = f"({place}) * slices + pmod(xxhash64(message.role, message.text), slices)"
-    added = {"part": F.expr(f"if(slices > 1, {salted}, part)"), "is_long": F.col("slices").isNotNull()}
-    return turns.join(long, "conv_id", "left").withColumns(added)
+    """Adds the ``part`` of each distinct turn. Turns are numbered block by block, so many tasks share a version."""
+    version = ["conv_id", "is_chosen"]
+    places = "spark_partition_id() AS block", "monotonically_increasing_id() AS position"
+    ordered = snapshot(turns.distinct().orderBy(*version, "message").selectExpr("*", *places))
+    blocks = ordered.groupBy(*version, "block").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    blocks = blocks.selectExpr("*", "sum(size) OVER (PARTITION BY conv_id, is_chosen ORDER BY block) - size AS before")
+    part = f"(before + position - first) div {turns_per_part} AS part"
+    return ordered.join(blocks, [*version, "block"]).selectExpr(*turns.columns, part)
 
 
 def _render(messages: Column, template: ChatTemplate) -> Column:

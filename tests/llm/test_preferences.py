@@ -67,3 +67,12 @@ def test_an_id_that_reuses_its_turn_numbers_is_spread_over_bounded_rows(spark):
     assert sorted(map(int, prompt)) == list(range(0, 3000, 3)) and sum(row.prompt_turns for row in rows) == 1000
     assert [int(text) % 3 for text in good] == [1] * 1000 + [2] * 1000 and len(set(good)) == 2000
     assert sorted(bad[:1000]) == sorted(f"x{text}" for text in good[:1000]) and bad[1000:] == good[1000:]
+
+
+def test_a_long_pair_is_one_row_that_equals_its_parts(spark):
+    chosen = spark.range(9000).selectExpr("0L AS conv_id", "id % 1100 AS turn", "'user' AS role", "string(id) AS text")
+    rejected = chosen.where("text != '5450'")
+    (pair,) = format_preferences(chosen, rejected).collect()
+    parts = format_preferences(chosen, rejected, turns_per_part=500).orderBy("part").collect()
+    assert pair.chosen.startswith(render([("user", "5450")])) and len(parts) == 18
+    assert all(pair[name] == "".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected"))
