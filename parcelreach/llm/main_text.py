@@ -93,15 +93,17 @@ def _examples(sample: Sequence[str], series: int) -> Iterator[tuple[np.ndarray,
 
 
 def _declared_labels(page: list[Block]) -> list[float] | None:
-    """Labels read off a page with one plain ``article`` element. Blocks deeper in it than its paragraphs get NaN."""
+    """Labels read off a page with one plain ``article`` element. Its links and furniture get NaN."""
     plain = [block.element for block in page if block.element.furniture is None]
     articles = {element.container for element in plain if element.container.tag == "article"}
     if len(articles) != 1:
         return None
 
     def label(block: Block) -> float:
-        element = block.element
-        if element.container in articles and not element.furniture and 2 * block.linked < len(block.text):
+        element = holder = block.element
+        while holder and holder.tag != "article":
+            holder = holder.parent
+        if holder in articles and not element.furniture and 2 * block.linked < len(block.text):
             return 1.0
         return np.nan if element.is_within("article") or element.is_within("h1") else 0.0
 

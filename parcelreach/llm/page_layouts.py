@@ -56,11 +56,14 @@ class _Composer:
     def article(self) -> str:
         tag, varied = self.random.choice(["p", "p", "p", "p", "div", self.anonymous()]), self.random.choice([0, 0.3])
         interruptions = self.random.choice([0, 0, 0.05]) if self.candour == 1 or tag == "p" else 0
-        paragraphs = [
-            (self.passage() if self.chance(varied) else _element(tag, self.prose()))
-            + self.some(interruptions, self.advert, self.sidebar, self.form)
-            for _ in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 25]))
-        ]
+        count, insets = self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 25]), self.random.choice([0, 0.15, 0.4])
+        paragraphs = []
+        for left in reversed(range(count)):
+            paragraph = self.passage() if self.chance(varied) else _element(tag, self.prose())
+            # Where furniture may go unannounced, nothing would tell it from a wrapped last paragraph.
+            if self.chance(insets) and (left or self.candour == 1):
+                paragraph = self.inset(paragraph)
+            paragraphs.append(paragraph + self.some(interruptions, self.advert, self.sidebar, self.form))
         if self.chance(0.15):
             section, size = self.random.choice(["section", self.anonymous()]), self.random.randint(2, 6)
             paragraphs = [_element(section, "".join(paragraphs[i : i + size])) for i in range(0, len(paragraphs), size)]
@@ -71,6 +74,11 @@ class _Composer:
         tail += self.some(0.1 * self.candour, self.footer)
         return self.part("content", (self.part("header", head) if self.chance(0.15) else head) + body + tail, "article")
 
+    def inset(self, paragraph: str) -> str:
+        heading = _element(self.random.choice(["h2", "h3"]), _MARK + self.text(1, 10)) * self.chance(0.35)
+        more = "".join(_element("p", self.prose()) for _ in self.few(1, 3)) * self.chance(0.25)
+        return self.wrap(_element(self.random.choice(["section", self.anonymous()]), heading + paragraph + more))
+
     def passage(self) -> str:
         tag = self.random.choice(["h2", "h2", "h3", "h4", "ul", "ol", "dl", "blockquote", "pre", "table", "figure"])
         inner = {"ul": "<li>", "ol": "<li>", "dl": "<dd>", "table": "<tr><td>", "figure": "<figcaption>"}.get(tag)

@@ -32,6 +32,12 @@ LAYOUTS = {
         PARAGRAPHS<section class=comments><p>MANY<p>MANY</section></article><div class=cookie-banner><p>MANY</div>""",
     "bare": "<nav>LINKS</nav><h1>TITLE</h1>PARAGRAPHS PARAGRAPHS<footer>SOME</footer>",
 }
+# Articles in which one paragraph, LONE, has a wrapper of its own.
+WRAPPED = {
+    "in a division": "<article><h1>TITLE</h1><p>LONE</p><div><p>LONE</p></div><p>LONE</p></article>",
+    "in a section": """<nav>LINKS</nav><article><h1>TITLE</h1>PARAGRAPHS<section><h2>TITLE</h2><p>LONE</p></section>
+        PARAGRAPHS</article><footer>SOME</footer>""",
+}
 
 
 def fill(layout, random):
@@ -44,6 +50,7 @@ def fill(layout, random):
 
     makers = {
         "TITLE": lambda: content(6),
+        "LONE": lambda: content(60),
         "PARAGRAPHS": lambda: "".join(f"<p>{content(random.randint(2, 90))}</p>" for _ in range(random.randint(1, 5))),
         "LINKS": lambda: "<ul>" + "".join(f"<li><a href='/{i}'>{prose(random, 2)}</a>" for i in range(5)) + "</ul>",
         "FEW": lambda: prose(random, 2),
@@ -71,6 +78,15 @@ def test_accuracy_on_unseen_layouts(labeller, layout):
     assert np.mean([text == "\n\n".join(article) for text, article in zip(found, articles)]) >= 0.9
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1"])
+def test_wrapped_paragraphs_stay_whatever_the_labeller_was_trained_on(spark, sample_root, tables):
+    trained = main_text.fit_labeller(spark.read.parquet(f"{sample_root}/{tables}/pages.parquet"))
+    for layout in WRAPPED.values():
+        pages, articles = zip(*(fill(layout, Random(seed)) for seed in range(200)))
+        found = main_text.main_texts(pages, trained)
+        assert np.mean([text == "\n\n".join(article) for text, article in zip(found, articles)]) >= 0.99
+
+
 def test_held_out_sample_pages_give_exactly_their_article(spark, sample_root, labeller):
     pages = main_text.with_main_text(spark.read.parquet(f"{sample_root}/sf0.01/pages.parquet"), labeller).collect()
     assert [page.text for page in pages] == [article_of(page.html) for page in pages]
