@@ -90,7 +90,7 @@ def pack_pieces(rows: DataFrame, rules: BinRules = BinRules(), pieces_per_pool:
 
     Rows are dealt evenly into pools of about ``pieces_per_pool``, whatever their keys, and each pool is packed longest
     first. Only lengths go to the pools. Repeated rows each get a place, a null length counts as zero, and a piece that
-    no sequence could hold is an error.
+    no sequence could hold is an error. Given columns of the two names are replaced, and an empty table stays empty.
     """
     row = spare_name(rows, "row")
     numbered = rows.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
@@ -123,7 +123,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def best_fit(lengths: np.ndarray, rules: BinRules) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and offset of each piece, placed in the given order. A bin is opened only when no other has room."""
+    """The bin and offset of each piece, placed in the given order. A bin is opened only when no other has room.
+
+    Of bins that fit equally well, the one opened first is taken.
+    """
     capacity = np.array([[rules.tokens], [rules.documents], [rules.attention]], float)
     weights = np.array(rules.weights) / capacity[:, 0] ** 2
     demands = np.stack([lengths, np.ones(len(lengths)), np.square(lengths, dtype=float)], axis=1)[:, :, None]

@@ -96,3 +96,24 @@ def test_a_piece_longer_than_a_sequence_is_refused(spark):
 
 def test_empty_table(spark, tmp_path):
     assert queries.packed_documents(spark, write_documents(tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize("choice", ["residual_norm", "dot_product"])
+def test_each_piece_takes_the_best_of_all_bins_with_room(choice):
+    rules, random = BinRules(64, 5, 1500, (1.0, 0.5, 0.25), choice), Random(5)
+    capacity, lengths, rooms = (64, 5, 1500), [random.randint(1, 38) for _ in range(400)], []
+
+    def product(first, second):
+        return sum(w * a * b / limit**2 for w, a, b, limit in zip(rules.weights, first, second, capacity))
+
+    for length, chosen, offset in zip(lengths, *best_fit(np.array(lengths), rules)):
+        demand = length, 1, length**2
+        left = [[free - needed for free, needed in zip(room, demand)] for room in [*rooms, capacity]]
+        fitting = [i for i in range(len(rooms)) if min(left[i]) >= 0]
+        if choice == "residual_norm":
+            costs = {i: product(left[i], left[i]) for i in fitting}
+        else:
+            costs = {i: -product(rooms[i], demand) / math.sqrt(product(rooms[i], rooms[i])) for i in fitting}
+        assert costs[chosen] <= min(costs.values()) + 1e-12 if fitting else chosen == len(rooms)
+        assert offset == 64 - left[chosen][0] - length
+        rooms[chosen : chosen + 1] = [left[chosen]]
