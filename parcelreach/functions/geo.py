@@ -10,6 +10,14 @@ REGION_LENGTH = 3
 _BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 # A geohash of 12 characters has 30 bits for each axis.
 _AXIS_BITS = 30
+# For each of the Hilbert curve's four orientations, and the quadrants south-west, north-west, south-east and
+# north-east: when the curve visits that quadrant, and its orientation there.
+_HILBERT_QUADRANTS = (
+    ((0, 1), (1, 0), (3, 3), (2, 0)),
+    ((0, 0), (3, 2), (1, 1), (2, 1)),
+    ((2, 2), (3, 1), (1, 2), (0, 3)),
+    ((2, 3), (1, 3), (3, 0), (0, 2)),
+)
 
 
 def point(x: str, y: str) -> Column:
@@ -79,6 +87,19 @@ def box_geohash(xmin: str = "xmin", ymin: str = "ymin", xmax: str = "xmax", ymax
     return F.left(geohash(xmin, ymin), F.expr(f"int({bits} DIV 5)"))
 
 
+def hilbert_index(column: str, row: str, bits: int) -> Column:
+    """A cell's place on the Hilbert curve through a square of ``2 ** bits`` cells a side, centred on the origin.
+
+    Consecutive cells are neighbours. A cell beyond the square counts as the nearest within it.
+    """
+    half = 2 ** (bits - 1)
+    east, north = (f"(least(greatest({axis}, {-half}), {half - 1}) + {half})" for axis in (column, row))
+    # The last two bits of the running value are the orientation.
+    moves = ", ".join(str(4 * visit + then) for quadrants in _HILBERT_QUADRANTS for visit, then in quadrants)
+    move = f"array({moves})[int((so_far & 3) * 4 + bit_get({east}, bit) * 2 + bit_get({north}, bit))]"
+    return F.expr(f"aggregate(sequence({bits - 1}, 0), 0L, (so_far, bit) -> so_far DIV 4 * 16 + {move}) DIV 4")
+
+
 def _axis_step(value: str, limit: int) -> str:
     """SQL for the number of the step of -limit..limit in which a coordinate lies.
 

@@ -32,9 +32,13 @@ class Boxes(NamedTuple):
 
 def boxed(shapes: DataFrame) -> Boxes:
     """Prepares the shapes that aren't missing for a join."""
+    return leveled(with_bounding_box(shapes).where("xmin IS NOT NULL"))
+
+
+def leveled(boxes: DataFrame) -> Boxes:
+    """Prepares rows that have a box for a join."""
     level = f"int(ceil(log({_LEVEL_FACTOR}, greatest(xmax - xmin, ymax - ymin, {_NARROWEST_CELL})))) AS level"
-    rows = with_bounding_box(shapes).where("xmin IS NOT NULL").selectExpr("*", level)
-    rows, seen = measured(rows, levels="collect_set(level)")
+    rows, seen = measured(boxes.selectExpr("*", level), levels="collect_set(level)")
     return Boxes(rows, sorted(seen["levels"]) or [0])
 
 

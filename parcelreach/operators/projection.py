@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.evaluation import columns_once
+from parcelreach.functions.geo import has_geom
+from parcelreach.functions.transverse_mercator import from_transverse_mercator, zone_constants
 from parcelreach.kernels.projection import to_degrees
 from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
+from parcelreach.workspace import snapshot
 
 _NUMBER = r"([-+0-9.e]+)[,\]]"
 _OFFSETS = ("false_easting", "false_northing", "central_meridian")
@@ -16,7 +19,8 @@ _CONE = ("standard_parallel_1", "standard_parallel_2", "latitude_of_origin")
 def with_crs(layers: DataFrame) -> DataFrame:
     """Replaces ``prj``, a projection in well-known text, by the struct ``crs``; null if it isn't usable.
 
-    ``crs.kind`` is 'geographic', 'lambert' (conformal conic with two parallels) or 'web_mercator'.
+    ``crs.kind`` is 'geographic', 'lambert' (conformal conic with two parallels), 'transverse_mercator' or
+    'web_mercator'. If a row has ``projections``, some of these words, then any other kind is unusable.
     """
 
     def number(pattern: str) -> str:
@@ -30,7 +34,7 @@ def with_crs(layers: DataFrame) -> DataFrame:
         "flattening": "coalesce(try_divide(1D, " + number(r'spheroid\["[^"]*",[^,]*,') + "), 0D)",
         # The first unit is the angle of the underlying geographic system; the length comes after it.
         "unit": number(r'unit\[.*unit\["[^"]*",'),
-        **{name: parameter(name) for name in (*_OFFSETS, *_CONE)},
+        **{name: parameter(name) for name in (*_OFFSETS, *_CONE, "scale_factor")},
     }
     angle, meridian = number(r'unit\["[^"]*",'), number(r'primem\["[^"]*",')
     kind = f"""
@@ -40,18 +44,32 @@ def with_crs(layers: DataFrame) -> DataFrame:
              WHEN (startswith(wkt, 'projcs[') AND axis > 0 AND unit > 0) IS NOT TRUE THEN NULL
              WHEN {" + ".join(_OFFSETS)} IS NULL THEN NULL
              WHEN contains(wkt, 'projection["mercator_auxiliary_sphere"') THEN 'web_mercator'
+             WHEN wkt RLIKE 'projection."(transverse_mercator|gauss_kruger)"' AND latitude_of_origin IS NOT NULL
+                  AND scale_factor > 0 THEN 'transverse_mercator'
              WHEN wkt RLIKE 'projection."lambert_conformal_conic(_2sp)?"' AND latitude_of_origin IS NOT NULL
                   AND standard_parallel_1 + standard_parallel_2 != 0 THEN 'lambert' END"""
+    if "projections" in layers.columns:
+        kind = f"if(trim(projections) != '' AND NOT array_contains(split(projections, ' '), {kind}), NULL, {kind})"
+    zone = F.when(F.col("kind") == "transverse_mercator", zone_constants()).alias("zone")
     others = [name for name in layers.columns if name != "prj"]
     return (
         layers.selectExpr("*", r"lower(regexp_replace(prj, r'\s+', '')) AS wkt")
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
         .selectExpr("*", f"{kind} AS kind")
-        .select(*others, columns_once(crs=F.when(F.isnotnull("kind"), F.struct("kind", *values))))
+        .select(*others, columns_once(crs=F.when(F.isnotnull("kind"), F.struct("kind", *values, zone))))
     )
 
 
+def stated_projections(records: DataFrame) -> DataFrame:
+    """Each distinct usable ``prj`` of the records with its ``crs``, so that a text is parsed only once."""
+    texts = records.select("prj").distinct().withColumn("text", F.col("prj"))
+    return snapshot(with_crs(texts).where("crs IS NOT NULL").withColumnRenamed("text", "prj"))
+
+
 def reproject(records: DataFrame) -> DataFrame:
     """``geom`` in degrees, with ``crs`` reduced to ``crs_kind``. No datum shift is applied."""
-    in_degrees = F.coalesce(apply_kernel(to_degrees, GEOM, "geom", "crs"), "geom")
+    has_zone = F.isnotnull("crs.zone")
+    by_kernel = apply_kernel(to_degrees, GEOM, F.when(~has_zone, F.col("geom")), F.col("crs").dropFields("zone"))
+    by_series = F.when(has_geom(), from_transverse_mercator("geom", "crs"))
+    in_degrees = F.when(has_zone, by_series).otherwise(F.coalesce(by_kernel, "geom"))
     return records.withColumns({"crs_kind": F.col("crs.kind"), "geom": in_degrees}).drop("crs")

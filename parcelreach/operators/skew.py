@@ -62,6 +62,15 @@ def in_blocks(rows: DataFrame, rows_per_block: int, *order: Column | str) -> Dat
     return snapshot(stored.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))
 
 
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Numbers the rows from 1 in their present order, by their place in their partition and the sizes of the others."""
+    stored = snapshot(rows.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _id"))
+    blocks = stored.groupBy("_block").agg(F.min("_id").alias("first"), F.count("*").alias("size"))
+    shifts = blocks.selectExpr("_block", "sum(size) OVER (ORDER BY _block) - size - first + 1 AS _shift")
+    numbered = stored.join(snapshot(shifts), "_block").withColumn(name, F.expr("_id + _shift"))
+    return numbered.drop("_block", "_id", "_shift")
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash-partitions rows ahead of a step that is costly per row.
 

@@ -1,9 +1,15 @@
 """Declared schemas of the raw inputs. Nothing is ever inferred from the data."""
 
+from pyspark.sql.types import ArrayType, DoubleType, StructType
+
 from parcelreach.settings import ADULT_TOTAL, DEGREE_HOLDERS, POVERTY_BANDS, POVERTY_TOTAL, WORKING_AGE
 
 # Polygons > rings (shell first, then holes) > vertices. x is the longitude and y the latitude.
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
+GEOM_TYPE = ArrayType(ArrayType(ArrayType(StructType().add("x", DoubleType()).add("y", DoubleType()))))
+
+# The projections in which the layers of the table source_archives are expected. Any other is rejected there.
+ARCHIVED_PROJECTIONS = "geographic lambert web_mercator"
 
 _SURVEY_COLUMNS = (
     "geo_id",
