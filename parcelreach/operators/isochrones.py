@@ -63,7 +63,8 @@ def scan_files(files: DataFrame) -> DataFrame:
 
 
 def preferred_files(files: DataFrame, minutes: Sequence[int], modes: Sequence[str] = TRAVEL_MODES) -> DataFrame:
-    """The preferred providers' files for the given trips. They are picked by name, before any JSON is parsed."""
+    """The preferred providers' files for the given trips. They are picked by name, before any is opened."""
+    files = files.where(F.col("file_path").rlike(rf"-({'|'.join(modes)})-0*({'|'.join(map(str, minutes))})\.geojson"))
     wanted = F.col("travel_minutes").isin(*minutes) & F.col("travel_mode").isin(*modes)
     return with_file_keys(files).where(wanted & (F.col("provider") == preferred_provider()))
 

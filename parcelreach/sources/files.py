@@ -44,9 +44,9 @@ class Folder:
         """Whether a relative path exists."""
         return self._files.exists(self._path(name))
 
-    def names_descending(self, subfolder: str) -> Iterator[str]:
+    def names_descending(self, subfolder: str, glob: str = "*") -> Iterator[str]:
         """The names in a subfolder, from the greatest down. Each is fetched only when it is asked for."""
-        found = self._files.globStatus(self._new_path(f"{self.pattern}/{subfolder}/*")) or ()
+        found = self._files.globStatus(self._new_path(f"{self.pattern}/{subfolder}/{glob}")) or ()
         return (found[i].getPath().getName() for i in reversed(range(len(found))))
 
     def read_text(self, name: str) -> str:
@@ -88,6 +88,11 @@ class TaskStorage:
         files, path = self._resolve(uri)
         return files.get_file_info(path).is_file
 
+    def entries(self, uri: str) -> list[pyarrow.fs.FileInfo]:
+        """What lies directly in a folder."""
+        files, path = self._resolve(uri)
+        return files.get_file_info(pyarrow.fs.FileSelector(path.rstrip("/")))
+
     def open(self, uri: str) -> pa.NativeFile:
         """A file for reading at any position."""
         files, path = self._resolve(uri)
@@ -117,24 +122,6 @@ class TaskStorage:
         return files, posixpath.join(top, path)
 
 
-def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """One row per file under a folder: ``file_name``, ``modified_at``, ``size`` and its bytes as ``content``.
-
-    Files are opened only if ``content`` is selected. An empty file has no ``modified_at``.
-    """
-    root = Folder(spark, folder)
-    scan = spark.read.load(root.pattern, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    described = "modificationTime AS modified_at", "length AS size", "content"
-    files = scan.selectExpr("_metadata.file_path AS uri", *described)
-    # The scan passes over empty files. They are found in the listing that it was planned from.
-    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark).toDF("uri")
-    files, listing = (rows.withColumn("uri", root.relative_name("uri")) for rows in (files, listing))
-    empty = listing.join(files, "uri", "left_anti").selectExpr("uri", "NULL", "0L", "X''")
-    return files.union(empty).withColumnRenamed("uri", "file_name")
-
-
 def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of every file under a folder: ``file_name``, ``line_no`` from 1 and the undecoded ``line``.
 

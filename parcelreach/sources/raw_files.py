@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelreach.functions.evaluation import fields_once
 from parcelreach.functions.geojson import to_feature
 from parcelreach.functions.text import decode_text, null_if_empty
-from parcelreach.operators.skew import spread
+from parcelreach.operators.skew import spread, with_row_number
 from parcelreach.schemas import INPUT_SCHEMAS
-from parcelreach.sources.files import Folder, read_files, read_lines, write_files
+from parcelreach.sources.csv_records import csv_records
+from parcelreach.sources.files import Folder, read_lines, write_files
+from parcelreach.sources.listing import read_files, with_content
 from parcelreach.workspace import snapshot
 
 # Tab-separated rolls come in Windows-1252, and all others in UTF-8.
 ROLL_IS_UTF8 = "NOT startswith(layout, 'tab')"
+WHOLE_CSV_BYTES = 128 << 20
+
+_GEOJSON = "make_valid_utf8(string(content)) AS geojson"
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -23,20 +29,30 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.strip().lower().replace(" ", "_") for name in rows.columns))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header, every cell as text. Quotes are doubled, and a quoted cell may span lines."""
+def read_csv(
+    spark: SparkSession, path: str, row_number: str | None = None, whole_bytes: int = WHOLE_CSV_BYTES
+) -> DataFrame:
+    """CSV files with a header, every cell as text. Quotes are doubled, and a quoted cell may span lines.
+
+    Spark gives each such file to one task. Beyond ``whole_bytes`` in all they are cut into blocks instead, which gives
+    the same rows. Unless the files have a column ``row_number``, it is added and counts their rows in order from 1.
+    """
     # Left to detect CRLF line ends by itself, the parser would also rewrite the line breaks within cells.
     rows = normalize_headers(spark.read.csv(path, header=True, escape='"', multiLine=True, lineSep="\n"))
-    first, last = (f"`{rows.columns[end]}`" for end in (0, -1))
-    without_return = F.expr(rf"regexp_replace({last}, r'\r\z', '')")
-    return rows.where(rf"NOT {first} <=> '\r'").withColumn(rows.columns[-1], without_return)
-
-
-def read_campus_csv(spark: SparkSession, path: str) -> DataFrame:
+    names, is_split = rows.columns, int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) > whole_bytes
+    if is_split:
+        cells = F.from_csv("record", F.lit(rows.schema.toDDL()), {"escape": '"'})
+        rows = csv_records(spark, path).select(F.col("place").alias("_place"), fields_once(cells))
+    first, last = (f"`{names[end]}`" for end in (0, -1))
+    rows = rows.where(rf"NOT {first} <=> '\r'").withColumn(names[-1], F.expr(rf"regexp_replace({last}, r'\r\z', '')"))
+    if row_number is None or row_number in names:
+        return rows.drop("_place")
+    return with_row_number(rows.orderBy("_place").drop("_place") if is_split else rows, row_number)
+
+
+def read_campus_csv(spark: SparkSession, path: str, whole_bytes: int = WHOLE_CSV_BYTES) -> DataFrame:
     """The campus list. Without a ``campus_id`` column, its rows are numbered in file order."""
-    rows = read_csv(spark, path)
-    number = "bigint(campus_id)" if "campus_id" in rows.columns else "monotonically_increasing_id() + 1"
-    return rows.withColumn("campus_id", F.expr(number))
+    return read_csv(spark, path, "campus_id", whole_bytes).withColumn("campus_id", F.expr("bigint(campus_id)"))
 
 
 def read_sources_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -61,9 +77,14 @@ def read_roll_files(spark: SparkSession, folder: str, manifest: DataFrame) -> Da
 
 def read_isochrone_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The travel-time polygon files, one folder per provider."""
-    return read_files(spark, folder, "*.geojson").selectExpr(
-        "file_name AS file_path", "make_valid_utf8(string(content)) AS geojson", "modified_at AS written_at"
-    )
+    files = read_files(spark, folder, "*.geojson")
+    return files.selectExpr("file_name AS file_path", _GEOJSON, "modified_at AS written_at")
+
+
+def with_geojson(files: DataFrame, folder: str) -> DataFrame:
+    """Adds the ``geojson`` text of each ``file_path`` below a folder, without listing that."""
+    named = spread(files, "file_path").withColumn("file_name", F.col("file_path"))
+    return with_content(named, folder).selectExpr(*files.columns, _GEOJSON)
 
 
 def write_geojson(polygons: DataFrame, folder: str, replace: bool = True) -> None:
@@ -77,11 +98,13 @@ def read_archive_folder(spark: SparkSession, folder: str, manifest: DataFrame) -
     """The zips that ``manifest`` lists by ``archive_name``, ``layer_kind``, ``src`` and ``fetched_at``.
 
     Each has a ``zip_uri`` in place of its bytes, so it may be of any size. The manifest may say at which ``path`` below
-    the folder a zip lies, if not at its name. One that is absent or empty is later reported as unreadable.
+    the folder a zip lies, if not at its name, and in which ``projections`` its layers are expected, if not in any.
+    One that is absent or empty is later reported as unreadable.
     """
     uri = F.concat(F.lit(f"{Folder(spark, folder).uri}/"), "path").alias("zip_uri")
-    listed = _with_defaults(manifest, path="archive_name").withColumn("fetched_at", F.expr("timestamp(fetched_at)"))
-    return spread(listed.select("archive_name", "layer_kind", "src", "fetched_at", uri), "archive_name")
+    listed = _with_defaults(manifest, path="archive_name", projections="string(NULL)")
+    described = "archive_name", "layer_kind", "src", F.expr("timestamp(fetched_at) AS fetched_at"), "projections"
+    return spread(listed.select(*described, uri), "archive_name")
 
 
 def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:

@@ -10,12 +10,14 @@ import struct
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreach.functions.fields import field_type
 from parcelreach.functions.text import decode_text, null_if_empty
 from parcelreach.kernels.arrays import expand_ranges, nest, offsets_of, records, run_starts
 from parcelreach.kernels.outlines import assign_holes, to_geoms
@@ -25,7 +27,8 @@ from parcelreach.operators.projection import reproject, with_crs
 from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
 from parcelreach.sources.archives import CHUNK_BYTES, MEMBER_COLUMNS
-from parcelreach.sources.files import FILE_PART, Folder, TaskStorage, read_files
+from parcelreach.sources.files import FILE_PART, Folder, TaskStorage
+from parcelreach.sources.listing import list_files
 
 RECORDS_PER_RUN = 5000
 
@@ -41,10 +44,12 @@ _DELETED = ord("*")
 # No header of an attribute table, and no projection or name of a character set, is longer.
 _SMALL_FILE_BYTES = 1 << 16
 
+_LAYER_FILE = r"(?i)\.(shp|shx|dbf|prj|cpg)\z"
 _FILES = f"struct<shp:{FILE_PART},shx:{FILE_PART},dbf:{FILE_PART},rows_at:bigint,row_width:bigint>"
 _RUN_COLUMNS = (
-    "layer string, prj string, problem string, is_utf8 boolean, fields array<struct<name:string,start:int,width:int>>, "
-    f"files {_FILES}, first_record bigint, records bigint"
+    "layer string, prj string, problem string, is_utf8 boolean, "
+    f"fields array<struct<name:string,start:int,width:int,type:string>>, files {_FILES}, "
+    "first_record bigint, records bigint"
 )
 
 
@@ -55,7 +60,7 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     uri = F.concat(F.lit(f"{Folder(spark, folder).uri}/"), "file_name")
     members = (
-        read_files(spark, folder)
+        list_files(spark, folder)
         .withColumn("uri", uri)
         .selectExpr(
             r"regexp_replace(file_name, r'/?[^/]*\z', '') AS archive_name",
@@ -74,15 +79,15 @@ def layer_runs(members: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> Da
     """
     archive, storage = [name for name in members.columns if name not in MEMBER_COLUMNS], TaskStorage()
     stems = (
-        members.where(F.col("member").rlike(r"(?i)\.(shp|shx|dbf|prj|cpg)\z"))
+        members.where(F.col("member").rlike(_LAYER_FILE))
         .withColumn("stem", F.expr("lower(left(member, length(member) - 4))"))
         .transform(spread, "archive_name", "stem")
         .groupBy(*archive, "stem")
         .agg(F.expr("map_from_entries(collect_list(struct(member, part))) AS parts"))
     )
-    runs = map_rows(stems, partial(_plan_runs, storage, records_per_run), archive, _RUN_COLUMNS)
+    runs = map_rows(stems, partial(plan_runs, storage, records_per_run), archive, _RUN_COLUMNS)
     others = [name for name in runs.columns if name != "problem"]
-    checked = map_rows(_spread_runs(runs), partial(_check_runs, storage), others, "problem string")
+    checked = map_rows(_spread_runs(runs), partial(check_runs, storage), others, "problem string")
     return checked.withColumn("problem", F.expr("min(problem) OVER (PARTITION BY archive_name, layer)"))
 
 
@@ -94,7 +99,7 @@ def decode_records(runs: DataFrame) -> DataFrame:
     readable = _spread_runs(runs.where("problem IS NULL AND records > 0"))
     keep = [name for name in runs.columns if name not in ("problem", "files", "first_record", "records")]
     added = f"record_no bigint, cells binary, geom {GEOM}"
-    return stream_rows(readable, partial(_decode_run, TaskStorage()), keep, added)
+    return stream_rows(readable, partial(decode_run, TaskStorage()), keep, added)
 
 
 def with_attributes(rows: DataFrame) -> DataFrame:
@@ -108,6 +113,27 @@ def attribute(name: Column) -> Column:
     return _value(F.get(F.filter("fields", lambda field: F.upper(field["name"]) == F.upper(name)), 0))
 
 
+def unpack_layers(members: DataFrame, runs: DataFrame, folder: str) -> None:
+    """Writes the layers that have ``runs`` as plain files for other programs, in a subfolder per archive."""
+    root, storage = Folder(members.sparkSession, folder), TaskStorage()
+    root.create()
+    uri = root.uri
+
+    def copy(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            with storage.create(f"{uri}/archive-{quote(file['archive_name'], safe='')}/{file['member']}") as stream:
+                for start in range(0, file["part"]["size"], CHUNK_BYTES):
+                    stream.write(storage.read(file["part"], start, CHUNK_BYTES))
+        return iter(())
+
+    def with_stem(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("stem", F.lower(F.regexp_replace(name, _LAYER_FILE, "/")))
+
+    wanted = with_stem(members, "member").join(with_stem(runs, "layer"), ["archive_name", "stem"], "left_semi")
+    files = spread(wanted.select("archive_name", "member", "part"), "archive_name", "member")
+    map_rows(files, copy, [], "member string").write.format("noop").mode("append").save()
+
+
 def _value(field: Column) -> Column:
     return null_if_empty(F.trim(decode_text(F.substring("cells", field["start"], field["width"]), F.col("is_utf8"))))
 
@@ -116,7 +142,8 @@ def _spread_runs(runs: DataFrame) -> DataFrame:
     return spread(runs, "archive_name", "layer", "first_record")
 
 
-def _plan_runs(storage: TaskStorage, size: int, stems: Iterator[dict]) -> Iterator[dict]:
+def plan_runs(storage: TaskStorage, size: int, stems: Iterator[dict]) -> Iterator[dict]:
+    """The runs of at most ``size`` records of the layers among each stem's named ``parts``, or their ``problem``."""
     for stem in stems:
         named = dict(stem["parts"])
         for layer in (name for name in named if name.lower().endswith(".shp")):
@@ -143,13 +170,14 @@ def _describe(storage: TaskStorage, parts: dict[str, dict]) -> tuple[dict, int]:
         raise ValueError("it is not a polygon shapefile")
     is_utf8 = bool(re.search(rb"(?i)utf[-_ ]?8|65001", heads.get("cpg", b"")))
     count, rows_at, row_width = struct.unpack_from("<IHH", heads["dbf"], 4)
-    names, widths = [], []
+    names, widths, types = [], [], []
     for at in range(32, rows_at - 32, 32):
         if heads["dbf"][at : at + 1] == b"\r":
             break
-        name, width = struct.unpack_from("<11s5xB", heads["dbf"], at)
+        name, letter, width, decimal_places = struct.unpack_from("<11sB4xBB", heads["dbf"], at)
         names.append(name.partition(b"\0")[0].decode("utf-8" if is_utf8 else "cp1252", errors="replace").strip(" "))
         widths.append(width)
+        types.append(field_type(chr(letter), width, decimal_places))
     is_indexed = parts["shx"]["size"] == _HEADER_BYTES + 8 * count
     if not is_indexed or sum(widths) >= row_width or rows_at + count * row_width > parts["dbf"]["size"]:
         raise ValueError("its attribute table lacks one whole row for each shape")
@@ -157,19 +185,21 @@ def _describe(storage: TaskStorage, parts: dict[str, dict]) -> tuple[dict, int]:
         "prj": heads["prj"].decode("utf-8-sig", errors="replace") if "prj" in heads else None,
         "is_utf8": is_utf8,
         # Places count from 1, and a row's first byte says whether it is deleted.
-        "fields": list(zip(names, accumulate(widths, initial=2), widths)),
+        "fields": list(zip(names, accumulate(widths, initial=2), widths, types)),
         "files": parts | {"rows_at": rows_at, "row_width": row_width},
     }, count
 
 
-def _check_runs(storage: TaskStorage, runs: Iterator[dict]) -> Iterator[dict]:
+def check_runs(storage: TaskStorage, runs: Iterator[dict]) -> Iterator[dict]:
+    """The runs, with a ``problem`` where any shape can't be decoded."""
     for run in runs:
         if run["records"] and not all(stretch.is_sound() for stretch in _stretches(storage, run)):
             run["problem"] = "unreadable layer: its shapes are cut short or corrupt"
         yield run
 
 
-def _decode_run(storage: TaskStorage, run: dict) -> Iterator[dict[str, pa.Array]]:
+def decode_run(storage: TaskStorage, run: dict) -> Iterator[dict[str, pa.Array]]:
+    """The ``record_no``, undecoded ``cells`` and ``geom`` of a checked run's live records, a chunk at a time."""
     files, first = run["files"], run["first_record"]
     width = files["row_width"]
     for stretch in _stretches(storage, run):

@@ -1,13 +1,15 @@
 """The raw inputs, as Parquet tables in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelreach.schemas import INPUT_SCHEMAS
+from parcelreach.schemas import ARCHIVED_PROJECTIONS, INPUT_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``data_dir/name.parquet``, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``data_dir/name.parquet``, with its declared schema and, for archives, their ``projections``."""
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows.withColumn("projections", F.lit(ARCHIVED_PROJECTIONS)) if name == "source_archives" else rows
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
