@@ -12,6 +12,7 @@ from parcelreach.operators.skew import join_summary
 from parcelreach.plans.parcels import build_parcel_layer
 from parcelreach.plans.study import Study
 from parcelreach.sources.archives import archived_roll_lines, conventional_rolls, expand_archives
+from parcelreach.sources.merges import lookup, upsert
 from parcelreach.sources.shapefiles import attribute, decode_records, layer_runs, with_attributes
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
@@ -26,10 +27,18 @@ _NO_LAYER = "no shapefile"
 class Deliveries:
     """A set of archives, each unzipped once however many of its parts are read."""
 
+    # What a shape and its roll record agree in. A shape matches only the roll in its own archive.
+    roll_key = ("archive_name", *ACCOUNT)
+
     def __init__(self, archives: DataFrame):
-        self._archives = archives
+        self.archives = archives
         self.members = expand_archives(archives)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The layers' runs of records, whatever their projection."""
+        return checkpoint(layer_runs(self.members))
+
     @cached_property
     def layers(self) -> DataFrame:
         """The layers' runs of records, each with its ``crs`` or a ``problem``."""
@@ -50,10 +59,20 @@ class Deliveries:
         """The identified ``parcel_shapes`` that may be homes, stored."""
         return snapshot(possible_homes(identify_shapes(self.parcel_shapes(sources), sources)))
 
+    def account_shapes(self, sources: DataFrame) -> DataFrame:
+        """The identified ``parcel_shapes`` whose tax id isn't a placeholder, stored."""
+        return snapshot(identify_shapes(self.parcel_shapes(sources), sources).where("tax_id RLIKE '[1-9]'"))
+
     def roll_lines(self) -> DataFrame:
         """The lines of the tax rolls."""
         return snapshot(archived_roll_lines(conventional_rolls(self.members)))
 
+    def home_records(self, sources: DataFrame) -> DataFrame:
+        """The residential records of the tax rolls, with the columns of the ``roll_key``, stored."""
+        homes = snapshot(filter_residential(roll_records(self.roll_lines(), sources), sources))
+        archive = {"archive_name": F.regexp_replace("file_name", r"/[^/]*\z", "")}
+        return homes.withColumns(archive) if "archive_name" in self.roll_key else homes
+
     def boundaries(self) -> DataFrame:
         """For each kind of layer and each code, the outline from its latest delivery."""
         cells = {name: attribute(F.lit(field)) for name, field in BOUNDARY_ATTRIBUTES.items()}
@@ -63,9 +82,16 @@ class Deliveries:
 
     def rejections(self) -> DataFrame:
         """The ``reason`` for every archive or ``layer`` that gives no records."""
+        return self._without_records(self.layers)
+
+    def unreadable(self) -> DataFrame:
+        """The ``rejections`` but for those of a projection."""
+        return self._without_records(self.runs)
+
+    def _without_records(self, runs: DataFrame) -> DataFrame:
         unreadable = self.members.where("problem IS NOT NULL").selectExpr("archive_name", "NULL AS layer", "problem")
-        outcomes = self.layers.select("archive_name", "layer", "problem").union(unreadable)
-        listed = self._archives.select("archive_name").join(outcomes, "archive_name", "left")
+        outcomes = runs.select("archive_name", "layer", "problem").union(unreadable)
+        listed = self.archives.select("archive_name").join(outcomes, "archive_name", "left")
         rejected = listed.where("problem IS NOT NULL OR layer IS NULL")
         return rejected.selectExpr("archive_name", "layer", f"coalesce(problem, '{_NO_LAYER}') AS reason").distinct()
 
@@ -78,19 +104,27 @@ class Downloads(Deliveries):
     without a roll. ``roll_archives`` holds the roll zips by ``archive_name``. Whatever isn't named is ignored.
     """
 
+    roll_key = ACCOUNT
+
     def __init__(self, archives: DataFrame, roll_archives: DataFrame, settings: DataFrame):
         super().__init__(archives.join(settings, "src", "left_semi"))
-        self._settings = settings = snapshot(settings.join(archives, "src", "left_semi"))
+        settings = snapshot(settings.join(archives, "src", "left_semi"))
+        wanted = settings.selectExpr("src AS county", "lower(layer_name) AS wanted")
+        is_named = F.expr("src = county AND lower(left(member, length(member) - 3)) || 'shp' = wanted")
+        parts = self.members.join(wanted, is_named, "left_semi")
+        self.members = parts.union(self.members.where("problem IS NOT NULL"))
         rolls = settings.selectExpr("src", "roll_archive AS archive_name", "roll_member AS member", "layout")
         self._rolls = rolls.where("archive_name IS NOT NULL").distinct()
         named = roll_archives.drop("src").join(self._rolls, "archive_name", "left_semi")
         self._roll_members = expand_archives(named, flatten=False)
 
-    @cached_property
-    def layers(self) -> DataFrame:
-        """The runs of the named layers."""
-        named = self._settings.selectExpr("src AS county", "lower(layer_name) AS wanted")
-        return super().layers.join(named, F.expr("src = county AND lower(layer) = wanted"), "left_semi")
+    def lost_rolls(self) -> DataFrame:
+        """The named roll files that can't be read, by ``src``, ``archive_name`` and ``member``."""
+        return self._rolls.join(self._roll_members, ["archive_name", "member"], "left_anti")
+
+    def account_shapes(self, sources: DataFrame) -> DataFrame:
+        """Those of the counties whose whole roll can be read. Without it, a home would seem to be none any more."""
+        return super().account_shapes(sources).join(self.lost_rolls(), "src", "left_anti")
 
     def roll_lines(self) -> DataFrame:
         """The lines of the named roll files."""
@@ -100,20 +134,24 @@ class Downloads(Deliveries):
     def rejections(self) -> DataFrame:
         """The ``reason`` for every download that is unusable, or lacks the named ``layer`` or roll file."""
         unreadable = self._roll_members.where("problem IS NOT NULL").select("archive_name", "problem")
-        absent = self._rolls.join(self._roll_members, ["archive_name", "member"], "left_anti")
-        rolls = absent.join(unreadable, "archive_name", "left")
+        rolls = self.lost_rolls().join(unreadable, "archive_name", "left")
         rolls = rolls.selectExpr("archive_name", "member", "coalesce(problem, 'the named roll file is absent')")
         return super().rejections().replace(_NO_LAYER, "the named layer is absent", "reason").union(rolls)
 
 
+def parcel_deliveries(archives: DataFrame, sources: DataFrame, settings: DataFrame | None = None) -> Deliveries:
+    """The active counties' parcel zips, which with ``settings`` are taken as ``Downloads``."""
+    wanted = archives.where("layer_kind = 'parcel'").join(sources.where("active"), "src", "left_semi")
+    return Deliveries(wanted) if settings is None else Downloads(wanted, archives, settings)
+
+
 def archived_inputs(archives: DataFrame, sources: DataFrame, settings: DataFrame | None = None) -> dict[str, DataFrame]:
     """The inputs ``parcel_shapes``, ``roll_lines`` and ``tract_shapes`` of a study that starts from zips alone.
 
     Shapes are numbered from the newest delivery to the oldest, so that of two duplicates the newer survives. With
     ``settings``, the parcel zips are taken as ``Downloads``.
     """
-    wanted = _parcel_archives(archives, sources)
-    parcels = Deliveries(wanted) if settings is None else Downloads(wanted, archives, settings)
+    parcels = parcel_deliveries(archives, sources, settings)
     tracts = Deliveries(archives.where("layer_kind = 'tract'"))
 
     def numbered_shapes() -> DataFrame:
@@ -147,41 +185,45 @@ def ingest_archives(archives: DataFrame, sources: DataFrame, warehouse: Warehous
 
     Shapes match only the roll in their own archive. An archive that is ingested again replaces its earlier rows.
     """
-    wanted = _parcel_archives(archives, sources)
-    deliveries = Deliveries(wanted)
-
-    def records() -> DataFrame:
-        homes = filter_residential(roll_records(deliveries.roll_lines(), sources), sources)
-        return snapshot(homes.withColumn("archive_name", F.regexp_replace("file_name", r"/[^/]*\z", "")))
-
-    shapes, homes = in_parallel(warehouse.spark, lambda: deliveries.possible_homes(sources), records)
-    parcels = every_match(shapes, homes, ("archive_name", *ACCOUNT))
-    parcels = parcels.select("archive_name", "src", "record_no", "tax_id", "use_code", "units", "geom")
+    deliveries = parcel_deliveries(archives, sources)
+    parcels = _homes(deliveries, sources).drop("file_name")
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.upsert("delivered_parcels", parcels, ["archive_name"], cleared=wanted, partition_by="src"),
-        lambda: warehouse.upsert("rejected_parcel_archives", deliveries.rejections(), ["archive_name"], cleared=wanted),
+        lambda: upsert(warehouse, "delivered_parcels", parcels, ["archive_name"], deliveries.archives, "src"),
+        lambda: store_rejections(deliveries, warehouse),
     )
     return warehouse.read("delivered_parcels")
 
 
+def store_rejections(deliveries: Deliveries, warehouse: Warehouse) -> None:
+    """Lists the unusable archives in ``rejected_parcel_archives``, and takes those off that have become usable."""
+    upsert(warehouse, "rejected_parcel_archives", deliveries.rejections(), ["archive_name"], deliveries.archives)
+
+
 def load_downloads(archives: DataFrame, sources: DataFrame, settings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replaces each active county's ``downloaded_parcels`` by the homes in its ``Downloads``, if it has any zip.
 
     ``archives`` lists the roll zips too, under any ``layer_kind`` but 'parcel'. Downloads that can't be used go to
-    ``rejected_downloads``, and the others are loaded all the same.
+    ``rejected_downloads`` and remove nothing, and the others are loaded all the same. So a stored parcel stays if its
+    roll file can't be read, or if its county has a rejected zip and its own zip wasn't read again.
     """
-    wanted = _parcel_archives(archives, sources).join(settings, "src", "left_semi")
-    downloads = Downloads(wanted, archives, settings)
-    shapes, homes = in_parallel(
-        warehouse.spark,
-        lambda: downloads.possible_homes(sources),
-        lambda: snapshot(filter_residential(roll_records(downloads.roll_lines(), sources), sources)),
-    )
-    warehouse.replace("rejected_downloads", downloads.rejections())
-    columns = "archive_name", "src", "record_no", "tax_id", "use_code", "units", "file_name", "geom"
-    warehouse.upsert("downloaded_parcels", every_match(shapes, homes).select(*columns), ["src"], wanted, "src")
-    return warehouse.read("downloaded_parcels")
+    table, downloads = "downloaded_parcels", parcel_deliveries(archives, sources, settings)
+    parcels = _homes(downloads, sources)
+    rejected = warehouse.replace("rejected_downloads", downloads.rejections())
+    if warehouse.has(table):
+        zips = snapshot(downloads.archives.select("src", "archive_name"))
+        failed, read = (zips.join(rejected, "archive_name", how) for how in ("left_semi", "left_anti"))
+        reasons = (
+            (failed.selectExpr("src", "true AS has_failure"), ["src"]),
+            (read.selectExpr("archive_name", "true AS was_read"), ["archive_name"]),
+            (downloads.lost_rolls().selectExpr("src", "member AS file_name", "true AS is_lost"), ["src", "file_name"]),
+        )
+        stored = lookup(warehouse, table, zips, ["src"])
+        for marks, on in reasons:
+            stored = stored.join(marks.distinct(), on, "left")
+        parcels = parcels.union(stored.where("is_lost OR (has_failure AND was_read IS NULL)").select(parcels.columns))
+    upsert(warehouse, table, parcels, ["src"], downloads.archives, "src")
+    return warehouse.read(table)
 
 
 def store_shapes(parcel_shapes: DataFrame, sources: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -205,7 +247,7 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     Stored rows remember their archive, so an older or repeated delivery changes nothing and order doesn't matter.
     """
     edition = "struct(fetched_at, archive_name)"
-    stored = warehouse.lookup("shapes", delivered, ACCOUNT)
+    stored = lookup(warehouse, "shapes", delivered, ACCOUNT)
     offered = delivered.groupBy(*ACCOUNT).agg(F.expr(f"max({edition}) AS newest"))
     held = stored.groupBy(*ACCOUNT).agg(
         F.expr(f"max({edition}) AS held"), F.expr("any(action != 'inserted') AS existed")
@@ -213,20 +255,19 @@ def merge_deliveries(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     due = offered.join(held, list(ACCOUNT), "left").where("held IS NULL OR newest > held")
     changes = join_summary(delivered, due, ACCOUNT).where(f"{edition} = newest")
     changes = changes.selectExpr("*", "if(existed, 'replaced', 'inserted') AS action", "bigint(NULL) AS shape_id")
-    warehouse.upsert("shapes", changes.select(*stored.columns), ACCOUNT)
+    upsert(warehouse, "shapes", changes.select(*stored.columns), ACCOUNT)
     return warehouse.read("shapes")
 
 
 def delivered_shapes(archives: DataFrame, sources: DataFrame) -> DataFrame:
     """The shapes in the active counties' parcel archives, without those whose tax id is a placeholder."""
-    shapes = Deliveries(_parcel_archives(archives, sources)).parcel_shapes(sources)
-    return snapshot(identify_shapes(shapes, sources).where("tax_id RLIKE '[1-9]'"))
+    return parcel_deliveries(archives, sources).account_shapes(sources)
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expands and stores every archive, and lists each member's size and MD5. Unreadable archives are set aside."""
     warehouse = Warehouse.scratch(spark)
-    members = expand_archives(_zips(spark, data_dir), warehouse.path("member_files"))
+    members = expand_archives(_zips(spark, data_dir).drop("projections"), warehouse.path("member_files"))
     warehouse.replace("unreadable_archives", members.where("problem IS NOT NULL").select("archive_name", "problem"))
     stored = warehouse.replace("archive_members", members.where("problem IS NULL").drop("problem"))
     return stored.selectExpr("archive_name", "member", "part.size AS size_bytes", "md5")
@@ -269,8 +310,13 @@ def shape_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes")
+    return read_table(spark, data_dir, "source_archives").select("archive_name", "zip_bytes", "projections")
 
 
-def _parcel_archives(archives: DataFrame, sources: DataFrame) -> DataFrame:
-    return archives.where("layer_kind = 'parcel'").join(sources.where("active"), "src", "left_semi")
+def _homes(deliveries: Deliveries, sources: DataFrame) -> DataFrame:
+    """A row for each delivered shape and residential record of it."""
+    shapes, records = in_parallel(
+        sources.sparkSession, lambda: deliveries.possible_homes(sources), lambda: deliveries.home_records(sources)
+    )
+    columns = "archive_name", "src", "record_no", "tax_id", "use_code", "units", "file_name", "geom"
+    return every_match(shapes, records, deliveries.roll_key).select(*columns)

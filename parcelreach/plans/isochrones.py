@@ -11,7 +11,8 @@ from parcelreach.operators.geometry import simplify_polygons
 from parcelreach.operators.isochrones import CAMPUS_IDS, POLYGON_KEY, TRIP
 from parcelreach.plans.study import Study, record_loaded_minutes
 from parcelreach.settings import LONGEST_MINUTES, STUDY_MINUTES, TRIAL_MINUTES, durations
-from parcelreach.sources.raw_files import read_isochrone_folder, write_geojson
+from parcelreach.sources.merges import upsert
+from parcelreach.sources.raw_files import with_geojson, write_geojson
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
@@ -39,7 +40,7 @@ def harvest(responses: DataFrame, files: DataFrame, folder: str, warehouse: Ware
         lambda: warehouse.replace("failed_replies", providers.failed_replies(replies)),
     )
     write_geojson(winners, folder, replace=False)
-    return winners.select("file_path", "response_id").join(read_isochrone_folder(warehouse.spark, folder), "file_path")
+    return with_geojson(winners.select("file_path", "response_id"), folder)
 
 
 def load_isochrones(
@@ -57,7 +58,7 @@ def load_isochrones(
     if warehouse.has("isochrones"):
         loaded = warehouse.read("isochrones").where(F.col("travel_minutes").isin(*minutes))
         cleared = loaded.join(named.select(*TRIP).distinct(), list(TRIP), "left_anti")
-    warehouse.upsert("isochrones", polygons, POLYGON_KEY, cleared, partition_by="travel_mode")
+    upsert(warehouse, "isochrones", polygons, POLYGON_KEY, cleared, partition_by="travel_mode")
     record_loaded_minutes(warehouse, minutes)
     attached = isochrones.attach_isochrones(campuses, warehouse.read("isochrones"), minutes)
     return attached.select("campus_id", *TRIP, "provider", "file_path", "geom")

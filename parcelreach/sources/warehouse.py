@@ -2,35 +2,42 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelreach.sources.buckets import Buckets
 from parcelreach.sources.files import Folder
-from parcelreach.workspace import scratch_path, snapshot
+from parcelreach.workspace import scratch_path
 
-# The session setting for the number of hash buckets of a new upserted table, with its default.
-BUCKETS = ("spark.parcelreach.warehouse.buckets", "16")
-
-_BUCKET = "_bucket"
-_WRITE = "_write"
+_SCHEMA_FILE = "_schema.json"
 # Spark would give the empty string and null the same folder.
-_EMPTY_PARTITION, _NULL_PARTITION = "__empty__", "__null__"
+_STAND_INS = {"": "__empty__", None: "__null__"}
+_STOOD_FOR = {name: value for value, name in _STAND_INS.items()}
+
+
+class Layout(NamedTuple):
+    """The text column by which a table is partitioned, and any buckets within the partitions."""
+
+    partition_by: str | None = None
+    buckets: Buckets | None = None
+    rows_per_file: int = 0
 
 
 class Warehouse:
-    """A folder of partitioned Parquet tables that can be replaced and upserted safely, by one writer per table.
+    """A folder of Parquet tables, each with one writer, that are replaced whole or partition by partition.
 
-    Every write goes to a new folder, and counts only once a numbered marker says which partitions to take from which
-    folder. A job that stops halfway leaves the table as it was, a job may read the table that it writes, and nothing
-    is ever deleted.
+    Every write is Spark's ordinary output in a new numbered folder, and counts once its schema has been put beside it.
+    A partition is read from the latest write that has it. So a job that stops halfway leaves the table as it was, a
+    job may read the table that it writes, and nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = Folder(spark, path)
+        self.spark, self.root = spark, Folder(spark, path)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -47,120 +54,74 @@ class Warehouse:
 
     def next_version(self, table: str) -> int:
         """The number that the table's next write will get, from 0."""
-        markers = (name for name in self.root.names_descending(f"{table}/_versions") if name.endswith(".json"))
-        return int(next(markers, "-1").removesuffix(".json")) + 1
-
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now."""
-        return self._scan(table, self._marker(table))
-
-    def lookup(self, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with the keys of the snapshot ``wanted``. Only the partitions of those keys are read."""
-        marker = self._marker(table)
-        stored = self._scan(table, marker, _partitions(wanted, marker))
-        return stored.withColumn("_key", F.struct(*keys)).join(_keys(wanted, keys), "_key", "left_semi").drop("_key")
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Makes ``rows`` the whole table, and returns them as stored."""
-        return self._scan(table, self._write(table, self.next_version(table), rows, {"partition_by": partition_by}))
-
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        cleared: DataFrame | None = None,
-        partition_by: str | None = None,
-        version: int | None = None,
-    ) -> None:
-        """Replaces all stored rows of each key that occurs in ``rows`` or ``cleared``, rewriting only their partitions.
-
-        A table keeps the partitioning that it began with: a text column that follows from the key, which ``cleared``
-        must then have too, or else hash buckets of the key. Without any change nothing is written.
-
-        A stream passes its batch id as ``version``. The latest version may come again after a restart, and is skipped.
-        """
-        due = self.next_version(table)
-        number = due if version is None else version
-        if number == due - 1:
-            return
-        if number < due:
-            raise ValueError(f"Table {table!r} is past version {number}: its stream lost its progress or is another's.")
-        if not due:
-            buckets = {"partition_by": _BUCKET, "keys": keys, "buckets": int(self.spark.conf.get(*BUCKETS))}
-            self._write(table, number, rows, {"partition_by": partition_by} if partition_by else buckets)
-            return
-        marker = self._marker(table)
-        if not marker["partition_by"]:
-            raise ValueError(f"Table {table!r} was stored without partitions, so it can only be replaced.")
-        rows = named = snapshot(rows)
-        if cleared is not None:
-            columns = [name for name in rows.columns if name in (*keys, marker["partition_by"])]
-            named = snapshot(rows.select(columns).union(cleared.select(columns)).distinct())
-        if touched := _partitions(named, marker):
-            stored = self._scan(table, marker, touched).withColumn("_key", F.struct(*keys))
-            others = stored.join(_keys(named, keys), "_key", "left_anti").drop("_key")
-            self._write(table, number, others.unionByName(rows), marker, touched)
-        elif version is not None:
-            self._commit(table, number, marker)
-
-    def _write(self, table: str, number: int, rows: DataFrame, marker: dict, touched: list | None = None) -> dict:
-        """Stores the whole table, or the ``touched`` partitions of it, and returns its new marker."""
-        write, column = f"v{number}-{uuid.uuid4().hex[:8]}", marker["partition_by"]
-        if touched is None:
-            marker = marker | {"schema": rows.schema.jsonValue(), "base": write, "rewritten": {}}
+        return next((_number(write) + 1 for write in self._writes(table)), 0)
+
+    def layout(self, table: str) -> Layout:
+        """How the table is laid out."""
+        return self._describe(table)[1]
+
+    def read(self, table: str, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions."""
+        schema, (column, buckets, _) = self._describe(table)
+        writes, reader = list(self._writes(table)), self.spark.read.schema(schema)
+        if not column:
+            return reader.parquet(*(f"{self.root.pattern}/{write}" for write in writes))
+        folders = {name: at for name, at in self._folders(writes).items() if partitions is None or name in partitions}
+        if buckets and partitions is None:
+            places = {_STAND_INS.get(value, value): self.path(at) for value, at in folders.items()}
+            rows = buckets.read(self.spark, schema, column, self.path(writes[0]), places)
+        else:
+            rows = reader.load([f"{self.root.pattern}/{at}" for at in folders.values()], basePath=self.path(table))
+        return rows.replace(_STOOD_FOR, subset=column).to(schema)
+
+    def replace(self, table: str, rows: DataFrame, version: int | None = None, **layout) -> DataFrame:
+        """Makes ``rows`` the whole table, with the given fields of a ``Layout``, and returns them as stored."""
+        self._write(table, "whole", rows, Layout(**layout), version)
+        return self.read(table)
+
+    def extend(self, table: str, rows: DataFrame, emptied: Iterable = (), version: int | None = None) -> None:
+        """Replaces the partitions that occur in ``rows`` or ``emptied``. A table without partitions gains the rows."""
+        self._write(table, "part", rows.to(self._describe(table)[0]), self.layout(table), version, emptied)
+
+    def changed_partitions(self, table: str, since: int) -> list[str | None] | None:
+        """The partitions replaced from a version on, or None if the whole table was."""
+        writes = [write for write in self._writes(table) if _number(write) >= since]
+        return None if writes and writes[-1].endswith("whole") else list(self._folders(writes))
+
+    def _write(self, table: str, kind: str, rows: DataFrame, layout: Layout, version: int | None, emptied=()) -> None:
+        write = f"{table}/_write={version or self.next_version(table):010d}-{uuid.uuid4().hex[:8]}-{kind}"
+        described = json.dumps({"schema": rows.schema.toNullable().jsonValue(), "layout": layout})
+        if column := layout.partition_by:
+            rows = rows.replace("", _STAND_INS[""], column).fillna({column: _STAND_INS[None]})
+        if layout.buckets:
+            layout.buckets.write(rows, column, self.path(write))
         else:
-            marker = marker | {"rewritten": marker["rewritten"] | dict.fromkeys(touched, write)}
-        if column:
             # Rebalancing gathers a small partition into one file and still splits a large one among tasks.
-            rows = rows.withColumn(column, _partition(marker)).hint("rebalance", column)
-        rows.write.parquet(self.path(f"{table}/{_WRITE}={write}"), partitionBy=column)
-        self._commit(table, number, marker)
-        return marker
+            writer = (rows.hint("rebalance", F.col(column)) if column else rows).write
+            writer.option("maxRecordsPerFile", layout.rows_per_file).parquet(self.path(write), partitionBy=column)
+        for value in emptied and set(emptied) - self._folders([write]).keys():
+            Folder(self.spark, self.path(f"{write}/{column}={quote(_STAND_INS.get(value, value), safe='')}")).create()
+        self.root.add_text(f"{write}/{_SCHEMA_FILE}", described)
+
+    def _writes(self, table: str) -> Iterator[str]:
+        """The complete writes, from the latest back to the last one of the whole table."""
+        for name in self.root.names_descending(table):
+            if self.root.has(f"{table}/{name}/{_SCHEMA_FILE}"):
+                yield f"{table}/{name}"
+                if name.endswith("whole"):
+                    return
+
+    def _folders(self, writes: list[str]) -> dict[str | None, str]:
+        """The latest folder of each partition."""
+        found = (f"{write}/{name}" for write in reversed(writes) for name in self.root.names_descending(write, "*=*"))
+        return {_STOOD_FOR.get(name := unquote(folder.rpartition("=")[2]), name): folder for folder in found}
+
+    def _describe(self, table: str) -> tuple[StructType, Layout]:
+        if not (latest := next(self._writes(table), None)):
+            raise FileNotFoundError(f"No table {table!r} in {self.root.uri}: run the phase that stores it first.")
+        schema, (column, buckets, size) = json.loads(self.root.read_text(f"{latest}/{_SCHEMA_FILE}")).values()
+        return StructType.fromJson(schema), Layout(column, buckets and Buckets(*buckets), size)
 
-    def _commit(self, table: str, number: int, marker: dict) -> None:
-        self.root.add_text(_marker_name(table, number), json.dumps(marker))
 
-    def _marker(self, table: str) -> dict:
-        if not (due := self.next_version(table)):
-            raise FileNotFoundError(f"No table {table!r} in {self.root.uri}: run the phase that stores it first.")
-        return json.loads(self.root.read_text(_marker_name(table, due - 1)))
-
-    def _scan(self, table: str, marker: dict, partitions: list | None = None) -> DataFrame:
-        schema, column = StructType.fromJson(marker["schema"]), marker["partition_by"]
-        base, rewritten = marker["base"], marker["rewritten"]
-        writes = {rewritten.get(name, base) for name in partitions} if partitions else {base, *rewritten.values()}
-        in_paths = f"{_WRITE} string, {_BUCKET} string" if column == _BUCKET else f"{_WRITE} string"
-        reader = self.spark.read.schema(StructType([*schema, *StructType.fromDDL(in_paths)]))
-        folders = (f"{self.root.pattern}/{table}/{_WRITE}={write}" for write in sorted(writes))
-        rows = reader.option("basePath", self.path(table)).parquet(*folders)
-        # Both filters are on partition columns alone, so they choose folders before any file is opened.
-        if partitions is not None:
-            rows = rows.where(F.col(column).isin(partitions))
-        if rewritten:
-            holders = F.from_json(F.lit(json.dumps(rewritten)), "map<string,string>")
-            rows = rows.where(F.col(_WRITE) == F.coalesce(holders[F.col(column)], F.lit(base)))
-        if column:
-            rows = rows.replace({_EMPTY_PARTITION: "", _NULL_PARTITION: None}, subset=column)
-        return rows.drop(_WRITE, _BUCKET).to(schema.toNullable())
-
-
-def _marker_name(table: str, number: int) -> str:
-    return f"{table}/_versions/{number:010d}.json"
-
-
-def _keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys as one struct, in which nulls are equal."""
-    return rows.select(F.struct(*keys).alias("_key"))
-
-
-def _partition(marker: dict) -> Column:
-    if marker["partition_by"] == _BUCKET:
-        return F.pmod(F.xxhash64(*marker["keys"]), marker["buckets"]).cast("string")
-    name = F.col(marker["partition_by"])
-    return F.when(name == "", _EMPTY_PARTITION).when(name.isNull(), _NULL_PARTITION).otherwise(name)
-
-
-def _partitions(rows: DataFrame, marker: dict) -> list:
-    """The names of the partitions that the rows belong to. There are only as many as counties, map cells or buckets."""
-    return [name for (name,) in rows.select(_partition(marker)).distinct().collect()]
+def _number(write: str) -> int:
+    return int(write.rpartition("=")[2].partition("-")[0])

@@ -10,6 +10,7 @@ from parcelreach.operators.campuses import per_mode
 from parcelreach.operators.parcels import ACCOUNT
 from parcelreach.plans.access_counts import COUNT_KEY, COUNTS, ModeCounts
 from parcelreach.plans.study import Study
+from parcelreach.sources.merges import lookup, upsert
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.streaming.runner import start
 from parcelreach.workspace import in_parallel, snapshot
@@ -46,8 +47,8 @@ def track_accounts(
         )
         if warehouse.has(ACCOUNTS):
             accounts = snapshot(accounts)
-            accounts = totals(accounts.unionByName(warehouse.lookup(ACCOUNTS, accounts, ACCOUNT)))
-        warehouse.upsert(ACCOUNTS, accounts, ACCOUNT, partition_by="src", version=number)
+            accounts = totals(accounts.unionByName(lookup(warehouse, ACCOUNTS, accounts, ACCOUNT)))
+        upsert(warehouse, ACCOUNTS, accounts, ACCOUNT, partition_by="src", version=number)
 
     return start(roll_lines, warehouse, ACCOUNTS, store, interval)
 
@@ -74,11 +75,11 @@ def track_parcels(shapes: DataFrame, study: Study, warehouse: Warehouse, interva
         best = best.selectExpr(_DUPLICATE_KEY, _REGION, "src", "shape_id", "use_code", "units", "area", "x", "y")
         if warehouse.has(SURVIVORS):
             best = snapshot(best)
-            rivals = warehouse.lookup(SURVIVORS, best, ["duplicate_key"])
+            rivals = lookup(warehouse, SURVIVORS, best, ["duplicate_key"])
             held = rivals.selectExpr("duplicate_key", "struct(src, shape_id) AS held")
             best = best.join(held, "duplicate_key", "left").where("held IS NULL OR struct(src, shape_id) < held")
         placed = parcels.assign_tracts(best.drop("held"), tracts)
-        warehouse.upsert(SURVIVORS, placed, ["duplicate_key"], partition_by="region", version=number)
+        upsert(warehouse, SURVIVORS, placed, ["duplicate_key"], partition_by="region", version=number)
 
     return start(shapes, warehouse, SURVIVORS, store, interval)
 

@@ -1,16 +1,19 @@
 """Streams over the log of provider replies.
 
 Replies can be logged days late and must still count, so these streams set no watermark. Their state is the ids of
-the replies seen and the hourly counts, which ``build_session`` keeps on disk in RocksDB. Polygons and sessions are
-merged into the buckets of the stored table that a batch touches.
+the replies seen, which ``build_session`` keeps on disk in RocksDB. A batch's keys scatter over the whole table, so
+each batch appends its own partial results, and the ``current_`` functions reduce those.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelreach.operators.isochrones import CAMPUS_IDS
 from parcelreach.operators.providers import REQUEST, with_reply_polygon
+from parcelreach.sources.merges import append_partials
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.streaming.runner import start
 
@@ -22,63 +25,48 @@ SESSION_GAP_SECONDS = 600
 
 def track_requests(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keeps ``requests`` current: each request's number of replies, and the earliest reply with a polygon."""
-    earliest = "min_by(winner, if(winner.geom IS NULL, NULL, struct(winner.received_at, winner.response_id))) AS winner"
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*REQUEST).agg(F.expr("sum(replies) AS replies"), F.expr(earliest))
-
-    def store(replies: DataFrame, number: int) -> None:
-        requests = totals(replies)
-        if warehouse.has(REQUESTS):
-            requests = totals(requests.unionByName(warehouse.lookup(REQUESTS, replies, REQUEST)))
-        warehouse.upsert(REQUESTS, requests, REQUEST, version=number)
-
     each = "1L AS replies", "struct(received_at, response_id, geom) AS winner"
     replies = _distinct_replies(responses.dropna(subset=list(CAMPUS_IDS)), *REQUEST, *each)
-    return start(replies, warehouse, REQUESTS, store, interval)
+    return _track(replies, warehouse, REQUESTS, _request_totals, interval)
 
 
 def current_requests(warehouse: Warehouse) -> DataFrame:
     """The requests that ``track_requests`` has stored so far."""
-    return warehouse.read(REQUESTS).select(*REQUEST, "replies", "winner.response_id", "winner.geom")
+    return _request_totals(warehouse.read(REQUESTS)).select(*REQUEST, "replies", "winner.response_id", "winner.geom")
 
 
 def track_provider_health(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keeps ``provider_health`` current: each provider's replies, failures, throttling and polygons per UTC hour."""
-    key = ["provider", "hour_start"]
     counts = (
-        "count(*) AS replies",
-        "count_if(NOT http_status <=> 200) AS failed",
-        "count_if(http_status = 429) AS throttled",
-        "count_if(has_polygon) AS polygons",
+        "1L AS replies",
+        "bigint(NOT http_status <=> 200) AS failed",
+        "bigint(http_status <=> 429) AS throttled",
+        "bigint(geom IS NOT NULL) AS polygons",
     )
     hour = f"timestamp_seconds({_slot(3600)} * 3600) AS hour_start"
-    replies = _distinct_replies(responses, "provider", hour, "http_status", "geom IS NOT NULL AS has_polygon")
-    hours = replies.groupBy(*key).agg(*map(F.expr, counts))
+    replies = _distinct_replies(responses, "provider", hour, *counts)
+    return _track(replies, warehouse, PROVIDER_HEALTH, _hourly_totals, interval)
 
-    def store(changed: DataFrame, number: int) -> None:
-        warehouse.upsert(PROVIDER_HEALTH, changed, key, version=number)
 
-    return start(hours, warehouse, PROVIDER_HEALTH, store, interval)
+def current_provider_health(warehouse: Warehouse) -> DataFrame:
+    """The hours that ``track_provider_health`` has stored so far."""
+    return _hourly_totals(warehouse.read(PROVIDER_HEALTH))
 
 
 def track_retry_sessions(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keeps ``retry_sessions`` current: each request's bursts of replies that are at most ten minutes apart.
 
     Spark's session windows can't emit updates, and a late reply may join two sessions that are stored already. So
-    each batch is merged with the stored sessions of the requests it touches, and replaces them.
+    each batch stores its own sessions, which are merged when they are read.
     """
-
-    def store(replies: DataFrame, number: int) -> None:
-        # Replies within one slot are always one session, which bounds the rows of even the busiest request.
-        bursts = _merge_by(replies, _slot(SESSION_GAP_SECONDS, "started_at"))
-        if warehouse.has(RETRY_SESSIONS):
-            bursts = bursts.unionByName(warehouse.lookup(RETRY_SESSIONS, replies, REQUEST))
-        warehouse.upsert(RETRY_SESSIONS, merge_sessions(bursts), REQUEST, version=number)
-
     spans = "received_at AS started_at", "received_at AS ended_at", "1L AS replies", "geom IS NOT NULL AS succeeded"
     replies = _distinct_replies(responses.dropna(subset=list(CAMPUS_IDS)), *REQUEST, *spans)
-    return start(replies, warehouse, RETRY_SESSIONS, store, interval)
+    return _track(replies, warehouse, RETRY_SESSIONS, _sessions, interval)
+
+
+def current_retry_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions that ``track_retry_sessions`` has stored so far."""
+    return _sessions(warehouse.read(RETRY_SESSIONS))
 
 
 def merge_sessions(bursts: DataFrame) -> DataFrame:
@@ -91,6 +79,30 @@ def merge_sessions(bursts: DataFrame) -> DataFrame:
     return _merge_by(marked.selectExpr("*", f"count_if(opens) OVER ({in_order}) AS session"), "session")
 
 
+def _track(
+    replies: DataFrame, warehouse: Warehouse, table: str, reduce: Callable[[DataFrame], DataFrame], interval: str | None
+) -> StreamingQuery:
+    def store(batch: DataFrame, number: int) -> None:
+        append_partials(warehouse, table, reduce(batch), reduce, number)
+
+    return start(replies, warehouse, table, store, interval)
+
+
+def _request_totals(rows: DataFrame) -> DataFrame:
+    earliest = "min_by(winner, if(winner.geom IS NULL, NULL, struct(winner.received_at, winner.response_id))) AS winner"
+    return rows.groupBy(*REQUEST).agg(F.expr("sum(replies) AS replies"), F.expr(earliest))
+
+
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("replies", "failed", "throttled", "polygons"))
+    return rows.groupBy("provider", "hour_start").agg(*sums)
+
+
+def _sessions(spans: DataFrame) -> DataFrame:
+    # Spans that start within one slot are always one session, which bounds the rows of even the busiest request.
+    return merge_sessions(_merge_by(spans, _slot(SESSION_GAP_SECONDS, "started_at")))
+
+
 def _merge_by(spans: DataFrame, group: str) -> DataFrame:
     merged = (
         "min(started_at) AS started_at",

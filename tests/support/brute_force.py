@@ -416,6 +416,13 @@ class BruteForce:
     def archives(self):
         return [changed(row, members=gis_files.unzipped(row.zip_bytes) or {}) for row in self.table("source_archives")]
 
+    def archived_records(self, archive):
+        for name, content in archive.members.items():
+            if name.startswith("roll_") and name.endswith(".txt"):
+                text = content.decode("cp1252" if "tab" in name else "utf-8")
+                lines = dict(enumerate(text.replace("\r\n", "\n").split("\n"), 1))
+                yield from self.parse_roll(archive.src, f"{archive.archive_name}/{name}", name[5:-4], lines)
+
     @cached_property
     def layer_records(self):
         records = []

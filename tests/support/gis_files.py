@@ -116,7 +116,12 @@ def unzipped(data):
 
 
 def layer(stem, fields, records, prj=DEGREES, utf8=False, shape_type=5, deleted=()):
-    """The files of a layer. Each record is (cells, rings or None), with the rings in degrees."""
+    """The files of a layer. Each record is (cells, rings or None), with the rings in degrees.
+
+    A field is the name of a text, or (name, type letter, width, decimal places).
+    """
+    fields = [(field, "C", 24, 0) if isinstance(field, str) else field for field in fields]
+    widths = [width for _, _, width, _ in fields]
     body, index = bytearray(), bytearray()
     for number, (_, rings) in enumerate(records, 1):
         points = [value for ring in rings or () for vertex in ring for value in project(prj or "", *vertex)]
@@ -129,11 +134,11 @@ def layer(stem, fields, records, prj=DEGREES, utf8=False, shape_type=5, deleted=
     def headed(content):
         return struct.pack(">i20xi", 9994, 50 + len(content) // 2) + struct.pack("<ii64x", 1000, shape_type) + content
 
-    table = bytearray(struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + 24 * len(fields)))
-    table += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", 24) for name in fields) + b"\r"
+    table = bytearray(struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + sum(widths)))
+    table += b"".join(struct.pack("<11sc4xBB14x", *map(str.encode, field[:2]), *field[2:]) for field in fields) + b"\r"
     for number, (cells, _) in enumerate(records, 1):
         table += b"*" if number in deleted else b" "
-        table += b"".join(cell.encode("utf-8" if utf8 else "cp1252").ljust(24) for cell in cells)
+        table += b"".join(cell.encode("utf-8" if utf8 else "cp1252").ljust(width) for cell, width in zip(cells, widths))
     files = {"shp": headed(body), "shx": headed(index), "dbf": table, "prj": prj, "cpg": utf8 and "UTF-8"}
     return {f"{stem}.{ending}": content for ending, content in files.items() if content}
 

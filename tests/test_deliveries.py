@@ -55,14 +55,6 @@ def boundaries(truth):
     return [changed(winner, **{field: winner.cells.get(field.upper()) for field in fields}) for winner in winners]
 
 
-def archived_records(truth, archive):
-    for name, content in archive.members.items():
-        if name.startswith("roll_") and name.endswith(".txt"):
-            text = content.decode("cp1252" if "tab" in name else "utf-8")
-            lines = dict(enumerate(text.replace("\r\n", "\n").split("\n"), 1))
-            yield from truth.parse_roll(archive.src, f"{archive.archive_name}/{name}", name[5:-4], lines)
-
-
 def test_members(run, truth):
     expected = [
         (archive.archive_name, name, len(content), hashlib.md5(content).hexdigest())
@@ -139,6 +131,11 @@ def test_downloads_load_only_what_their_settings_name(spark, warehouse):
     absent = {"d.zip": "the named layer is absent", "ra.zip": "the named roll file is absent"}
     assert reasons == absent | {"cut.zip": "unreadable zip"}
 
+    # Neither a lost roll nor a new shape zip that was deliberately cut may remove what is stored.
+    failed = [zips[0], ("b2.zip", "parcel", "b", None, shapes[:99]), zips[-1]]
+    reloaded = deliveries.load_downloads(frame(spark, "source_archives", failed), sources, settings, warehouse)
+    assert_same(reloaded, loaded)
+
 
 def test_corrupt_deliveries_never_fail_the_job(spark):
     chance = random.Random(0)
@@ -206,7 +203,7 @@ def test_layer_from_deliveries_alone(run, data_dir, truth, boundaries):
         parcel_shapes=[changed(record, shape_id=i, raw_id=record.tax_id) for i, record in enumerate(records)],
         tract_shapes=[boundary for boundary in boundaries if boundary.layer_kind == "tract"],
     )
-    delivered.records = [record for archive in truth.archives for record in archived_records(truth, archive)]
+    delivered.records = [record for archive in truth.archives for record in truth.archived_records(archive)]
     expected = columns(delivered.layer, "src tax_id use_code units area x y tract tract_pct")
     assert_same(run(deliveries.delivered_parcel_layer), expected, relative=1e-7)
 
@@ -214,7 +211,7 @@ def test_layer_from_deliveries_alone(run, data_dir, truth, boundaries):
 def test_ingest_adds_nothing_when_repeated(spark, data_dir, archives, truth, warehouse):
     expected = []
     for shapes in grouped([r for r in truth.delivered if hasattr(r, "tax_id")], lambda r: r.archive_name).values():
-        records = archived_records(truth, shapes[0])
+        records = truth.archived_records(shapes[0])
         homes = truth.match(shapes, [record for record in records if truth.is_residential(record.src, record.use_code)])
         expected += columns(homes, "archive_name src record_no tax_id use_code units geom")
     sources = Study(spark, data_dir).sources

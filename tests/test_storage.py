@@ -5,7 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from parcelreach.sources.files import read_files, write_files
+from parcelreach.sources.buckets import Buckets
+from parcelreach.sources.files import write_files
+from parcelreach.sources.listing import read_files
+from parcelreach.sources.merges import append_partials, lookup, upsert
 from parcelreach.workspace import checkpoint, scratch_path, shared_folder
 from tests.support.frames import assert_same, frame
 
@@ -22,7 +25,7 @@ def test_upserts_replace_and_clear_whole_keys(spark, warehouse, partition_by):
     expected = []
     for rows, cleared in steps:
         gone = frame(spark, "key string", [(key,) for key in cleared])
-        warehouse.upsert("t", frame(spark, "key string, n int", rows), ["key"], gone, partition_by)
+        upsert(warehouse, "t", frame(spark, "key string, n int", rows), ["key"], gone, partition_by)
         expected = [row for row in expected if row[0] not in [*cleared, *dict(rows)]] + rows
         assert_same(warehouse.read("t"), expected)
 
@@ -34,21 +37,43 @@ def test_many_upserts_leave_other_partitions_and_the_partitioning_alone(spark, w
     warehouse.replace("t", frame(spark, "src string, n int", [(src, 0) for src in "abc"]), partition_by="src")
     untouched = {file for file in files() if file[0] != "b"}
     for n in range(1, 21):
-        warehouse.upsert("t", frame(spark, "src string, n int", [("b", n)]), ["src", "n"])
+        upsert(warehouse, "t", frame(spark, "src string, n int", [("b", n)]), ["src", "n"])
     assert untouched < files() and all(f"/src={src}/" in name for src, name in files())
     assert warehouse.read("t").count() == 23
 
 
-def test_a_small_batch_reads_and_writes_only_its_bucket(spark, warehouse, tmp_path):
-    warehouse.upsert("t", spark.range(1000).selectExpr("id", "0 AS n"), ["id"])
-    [(home,)] = warehouse.read("t").where("id = 7").selectExpr("input_file_name()").collect()
+def test_a_small_batch_reads_and_writes_only_its_partition(spark, warehouse, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "0 AS n", "string(id % 16) AS region")
+    upsert(warehouse, "t", rows, ["id"], partition_by="region")
     for file in tmp_path.rglob("*.parquet"):
-        if f"/{file.parent.name}/" not in home:
+        if file.parent.name != "region=7":
             file.write_text("Deliberately damaged, so that reading it would fail.")
-    batch = frame(spark, "id bigint, n int", [(7, 1)])
-    warehouse.upsert("t", batch, ["id"])
-    assert_same(warehouse.lookup("t", batch, ["id"]), [(7, 1)])
-    assert len(list(tmp_path.rglob("_write=v1-*/_bucket=*"))) == 1
+    batch = frame(spark, "id bigint, n int, region string", [(7, 1, "7")])
+    upsert(warehouse, "t", batch, ["id"])
+    assert_same(lookup(warehouse, "t", batch, ["id"]), [(7, 1, "7")])
+    assert len(list(tmp_path.rglob("*-part/region=*"))) == 1 and warehouse.changed_partitions("t", 1) == ["7"]
+
+
+def test_a_batch_of_scattered_keys_writes_only_its_own_rows(spark, warehouse):
+    def totals(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    sizes = []
+    for version, step in ((0, 1), (1, 1000), (1, 1000), (2, 1000), (3, 1000)):
+        append_partials(warehouse, "t", spark.range(0, 100_000, step).selectExpr("id", "1L AS n"), totals, version, 3)
+        sizes.append(warehouse.read("t").count())
+    assert sizes == [100_000, 100_100, 100_100, 100_200, 100_000]
+    assert_same(totals(warehouse.read("t")).groupBy("n").count(), [(1, 99_900), (4, 100)])
+
+
+def test_a_bucketed_table_keeps_its_buckets_while_partitions_are_replaced(spark, warehouse):
+    rows = list(enumerate(["o'brien", "a/b ${c}\\", "", None, "01"] * 6))
+    layout = {"partition_by": "src", "buckets": Buckets("id", 3)}
+    first = warehouse.replace("t", frame(spark, "id long, src string", rows), **layout)
+    warehouse.extend("t", frame(spark, "id long, src string", [(99, "01")]), emptied=["", "o'brien"])
+    assert_same(first, rows)
+    assert_same(warehouse.read("t"), [(99, "01"), *(row for row in rows if row[0] % 5 in (1, 3))])
+    assert_same(warehouse.read("t").where("id IN (3, 99)"), [(3, None), (99, "01")])
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
@@ -60,10 +85,10 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
 
 def test_a_version_is_applied_once(spark, warehouse):
     for value in (1, 2):
-        warehouse.upsert("t", spark.range(1).selectExpr("id", f"{value} AS n"), ["id"], version=3)
+        upsert(warehouse, "t", spark.range(1).selectExpr("id", f"{value} AS n"), ["id"], version=3)
     assert_same(warehouse.read("t"), [(0, 1)])
     with pytest.raises(ValueError, match="past version 0"):
-        warehouse.upsert("t", warehouse.read("t"), ["id"], version=0)
+        upsert(warehouse, "t", warehouse.read("t"), ["id"], version=0)
 
 
 def test_files_keep_their_names_and_order(spark, tmp_path):

@@ -21,8 +21,8 @@ def replay(spark, data_dir, tmp_path, warehouse, monkeypatch, configure):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def stop_after_second_write(stored, *arguments, upsert=warehouse.upsert, **options):
-        upsert(stored, *arguments, **options)
+    def stop_after_second_write(stored, *arguments, extend=warehouse.extend, **options):
+        extend(stored, *arguments, **options)
         if warehouse.next_version(stored) == 2:
             raise InterruptedError("stopped for the test")
 
@@ -34,7 +34,7 @@ def replay(spark, data_dir, tmp_path, warehouse, monkeypatch, configure):
             pq.write_table(table.filter([chosen == batch for chosen in batches]), landing / f"{batch}.parquet")
         stream = stream_table(spark, str(landing), name, files_per_batch=1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            patch.setattr(warehouse, "upsert", stop_after_second_write)
+            patch.setattr(warehouse, "extend", stop_after_second_write)
             start(stream).awaitTermination()
         start(stream).awaitTermination()
 
@@ -66,7 +66,7 @@ def test_provider_health(replay, truth, warehouse):
         for hour, log in hours.items()
         for statuses in [[reply.http_status for reply in log]]
     ]
-    assert_same(warehouse.read(replies.PROVIDER_HEALTH), expected)
+    assert_same(replies.current_provider_health(warehouse), expected)
 
 
 def test_retry_sessions(replay, requests, warehouse):
@@ -79,7 +79,7 @@ def test_retry_sessions(replay, requests, warehouse):
                 sessions.append([])
             sessions[-1].append(reply)
         expected += [(*request, s[0].received_at, s[-1].received_at, len(s), any(r.geom for r in s)) for s in sessions]
-    assert_same(warehouse.read(replies.RETRY_SESSIONS), expected)
+    assert_same(replies.current_retry_sessions(warehouse), expected)
 
 
 def test_accounts(spark, data_dir, replay, truth, warehouse):
