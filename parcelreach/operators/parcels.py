@@ -14,8 +14,11 @@ from parcelreach.operators.geometry import with_measures
 from parcelreach.operators.skew import join_summary, salt_both, salted_join
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.settings import MAX_PARCEL_AREA
+from parcelreach.workspace import snapshot
 
 ACCOUNT = ("src", "tax_id")
+# Parcels that agree in the first two columns are duplicates, and rank by the other two.
+DUPLICATE, PARCEL = ("tax_id", "geohash"), ("src", "shape_id")
 SHAPES_PER_SLICE = 1000
 
 
@@ -54,31 +57,50 @@ def every_match(
     return residential_parcels(*sliced, on=(*on, "slice")).drop("slice")
 
 
-def first_records(records: DataFrame) -> DataFrame:
+def first_records(records: DataFrame, on: Sequence[str] = ACCOUNT) -> DataFrame:
     """Each account's first record by file and line, with the account's number of records as ``copies``."""
     first = F.expr("min(struct(file_name, line_no, use_code, units)) AS first")
-    accounts = records.where("tax_id IS NOT NULL").groupBy(*ACCOUNT).agg(first, F.expr("count(*) AS copies"))
-    return accounts.select(*ACCOUNT, "first.*", "copies")
+    accounts = records.where("tax_id IS NOT NULL").groupBy(*on).agg(first, F.expr("count(*) AS copies"))
+    return accounts.select(*on, "first.*", "copies")
 
 
-def distinct_parcels(shapes: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The deduplicated ``residential_parcels``, measured, without their geometry and with at most one row per shape.
+def candidate_parcels(shapes: DataFrame, accounts: DataFrame, on: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The ``residential_parcels``, measured, without their geometry and with at most one row per shape.
 
     Of a shape's matches only its account's first record can survive deduplication. So the join is made with
     ``accounts``, the ``first_records``, and never multiplies an account's shapes by its records. A shape with missing
     geometry has no duplicates: its one row stands for as many parcels as it has ``copies``.
     """
     measured = with_measures(possible_homes(shapes))
-    measured = measured.select(*ACCOUNT, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")
-    return dedupe_parcels(residential_parcels(measured, accounts))
+    measured = measured.select(*on, "shape_id", "has_roll", "use_code", "geohash", "area", "x", "y")
+    return residential_parcels(measured, accounts, on).fillna({"copies": 1})
+
+
+def distinct_parcels(shapes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``candidate_parcels``, deduplicated."""
+    return dedupe_parcels(candidate_parcels(shapes, accounts))
+
 
+def with_place(candidates: DataFrame, name: str = "place") -> DataFrame:
+    """Says of each stored candidate whether it is 'displaced' by a duplicate, else 'oversize', or else in the 'layer'.
 
-def with_every_record(parcels: DataFrame, records: DataFrame, shapes_per_slice: int = SHAPES_PER_SLICE) -> DataFrame:
-    """Spells out the ``distinct_parcels`` with missing geometry, as one row for each record of their account."""
+    Few parcels have duplicates, so the others usually aren't shuffled to learn that they stay.
+    """
+    rank = F.struct(*PARCEL)
+    groups = candidates.dropna(subset=DUPLICATE).groupBy(*DUPLICATE)
+    contests = groups.agg(F.min(rank).alias("winner"), F.count("*").alias("rivals")).where("rivals > 1").drop("rivals")
+    place = F.when(rank > F.col("winner"), "displaced").when(is_oversize(), "oversize").otherwise("layer")
+    return candidates.join(snapshot(contests), list(DUPLICATE), "left").withColumn(name, place).drop("winner")
+
+
+def with_every_record(
+    parcels: DataFrame, records: DataFrame, shapes_per_slice: int = SHAPES_PER_SLICE, on: Sequence[str] = ACCOUNT
+) -> DataFrame:
+    """Spells out the ``candidate_parcels`` with missing geometry, as one row for each record of their account."""
     stands_for_several = F.expr("area IS NULL AND copies > 1")
     shapes = parcels.where(stands_for_several).drop("use_code", "units", "copies")
-    each = records.selectExpr(*ACCOUNT, "use_code", "units", "1L AS copies")
-    return parcels.where(~stands_for_several).unionByName(salted_join(shapes, each, ACCOUNT, shapes_per_slice))
+    each = records.selectExpr(*on, "use_code", "units", "1L AS copies")
+    return parcels.where(~stands_for_several).unionByName(salted_join(shapes, each, on, shapes_per_slice))
 
 
 def dedupe_parcels(parcels: DataFrame) -> DataFrame:

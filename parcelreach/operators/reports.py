@@ -86,17 +86,25 @@ def with_measures_named(reports: DataFrame) -> DataFrame:
     return reports.selectExpr("*", f"CASE family {headers} END AS measures")
 
 
+def catchment_weights(matches: DataFrame, *by: str) -> DataFrame:
+    """The weight of the parcels strictly inside each institution's polygons, per tract, trip and the columns ``by``.
+
+    ``matches`` is the spatial join of the weighted parcels. A parcel counts once per institution however many of its
+    campuses reach it.
+    """
+    key = "tract", "opeid8", *TRIP, *by
+    inside = matches.where("NOT on_border").select("shard", "shape_id", "tract_pct", *key).distinct()
+    return inside.groupBy(*key).agg(F.expr("sum(tract_pct) AS tract_pct"))
+
+
 def institution_population(
-    matches: DataFrame, census: DataFrame, campuses: DataFrame, totals: DataFrame, minutes: Sequence[int]
+    weights: DataFrame, census: DataFrame, campuses: DataFrame, totals: DataFrame, minutes: Sequence[int]
 ) -> DataFrame:
-    """The working-age people strictly inside each institution's polygons, and a row of the region's ``totals``.
+    """The working-age people behind the ``catchment_weights``, and a row of the region's ``totals``.
 
-    ``matches`` is the spatial join of the weighted parcels. A parcel counts once per institution however many of its
-    campuses reach it. An empty catchment has null sums.
+    An empty catchment has null sums.
     """
     key = ["opeid8", *TRIP]
-    inside = matches.where("NOT on_border").select("shard", "shape_id", "tract", "tract_pct", *key).distinct()
-    weights = inside.groupBy("tract", *key).agg(F.expr("sum(tract_pct) AS tract_pct"))
     sums = (F.expr(f"sum(pop_{group}) AS {measure}") for group, measure in zip(GROUPS, WORKING_AGE))
     reached = apportion(weights, census).groupBy(*key).agg(*sums)
     expected = per_trip(institutions(campuses), minutes).withColumn("provider", preferred_provider())

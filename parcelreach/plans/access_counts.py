@@ -1,22 +1,26 @@
-"""The stored number of campuses in reach of each parcel, built at once or kept up as polygons arrive."""
+"""The stored number of campuses in reach of each parcel, built at once or kept up as parcels and polygons change."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.functions.geo import map_region
 from parcelreach.operators.access import access_cube, count_changes, polygon_changes, scenario_index
 from parcelreach.operators.campuses import scenarios
 from parcelreach.operators.isochrones import POLYGON_KEY, preferred_files, usable_polygons
+from parcelreach.operators.reports import catchment_weights
 from parcelreach.plans.isochrones import harvest
-from parcelreach.plans.parcels import build_parcel_layer
+from parcelreach.plans.parcels import PARCELS, build_parcel_layer
 from parcelreach.plans.study import Study, stored_parcels
 from parcelreach.settings import STUDY_MINUTES
+from parcelreach.sources.merges import append_partials, lookup, upsert
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel, snapshot
 
 ACCESS_COUNTS = "access_counts"
+CATCHMENTS = "catchment_weights"
 SCENARIOS = "scenarios"
 COUNTS = "mode_counts"
 COUNTED_POLYGONS = "counted_polygons"
@@ -25,32 +29,59 @@ COUNT_KEY = ["shape_id", "travel_mode"]
 _WEIGHTED = ("shape_id", "tract", "tract_pct")
 
 
-class Reach:
-    """Which campuses reach which parcels within some durations. One prepared spatial join serves every use.
+class Reach(NamedTuple):
+    """The weighted parcels, their counts in each scenario of the grid, and their weights by institution."""
 
-    With a ``warehouse``, the ``counts`` replace its table ``access_counts`` and are read from there, and the ``grid``
-    replaces ``scenarios``.
+    parcels: DataFrame
+    counts: DataFrame
+    catchments: DataFrame
+    grid: DataFrame
+
+
+def count_campuses(study: Study, minutes: Sequence[int] = (STUDY_MINUTES,), layer: DataFrame | None = None) -> Reach:
+    """Which campuses reach the study's parcels, or those of a stored ``layer`` with their ``src``, in some durations.
+
+    One prepared spatial join serves every use.
     """
+    county = [] if layer is None else ["src"]
+    parcels, index, grid = in_parallel(
+        study.spark,
+        lambda: (study.parcels if layer is None else layer).select(*_WEIGHTED, *county, "x", "y"),
+        lambda: scenario_index(study.isochrones(minutes), "opeid8"),
+        lambda: checkpoint(scenarios(study.campuses, minutes)),
+    )
+    matches = index.join(parcels)
+    return Reach(parcels, access_cube(matches, [*_WEIGHTED, *county]), catchment_weights(matches, *county), grid)
+
 
-    def __init__(
-        self,
-        study: Study,
-        minutes: Sequence[int] = (STUDY_MINUTES,),
-        by_institution: bool = False,
-        warehouse: Warehouse | None = None,
-    ):
-        further = ["opeid8"] if by_institution else []
-        self.parcels, index, self.grid = in_parallel(
+def update_counts(study: Study, warehouse: Warehouse, minutes: Sequence[int] = (STUDY_MINUTES,)) -> Reach:
+    """Brings ``access_counts`` and ``catchment_weights`` in line with the stored layer, and returns them as stored.
+
+    If only some counties' parcels have changed since the last time, only those are counted again. The counts are laid
+    out like the layer, so that the two join bucket by bucket. ``scenarios`` comes last and says what they stand on.
+    """
+    layer, changed = stored_parcels(warehouse), None
+    if warehouse.has(SCENARIOS) and (last := warehouse.read(SCENARIOS).first()).basis == _basis(warehouse, minutes):
+        changed = warehouse.changed_partitions(PARCELS, last.layer)
+    if changed is None:
+        reach = count_campuses(study, minutes, layer)
+        in_parallel(
+            study.spark,
+            lambda: warehouse.replace(ACCESS_COUNTS, reach.counts, **warehouse.layout(PARCELS)._asdict()),
+            lambda: warehouse.replace(CATCHMENTS, reach.catchments),
+        )
+    elif changed:
+        reach = count_campuses(study, minutes, layer.where(is_changed := F.col("src").isin(changed)))
+        others = warehouse.read(CATCHMENTS).where(~is_changed)
+        in_parallel(
             study.spark,
-            lambda: study.parcels.select(*_WEIGHTED, "x", "y"),
-            lambda: scenario_index(study.isochrones(minutes), *further),
-            lambda: checkpoint(scenarios(study.campuses, minutes)),
+            lambda: warehouse.extend(ACCESS_COUNTS, reach.counts, changed),
+            lambda: warehouse.replace(CATCHMENTS, others.unionByName(reach.catchments)),
         )
-        self.matches = index.join(self.parcels)
-        self.counts = access_cube(self.matches, _WEIGHTED)
-        if warehouse:
-            self.counts = warehouse.replace(ACCESS_COUNTS, self.counts)
-            warehouse.replace(SCENARIOS, self.grid.withColumn("layer", F.lit(warehouse.next_version("parcels"))))
+    if changed != []:
+        stamp = {"layer": F.lit(warehouse.next_version(PARCELS)), "basis": F.lit(_basis(warehouse, minutes))}
+        warehouse.replace(SCENARIOS, reach.grid.withColumns(stamp))
+    return Reach(layer, *map(warehouse.read, (ACCESS_COUNTS, CATCHMENTS, SCENARIOS)))
 
 
 class ModeCounts:
@@ -73,21 +104,27 @@ class ModeCounts:
         arrived = snapshot(usable_polygons(preferred_files(files, [STUDY_MINUTES])))
         if warehouse.next_version(COUNTS) < version:
             self._apply(warehouse.read(COUNTED_POLYGONS).where(f"version = {version - 1}"), version - 1)
-        counted = warehouse.lookup(COUNTED_POLYGONS, arrived, POLYGON_KEY) if version else arrived.limit(0)
+        counted = self._counted(arrived) if version else arrived.limit(0)
         changes = checkpoint(polygon_changes(counted, arrived).withColumn("version", F.lit(version)))
-        warehouse.upsert(COUNTED_POLYGONS, changes, POLYGON_KEY, version=version)
+        append_partials(warehouse, COUNTED_POLYGONS, changes, _latest_polygons, version)
         return self._apply(changes, version)
 
+    def _counted(self, arrived: DataFrame) -> DataFrame:
+        """The counted polygons with the keys of the arrived ones. Outlines are read only from batches that have any."""
+        held = self._warehouse.read(COUNTED_POLYGONS).join(arrived, list(POLYGON_KEY), "left_semi")
+        versions = [version for (version,) in held.select("version").distinct().collect()]
+        return _latest_polygons(held.where(F.col("version").isin(versions)))
+
     def _apply(self, changes: DataFrame, version: int) -> DataFrame:
         warehouse, before = self._warehouse, "0L"
         moved = count_changes(self._parcels, self._campuses, changes).withColumn("region", map_region("x", "y"))
         if warehouse.has(COUNTS):
             moved, before = snapshot(moved), "coalesce(institution_count, 0)"
-            moved = moved.join(warehouse.lookup(COUNTS, moved, COUNT_KEY).drop("region"), COUNT_KEY, "left")
+            moved = moved.join(lookup(warehouse, COUNTS, moved, COUNT_KEY).drop("region"), COUNT_KEY, "left")
         both = f"{before} AS count_before", f"{before} + change AS count_after"
         updated = checkpoint(moved.selectExpr(*COUNT_KEY, "region", *both))
         counts = updated.selectExpr(*COUNT_KEY, "region", "count_after AS institution_count")
-        warehouse.upsert(COUNTS, counts, COUNT_KEY, partition_by="region", version=version)
+        upsert(warehouse, COUNTS, counts, COUNT_KEY, partition_by="region", version=version)
         return updated.drop("region")
 
 
@@ -97,22 +134,35 @@ def counted_scenarios(warehouse: Warehouse) -> list[str]:
     Counts that are older than the stored layer are refused, since its new parcels would seem out of all reach.
     """
     rows = warehouse.read(SCENARIOS).select("scenario", "layer").distinct().collect()
-    if any(row.layer != warehouse.next_version("parcels") for row in rows):
+    if any(row.layer != warehouse.next_version(PARCELS) for row in rows):
         raise ValueError("The parcel layer has changed since the campuses were counted: run the analysis again.")
     return sorted(row.scenario for row in rows)
 
 
+def counted_minutes(warehouse: Warehouse) -> list[int]:
+    """The durations of the stored counts, or the study's own if there are none yet."""
+    if not warehouse.has(SCENARIOS):
+        return [STUDY_MINUTES]
+    return sorted(minutes for (minutes,) in warehouse.read(SCENARIOS).select("travel_minutes").distinct().collect())
+
+
+def with_counts(layer: DataFrame, warehouse: Warehouse, labels: Sequence[str], *summary: Column) -> DataFrame:
+    """Adds aggregates of each stored parcel's counts in some scenarios. Neither side is shuffled for that."""
+    counts = warehouse.read(ACCESS_COUNTS).where(F.col("scenario").isin(*labels))
+    return layer.join(counts.groupBy("shape_id").agg(*summary).hint("merge"), "shape_id", "left")
+
+
 def store_mapped_layer(study: Study, warehouse: Warehouse) -> Warehouse:
     """Stores all that maps and exports start from: the parcel layer and its access counts."""
     build_parcel_layer(study, warehouse)
-    study.parcels = stored_parcels(warehouse)
-    Reach(study, warehouse=warehouse)
+    update_counts(study, warehouse)
     return warehouse
 
 
 def parcel_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parcel and scenario, the campuses within 30 minutes. Counts of 0 have no row."""
-    return Reach(Study(spark, data_dir), warehouse=Warehouse.scratch(spark)).counts.drop("tract", "tract_pct")
+    counts = count_campuses(Study(spark, data_dir)).counts
+    return Warehouse.scratch(spark).replace(ACCESS_COUNTS, counts).drop("tract", "tract_pct")
 
 
 def access_count_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +175,13 @@ def access_count_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ModeCounts(warehouse, parcels, study.campuses)
     counts.add_files(files)
     return counts.add_files(harvested)
+
+
+def _basis(warehouse: Warehouse, minutes: Sequence[int]) -> str:
+    """All that the stored counts depend on but the layer. Their own versions give away a count that was stopped."""
+    versions = [warehouse.next_version(table) for table in ("campuses", "isochrones", ACCESS_COUNTS, CATCHMENTS)]
+    return f"versions {versions}, minutes {sorted(minutes)}"
+
+
+def _latest_polygons(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*POLYGON_KEY).agg(F.max_by(F.struct("*"), "version").alias("latest")).select("latest.*")

@@ -1,66 +1,40 @@
-"""Extending the stored parcel layer by further counties, without loading the others again."""
+"""Loading whole counties into the stored parcel layer, without loading the others again."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.operators import parcels
-from parcelreach.plans.parcels import (
-    LOADED_COUNTIES,
-    OVERSIZE_PARCELS,
-    STORED_COLUMNS,
-    build_parcel_layer,
-    oversize_parcels,
-    place_parcels,
-    with_outlines,
-)
+from parcelreach.plans.layer_changes import change_layer, county_events, finish_change, stored_candidates
+from parcelreach.plans.parcels import LOADED_COUNTIES, PARCELS, build_parcel_layer, with_outlines
 from parcelreach.plans.study import Study
+from parcelreach.sources.merges import partitions_of
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint, in_parallel, snapshot
-
-_PARCEL = ["src", "shape_id"]
-_DUPLICATE = ["tax_id", "geohash"]
+from parcelreach.workspace import checkpoint, snapshot
 
 
-def add_counties(study: Study, warehouse: Warehouse) -> DataFrame:
+def add_counties(study: Study, warehouse: Warehouse, reloaded: Sequence[str] = ()) -> DataFrame:
     """Merges the active counties that the stored layer lacks into it, and lists the parcels in tracts that change.
 
-    The result equals a build with all these counties at once. A new parcel can displace a stored duplicate, or lose to
-    one, even to one that was dropped for its size. Only counties with a changed parcel are rewritten.
+    Active counties that are named as ``reloaded`` replace all that is stored of them, earlier deliveries included.
 
-    Each write can be repeated, and the list of loaded counties comes last, so a stopped run is simply run again.
+    The result equals a build with all these counties at once. A new parcel can displace a stored duplicate, or lose to
+    one, even to one that was dropped for its size. Only counties with a changed parcel are rewritten, and a stopped
+    run is simply run again.
     """
-    due = snapshot(study.sources.where("active").join(warehouse.read(LOADED_COUNTIES), "src", "left_anti"))
-    is_new = F.col("src").isin([row.src for row in due.select("src").collect()])
-    inputs = {name: study.table(name).where(is_new) for name in ("parcel_shapes", "roll_lines")}
-    arriving = Study(study.spark, county_sources=due, **inputs)
-    records, tracts = in_parallel(study.spark, lambda: checkpoint(arriving.residential_records), lambda: study.tracts)
-    arrivals = checkpoint(parcels.distinct_parcels(arriving.active_shapes, parcels.first_records(records)))
-
-    layer, oversize = warehouse.read("parcels"), warehouse.read(OVERSIZE_PARCELS)
-    held = layer.select(*_DUPLICATE, *_PARCEL).union(oversize.select(*_DUPLICATE, *_PARCEL))
-    duels = arrivals.join(held.where(~is_new).select(*_DUPLICATE, F.struct(*_PARCEL).alias("rival")), _DUPLICATE)
-    losers = snapshot(duels.selectExpr("inline(array(greatest(struct(src, shape_id), rival)))"))
-    winners = arrivals.join(losers, _PARCEL, "left_anti")
-    placed = place_parcels(winners, records, tracts).join(layer.where(is_new), _PARCEL, "left_anti")
-    added = snapshot(with_outlines(placed.withColumn("tract_pct", F.lit(None).cast("double")), arriving))
-    removed = layer.join(losers, _PARCEL, "left_semi")
-
-    changed_tracts = snapshot(added.select("tract").union(removed.select("tract")).dropna().distinct())
-    before = layer.join(changed_tracts, "tract", "left_semi")
-    after = before.join(losers, _PARCEL, "left_anti").unionByName(added).drop("tract_pct")
-    after = snapshot(parcels.area_weights(after).select(*STORED_COLUMNS))
-
-    land = changed_tracts.join(parcels.tract_land(after), "tract", "left")
-    census = warehouse.read("census").join(land.selectExpr("tract", "struct(residential_area) AS now"), "tract", "left")
-    area = F.expr("if(now IS NULL, residential_area, now.residential_area)")
-    warehouse.replace("census", census.withColumn("residential_area", area).drop("now"))
-    dropped = oversize.where(~is_new).join(losers, _PARCEL, "left_anti").unionByName(oversize_parcels(winners))
-    dropped = warehouse.replace(OVERSIZE_PARCELS, dropped)
-    warehouse.upsert("parcels", after, _PARCEL, cleared=removed)
-    distinct = warehouse.read("parcels").select(dropped.columns).union(dropped).withColumn("copies", F.lit(1))
-    warehouse.replace("oversize_audit", parcels.removal_audit(distinct))
-    warehouse.replace(LOADED_COUNTIES, warehouse.read(LOADED_COUNTIES).union(due.select("src")))
-    return _changes(before, after.where("tract IS NOT NULL"))
+    before, version = warehouse.read(PARCELS), warehouse.next_version(PARCELS)
+    finish_change(warehouse)
+    staying = warehouse.read(LOADED_COUNTIES).where(~F.col("src").isin(*reloaded))
+    due = snapshot(study.sources.where("active").join(staying, "src", "left_anti"))
+    if counties := partitions_of(due, "src"):
+        is_due = F.col("src").isin(counties)
+        inputs = {name: study.table(name).where(is_due) for name in ("parcel_shapes", "roll_lines")}
+        arrivals = _candidates(Study(study.spark, county_sources=due, **inputs))
+        arrivals = _with_free_ids(arrivals, stored_candidates(warehouse).where(~is_due))
+        change_layer(warehouse, arrivals, county_events(due, "loaded"))
+    rewritten = warehouse.changed_partitions(PARCELS, version)
+    return _changes(before.where(F.col("src").isin(rewritten)), warehouse.read(PARCELS, rewritten))
 
 
 def county_expansion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +42,28 @@ def county_expansion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
     build_parcel_layer(study, warehouse)
     wider = Study(spark, data_dir, county_sources=study.sources.withColumn("active", F.lit(True)))
-    wider.tracts = study.tracts
     return add_counties(wider, warehouse)
 
 
+def _candidates(study: Study) -> DataFrame:
+    records = checkpoint(study.residential_records)
+    candidates = checkpoint(parcels.candidate_parcels(study.active_shapes, parcels.first_records(records)))
+    return snapshot(with_outlines(parcels.with_every_record(candidates, records), study))
+
+
+def _with_free_ids(arrivals: DataFrame, others: DataFrame) -> DataFrame:
+    """Shapes from zips are numbered anew by every load. If their ids are taken they move past all others, in order."""
+    if others.join(arrivals, "shape_id", "left_semi").isEmpty():
+        return arrivals
+    shift = others.agg(F.max("shape_id")).first()[0] + 1 - arrivals.agg(F.min("shape_id")).first()[0]
+    return arrivals.withColumn("shape_id", F.col("shape_id") + shift)
+
+
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key = ["shape_id", "src", "tract"]
-    was = before.selectExpr(*key, "true AS was", "tract_pct AS pct_before")
-    now = after.selectExpr(*key, "true AS stays", "tract_pct AS pct_after")
+    was = before.where("tract IS NOT NULL").selectExpr(*key, "true AS was", "tract_pct AS pct_before")
+    now = after.where("tract IS NOT NULL").selectExpr(*key, "true AS stays", "tract_pct AS pct_after")
     change = "CASE WHEN was AND stays THEN 'reweighted' WHEN was THEN 'removed' ELSE 'added' END AS change"
-    return was.join(now, key, "full").selectExpr(*key, change, "pct_before", "pct_after")
+    compared = snapshot(was.join(now, key, "full").selectExpr(*key, change, "pct_before", "pct_after"))
+    tracts = compared.where("change != 'reweighted'").select("tract")
+    return compared.join(tracts, "tract", "left_semi").select(compared.columns)

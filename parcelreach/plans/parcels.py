@@ -1,6 +1,6 @@
 """Jobs that build and check the weighted layer of residential parcels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.operators import parcels
@@ -9,13 +9,21 @@ from parcelreach.operators.geometry import with_size
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.study import Study
 from parcelreach.settings import GROUPS
+from parcelreach.sources.buckets import Buckets
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint, in_parallel
+from parcelreach.workspace import checkpoint, in_parallel, small_table
 
-OVERSIZE_PARCELS = "oversize_parcels"
+PARCELS = "parcels"
+RESERVE = "reserve_parcels"
 LOADED_COUNTIES = "loaded_counties"
+DELIVERED_ACCOUNTS = "delivered_accounts"
+LAST_CHANGE = "last_layer_change"
+
 LAYER_COLUMNS = ("shape_id", "src", "tax_id", "use_code", "units", "area", "ctr_x", "ctr_y", "tract", "tract_pct")
-STORED_COLUMNS = (*LAYER_COLUMNS, "geom", "geohash")
+STORED_COLUMNS = (*LAYER_COLUMNS, "geom", "geohash", "archive_name", "record_no")
+CANDIDATE_COLUMNS = tuple(name for name in STORED_COLUMNS if name not in ("tract", "tract_pct"))
+# A delivered parcel comes without a shape id. It is stored under one from here upwards, far below those of any layer.
+FIRST_DELIVERED_ID = -(2**63) + 1
 
 
 def stage_counties(study: Study, warehouse: Warehouse, keep_staging: bool) -> list[DataFrame]:
@@ -51,46 +59,69 @@ def load_county_parcels(study: Study, warehouse: Warehouse, keep_staging: bool =
 def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool = False) -> DataFrame:
     """Replaces the weighted layer ``parcels`` and its ``oversize_audit``, and adds each tract's land to ``census``.
 
-    Parcels go through the joins as a few numbers. Their outlines are fetched again only for the final write. The
-    ``oversize_parcels`` and ``loaded_counties`` are stored too, so that further counties can be merged in later.
+    Parcels go through the joins as a few numbers. Their outlines are fetched again only for the final write, which is
+    by county and in buckets of ``shape_id``. Oversize and displaced parcels go to ``reserve_parcels``, from where
+    they can compete again when the layer is changed. Any earlier changes are forgotten.
     """
+    spark = study.spark
     shapes, records = stage_counties(study, warehouse, keep_staging)
-    records, tracts = in_parallel(study.spark, lambda: checkpoint(records), lambda: study.tracts)
-    distinct = checkpoint(parcels.distinct_parcels(shapes, parcels.first_records(records)).drop("file_name", "line_no"))
-    placed = checkpoint(place_parcels(distinct, records, tracts))
-    layer = with_outlines(parcels.area_weights(placed), study)
+    records, tracts = in_parallel(spark, lambda: checkpoint(records), lambda: study.tracts)
+    matched = checkpoint(parcels.candidate_parcels(shapes, parcels.first_records(records)).drop("file_name", "line_no"))
+    candidates, size = in_parallel(spark, lambda: parcels.with_place(matched), matched.count)
+    if marker := unfinished_change(warehouse):
+        warehouse.root.add_text(marker, "")
     if warehouse.has("census"):
         census = warehouse.read("census").drop("residential_area")
     else:
         census = study.table("tract_shapes").withColumnRenamed("geoid", "tract")
-    land = parcels.tract_land(placed).select("tract", "residential_area")
+
+    def store_layer() -> DataFrame:
+        placed = checkpoint(place_parcels(candidates.where("place = 'layer'"), records, tracts))
+        layer = with_outlines(parcels.area_weights(placed), study).select(*STORED_COLUMNS)
+        land = parcels.tract_land(placed).select("tract", "residential_area")
+        buckets = Buckets.sized(spark, "shape_id", size)
+        return in_parallel(
+            spark,
+            lambda: warehouse.replace(PARCELS, layer, partition_by="src", buckets=buckets),
+            lambda: warehouse.replace("census", census.join(land, "tract", "left")),
+        )[0]
+
+    reserve = with_outlines(candidates.where("place != 'layer'"), study).select(*CANDIDATE_COLUMNS, "place")
+    no_accounts = small_table(spark, [], "src string, tax_id string, fetched_at timestamp, archive_name string")
     stored, *_ = in_parallel(
-        study.spark,
-        lambda: warehouse.replace("parcels", layer, partition_by="src"),
-        lambda: warehouse.replace(OVERSIZE_PARCELS, oversize_parcels(distinct)),
+        spark,
+        store_layer,
+        lambda: warehouse.replace(RESERVE, reserve, partition_by="src"),
         lambda: warehouse.replace(LOADED_COUNTIES, study.sources.where("active").select("src")),
-        lambda: warehouse.replace("oversize_audit", parcels.removal_audit(distinct)),
-        lambda: warehouse.replace("census", census.join(land, "tract", "left")),
+        lambda: warehouse.replace(DELIVERED_ACCOUNTS, no_accounts, partition_by="src"),
+        lambda: warehouse.replace("oversize_audit", parcels.removal_audit(candidates.where("place != 'displaced'"))),
     )
-    return stored.drop("geohash")
+    return stored.select(*LAYER_COLUMNS, "geom")
 
 
-def place_parcels(distinct: DataFrame, records: DataFrame, tracts: PolygonIndex) -> DataFrame:
-    """The distinct parcels of plausible size, each with its ``tract``. Those without an outline have none."""
-    located = parcels.assign_tracts(parcels.drop_oversize(distinct.where("x IS NOT NULL")), tracts)
-    unlocated = parcels.with_every_record(distinct.where("x IS NULL"), records)
+def place_parcels(survivors: DataFrame, records: DataFrame, tracts: PolygonIndex) -> DataFrame:
+    """The parcels, each with its ``tract``. Those without an outline have none."""
+    located = parcels.assign_tracts(survivors.where("x IS NOT NULL"), tracts)
+    unlocated = parcels.with_every_record(survivors.where("x IS NULL"), records)
     return located.unionByName(unlocated, allowMissingColumns=True)
 
 
-def with_outlines(weighted: DataFrame, study: Study) -> DataFrame:
-    """Weighted parcels in the columns of the stored layer."""
-    outlined = weighted.join(study.home_outlines, "shape_id")
-    return outlined.withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"}).select(*STORED_COLUMNS)
+def with_outlines(measured: DataFrame, study: Study) -> DataFrame:
+    """Parcels of the study's own shapes, with the further columns that they are stored with."""
+    outlined = measured.join(study.home_outlines, "shape_id").withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"})
+    return outlined.selectExpr("*", "string(NULL) AS archive_name", "bigint(NULL) AS record_no")
+
 
+def given_shape_id() -> Column:
+    """A stored parcel's id in its county's layer, which a delivered parcel doesn't have."""
+    return F.expr("if(archive_name IS NULL, shape_id, NULL)")
 
-def oversize_parcels(distinct: DataFrame) -> DataFrame:
-    """The parcels dropped for their size. They are remembered because they still displace their duplicates."""
-    return distinct.where(parcels.is_oversize()).select("shape_id", "src", "tax_id", "geohash", "use_code", "area")
+
+def unfinished_change(warehouse: Warehouse) -> str | None:
+    """The name of the file that will say that the layer's last change is complete, as long as it doesn't exist."""
+    version = warehouse.next_version(LAST_CHANGE)
+    marker = f"layer_changes/{version}.done"
+    return marker if version and not warehouse.root.has(marker) else None
 
 
 def county_parcel_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +134,12 @@ def parcel_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_parcel_layer(Study(spark, data_dir), Warehouse.scratch(spark)).drop("geom")
 
 
+def reserve_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residential parcels kept out of the layer, as 'oversize' or as 'displaced' by a duplicate."""
+    build_parcel_layer(Study(spark, data_dir), warehouse := Warehouse.scratch(spark))
+    return warehouse.read(RESERVE).select("shape_id", "src", "tax_id", "geohash", "use_code", "area", "place")
+
+
 def parcel_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residential parcels that are left once those with the same tax id and geohash cell count as one."""
     study = Study(spark, data_dir)

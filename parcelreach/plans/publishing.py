@@ -2,34 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.operators.census import region_totals
-from parcelreach.operators.reports import FAMILIES, POPULATION, at_least, institution_population, scenario_reports
-from parcelreach.plans.access_counts import Reach
+from parcelreach.operators.reports import (
+    FAMILIES,
+    POPULATION,
+    at_least,
+    institution_population,
+    scenario_reports,
+    with_measures_named,
+)
+from parcelreach.plans.access_counts import count_campuses, update_counts
 from parcelreach.plans.study import StoredStudy, Study
 from parcelreach.settings import STUDY_MINUTES
 from parcelreach.sources import report_files
 from parcelreach.sources.files import write_files
+from parcelreach.sources.merges import upsert
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, in_parallel
 
 
 class Analysis:
-    """The reports of a study for some durations. With a ``warehouse`` the counts behind them are stored there."""
-
-    def __init__(
-        self,
-        study: Study,
-        minutes: Sequence[int] = (STUDY_MINUTES,),
-        by_institution: bool = True,
-        warehouse: Warehouse | None = None,
-    ):
+    """The reports of a study for some durations. With a ``warehouse`` they come from the counts stored there."""
+
+    def __init__(self, study: Study, minutes: Sequence[int] = (STUDY_MINUTES,), warehouse: Warehouse | None = None):
         self._study = study
         self._minutes = minutes
         self._reach, census = in_parallel(
-            study.spark, lambda: Reach(study, minutes, by_institution, warehouse), lambda: study.census
+            study.spark,
+            lambda: update_counts(study, warehouse, minutes) if warehouse else count_campuses(study, minutes),
+            lambda: study.census,
         )
         self.grid = self._reach.grid
         self._totals = region_totals(census, study.sources)
@@ -40,9 +44,9 @@ class Analysis:
         return scenario_reports(reach.parcels, reach.counts, self._study.census, self._totals, self.grid, families)
 
     def institution_report(self) -> DataFrame:
-        """The people in reach of each institution. Needs ``by_institution``."""
-        study = self._study
-        return institution_population(self._reach.matches, study.census, study.campuses, self._totals, self._minutes)
+        """The people in reach of each institution."""
+        study, weights = self._study, self._reach.catchments
+        return institution_population(weights, study.census, study.campuses, self._totals, self._minutes)
 
     def write_scenarios(
         self, folder: str, families: Sequence[str] = tuple(FAMILIES), accumulate: bool = True
@@ -76,10 +80,17 @@ def publish(
 
 
 def analyse(warehouse: Warehouse, folder: str, minutes: Sequence[int] = (STUDY_MINUTES,)) -> None:
-    """The analysis phase: from the stored tables alone, replaces the stored counts and publishes their reports."""
+    """The analysis phase: from the stored tables alone, updates the stored counts and publishes their reports."""
     publish(StoredStudy(warehouse), folder, minutes, warehouse)
 
 
+def published_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``value`` that a folder's scenario reports hold now, by family, scenario, count and ``measure``."""
+    reports = with_measures_named(report_files.parse_reports(report_files.read_report_lines(spark, folder, "*.tsv")))
+    cells = "inline(arrays_zip(measures, cells)) AS (measure, value)"
+    return reports.selectExpr("family", "scenario", "institution_count", cells)
+
+
 def accumulate_files(folder: str, warehouse: Warehouse) -> DataFrame:
     """Rewrites the population files in ``folder`` from 'exactly k campuses' to 'k or more'.
 
@@ -96,6 +107,6 @@ def accumulate_files(folder: str, warehouse: Warehouse) -> DataFrame:
     if warehouse.has(table):
         due = due.join(digests(due).intersect(digests(warehouse.read(table))), "scenario", "left_anti")
     accumulated = checkpoint(at_least(due.withColumn("exact", F.col("cells"))))
-    warehouse.upsert(table, accumulated, ["scenario"])
+    upsert(warehouse, table, accumulated, ["scenario"])
     write_files(report_files.scenario_lines(accumulated, accumulated.select("family", "scenario").distinct()), folder)
     return warehouse.read(table)

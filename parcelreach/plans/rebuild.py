@@ -9,16 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelreach.operators.reports import with_measures_named
 from parcelreach.plans.campuses import load_campuses
 from parcelreach.plans.census import load_census
 from parcelreach.plans.deliveries import load_boundaries
 from parcelreach.plans.isochrones import load_isochrones
 from parcelreach.plans.parcels import build_parcel_layer
-from parcelreach.plans.publishing import analyse
+from parcelreach.plans.publishing import analyse, published_figures
 from parcelreach.plans.study import Study
 from parcelreach.settings import STUDY_MINUTES, durations
-from parcelreach.sources.report_files import parse_reports, read_report_lines
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import in_parallel
 
@@ -92,6 +90,4 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs every phase, and returns each number in the published scenario reports as read back from its file."""
     warehouse = Warehouse.scratch(spark)
     rebuild(Study(spark, data_dir), warehouse, warehouse.path("reports"))
-    reports = with_measures_named(parse_reports(read_report_lines(spark, warehouse.path("reports"), "*.tsv")))
-    cells = "inline(arrays_zip(measures, cells)) AS (measure, value)"
-    return reports.selectExpr("family", "scenario", "institution_count", cells)
+    return published_figures(spark, warehouse.path("reports"))

@@ -61,7 +61,7 @@ def population_report_accumulate(spark: SparkSession, data_dir: str) -> DataFram
     """Writes the population files for exactly k campuses, accumulates them in place, and shows both forms."""
     warehouse = Warehouse.scratch(spark)
     folder = warehouse.path("reports")
-    Analysis(Study(spark, data_dir), by_institution=False).write_scenarios(folder, [POPULATION], accumulate=False)
+    Analysis(Study(spark, data_dir)).write_scenarios(folder, [POPULATION], accumulate=False)
     shares = "inline(arrays_zip(measures, exact, cells)) AS (measure, exact_share, at_least_share)"
     return with_measures_named(accumulate_files(folder, warehouse)).selectExpr("scenario", "institution_count", shares)
 
@@ -69,7 +69,7 @@ def population_report_accumulate(spark: SparkSession, data_dir: str) -> DataFram
 def report_growth_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report exists for 30, 45 and 60 minutes, and loses no rows as the time grows."""
     folder = scratch_path(spark, "reports")
-    Analysis(Study(spark, data_dir), GROWTH_MINUTES, by_institution=False).write_scenarios(folder)
+    Analysis(Study(spark, data_dir), GROWTH_MINUTES).write_scenarios(folder)
     return check_growth(spark, folder)
 
 
@@ -94,5 +94,5 @@ def check_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _family_report(study: Study, family: str) -> DataFrame:
-    written = Analysis(study, by_institution=False).write_scenarios(scratch_path(study.spark, "reports"), [family])
+    written = Analysis(study).write_scenarios(scratch_path(study.spark, "reports"), [family])
     return family_table(written, family)

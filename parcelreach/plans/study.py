@@ -46,6 +46,11 @@ class Study:
         """The settings of each county."""
         return self.table("county_sources")
 
+    @cached_property
+    def active_counties(self) -> list[str]:
+        """The names of the counties to load."""
+        return [src for (src,) in self.sources.where("active").select("src").collect()]
+
     @cached_property
     def campuses(self) -> DataFrame:
         """The typed campus list."""
@@ -63,8 +68,9 @@ class Study:
 
     @cached_property
     def residential_records(self) -> DataFrame:
-        """The roll records that stand for homes."""
-        return rolls.filter_residential(self.roll_records, self.sources)
+        """The active counties' roll records that stand for homes. The other counties' rolls aren't parsed."""
+        lines = self.table("roll_lines").where(F.col("src").isin(self.active_counties))
+        return rolls.filter_residential(rolls.roll_records(lines, self.sources), self.sources)
 
     @cached_property
     def active_shapes(self) -> DataFrame:

@@ -48,20 +48,20 @@ def test_duplicates_are_settled_across_old_and_new_counties_even_after_a_stop(sp
         sources = frame(spark, "county_sources", [{"src": src, "active": True} for src in counties])
         return Study(spark, county_sources=sources, **inputs)
 
-    def stop_before_the_layer(table, *arguments, upsert=warehouse.upsert, **options):
+    def stop_before_the_layer(table, *arguments, extend=warehouse.extend, **options):
         if table == "parcels":
             raise InterruptedError("stopped for the test")
-        upsert(table, *arguments, **options)
+        extend(table, *arguments, **options)
 
     build_parcel_layer(study("m", "far"), warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "upsert", stop_before_the_layer)
+        patch.setattr(warehouse, "extend", stop_before_the_layer)
         add_counties(study("m", "far", "a", "z"), warehouse)
     changes = add_counties(study("m", "far", "a", "z"), warehouse).select("shape_id", "change", "pct_after")
     assert_same(changes, [(1, "removed", None), (3, "reweighted", 1 / 3), (4, "added", 1 / 3), (6, "added", 1 / 3)])
     assert add_counties(study("m", "far", "a", "z"), warehouse).isEmpty() and warehouse.next_version("parcels") == 2
 
-    stored = warehouse.read("parcels").selectExpr("shape_id", "contains(input_file_name(), '=v0-')")
+    stored = warehouse.read("parcels").selectExpr("shape_id", "contains(input_file_name(), '-whole/')")
     assert_same(stored, [(3, False), (4, False), (6, False), (7, False), (8, True)])
     assert_same(warehouse.read("census").select("tract", "residential_area"), [("t0", 3e-6), ("t1", 1e-6)])
     assert_same(warehouse.read("oversize_audit").where("src = 'm'"), [("m", 2, 1, 1)])
