@@ -1,4 +1,4 @@
-"""Turning the sides that are left around dissolved land into rings.
+"""Turning the sides that are left around repaired or dissolved land into rings.
 
 A chain is a connected set of sides ``x0, y0, x1, y1``. Each counts ``net`` times, backwards if that is negative.
 """
@@ -37,16 +37,21 @@ def trace_chains(chains: pa.Array) -> pa.Array:
     x, y = start[:, np.insert(corners, bounds[1:], corners[bounds[:-1]])].copy()
     each = np.arange(len(bounds))
     loops = nest(nest(nest(records(x=x, y=y), bounds + each), each), each)
-    walked = to_geoms([_walk(sides) for sides in chains.filter(tangled).to_pylist()])
+    walked = to_geoms([[[_corners(ring)] for ring in _walk(sides)] for sides in chains.filter(tangled).to_pylist()])
     return pa.concat_arrays([loops, walked]).take(np.argsort(np.argsort(tangled, stable=True)))
 
 
-def _walk(sides: list[dict]) -> list[list[np.ndarray]]:
-    """The rings of a chain that touches itself."""
+def walk_chains(chains: pa.Array) -> pa.Array:
+    """Each chain's rings with all their vertices, as polygons of one ring. The sides needn't be connected."""
+    return to_geoms([[[ring] for ring in _walk(sides)] for sides in chains.to_pylist()])
+
+
+def _walk(sides: list[dict]) -> list[np.ndarray]:
+    """The rings of a chain that may touch itself."""
     border = []
     for x0, y0, x1, y1, net in map(dict.values, sides):
         border += [((x0, y0), (x1, y1)) if net > 0 else ((x1, y1), (x0, y0))] * abs(net)
-    return [[_corners(ring)] for ring in closed_rings(border)]
+    return closed_rings(border)
 
 
 def _corners(ring: np.ndarray) -> np.ndarray:

@@ -1,56 +1,16 @@
-"""Finding unsound rings in a batch, and tracing sound ones for the few shapes that have them."""
+"""Walking sides into rings, and sorting one record's rings into shells and holes."""
 
 import math
-from collections import Counter, defaultdict
-from fractions import Fraction
-from itertools import count, pairwise
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 
-from parcelreach.kernels.arrays import expand_ranges, nest, offsets_of, records, run_starts
-from parcelreach.kernels.measures import planar_area
-from parcelreach.kernels.shapes import Shapes, concat_geoms
+from parcelreach.kernels.arrays import nest, offsets_of, records
 
-# A ring is an array of (x, y) rows; segments are an array of (x0, y0, x1, y1) rows.
+# A ring is an array of (x, y) rows.
 Polygon = list[np.ndarray]
 
-# Rounding a crossing to the nearest double can, rarely, make a new one. Trying again nearly always removes it.
-_EXACT_ATTEMPTS = 4
-
-
-def repair(geoms: pa.Array) -> pa.Array:
-    """Whether each shape had an unsound ring, its sound form, and the area of that form.
-
-    Every result is checked. A shape that stays unsound is snapped to ever coarser grids, beginning in the last digit of
-    its coordinates. That merges the points whose rounding keeps crossing, and can at worst leave nothing.
-    """
-    shapes = Shapes(geoms)
-    missing, was_repaired = shapes.missing, np.zeros(shapes.count, bool)
-    for attempt in count():
-        unsound = _unsound_rings(shapes)
-        broken = np.unique(shapes.ring_shape[unsound])
-        if not len(broken):
-            break
-        was_repaired[broken] = True
-        mended = to_geoms([_mend(shapes, shape, unsound, attempt) for shape in broken])
-        source = np.arange(shapes.count)
-        source[broken] = shapes.count + np.arange(len(broken))
-        geoms = concat_geoms(geoms, mended).take(source)
-        shapes = Shapes(geoms)
-    return records(missing, was_repaired=was_repaired, area=planar_area(shapes), geom=geoms)
-
-
-def enclosed_polygons(segments: np.ndarray) -> list[Polygon]:
-    """Sound polygons for the even-odd interior of closed chains of segments, in any order or direction."""
-    for attempt in count():
-        pieces = Counter(_split_at_meetings(_snapped(segments, attempt)))
-        border = [piece for piece, copies in pieces.items() if copies % 2]
-        segments = np.array(border).reshape(-1, 4)
-        if not len(_meetings(segments, np.zeros(len(segments), np.int64))[0]):
-            break
-    return assign_holes(closed_rings(_with_interior_on_left(border)), shell_sign=1)
-
 
 def closed_rings(border: list[tuple]) -> list[np.ndarray]:
     """The rings that closed chains of sides make, each with its land on the left. A side is a pair of points."""
@@ -92,134 +52,18 @@ def signed_area(ring: np.ndarray) -> float:
     return float((x[:-1] * y[1:] - y[:-1] * x[1:]).sum()) / 2
 
 
-def _unsound_rings(shapes: Shapes) -> np.ndarray:
-    """Marks rings that are open or too short, repeat a vertex, or touch or cross themselves."""
-    x, y, ring = shapes.x, shapes.y, shapes.vertex_ring
-    unsound = np.diff(shapes.ring_offsets) < 4
-    is_last = shapes.next == shapes.ring_start
-    unsound[ring[is_last & ((x != x[shapes.next]) | (y != y[shapes.next]))]] = True
-
-    order = np.flatnonzero(~is_last)
-    order = order[np.lexsort((y[order], x[order], ring[order]))]
-    unsound[ring[order][~run_starts(ring[order], x[order], y[order])]] = True
-
-    start = np.flatnonzero(~is_last & ~(unsound | shapes.star_shaped())[ring])
-    segments = np.column_stack([x[start], y[start], x[start + 1], y[start + 1]])
-    unsound[ring[start[_meetings(segments, ring[start])[0]]]] = True
-    return unsound
-
-
-def _mend(shapes: Shapes, shape: int, unsound: np.ndarray, attempt: int) -> list[Polygon]:
-    mended = []
-    for polygon in range(*shapes.shape_offsets[shape : shape + 2]):
-        first, stop = shapes.polygon_offsets[polygon : polygon + 2]
-        bounds = pairwise(shapes.ring_offsets[first : stop + 1])
-        rings = [np.column_stack([shapes.x[a:b], shapes.y[a:b]]) for a, b in bounds]
-        if unsound[first:stop].any():
-            mended += enclosed_polygons(_snapped(np.concatenate([_segments(ring) for ring in rings]), attempt))
-        elif rings:
-            mended.append(rings)
-    return mended
-
-
-def _snapped(segments: np.ndarray, attempt: int) -> np.ndarray:
-    """From the attempts after the exact ones, each drops one more binary digit of the coordinates."""
-    if attempt < _EXACT_ATTEMPTS:
-        return segments
-    grid = np.ldexp(np.spacing(np.abs(segments).max(initial=0)), attempt - _EXACT_ATTEMPTS)
-    return np.round(segments / grid) * grid
-
-
-def _segments(ring: np.ndarray) -> np.ndarray:
-    return np.hstack([ring, np.concatenate([ring[1:], ring[:1]])])
-
-
-def _side(segments: np.ndarray, x: np.ndarray | float, y: np.ndarray | float) -> np.ndarray:
-    """1 where a point is to the left of its segment, -1 to the right, and 0 in line with it."""
-    x0, y0, x1, y1 = segments.T
-    return np.sign((x1 - x0) * (y - y0) - (y1 - y0) * (x - x0))
-
-
-def _beyond_ends(segments: np.ndarray, x: np.ndarray | float, y: np.ndarray | float) -> np.ndarray:
-    """For points in line with their segments: negative between the ends, zero at one, positive beyond."""
-    x0, y0, x1, y1 = segments.T
-    return (x - x0) * (x - x1) + (y - y0) * (y - y1)
-
-
-def _eastward_crossings(segments: np.ndarray, x: float, y: float) -> np.ndarray:
-    """Marks the segments that a ray towards the east crosses."""
-    direction = (segments[:, 3] > y).astype(int) - (segments[:, 1] > y)
-    return direction * _side(segments, x, y) > 0
-
-
 def _surrounds(shell: np.ndarray, ring: np.ndarray) -> bool:
     """Judged by the ring's first vertex, or else the middle of a side, that isn't on the shell."""
     if (ring < shell.min(axis=0)).any() or (ring > shell.max(axis=0)).any():
         return False
-    border = _segments(shell)
+    (x0, y0), (x1, y1) = shell.T, np.roll(shell, -1, axis=0).T
     for x, y in np.concatenate([ring, (ring[1:] + ring[:-1]) / 2]):
-        if not ((_side(border, x, y) == 0) & (_beyond_ends(border, x, y) <= 0)).any():
-            return bool(_eastward_crossings(border, x, y).sum() % 2)
+        side = np.sign((x1 - x0) * (y - y0) - (y1 - y0) * (x - x0))
+        if not ((side == 0) & ((x - x0) * (x - x1) + (y - y0) * (y - y1) <= 0)).any():
+            return bool((((y1 > y).astype(int) - (y0 > y)) * side > 0).sum() % 2)
     return True
 
 
-def _meetings(segments: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of segments of one group that cross, or where one ends in the middle of the other."""
-    heights, rank = np.unique(segments[:, 1::2].ravel(), return_inverse=True)
-    low, high = np.sort(rank.reshape(-1, 2), axis=1).T + group * len(heights)
-    order = np.argsort(low, kind="stable")
-    # Only segments whose ranges of height overlap are compared.
-    i, j = expand_ranges(np.arange(1, len(order) + 1), np.searchsorted(low[order], high[order], "right"))
-    i, j = order[i], order[j]
-    crosses, touches = np.ones(len(i), bool), np.zeros(len(i), bool)
-    for line, other in ((segments[i], segments[j]), (segments[j], segments[i])):
-        ends = other.T[:2], other.T[2:]
-        sides = [_side(line, *end) for end in ends]
-        crosses &= sides[0] * sides[1] < 0
-        for side, end in zip(sides, ends):
-            touches |= (side == 0) & (_beyond_ends(line, *end) < 0)
-    return i[crosses | touches], j[crosses | touches]
-
-
-def _split_at_meetings(segments: np.ndarray) -> list[tuple]:
-    """The pieces between the points where segments meet, each from its lower to its higher end."""
-    ends = [((x0, y0), (x1, y1)) for x0, y0, x1, y1 in segments.tolist()]
-    stops = [set(pair) for pair in ends]
-    for i, j in zip(*_meetings(segments, np.zeros(len(segments), np.int64))):
-        for point in _common_points(ends[i], ends[j]):
-            stops[i].add(point)
-            stops[j].add(point)
-    chains = ([(float(x), float(y)) for x, y in sorted(points)] for points in stops)
-    return [(min(a, b), max(a, b)) for chain in chains for a, b in pairwise(chain) if a != b]
-
-
-def _common_points(first: tuple, second: tuple) -> list[tuple]:
-    """Where two segments meet. Exact fractions make three lines through one point agree on it."""
-    (ax, ay), (bx, by), (cx, cy), (dx, dy) = ((Fraction(x), Fraction(y)) for x, y in (*first, *second))
-    slant = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
-    points = [*first, *second]
-    if slant:
-        along = ((cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)) / slant
-        points = [(ax + along * (bx - ax), ay + along * (by - ay))]
-    return [p for p in points if min(first) <= p <= max(first) and min(second) <= p <= max(second)]
-
-
-def _with_interior_on_left(border: list[tuple]) -> list[tuple]:
-    segments = np.array(border).reshape(-1, 4)
-    directed = []
-    for i, (a, b) in enumerate(border):
-        local = segments - (*a, *a)
-        # The ray leaves along the axis that is more nearly at right angles to the piece.
-        is_steep = abs(local[i, 3]) >= abs(local[i, 2])
-        if not is_steep:
-            local = local[:, [1, 0, 3, 2]]
-        crossed = _eastward_crossings(local, *local[i, 2:] / 2)
-        interior_ahead = bool((crossed.sum() - crossed[i]) % 2)
-        ahead_is_left = (local[i, 3] < 0) == is_steep
-        directed.append((a, b) if interior_ahead == ahead_is_left else (b, a))
-    return directed
-
-
 def _trace(directed: list[tuple]) -> list[list[tuple]]:
     """Walks around each face by turning left at junctions, and closes a loop on meeting its own path."""
     exits = defaultdict(list)

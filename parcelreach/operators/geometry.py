@@ -11,7 +11,6 @@ from parcelreach.functions.evaluation import fields_once
 from parcelreach.functions.geo import bounding_box, box_geohash, has_geom
 from parcelreach.kernels.containment import count_outside
 from parcelreach.kernels.measures import interior, measure, overlap, size
-from parcelreach.kernels.outlines import repair
 from parcelreach.kernels.simplify import simplify
 from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
@@ -67,16 +66,6 @@ def with_bounding_box(shapes: DataFrame) -> DataFrame:
     return shapes.select("*", fields_once(F.when(has_geom(), box)))
 
 
-def repair_polygons(shapes: DataFrame) -> DataFrame:
-    """Replaces ``geom`` by sound rings over the same region, and adds ``was_repaired`` and the new ``area``.
-
-    Sound shapes pass unchanged, a shape without area becomes an empty list, and missing shapes are dropped.
-    """
-    repaired = _kernel_columns(repair, f"was_repaired boolean, area double, geom {GEOM}", "geom")
-    others = [name for name in shapes.columns if name != "geom"]
-    return shapes.select(*others, repaired).where("was_repaired IS NOT NULL")
-
-
 def simplify_polygons(shapes: DataFrame, tolerance: float) -> DataFrame:
     """Thins every ring so that no dropped vertex is more than ``tolerance`` degrees from what is left."""
     return shapes.withColumn("geom", apply_kernel(partial(simplify, tolerance=tolerance), GEOM, "geom"))

@@ -1,26 +1,19 @@
-"""Laying parcels out for maps: storage cells, dissolved districts and zoomable tiles."""
+"""Cutting parcels into zoomable map tiles."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.functions.geo import has_geom, outline_key
+from parcelreach.functions.geo import has_geom
 from parcelreach.functions.geojson import to_feature
-from parcelreach.kernels.chains import trace_chains
-from parcelreach.kernels.outlines import assign_holes, to_geoms
 from parcelreach.kernels.shapes import Shapes
-from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
-from parcelreach.operators.components import with_component
-from parcelreach.operators.geometry import repair_polygons, with_bounding_box
-from parcelreach.operators.skew import join_summary, slice_counts, spread, with_slice
-from parcelreach.schemas import GEOM
-from parcelreach.workspace import checkpoint
-
-CELLS_PER_DEGREE = 64
+from parcelreach.operators.batches import Expansion, expand_rows
+from parcelreach.operators.geometry import with_bounding_box
+from parcelreach.operators.skew import slice_counts, with_slice
+
 FEATURES_PER_PAGE = 5000
 
 # Each side of an overview tile has 2 ** 4 bins.
@@ -29,73 +22,9 @@ _BIN_BITS = 4
 _HAIR = 1e-11
 # The latitude at which the square Web Mercator map ends.
 _MAP_EDGE = 85.0511287798066
-_SIDE = ["x0", "y0", "x1", "y1"]
 _TILE = ["zoom", "tile_x", "tile_y"]
 
 
-def cluster_by_cell(shapes: DataFrame) -> DataFrame:
-    """Adds each shape's box and the cell of its middle, and orders the rows by cell for writing.
-
-    Ranges also split by ``shape_id``, so a crowded cell fills several consecutive files instead of one huge one.
-    """
-    cells = {f"cell_{axis}": F.expr(f"floor(({axis}min + {axis}max) / 2 * {CELLS_PER_DEGREE})") for axis in "xy"}
-    order = "cell_x", "cell_y", "shape_id"
-    return with_bounding_box(shapes).withColumns(cells).repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def cell_extents(stored: DataFrame) -> DataFrame:
-    """Per occupied cell, its number of ``shapes`` and the box around them."""
-    box = (F.expr(f"{end}({axis}{end}) AS {axis}{end}") for end in ("min", "max") for axis in "xy")
-    return stored.where("cell_x IS NOT NULL").groupBy("cell_x", "cell_y").agg(F.expr("count(*) AS shapes"), *box)
-
-
-def in_window(stored: DataFrame, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
-    """The shapes whose box touches a map window. On a table stored by cell, Parquet statistics skip the rest."""
-    across = (F.col("xmin") <= xmax) & (F.col("xmax") >= xmin)
-    return stored.where(across & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
-
-
-def dissolve(shapes: DataFrame) -> DataFrame:
-    """Merges shapes of one ``use_class`` that share a side into districts, and traces their outlines.
-
-    With every ring turned to keep its land on the left, a shared side occurs once in each direction and cancels in
-    an aggregation, however large the district. The sides that are left form chains, each of which is traced by itself.
-
-    Returns ``district_id`` (its lowest ``shape_id``), ``use_class``, ``parcels``, ``area`` and ``geom``.
-    Identical outlines count as several parcels but add their area once.
-    """
-    summary = "min(shape_id) AS lot", "count(*) AS parcels", "any_value(geom) AS geom"
-    distinct = shapes.groupBy("use_class", outline_key()).agg(*map(F.expr, summary))
-    lots = repair_polygons(distinct.select("lot", "use_class", "parcels", "geom")).where("area > 0")
-    lots = checkpoint(lots)
-    sides = expand_rows(
-        lots, _directed_sides, ["lot", "use_class"], "x0 double, y0 double, x1 double, y1 double, way bigint"
-    )
-    sides = checkpoint(sides)
-
-    tallies = "min(lot) AS lowest", "count(*) AS lots", "sum(way) AS net"
-    shared = checkpoint(sides.groupBy("use_class", *_SIDE).agg(*map(F.expr, tallies)))
-    links = join_summary(sides, shared.where("lots > 1"), ["use_class", *_SIDE]).select("lot", "lowest")
-    districts = checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id"))
-
-    # Ends whose hashes collide merely share a chain.
-    ends = (f"xxhash64(district_id, x{end}, y{end}) AS end{end}" for end in "01")
-    borders = shared.where("net != 0").join(districts.selectExpr("lot AS lowest", "district_id"), "lowest")
-    borders = checkpoint(borders.selectExpr("district_id", *_SIDE, "net", *ends))
-    chained = with_component(borders, "end0", borders.select("end0", "end1"), "chain")
-    outlines = (
-        spread(chained, "chain")
-        .groupBy("chain", "district_id")
-        .agg(F.expr("sort_array(collect_list(struct(x0, y0, x1, y1, net))) AS sides"))
-        .select("district_id", apply_kernel(trace_chains, GEOM, "sides").alias("rings"))
-        .groupBy("district_id")
-        .agg(F.expr("sort_array(flatten(collect_list(rings))) AS rings"))
-        .select("district_id", apply_kernel(_nest_rings, GEOM, "rings").alias("geom"))
-    )
-    totals = F.expr("sum(parcels) AS parcels"), F.expr("sum(area) AS area")
-    return districts.groupBy("district_id", "use_class").agg(*totals).join(outlines, "district_id", "left")
-
-
 def with_outline_fault(parcels: DataFrame) -> DataFrame:
     """Adds the ``fault`` that keeps an outline off a map, or null. Such outlines come from corrupt coordinates."""
     off_globe = "exists(flatten(flatten(geom)), v -> abs(v.x) > 180 OR abs(v.y) > 90)"
@@ -212,23 +141,3 @@ def _row(y: str, zoom: str) -> str:
 
 def _on_map(fraction: str, zoom: str) -> str:
     return f"least(greatest(floor({fraction} * pow(2, {zoom})), 0), shiftleft(1L, {zoom}) - 1)"
-
-
-def _directed_sides(batch: pa.RecordBatch) -> Expansion:
-    """Each side of sound rings from its lower to its higher end, with ``way`` 1 if the land is then on its left."""
-    shapes = Shapes(batch["geom"])
-    x, y, following = shapes.x, shapes.y, shapes.next
-    turning = np.sign(shapes.ring_sum((x + x[following] - 2 * x[shapes.ring_start]) * (y[following] - y)))
-    land_on_left = np.where(shapes.is_shell, turning, -turning).astype(np.int64)
-    start = np.flatnonzero((x != x[following]) | (y != y[following]))
-    end = following[start]
-    ascends = (x[start] < x[end]) | ((x[start] == x[end]) & (y[start] < y[end]))
-    low, high = np.where(ascends, start, end), np.where(ascends, end, start)
-    values = x[low], y[low], x[high], y[high], np.where(ascends, 1, -1) * land_on_left[shapes.vertex_ring[start]]
-    return shapes.vertex_shape[start], {name: pa.array(column) for name, column in zip([*_SIDE, "way"], values)}
-
-
-def _nest_rings(geoms: pa.Array) -> pa.Array:
-    shapes = Shapes(geoms)
-    rings = np.split(np.column_stack([shapes.x, shapes.y]), shapes.ring_offsets[1:-1])
-    return to_geoms([assign_holes(rings[a:b], shell_sign=1) for a, b in pairwise(shapes.shape_offsets.tolist())])

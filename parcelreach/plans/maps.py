@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.campuses import EVERY
 from parcelreach.operators import maps
+from parcelreach.operators.districts import dissolve, trace_districts
 from parcelreach.operators.equity import geohash_rollup
 from parcelreach.operators.geometry import with_measures
 from parcelreach.operators.parcels import assign_tracts, with_use_class
-from parcelreach.plans.access_counts import ACCESS_COUNTS, counted_scenarios, store_mapped_layer
+from parcelreach.plans.access_counts import counted_scenarios, store_mapped_layer, with_counts
 from parcelreach.plans.study import Study, stored_parcels
 from parcelreach.settings import STUDY_MINUTES, TRAVEL_MODES
 from parcelreach.sources.files import new_edition, write_files
-from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint
 
@@ -21,10 +21,14 @@ OVERVIEW_ZOOMS = (8, 9, 10, 11, 12, 13)
 OUTLINE_ZOOMS = (14,)
 
 
-def store_by_cell(shapes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replaces ``shapes_by_cell`` and its index ``cell_extents``, and returns the index."""
-    stored = warehouse.replace("shapes_by_cell", maps.cluster_by_cell(shapes))
-    return warehouse.replace("cell_extents", maps.cell_extents(stored))
+def mapped_parcels(warehouse: Warehouse, minutes: int = STUDY_MINUTES) -> DataFrame:
+    """The stored parcels that have a centre, each with a struct ``reach`` of its stored counts by mode."""
+    labels = {mode: f"{EVERY}_{EVERY}_{mode}_{minutes}" for mode in TRAVEL_MODES}
+    if not set(labels.values()).issubset(counted_scenarios(warehouse)):
+        raise ValueError(f"No campuses were counted for {minutes} minutes: run the analysis for them first.")
+    by_mode = (F.expr(f"max(if(scenario = '{name}', institution_count, 0)) AS {mode}") for mode, name in labels.items())
+    parcels = with_counts(stored_parcels(warehouse), warehouse, list(labels.values()), *by_mode)
+    return parcels.fillna(0, TRAVEL_MODES).select("shape_id", "x", "y", "geom", F.struct(*TRAVEL_MODES).alias("reach"))
 
 
 def publish_tiles(warehouse: Warehouse, folder: str, minutes: int = STUDY_MINUTES) -> DataFrame:
@@ -33,14 +37,7 @@ def publish_tiles(warehouse: Warehouse, folder: str, minutes: int = STUDY_MINUTE
     A page has one GeoJSON Feature per line, and zoom/x/pages.jsonl names the pages of every tile in that column.
     Parcels whose outline can't be drawn go to the table ``unmapped_parcels``, with the reason.
     """
-    labels = {mode: f"{EVERY}_{EVERY}_{mode}_{minutes}" for mode in TRAVEL_MODES}
-    if not set(labels.values()).issubset(counted_scenarios(warehouse)):
-        raise ValueError(f"No campuses were counted for {minutes} minutes: run the analysis for them first.")
-    by_mode = (F.expr(f"max(if(scenario = '{name}', institution_count, 0)) AS {mode}") for mode, name in labels.items())
-    counts = warehouse.read(ACCESS_COUNTS).where(F.col("scenario").isin(*labels.values()))
-    parcels = stored_parcels(warehouse).join(counts.groupBy("shape_id").agg(*by_mode), "shape_id", "left")
-    reach = F.struct(*TRAVEL_MODES).alias("reach")
-    parcels = checkpoint(parcels.fillna(0, TRAVEL_MODES).select("shape_id", "x", "y", "geom", reach))
+    parcels = checkpoint(mapped_parcels(warehouse, minutes))
     warehouse.replace("unmapped_parcels", maps.with_outline_fault(parcels).select("shape_id", "fault").dropna())
 
     features = maps.with_tile_file(checkpoint(maps.tile_features(parcels, OUTLINE_ZOOMS, OVERVIEW_ZOOMS)))
@@ -51,11 +48,6 @@ def publish_tiles(warehouse: Warehouse, folder: str, minutes: int = STUDY_MINUTE
     return pages
 
 
-def shape_grid_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the shapes by map cell, so that a map window reads little, and returns the index of the cells."""
-    return store_by_cell(read_table(spark, data_dir, "parcel_shapes"), Warehouse.scratch(spark))
-
-
 def population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and their transit access in geohash cells of four sizes."""
     study = Study(spark, data_dir)
@@ -82,4 +74,11 @@ def land_use_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_use_dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlines of districts: adjoining shapes of the active counties that have the same class of use."""
     study = Study(spark, data_dir)
-    return maps.dissolve(with_use_class(study.active_shapes, study.roll_records))
+    return dissolve(with_use_class(study.active_shapes, study.roll_records))
+
+
+def district_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlines of ``land_use_dissolve`` with a row for each ring, for districts too large for one row."""
+    study = Study(spark, data_dir)
+    rings = trace_districts(with_use_class(study.active_shapes, study.roll_records)).rings
+    return rings.selectExpr("part AS district_id", "shell_id", "ring_id", "area", "ring")

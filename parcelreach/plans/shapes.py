@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators import adjacency
 from parcelreach.operators.estimates import area_quantiles, common_accounts
-from parcelreach.operators.geometry import repair_polygons, shape_centres, with_interior, with_measures, with_size
+from parcelreach.operators.geometry import shape_centres, with_interior, with_measures, with_size
 from parcelreach.operators.isochrones import scan_files
+from parcelreach.operators.outlines import repair_polygons
 from parcelreach.operators.overlaps import overlapping_pairs
 from parcelreach.operators.parcels import assign_tracts
 from parcelreach.operators.spatial_join import PolygonIndex

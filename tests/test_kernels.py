@@ -1,7 +1,5 @@
 """The geometry kernels on arbitrary rings. A tiny grid makes them touch, overlap and cross in every way."""
 
-import math
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +7,6 @@ from hypothesis import strategies as st
 
 from parcelreach.kernels.containment import count_outside
 from parcelreach.kernels.measures import interior, measure, overlap
-from parcelreach.kernels.outlines import repair
 from parcelreach.kernels.simplify import simplify
 from tests.support import plane
 from tests.support.frames import plain
@@ -53,18 +50,6 @@ def test_overlap(first, second):
     )
 
 
-@thorough
-@given(polygons)
-def test_repair_is_sound_and_final(rings):
-    was_repaired, area, geom = plain(repair(column([rings]))[0].as_py())
-    assert was_repaired != all(map(plane.is_sound, rings))
-    assert all(map(plane.is_sound, plane.rings_of(geom)))
-    if was_repaired:
-        assert area == pytest.approx(plane.held_area([rings]), rel=1e-7, abs=0)
-    if geom:
-        assert plain(repair(column(geom))[0].as_py()) == (False, area, geom)
-
-
 @thorough
 @given(geoms, st.lists(vertices, min_size=1, max_size=20))
 def test_points_outside(geom, points):
@@ -72,29 +57,13 @@ def test_points_outside(geom, points):
     assert result == {"points": len(set(points)), "outside": (~plane.holds(geom, *zip(*set(points)))).sum()}
 
 
-@pytest.mark.parametrize("sides", [5, 9, 14])
-def test_crossings_too_close_to_round_apart_still_end_sound(sides):
-    # Many sides through almost one point, at coordinates that doubles can't hold exactly.
-    turns = [math.pi * i / sides + 0.1 for i in range(sides)]
-    ends = [(math.cos(turn + way * math.pi), math.sin(turn + way * math.pi)) for turn in turns for way in (0, 1)]
-    star = [[[(-90.1 + x / 1000, 22.3 + y / 1000) for x, y in ends]]]
-    _, area, geom = plain(repair(column(star))[0].as_py())
-    assert all(map(plane.is_sound, plane.rings_of(geom))) and area == pytest.approx(plane.held_area(star), rel=1e-7)
-    assert not repair(column(geom))[0]["was_repaired"].as_py()
-
-
-def test_a_bow_tie_becomes_two_polygons():
-    result = repair(column([[[(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]]]))[0].as_py()
-    assert result["area"] == 2 and [len(rings) for rings in result["geom"]] == [1, 1]
-
-
 def test_a_tiny_ring_keeps_four_vertices():
     ring = [(0, 0), (1e-5, 0), (2e-5, 0), (2e-5, 2e-5), (0, 1e-5), (0, 0)]
     [[thinned, short]] = plain(simplify(column([[ring, ring[:3]]]), 0.0005)[0].as_py())
     assert thinned == [(0, 0), (2e-5, 0), (2e-5, 2e-5), (0, 0)] and short == ring[:3]
 
 
-@pytest.mark.parametrize("kernel", [measure, interior, repair])
+@pytest.mark.parametrize("kernel", [measure, interior])
 def test_batches_without_any_vertex(kernel):
     assert kernel(column([], [[]], [[[]]])).to_pylist() == [None] * 4
     assert kernel(column().slice(0, 0)).to_pylist() == []

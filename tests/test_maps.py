@@ -1,4 +1,4 @@
-"""Layouts, roll-ups, districts and tiles for maps."""
+"""Roll-ups, districts and tiles for maps."""
 
 import json
 import math
@@ -7,21 +7,14 @@ from itertools import product
 
 import pytest
 
-from parcelreach.operators.maps import (
-    dissolve,
-    in_window,
-    page_manifests,
-    tile_features,
-    with_outline_fault,
-    with_tile_file,
-)
+from parcelreach.operators.districts import dissolve
+from parcelreach.operators.maps import page_manifests, tile_features, with_outline_fault, with_tile_file
 from parcelreach.plans import maps
 from parcelreach.plans.access_counts import store_mapped_layer
 from parcelreach.plans.study import Study
 from parcelreach.schemas import GEOM
-from parcelreach.sources.tables import read_table
 from tests.support import plane
-from tests.support.brute_force import MODES, changed, columns, components, grouped, over, total
+from tests.support.brute_force import MODES, changed, components, grouped, over, total
 from tests.support.frames import assert_same, frame, plain
 
 
@@ -53,16 +46,6 @@ def json_lines(path):
     return list(map(json.loads, path.read_text().splitlines()))
 
 
-def test_layout_by_cell(spark, data_dir, truth, warehouse):
-    cells = grouped(truth.located, lambda s: tuple(math.floor(32 * (s.box[i] + s.box[i + 2])) for i in (0, 1)))
-    expected = [(*cell, len(group), *plane.bounds([p for s in group for p in s.geom])) for cell, group in cells.items()]
-    assert_same(maps.store_by_cell(read_table(spark, data_dir, "parcel_shapes"), warehouse), expected)
-    stored, window = warehouse.read("shapes_by_cell"), truth.located[0].box
-    assert stored.count() == len(truth.shapes)
-    visible = [shape for shape in truth.located if plane.boxes_touch(shape.box, window)]
-    assert_same(in_window(stored, *window).select("shape_id"), columns(visible, "shape_id"))
-
-
 def test_population_grid(run, truth):
     reach = truth.reach("transit")
     coded = [changed(p, cell=plane.geohash(p.x, p.y), campuses=len(reach[p.shape_id])) for p in truth.residents]
@@ -104,6 +87,14 @@ def test_districts_cover_their_parcels(run, classed):
     assert {district.district_id for district in districts} <= set(lowest.values())
 
 
+def test_the_rings_of_districts_add_up_to_their_land(run, classed):
+    rings = run(maps.district_rings).collect()
+    outlines = {(shape.use_class, repr(shape.geom)): shape.geom for shape in classed}
+    assert sum(ring.area for ring in rings) == pytest.approx(sum(map(plane.held_area, outlines.values())), rel=1e-9)
+    shells = {(ring.district_id, ring.ring_id) for ring in rings if ring.area > 0}
+    assert shells == {(ring.district_id, ring.shell_id) for ring in rings}
+
+
 def test_a_block_around_a_shop_dissolves_into_one_outline_with_a_hole(spark):
     places = [(x, y) for y in range(3) for x in range(3)]
     block = [("AF"[x == y == 1], [[plane.box(x, y, x + 1, y + 1)[:: 1 if x else -1]]]) for x, y in places]
