@@ -36,7 +36,7 @@ def clean_campuses(campus_rows: DataFrame) -> DataFrame:
     columns = [F.col("campus_id")]
     for name in (name for name in campus_rows.columns if name != "campus_id"):
         cell = null_if_empty(F.col(f"`{name.replace('`', '``')}`").cast("string"))
-        is_taken = name in ("x", "y", "zip5", "sector_code", "tract", "county", "county_name", "in_region")
+        is_taken = name.lower() in ("x", "y", "zip5", "sector_code", "tract", "county", "county_name", "in_region")
         columns.append((numbers[name](cell) if name in numbers else cell).alias("listed_" * is_taken + name))
         if name in derived:
             columns.append(derived[name][1](cell).alias(derived[name][0]))

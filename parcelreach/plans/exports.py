@@ -6,39 +6,50 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelreach.operators.parcels import assign_tracts, tract_index
 from parcelreach.operators.spatial_join import PolygonIndex
-from parcelreach.plans.access_counts import ACCESS_COUNTS, counted_scenarios, store_mapped_layer
+from parcelreach.plans.access_counts import counted_scenarios, store_mapped_layer, with_counts
 from parcelreach.plans.campuses import load_campuses
 from parcelreach.plans.deliveries import load_boundaries
+from parcelreach.plans.parcels import PARCELS, given_shape_id
 from parcelreach.plans.study import Study
-from parcelreach.sources.files import latest_edition, new_edition
+from parcelreach.sources.files import Folder, write_files
 from parcelreach.sources.geoparquet import GEOMETRY, write_geoparquet
+from parcelreach.sources.listing import claim_names
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import in_parallel, snapshot
+from parcelreach.workspace import in_parallel, measured, snapshot
 
 EXPORTED_COLUMNS = ("shape_id", "src", "tax_id", "use_code", "units", "tract", "tract_pct")
+CAMPUSES_PER_FILE = 500_000
+
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def exported_parcels(warehouse: Warehouse, scenarios: list[str]) -> DataFrame:
+    """The stored layer with its counts in the scenarios as ``numbers``, partitioned by its bucket as ``file``."""
+    files = warehouse.layout(PARCELS).buckets.files
+    reached = F.expr("map_from_entries(collect_list(struct(scenario, institution_count))) AS reached")
+    # The join leaves the rows in just these partitions, so they move only where bucketing is switched off.
+    counted = with_counts(warehouse.read(PARCELS), warehouse, scenarios, reached).repartition(files, "shape_id")
+    counts = F.transform(F.lit(scenarios), lambda scenario: F.coalesce(F.col("reached")[scenario], F.lit(0)))
+    added = {"shape_id": given_shape_id(), "numbers": counts, "file": F.pmod(F.hash("shape_id"), files)}
+    return counted.withColumns(added).select(*EXPORTED_COLUMNS, "geom", "numbers", "file")
 
 
 def export_parcel_layer(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Publishes the stored layer as a new edition of GeoParquet files, with a column for each scenario's stored count.
+    """Replaces a folder's GeoParquet files by the stored layer, with a column for each scenario's stored count.
 
     Returns the files as read back. Parcels that nothing reaches, or that have no tract or outline, are there too.
     """
-    scenarios = counted_scenarios(warehouse)
+    spark, scenarios = warehouse.spark, counted_scenarios(warehouse)
     names = [f"accessibility_{scenario}_inst_count" for scenario in scenarios]
-    reached = F.expr("map_from_entries(collect_list(struct(scenario, institution_count))) AS reached")
-    layer = warehouse.read("parcels").select(*EXPORTED_COLUMNS, "geom")
-    counted = layer.join(warehouse.read(ACCESS_COUNTS).groupBy("shape_id").agg(reached), "shape_id", "left")
-    counts = F.transform(F.lit(scenarios), lambda scenario: F.coalesce(F.col("reached")[scenario], F.lit(0)))
-    with new_edition(warehouse.spark, folder) as edition:
-        write_geoparquet(counted.select(*layer.columns, counts.alias("numbers")), names, edition)
+    write_geoparquet(parcels := exported_parcels(warehouse, scenarios), names, folder)
 
-    fields = [*layer.drop("geom").schema, *StructType.fromDDL(f"{GEOMETRY} binary")]
-    reader = warehouse.spark.read.schema(StructType([*fields, *(StructField(name, LongType()) for name in names)]))
-    return reader.parquet(latest_edition(warehouse.spark, folder).pattern, recursiveFileLookup=True)
+    fields = [*parcels.select(*EXPORTED_COLUMNS).schema, *StructType.fromDDL(f"{GEOMETRY} binary")]
+    reader = spark.read.schema(StructType([*fields, *(StructField(name, LongType()) for name in names)]))
+    return reader.parquet(Folder(spark, folder).pattern, recursiveFileLookup=True, pathGlobFilter="part-*.parquet")
 
 
-def publish_directory(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Publishes every stored campus as a new edition of CSV files, with the tract and county in which it stands.
+def publish_directory(warehouse: Warehouse, folder: str, campuses_per_file: int = CAMPUSES_PER_FILE) -> DataFrame:
+    """Replaces a folder's CSV files by every stored campus, with the tract and county in which it stands.
 
     The county is found from the county boundaries, whatever its tract's code says. On a border the lowest code wins.
     """
@@ -55,10 +66,13 @@ def publish_directory(warehouse: Warehouse, folder: str) -> DataFrame:
     placed = placed.join(metro, "county", "left").selectExpr(
         "campus_id", "tract", "county", "county_name", "nvl2(county, is_metro IS TRUE, NULL) AS in_region"
     )
-    directory = snapshot(campuses.drop("x", "y").join(placed, "campus_id"))
-    with new_edition(warehouse.spark, folder) as edition:
-        as_given = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        directory.write.csv(edition, mode="append", header=True, escape='"', **as_given)
+    directory, seen = measured(campuses.drop("x", "y").join(placed, "campus_id"), snapshot, size="count(*)")
+    files, file_name = 1 + seen["size"] // campuses_per_file, "format_string('campuses-%05d.csv', {}) AS file_name"
+    header = F.to_csv(F.struct(*map(F.lit, directory.columns)), _CSV_OPTIONS).alias("line")
+    headers = claim_names(warehouse.spark.range(files).selectExpr(file_name.format("id")), folder)
+    own_file = F.expr(file_name.format(f"pmod(xxhash64(campus_id), {files})"))
+    lines = directory.select(own_file, "campus_id", F.to_csv(F.struct("*"), _CSV_OPTIONS))
+    write_files(headers.select("file_name", F.lit(None).alias("position"), header).union(lines), folder)
     return directory
 
 

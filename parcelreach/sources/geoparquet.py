@@ -2,20 +2,20 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.wkb import to_wkb
-from parcelreach.operators.batches import apply_kernel
-from parcelreach.operators.skew import slice_counts, spread
 from parcelreach.sources.files import Folder, TaskStorage
+from parcelreach.sources.listing import claim_names
 from parcelreach.workspace import snapshot
 
-ROWS_PER_FILE = 500_000
 GEOMETRY = "geometry"
 
 # Without a stated reference system, coordinates are longitude and latitude.
@@ -26,34 +26,37 @@ _GEO_METADATA = {
 }
 
 
-def write_geoparquet(parcels: DataFrame, names: Sequence[str], folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Writes parcels into a subfolder per ``src``, with ``geom`` as the geometry. A large county gets many files.
+def write_geoparquet(parcels: DataFrame, names: Sequence[str], folder: str) -> None:
+    """Writes a file for each ``src`` and number ``file``. Nothing is shuffled, so each must be in one partition.
 
-    The list ``numbers`` becomes a column for each of the ``names``. Spark's writer can't add the metadata, so each
-    task streams its files through Arrow's.
+    ``geom`` becomes the geometry, and the list ``numbers`` a column for each of the ``names``. Spark's writer can't add
+    the metadata, so each task streams its files through Arrow's. Earlier files are replaced, or left without rows.
     """
     root, storage = Folder(parcels.sparkSession, folder).uri, TaskStorage()
 
-    def widen(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbers = batch["numbers"].flatten().to_numpy().reshape(batch.num_rows, len(names))
-        kept = batch.drop_columns(["file", "numbers"])
-        return pa.record_batch([*kept.columns, *numbers.T], [*kept.column_names, *names])
-
-    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        county, number = (part.as_py() for part in key)
-        batches = map(widen, batches)
-        first = next(batches)
-        with (
-            storage.create(f"{root}/county-{quote(county, safe='')}/part-{number:05d}.parquet") as stream,
-            pq.ParquetWriter(stream, first.schema.with_metadata({"geo": json.dumps(_GEO_METADATA)})) as writer,
-        ):
-            writer.write_batch(first)
-            for batch in batches:
-                writer.write_batch(batch)
-        yield pa.record_batch({"src": [county]})
-
-    sizes = snapshot(slice_counts(parcels, ["src"], rows_per_file))
-    dealt = parcels.join(sizes, "src").withColumn("file", F.expr("pmod(xxhash64(shape_id), slices)"))
-    encoded = dealt.withColumn(GEOMETRY, apply_kernel(to_wkb, "binary", "geom")).drop("geom", "slices")
-    files = spread(encoded, "src", "file").groupBy("src", "file").applyInArrow(write, "src string")
-    files.write.format("noop").mode("append").save()
+    def by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            for name in batch["file_name"].unique():
+                own = batch.filter(pc.and_(pc.equal(batch["file_name"], name), batch["numbers"].is_valid()))
+                numbers = own["numbers"].flatten().to_numpy().reshape(own.num_rows, len(names))
+                kept = own.drop_columns(["file_name", "numbers", "geom"]).append_column(GEOMETRY, to_wkb(own["geom"]))
+                yield name.as_py(), pa.record_batch([*kept.columns, *numbers.T], [*kept.column_names, *names])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, own in groupby(by_file(batches), itemgetter(0)):
+            _, first = next(own)
+            with (
+                storage.create(f"{root}/{name}") as stream,
+                pq.ParquetWriter(stream, first.schema.with_metadata({"geo": json.dumps(_GEO_METADATA)})) as writer,
+            ):
+                writer.write_batch(first)
+                for _, batch in own:
+                    writer.write_batch(batch)
+        return iter(())
+
+    file_name = F.format_string("county-%s/part-%05d.parquet", F.url_encode("src"), "file")
+    named = parcels.withColumn("file_name", file_name).drop("file")
+    current = snapshot(named.select("file_name").distinct())
+    retired = claim_names(current, folder).join(current, "file_name", "left_anti")
+    for rows in (named.sortWithinPartitions("file_name"), named.limit(0).unionByName(retired, True)):
+        rows.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

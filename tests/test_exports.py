@@ -7,11 +7,14 @@ import struct
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from parcelreach.kernels.wkb import to_wkb
 from parcelreach.plans import exports
 from parcelreach.plans.campuses import load_campuses
+from parcelreach.plans.maps import mapped_parcels
 from parcelreach.schemas import GEOM
+from parcelreach.sources.buckets import Buckets
 from parcelreach.sources.geoparquet import write_geoparquet
 from tests.support import plane
 from tests.support.brute_force import MODES, columns, grouped, number
@@ -32,8 +35,17 @@ def wkb(geom):
     return encoded
 
 
-def latest(folder):
-    return folder / (folder / "latest.txt").read_text().strip()
+def store_layer(warehouse, counties, scenario):
+    """A square parcel in each county, and two campuses in reach of each in a scenario for every mode."""
+    layer = "shape_id long, src string, tax_id string, use_code string, units long, tract string, tract_pct double"
+    layer += f", ctr_x double, ctr_y double, archive_name string, geom {GEOM}"
+    rows = [{"shape_id": i, "src": src, "ctr_x": 0.5, "geom": SQUARE} for i, src in enumerate(counties, 1)]
+    layout = {"partition_by": "src", "buckets": Buckets("shape_id", 4)}
+    stored = warehouse.replace("parcels", frame(warehouse.spark, layer, rows), **layout)
+    labels = F.explode(F.lit([scenario.format(mode) for mode in MODES])).alias("scenario")
+    counts = stored.select("shape_id", "src", labels, F.expr("2L AS institution_count"))
+    warehouse.replace("access_counts", counts, **layout)
+    warehouse.replace("scenarios", counts.selectExpr("scenario", f"{warehouse.next_version('parcels')} AS layer"))
 
 
 def test_well_known_binary_of_odd_shapes():
@@ -57,17 +69,14 @@ def test_exported_layer(run, truth):
 
 
 def test_a_new_export_has_no_earlier_county_or_scenario(spark, warehouse, tmp_path):
-    layer = "shape_id long, src string, tax_id string, use_code string, units long, tract string, tract_pct double"
-    layer += f", geom {GEOM}"
-    for county, scenario in (("old", "gone_all_walk_30"), ("a/b", "x.`y`_all_walk_30")):
-        warehouse.replace("parcels", frame(spark, layer, [{"shape_id": 1, "src": county, "geom": SQUARE}]))
-        counts = frame(spark, "shape_id long, scenario string, institution_count long", [(1, scenario, 2)])
-        warehouse.replace("access_counts", counts)
-        warehouse.replace("scenarios", counts.selectExpr("scenario", f"{warehouse.next_version('parcels')} AS layer"))
+    for counties, scenario in ((["old", "a/b", "a/b"], "gone_all_{}_30"), (["a/b"], "x.`y`_all_{}_30")):
+        store_layer(warehouse, counties, scenario)
         exported = exports.export_parcel_layer(warehouse, str(tmp_path / "export"))
-    assert_same(exported, [(1, "a/b", *[None] * 5, wkb(SQUARE), 2)])
-    [schema] = map(pq.read_schema, latest(tmp_path / "export").rglob("*.parquet"))
-    assert schema.names[-2:] == ["geometry", "accessibility_x.`y`_all_walk_30_inst_count"]
+    assert_same(exported, [(1, "a/b", *[None] * 5, wkb(SQUARE), 2, 2, 2)])
+    assert pq.read_table(tmp_path / "export").num_rows == 1
+    schema, *others = map(pq.read_schema, (tmp_path / "export").rglob("*.parquet"))
+    assert others and all(other.names == schema.names for other in others)
+    assert schema.names[-4::3] == ["geometry", "accessibility_x.`y`_all_walk_30_inst_count"]
     declared = json.loads(schema.metadata[b"geo"])
     assert declared["columns"][declared["primary_column"]] == {"encoding": "WKB", "geometry_types": ["MultiPolygon"]}
 
@@ -76,9 +85,22 @@ def test_a_new_export_has_no_earlier_county_or_scenario(spark, warehouse, tmp_pa
         exports.export_parcel_layer(warehouse, str(tmp_path / "export"))
 
 
+def test_outlines_meet_their_counts_without_any_exchange(warehouse, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    store_layer(warehouse, ["elm", "oak"] * 20, "all_all_{}_30")
+    for joined in (exports.exported_parcels(warehouse, ["all_all_walk_30"]).drop("file"), mapped_parcels(warehouse)):
+        # A step in Python follows, as when they are written.
+        written = joined.mapInArrow(lambda batches: batches, joined.schema)
+        written.explain()
+        plan = capsys.readouterr().out
+        assert "Join" in plan and "Exchange" not in plan and plan.count("Bucketed: true") == 2
+        assert [set(row[-1]) for row in written.collect()] == [{2}] * 40
+
+
 def test_a_large_county_is_exported_in_several_files(spark, tmp_path):
     parcels = frame(spark, f"shape_id long, src string, geom {GEOM}", [(i, "big", SQUARE) for i in range(1000)])
-    write_geoparquet(parcels.selectExpr("*", "array(shape_id) AS numbers"), ["n"], str(tmp_path), rows_per_file=250)
+    dealt = parcels.selectExpr("*", "array(shape_id) AS numbers", "shape_id % 4 AS file").repartition("file")
+    write_geoparquet(dealt, ["n"], str(tmp_path))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("county-big/*.parquet")]
     assert sum(sizes) == 1000 and max(sizes) < 320
 
@@ -109,15 +131,15 @@ def test_campus_directory(run, truth):
 
 def test_unforeseen_columns_reach_the_directory_as_given(spark, warehouse, tmp_path):
     campus = {"campus_id": 1, "campus_name": ' "Elm",\nCollege ', "latitude": "0.5", "longitude": "0.5"}
-    listed = frame(spark, "campus_rows", [campus]).selectExpr("*", "'007' AS `phone.no`", "'Elmshire' AS county")
+    listed = frame(spark, "campus_rows", [campus]).selectExpr("*", "'007' AS `phone.no`", "'Elmshire' AS County")
     load_campuses(listed, warehouse)
     area = frame(spark, f"geoid string, geom {GEOM}", [("07001", SQUARE)])
     warehouse.replace("census", area.withColumnRenamed("geoid", "tract"))
     warehouse.replace("boundaries", area.selectExpr("*", "'county' AS layer_kind", "'Elm' AS boundary_name"))
     warehouse.replace("county_sources", frame(spark, "county_sources", []))
-    for _ in range(2):
-        exports.publish_directory(warehouse, str(tmp_path / "directory"))
-    files = latest(tmp_path / "directory").glob("*.csv")
+    for campuses_per_file in (1, 1000):
+        exports.publish_directory(warehouse, str(tmp_path / "directory"), campuses_per_file)
+    files = (tmp_path / "directory").rglob("*.csv")
     [row] = (row for file in files for row in csv.DictReader(file.read_text().splitlines(keepends=True)))
-    assert (row["campus_name"], row["phone.no"], row["listed_county"]) == (campus["campus_name"], "007", "Elmshire")
+    assert (row["campus_name"], row["phone.no"], row["listed_County"]) == (campus["campus_name"], "007", "Elmshire")
     assert (row["county"], row["county_name"], row["in_region"]) == ("07001", "Elm", "false")
