@@ -14,17 +14,21 @@ from parcelreach.plans import deliveries
 from parcelreach.plans.expansion import add_counties
 from parcelreach.plans.exports import export_parcel_layer, publish_directory
 from parcelreach.plans.isochrones import harvest, plan_requests
+from parcelreach.plans.layers import read_staged_layer, stage_layers
 from parcelreach.plans.maps import publish_tiles
 from parcelreach.plans.publishing import accumulate_files, analyse
 from parcelreach.plans.rebuild import RebuildOptions, rebuild
 from parcelreach.plans.reports import check_duplicates, check_growth
 from parcelreach.plans.study import Study
+from parcelreach.plans.upkeep import refresh_reports, update_layer
+from parcelreach.plans.windows import read_window, store_by_cell
 from parcelreach.session import build_session
 from parcelreach.settings import STUDY_MINUTES
 from parcelreach.sources import raw_files
 from parcelreach.sources.tables import stream_table
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.streaming import parcels, replies
+from parcelreach.workspace import small_table
 
 PHASES = ("parcels", "isochrones", "analysis")
 
@@ -65,7 +69,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, warehouse, reports, minutes, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    inputs, warehouse, reports, minutes, output, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     inputs.add_argument("--data", help="folder of Parquet input tables; the next options replace some of them")
     inputs.add_argument("--sources-csv", help="county settings")
     inputs.add_argument("--campus-csv", help="campus list")
@@ -77,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     reports.add_argument("--reports", required=True, help="folder of the published reports")
     output.add_argument("--output", required=True, help="folder to write to")
+    result.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     minutes.add_argument("--minutes", type=int, nargs="+", default=[STUDY_MINUTES], help="travel times to report")
 
     parser = argparse.ArgumentParser(prog="parcelreach", description=__doc__)
@@ -97,8 +102,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_accumulate, warehouse, reports)
     command(_requests, inputs, warehouse)
     command(_harvest, inputs, warehouse, output)
-    for load in (_boundaries, _ingest, _merge, _expand):
+    for load in (_boundaries, _ingest, _merge, _stage, _index):
         command(load, inputs, warehouse)
+    expand = command(_expand, inputs, warehouse)
+    expand.add_argument("--reload", nargs="+", default=[], metavar="COUNTY", help="stored counties to load anew")
+    refresh = command(_refresh, inputs, warehouse)
+    refresh.add_argument("--withdraw", nargs="+", default=[], metavar="COUNTY", help="counties to take out")
+    refresh.add_argument("--reports", help="folder of the published reports; without it only the layer is updated")
+    layer = command(_layer, warehouse, result)
+    layer.add_argument("archive", help="name of the zip")
+    layer.add_argument("layer", help="name of the .shp in it")
+    command(_window, warehouse, result).add_argument("box", type=float, nargs=4, help="west, south, east and north")
     tiles = command(_tiles, warehouse, output)
     tiles.add_argument("--minutes", type=int, default=STUDY_MINUTES, help="travel time to show")
     command(_export, warehouse, output)
@@ -107,17 +121,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the Parquet files arrive")
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
-    query = command(_query)
+    query = command(_query, result)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the command 'list'")
     query.add_argument("--data", required=True, help="folder of Parquet input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     commands.add_parser("list", help="List the queries.")
     return parser
 
 
 def _zips(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     if not given.zips:
-        return Study(spark, given.data).table("source_archives")
+        return Study(spark, given.data).table("source_archives").drop("projections")
     return raw_files.read_archive_folder(spark, given.zips[0], raw_files.read_csv(spark, given.zips[1]))
 
 
@@ -207,8 +220,39 @@ def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _expand(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Add the newly activated counties to the stored parcel layer."""
-    add_counties(_study(spark, given), Warehouse(spark, given.warehouse)).groupBy("src", "change").count().show()
+    """Add the newly activated counties to the stored parcel layer, and load named ones anew."""
+    changes = add_counties(_study(spark, given), Warehouse(spark, given.warehouse), given.reload)
+    changes.groupBy("src", "change").count().show()
+
+
+def _refresh(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Carry later deliveries and withdrawn counties into the stored layer, its counts and the reports."""
+    warehouse, archives = Warehouse(spark, given.warehouse), _zips(spark, given) if given.zips or given.data else None
+    withdrawn = small_table(spark, [(src,) for src in given.withdraw], "src string")
+    if given.reports:
+        refresh_reports(warehouse, given.reports, archives, withdrawn, _download_settings(spark, given))
+    else:
+        update_layer(warehouse, warehouse.read("county_sources"), archives, withdrawn, _download_settings(spark, given))
+
+
+def _stage(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store the zips' layers with all their attributes, and show the catalogue of their fields."""
+    stage_layers(_zips(spark, given), Warehouse(spark, given.warehouse)).drop("prj").show(truncate=False)
+
+
+def _layer(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Read one staged layer with its own typed columns."""
+    _deliver(read_staged_layer(Warehouse(spark, given.warehouse), given.archive, given.layer), given)
+
+
+def _index(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store the parcel shapes by map cell, with an index of extents."""
+    store_by_cell(_study(spark, given).table("parcel_shapes"), Warehouse(spark, given.warehouse))
+
+
+def _window(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Read the indexed shapes in a map window."""
+    _deliver(read_window(Warehouse(spark, given.warehouse), *given.box), given)
 
 
 def _tiles(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -236,7 +280,10 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run one query over the input tables."""
-    result = named_queries()[given.name](spark, given.data)
+    _deliver(named_queries()[given.name](spark, given.data), given)
+
+
+def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.output:
         result.write.parquet(given.output)
     else:

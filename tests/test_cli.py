@@ -62,11 +62,13 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
     assert "rows_45" in capsys.readouterr().out
 
     run("directory --output ~/directory")
-    texts = (file.read_text() for file in tmp_path.glob("directory/*/*.csv"))
+    texts = (file.read_text() for file in tmp_path.glob("directory/*.csv"))
     [listed] = [row for text in texts for row in csv.DictReader(text.splitlines())]
     assert (listed["campus_name"], listed["county_name"], listed["tract"]) == ("Elm College", "Elm", "07001000001")
     run("export --output ~/export")
-    assert len(list(tmp_path.glob("export/*/county-elm/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("export/county-elm/*.parquet"))) == 1
+    run("refresh --withdraw elm --reports ~/reports")
+    assert len((tmp_path / "reports/population_pub2y_main_walk_30.tsv").read_text().splitlines()) == 1
 
 
 def test_unzipped_layers_are_read_too(spark, tmp_path):
