@@ -39,6 +39,7 @@ STREAMS = {
     "retry-sessions": ("provider_responses", replies.track_retry_sessions, False),
     "accounts": ("roll_lines", parcels.track_accounts, True),
     "parcels": ("parcel_shapes", parcels.track_parcels, True),
+    "deliveries": ("source_archives", parcels.track_deliveries, True),
     "access": ("isochrone_files", parcels.track_access, True),
 }
 

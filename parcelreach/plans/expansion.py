@@ -18,6 +18,7 @@ def add_counties(study: Study, warehouse: Warehouse, reloaded: Sequence[str] = (
     """Merges the active counties that the stored layer lacks into it, and lists the parcels in tracts that change.
 
     Active counties that are named as ``reloaded`` replace all that is stored of them, earlier deliveries included.
+    One whose inputs give no home at all is taken for a failed download, and keeps what it has.
 
     The result equals a build with all these counties at once. A new parcel can displace a stored duplicate, or lose to
     one, even to one that was dropped for its size. Only counties with a changed parcel are rewritten, and a stopped
@@ -32,7 +33,8 @@ def add_counties(study: Study, warehouse: Warehouse, reloaded: Sequence[str] = (
         inputs = {name: study.table(name).where(is_due) for name in ("parcel_shapes", "roll_lines")}
         arrivals = _candidates(Study(study.spark, county_sources=due, **inputs))
         arrivals = _with_free_ids(arrivals, stored_candidates(warehouse).where(~is_due))
-        change_layer(warehouse, arrivals, county_events(due, "loaded"))
+        failed = warehouse.read(LOADED_COUNTIES).join(arrivals.select("src").distinct(), "src", "left_anti")
+        change_layer(warehouse, arrivals, snapshot(county_events(due.join(failed, "src", "left_anti"), "loaded")))
     rewritten = warehouse.changed_partitions(PARCELS, version)
     return _changes(before.where(F.col("src").isin(rewritten)), warehouse.read(PARCELS, rewritten))
 

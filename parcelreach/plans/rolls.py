@@ -8,6 +8,7 @@ from parcelreach.operators.audits import roll_matches
 from parcelreach.operators.parcels import identify_shapes
 from parcelreach.operators.roll_profiles import id_end_offsets, infer_layouts, known_ids
 from parcelreach.plans.study import Study
+from parcelreach.sources.merges import upsert
 from parcelreach.sources.tables import read_table
 from parcelreach.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ RECORD_MARKER = "A1"
 def load_rolls(roll_lines: DataFrame, sources: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stores the residential records in ``roll_records``, replacing those of every county that has a line."""
     records = rolls.filter_residential(rolls.roll_records(roll_lines, sources), sources)
-    warehouse.upsert("roll_records", records, ["src"], cleared=roll_lines.select("src").distinct(), partition_by="src")
+    upsert(warehouse, "roll_records", records, ["src"], cleared=roll_lines.select("src").distinct(), partition_by="src")
     return warehouse.read("roll_records")
 
 

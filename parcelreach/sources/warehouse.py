@@ -66,12 +66,13 @@ class Warehouse:
         writes, reader = list(self._writes(table)), self.spark.read.schema(schema)
         if not column:
             return reader.parquet(*(f"{self.root.pattern}/{write}" for write in writes))
+        reader = reader.option("basePath", self.path(table))
         folders = {name: at for name, at in self._folders(writes).items() if partitions is None or name in partitions}
         if buckets and partitions is None:
             places = {_STAND_INS.get(value, value): self.path(at) for value, at in folders.items()}
             rows = buckets.read(self.spark, schema, column, self.path(writes[0]), places)
         else:
-            rows = reader.load([f"{self.root.pattern}/{at}" for at in folders.values()], basePath=self.path(table))
+            rows = reader.parquet(*(f"{self.root.pattern}/{at}" for at in folders.values()))
         return rows.replace(_STOOD_FOR, subset=column).to(schema)
 
     def replace(self, table: str, rows: DataFrame, version: int | None = None, **layout) -> DataFrame:
@@ -99,7 +100,7 @@ class Warehouse:
             # Rebalancing gathers a small partition into one file and still splits a large one among tasks.
             writer = (rows.hint("rebalance", F.col(column)) if column else rows).write
             writer.option("maxRecordsPerFile", layout.rows_per_file).parquet(self.path(write), partitionBy=column)
-        for value in emptied and set(emptied) - self._folders([write]).keys():
+        for value in set(emptied) - self._folders([write]).keys() if emptied else ():
             Folder(self.spark, self.path(f"{write}/{column}={quote(_STAND_INS.get(value, value), safe='')}")).create()
         self.root.add_text(f"{write}/{_SCHEMA_FILE}", described)
 

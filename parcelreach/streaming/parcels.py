@@ -1,4 +1,4 @@
-"""Streams of tax rolls, parcel shapes and polygon files. Their results don't depend on the order of arrival."""
+"""Streams of tax rolls, shapes, deliveries and polygon files. Their results don't depend on the order of arrival."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from parcelreach.operators import parcels, rolls
 from parcelreach.operators.campuses import per_mode
 from parcelreach.operators.parcels import ACCOUNT
 from parcelreach.plans.access_counts import COUNT_KEY, COUNTS, ModeCounts
+from parcelreach.plans.parcels import PARCELS
 from parcelreach.plans.study import Study
+from parcelreach.plans.upkeep import update_layer
 from parcelreach.sources.merges import lookup, upsert
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.streaming.runner import start
@@ -89,6 +91,13 @@ def current_tract_land(warehouse: Warehouse) -> DataFrame:
     return parcels.tract_land(parcels.drop_oversize(warehouse.read(SURVIVORS))).drop("units")
 
 
+def track_deliveries(
+    archives: DataFrame, study: Study, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keeps the stored layer ``parcels``, its weights and its tracts' land current while zipped deliveries land."""
+    return start(archives, warehouse, PARCELS, lambda batch, _: update_layer(warehouse, study.sources, batch), interval)
+
+
 def track_access(files: DataFrame, study: Study, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keeps ``mode_counts`` current while polygon files land. Each batch tests only its own polygons."""
     counts = ModeCounts(warehouse, study.homes, study.campuses)

@@ -8,11 +8,14 @@ from parcelreach.plans import upkeep
 from parcelreach.plans.expansion import add_counties
 from parcelreach.plans.parcels import build_parcel_layer
 from parcelreach.plans.study import Study
+from parcelreach.sources.tables import stream_table
 from parcelreach.sources.warehouse import Warehouse
+from parcelreach.streaming.parcels import track_deliveries
 from tests.support import gis_files
 from tests.support.brute_force import MODES, BruteForce, changed, columns, grouped, total
 from tests.support.frames import assert_same, frame
 from tests.support.plane import box
+from tests.support.town import roll_text
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,15 @@ def test_the_layer_equals_a_build_from_all_that_is_left(run, truth, updated):
     assert_same(run(upkeep.parcel_layer_upkeep), expected, relative=1e-7)
 
 
+def test_deliveries_may_land_in_any_order_and_after_the_withdrawals(spark, data_dir, updated, warehouse, tmp_path):
+    build_parcel_layer(study := Study(spark, data_dir), warehouse)
+    upkeep.update_layer(warehouse, study.sources, withdrawn=study.sources.where(upkeep.WITHDRAWN))
+    study.table("source_archives").repartition(2, "archive_name").write.parquet(landing := str(tmp_path / "landing"))
+    track_deliveries(stream_table(spark, landing, "source_archives", 1), study, warehouse).awaitTermination()
+    described = "archive_name record_no src tax_id use_code units area tract tract_pct"
+    assert_same(warehouse.read("parcels").select(described.split()), columns(updated.layer, described), relative=1e-7)
+
+
 def test_reports_follow_and_a_second_refresh_changes_nothing(spark, data_dir, truth, updated, tmp_path, monkeypatch):
     monkeypatch.setattr(Warehouse, "scratch", lambda _: Warehouse(spark, str(tmp_path)))
     figures = upkeep.delivery_report_refresh(spark, data_dir).collect()
@@ -130,3 +142,25 @@ def test_displaced_duplicates_return_and_other_counties_keep_their_files(spark,
     places = [(2, "oversize"), (4, "displaced"), (5, "displaced")]
     assert_same(warehouse.read("reserve_parcels").select("shape_id", "place"), places)
     assert untouched and untouched == files_of(warehouse, "parcels", "far")
+
+
+def test_a_download_counts_only_with_its_roll(spark, warehouse):
+    county = {"active": True, "has_roll": True, "id_pad": 13, "id_field": "acct"}
+    rolls = [(src, f"{src}.txt", "narrow", 1, *roll_text("narrow", [("1", "A1", 1)])) for src in "ab"]
+    inputs = {
+        "county_sources": frame(spark, "county_sources", [county | {"src": src} for src in "ab"]),
+        "parcel_shapes": frame(spark, "parcel_shapes", [(i, src, "1", None, [[lot(i)]]) for i, src in enumerate("ab")]),
+        "tract_shapes": frame(spark, "tract_shapes", []),
+    }
+    build_parcel_layer(Study(spark, roll_lines=frame(spark, "roll_lines", rolls), **inputs), warehouse)
+
+    shapes = gis_files.zipped(gis_files.layer("lots", ["ACCT"], [(("1",), [lot(5)]), (("2",), None)]))
+    roll = "\n".join(roll_text("narrow", [("1", "B1", 1), ("2", "A2", 1), ("2", "A3", 1)]))
+    zips = [(f"{src}.zip", "parcel", src, None, shapes) for src in "ab"]
+    zips.append(("roll-a.zip", "roll", "a", None, gis_files.zipped({"export.dat": roll})))
+    declared = "src string, layer_name string, roll_archive string, roll_member string, layout string"
+    settings = frame(spark, declared, [(src, "lots.shp", f"roll-{src}.zip", "export.dat", "narrow") for src in "ab"])
+    upkeep.update_layer(warehouse, inputs["county_sources"], frame(spark, "source_archives", zips), settings=settings)
+    add_counties(Study(spark, roll_lines=frame(spark, "roll_lines", []), **inputs), warehouse, reloaded=["b"])
+    layer = warehouse.read("parcels").select("src", "use_code", "record_no")
+    assert_same(layer, [("a", "B1", 1), ("a", "A2", 2), ("a", "A3", 2), ("b", "A1", None)])
