@@ -1,6 +1,6 @@
 """Handing the stored tables to other programs: the analysed parcel layer, and the directory of campuses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -15,7 +15,7 @@ from parcelreach.sources.files import Folder, write_files
 from parcelreach.sources.geoparquet import GEOMETRY, write_geoparquet
 from parcelreach.sources.listing import claim_names
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import in_parallel, measured, snapshot
+from parcelreach.workspace import in_parallel, snapshot
 
 EXPORTED_COLUMNS = ("shape_id", "src", "tax_id", "use_code", "units", "tract", "tract_pct")
 CAMPUSES_PER_FILE = 500_000
@@ -66,13 +66,8 @@ def publish_directory(warehouse: Warehouse, folder: str, campuses_per_file: int
     placed = placed.join(metro, "county", "left").selectExpr(
         "campus_id", "tract", "county", "county_name", "nvl2(county, is_metro IS TRUE, NULL) AS in_region"
     )
-    directory, seen = measured(campuses.drop("x", "y").join(placed, "campus_id"), snapshot, size="count(*)")
-    files, file_name = 1 + seen["size"] // campuses_per_file, "format_string('campuses-%05d.csv', {}) AS file_name"
-    header = F.to_csv(F.struct(*map(F.lit, directory.columns)), _CSV_OPTIONS).alias("line")
-    headers = claim_names(warehouse.spark.range(files).selectExpr(file_name.format("id")), folder)
-    own_file = F.expr(file_name.format(f"pmod(xxhash64(campus_id), {files})"))
-    lines = directory.select(own_file, "campus_id", F.to_csv(F.struct("*"), _CSV_OPTIONS))
-    write_files(headers.select("file_name", F.lit(None).alias("position"), header).union(lines), folder)
+    directory = snapshot(campuses.drop("x", "y").join(placed, "campus_id"))
+    _write_directory(directory, folder, files=1 + directory.count() // campuses_per_file)
     return directory
 
 
@@ -98,3 +93,15 @@ def campus_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load_boundaries(study.table("source_archives").where("layer_kind = 'county'"), warehouse),
     )
     return publish_directory(warehouse, warehouse.path("directory"))
+
+
+def _write_directory(directory: DataFrame, folder: str, files: int) -> None:
+    def file_name(number: Column) -> Column:
+        return F.format_string("campuses-%05d.csv", number).alias("file_name")
+
+    current = directory.sparkSession.range(files).select(file_name(F.col("id")))
+    names = claim_names(current, folder, r"campuses-\d+\.csv")
+    header = F.to_csv(F.struct(*map(F.lit, directory.columns)), _CSV_OPTIONS).alias("line")
+    own_file = file_name(F.pmod(F.xxhash64("campus_id"), files))
+    lines = directory.select(own_file, "campus_id", F.to_csv(F.struct("*"), _CSV_OPTIONS))
+    write_files(names.select("file_name", F.lit(None).alias("position"), header).union(lines), folder)

@@ -57,6 +57,6 @@ def write_geoparquet(parcels: DataFrame, names: Sequence[str], folder: str) -> N
     file_name = F.format_string("county-%s/part-%05d.parquet", F.url_encode("src"), "file")
     named = parcels.withColumn("file_name", file_name).drop("file")
     current = snapshot(named.select("file_name").distinct())
-    retired = claim_names(current, folder).join(current, "file_name", "left_anti")
+    retired = claim_names(current, folder, r"county-[^/]*/part-\d+\.parquet").subtract(current)
     for rows in (named.sortWithinPartitions("file_name"), named.limit(0).unionByName(retired, True)):
         rows.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

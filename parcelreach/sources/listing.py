@@ -80,8 +80,8 @@ def with_content(files: DataFrame, folder: str) -> DataFrame:
     return files.withColumn("content", F.arrow_udf(read, "binary")("file_name"))
 
 
-def claim_names(names: DataFrame, folder: str) -> DataFrame:
-    """Enters each ``file_name`` in the folder's list of its job's own files, and returns that whole list.
+def claim_names(names: DataFrame, folder: str, form: str) -> DataFrame:
+    """Enters each ``file_name`` in the folder's list of published files, and returns all of the same ``form``.
 
     A job that publishes under fixed names writes all of them, and those that it no longer has rows for without any.
     So the folder holds each row once, a saved map keeps finding its files, and other files are left alone.
@@ -93,4 +93,4 @@ def claim_names(names: DataFrame, folder: str) -> DataFrame:
     names = snapshot(names.distinct())
     lines = names.selectExpr("file_name AS position", "file_name AS line")
     write_files(lines.withColumn("file_name", F.lit(OWN_FILES)), folder)
-    return names
+    return names.where(F.col("file_name").rlike(rf"^{form}\z"))
