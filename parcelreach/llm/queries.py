@@ -104,8 +104,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much of it lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    cut = repeats.with_repeats_cut(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Per document, how much of it lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    Many passages of over 50 words have fewer bytes. The ``text`` that is left for training lacks those too.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = repeats.with_repeats_cut(docs, words=repeats.PASSAGE_WORDS)
     cut = cut.withColumn("n_removed", F.expr("aggregate(repeated_spans, 0L, (n, span) -> n + span.end - span.start)"))
     return cut.selectExpr(
         "doc_id",
@@ -113,6 +117,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         "bigint(size(repeated_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "clean_text AS text",
     )
 
 

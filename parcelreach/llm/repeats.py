@@ -9,8 +9,9 @@ tasks refine whole buckets. A bucket too large for a task is first dealt out aga
 only decide which suffixes meet, so a collision costs time and never changes the result.
 """
 
+import re
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -32,22 +33,37 @@ _BLOCK_BYTES = 1 << 17
 # Each further deal leaves this many times fewer bytes of a window outside its q-gram.
 _SLACK_DIVISOR = 8
 _RANGES = "key binary, start long, size long"
+_REST_OF_WORD = re.compile(rb"(?<=\s\S)\S*|")
 
 
-def with_repeats_cut(docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def with_repeats_cut(
+    docs: DataFrame, length: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES, words: int | None = None
+) -> DataFrame:
     """Finds the UTF-8 bytes of ``text`` covered by a string of ``length`` bytes that also starts anywhere else.
 
     Adds ``repeated_spans``, the maximal runs of such bytes with exclusive ends, and ``kept_bytes``, the others. Every
     occurrence counts, also the first, and also overlapping ones in one document. Matches never cross documents. Null
     and short texts have no span. Each row is a document whatever its id, so repeated rows repeat each other.
+
+    ``clean_text`` has the whole characters among the kept bytes. If ``words`` is given, it also lacks every shorter
+    repeated string that reaches into so many words, to the end of the last. The three replace given columns of their
+    names, and an empty table stays empty.
     """
 
     def kernel(texts: pa.Array, covered: pa.Array) -> list:
-        spans, parts = zip(*map(_cut, texts.to_pylist(), covered.to_pylist()))
-        return [spans, [b"".join(kept) for kept in parts]]
-
-    marked, covered = _with_covered(docs, length, None, bucket_bytes)
-    fields = "repeated_spans array<struct<start: long, end: long>>, kept_bytes binary"
+        return list(zip(*map(cut, texts.to_pylist(), covered.to_pylist())))
+
+    def cut(text: bytes, covered: list[list[int]] | None) -> tuple:
+        spans, parts = _cut(text, covered and covered[0])
+        kept = b"".join(parts)
+        if covered and words:
+            covered[1][1::2] = [_REST_OF_WORD.match(text, end).end() for end in covered[1][1::2]]
+            _, parts = _cut(text, covered[1])
+        return spans, kept, _whole_characters(parts)
+
+    searches = (_search(_texts(docs), length, rule, bucket_bytes) for rule in dict.fromkeys([None, words]))
+    marked, covered = _with_covered(docs, *searches)
+    fields = "repeated_spans array<struct<start: long, end: long>>, kept_bytes binary, clean_text string"
     return with_fields(marked, kernel, fields, utf8("text"), F.col(covered)).drop(covered)
 
 
@@ -63,48 +79,57 @@ def remove_repeats(
     """
 
     def remainder(text: bytes | None, covered: list[int]) -> str | None:
-        return text and "".join(part.decode(errors="ignore") for part in _cut(text, covered)[1])
+        return text and _whole_characters(_cut(text, covered)[1])
 
     def kernel(texts: pa.Array, covered: pa.Array) -> list:
         return [list(map(remainder, texts.to_pylist(), covered.to_pylist()))]
 
-    marked, covered = _with_covered(docs, length, words, bucket_bytes)
+    ranges = _search(texts := _texts(docs), length, words, bucket_bytes)
+    if words is not None:
+        # A window stops at the first byte of its last word. The rest of that word is reached from the other side.
+        with_repeats = join_summary(texts, ranges.select("key").distinct(), "key", "left_semi")
+        ranges = ranges.union(_search_backwards(with_repeats, length, words, bucket_bytes))
+    marked, covered = _with_covered(docs, ranges)
     rest = spare_name(marked, "rest")
     affected = F.when(F.col(covered).isNotNull(), utf8("text"))
-    cut = with_fields(marked, kernel, f"{rest} string", affected, F.col(covered)).where(f"{rest} IS DISTINCT FROM ''")
-    return cut.withColumn("text", F.coalesce(rest, "text")).drop(covered, rest)
+    cut = with_fields(marked, kernel, f"{rest} string", affected, F.col(covered)[0])
+    return cut.where(f"{rest} IS DISTINCT FROM ''").withColumn("text", F.coalesce(rest, "text")).drop(covered, rest)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("key"), utf8("text").alias("data")).withColumn("windows", F.length("data"))
 
 
-def _with_covered(docs: DataFrame, length: int, words: int | None, bucket_bytes: int) -> tuple[DataFrame, str]:
-    """Adds a list of the start and end of each repeated stretch in turn, ordered by start, and gives its name."""
+def _with_covered(docs: DataFrame, *searches: DataFrame) -> tuple[DataFrame, str]:
+    """Adds for each search a list of the start and end of its ranges in turn, ordered by start, and gives its name."""
+    key, covered = spare_name(docs, "key"), spare_name(docs, "covered")
+    ranges = reduce(DataFrame.union, (found.withColumn("search", F.lit(i)) for i, found in enumerate(searches)))
+    stretches = "flatten(sort_array(collect_set(array(start, start + size)) FILTER (WHERE search = {})))"
+    lists = F.array(*(F.expr(stretches.format(i)) for i in range(len(searches))))
+    found = ranges.groupBy("key").agg(lists).toDF(key, covered)
+    return join_summary(docs.withColumn(key, document_key()), found, key, "left").drop(key), covered
+
+
+def _search(texts: DataFrame, length: int, words: int | None, bucket_bytes: int) -> DataFrame:
+    """The ``_repeated_ranges`` of whole texts, stored."""
     if length < 1:
         raise ValueError(f"A passage must have at least one byte, not {length}.")
     if words is not None and words < 1:
         raise ValueError(f"A passage must have at least one word, not {words}.")
-    key, covered = spare_name(docs, "key"), spare_name(docs, "covered")
-    texts = docs.select(document_key().alias("key"), utf8("text").alias("data"))
-    texts = texts.withColumn("windows", F.length("data"))
-    find = partial(_repeated_ranges, length=length, gram=max(1, length // 4), words=words, bucket_bytes=bucket_bytes)
-    with shuffles_released(docs.sparkSession), temporary_snapshots(docs.sparkSession) as keep:
-        ranges = snapshot(find(texts, keep=keep))
-    if words is not None:
-        # A window stops at the first byte of its last word. The rest of that word is reached from the other side.
-        affected = join_summary(texts, ranges.select("key").distinct(), "key", "left_semi")
-        ranges = ranges.union(_found_backwards(affected, find))
-    stretches = F.expr("flatten(sort_array(collect_set(array(start, start + size))))")
-    found = ranges.groupBy("key").agg(stretches).toDF(key, covered)
-    return join_summary(docs.withColumn(key, document_key()), found, key, "left").drop(key), covered
+    with shuffles_released(texts.sparkSession), temporary_snapshots(texts.sparkSession) as keep:
+        return snapshot(_repeated_ranges(texts, length, max(1, length // 4), words, bucket_bytes, keep))
 
 
-def _found_backwards(texts: DataFrame, find: Callable) -> DataFrame:
-    """The ranges that ``find`` gives for whole texts read from their ends, counted from their starts again."""
+def _search_backwards(texts: DataFrame, length: int, words: int, bucket_bytes: int) -> DataFrame:
+    """The ranges found in the texts read from their ends, counted from their starts again."""
 
     def kernel(data: pa.Array) -> list:
         return [[text[::-1] for text in data.to_pylist()]]
 
     with shuffles_released(texts.sparkSession), temporary_snapshots(texts.sparkSession) as keep:
         mirrored = keep(with_fields(texts, kernel, "data binary", F.col("data")))
-        ranges = join_summary(find(mirrored, keep=keep), mirrored.select("key", "windows").distinct(), "key")
+        sizes = mirrored.select("key", "windows").distinct()
+        ranges = join_summary(_search(mirrored, length, words, bucket_bytes), sizes, "key")
         return snapshot(ranges.selectExpr("key", "windows - start - size AS start", "size"))
 
 
@@ -193,3 +218,7 @@ def _cut(text: bytes, covered: list[int] | None) -> tuple[list[tuple[int, int]],
         else:
             edges += start, end
     return list(batched(edges, 2)), [text[start:end] for start, end in batched([0, *edges, len(text)], 2)]
+
+
+def _whole_characters(parts: list[bytes]) -> str:
+    return "".join(part.decode(errors="ignore") for part in parts)
