@@ -72,16 +72,16 @@ def test_a_refresh_that_stops_halfway_is_finished_once(spark, warehouse, monkeyp
         text = feature([[plane.box(west, 0, west + 1, 1)]])
         return frame(spark, "isochrone_files", [(f"otp/{name}-walk-30.geojson", text, START)])
 
-    def stop_before_the_counts(table, *rest, upsert=warehouse.upsert, **options):
+    def stop_before_the_counts(stored, table, *rest, upsert=access_counts.upsert, **options):
         if table == COUNTS:
             raise InterruptedError
-        upsert(table, *rest, **options)
+        upsert(stored, table, *rest, **options)
 
     parcels = frame(spark, "shape_id bigint, x double, y double", [(1, 0.5, 0.5), (2, 5.5, 0.5)])
     counts = ModeCounts(warehouse, parcels, frame(spark, "unitid_ipeds bigint, opeid8 bigint", [(1, 9), (1, 9)]))
     counts.add_files(files("1-09", west=0))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "upsert", stop_before_the_counts)
+        patch.setattr(access_counts, "upsert", stop_before_the_counts)
         counts.add_files(files("1-9", west=5))
     counts.add_files(files("1-9", west=5))
     assert counts.add_files(files("1-9", west=5)).isEmpty()

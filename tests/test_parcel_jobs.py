@@ -20,7 +20,8 @@ def test_county_load(run, truth):
 def test_staging_follows_its_switch_and_a_rerun_replaces(spark, data_dir, truth, warehouse):
     study = Study(spark, data_dir)
     parcels.load_county_parcels(study, warehouse, keep_staging=True)
-    assert warehouse.read("staged_records").count() == len(truth.home_records)
+    active_records = [record for record in truth.home_records if truth.sources(record.src).active]
+    assert warehouse.read("staged_records").count() == len(active_records)
     assert parcels.load_county_parcels(study, warehouse).count() == len(truth.county_parcels)
     assert warehouse.read("staged_shapes").isEmpty()
     inactive = [source for source in truth.table("county_sources") if not source.active]
