@@ -57,8 +57,8 @@ def with_repeats_cut(
         spans, parts = _cut(text, covered and covered[0])
         kept = b"".join(parts)
         if covered and words:
-            covered[1][1::2] = [_REST_OF_WORD.match(text, end).end() for end in covered[1][1::2]]
-            _, parts = _cut(text, covered[1])
+            by_words = ((start, _REST_OF_WORD.match(text, end).end()) for start, end in _cut(text, covered[1])[0])
+            _, parts = _cut(text, [edge for span in sorted([*spans, *by_words]) for edge in span])
         return spans, kept, _whole_characters(parts)
 
     searches = (_search(_texts(docs), length, rule, bucket_bytes) for rule in dict.fromkeys([None, words]))

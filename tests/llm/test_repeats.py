@@ -114,7 +114,18 @@ def test_digests_equal_those_of_counting_every_window(spark, tmp_path, odd_docum
         (doc_id, size := len((text or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(rows, cut_by_counting([text for _, text in rows], 400))
     ]
-    assert unordered(queries.repeated_passages(spark, write_documents(tmp_path, rows)).collect()) == unordered(expected)
+    found = queries.repeated_passages(spark, write_documents(tmp_path, rows)).collect()
+    assert unordered(row[:5] for row in found) == unordered(expected)
+    assert all(len(row.text.encode()) <= row.n_bytes - row.n_removed for row in found)
+
+
+def test_the_text_left_for_training_also_lacks_short_passages_of_many_words(spark, tmp_path):
+    random = Random(6)
+    short, too_few, long = " ".join(random.choices(["ab", "cd", "éf"], k=51)), prose(random, 50), prose(random, 150)
+    rows = list(enumerate(form.format(passage) for passage in (short, too_few, long) for form in ("<{} >", "[{}\n]")))
+    found = sorted(queries.repeated_passages(spark, write_documents(tmp_path, [*rows, (6, None)])).collect())
+    assert [row.text for row in found] == ["< >", "[\n]", rows[2][1], rows[3][1], "< >", "[\n]", ""]
+    assert [row.n_removed for row in found] == [0, 0, 0, 0, len(long.encode()), len(long.encode()), 0]
 
 
 def test_a_passage_in_every_document_is_dealt_out_until_no_bucket_is_crowded(spark, monkeypatch):
