@@ -82,7 +82,7 @@ def near_duplicate_vectors(
 
     Rows link with nothing if their label is null, or their vector is null, zero or has a null or non-finite component.
     Shorter vectors are padded with zeros. Repeated rows link with each other. A row with a null id links as usual but
-    is never kept.
+    is never kept. Other columns are ignored, and an empty table stays empty.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError(f"Can't find the cosine {min_cosine} with a recall of {recall}.")

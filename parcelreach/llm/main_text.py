@@ -63,7 +63,8 @@ def with_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     """Adds ``text``: the blocks of ``html`` that belong to the article, in page order, parted by an empty line.
 
     Character references are decoded, and white space in a block becomes one space. A null or empty page, or one
-    without an article, has an empty text. Each row is read by itself and whole, however long or malformed.
+    without an article, has an empty text. Each row is read by itself and whole, however long or malformed. A given
+    column ``text`` is replaced, and an empty table stays empty.
     """
 
     def kernel(htmls: pa.Array) -> list:

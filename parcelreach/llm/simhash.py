@@ -4,7 +4,8 @@ After Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (200
 Approaches to Best-Match File Searching" (1973).
 
 Fingerprints within ``r`` bits agree on at least one of ``r + 1`` bands of bits. Each distinct fingerprint therefore
-goes to one shard per band and is looked up only in the trees of those shards, which keeps the search linear.
+goes to one shard per band and is looked up only in the trees of those shards. With three bands that keeps the search
+linear up to some four billion distinct fingerprints. Beyond that shards are sliced, and the work grows with the square.
 """
 
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     """Adds the 64-bit ``fingerprint`` of ``text``: the majority of each bit among the XXH64 hashes of its shingles.
 
     Words are split at ASCII white space, and only A to Z are lower-cased. A text shorter than a shingle is one shingle.
-    A null, empty or blank text has the fingerprint zero.
+    A null, empty or blank text has the fingerprint zero. A given column of that name is replaced.
     """
 
     def kernel(texts: pa.Array) -> list:
@@ -52,7 +53,8 @@ def near_duplicate_groups(
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that links reach.
 
     Texts without words form a group like any other. Repeated rows are repeated in the result. A row with a null id
-    links as usual, and a group with no id at all has a null ``component_id``.
+    links as usual, and a group with no id at all has a null ``component_id``. Other columns are ignored, and an empty
+    table stays empty.
     """
     prints, groups = _group(docs, shingle_words, max_distance)
     lowest = groups.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))

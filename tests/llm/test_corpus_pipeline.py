@@ -45,6 +45,18 @@ def test_passages_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark,
     assert unordered(row[:2] for row in cut.collect()) == unordered([*enumerate(["<>", "[]"] * 3), *rows[6:]])
 
 
+def test_the_later_stages_alone_on_odd_rows(spark, tmp_path):
+    long = prose(Random(15), 200)
+    staying = [(1, None), (2, ""), (3, "short"), (3, "short"), (None, "no id")]
+    folder = write_documents(tmp_path, [*staying, (4, long), (4, long)])
+    clashing = [f"7 AS {name}" for name in ("before", "covered", "rest", "clean", "piece", "offset")]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *clashing)
+    cut, redacted, packed = (stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES[2:])
+    assert unordered(cut) == unordered(row for row in docs.collect() if row.doc_id != 4)
+    assert unordered(redacted) == unordered(docs.collect())
+    assert unordered((row.doc_id, row.length == 1) for row in packed) == unordered((r[0], not r[1]) for r in redacted)
+
+
 def test_empty_table(spark, tmp_path):
     write_table(tmp_path, "labels", doc_id=[1], quality=[1])
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []

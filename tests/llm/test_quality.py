@@ -52,6 +52,22 @@ def test_doubtful_documents_follow_their_site_and_sparse_sites_their_parent(spar
     assert {(row.site, row.good) for row in judged} == {(1, 2)} and len(judged) == len(rows)
 
 
+def test_scores_equal_the_textbook_formulas_for_equal_sites(spark):
+    hosts, paths, docs, random = 12, 4, 30, np.random.default_rng(6)
+    log_odds = sum(random.normal(size=shape) for shape in ((hosts, 1, 1), (hosts, paths, 1), (hosts, paths, docs)))
+    p = 1 / (1 + np.exp(-log_odds))
+    among_paths = p.mean(axis=2).var(axis=1, ddof=1).mean()
+    of_paths = among_paths - p.var(axis=2, ddof=1).mean() / docs
+    of_hosts = p.mean(axis=(1, 2)).var(ddof=1) - among_paths / paths
+    mean = (p.sum() + 0.5) / (p.size + 1)
+    for_hosts, for_paths = mean * (1 - mean) / of_hosts - 1, (mean * (1 - mean) - of_hosts) / of_paths - 1
+    host_share = (p.sum(axis=(1, 2), keepdims=True) + for_hosts * mean) / (paths * docs + for_hosts)
+    prior = (p.sum(axis=2, keepdims=True) - p + for_paths * host_share) / (docs - 1 + for_paths)
+    expected = prior * p / (prior * p + (1 - prior) * (1 - p))
+    judged = judge(spark, [(str(host), str(path), odds) for (host, path, _), odds in np.ndenumerate(log_odds)])
+    assert {row.text_log_odds: row.quality for row in judged} == pytest.approx(dict(zip(log_odds.flat, expected.flat)))
+
+
 def test_sites_that_differ_only_by_chance_get_the_same_prior(spark):
     random = Random(12)
     rows = [(str(i % 40), str(i % 7), 12.0 if random.random() < 0.8 else -12.0) for i in range(3000)]
