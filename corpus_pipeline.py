@@ -29,7 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out every passage of over 50 words, or of 400 bytes, that occurs twice, and drops documents left empty."""
+    """Cuts out every passage of over 50 words, or of 400 bytes, that occurs twice, and drops documents left empty.
+
+    Null and empty texts stay as they are. Ids play no part, so a repeated row repeats its passages.
+    """
     return _rewritten(docs, partial(repeats.remove_repeats, words=repeats.PASSAGE_WORDS))
 
 
@@ -39,7 +42,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ``ids`` and its place among sequences of 4,096 tokens."""
+    """A row per piece of a document, with its token ``ids`` and its place among sequences of 4,096 tokens.
+
+    A null or empty text is one piece, of the end token alone. Repeated rows each get theirs; other columns are dropped.
+    """
     pieces = packing.token_pieces(docs, vocabulary_file(PACKING_TOKENIZER))
     return packing.pack_pieces(pieces).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
