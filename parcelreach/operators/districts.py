@@ -19,7 +19,7 @@ from parcelreach.operators.components import with_component
 from parcelreach.operators.outlines import assemble_polygons, repair_polygons, with_shell
 from parcelreach.operators.skew import join_summary, spread
 from parcelreach.schemas import GEOM
-from parcelreach.workspace import checkpoint
+from parcelreach.workspace import checkpoint, in_parallel
 
 _SIDE = ["x0", "y0", "x1", "y1"]
 
@@ -48,15 +48,16 @@ def trace_districts(shapes: DataFrame) -> Districts:
     tallies = "min(lot) AS lowest", "count(*) AS lots", "sum(way) AS net"
     shared = checkpoint(sides.groupBy("use_class", *_SIDE).agg(*map(F.expr, tallies)))
     links = join_summary(sides, shared.where("lots > 1"), ["use_class", *_SIDE]).select("lot", "lowest")
-    districts = checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id"))
-
-    # Ends whose hashes collide merely share a chain.
-    ends = (f"xxhash64(district_id, x{end}, y{end}) AS end{end}" for end in "01")
-    borders = shared.where("net != 0").join(districts.selectExpr("lot AS lowest", "district_id"), "lowest")
-    borders = checkpoint(borders.selectExpr("district_id", *_SIDE, "net", *ends))
-    chained = with_component(borders, "end0", borders.select("end0", "end1"), "chain")
+    # Ends whose hashes collide merely share a chain. So do districts that touch at a corner, until they are told apart.
+    ends = (f"xxhash64(use_class, x{end}, y{end}) AS end{end}" for end in "01")
+    borders = shared.where("net != 0").selectExpr("lowest AS lot", *_SIDE, "net", *ends)
+    districts, chained = in_parallel(
+        shapes.sparkSession,
+        lambda: checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id")),
+        lambda: with_component(borders, "end0", borders.select("end0", "end1"), "chain"),
+    )
     rings = (
-        spread(chained, "chain")
+        spread(chained.join(districts.select("lot", "district_id"), "lot"), "chain", "district_id")
         .groupBy("chain", "district_id")
         .agg(F.expr("sort_array(collect_list(struct(x0, y0, x1, y1, net))) AS sides"))
         .select("chain", "district_id", F.posexplode(F.flatten(apply_kernel(trace_chains, GEOM, "sides"))))

@@ -17,12 +17,18 @@ from parcelreach.functions.geo import has_geom
 from parcelreach.functions.rings import enclosed_area, is_malformed, is_plainly_sound, sides_of, signed_area, turn
 from parcelreach.kernels.chains import walk_chains
 from parcelreach.operators.batches import apply_kernel
-from parcelreach.operators.skew import join_summary
 from parcelreach.schemas import GEOM
 from parcelreach.workspace import snapshot, temporary_snapshots
 
 _SIDE = ("part", "cell", "grain", "low", "high")
 _EXTENT = "greatest({0}high.x - {0}low.x, abs({0}high.y - {0}low.y))"
+_CROSSES = " AND ".join(
+    f"{turn(f'{line}low', f'{line}high', f'{side}low')} * {turn(f'{line}low', f'{line}high', f'{side}high')} < 0"
+    for line, side in (("", "other."), ("other.", ""))
+)
+_ENDS_ON = {
+    end: f"{end} > low AND {end} < high AND {turn('low', 'high', end)} = 0" for end in ("other.low", "other.high")
+}
 # A side is entered in the cells that it misses by less than this share of one, which is more than any rounding.
 _MARGIN = 1e-6
 # Rounding a crossing can, rarely, make a new one. Splitting again nearly always removes it.
@@ -62,18 +68,15 @@ def with_shell(rings: DataFrame) -> DataFrame:
     rings = snapshot(rings.selectExpr("*", f"{signed_area('ring')} AS area"))
     summary = rings.groupBy("part").agg(
         F.expr("max_by(ring_id, struct(abs(area), ring_id)) AS largest"),
-        F.expr("any(area < 0) AND count_if(area > 0) > 1 AS is_doubtful"),
+        F.expr("count_if(area > 0) AS shells"),
+        F.expr("any(area < 0) AS has_holes"),
     )
-    ranked = join_summary(rings, summary, "part")
-    doubtful = ranked.where("is_doubtful AND ring_id != largest")
-    sides = snapshot(doubtful.selectExpr("part", "ring_id", "area", f"posexplode({sides_of('ring')})"))
-    sides = sides.select("part", "ring_id", "area", "pos", "col.*")
-    sides = join_summary(sides, sides.groupBy("part").agg(F.expr(f"2 * avg({_EXTENT.format('')}) AS cell")), "part")
-    shells = sides.where("area > 0").withColumn("shell", F.struct("area", "ring_id"))
-    around = _enclosed(sides.where("area < 0 AND pos = 0"), shells, "shell").where("is_inside AND shell.area >= -area")
-    nearest = around.groupBy("part", "ring_id").agg(F.expr("min(shell).ring_id AS nearest"))
+    ranked = rings.join(snapshot(summary.where("has_holes").drop("has_holes")), "part", "left")
+    doubtful = ranked.where("shells > 1 AND ring_id != largest")
+    if doubtful.isEmpty():
+        return ranked.selectExpr(*rings.columns, "if(area < 0, largest, ring_id) AS shell_id")
     shell_id = "if(area < 0, coalesce(nearest, largest), ring_id) AS shell_id"
-    return ranked.join(snapshot(nearest), ["part", "ring_id"], "left").selectExpr(*rings.columns, shell_id)
+    return ranked.join(_nearest_shells(doubtful), ["part", "ring_id"], "left").selectExpr(*rings.columns, shell_id)
 
 
 def assemble_polygons(rings: DataFrame) -> DataFrame:
@@ -83,14 +86,24 @@ def assemble_polygons(rings: DataFrame) -> DataFrame:
     return polygons.groupBy("part").agg(F.expr("sort_array(collect_list(rings)) AS geom"))
 
 
+def _nearest_shells(rings: DataFrame) -> DataFrame:
+    """For each hole that any of the shells is around, the smallest of those as ``nearest``."""
+    sides = rings.selectExpr("part", "ring_id", "area", f"posexplode({sides_of('ring')})").select("*", "col.*")
+    cells = snapshot(sides.groupBy("part").agg(F.expr(f"2 * avg({_EXTENT.format('')}) AS cell")))
+    sides = sides.drop("col").join(cells, "part")
+    shells = sides.where("area > 0").withColumn("shell", F.struct("area", "ring_id"))
+    around = _enclosed(sides.where("area < 0 AND pos = 0"), shells, "shell").where("is_inside AND shell.area >= -area")
+    return snapshot(around.groupBy("part", "ring_id").agg(F.expr("min(shell).ring_id AS nearest")))
+
+
 def _mend(polygons: DataFrame) -> DataFrame:
     """For each ``part`` whose ``rings`` aren't all sound, the ``mended`` polygons of their even-odd interior."""
     sides = _polygon_sides(polygons)
     with temporary_snapshots(polygons.sparkSession) as keep:
-        stops = keep(_stops(sides))
+        met = keep(_meetings(sides))
         malformed = polygons.where(f"exists(rings, ring -> {is_malformed('ring')})").select("part")
-        broken = snapshot(malformed.union(stops.where("is_own_ring").select("part")).distinct())
-        border = _border(sides.join(broken, "part", "left_semi"), stops.join(broken, "part", "left_semi"), keep)
+        broken = snapshot(malformed.union(met.where("is_own_ring").select("part")).distinct())
+        border = _border(sides.join(broken, "part", "left_semi"), met.join(broken, "part", "left_semi"), keep)
         # The ray leaves a rising steep piece to its right, and a falling or flat one to its left.
         way = "if(is_inside = (NOT is_steep OR high.y < low.y), 1L, -1L)"
         pieces = F.expr(f"sort_array(collect_list(struct(low.x x0, low.y y0, high.x x1, high.y y1, {way} AS net)))")
@@ -117,7 +130,7 @@ def _polygon_sides(polygons: DataFrame) -> DataFrame:
     return rings.selectExpr("part", "cell", "grain", "ring_no", "inline(own)")
 
 
-def _border(sides: DataFrame, stops: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _border(sides: DataFrame, met: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pieces of sides that bound an even-odd interior and meet only at their ends. Every result is checked.
 
     A part whose pieces keep crossing is snapped to ever coarser grids, beginning in the last digit of its coordinates.
@@ -125,28 +138,30 @@ def _border(sides: DataFrame, stops: DataFrame, keep: Callable[[DataFrame], Data
     """
     settled = []
     for attempt in count(1):
-        pieces = keep(_odd_pieces(sides, stops, 8.0 ** (attempt - _EXACT_ATTEMPTS) * (attempt > _EXACT_ATTEMPTS)))
-        stops = keep(_stops(pieces.withColumn("ring_no", F.lit(0))))
-        if stops.isEmpty():
+        grains = 8.0 ** (attempt - _EXACT_ATTEMPTS) if attempt > _EXACT_ATTEMPTS else 0
+        pieces = keep(_odd_pieces(sides, _stops(met), grains))
+        met = keep(_meetings(pieces.withColumn("ring_no", F.lit(0))))
+        if met.isEmpty():
             return reduce(DataFrame.unionByName, settled, pieces)
-        settled.append(pieces.join(stops, "part", "left_anti"))
-        sides = pieces.join(stops, "part", "left_semi")
+        settled.append(pieces.join(met, "part", "left_anti"))
+        sides = pieces.join(met, "part", "left_semi")
 
 
-def _stops(sides: DataFrame) -> DataFrame:
-    """Each side with every ``stop`` between its ends at which another crosses it or ends on it, perhaps repeatedly."""
+def _meetings(sides: DataFrame) -> DataFrame:
+    """Each side with every ``other`` that crosses it or ends between its ends, once for each cell that they share."""
     bits = f"greatest(ceil({_EXTENT.format('')} / cell), 1)"
     placed = sides.selectExpr("*", f"explode(sequence(1, {bits})) AS bit")
     for axis in "xy":
         ends = (f"low.{axis} + (high.{axis} - low.{axis}) * {step} / {bits}" for step in ("(bit - 1)", "bit"))
         placed = placed.selectExpr("*", f"{_cells_between(*ends)} AS cell_{axis}")
     partners = placed.selectExpr("part", "cell_x", "cell_y", "ring_no AS other_ring", "struct(low, high) AS other")
-    pairs = placed.join(partners, ["part", "cell_x", "cell_y"])
-    # Both sides of a pair work their crossing out in the same order, and so agree on it to the last digit.
-    pairs = pairs.selectExpr("*", "least(struct(low, high), other) AS p", "greatest(struct(low, high), other) AS q")
+    pairs = placed.join(partners, ["part", "cell_x", "cell_y"]).where("low < other.high AND other.low < high")
+    met = pairs.where(" OR ".join([_CROSSES, *_ENDS_ON.values()]))
+    return met.selectExpr(*_SIDE, "other", "ring_no = other_ring AS is_own_ring")
+
 
-    def straddles(side: str, line: str) -> str:
-        return " * ".join(turn(f"{line}.low", f"{line}.high", f"{side}.{end}") for end in ("low", "high")) + " < 0"
+def _stops(met: DataFrame) -> DataFrame:
+    """Each side of the ``_meetings`` with the points at which it is to be cut."""
 
     def across_q(point: str) -> str:
         return f"(({point}.x - p.low.x) * (q.high.y - q.low.y) - ({point}.y - p.low.y) * (q.high.x - q.low.x))"
@@ -156,14 +171,11 @@ def _stops(sides: DataFrame) -> DataFrame:
         rounded = f"rint(({a} + try_divide({across_q('q.low')} * ({b} - {a}), {across_q('p.high')})) / grain) * grain"
         return f"least(greatest({rounded}, least({a}, {b}), least({c}, {d})), greatest({a}, {b}), greatest({c}, {d}))"
 
-    crosses = f"{straddles('p', 'q')} AND {straddles('q', 'p')}"
-    ends_on = (
-        f"if({end} > low AND {end} < high AND {turn('low', 'high', end)} = 0, {end}, NULL)"
-        for end in ("other.low", "other.high")
-    )
-    points = f"array(if({crosses}, struct({crossing('x')} AS x, {crossing('y')} AS y), NULL), {', '.join(ends_on)})"
-    found = pairs.selectExpr(*_SIDE, "ring_no = other_ring AS is_own_ring", f"explode({points}) AS stop")
-    return found.where("stop IS NOT NULL")
+    # Both sides of a pair work their crossing out in the same order, and so agree on it to the last digit.
+    pairs = met.selectExpr("*", "least(struct(low, high), other) AS p", "greatest(struct(low, high), other) AS q")
+    ends = ", ".join(f"if({is_on}, {end}, NULL)" for end, is_on in _ENDS_ON.items())
+    points = f"array(if({_CROSSES}, struct({crossing('x')} AS x, {crossing('y')} AS y), NULL), {ends})"
+    return pairs.selectExpr(*_SIDE, f"explode(array_compact({points})) AS stop")
 
 
 def _odd_pieces(sides: DataFrame, stops: DataFrame, grains: float) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from parcelreach.operators import parcels
 from parcelreach.operators.audits import population_balance
 from parcelreach.operators.geometry import with_size
-from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.study import Study
 from parcelreach.settings import GROUPS
 from parcelreach.sources.buckets import Buckets
@@ -67,7 +66,12 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
     shapes, records = stage_counties(study, warehouse, keep_staging)
     records, tracts = in_parallel(spark, lambda: checkpoint(records), lambda: study.tracts)
     matched = checkpoint(parcels.candidate_parcels(shapes, parcels.first_records(records)).drop("file_name", "line_no"))
-    candidates, size = in_parallel(spark, lambda: parcels.with_place(matched), matched.count)
+    candidates, unlocated, size = in_parallel(
+        spark,
+        lambda: parcels.with_place(matched),
+        lambda: parcels.with_every_record(matched.where("x IS NULL"), records),
+        matched.count,
+    )
     if marker := unfinished_change(warehouse):
         warehouse.root.add_text(marker, "")
     if warehouse.has("census"):
@@ -76,7 +80,8 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
         census = study.table("tract_shapes").withColumnRenamed("geoid", "tract")
 
     def store_layer() -> DataFrame:
-        placed = checkpoint(place_parcels(candidates.where("place = 'layer'"), records, tracts))
+        located = parcels.assign_tracts(candidates.where("place = 'layer' AND x IS NOT NULL"), tracts)
+        placed = checkpoint(located.unionByName(unlocated, allowMissingColumns=True))
         layer = with_outlines(parcels.area_weights(placed), study).select(*STORED_COLUMNS)
         land = parcels.tract_land(placed).select("tract", "residential_area")
         buckets = Buckets.sized(spark, "shape_id", size)
@@ -99,13 +104,6 @@ def build_parcel_layer(study: Study, warehouse: Warehouse, keep_staging: bool =
     return stored.select(*LAYER_COLUMNS, "geom")
 
 
-def place_parcels(survivors: DataFrame, records: DataFrame, tracts: PolygonIndex) -> DataFrame:
-    """The parcels, each with its ``tract``. Those without an outline have none."""
-    located = parcels.assign_tracts(survivors.where("x IS NOT NULL"), tracts)
-    unlocated = parcels.with_every_record(survivors.where("x IS NULL"), records)
-    return located.unionByName(unlocated, allowMissingColumns=True)
-
-
 def with_outlines(measured: DataFrame, study: Study) -> DataFrame:
     """Parcels of the study's own shapes, with the further columns that they are stored with."""
     outlined = measured.join(study.home_outlines, "shape_id").withColumnsRenamed({"x": "ctr_x", "y": "ctr_y"})

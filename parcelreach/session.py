@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Polygon files and reports are tiny. The default would make a task of every 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # Listing a few dozen counties' folders takes less than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A bucketed write enters the catalog only in passing, so nothing would read its statistics.
+    "spark.sql.hive.gatherFastStats": "false",
     # Codes are plain letters, and loading ICU's case tables takes every new JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each column expression triples the time to build a plan.
