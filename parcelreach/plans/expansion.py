@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreach.operators import parcels
+from parcelreach.operators.skew import join_summary
 from parcelreach.plans.layer_changes import change_layer, county_events, finish_change, stored_candidates
 from parcelreach.plans.parcels import LOADED_COUNTIES, PARCELS, build_parcel_layer, with_outlines
 from parcelreach.plans.study import Study
@@ -67,5 +68,5 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     now = after.where("tract IS NOT NULL").selectExpr(*key, "true AS stays", "tract_pct AS pct_after")
     change = "CASE WHEN was AND stays THEN 'reweighted' WHEN was THEN 'removed' ELSE 'added' END AS change"
     compared = snapshot(was.join(now, key, "full").selectExpr(*key, change, "pct_before", "pct_after"))
-    tracts = compared.where("change != 'reweighted'").select("tract")
-    return compared.join(tracts, "tract", "left_semi").select(compared.columns)
+    tracts = compared.where("change != 'reweighted'").select("tract").distinct()
+    return join_summary(compared, tracts, "tract", "left_semi").select(compared.columns)

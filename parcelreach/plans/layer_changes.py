@@ -10,11 +10,12 @@ any number of times. A run that finds the last change unfinished finishes it bef
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.operators import parcels
 from parcelreach.operators.parcels import ACCOUNT, DUPLICATE, PARCEL
+from parcelreach.operators.skew import join_summary
 from parcelreach.operators.spatial_join import PolygonIndex
 from parcelreach.plans.parcels import (
     CANDIDATE_COLUMNS,
@@ -74,10 +75,11 @@ def _moves(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> Data
     held = stored_candidates(warehouse).select(*described, "tract", "place")
 
     def settle() -> tuple[DataFrame, DataFrame]:
-        of_accounts = held.join(events.where("move = 'delivered'"), list(ACCOUNT), "left_semi")
-        gone = snapshot(of_accounts.unionByName(held.join(events.where("move != 'delivered'"), "src", "left_semi")))
-        contested = gone.select(*DUPLICATE).union(arrivals.select(*DUPLICATE))
-        rivals = held.join(contested, list(DUPLICATE), "left_semi").join(gone, list(PARCEL), "left_anti")
+        delivered, renewed = events.where("move = 'delivered'"), events.where("move != 'delivered'")
+        of_accounts = held.where(_in_counties(delivered)).join(delivered, list(ACCOUNT), "left_semi")
+        gone = snapshot(of_accounts.unionByName(held.where(_in_counties(renewed))))
+        contested = gone.select(*DUPLICATE).union(arrivals.select(*DUPLICATE)).distinct()
+        rivals = join_summary(held, contested, DUPLICATE, "left_semi").join(gone, list(PARCEL), "left_anti")
         field = snapshot(_stacked(rivals, arrivals.select(*described)))
         settled = parcels.with_place(field, "move").where("move IS DISTINCT FROM place")
         return gone, snapshot(settled.select(*PARCEL, "tract", "place", "move").distinct())
@@ -95,7 +97,7 @@ def _moves(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> Data
 def _apply_to_layer(warehouse: Warehouse, moves: DataFrame) -> list[str]:
     """Moves parcels in and out, and weighs their tracts again. Returns the counties that it rewrote."""
     moved, entering = moves.where("'layer' IN (place, move)"), moves.where("move = 'layer'")
-    tracts = moved.select("tract").dropna()
+    tracts = snapshot(moved.select("tract").dropna().distinct())
     weighed = warehouse.read(PARCELS).select(*PARCEL, "tract", "area", "tract_pct")
     staying = snapshot(weighed.join(tracts, "tract", "left_semi").join(moved, list(PARCEL), "left_anti"))
     areas = _stacked(staying.select("tract", "area"), entering.select("tract", "area"), tracts).dropna(subset="tract")
@@ -131,7 +133,7 @@ def _apply_to_accounts(warehouse: Warehouse, moves: DataFrame) -> None:
     delivered, renewed = moves.where("move = 'delivered'"), moves.where("move IN ('loaded', 'withdrawn')")
     counties = partitions_of(delivered.union(renewed), "src")
     known = warehouse.read(DELIVERED_ACCOUNTS, counties)
-    others = known.join(delivered, list(ACCOUNT), "left_anti").join(renewed, "src", "left_anti")
+    others = known.join(delivered, list(ACCOUNT), "left_anti").where(~_in_counties(renewed))
     warehouse.extend(DELIVERED_ACCOUNTS, others.unionByName(delivered.select(known.columns)), counties)
 
 
@@ -147,6 +149,11 @@ def _audit(warehouse: Warehouse, counties: list[str]) -> None:
     warehouse.replace("oversize_audit", others.unionByName(parcels.removal_audit(distinct)))
 
 
+def _in_counties(rows: DataFrame) -> Column:
+    """Whether a stored row is in one of the counties of ``rows``, in a form by which Spark skips the others' files."""
+    return F.col("src").isin(partitions_of(rows, "src"))
+
+
 def _stored_tracts(warehouse: Warehouse) -> PolygonIndex:
     return parcels.tract_index(warehouse.read("census").selectExpr("tract AS geoid", "geom"))
 
