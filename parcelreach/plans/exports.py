@@ -27,8 +27,9 @@ def exported_parcels(warehouse: Warehouse, scenarios: list[str]) -> DataFrame:
     """The stored layer with its counts in the scenarios as ``numbers``, partitioned by its bucket as ``file``."""
     files = warehouse.layout(PARCELS).buckets.files
     reached = F.expr("map_from_entries(collect_list(struct(scenario, institution_count))) AS reached")
-    # The join leaves the rows in just these partitions, so they move only where bucketing is switched off.
-    counted = with_counts(warehouse.read(PARCELS), warehouse, scenarios, reached).repartition(files, "shape_id")
+    counted = with_counts(warehouse.read(PARCELS), warehouse, scenarios, reached)
+    if warehouse.spark.conf.get("spark.sql.sources.bucketing.enabled") != "true":
+        counted = counted.repartition(files, "shape_id")
     counts = F.transform(F.lit(scenarios), lambda scenario: F.coalesce(F.col("reached")[scenario], F.lit(0)))
     added = {"shape_id": given_shape_id(), "numbers": counts, "file": F.pmod(F.hash("shape_id"), files)}
     return counted.withColumns(added).select(*EXPORTED_COLUMNS, "geom", "numbers", "file")

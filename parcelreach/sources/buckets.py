@@ -18,6 +18,8 @@ from parcelreach.operators.skew import spread
 # The session setting for the size of a new table's buckets, with its default.
 ROWS_PER_BUCKET = ("spark.parcelreach.warehouse.rowsPerBucket", "2000000")
 
+_FEWEST_ROWS = 50_000
+
 
 class Buckets(NamedTuple):
     """Rows are dealt by a hash of ``key`` into so many ``files`` of each partition, and sorted by it."""
@@ -27,8 +29,9 @@ class Buckets(NamedTuple):
 
     @classmethod
     def sized(cls, spark: SparkSession, key: str, rows: int) -> "Buckets":
-        """Enough buckets for so many rows, as far as Spark allows."""
-        wanted = 1 + rows // int(spark.conf.get(*ROWS_PER_BUCKET))
+        """Enough buckets for so many rows, as far as Spark allows, and one per core unless that makes them tiny."""
+        per_core = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)
+        wanted = max(1 + rows // int(spark.conf.get(*ROWS_PER_BUCKET)), per_core)
         return cls(key, min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
 
     def write(self, rows: DataFrame, partition_by: str, folder: str) -> None:

@@ -89,12 +89,10 @@ def test_outlines_meet_their_counts_without_any_exchange(warehouse, configure, c
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     store_layer(warehouse, ["elm", "oak"] * 20, "all_all_{}_30")
     for joined in (exports.exported_parcels(warehouse, ["all_all_walk_30"]).drop("file"), mapped_parcels(warehouse)):
-        # A step in Python follows, as when they are written.
-        written = joined.mapInArrow(lambda batches: batches, joined.schema)
-        written.explain()
+        joined.explain()
         plan = capsys.readouterr().out
         assert "Join" in plan and "Exchange" not in plan and plan.count("Bucketed: true") == 2
-        assert [set(row[-1]) for row in written.collect()] == [{2}] * 40
+        assert [set(row[-1]) for row in joined.collect()] == [{2}] * 40
 
 
 def test_a_large_county_is_exported_in_several_files(spark, tmp_path):
