@@ -1,8 +1,8 @@
 """The data source ``shapefile``: all layers under a folder as one table, with a typed column for each attribute.
 
-The schema comes from the headers of the attribute tables. Filters on ``layer`` and ``record_no`` are pushed down, so
-other layers aren't opened and other runs of records aren't read. Like every data source it is planned in one process;
-for more layers than that can list, use ``parcelreach.sources.shapefiles``.
+The schema comes from the headers of the attribute tables. ``read_layers`` pushes filters on ``layer`` and
+``record_no`` down, so other layers aren't opened and other runs of records aren't read. Like every data source it is
+planned in one process; for more layers than that can list, use ``parcelreach.sources.shapefiles``.
 """
 
 import math
@@ -57,12 +57,12 @@ def read_layers(spark: SparkSession, folder: str, condition: Column | str = "tru
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(ShapefileSource)
-    records = spark.read.load(Folder(spark, folder).uri, ShapefileSource.name())
+    records = spark.read.load(Folder(spark, folder).uri, ShapefileSource.name(), pushdown=True)
     return records.where(condition).select(fields_once(F.struct("*")))
 
 
 class ShapefileSource(datasource.DataSource):
-    """Its option ``path`` is the URI of the folder."""
+    """Its option ``path`` is the URI of the folder. ``pushdown`` is safe only for a table that is filtered one way."""
 
     @classmethod
     def name(cls) -> str:
@@ -77,17 +77,18 @@ class ShapefileSource(datasource.DataSource):
         return StructType([StructField(name, kind) for name, kind in columns.items()])
 
     def reader(self, schema: StructType) -> "_LayerReader":
-        return _LayerReader(self.options["path"], schema)
+        return _LayerReader(self.options["path"], schema, self.options.get("pushdown") == "true")
 
 
 class _LayerReader(datasource.DataSourceReader):
-    def __init__(self, folder: str, schema: StructType):
-        self._folder, self._schema = folder, schema
+    def __init__(self, folder: str, schema: StructType, pushdown: bool):
+        self._folder, self._schema, self._pushdown = folder, schema, pushdown
         self._on_names, self._on_ranges = [], []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self._on_names = [f for f in filters if type(f) in _NAME_TESTS and f.attribute == ("layer",)]
-        self._on_ranges = [f for f in filters if type(f) in _RANGE_TESTS and f.attribute == ("record_no",)]
+        offered = filters if self._pushdown else []
+        self._on_names = [f for f in offered if type(f) in _NAME_TESTS and f.attribute == ("layer",)]
+        self._on_ranges = [f for f in offered if type(f) in _RANGE_TESTS and f.attribute == ("record_no",)]
         return [left for left in filters if left not in self._on_names]
 
     def partitions(self) -> list[datasource.InputPartition]:
