@@ -16,7 +16,7 @@ from parcelreach.kernels.chains import trace_chains
 from parcelreach.kernels.shapes import Shapes
 from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
 from parcelreach.operators.components import with_component
-from parcelreach.operators.outlines import assemble_polygons, repair_polygons, with_shell
+from parcelreach.operators.outlines import assemble_polygons, with_shell
 from parcelreach.operators.skew import join_summary, spread
 from parcelreach.schemas import GEOM
 from parcelreach.workspace import checkpoint, in_parallel
@@ -31,15 +31,15 @@ class Districts(NamedTuple):
     rings: DataFrame
 
 
-def trace_districts(shapes: DataFrame) -> Districts:
-    """The totals are ``district_id`` (its lowest ``shape_id``), ``use_class``, ``parcels`` and ``area``.
+def trace_districts(repaired: DataFrame) -> Districts:
+    """The districts of shapes that have been through ``repair_polygons``. No row or task holds a whole one.
 
-    Identical outlines count as several parcels but add their area once. No row or task holds a whole district.
+    The totals are ``district_id`` (its lowest ``shape_id``), ``use_class``, ``parcels`` and ``area``. Identical
+    outlines count as several parcels but add their area once.
     """
-    summary = "min(shape_id) AS lot", "count(*) AS parcels", "any_value(geom) AS geom"
-    distinct = shapes.groupBy("use_class", outline_key()).agg(*map(F.expr, summary))
-    repaired = repair_polygons(checkpoint(distinct.select("lot", "use_class", "parcels", "geom")))
-    lots = checkpoint(repaired).where("area > 0")
+    summary = "min(shape_id) AS lot", "count(*) AS parcels", "any_value(area) AS area", "any_value(geom) AS geom"
+    distinct = repaired.groupBy("use_class", outline_key().alias("outline")).agg(*map(F.expr, summary))
+    lots = checkpoint(distinct.drop("outline")).where("area > 0")
     sides = expand_rows(
         lots, _directed_sides, ["lot", "use_class"], "x0 double, y0 double, x1 double, y1 double, way bigint"
     )
@@ -52,7 +52,7 @@ def trace_districts(shapes: DataFrame) -> Districts:
     ends = (f"xxhash64(use_class, x{end}, y{end}) AS end{end}" for end in "01")
     borders = shared.where("net != 0").selectExpr("lowest AS lot", *_SIDE, "net", *ends)
     districts, chained = in_parallel(
-        shapes.sparkSession,
+        repaired.sparkSession,
         lambda: checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id")),
         lambda: with_component(borders, "end0", borders.select("end0", "end1"), "chain"),
     )
@@ -67,9 +67,9 @@ def trace_districts(shapes: DataFrame) -> Districts:
     return Districts(districts.groupBy("district_id", "use_class").agg(*totals), with_shell(rings))
 
 
-def dissolve(shapes: DataFrame) -> DataFrame:
+def dissolve(repaired: DataFrame) -> DataFrame:
     """The totals of ``trace_districts``, each with its rings as one ``geom``."""
-    totals, rings = trace_districts(shapes)
+    totals, rings = trace_districts(repaired)
     return totals.join(assemble_polygons(rings).withColumnRenamed("part", "district_id"), "district_id", "left")
 
 

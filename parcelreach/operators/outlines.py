@@ -71,10 +71,10 @@ def with_shell(rings: DataFrame) -> DataFrame:
         F.expr("count_if(area > 0) AS shells"),
         F.expr("any(area < 0) AS has_holes"),
     )
-    ranked = rings.join(snapshot(summary.where("has_holes").drop("has_holes")), "part", "left")
-    doubtful = ranked.where("shells > 1 AND ring_id != largest")
-    if doubtful.isEmpty():
+    ranked = rings.join(holed := snapshot(summary.where("has_holes").drop("has_holes")), "part", "left")
+    if holed.where("shells > 1").isEmpty():
         return ranked.selectExpr(*rings.columns, "if(area < 0, largest, ring_id) AS shell_id")
+    doubtful = ranked.where("shells > 1 AND ring_id != largest")
     shell_id = "if(area < 0, coalesce(nearest, largest), ring_id) AS shell_id"
     return ranked.join(_nearest_shells(doubtful), ["part", "ring_id"], "left").selectExpr(*rings.columns, shell_id)
 

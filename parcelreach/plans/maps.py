@@ -8,13 +8,14 @@ from parcelreach.operators import maps
 from parcelreach.operators.districts import dissolve, trace_districts
 from parcelreach.operators.equity import geohash_rollup
 from parcelreach.operators.geometry import with_measures
+from parcelreach.operators.outlines import repair_polygons
 from parcelreach.operators.parcels import assign_tracts, with_use_class
 from parcelreach.plans.access_counts import counted_scenarios, store_mapped_layer, with_counts
 from parcelreach.plans.study import Study, stored_parcels
 from parcelreach.settings import STUDY_MINUTES, TRAVEL_MODES
 from parcelreach.sources.files import new_edition, write_files
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint
+from parcelreach.workspace import checkpoint, in_parallel
 
 GEOHASH_LENGTHS = (4, 5, 6, 7)
 OVERVIEW_ZOOMS = (8, 9, 10, 11, 12, 13)
@@ -73,12 +74,16 @@ def land_use_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_use_dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlines of districts: adjoining shapes of the active counties that have the same class of use."""
-    study = Study(spark, data_dir)
-    return dissolve(with_use_class(study.active_shapes, study.roll_records))
+    return dissolve(_classed_lots(Study(spark, data_dir)))
 
 
 def district_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlines of ``land_use_dissolve`` with a row for each ring, for districts too large for one row."""
-    study = Study(spark, data_dir)
-    rings = trace_districts(with_use_class(study.active_shapes, study.roll_records)).rings
+    rings = trace_districts(_classed_lots(Study(spark, data_dir))).rings
     return rings.selectExpr("part AS district_id", "shell_id", "ring_id", "area", "ring")
+
+
+def _classed_lots(study: Study) -> DataFrame:
+    """The active counties' shapes, repaired while the rolls are parsed, with their ``use_class``."""
+    steps = lambda: repair_polygons(study.active_shapes), lambda: checkpoint(study.roll_records)
+    return with_use_class(*in_parallel(study.spark, *steps))

@@ -9,6 +9,7 @@ import pytest
 
 from parcelreach.operators.districts import dissolve
 from parcelreach.operators.maps import page_manifests, tile_features, with_outline_fault, with_tile_file
+from parcelreach.operators.outlines import repair_polygons
 from parcelreach.plans import maps
 from parcelreach.plans.access_counts import store_mapped_layer
 from parcelreach.plans.study import Study
@@ -33,6 +34,10 @@ def lots(spark, rows):
     return frame(spark, f"shape_id bigint, use_class string, geom {GEOM}", [(i, *row) for i, row in enumerate(rows)])
 
 
+def dissolved(spark, rows):
+    return dissolve(repair_polygons(lots(spark, rows)))
+
+
 def mapped(spark, *geoms):
     parcels = lots(spark, [("B", geom) for geom in geoms])
     return parcels.selectExpr("*", "0D AS x", "0D AS y", "struct(0L AS walk) AS reach")
@@ -98,7 +103,7 @@ def test_the_rings_of_districts_add_up_to_their_land(run, classed):
 def test_a_block_around_a_shop_dissolves_into_one_outline_with_a_hole(spark):
     places = [(x, y) for y in range(3) for x in range(3)]
     block = [("AF"[x == y == 1], [[plane.box(x, y, x + 1, y + 1)[:: 1 if x else -1]]]) for x, y in places]
-    districts = dissolve(lots(spark, [*block, block[0], ("A", [[plane.box(3, 3, 4, 4)]]), ("A", None)])).collect()
+    districts = dissolved(spark, [*block, block[0], ("A", [[plane.box(3, 3, 4, 4)]]), ("A", None)]).collect()
     outlines = [(*row[:4], [plane.bounds([[ring]]) for ring in plane.rings_of(row.geom)]) for row in districts]
     expected = [(0, "A", 9, 8.0, [(0, 0, 3, 3), (1, 1, 2, 2)]), (4, "F", 1, 1.0, [(1, 1, 2, 2)])]
     assert_same(outlines, [*expected, (10, "A", 1, 1.0, [(3, 3, 4, 4)])])
@@ -106,14 +111,14 @@ def test_a_block_around_a_shop_dissolves_into_one_outline_with_a_hole(spark):
 
 def test_a_large_district_with_scattered_ids_becomes_one_square(spark):
     places = random.Random(0).sample(list(product(range(70), repeat=2)), 4900)
-    districts = dissolve(lots(spark, [("A", [[plane.box(x, y, x + 1, y + 1)]]) for x, y in places]))
+    districts = dissolved(spark, [("A", [[plane.box(x, y, x + 1, y + 1)]]) for x, y in places])
     assert_same(districts, [(0, "A", 4900, 4900.0, [[plane.box(0, 0, 70, 70)]])])
 
 
 def test_scattered_lots_dissolve_into_sound_rings_around_just_their_land(spark):
     grid = list(product(range(16), repeat=2))
     places = random.Random(1).sample(grid, 150)
-    districts = dissolve(lots(spark, [("A", [[plane.box(x, y, x + 1, y + 1)]]) for x, y in places])).collect()
+    districts = dissolved(spark, [("A", [[plane.box(x, y, x + 1, y + 1)]]) for x, y in places]).collect()
     rings = [ring for district in districts for ring in plane.rings_of(plain(district.geom))]
     assert all(map(plane.is_sound, rings)) and all(plane.area(plain(row.geom)) == row.parcels for row in districts)
     uprights = [(a[0], *sorted((a[1], b[1]))) for ring in rings for a, b in zip(ring, ring[1:]) if a[0] == b[0]]
