@@ -116,7 +116,8 @@ def with_quality(
     """Adds the ``site_prior``, the ``quality`` after the document's own evidence, and whether to ``keep`` it.
 
     The prior is the posterior of its path less the document itself. A text without words has quality 0 and is never
-    kept. Ids play no part, so every row is judged, repeated or not.
+    kept. Ids play no part, so every row is judged, repeated or not. Given columns of the three names are replaced, and
+    an empty table stays empty.
     """
     site, good, bad = (spare_name(scored, name) for name in ("site", "good", "bad"))
     laws = sites.select("site", "good", "bad").toDF(site, good, bad)
@@ -131,9 +132,13 @@ def with_quality(
 
 
 def drop_low_quality(docs: DataFrame, classifier: TextClassifier, host: Column, path: Column) -> DataFrame:
-    """The rows of ``docs`` that ``with_quality`` keeps. The texts are read twice, but never shuffled or stored."""
+    """The rows of ``docs`` that ``with_quality`` keeps, with all their columns whatever their names.
+
+    The rows are stored with their evidence until their sites' priors are known. So no text is scored twice, and none
+    is shuffled to meet its score again.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text", host.alias("host"), path.alias("path"))
-    scored, host, path = with_evidence(rows, classifier), F.col("host"), F.col("path")
+    scored, host, path = snapshot(with_evidence(rows, classifier).drop("text")), F.col("host"), F.col("path")
     judged = with_quality(scored, site_posteriors(scored, host, path), classifier, host, path)
     return judged.where("keep").select("row.*")
 
