@@ -79,6 +79,20 @@ def test_unzipped_layers_are_read_too(spark, tmp_path):
     assert_same(records, [("elm", [account], [[ring[::-1]]]) for account, ring in LOTS.items()])
 
 
+def test_layers_are_staged_and_a_window_is_read(spark, town, tmp_path, capsys):
+    for command in (
+        f"stage --data {town}",
+        "layer parcel_0.zip Lots.shp --output ~/layer",
+        f"index --data {town}",
+        "window -180 -90 180 90 --output ~/window",
+    ):
+        words = f"{command} --warehouse ~/tables".split()
+        main([word.replace("parcel_0", "parcel 0").replace("~", str(tmp_path)) for word in words])
+    assert "distinct_values" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/layer").columns == ["record_no", "acct", "use", "owner", "geom"]
+    assert spark.read.parquet(f"{tmp_path}/window").count() > 100
+
+
 def test_a_query_is_listed_and_written(spark, data_dir, truth, tmp_path, capsys):
     main(["list"])
     assert "region_population: The metro region's" in capsys.readouterr().out
