@@ -10,7 +10,7 @@ from parcelreach.operators.skew import join_summary
 from parcelreach.plans.layer_changes import change_layer, county_events, finish_change, stored_candidates
 from parcelreach.plans.parcels import LOADED_COUNTIES, PARCELS, build_parcel_layer, with_outlines
 from parcelreach.plans.study import Study
-from parcelreach.sources.merges import partitions_of
+from parcelreach.sources.merges import partitions_of, upsert
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import checkpoint, snapshot
 
@@ -23,13 +23,15 @@ def add_counties(study: Study, warehouse: Warehouse, reloaded: Sequence[str] = (
 
     The result equals a build with all these counties at once. A new parcel can displace a stored duplicate, or lose to
     one, even to one that was dropped for its size. Only counties with a changed parcel are rewritten, and a stopped
-    run is simply run again.
+    run is simply run again. Stored settings take over those of the loaded counties, for their later deliveries.
     """
     before, version = warehouse.read(PARCELS), warehouse.next_version(PARCELS)
     finish_change(warehouse)
     staying = warehouse.read(LOADED_COUNTIES).where(~F.col("src").isin(*reloaded))
     due = snapshot(study.sources.where("active").join(staying, "src", "left_anti"))
     if counties := partitions_of(due, "src"):
+        if warehouse.has("county_sources"):
+            upsert(warehouse, "county_sources", due, ["src"])
         is_due = F.col("src").isin(counties)
         inputs = {name: study.table(name).where(is_due) for name in ("parcel_shapes", "roll_lines")}
         arrivals = _candidates(Study(study.spark, county_sources=due, **inputs))

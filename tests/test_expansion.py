@@ -54,6 +54,7 @@ def test_duplicates_are_settled_across_old_and_new_counties_even_after_a_stop(sp
         extend(table, *arguments, **options)
 
     build_parcel_layer(study("m", "far"), warehouse)
+    warehouse.replace("county_sources", study("m", "far").sources)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "extend", stop_before_the_layer)
         add_counties(study("m", "far", "a", "z"), warehouse)
@@ -65,3 +66,4 @@ def test_duplicates_are_settled_across_old_and_new_counties_even_after_a_stop(sp
     assert_same(stored, [(3, False), (4, False), (6, False), (7, False), (8, True)])
     assert_same(warehouse.read("census").select("tract", "residential_area"), [("t0", 3e-6), ("t1", 1e-6)])
     assert_same(warehouse.read("oversize_audit").where("src = 'm'"), [("m", 2, 1, 1)])
+    assert warehouse.read("county_sources").where("active").count() == 4
