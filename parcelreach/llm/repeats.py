@@ -29,7 +29,7 @@ PASSAGE_BYTES = 400
 PASSAGE_WORDS = 51
 BUCKET_BYTES = 1 << 20
 
-_BLOCK_BYTES = 1 << 17
+_BLOCK_BYTES = 1 << 16
 # Each further deal leaves this many times fewer bytes of a window outside its q-gram.
 _SLACK_DIVISOR = 8
 _RANGES = "key binary, start long, size long"

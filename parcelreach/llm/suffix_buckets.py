@@ -23,12 +23,12 @@ def window_ends(data: np.ndarray, length: int, words: int | None = None) -> np.n
     starts = np.arange(len(data))
     if words is None:
         return starts + length
-    is_space = _IS_SPACE[data]
-    opens_word = ~is_space
-    opens_word[1:] &= is_space[:-1]
-    openings = np.append(np.flatnonzero(opens_word), len(data) + length)
-    last_opening = openings.take(np.cumsum(opens_word) + is_space + (words - 2), mode="clip")
-    return np.clip(last_opening, starts, starts + (length - 1)) + 1
+    is_space = np.concatenate([[True], _IS_SPACE.take(data), [True]])
+    openings, closings = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    # All windows that start in a word or in the space before it reach into the same last word.
+    reached = np.concatenate([openings + 1, np.full(words, len(data) + length)])[words - 1 :]
+    ends = np.repeat(reached, np.diff(closings, prepend=0, append=len(data)))
+    return np.minimum(ends if words > 1 else np.maximum(ends, starts + 1), starts + length)
 
 
 def repeated_windows(
@@ -139,7 +139,8 @@ def _split_buckets(suffixes: np.ndarray, keys: np.ndarray, pointer: np.ndarray)
 
 
 def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    hashes = first * _ODD_MULTIPLIER + second
+    hashes = first * _ODD_MULTIPLIER
+    hashes += second
     hashes ^= hashes >> np.uint64(29)
     return hashes
 
@@ -150,12 +151,13 @@ def _summaries(items: np.ndarray, count: int, spans: int | np.ndarray, combine:
         for step in _doubling_steps(spans):
             items = combine(items[:-step], items[step:])
         return items[:count]
-    summaries = np.empty(count, items.dtype)
-    for power in range(int(spans.max(initial=0)).bit_length()):
+    summaries, bits = np.empty(count, items.dtype), np.frexp(spans.astype(np.float32))[1].astype(np.int8)
+    for power in range(bits.max(initial=0)):
         width = 1 << power
-        due = np.flatnonzero(spans >> power == 1)
-        summaries[due] = combine(items[due], items[due + spans[due] - width])
-        items = combine(items[:-width], items[width:])
+        if power:
+            items = combine(items[: -width // 2], items[width // 2 :])
+        due = np.flatnonzero(bits == power + 1)
+        summaries[due] = combine(items.take(due), items.take(due + (spans.take(due) - width)))
     return summaries
 
 
