@@ -3,6 +3,10 @@
 After Datar, Immorlica, Indyk and Mirrokni, "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004).
 Unit vectors with cosine c lie at the distance ``sqrt(2 - 2c)``, so their quantised Gaussian projections tend to agree.
 
+Vectors don't travel to their buckets. A *sketch* does, the signs of further projections, whose size is the same in any
+dimension. Nodes of a bucket whose sketches are close form a *party*, and only parties fetch their vectors for the exact
+check: once, however many tables find the same party.
+
 Pairs never leave the task that checks them. It passes on only each vector's number of links and a spanning forest.
 A crowd of near copies isn't paired at all: vectors within half the linking angle of one centre all link, so they are
 simply counted.
@@ -11,40 +15,49 @@ simply counted.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import lowest_connected, nest
-from parcelreach.llm.batches import as_matrix, group_bounds, whole_groups, with_fields
+from parcelreach.llm.batches import as_matrix, cut_bytes, flat_bytes, group_bounds, whole_groups, with_fields
 from parcelreach.llm.frames import shuffles_released
 from parcelreach.operators.components import with_component
 from parcelreach.operators.skew import join_summary, spread
-from parcelreach.workspace import snapshot
+from parcelreach.workspace import measured, snapshot
 
 MIN_COSINE = 0.93
 RECALL = 0.999
 ROWS_PER_SLICE = 1024
-# Each table shuffles every vector once, so this bounds the disk that is needed at one time.
+SKETCH_BITS = 256
+# Each table shuffles every sketch once, so this bounds the disk that is needed at one time.
 TABLES_PER_PASS = 5
 
 _BUCKET_ROWS = 512
 _FEWEST_PROJECTIONS = 3
 # In units of the largest distance that links.
 _BIN_WIDTH = 4.0
+# The share of the tolerated misses that is left to the sketches. The tables get the rest.
+_SKETCH_MISSES = 0.1
+_PARTY_COLUMNS = "node long, clique long, table int, side tinyint, party long"
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """``tables`` keys per vector, each made of ``projections`` random projections cut into bins of ``width``."""
+    """``tables`` keys per vector, each made of ``projections`` random projections cut into bins of ``width``.
+
+    Vectors with a common key are compared if their sketches differ in at most ``sketch_radius`` bits.
+    """
 
     width: float
     projections: int
     tables: int
+    sketch_radius: int = SKETCH_BITS
     seed: int = 0
 
     @classmethod
@@ -54,8 +67,9 @@ class HashTables:
         width = _BIN_WIDTH * radius
         thinning = math.log(_BUCKET_ROWS / max(rows, 1)) / math.log(collision_chance(math.sqrt(2), width))
         projections = max(_FEWEST_PROJECTIONS, math.ceil(thinning))
-        tables = math.log(1 - recall) / math.log(1 - collision_chance(radius, width) ** projections)
-        return cls(width, projections, math.ceil(tables))
+        by_tables, by_sketches = (1 - recall) * (1 - _SKETCH_MISSES), (1 - recall) * _SKETCH_MISSES
+        tables = math.log(by_tables) / math.log(1 - collision_chance(radius, width) ** projections)
+        return cls(width, projections, math.ceil(tables), sketch_radius(radius, by_sketches))
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """One row of keys for each unit vector. Trailing zeros don't change them."""
@@ -64,6 +78,11 @@ class HashTables:
         bins = np.floor(units @ random.standard_normal((units.shape[1], count)) / self.width + shifts)
         return (bins.astype(np.int64) * mixers).reshape(len(units), self.tables, -1).sum(axis=2)
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """One row of bytes for each unit vector, from other projections than its keys."""
+        directions = np.random.default_rng([self.seed, 1]).standard_normal((units.shape[1], SKETCH_BITS))
+        return np.packbits(units @ directions > 0, axis=1)
+
 
 def collision_chance(distance: float, width: float) -> float:
     """The chance that one projection puts two points at that distance into the same bin."""
@@ -71,6 +90,13 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - 2 / (math.sqrt(2 * math.pi) * ratio) * (1 - math.exp(-(ratio**2) / 2))
 
 
+def sketch_radius(distance: float, misses: float) -> int:
+    """The fewest bits that the sketches of unit vectors at that distance exceed with at most the chance ``misses``."""
+    flip = 2 * math.asin(distance / 2) / math.pi
+    chances = (math.comb(SKETCH_BITS, k) * flip**k * (1 - flip) ** (SKETCH_BITS - k) for k in range(SKETCH_BITS, 0, -1))
+    return sum(tail > misses for tail in accumulate(chances))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
@@ -86,50 +112,49 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError(f"Can't find the cosine {min_cosine} with a recall of {recall}.")
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
-    usable = F.expr(
-        "(label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0))"
-        " IS TRUE"
-    )
+    halves = (F.xxhash64(F.lit(half), F.size("embedding"), "label", "embedding") for half in range(2))
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding", F.struct(*halves).alias("digest"))
+    usable = "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     # Equal vectors become one node, so that even a huge group of copies costs nothing.
-    equal = rows.where(usable).groupBy("label", "embedding")
+    equal = rows.where(usable).groupBy("digest", "label", "embedding")
     nodes = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    nodes = snapshot(nodes.withColumn("node", F.monotonically_increasing_id()))
-    largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    hashing = HashTables.tuned(largest_label, min_cosine, recall)
-
-    hashed = with_cliques(with_keys(nodes, hashing), min_cosine, rows_per_slice)
-    cliques = hashed.where("clique IS NOT NULL")
-    cliques = join_summary(cliques, cliques.groupBy("clique").agg(F.sum("copies").alias("size")), "clique")
-    findings = cliques.selectExpr("node", "size - copies AS links", "clique AS joined_to")
+    label_sizes = rows.dropna(subset="label").groupBy("label").count()
+    largest_label, total = label_sizes.agg(F.max("count"), F.sum("count")).first()
+    hashing = HashTables.tuned(largest_label or 0, min_cosine, recall)
+
     with shuffles_released(vectors.sparkSession):
-        for tiles in tile_passes(hashed, hashing.tables, rows_per_slice):
+        hashed = with_keys(nodes.withColumn("node", F.monotonically_increasing_id()), hashing)
+        nodes = with_cliques(hashed, min_cosine, rows_per_slice)
+        cliques = nodes.where("clique IS NOT NULL")
+        cliques = join_summary(cliques, cliques.groupBy("clique").agg(F.sum("copies").alias("size")), "clique")
+        findings = cliques.selectExpr("node", "size - copies AS links", "clique AS joined_to")
+        parties = find_parties(nodes, hashing, rows_per_slice)
+        for tiles in _with_vectors(parties, hashed, TABLES_PER_PASS * max(total or 0, ROWS_PER_SLICE)):
             checked = tiles.mapInArrow(partial(_check_tiles, min_cosine=min_cosine), findings.schema)
             findings = findings.union(snapshot(checked))
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = with_component(nodes, "node", findings.select("node", "joined_to"), "component")
-    nodes = snapshot(nodes.join(degrees, "node", "left"))
-    lowest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = rows.where(usable).join(join_summary(nodes, lowest, "component"), ["label", "embedding"])
-    return (
-        linked.selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
-        .union(rows.where(~usable).selectExpr("vec_id", "0L", "vec_id"))
-        .withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
-    )
+    nodes = nodes.select("node", "digest", "copies", "first_id").join(degrees, "node", "left")
+    nodes = nodes.withColumn("links", F.expr("coalesce(links, 0) + copies - 1")).where("links > 0")
+    nodes = snapshot(with_component(nodes, "node", findings.select("node", "joined_to"), "component"))
+    lowest = nodes.groupBy("component").agg(F.min("first_id").alias("lowest"))
+    linked = rows.select("vec_id", "digest").join(join_summary(nodes, lowest, "component"), "digest", "left")
+    described = "coalesce(links, 0) AS n_links", "nvl2(links, lowest, vec_id) AS component_id"
+    return linked.selectExpr("vec_id", *described).withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
 
 
 def with_keys(nodes: DataFrame, hashing: HashTables) -> DataFrame:
-    """The nodes, stored with their ``keys`` in all tables."""
+    """The nodes, stored with their ``keys`` in all tables and their ``sketch``."""
 
     def kernel(embeddings: pa.Array) -> list:
-        keys = hashing.keys(_unit_rows(embeddings))
-        return [nest(keys.ravel(), np.arange(len(keys) + 1) * hashing.tables)]
+        units, bounds = _unit_rows(embeddings), np.arange(len(embeddings) + 1)
+        sketches = cut_bytes(hashing.sketches(units).ravel(), bounds * (SKETCH_BITS // 8))
+        return [nest(hashing.keys(units).ravel(), bounds * hashing.tables), sketches.cast(pa.binary())]
 
-    return snapshot(with_fields(nodes, kernel, "keys array<long>", F.col("embedding")))
+    return snapshot(with_fields(nodes, kernel, "keys array<long>, sketch binary", F.col("embedding")))
 
 
 def with_cliques(hashed: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
-    """Adds a ``clique``, named by its lowest node, to nodes that surely all link with each other.
+    """The nodes without their vectors. Those that surely all link have a ``clique``, named by its lowest node.
 
     A node in buckets of more than ``crowd`` looks to the largest. It joins if it is near the centre of those who do.
     """
@@ -151,18 +176,30 @@ def with_cliques(hashed: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
     is_near = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + 1e-9
     near = snapshot(compared.where(is_near).select("node", "label", "home"))
     named = join_summary(near, near.groupBy("label", "home").agg(F.min("node").alias("clique")), ["label", "home"])
-    return snapshot(hashed.join(named.select("node", "clique"), "node", "left"))
+    return snapshot(hashed.drop("embedding").join(named.select("node", "clique"), "node", "left"))
+
+
+def find_parties(nodes: DataFrame, hashing: HashTables, rows_per_slice: int) -> DataFrame:
+    """Each ``node`` of each distinct ``party``, with the first ``table`` that has the party and its ``side`` there.
+
+    A party is named by a hash of its members. All its pairs meet in that first table, so a later one adds nothing.
+    """
+    screen = partial(_screen_tiles, radius=hashing.sketch_radius)
+    passes = tile_passes(nodes, hashing.tables, rows_per_slice)
+    found = [snapshot(tiles.mapInArrow(screen, _PARTY_COLUMNS)) for tiles in passes]
+    first = F.min("table").alias("table"), F.min_by("side", "table").alias("side")
+    return reduce(DataFrame.union, found).groupBy("party", "node", "clique").agg(*first)
 
 
 def tile_passes(hashed: DataFrame, tables: int, rows_per_slice: int) -> Iterator[DataFrame]:
-    """For a few tables at a time, the nodes sorted into tiles: buckets, or one or two slices of a crowded one.
+    """For a few tables at a time, the sketches sorted into tiles: buckets, or one or two slices of a crowded one.
 
     A crowded bucket's largest clique has slices of its own, which meet the ``loose`` slices but not each other.
     """
     members = _bucket_members(hashed)
-    parties = members.groupBy("bucket", "clique").count().groupBy("bucket")
+    shares = members.groupBy("bucket", "clique").count().groupBy("bucket")
     largest = F.expr("max(nvl2(clique, struct(count, clique), NULL)) AS core")
-    crowded = parties.agg(F.expr("sum(count) AS size"), largest)
+    crowded = shares.agg(F.expr("sum(count) AS size"), largest)
     layout = crowded.where(F.col("size") > rows_per_slice).selectExpr(
         "bucket",
         "core.clique AS core",
@@ -178,13 +215,10 @@ def tile_passes(hashed: DataFrame, tables: int, rows_per_slice: int) -> Iterator
     tiles = sliced.selectExpr(
         "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
         "tinyint(sign(own - other)) AS side",
-        "slice(keys, 1, table) AS earlier_keys",
-        "string(label) AS label",
         "coalesce(clique, node) AS clique",
         "table",
         "node",
-        "copies",
-        "embedding",
+        "sketch",
     )
     for first in range(0, tables, TABLES_PER_PASS):
         some = tiles.where(F.col("table").between(first, first + TABLES_PER_PASS - 1))
@@ -196,6 +230,45 @@ def _bucket_members(hashed: DataFrame) -> DataFrame:
     return members.withColumn("bucket", F.xxhash64("label", "table", "key"))
 
 
+def _with_vectors(parties: DataFrame, hashed: DataFrame, rows_per_pass: int) -> Iterator[DataFrame]:
+    """The parties as sorted tiles of vectors, some at a time if they have many members."""
+    parties, seen = measured(parties, snapshot, members="count(*)")
+    passes = -(-seen["members"] // rows_per_pass)
+    derived = "party AS tile", "slice(keys, 1, table) AS earlier_keys", "string(label) AS label"
+    for number in range(passes):
+        fetched = parties.where(F.pmod("party", passes) == number).join(hashed, "node")
+        tiles = fetched.selectExpr(*derived, "side", "clique", "table", "node", "copies", "embedding")
+        yield spread(tiles, "tile").sortWithinPartitions("tile", "label", "table")
+
+
+def _screen_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "tile"):
+        tile, side, node, clique = (batch[name].to_numpy() for name in ("tile", "side", "node", "clique"))
+        words = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_BITS // 64).T
+        leader = np.arange(len(node))
+        for start, end in pairwise(group_bounds(tile).tolist()):
+            if end - start == 1:
+                continue
+            left, right = _sides(side, start, end)
+            differing = np.zeros((len(left), len(right)), np.uint16)
+            for word in words:
+                differing += np.bitwise_count(word[left, None] ^ word[right])
+            first, second = np.divmod(np.flatnonzero(differing <= radius), len(right))
+            first, second = left[first], right[second]
+            if (apart := clique[first] != clique[second]).any():
+                leader[start:end] = start + lowest_connected(first[apart] - start, second[apart] - start, end - start)
+        # The hash of zero is zero, which would leave no trace in a sum.
+        names = np.zeros(len(node), np.int64)
+        np.add.at(names, leader, pd.util.hash_array(node + 1).view(np.int64))
+        members = batch.select(["node", "clique", "table", "side"]).append_column("party", pa.array(names[leader]))
+        yield members.filter(np.bincount(leader)[leader] > 1)
+
+
+def _sides(side: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile that are compared with each other: its two slices, or its only one twice."""
+    return start + np.flatnonzero(side[start:end] <= 0), start + np.flatnonzero(side[start:end] >= 0)
+
+
 def _check_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
         tile, side, table = (batch[name].to_numpy() for name in ("tile", "side", "table"))
@@ -206,7 +279,7 @@ def _check_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
         for start, end in pairwise(group_bounds(tile, label, table).tolist()):
             if end - start == 1:
                 continue
-            left, right = start + np.flatnonzero(side[start:end] <= 0), start + np.flatnonzero(side[start:end] >= 0)
+            left, right = _sides(side, start, end)
             first, second = np.nonzero(units[left] @ units[right].T >= min_cosine)
             first, second = left[first], right[second]
             # A pair counts once: with its clique, or else in the first table that brings it together.

@@ -123,7 +123,40 @@ def test_recall_at_the_threshold_holds_at_every_size(rows):
     bases = np.linalg.qr(random.normal(size=(3000, 64, 2))).Q
     first, second = bases[:, :, 0], bases @ [0.93, math.sqrt(1 - 0.93**2)]
     hashing = HashTables.tuned(rows, 0.93, 0.999)
-    assert (hashing.keys(first) == hashing.keys(second)).any(axis=1).mean() > 0.995
+    differing = np.bitwise_count(hashing.sketches(first) ^ hashing.sketches(second)).sum(axis=1)
+    share_a_key = (hashing.keys(first) == hashing.keys(second)).any(axis=1)
+    assert (share_a_key & (differing <= hashing.sketch_radius)).mean() > 0.995
+
+
+def planted_pairs(cosines, seed):
+    """Unit vectors of which number 2i has the ith cosine with its successor. All others are unrelated."""
+    bases = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(cosines), 64, 2))).Q
+    partners = np.einsum("ijk,ki->ij", bases, [cosines, np.sqrt(1 - np.square(cosines))])
+    return np.stack([bases[:, :, 0], partners], axis=1).reshape(-1, 64)
+
+
+def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark, tmp_path):
+    vectors = planted_pairs([0.9301] * 2000 + [0.9299] * 500, seed=6)
+    folder = write_table(tmp_path, "embeddings", vec_id=range(5000), embedding=list(vectors), label=[0] * 5000)
+    linked = queries.embedding_groups(spark, folder).where("n_links > 0").collect()
+    assert all((row.n_links, row.component_id) == (1, row.vec_id // 2 * 2) and row.vec_id < 4000 for row in linked)
+    assert len(linked) / 4000 > 0.995
+
+
+def test_only_near_copies_fetch_their_vectors_and_only_once(spark):
+    rows = [(i, 0, 1, vector) for i, vector in enumerate(planted_pairs([0.99] * 20 + [0.0] * 480, seed=7).tolist())]
+    nodes = small_table(spark, rows, "node long, label int, copies long, embedding array<double>")
+    hashing = HashTables.tuned(len(rows), 0.93, 0.999)
+    nodes = embedding_dedup.with_cliques(embedding_dedup.with_keys(nodes, hashing), 0.93, 1024)
+    assert "embedding" not in nodes.columns
+    members = embedding_dedup.find_parties(nodes, hashing, 1024).collect()
+    assert sorted(row.node for row in members) == list(range(40)) and len({row.party for row in members}) == 20
+
+
+def test_a_broken_vector_is_no_copy_of_the_same_numbers_without_its_nulls(spark):
+    rows = [(1, [1.0], 0), (2, [1.0], 0), (3, [1.0, None], 0), (4, [0.0, 1.0], None), (5, [1.0], None)]
+    found = near_duplicate_vectors(small_table(spark, rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, found.collect())) == [(i, int(i < 3), i - (i == 2), i != 2) for i in range(1, 6)]
 
 
 @pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.embedding_groups])
