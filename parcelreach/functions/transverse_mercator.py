@@ -4,11 +4,17 @@ It uses Krüger's series in the spheroid's third flattening n, as given by Karne
 of a Few Nanometers" (2011). Four terms are right to well under a millimetre across any zone.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelreach.functions.spheroid import (
+    CONFORMAL_TO_LATITUDE,
+    THIRD_FLATTENING,
+    coefficients,
+    harmonics,
+    through_sphere,
+)
+
 # For the harmonics 1 to 4 of each series, the coefficients of n to n⁴.
 _LATITUDE_TO_ARC = ((-3 / 2, 0, 9 / 16, 0), (0, 15 / 16, 0, -15 / 32), (0, 0, -35 / 48, 0), (0, 0, 0, 315 / 512))
 _MAP_TO_SPHERE = (
@@ -17,56 +23,32 @@ _MAP_TO_SPHERE = (
     (0, 0, 17 / 480, -37 / 840),
     (0, 0, 0, 4397 / 161280),
 )
-_SPHERE_TO_LATITUDE = (
-    (2, -2 / 3, -2, 116 / 45),
-    (0, 7 / 3, -8 / 5, -227 / 45),
-    (0, 0, 56 / 15, -136 / 35),
-    (0, 0, 0, 4279 / 630),
-)
-_N = "try_divide(flattening, 2 - flattening)"
 
 
 def zone_constants() -> Column:
     """What all vertices of a layer share, from the columns that hold its projection's stated numbers."""
-    radius = f"scale_factor * axis * (1 - flattening / 2) * (1 + pow({_N}, 2) / 4 + pow({_N}, 4) / 64)"
-    origin = "radians(latitude_of_origin)"
+    n, origin = THIRD_FLATTENING, "radians(latitude_of_origin)"
+    radius = f"scale_factor * axis * (1 - flattening / 2) * (1 + pow({n}, 2) / 4 + pow({n}, 4) / 64)"
     return F.expr(f"""struct(
         try_divide(unit, {radius}) AS radians_per_unit,
-        {origin} + {_harmonics(_coefficients(_LATITUDE_TO_ARC), f"sin({{k}} * {origin})")} AS origin_arc,
-        {_coefficients(_MAP_TO_SPHERE)} AS to_sphere,
-        {_coefficients(_SPHERE_TO_LATITUDE)} AS to_latitude)""")
+        {origin} + {harmonics(coefficients(_LATITUDE_TO_ARC), f"sin({{k}} * {origin})")} AS origin_arc,
+        {coefficients(_MAP_TO_SPHERE)} AS to_sphere,
+        {coefficients(CONFORMAL_TO_LATITUDE)} AS to_latitude)""")
 
 
 def from_transverse_mercator(geom: str, crs: str) -> Column:
     """A shape in longitude and latitude, given a struct of its projection's numbers and its ``zone`` constants."""
     zone = f"{crs}.zone"
-    # Each step takes a vertex v on: to radians on the map, to the map of a sphere, onto that sphere, and off it.
+    # Each step takes a vertex v on: to radians on the map, to the map of a sphere, and onto that sphere.
     steps = (
         (
             f"(v.x - {crs}.false_easting) * {zone}.radians_per_unit",
             f"(v.y - {crs}.false_northing) * {zone}.radians_per_unit + {zone}.origin_arc",
         ),
         (
-            "v.x - " + _harmonics(f"{zone}.to_sphere", "cos({k} * v.y) * sinh({k} * v.x)"),
-            "v.y - " + _harmonics(f"{zone}.to_sphere", "sin({k} * v.y) * cosh({k} * v.x)"),
+            "v.x - " + harmonics(f"{zone}.to_sphere", "cos({k} * v.y) * sinh({k} * v.x)"),
+            "v.y - " + harmonics(f"{zone}.to_sphere", "sin({k} * v.y) * cosh({k} * v.x)"),
         ),
         ("atan2(sinh(v.x), cos(v.y))", "asin(sin(v.y) / cosh(v.x))"),
-        (
-            f"{crs}.central_meridian + degrees(v.x)",
-            f"degrees(v.y + {_harmonics(f'{zone}.to_latitude', 'sin({k} * v.y)')})",
-        ),
     )
-    ring = "ring"
-    for x, y in steps:
-        ring = f"transform({ring}, v -> struct({x} AS x, {y} AS y))"
-    return F.expr(f"transform({geom}, rings -> transform(rings, ring -> {ring}))")
-
-
-def _coefficients(series: Sequence[Sequence[float]]) -> str:
-    sums = (" + ".join(f"{c!r}D * pow({_N}, {power})" for power, c in enumerate(terms, 1) if c) for terms in series)
-    return f"array({', '.join(sums)})"
-
-
-def _harmonics(coefficients: str, wave: str) -> str:
-    """The sum of each coefficient times the wave, in which k stands for 2, 4, 6 and 8."""
-    return f"({' + '.join(f'{coefficients}[{i}] * {wave.format(k=2 * i + 2)}' for i in range(4))})"
+    return through_sphere(geom, steps, f"{crs}.central_meridian", f"{zone}.to_latitude")

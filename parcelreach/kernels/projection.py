@@ -17,7 +17,7 @@ def to_degrees(geoms: pa.Array, crs: pa.Array) -> pa.Array:
     fields = {field.name: values.to_numpy(zero_copy_only=False) for field, values in zip(crs.type, crs.flatten())}
     kinds = fields.pop("kind")
     x, y = shapes.x.copy(), shapes.y.copy()
-    for kind, inverse in (("lambert", _lambert), ("web_mercator", _web_mercator)):
+    for kind, inverse in (("lambert", _lambert), ("tangent_lambert", _lambert), ("web_mercator", _web_mercator)):
         chosen = (kinds == kind)[shapes.vertex_shape]
         given = SimpleNamespace(**{name: values[shapes.vertex_shape[chosen]] for name, values in fields.items()})
         east = (x[chosen] - given.false_easting) * given.unit / given.axis
@@ -44,6 +44,9 @@ def _lambert(east: np.ndarray, north: np.ndarray, given: SimpleNamespace) -> tup
         return np.cos(latitude) / np.sqrt(1 - (eccentricity * np.sin(latitude)) ** 2)
 
     first, second, origin = np.radians([given.standard_parallel_1, given.standard_parallel_2, given.latitude_of_origin])
+    # A cone without stated parallels touches the spheroid at its origin.
+    first, second = (np.where(np.isnan(parallel), origin, parallel) for parallel in (first, second))
+    east, north = np.array([east, north]) / np.nan_to_num(given.scale_factor, nan=1)
     shrink = np.log(parallel_radius(first) / parallel_radius(second))
     cone = np.divide(shrink, isometric(second) - isometric(first), out=np.sin(first), where=first != second)
     first_radius = parallel_radius(first) / cone

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelreach.functions.albers import cone_constants, from_albers
 from parcelreach.functions.evaluation import columns_once
 from parcelreach.functions.geo import has_geom
+from parcelreach.functions.oblique_mercator import from_oblique_mercator, line_constants
 from parcelreach.functions.transverse_mercator import from_transverse_mercator, zone_constants
 from parcelreach.kernels.projection import to_degrees
 from parcelreach.operators.batches import apply_kernel
@@ -12,51 +14,87 @@ from parcelreach.schemas import GEOM
 from parcelreach.workspace import snapshot
 
 _NUMBER = r"([-+0-9.e]+)[,\]]"
-_OFFSETS = ("false_easting", "false_northing", "central_meridian")
-_CONE = ("standard_parallel_1", "standard_parallel_2", "latitude_of_origin")
+# Each parameter, with the names that well-known text has for it.
+_PARAMETERS = {
+    "false_easting": "false_easting",
+    "false_northing": "false_northing",
+    "central_meridian": "central_meridian|longitude_of_center",
+    "latitude_of_origin": "latitude_of_origin|latitude_of_center",
+    "standard_parallel_1": "standard_parallel_1",
+    "standard_parallel_2": "standard_parallel_2",
+    "scale_factor": "scale_factor",
+    "azimuth": "azimuth",
+    "grid_angle": "rectified_grid_angle|xy_plane_rotation",
+}
+_IS_CONE = (
+    "standard_parallel_1 + standard_parallel_2 != 0"
+    " AND greatest(abs(standard_parallel_1), abs(standard_parallel_2)) < 90"
+)
+_IS_TANGENT = (
+    "scale_factor > 0 AND latitude_of_origin != 0 AND standard_parallel_2 IS NULL"
+    " AND coalesce(standard_parallel_1, latitude_of_origin) = latitude_of_origin"
+)
+_COUNTS_FROM_CENTRE = """wkt RLIKE 'projection."[a-z_]*_center"'"""
+# The kinds that have a latitude of origin: their names in well-known text, and what else their parameters must meet.
+_KINDS = {
+    "transverse_mercator": ("transverse_mercator|gauss_kruger", "scale_factor > 0"),
+    "lambert": ("lambert_conformal_conic(_2sp)?", f"{_IS_CONE} AND coalesce(scale_factor, 1) > 0"),
+    "tangent_lambert": ("lambert_conformal_conic(_1sp)?", _IS_TANGENT),
+    "albers": ("albers(_conic_equal_area)?", f"{_IS_CONE} AND coalesce(scale_factor, 1) = 1"),
+    "oblique_mercator": (
+        "(hotine_oblique_mercator(_azimuth)?|rectified_skew_orthomorphic)(_natural_origin|_center)?",
+        "scale_factor > 0 AND cos(radians(azimuth)) > -1e-9",
+    ),
+}
 
 
 def with_crs(layers: DataFrame) -> DataFrame:
     """Replaces ``prj``, a projection in well-known text, by the struct ``crs``; null if it isn't usable.
 
-    ``crs.kind`` is 'geographic', 'lambert' (conformal conic with two parallels), 'transverse_mercator' or
-    'web_mercator'. If a row has ``projections``, some of these words, then any other kind is unusable.
+    ``crs.kind`` is 'geographic', 'lambert' (conformal conic with two parallels), 'tangent_lambert' (with one),
+    'albers', 'transverse_mercator', 'oblique_mercator' (with a northward azimuth) or 'web_mercator'. If a row has
+    ``projections``, some of these words, then any other kind is unusable.
     """
 
     def number(pattern: str) -> str:
         return f"try_cast(regexp_extract(wkt, r'{pattern}{_NUMBER}', 1) AS double)"
 
-    def parameter(name: str) -> str:
-        return number(rf'parameter\["{name}",')
-
     values = {
         "axis": number(r'spheroid\["[^"]*",'),
         "flattening": "coalesce(try_divide(1D, " + number(r'spheroid\["[^"]*",[^,]*,') + "), 0D)",
         # The first unit is the angle of the underlying geographic system; the length comes after it.
         "unit": number(r'unit\[.*unit\["[^"]*",'),
-        **{name: parameter(name) for name in (*_OFFSETS, *_CONE, "scale_factor")},
+        **{name: number(rf'parameter\["(?:{spellings})",') for name, spellings in _PARAMETERS.items()},
     }
     angle, meridian = number(r'unit\["[^"]*",'), number(r'primem\["[^"]*",')
+    named = (
+        f"""WHEN wkt RLIKE 'projection."({spellings})"' AND {condition} THEN '{kind}'"""
+        for kind, (spellings, condition) in _KINDS.items()
+    )
     kind = f"""
         CASE WHEN length(replace(wkt, '[')) != length(replace(wkt, ']')) THEN NULL
              WHEN (abs({angle} - radians(1)) < 1e-9 AND coalesce({meridian}, 0) = 0) IS NOT TRUE THEN NULL
              WHEN startswith(wkt, 'geogcs[') THEN 'geographic'
              WHEN (startswith(wkt, 'projcs[') AND axis > 0 AND unit > 0) IS NOT TRUE THEN NULL
-             WHEN {" + ".join(_OFFSETS)} IS NULL THEN NULL
+             WHEN flattening < 0 OR flattening >= 1 THEN NULL
+             WHEN false_easting + false_northing + central_meridian IS NULL THEN NULL
              WHEN contains(wkt, 'projection["mercator_auxiliary_sphere"') THEN 'web_mercator'
-             WHEN wkt RLIKE 'projection."(transverse_mercator|gauss_kruger)"' AND latitude_of_origin IS NOT NULL
-                  AND scale_factor > 0 THEN 'transverse_mercator'
-             WHEN wkt RLIKE 'projection."lambert_conformal_conic(_2sp)?"' AND latitude_of_origin IS NOT NULL
-                  AND standard_parallel_1 + standard_parallel_2 != 0 THEN 'lambert' END"""
+             WHEN latitude_of_origin IS NULL THEN NULL
+             {" ".join(named)} END"""
+    expected = "true"
     if "projections" in layers.columns:
-        kind = f"if(trim(projections) != '' AND NOT array_contains(split(projections, ' '), {kind}), NULL, {kind})"
-    zone = F.when(F.col("kind") == "transverse_mercator", zone_constants()).alias("zone")
-    others = [name for name in layers.columns if name != "prj"]
+        expected = "coalesce(trim(projections), '') = '' OR array_contains(split(projections, ' '), kind)"
+    constants = (
+        F.when(F.col("kind") == "transverse_mercator", zone_constants()).alias("zone"),
+        F.when(F.col("kind") == "albers", cone_constants()).alias("cone"),
+        F.when(F.col("kind") == "oblique_mercator", line_constants(_COUNTS_FROM_CENTRE)).alias("line"),
+    )
+    crs = F.when(F.isnotnull("kind") & F.expr(expected), F.struct("kind", *values, *constants))
     return (
         layers.selectExpr("*", r"lower(regexp_replace(prj, r'\s+', '')) AS wkt")
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
         .selectExpr("*", f"{kind} AS kind")
-        .select(*others, columns_once(crs=F.when(F.isnotnull("kind"), F.struct("kind", *values, zone))))
+        .select(*(name for name in layers.columns if name != "prj"), columns_once(crs=crs))
     )
 
 
@@ -68,8 +106,9 @@ def stated_projections(records: DataFrame) -> DataFrame:
 
 def reproject(records: DataFrame) -> DataFrame:
     """``geom`` in degrees, with ``crs`` reduced to ``crs_kind``. No datum shift is applied."""
-    has_zone = F.isnotnull("crs.zone")
-    by_kernel = apply_kernel(to_degrees, GEOM, F.when(~has_zone, F.col("geom")), F.col("crs").dropFields("zone"))
-    by_series = F.when(has_geom(), from_transverse_mercator("geom", "crs"))
-    in_degrees = F.when(has_zone, by_series).otherwise(F.coalesce(by_kernel, "geom"))
+    inverses = {"zone": from_transverse_mercator, "cone": from_albers, "line": from_oblique_mercator}
+    by_series = F.coalesce(*(F.when(F.isnotnull(f"crs.{by}"), back("geom", "crs")) for by, back in inverses.items()))
+    has_series = F.greatest(*(F.isnotnull(f"crs.{by}") for by in inverses))
+    by_kernel = apply_kernel(to_degrees, GEOM, F.when(~has_series, F.col("geom")), F.col("crs").dropFields(*inverses))
+    in_degrees = F.when(has_series, F.when(has_geom(), by_series)).otherwise(F.coalesce(by_kernel, "geom"))
     return records.withColumns({"crs_kind": F.col("crs.kind"), "geom": in_degrees}).drop("crs")
