@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from parcelreach.kernels.arrays import offsets_of
 from parcelreach.llm.batches import PerWorker, cut_bytes, flat_bytes, with_fields
 from parcelreach.llm.frames import utf8
-from parcelreach.llm.license_texts import PHRASES, TEMPLATES
+from parcelreach.llm.license_texts import PHRASES, RESERVATIONS, TEMPLATES
 from parcelreach.llm.suffix_automaton import SuffixAutomaton
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -46,6 +46,11 @@ class LicenseRules:
     max_gap: int = 20
     # The share of a template's words that a chain must cover.
     min_coverage: float = 0.7
+    # A template of at most this many words must be covered whole. A part of it may be just the license's name.
+    statement_words: int = 12
+    reservations: Sequence[str] = RESERVATIONS
+    # A reservation doesn't count within this many words of a license, whose copyright line it is taken for.
+    reservation_reach: int = 100
 
 
 class Match(NamedTuple):
@@ -63,7 +68,8 @@ def with_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
     ``word``, from 0, at which a phrase starts, and its ``label``. A license has the ``start`` and exclusive ``end`` of
     its code points, its ``label``, the ranges of template words ``covered`` and their share, ``coverage``. Of licenses
     that overlap, only that with most covered words times coverage stays, then the earlier, then the first by label.
-    The score is the best coverage of any template, even if it is too low to count.
+    "All rights reserved" beside a license is no license of its own. The score is the best coverage of any template,
+    even if it is too low to count.
 
     A null or empty text has no word and scores 0. Every row is scanned whole and by itself, repeated or not, and an
     empty table stays empty.
@@ -149,12 +155,14 @@ class Scanner:
         """One text's licenses in order, with their ranges in words, and its score."""
         offers, score = [], 0.0
         for number, matches in by_template.items():
+            size = len(self._sequences[number])
+            needed = 1 if size <= self._rules.statement_words else self._rules.min_coverage
             for chain in chains(matches, self._rules.max_gap):
                 covered = _covered_ranges(chain)
                 words = sum(end - start for start, end in covered)
-                coverage = words / len(self._sequences[number])
+                coverage = words / size
                 score = max(score, coverage)
-                if coverage >= self._rules.min_coverage:
+                if coverage >= needed:
                     first = min(match.end - match.words for match in chain)
                     offers.append((-words * coverage, (first, chain[-1].end, self._labels[number], coverage, covered)))
         kept = []
@@ -162,7 +170,15 @@ class Scanner:
             place = bisect_left(kept, offer)
             if all(other[1] <= offer[0] or offer[1] <= other[0] for other in kept[max(place - 1, 0) : place + 1]):
                 kept.insert(place, offer)
-        return kept, score
+        return list(self._without_copyright_lines(kept)), score
+
+    def _without_copyright_lines(self, found: list[tuple]) -> Iterator[tuple]:
+        reservations, reach = self._rules.reservations, self._rules.reservation_reach
+        grants = [(stop, first) for first, stop, label, *_ in found if label not in reservations]
+        for first, stop, label, *described in found:
+            nearest = bisect_left(grants, (first - reach,))
+            if label not in reservations or nearest == len(grants) or grants[nearest][1] > stop + reach:
+                yield first, stop, label, *described
 
 
 def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:

@@ -69,6 +69,23 @@ def test_chains_follow_the_template_and_end_at_long_gaps(tmp_path):
     assert Scanner(rules).scan(pa.array([f"{head} {tail}"]))[2][0][0][4] == [(0, 8), (10, 20)]
 
 
+def labels_of(text):
+    return [label for _, label, _ in scan(text)[0]]
+
+
+def test_rights_reserved_beside_a_license_are_its_copyright_line():
+    notice, grant = "Copyright Example. All rights reserved.", TEMPLATES["bsd"][0]
+    near, far = prose(Random(14), 98), prose(Random(14), 101)
+    assert labels_of(f"{notice} {near} {grant} {near} {notice}") == ["bsd"]
+    assert labels_of(f"{notice} {far} {grant} {far} {notice}") == ["proprietary", "bsd", "proprietary"]
+    assert labels_of(f"{notice} {notice}") == ["proprietary"] * 2
+
+
+def test_naming_a_license_is_not_granting_it():
+    assert labels_of("It is compatible with the GNU General Public License, Version 2.") == []
+    assert labels_of("It is published under the GNU Lesser General Public License.") == ["lgpl"]
+
+
 def test_mentions_equal_a_plain_search(spark, tmp_path, odd_documents, sample):
     texts = ["MIT", "License", "MIT-License, mit_license; émit license, Apache\n\nLICENSE", "general public license"]
     texts += ["of the " * 100_000 + "GNU General Public License", *(row["text"] for row in sample("documents"))]
