@@ -14,6 +14,9 @@ from parcelreach.schemas import GEOM
 from parcelreach.workspace import snapshot
 
 _NUMBER = r"([-+0-9.e]+)[,\]]"
+_BLANK = r"[\s\uFEFF]+"
+# A system of heights may follow that of the map, alone or in a compound one. It has a unit of its own.
+_HEIGHTS = r'^compd_cs\["[^"]*",|,vert_?cs\[.*'
 # Each parameter, with the names that well-known text has for it.
 _PARAMETERS = {
     "false_easting": "false_easting",
@@ -91,7 +94,7 @@ def with_crs(layers: DataFrame) -> DataFrame:
     )
     crs = F.when(F.isnotnull("kind") & F.expr(expected), F.struct("kind", *values, *constants))
     return (
-        layers.selectExpr("*", r"lower(regexp_replace(prj, r'\s+', '')) AS wkt")
+        layers.withColumn("wkt", F.regexp_replace(F.lower(F.regexp_replace("prj", _BLANK, "")), _HEIGHTS, ""))
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
         .selectExpr("*", f"{kind} AS kind")
         .select(*(name for name in layers.columns if name != "prj"), columns_once(crs=crs))

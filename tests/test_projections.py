@@ -103,6 +103,14 @@ def test_a_scale_factor_beside_two_parallels_is_applied(warehouse):
     assert_loaded(warehouse, "lambert", [(raised, given, (-75.0, 35.0))], within=1e-9)
 
 
+def test_the_unit_of_heights_is_not_taken_for_that_of_the_map(warehouse):
+    in_feet = gis_files.lambert(33.0, 45.0, 23.0, -96.0, unit=FOOT)
+    heights = '["Heights",VDATUM["Heights"],PARAMETER["Direction",1.0],UNIT["Meter",1.0]]'
+    texts = f"{in_feet},VERTCS{heights}", f'COMPD_CS["Both",{in_feet},VERT_CS{heights}]', f"\ufeff{in_feet}\r\n"
+    given = gis_files.project(in_feet, -75, 35)
+    assert_loaded(warehouse, "lambert", [(text, given, (-75.0, 35.0)) for text in texts], within=1e-9)
+
+
 def test_incomplete_and_impossible_projections_are_listed(spark, warehouse):
     conic, skew = albers(29.5, 45.5, 23.0, -96.0), oblique("Hotine_Oblique_Mercator", -86.0, 45.3, 337.25, 0.9996)
     unusable = [conic.replace("Parallel_2", "Other"), conic.replace("45.5", "-29.5"), conic.replace("45.5", "150.5")]
