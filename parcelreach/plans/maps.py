@@ -66,7 +66,7 @@ def land_use_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's shapes and land by class of use, homes or not."""
     study = Study(spark, data_dir)
     measured = with_measures(study.active_shapes).where("area IS NOT NULL")
-    classed = with_use_class(measured, study.roll_records).select("shape_id", "x", "y", "use_class", "area")
+    classed = with_use_class(measured, study.active_records).select("shape_id", "x", "y", "use_class", "area")
     placed = assign_tracts(classed, study.tracts).where("tract IS NOT NULL")
     classes = placed.groupBy("tract", "use_class").agg(F.expr("count(*) AS shapes"), F.expr("sum(area) AS area"))
     return classes.selectExpr("*", "try_divide(area, sum(area) OVER (PARTITION BY tract)) AS area_share")
@@ -85,5 +85,5 @@ def district_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classed_lots(study: Study) -> DataFrame:
     """The active counties' shapes, repaired while the rolls are parsed, with their ``use_class``."""
-    steps = lambda: repair_polygons(study.active_shapes), lambda: checkpoint(study.roll_records)
+    steps = lambda: repair_polygons(study.active_shapes), lambda: checkpoint(study.active_records)
     return with_use_class(*in_parallel(study.spark, *steps))

@@ -66,11 +66,15 @@ class Study:
         """The records of all tax rolls."""
         return rolls.roll_records(self.table("roll_lines"), self.sources)
 
+    @cached_property
+    def active_records(self) -> DataFrame:
+        """The records of the active counties' tax rolls. The other counties' rolls aren't parsed."""
+        return rolls.roll_records(self.table("roll_lines").where(F.col("src").isin(self.active_counties)), self.sources)
+
     @cached_property
     def residential_records(self) -> DataFrame:
-        """The active counties' roll records that stand for homes. The other counties' rolls aren't parsed."""
-        lines = self.table("roll_lines").where(F.col("src").isin(self.active_counties))
-        return rolls.filter_residential(rolls.roll_records(lines, self.sources), self.sources)
+        """The ``active_records`` that stand for homes."""
+        return rolls.filter_residential(self.active_records, self.sources)
 
     @cached_property
     def active_shapes(self) -> DataFrame:
