@@ -20,12 +20,6 @@ def signed_area(ring: str) -> str:
     return f"({_sum_over_sides(ring, f'{ahead} - {behind}')} / 2)"
 
 
-def enclosed_area(geom: str) -> str:
-    """The area of the shells of a shape with sound rings, less that of its holes."""
-    each = f"transform(rings, (ring, place) -> if(place = 0, 1, -1) * abs({signed_area('ring')}))"
-    return f"aggregate(flatten(transform({geom}, rings -> {each})), 0D, (total, area) -> total + area)"
-
-
 def is_malformed(ring: str) -> str:
     """Whether a ring is too short, is open, or repeats a vertex."""
     corners = f"array(sort_array(slice({ring}, 2, size({ring}))))"
@@ -33,17 +27,6 @@ def is_malformed(ring: str) -> str:
     return f"if({_is_closed(ring)}, {repeats}, true)"
 
 
-def is_plainly_sound(ring: str) -> str:
-    """Whether a ring is closed and goes once around its mean vertex without turning back, so can't touch itself."""
-    ahead, behind = _cross_terms("mean", f"{ring}[at - 1]", f"{ring}[at]")
-    turns = _sum_over_sides(ring, f"if(abs({ahead} - {behind}) > 1e-9 * abs({ahead}), signum({ahead} - {behind}), 0)")
-    laps = _sum_over_sides(ring, f"int({ring}[at - 1].y <= mean.y AND {ring}[at].y > mean.y)")
-    around = f"""aggregate({ring}, struct(0D AS x, 0D AS y),
-        (mean, corner) -> struct(mean.x + corner.x / size({ring}) AS x, mean.y + corner.y / size({ring}) AS y),
-        mean -> abs({turns}) = size({ring}) - 1 AND {laps} = 1)"""
-    return f"if({_is_closed(ring)}, {around}, false)"
-
-
 def _is_closed(ring: str) -> str:
     return f"size({ring}) >= 4 AND get({ring}, 0) = try_element_at({ring}, -1)"
 

@@ -24,6 +24,15 @@ def size(geoms: pa.Array) -> pa.Array:
     return records(shapes.missing, area=planar_area(shapes), **_box(shapes))
 
 
+def screen(geoms: pa.Array) -> pa.Array:
+    """Area, and whether all rings are plainly sound: star-shaped, and with no vertex repeated but the first."""
+    shapes = Shapes(geoms)
+    is_repeat = (shapes.x == shapes.x[shapes.next]) & (shapes.y == shapes.y[shapes.next])
+    is_closed = shapes.ring_sum(is_repeat != (shapes.next == shapes.ring_start)) == 0
+    doubts = np.bincount(shapes.ring_shape, ~(is_closed & shapes.star_shaped()), shapes.count)
+    return records(shapes.missing, area=planar_area(shapes), is_plain=doubts == 0)
+
+
 def measure(geoms: pa.Array) -> pa.Array:
     """Area, perimeter, bounding box and centre of mass. Without a positive area the first vertex is the centre."""
     shapes = Shapes(geoms)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.functions.evaluation import columns_once
-from parcelreach.functions.geo import has_geom
-from parcelreach.functions.rings import enclosed_area, is_malformed, is_plainly_sound, sides_of, signed_area, turn
+from parcelreach.functions.rings import is_malformed, sides_of, signed_area, turn
 from parcelreach.kernels.chains import walk_chains
+from parcelreach.kernels.measures import screen
 from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
 from parcelreach.workspace import snapshot, temporary_snapshots
@@ -42,9 +42,10 @@ def repair_polygons(shapes: DataFrame) -> DataFrame:
     are cleared by a test within their row and never shuffled, for which ``shapes`` is read twice.
     """
     others = [name for name in shapes.columns if name != "geom"]
-    is_plain = F.expr(f"forall(flatten(geom), ring -> {is_plainly_sound('ring')})")
-    screened = shapes.where(has_geom()).select("*", columns_once(_is_plain=is_plain))
-    suspects = snapshot(screened.where("NOT _is_plain").withColumn("_suspect", F.monotonically_increasing_id()))
+    verdict = columns_once(_screen=apply_kernel(screen, "struct<area double, is_plain boolean>", "geom"))
+    screened = shapes.select("*", verdict)
+    suspects = screened.where("NOT _screen.is_plain").drop("_screen")
+    suspects = snapshot(suspects.withColumn("_suspect", F.monotonically_increasing_id()))
     polygons = suspects.selectExpr("_suspect", "posexplode(geom) AS (place, rings)")
     polygons = polygons.selectExpr("struct(_suspect, place) AS part", "rings")
 
@@ -54,9 +55,11 @@ def repair_polygons(shapes: DataFrame) -> DataFrame:
         .groupBy("part._suspect")
         .agg(F.expr(f"if(count(mended) > 0, flatten(sort_array(collect_list({made})).geom), NULL) AS _mended"))
     )
-    rows = screened.where("_is_plain").unionByName(suspects.join(mended, "_suspect", "left"), allowMissingColumns=True)
-    rows = rows.withColumns({"was_repaired": F.isnotnull("_mended"), "geom": F.coalesce("_mended", "geom")})
-    return rows.select(*others, "was_repaired", F.expr(f"{enclosed_area('geom')} AS area"), "geom")
+    judged = suspects.join(mended, "_suspect", "left")
+    judged = judged.withColumns({"was_repaired": F.isnotnull("_mended"), "geom": F.coalesce("_mended", "geom")})
+    cleared = screened.where("_screen.is_plain").withColumn("was_repaired", F.lit(False))
+    columns = *others, "was_repaired", F.expr("coalesce(_screen.area, 0) AS area"), "geom"
+    return cleared.select(*columns).union(judged.select("*", verdict).select(*columns))
 
 
 def with_shell(rings: DataFrame) -> DataFrame:
