@@ -1,5 +1,6 @@
 """Folders of named files, read and written by the executors."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -85,14 +86,29 @@ class TaskStorage:
 
     def has(self, uri: str) -> bool:
         """Whether there is such a file."""
+        return self.details(uri).is_file
+
+    def details(self, uri: str) -> pyarrow.fs.FileInfo:
+        """The kind, size and time of whatever lies at a place."""
         files, path = self._resolve(uri)
-        return files.get_file_info(path).is_file
+        return files.get_file_info(path)
 
     def entries(self, uri: str) -> list[pyarrow.fs.FileInfo]:
         """What lies directly in a folder."""
         files, path = self._resolve(uri)
         return files.get_file_info(pyarrow.fs.FileSelector(path.rstrip("/")))
 
+    def scan(self, uri: str) -> Iterator[pyarrow.fs.FileInfo]:
+        """Like ``entries``. A mounted folder is streamed, and without sizes and times, which cost a request each."""
+        files, path = self._resolve(uri)
+        if not isinstance(files, pyarrow.fs.LocalFileSystem):
+            yield from self.entries(uri)
+            return
+        with os.scandir(path) as found:
+            for entry in (entry for entry in found if entry.is_dir() or entry.is_file()):
+                kind = pyarrow.fs.FileType.Directory if entry.is_dir() else pyarrow.fs.FileType.File
+                yield pyarrow.fs.FileInfo(entry.path, kind)
+
     def open(self, uri: str) -> pa.NativeFile:
         """A file for reading at any position."""
         files, path = self._resolve(uri)

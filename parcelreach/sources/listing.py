@@ -1,6 +1,6 @@
 """Finding and reading the files of a folder tree on the executors, so that the driver never holds a list of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
 
@@ -20,6 +20,7 @@ OWN_FILES = "_files.txt"
 # An object store lists this many entries with one request.
 _PAGE_ENTRIES = 1000
 _BATCH_BYTES = 16 << 20
+_FILE_COLUMNS = "file_name string, modified_at timestamp, size bigint"
 
 
 def list_files(
@@ -28,31 +29,45 @@ def list_files(
     """The ``file_name``, ``modified_at`` and ``size`` of each file under a folder, empty ones too but no hidden ones.
 
     A task walks down from its prefix until it has made so many requests. The subfolders that it hasn't entered by then
-    are the prefixes of the next pass, so a small tree takes one task and a large one soon takes all.
+    are the prefixes of the next pass, so a small tree takes one task and a large one soon takes all. In one huge
+    mounted folder it goes on to stream the bare names, and all tasks share the requests for their sizes and times.
     """
     root, storage = Folder(spark, folder), TaskStorage()
     if not root.has(""):
         raise FileNotFoundError(f"There is no folder {root.uri}.")
     uri = root.uri
 
+    def examine(files: Iterable[dict]) -> Iterator[dict]:
+        for name in (file["file_name"] for file in files):
+            if (entry := storage.details(f"{uri}/{name}")).is_file:
+                yield _file_row(name, entry)
+
     def walk(prefixes: Iterator[dict]) -> Iterator[dict]:
         for row in prefixes:
             waiting, requests = [row["prefix"]], 0
             while waiting and requests < requests_per_prefix:
-                entries = storage.entries(f"{uri}/{(prefix := waiting.pop())}")
-                requests += 1 + len(entries) // _PAGE_ENTRIES
-                for entry in (entry for entry in entries if not entry.base_name.startswith(("_", "."))):
-                    if entry.type == pa.fs.FileType.Directory:
-                        waiting.append(f"{prefix}{entry.base_name}/")
-                    elif entry.is_file and fnmatchcase(entry.base_name, glob):
-                        yield {"file_name": prefix + entry.base_name, "modified_at": entry.mtime, "size": entry.size}
+                prefix, requests = waiting.pop(), requests + 1
+                visible = (entry for entry in storage.scan(f"{uri}/{prefix}") if not _is_hidden(entry))
+                for place, entry in enumerate(visible, 1):
+                    requests += place % _PAGE_ENTRIES == 0
+                    name, has_time = prefix + entry.base_name, requests <= requests_per_prefix
+                    if entry.is_file and fnmatchcase(entry.base_name, glob):
+                        file = _file_row(name, entry)
+                        yield from examine([file]) if entry.size is None and has_time else [file]
+                    elif entry.type == pa.fs.FileType.Directory and has_time:
+                        waiting.append(f"{name}/")
+                    elif entry.type == pa.fs.FileType.Directory:
+                        yield {"prefix": f"{name}/"}
             yield from ({"prefix": prefix} for prefix in waiting)
 
     prefixes, passes = small_table(spark, [("",)], "prefix string"), []
     while True:
-        found = map_rows(prefixes, walk, [], "prefix string, file_name string, modified_at timestamp, size bigint")
-        found, seen = measured(found, snapshot, prefixes="count(prefix)")
-        passes.append(found.where("prefix IS NULL").drop("prefix"))
+        found = map_rows(prefixes, walk, [], f"prefix string, {_FILE_COLUMNS}")
+        found, seen = measured(found, snapshot, prefixes="count(prefix)", bare="count(file_name) - count(size)")
+        passes.append(found.where("size IS NOT NULL").drop("prefix"))
+        if seen["bare"]:
+            bare = spread(found.where("size IS NULL").select("file_name").dropna(), "file_name")
+            passes.append(snapshot(map_rows(bare, examine, [], _FILE_COLUMNS)))
         if not seen["prefixes"]:
             return reduce(DataFrame.union, passes)
         prefixes = spread(found.select("prefix").dropna(), "prefix")
@@ -94,3 +109,11 @@ def claim_names(names: DataFrame, folder: str, form: str) -> DataFrame:
     lines = names.selectExpr("file_name AS position", "file_name AS line")
     write_files(lines.withColumn("file_name", F.lit(OWN_FILES)), folder)
     return names.where(F.col("file_name").rlike(rf"^{form}\z"))
+
+
+def _is_hidden(entry: pa.fs.FileInfo) -> bool:
+    return entry.base_name.startswith(("_", "."))
+
+
+def _file_row(name: str, entry: pa.fs.FileInfo) -> dict:
+    return {"file_name": name, "modified_at": entry.mtime, "size": entry.size}

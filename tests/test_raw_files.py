@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from random import Random
 
 import pytest
@@ -25,6 +26,19 @@ def test_a_large_tree_is_listed_by_many_tasks(spark, tmp_path):
         list_files(spark, str(tmp_path / "absent"))
 
 
+def test_the_files_of_one_flat_folder_are_examined_by_many_tasks(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "dangling.geojson").symlink_to(tmp_path / "absent")
+    files = {f"{i}.geojson": i % 5 for i in range(6000)} | {"sub/below.geojson": 7}
+    for name, size in files.items():
+        (tmp_path / name).write_bytes(bytes(size))
+        os.utime(tmp_path / name, (0, 1000 + size))
+    listed = list_files(spark, str(tmp_path), "*.geojson", requests_per_prefix=1)
+    expected = [(name, size, 1000 + size) for name, size in files.items()]
+    assert_same(listed.selectExpr("file_name", "size", "unix_seconds(modified_at)"), expected)
+    assert max(size for _, size in listed.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+
 def test_only_the_preferred_polygon_files_are_opened(spark, tmp_path):
     (tmp_path / "otp").mkdir()
     for minutes in (30, 45):
