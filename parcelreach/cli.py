@@ -14,13 +14,14 @@ from parcelreach.plans import deliveries
 from parcelreach.plans.expansion import add_counties
 from parcelreach.plans.exports import export_parcel_layer, publish_directory
 from parcelreach.plans.isochrones import harvest, plan_requests
+from parcelreach.plans.layer_audit import audit_layer
 from parcelreach.plans.layers import read_staged_layer, stage_layers
 from parcelreach.plans.maps import publish_tiles
 from parcelreach.plans.publishing import accumulate_files, analyse
 from parcelreach.plans.rebuild import RebuildOptions, rebuild
 from parcelreach.plans.reports import check_duplicates, check_growth
 from parcelreach.plans.study import Study
-from parcelreach.plans.upkeep import refresh_reports, update_layer
+from parcelreach.plans.upkeep import preview_update, refresh_reports, update_layer
 from parcelreach.plans.windows import read_window, store_by_cell
 from parcelreach.session import build_session
 from parcelreach.settings import STUDY_MINUTES
@@ -28,7 +29,7 @@ from parcelreach.sources import raw_files
 from parcelreach.sources.tables import stream_table
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.streaming import parcels, replies
-from parcelreach.workspace import small_table
+from parcelreach.workspace import small_table, snapshot
 
 PHASES = ("parcels", "isochrones", "analysis")
 
@@ -110,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, inputs, warehouse)
     refresh.add_argument("--withdraw", nargs="+", default=[], metavar="COUNTY", help="counties to take out")
     refresh.add_argument("--reports", help="folder of the published reports; without it only the layer is updated")
+    refresh.add_argument("--dry-run", action="store_true", help="only show what would become of each county's parcels")
+    refresh.add_argument("--max-loss", type=float, metavar="SHARE", help="stop if a county would lose more than this")
+    command(_audit, warehouse)
     layer = command(_layer, warehouse, result)
     layer.add_argument("archive", help="name of the zip")
     layer.add_argument("layer", help="name of the .shp in it")
@@ -230,10 +234,22 @@ def _refresh(spark: SparkSession, given: argparse.Namespace) -> None:
     """Carry later deliveries and withdrawn counties into the stored layer, its counts and the reports."""
     warehouse, archives = Warehouse(spark, given.warehouse), _zips(spark, given) if given.zips or given.data else None
     withdrawn = small_table(spark, [(src,) for src in given.withdraw], "src string")
-    if given.reports:
-        refresh_reports(warehouse, given.reports, archives, withdrawn, _download_settings(spark, given))
+    sources, change = warehouse.read("county_sources"), (archives, withdrawn, _download_settings(spark, given))
+    if given.dry_run:
+        counties = preview_update(warehouse, sources, *change)
+        counties.orderBy("src").show(counties.count(), truncate=False)
+    elif given.reports:
+        refresh_reports(warehouse, given.reports, *change, given.max_loss)
     else:
-        update_layer(warehouse, warehouse.read("county_sources"), archives, withdrawn, _download_settings(spark, given))
+        update_layer(warehouse, sources, *change, given.max_loss)
+
+
+def _audit(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Check the stored parcel layer against its own rules, and fail if any row breaks one."""
+    broken = snapshot(audit_layer(Warehouse(spark, given.warehouse)).where("faults > 0"))
+    if rows := broken.count():
+        broken.orderBy("rule", "src").show(rows, truncate=False)
+        raise SystemExit("The stored parcel layer breaks its rules: rebuild it.")
 
 
 def _stage(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -31,17 +31,48 @@ from parcelreach.sources.merges import lookup, partitions_of
 from parcelreach.sources.warehouse import Warehouse
 from parcelreach.workspace import in_parallel, snapshot
 
+# The ways in which a move enters or leaves the layer, or fails to enter it. An arrival has no earlier place.
+_EFFECTS = {
+    "retracted": "place = 'layer' AND move = 'out'",
+    "displaced": "place = 'layer' AND move != 'out'",
+    "arrived": "place IS NULL AND move = 'layer'",
+    "restored": "place != 'layer' AND move = 'layer'",
+    "set_aside": "place IS NULL AND move IN ('oversize', 'displaced')",
+}
 
-def change_layer(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> None:
+
+def change_layer(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame, max_loss: float | None = None) -> None:
     """Retracts the stored candidates that the ``events`` concern, and lets the ``arrivals`` compete with the others.
 
     An event's ``move`` is 'delivered' for an account, with the ``fetched_at`` and ``archive_name`` of its delivery, or
     'loaded' or 'withdrawn' for a whole county. Arrivals have the ``CANDIDATE_COLUMNS`` and ids that no other has.
+
+    If a county that isn't withdrawn would shrink by more than the share ``max_loss``, the whole change is refused.
+    """
+    if max_loss is not None and not 0 <= max_loss <= 1:
+        raise ValueError(f"The loss allowed is a share from 0 to 1, not {max_loss}.")
+    if events.isEmpty():
+        return
+    moves = _moves(warehouse, arrivals, events)
+    if max_loss is not None:
+        _refuse_losses(_balance(warehouse, moves := snapshot(moves)), max_loss)
+    warehouse.replace(LAST_CHANGE, moves)
+    finish_change(warehouse)
+
+
+def preview_change(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> DataFrame:
+    """What ``change_layer`` would do to each county that has parcels or is concerned. No table is written.
+
+    ``parcels_before``, less those ``retracted`` or ``displaced`` by a duplicate, plus those that have ``arrived`` or
+    are ``restored`` from the reserve, gives ``parcels_after``. Arrivals that go to the reserve are ``set_aside``.
     """
-    if not events.isEmpty():
-        moves = _moves(warehouse, arrivals.select(*CANDIDATE_COLUMNS), events)
-        warehouse.replace(LAST_CHANGE, _stacked(moves, events))
-        finish_change(warehouse)
+    return snapshot(_balance(warehouse, _moves(warehouse, arrivals, events)))
+
+
+def require_settled(warehouse: Warehouse) -> None:
+    """Refuses a layer whose tables disagree because its last change was stopped halfway."""
+    if unfinished_change(warehouse):
+        raise ValueError("The last change of the parcel layer was stopped halfway: run a refresh to finish it.")
 
 
 def finish_change(warehouse: Warehouse) -> None:
@@ -60,6 +91,11 @@ def stored_candidates(warehouse: Warehouse) -> DataFrame:
     return _stacked(warehouse.read(PARCELS).withColumn("place", F.lit("layer")), warehouse.read(RESERVE))
 
 
+def stored_tracts(warehouse: Warehouse) -> PolygonIndex:
+    """The outlines of the stored census, ready for ``assign_tracts``."""
+    return parcels.tract_index(warehouse.read("census").selectExpr("tract AS geoid", "geom"))
+
+
 def county_events(counties: DataFrame, move: str) -> DataFrame:
     """The events that say that the counties, by their ``src``, are 'loaded' or 'withdrawn'."""
     unknown = "string(NULL) AS tax_id", "timestamp(NULL) AS fetched_at", "string(NULL) AS archive_name"
@@ -67,11 +103,11 @@ def county_events(counties: DataFrame, move: str) -> DataFrame:
 
 
 def _moves(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    """The candidates whose ``place`` changes, with the new one, or 'out', as their ``move``.
+    """The candidates whose ``place`` changes, with the new one, or 'out', as their ``move``, and the events.
 
     Duplicates are looked for in all counties, but as a few numbers. Outlines are fetched only for those that move.
     """
-    described = *PARCEL, *DUPLICATE, "use_code", "area"
+    arrivals, described = arrivals.select(*CANDIDATE_COLUMNS), (*PARCEL, *DUPLICATE, "use_code", "area")
     held = stored_candidates(warehouse).select(*described, "tract", "place")
 
     def settle() -> tuple[DataFrame, DataFrame]:
@@ -84,14 +120,29 @@ def _moves(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> Data
         settled = parcels.with_place(field, "move").where("move IS DISTINCT FROM place")
         return gone, snapshot(settled.select(*PARCEL, "tract", "place", "move").distinct())
 
-    (gone, movers), tracts = in_parallel(warehouse.spark, settle, lambda: _stored_tracts(warehouse))
+    (gone, movers), tracts = in_parallel(warehouse.spark, settle, lambda: stored_tracts(warehouse))
     homes = {PARCELS: "place = 'layer'", RESERVE: "place != 'layer'"}
     fetched = (lookup(warehouse, table, movers.where(was), PARCEL) for table, was in homes.items())
     moving = _stacked(arrivals, *(rows.select(*CANDIDATE_COLUMNS) for rows in fetched)).join(movers, list(PARCEL))
     centres = moving.where("move = 'layer' AND ctr_x IS NOT NULL").selectExpr(*PARCEL, "ctr_x AS x", "ctr_y AS y")
     found = parcels.assign_tracts(centres, tracts).selectExpr(*PARCEL, "tract AS found")
     placed = moving.join(found, list(PARCEL), "left").withColumn("tract", F.coalesce("found", "tract")).drop("found")
-    return _stacked(placed, gone.withColumn("move", F.lit("out")))
+    return _stacked(placed, gone.withColumn("move", F.lit("out")), events)
+
+
+def _balance(warehouse: Warehouse, moves: DataFrame) -> DataFrame:
+    held = warehouse.read(PARCELS).selectExpr("src", "string(NULL) AS place", "'held' AS move")
+    counted = {"delivered_accounts": "move = 'delivered'", "parcels_before": "move = 'held'", **_EFFECTS}
+    totals = "any(move = 'withdrawn') AS is_withdrawn", *(f"count_if({sql}) AS {name}" for name, sql in counted.items())
+    counties = held.union(moves.select(held.columns)).groupBy("src").agg(*map(F.expr, totals))
+    return counties.selectExpr("*", "parcels_before - retracted - displaced + arrived + restored AS parcels_after")
+
+
+def _refuse_losses(balance: DataFrame, max_loss: float) -> None:
+    loss = F.expr("try_divide(parcels_before - parcels_after, parcels_before)")
+    if shrunk := balance.where(~F.col("is_withdrawn") & (loss > max_loss)).collect():
+        listed = ", ".join(f"{row.src} from {row.parcels_before} to {row.parcels_after}" for row in sorted(shrunk))
+        raise ValueError(f"The layer was left as it is, since too many parcels would go: {listed}.")
 
 
 def _apply_to_layer(warehouse: Warehouse, moves: DataFrame) -> list[str]:
@@ -154,9 +205,5 @@ def _in_counties(rows: DataFrame) -> Column:
     return F.col("src").isin(partitions_of(rows, "src"))
 
 
-def _stored_tracts(warehouse: Warehouse) -> PolygonIndex:
-    return parcels.tract_index(warehouse.read("census").selectExpr("tract AS geoid", "geom"))
-
-
 def _stacked(*tables: DataFrame) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)

@@ -7,7 +7,15 @@ from parcelreach.operators import parcels
 from parcelreach.operators.parcels import ACCOUNT
 from parcelreach.plans.access_counts import counted_minutes
 from parcelreach.plans.deliveries import Deliveries, parcel_deliveries, store_rejections
-from parcelreach.plans.layer_changes import change_layer, county_events, finish_change, stored_candidates
+from parcelreach.plans.layer_audit import audit_layer
+from parcelreach.plans.layer_changes import (
+    change_layer,
+    county_events,
+    finish_change,
+    preview_change,
+    require_settled,
+    stored_candidates,
+)
 from parcelreach.plans.parcels import (
     DELIVERED_ACCOUNTS,
     FIRST_DELIVERED_ID,
@@ -36,6 +44,7 @@ def update_layer(
     archives: DataFrame | None = None,
     withdrawn: DataFrame | None = None,
     settings: DataFrame | None = None,
+    max_loss: float | None = None,
 ) -> DataFrame:
     """Applies zipped deliveries to the stored layer, removes the counties listed by ``src``, and returns the layer.
 
@@ -45,41 +54,41 @@ def update_layer(
 
     Deliveries count only for counties in the layer. Unusable ones go to ``rejected_parcel_archives`` and remove
     nothing. With ``settings`` the zips are taken as ``Downloads``, with their rolls in zips of their own.
+
+    A delivery with changed codes or misplaced fields reads as homes that vanish. ``max_loss`` guards against that: if a
+    county that stays would lose more than this share of its parcels, the layer is left alone and an error names it.
     """
     finish_change(warehouse)
-    loaded = warehouse.read(LOADED_COUNTIES)
-    leaving = loaded.limit(0) if withdrawn is None else loaded.join(withdrawn, "src", "left_semi")
-    arrivals, events = warehouse.read(PARCELS, []), county_events(leaving, "withdrawn")
-    if archives is not None:
-        sources = snapshot(sources.join(loaded.subtract(leaving), "src", "left_semi"))
-        deliveries = parcel_deliveries(archives, sources, settings)
-        (shapes, accounts), records = in_parallel(
-            warehouse.spark,
-            lambda: _due_shapes(warehouse, deliveries.account_shapes(sources)),
-            lambda: deliveries.home_records(sources),
-        )
-        arrivals, _ = in_parallel(
-            warehouse.spark,
-            lambda: _candidates(deliveries, shapes, records),
-            lambda: store_rejections(deliveries, warehouse),
-        )
-        events = events.unionByName(accounts.withColumn("move", F.lit("delivered")))
-    change_layer(warehouse, arrivals, snapshot(events))
+    change_layer(warehouse, *_offered(warehouse, sources, archives, withdrawn, settings, warehouse), max_loss)
     return warehouse.read(PARCELS)
 
 
+def preview_update(
+    warehouse: Warehouse,
+    sources: DataFrame,
+    archives: DataFrame | None = None,
+    withdrawn: DataFrame | None = None,
+    settings: DataFrame | None = None,
+) -> DataFrame:
+    """Per county, the parcels that ``update_layer`` would add and remove. The warehouse is only read."""
+    require_settled(warehouse)
+    offered = _offered(warehouse, sources, archives, withdrawn, settings, Warehouse.scratch(warehouse.spark))
+    return preview_change(warehouse, *offered)
+
+
 def refresh_reports(
     warehouse: Warehouse,
     folder: str,
     archives: DataFrame | None = None,
     withdrawn: DataFrame | None = None,
     settings: DataFrame | None = None,
+    max_loss: float | None = None,
 ) -> None:
     """Updates the layer of an earlier rebuild, counts the changed counties again, and replaces the reports.
 
     The reports are for the durations last published. The region's totals stay, whichever counties are withdrawn.
     """
-    update_layer(warehouse, warehouse.read("county_sources"), archives, withdrawn, settings)
+    update_layer(warehouse, warehouse.read("county_sources"), archives, withdrawn, settings, max_loss)
     analyse(warehouse, folder, counted_minutes(warehouse))
 
 
@@ -91,6 +100,21 @@ def parcel_layer_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.select(given_shape_id().alias("shape_id"), "archive_name", "record_no", *LAYER_COLUMNS[1:])
 
 
+def layer_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, what the deliveries and withdrawals of ``parcel_layer_upkeep`` would do, before they are applied."""
+    study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
+    build_parcel_layer(study, warehouse)
+    return preview_update(warehouse, study.sources, study.table("source_archives"), study.sources.where(WITHDRAWN))
+
+
+def stored_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule of the layer and county, the stored rows that break it after the changes of ``parcel_layer_upkeep``."""
+    study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
+    build_parcel_layer(study, warehouse)
+    update_layer(warehouse, study.sources, study.table("source_archives"), study.sources.where(WITHDRAWN))
+    return audit_layer(warehouse)
+
+
 def delivery_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published figure before and after the deliveries and withdrawals of ``parcel_layer_upkeep``."""
     study, warehouse = Study(spark, data_dir), Warehouse.scratch(spark)
@@ -103,6 +127,33 @@ def delivery_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, key, "full").selectExpr(*key, presence, "value_before", "value_after")
 
 
+def _offered(
+    warehouse: Warehouse,
+    sources: DataFrame,
+    archives: DataFrame | None,
+    withdrawn: DataFrame | None,
+    settings: DataFrame | None,
+    log: Warehouse,
+) -> tuple[DataFrame, DataFrame]:
+    """The arrivals and the events of an update. Unusable zips are listed in ``log``."""
+    loaded = warehouse.read(LOADED_COUNTIES)
+    leaving = loaded.limit(0) if withdrawn is None else loaded.join(withdrawn, "src", "left_semi")
+    arrivals, events = warehouse.read(PARCELS, []), county_events(leaving, "withdrawn")
+    if archives is not None:
+        sources = snapshot(sources.join(loaded.subtract(leaving), "src", "left_semi"))
+        deliveries = parcel_deliveries(archives, sources, settings)
+        (shapes, accounts), records = in_parallel(
+            warehouse.spark,
+            lambda: _due_shapes(warehouse, deliveries.account_shapes(sources)),
+            lambda: deliveries.home_records(sources),
+        )
+        arrivals, _ = in_parallel(
+            warehouse.spark, lambda: _candidates(deliveries, shapes, records), lambda: store_rejections(deliveries, log)
+        )
+        events = events.unionByName(accounts.withColumn("move", F.lit("delivered")))
+    return arrivals, snapshot(events)
+
+
 def _due_shapes(warehouse: Warehouse, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shapes of each account's latest delivery, where that is later than the stored one, and those accounts.
 

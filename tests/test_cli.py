@@ -67,7 +67,11 @@ def test_a_study_runs_from_zips_and_csv_files(spark, tmp_path, capsys):
     assert (listed["campus_name"], listed["county_name"], listed["tract"]) == ("Elm College", "Elm", "07001000001")
     run("export --output ~/export")
     assert len(list(tmp_path.glob("export/county-elm/*.parquet"))) == 1
-    run("refresh --withdraw elm --reports ~/reports")
+    run("audit")
+    run("refresh --withdraw elm --reports ~/reports --dry-run")
+    assert "|elm|true|0|2|2|0|0|0|0|0|" in capsys.readouterr().out.replace(" ", "")
+    assert len((tmp_path / "reports/population_pub2y_main_walk_30.tsv").read_text().splitlines()) == 3
+    run("refresh --withdraw elm --reports ~/reports --max-loss 0.1")
     assert len((tmp_path / "reports/population_pub2y_main_walk_30.tsv").read_text().splitlines()) == 1
 
 

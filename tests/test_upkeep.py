@@ -1,11 +1,14 @@
 """Later deliveries and withdrawn counties, in the stored layer and in the published reports."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelreach.plans import upkeep
 from parcelreach.plans.expansion import add_counties
+from parcelreach.plans.layer_audit import audit_layer, layer_verdicts
 from parcelreach.plans.parcels import build_parcel_layer
 from parcelreach.plans.study import Study
 from parcelreach.sources.tables import stream_table
@@ -38,6 +41,34 @@ def updated(data_dir, truth):
     return after
 
 
+@pytest.fixture
+def study(spark):
+    """County 'a' displaces the accounts 1 and 2 of 'm', the latter by a farm. 'far' has a tract to itself."""
+    shapes = [(1, "a", "1", "A1", 0.1), (2, "a", "2", "A1", 0.2, 0.01), (3, "a", "3", "A1", 0.3)]
+    shapes += [(4, "m", "1", "A2", 0.1), (5, "m", "2", "B1", 0.2, 0.01), (6, "far", "6", "A1", 1.5)]
+    settings = {"active": True, "id_field": "acct", "use_code_field": "use"}
+    return Study(
+        spark,
+        county_sources=frame(spark, "county_sources", [settings | {"src": src} for src in ("a", "m", "far")]),
+        parcel_shapes=frame(spark, "parcel_shapes", [(*shape[:4], [[lot(*shape[4:])]]) for shape in shapes]),
+        roll_lines=frame(spark, "roll_lines", []),
+        tract_shapes=frame(spark, "tract_shapes", [(f"t{x}", "", "", [[box(x, 0, x + 1, 1)]]) for x in (0, 1)]),
+    )
+
+
+@pytest.fixture
+def delivery(spark):
+    """Makes a zip of county 'a' from its day and its records of account, code and longitude, beside a cut one."""
+
+    def make(day, *records):
+        files = gis_files.layer("lots", ["ACCT", "USE"], [(cells, [lot(x)]) for *cells, x in records])
+        zips = [(f"a{day}.zip", "a", gis_files.zipped(files)), ("cut.zip", "far", b"PK")]
+        fetched = datetime(2024, 3, day, tzinfo=UTC)
+        return frame(spark, "source_archives", [(name, "parcel", src, fetched, data) for name, src, data in zips])
+
+    return make
+
+
 def lot(x, side=0.001):
     return box(x, 0.1, x + side, 0.1 + side)[::-1]
 
@@ -53,6 +84,20 @@ def test_the_layer_equals_a_build_from_all_that_is_left(run, truth, updated):
     assert_same(run(upkeep.parcel_layer_upkeep), expected, relative=1e-7)
 
 
+def test_the_preview_counts_the_parcels_of_both_builds(run, truth, updated):
+    before, after = (Counter(parcel.src for parcel in built.layer) for built in (truth, updated))
+    arrived = Counter(parcel.src for parcel in updated.layer if parcel.archive_name)
+    counties = run(upkeep.layer_change_preview).where("parcels_before + parcels_after > 0")
+    expected = [(src, before[src], arrived[src], after[src]) for src in before | after]
+    assert_same(counties.select("src", "parcels_before", "arrived", "parcels_after"), expected)
+
+
+def test_the_changed_layer_keeps_its_rules(run, updated):
+    found = run(upkeep.stored_layer_audit).collect()
+    assert [row for row in found if row.faults] == [] and len({row.rule for row in found}) == 6
+    assert {row.src: row.examined for row in found if row.rule == "weight"} == Counter(p.src for p in updated.layer)
+
+
 def test_deliveries_may_land_in_any_order_and_after_the_withdrawals(spark, data_dir, updated, warehouse, tmp_path):
     build_parcel_layer(study := Study(spark, data_dir), warehouse)
     upkeep.update_layer(warehouse, study.sources, withdrawn=study.sources.where(upkeep.WITHDRAWN))
@@ -95,25 +140,7 @@ def test_reports_follow_and_a_second_refresh_changes_nothing(spark, data_dir, tr
     assert max(folder.iterdir(), key=lambda file: file.stat().st_mtime_ns) == folder / "index.txt"
 
 
-def test_displaced_duplicates_return_and_other_counties_keep_their_files(spark, warehouse, monkeypatch):
-    # County 'a' displaces the accounts 1 and 2 of 'm', the latter by a farm. 'far' has a tract to itself.
-    shapes = [(1, "a", "1", "A1", 0.1), (2, "a", "2", "A1", 0.2, 0.01), (3, "a", "3", "A1", 0.3)]
-    shapes += [(4, "m", "1", "A2", 0.1), (5, "m", "2", "B1", 0.2, 0.01), (6, "far", "6", "A1", 1.5)]
-    settings = {"active": True, "id_field": "acct", "use_code_field": "use"}
-    study = Study(
-        spark,
-        county_sources=frame(spark, "county_sources", [settings | {"src": src} for src in ("a", "m", "far")]),
-        parcel_shapes=frame(spark, "parcel_shapes", [(*shape[:4], [[lot(*shape[4:])]]) for shape in shapes]),
-        roll_lines=frame(spark, "roll_lines", []),
-        tract_shapes=frame(spark, "tract_shapes", [(f"t{x}", "", "", [[box(x, 0, x + 1, 1)]]) for x in (0, 1)]),
-    )
-
-    def delivery(day, *records):
-        files = gis_files.layer("lots", ["ACCT", "USE"], [(cells, [lot(x)]) for *cells, x in records])
-        zips = [(f"a{day}.zip", "a", gis_files.zipped(files)), ("cut.zip", "far", b"PK")]
-        fetched = datetime(2024, 3, day, tzinfo=UTC)
-        return frame(spark, "source_archives", [(name, "parcel", src, fetched, data) for name, src, data in zips])
-
+def test_displaced_duplicates_return_and_other_counties_keep_their_files(study, delivery, warehouse, monkeypatch):
     def layer():
         return warehouse.read("parcels").selectExpr("src", "int(tax_id)", "use_code", "tract_pct", "geom[0][0][0].x")
 
@@ -127,6 +154,8 @@ def test_displaced_duplicates_return_and_other_counties_keep_their_files(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "extend", stop_before_the_reserve)
         upkeep.update_layer(warehouse, study.sources, delivery(9, ("1", "F1", 0.1), ("7", "B7", 0.7), ("7", "A7", 0.7)))
+    with pytest.raises(ValueError, match="stopped halfway"):
+        upkeep.preview_update(warehouse, study.sources)
     upkeep.update_layer(warehouse, study.sources, delivery(2, ("1", "A9", 0.1)))
     assert_same(layer(), [("a", 3, "A1", 1 / 3, 0.3), ("a", 7, "B7", 1 / 3, 0.7), ("m", 1, "A2", 1 / 3, 0.1), far])
     assert_same(warehouse.read("rejected_parcel_archives").select("archive_name"), [("cut.zip",)])
@@ -144,6 +173,42 @@ def test_displaced_duplicates_return_and_other_counties_keep_their_files(spark,
     assert untouched and untouched == files_of(warehouse, "parcels", "far")
 
 
+def test_a_change_is_previewed_and_refused_if_it_loses_too_much(study, delivery, warehouse, tmp_path):
+    build_parcel_layer(study, warehouse)
+    stored = set(tmp_path.rglob("*"))
+    # Account 1 becomes a shop, 6 displaces the only parcel of 'far', and 7 comes twice.
+    zips = delivery(1, ("1", "F1", 0.1), ("6", "A1", 1.5), ("7", "A1", 0.7), ("7", "A2", 0.7))
+    expected = [("a", False, 3, 2, 1, 0, 2, 0, 1, 3), ("far", False, 0, 1, 0, 1, 0, 0, 0, 0)]
+    expected.append(("m", False, 0, 0, 0, 0, 0, 1, 0, 1))
+    assert_same(upkeep.preview_update(warehouse, study.sources, zips), expected)
+    assert set(tmp_path.rglob("*")) == stored
+
+    with pytest.raises(ValueError, match="would go: far from 1 to 0"):
+        upkeep.update_layer(warehouse, study.sources, zips, max_loss=0.5)
+    assert warehouse.next_version("parcels") == 1 and not warehouse.has("last_layer_change")
+    layer = upkeep.update_layer(warehouse, study.sources, zips, study.sources.where("src = 'far'"), max_loss=0)
+    assert_same(layer.groupBy("src").count(), [("a", 3), ("m", 1)])
+
+
+def test_the_audit_names_the_rows_that_break_each_rule(study, warehouse):
+    def faults():
+        return layer_verdicts(warehouse).where("NOT holds").select("rule", "shape_id", "tract")
+
+    build_parcel_layer(study, warehouse)
+    assert_same(faults(), [])
+    # The damage is made up for the test.
+    misplaced = warehouse.read("parcels").withColumn("tract", F.expr("if(shape_id = 3, NULL, tract)"))
+    warehouse.extend("parcels", misplaced)
+    warehouse.extend("reserve_parcels", warehouse.read("reserve_parcels", []), ["a"])
+    warehouse.replace("loaded_counties", warehouse.read("loaded_counties").where("src != 'far'"))
+    account = warehouse.read("reserve_parcels").where("shape_id = 4")
+    warehouse.extend("delivered_accounts", account.withColumns({"fetched_at": F.now(), "archive_name": F.lit("m.zip")}))
+    expected = [("tract", 3, None), ("weight", 3, None), ("weight", 1, "t0"), ("tract_land", None, "t0")]
+    assert_same(faults(), [*expected, ("place", 5, None), ("county", 6, "t1"), ("delivery", 4, None)])
+    weights = [("weight", "a", 2, 2, 1, "t0"), ("weight", "far", 1, 0, None, None)]
+    assert_same(audit_layer(warehouse).where("rule = 'weight'"), weights)
+
+
 def test_a_download_counts_only_with_its_roll(spark, warehouse):
     county = {"active": True, "has_roll": True, "id_pad": 13, "id_field": "acct"}
     rolls = [(src, f"{src}.txt", "narrow", 1, *roll_text("narrow", [("1", "A1", 1)])) for src in "ab"]
