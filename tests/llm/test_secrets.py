@@ -27,10 +27,10 @@ FRAGMENTS = ["token", "PassWD", "api_key", "to\N{KELVIN SIGN}en", "abcdef", "012
 FRAGMENTS += [*"=: \"'é\n%\\", "%3D", "&#0;"]
 
 
-def plain_spans(text):
-    """The findings in plain sight, by the patterns as they are defined."""
+def plain_spans(text, group=2):
+    """The findings in plain sight, by the patterns as they are defined. An assignment spans the given group."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -188,7 +188,7 @@ def test_counts_and_digests(spark, tmp_path, odd_documents):
     rows = [*odd_documents, *enumerate(texts, 100), (200, percent(ACCESS_KEY))]
     expected = []
     for doc_id, text in rows:
-        spans = plain_spans(text or "")
+        spans = plain_spans(text or "", group=0)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
@@ -196,6 +196,14 @@ def test_counts_and_digests(spark, tmp_path, odd_documents):
     assert unordered(queries.document_secrets(spark, write_documents(tmp_path, rows)).collect()) == unordered(expected)
 
 
+def test_a_listed_assignment_starts_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'é Token = "{"ab12" * 6}"'), (2, "secret: short"), (3, f"{SECRET} 50%25")]
+    found = queries.document_secrets(spark, write_documents(tmp_path, rows)).select("doc_id", "spans", "base_sha256")
+    listed = {1: "assign:2:35,hex:11:35", 2: "", 3: "assign:0:18"}
+    expected = [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listed.items()]
+    assert unordered(found.collect()) == unordered(expected)
+
+
 def test_redaction_changes_nothing_else(spark):
     rows = [(1, f"a token={'ab12' * 8} b {percent(ACCESS_KEY)}."), (2, ACCESS_KEY), (3, None), (None, ""), (5, "50%25")]
     redacted = redact_secrets(documents(spark, rows).selectExpr("*", "1 AS clean", "2 AS secrets"))
