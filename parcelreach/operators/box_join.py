@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.operators.geometry import with_bounding_box
 from parcelreach.operators.skew import salted_join
-from parcelreach.workspace import measured
+from parcelreach.workspace import measured, unsized
 
 VISITORS_PER_SLICE = 64
 
@@ -39,7 +39,7 @@ def leveled(boxes: DataFrame) -> Boxes:
     """Prepares rows that have a box for a join."""
     level = f"int(ceil(log({_LEVEL_FACTOR}, greatest(xmax - xmin, ymax - ymin, {_NARROWEST_CELL})))) AS level"
     rows, seen = measured(boxes.selectExpr("*", level), levels="collect_set(level)")
-    return Boxes(rows, sorted(seen["levels"]) or [0])
+    return Boxes(unsized(rows), sorted(seen["levels"]) or [0])
 
 
 def touching_boxes(left: Boxes, left_columns: Sequence[str], right: Boxes, right_columns: Sequence[str]) -> DataFrame:
