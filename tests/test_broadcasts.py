@@ -5,6 +5,7 @@ import re
 import pytest
 
 from parcelreach.operators.coverage import covered_share
+from parcelreach.operators.parcels import assign_tracts, tract_index
 from parcelreach.operators.spatial_join import BROADCAST_BYTES
 from parcelreach.schemas import GEOM
 from tests.support import plane
@@ -37,3 +38,10 @@ def test_detailed_outlines_meet_without_a_broadcast(stored):
     shares = covered_share(zones, "zone", covers)
     assert_same(shares, [(zone, 1.0) for zone in "012"], absolute=0.01)
     assert "level, cell_x, cell_y, slice" not in dict(broadcast_joins(shares))
+
+
+def test_the_many_tiles_of_a_small_file_of_tracts_are_not_broadcast(spark, stored):
+    tracts = tract_index(stored("geoid", [plane.box(x, 0, x + 0.4, 0.4) for x in range(5)]))
+    placed = assign_tracts(spark.range(30_000).selectExpr("id", "id % 5 + 0.2D AS x", "0.2D AS y"), tracts)
+    assert_same(counts := placed.groupBy("tract").count(), [(tract, 6000) for tract in "01234"])
+    assert ("cell", "Left") not in broadcast_joins(counts)
