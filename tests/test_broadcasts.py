@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from parcelreach.operators.access import catchments, reach_index
 from parcelreach.operators.coverage import covered_share
 from parcelreach.operators.parcels import assign_tracts, tract_index
 from parcelreach.operators.spatial_join import BROADCAST_BYTES
@@ -45,3 +46,10 @@ def test_the_many_tiles_of_a_small_file_of_tracts_are_not_broadcast(spark, store
     placed = assign_tracts(spark.range(30_000).selectExpr("id", "id % 5 + 0.2D AS x", "0.2D AS y"), tracts)
     assert_same(counts := placed.groupBy("tract").count(), [(tract, 6000) for tract in "01234"])
     assert ("cell", "Left") not in broadcast_joins(counts)
+
+
+def test_the_many_tiles_of_a_few_catchments_are_not_broadcast(spark, stored):
+    index = reach_index(stored("opeid8", [plane.box(x / 64, 0, 0.4, 0.4) for x in range(5)]), "opeid8")
+    reached = catchments(spark.range(30_000).selectExpr("id", "0.2D AS x", "0.4D AS y"), index, ["opeid8"], border=True)
+    assert_same(counts := reached.groupBy("opeid8").count(), [(opeid8, 30_000) for opeid8 in "01234"])
+    assert ("cell", "Left") not in broadcast_joins(counts)
