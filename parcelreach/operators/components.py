@@ -7,14 +7,16 @@ number of passes is logarithmic in the size of the graph, whatever its diameter.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelreach.kernels.arrays import lowest_connected
+from parcelreach.operators.batches import Expansion, expand_rows
 from parcelreach.operators.skew import join_summary
-from parcelreach.workspace import measured, snapshot, temporary_snapshots
+from parcelreach.workspace import measured, snapshot, temporary_snapshots, unsized
 
 # The most links that one task is given to finish.
 LINKS_PER_TASK = 500_000
@@ -52,6 +54,26 @@ def with_component(rows: DataFrame, key: str, links: DataFrame, name: str) -> Da
     return rows.join(labels, key, "left").withColumn(name, F.coalesce(name, key))
 
 
+def label_links(links: DataFrame, first: str, second: str, name: str) -> DataFrame:
+    """Adds the lowest node of each link's component as ``name``. ``first`` and ``second`` are SQL for its bigint nodes.
+
+    Each batch is contracted to its connected pieces, and only pieces that share a node go through the passes. Any order
+    gives the same labels, but if neighbouring links come together, few such pieces are left.
+    """
+    ended = links.selectExpr("*", f"{first} AS _first", f"{second} AS _second")
+    pieces = unsized(snapshot(expand_rows(ended, _connected_pieces, links.columns, "_piece bigint", LINKS_PER_TASK)))
+    ends = pieces.selectExpr("_piece", f"explode(array({first}, {second})) AS node")
+    meetings = ends.groupBy("node").agg(F.expr("collect_set(_piece) AS met")).where("size(met) > 1")
+    return with_component(pieces, "_piece", meetings.selectExpr("explode(met)", "array_min(met)"), name).drop("_piece")
+
+
+def _connected_pieces(links: pa.RecordBatch) -> Expansion:
+    """The lowest node that the batch connects each of its links with."""
+    nodes, ends = np.unique(np.concatenate([links["_first"], links["_second"]]), return_inverse=True)
+    first, second = ends.reshape(2, -1)
+    return np.arange(len(first)), {"_piece": pa.array(nodes[lowest_connected(first, second, len(nodes))[first]])}
+
+
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     around = links.selectExpr(
         "stack(4, node, component, component, node, node, node, component, component) AS (node, neighbour)"

@@ -1,7 +1,8 @@
 """Merging shapes of one ``use_class`` that share a side into districts, and tracing their outlines.
 
-With every ring turned to keep its land on the left, a shared side occurs once in each direction and cancels in an
-aggregation, however large the district. The sides that are left form chains, each of which is traced by itself.
+With every ring turned to keep its land on the left, a shared side occurs once in each direction and cancels in a sum,
+however large the district. The sides that are left form chains, each of which is traced by itself. Sides are shuffled
+into map order, so that most chains are found within one batch.
 """
 
 from typing import NamedTuple
@@ -15,13 +16,15 @@ from parcelreach.functions.geo import outline_key
 from parcelreach.kernels.chains import trace_chains
 from parcelreach.kernels.shapes import Shapes
 from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
-from parcelreach.operators.components import with_component
+from parcelreach.operators.components import label_links, with_component
 from parcelreach.operators.outlines import assemble_polygons, with_shell
-from parcelreach.operators.skew import join_summary, spread
+from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
 from parcelreach.workspace import checkpoint, in_parallel
 
 _SIDE = ["x0", "y0", "x1", "y1"]
+# Sides are sorted by map cells, which are large enough to hold most chains whole.
+_CELLS_PER_DEGREE = 16
 
 
 class Districts(NamedTuple):
@@ -43,18 +46,15 @@ def trace_districts(repaired: DataFrame) -> Districts:
     sides = expand_rows(
         lots, _directed_sides, ["lot", "use_class"], "x0 double, y0 double, x1 double, y1 double, way bigint"
     )
-    sides = checkpoint(sides)
-
-    tallies = "min(lot) AS lowest", "count(*) AS lots", "sum(way) AS net"
-    shared = checkpoint(sides.groupBy("use_class", *_SIDE).agg(*map(F.expr, tallies)))
-    links = join_summary(sides, shared.where("lots > 1"), ["use_class", *_SIDE]).select("lot", "lowest")
+    tallied = checkpoint(_tally(sides).where("lot != lowest OR net != 0"))
+    links = tallied.where("lot != lowest").select("lot", "lowest")
     # Ends whose hashes collide merely share a chain. So do districts that touch at a corner, until they are told apart.
-    ends = (f"xxhash64(use_class, x{end}, y{end}) AS end{end}" for end in "01")
-    borders = shared.where("net != 0").selectExpr("lowest AS lot", *_SIDE, "net", *ends)
+    ends = [f"xxhash64(use_class, x{end}, y{end})" for end in "01"]
+    borders = tallied.where("net != 0").select("lot", "use_class", *_SIDE, "net")
     districts, chained = in_parallel(
         repaired.sparkSession,
         lambda: checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id")),
-        lambda: with_component(borders, "end0", borders.select("end0", "end1"), "chain"),
+        lambda: label_links(borders, *ends, "chain"),
     )
     rings = (
         spread(chained.join(districts.select("lot", "district_id"), "lot"), "chain", "district_id")
@@ -73,10 +73,23 @@ def dissolve(repaired: DataFrame) -> DataFrame:
     return totals.join(assemble_polygons(rings).withColumnRenamed("part", "district_id"), "district_id", "left")
 
 
+def _tally(sides: DataFrame) -> DataFrame:
+    """The sides in map order, each with the ``lowest`` lot that has it. One row of that lot has the ``net`` of ways."""
+    # Spark normalises a window's doubles and would shuffle again for them, so the ranges are of whole numbers.
+    key = ["cell", "use_class", "strip"]
+    cell = ", ".join(f"rint({axis}0 * {_CELLS_PER_DEGREE})" for axis in "xy")
+    ordered = sides.selectExpr("*", f"hash({cell}) AS cell", "floor(x0 * 1e9) AS strip").repartitionByRange(*key)
+    alike = f"PARTITION BY {', '.join(key + _SIDE)} ORDER BY lot"
+    whole = f"OVER ({alike} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    net = f"if(row_number() OVER ({alike}) = 1, sum(way) {whole}, 0) AS net"
+    return ordered.selectExpr("lot", "use_class", *_SIDE, f"min(lot) {whole} AS lowest", net)
+
+
 def _directed_sides(batch: pa.RecordBatch) -> Expansion:
     """Each side of sound rings from its lower to its higher end, with ``way`` 1 if the land is then on its left."""
     shapes = Shapes(batch["geom"])
-    x, y, following = shapes.x, shapes.y, shapes.next
+    # Adding 0 turns -0 into 0, so that equal sides are spelled alike.
+    x, y, following = shapes.x + 0.0, shapes.y + 0.0, shapes.next
     turning = np.sign(shapes.ring_sum((x + x[following] - 2 * x[shapes.ring_start]) * (y[following] - y)))
     land_on_left = np.where(shapes.is_shell, turning, -turning).astype(np.int64)
     start = np.flatnonzero((x != x[following]) | (y != y[following]))

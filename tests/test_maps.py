@@ -4,9 +4,11 @@ import json
 import math
 import random
 from itertools import product
+from unittest import mock
 
 import pytest
 
+from parcelreach.operators.components import connected_components
 from parcelreach.operators.districts import dissolve
 from parcelreach.operators.maps import page_manifests, tile_features, with_outline_fault, with_tile_file
 from parcelreach.operators.outlines import repair_polygons
@@ -115,6 +117,14 @@ def test_a_large_district_with_scattered_ids_becomes_one_square(spark):
     assert_same(districts, [(0, "A", 4900, 4900.0, [[plane.box(0, 0, 70, 70)]])])
 
 
+def test_the_sides_of_small_districts_are_chained_without_passes_over_all_of_them(spark):
+    lots = [[[plane.box(x, y, x + 1 / 64, y + 1 / 64)]] for x, y in product(range(10), repeat=2)]
+    with mock.patch("parcelreach.operators.components.connected_components", wraps=connected_components) as passes:
+        districts = dissolved(spark, [("A", lot) for lot in lots])
+    assert_same(districts, [(i, "A", 1, 1 / 4096, lot) for i, lot in enumerate(lots)])
+    assert sum(call.args[0].count() for call in passes.call_args_list) < len(lots)
+
+
 def test_scattered_lots_dissolve_into_sound_rings_around_just_their_land(spark):
     grid = list(product(range(16), repeat=2))
     places = random.Random(1).sample(grid, 150)
