@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelreach.functions.geo import box_geohash, geohash
 from parcelreach.operators.box_join import boxed, touching_boxes, touching_pairs
-from parcelreach.operators.components import connected_components
+from parcelreach.operators.components import connected_components, label_links
 from parcelreach.operators.parcels import area_weights
 from parcelreach.operators.spatial_join import BROADCAST_BYTES, POINTS_PER_SLICE, PolygonIndex
 from parcelreach.schemas import GEOM
@@ -103,6 +103,15 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, links_per_
     assert_same(connected_components(table, links_per_task), expected.items())
 
 
+@pytest.mark.parametrize("order", ["a", "hash(a, b)"])
+def test_links_get_the_lowest_node_of_their_component_across_batches(spark, configure, order):
+    links = [(i, i + 1) for i in range(300) if i % 70] + [(-5, i) for i in range(400, 500)] + [(900, 900), (2, 3)]
+    table = frame(spark, "a bigint, b bigint", links).orderBy(F.expr(order))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    lowest = components({node for link in links for node in link}, links)
+    assert_same(label_links(table, "a", "b", "chain"), [(a, b, lowest[a]) for a, b in links])
+
+
 def test_geohashes_at_cell_edges_and_out_of_range(spark):
     edges = [0.0, -0.0, 45.0, -90.0, 90.0, 180.0, -181.0, 1e300, -5e-324, 45 / 2**20, 45 / 2**20 * (1 - 2**-53), 21.37]
     points = frame(spark, "x double, y double", product(edges, edges))
