@@ -1,20 +1,27 @@
 """Working out the layout of an undocumented tax roll from the account numbers on the county's shapes."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelreach.functions.accounts import LAYER_CODES, account_number, use_code
 from parcelreach.functions.text import trim_space
 from parcelreach.operators.rolls import CSV_FIELDS, IS_REPORT_HEADER, REPORT_CODES_MARKERS
-from parcelreach.operators.skew import join_summary
-from parcelreach.workspace import checkpoint, measured
+from parcelreach.operators.skew import join_summary, spread
+from parcelreach.workspace import checkpoint, measured, snapshot
 
 # Shorter numbers turn up everywhere by chance.
 MIN_ID_DIGITS = 5
 # What a land-use code looks like: a class letter, a digit and perhaps a suffix.
 CODE_PATTERN = "[A-Za-z][0-9][A-Za-z]?"
+# About the most numbers that one task looks up among the ids.
+NUMBERS_PER_TASK = 250_000
 
 _FILE = ("src", "file_name")
+_EXTENT = ("sum(hits) AS hits", "min(start) AS start", "max(end) AS end")
 
 
 def known_ids(shapes: DataFrame, min_digits: int = MIN_ID_DIGITS) -> DataFrame:
@@ -45,7 +52,7 @@ def id_end_offsets(lines: DataFrame, ids: DataFrame, marker: str) -> DataFrame:
     return offsets.groupBy("src", "end_offset").agg(F.expr("sum(count) AS hits"))
 
 
-def infer_layouts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+def infer_layouts(lines: DataFrame, ids: DataFrame, numbers_per_task: int = NUMBERS_PER_TASK) -> DataFrame:
     """Proposes the settings of each roll file from its text alone.
 
     ``format`` is 'report', 'tab', 'csv' or 'fixed'. The id is wherever most of the county's known ids occur,
@@ -60,14 +67,14 @@ def infer_layouts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     fields, fixed = checkpoint(_delimited_cells(rows)), rows.where("format = 'fixed'")
 
     numbers = fields.union(_number_cells(fixed)).withColumn("account", account_number("token"))
-    accounts = numbers.join(ids, ["src", "account"], "left_semi")
     words = fields.union(_tokens(fixed, CODE_PATTERN, *_FILE).selectExpr("*", "start + length(token)"))
     codes = words.where(use_code("token").rlike(rf"^{CODE_PATTERN}\z"))
     proposed = files
     # A count of rooms equals a short id too, but only a few different ones. And only the real codes are mostly homes.
-    supports = F.expr("count(DISTINCT account)"), F.count_if(use_code("token").rlike(LAYER_CODES))
-    for name, evidence, support in zip(("id", "code"), (accounts, codes), supports):
-        proposed = proposed.join(_likeliest_place(evidence, support).toDF("file_name", name), "file_name", "left")
+    accounts = _aligned(_known_numbers(numbers, ids, numbers_per_task), "account").withColumn("typical", F.lit(1))
+    codes = _aligned(codes.withColumns({"is_home": use_code("token").rlike(LAYER_CODES), "hits": F.lit(1)}), "is_home")
+    for name, evidence in (("id", accounts), ("code", codes.selectExpr("*", "if(is_home, hits, 0) AS typical"))):
+        proposed = proposed.join(_likeliest_place(evidence).toDF("file_name", name), "file_name", "left")
     return proposed.selectExpr(
         "src",
         "file_name",
@@ -146,9 +153,34 @@ def _number_cells(lines: DataFrame) -> DataFrame:
     return cuts.selectExpr(*_FILE, f"inline(if({is_new}, array({head}, {tail}), array({head})))")
 
 
-def _likeliest_place(cells: DataFrame, support: Column) -> DataFrame:
-    """Per file, the span of the cells that most often start, or end, at one place: a field is aligned either way."""
-    summary = "count(*) AS hits", "min(start) AS start", "max(end) AS end"
-    aligned = cells.selectExpr("*", "explode(array(start, -end)) AS edge")
-    places = aligned.groupBy("file_name", "edge").agg(support.alias("typical"), *map(F.expr, summary))
+def _known_numbers(numbers: DataFrame, ids: DataFrame, numbers_per_task: int) -> DataFrame:
+    """The ``hits`` of each ``account`` of the county's own at each place, partitioned by account.
+
+    Numbers compress to a few bytes each, so tasks are sized by their count and not by the bytes of a shuffle.
+    """
+    cells = numbers.select(*_FILE, "account", "start", "end")
+    tallies = cells.mapInArrow(_count_repeats, StructType([*cells.schema]).add("hits", "long"))
+    tallies, seen = measured(tallies, snapshot, size="count(*)")
+    tasks = -(-seen["size"] // numbers_per_task)
+    owners = spread(ids, "account", at_least=tasks).groupBy("account").agg(F.collect_set("src").alias("counties"))
+    matches = spread(tallies, "account", at_least=tasks).join(owners.hint("merge"), "account")
+    return matches.where("array_contains(counties, src)")
+
+
+def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct rows with their ``hits``, so that a number on every line doesn't crowd one task."""
+    for batch in batches:
+        counts = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "hits"}).to_batches()
+
+
+def _aligned(cells: DataFrame, by: str) -> DataFrame:
+    """Per file and value of ``by``, the cells that start, or end, at one ``edge``: a field is aligned either way."""
+    edged = cells.selectExpr("*", "explode(array(start, -end)) AS edge")
+    return edged.groupBy("file_name", "edge", by).agg(*map(F.expr, _EXTENT))
+
+
+def _likeliest_place(aligned: DataFrame) -> DataFrame:
+    """Per file, the span of the aligned cells at the edge where most of them are ``typical``."""
+    places = aligned.groupBy("file_name", "edge").agg(F.expr("sum(typical) AS typical"), *map(F.expr, _EXTENT))
     return places.groupBy("file_name").agg(F.expr("max_by(struct(hits, start, end), struct(typical, hits, edge))"))
