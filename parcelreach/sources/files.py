@@ -15,6 +15,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelreach.operators.batches import python_rows
 from parcelreach.operators.skew import spread
 from parcelreach.workspace import snapshot
 
@@ -174,14 +175,13 @@ def write_files(lines: DataFrame, folder: str, replace: bool = True, line_end: s
     uri, storage = root.uri, TaskStorage()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, content in groupby(rows, key=itemgetter(0)):
+        for name, content in groupby(python_rows(batches), key=itemgetter("file_name")):
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"{name!r} is not a path below the output folder.")
             if replace or not storage.has(f"{uri}/{name}"):
                 with storage.create(f"{uri}/{name}") as stream:
-                    for _, line in content:
-                        stream.write(line + line_end.encode())
+                    for row in content:
+                        stream.write(row["line"] + line_end.encode())
         return iter(())
 
     ordered = spread(lines, "file_name").sortWithinPartitions("file_name", "position")

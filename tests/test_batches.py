@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from parcelreach.operators.batches import map_rows, stream_rows
+from parcelreach.sources.files import write_files
 
 
 def peak_bytes(spark, step, batch):
@@ -34,3 +35,13 @@ def peak_bytes(spark, step, batch):
 def test_nested_rows_pass_through_python_a_few_at_a_time(spark, step):
     batch = pa.record_batch({"part": [{"uri": f"{i:500}", "size": i} for i in range(10_000)]})
     assert peak_bytes(spark, step, batch) < batch.nbytes / 4
+
+
+def test_files_are_written_without_a_copy_of_their_batch(spark, tmp_path):
+    batch = pa.record_batch({"file_name": ["a.zip"] * 2000, "line": [b"z" * 5000] * 2000})
+
+    def step(rows):
+        write_files(rows.selectExpr("*", "0 AS position"), str(tmp_path), line_end="")
+
+    assert peak_bytes(spark, step, batch) < batch.nbytes / 4
+    assert (tmp_path / "a.zip").stat().st_size == 2000 * 5000
