@@ -17,7 +17,7 @@ from parcelreach.plans.study import Study, stored_parcels
 from parcelreach.settings import STUDY_MINUTES
 from parcelreach.sources.merges import append_partials, lookup, upsert
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint, in_parallel, snapshot
+from parcelreach.workspace import checkpoint, in_parallel, snapshot, unsized
 
 ACCESS_COUNTS = "access_counts"
 CATCHMENTS = "catchment_weights"
@@ -81,7 +81,7 @@ def update_counts(study: Study, warehouse: Warehouse, minutes: Sequence[int] = (
     if changed != []:
         stamp = {"layer": F.lit(warehouse.next_version(PARCELS)), "basis": F.lit(_basis(warehouse, minutes))}
         warehouse.replace(SCENARIOS, reach.grid.withColumns(stamp))
-    return Reach(layer, *map(warehouse.read, (ACCESS_COUNTS, CATCHMENTS, SCENARIOS)))
+    return Reach(layer, warehouse.read(ACCESS_COUNTS), unsized(warehouse.read(CATCHMENTS)), warehouse.read(SCENARIOS))
 
 
 class ModeCounts:

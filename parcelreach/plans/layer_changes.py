@@ -6,6 +6,8 @@ their tracts are weighed again, and only the counties with a changed row are rew
 
 Several tables have to change together. So the change is first stored as rows of *moves*, each of which can be applied
 any number of times. A run that finds the last change unfinished finishes it before it starts its own.
+
+A change may hold whole counties, whose keys take next to no room in Parquet. So its rows enter joins ``unsized``.
 """
 
 from functools import partial, reduce
@@ -29,7 +31,7 @@ from parcelreach.plans.parcels import (
 )
 from parcelreach.sources.merges import lookup, partitions_of
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import in_parallel, snapshot
+from parcelreach.workspace import in_parallel, snapshot, unsized
 
 # The ways in which a move enters or leaves the layer, or fails to enter it. An arrival has no earlier place.
 _EFFECTS = {
@@ -79,7 +81,7 @@ def finish_change(warehouse: Warehouse) -> None:
     """Applies the stored change to every table that it concerns, unless that has been done."""
     if not (marker := unfinished_change(warehouse)):
         return
-    moves = warehouse.read(LAST_CHANGE)
+    moves = unsized(warehouse.read(LAST_CHANGE))
     steps = _apply_to_layer, _apply_to_reserve, _apply_to_accounts, _apply_to_counties
     in_layer, in_reserve, *_ = in_parallel(warehouse.spark, *(partial(step, warehouse, moves) for step in steps))
     _audit(warehouse, [*{*in_layer, *in_reserve}])
@@ -107,18 +109,18 @@ def _moves(warehouse: Warehouse, arrivals: DataFrame, events: DataFrame) -> Data
 
     Duplicates are looked for in all counties, but as a few numbers. Outlines are fetched only for those that move.
     """
-    arrivals, described = arrivals.select(*CANDIDATE_COLUMNS), (*PARCEL, *DUPLICATE, "use_code", "area")
+    arrivals, described = unsized(arrivals.select(*CANDIDATE_COLUMNS)), (*PARCEL, *DUPLICATE, "use_code", "area")
     held = stored_candidates(warehouse).select(*described, "tract", "place")
 
     def settle() -> tuple[DataFrame, DataFrame]:
         delivered, renewed = events.where("move = 'delivered'"), events.where("move != 'delivered'")
-        of_accounts = held.where(_in_counties(delivered)).join(delivered, list(ACCOUNT), "left_semi")
-        gone = snapshot(of_accounts.unionByName(held.where(_in_counties(renewed))))
+        of_accounts = held.where(_in_counties(delivered)).join(unsized(delivered), list(ACCOUNT), "left_semi")
+        gone = unsized(snapshot(of_accounts.unionByName(held.where(_in_counties(renewed)))))
         contested = gone.select(*DUPLICATE).union(arrivals.select(*DUPLICATE)).distinct()
         rivals = join_summary(held, contested, DUPLICATE, "left_semi").join(gone, list(PARCEL), "left_anti")
         field = snapshot(_stacked(rivals, arrivals.select(*described)))
         settled = parcels.with_place(field, "move").where("move IS DISTINCT FROM place")
-        return gone, snapshot(settled.select(*PARCEL, "tract", "place", "move").distinct())
+        return gone, unsized(snapshot(settled.select(*PARCEL, "tract", "place", "move").distinct()))
 
     (gone, movers), tracts = in_parallel(warehouse.spark, settle, lambda: stored_tracts(warehouse))
     homes = {PARCELS: "place = 'layer'", RESERVE: "place != 'layer'"}

@@ -30,7 +30,7 @@ from parcelreach.plans.rebuild import rebuild
 from parcelreach.plans.study import Study
 from parcelreach.sources.merges import lookup
 from parcelreach.sources.warehouse import Warehouse
-from parcelreach.workspace import checkpoint, in_parallel, snapshot
+from parcelreach.workspace import checkpoint, in_parallel, snapshot, unsized
 
 # The counties that the queries withdraw, as a condition on their settings.
 WITHDRAWN = "endswith(fips, '9')"
@@ -145,7 +145,7 @@ def _offered(
         (shapes, accounts), records = in_parallel(
             warehouse.spark,
             lambda: _due_shapes(warehouse, deliveries.account_shapes(sources)),
-            lambda: deliveries.home_records(sources),
+            lambda: unsized(deliveries.home_records(sources)),
         )
         arrivals, _ = in_parallel(
             warehouse.spark, lambda: _candidates(deliveries, shapes, records), lambda: store_rejections(deliveries, log)
@@ -159,13 +159,13 @@ def _due_shapes(warehouse: Warehouse, shapes: DataFrame) -> tuple[DataFrame, Dat
 
     The shapes get ids that rise with layer and record, so that they rank among their duplicates like any others.
     """
-    offered = snapshot(shapes.groupBy(*ACCOUNT).agg(F.expr(f"max({_EDITION}) AS newest")))
+    offered = unsized(snapshot(shapes.groupBy(*ACCOUNT).agg(F.expr(f"max({_EDITION}) AS newest"))))
     held = lookup(warehouse, DELIVERED_ACCOUNTS, offered, ACCOUNT).selectExpr(*ACCOUNT, f"{_EDITION} AS held")
     due = offered.join(held, list(ACCOUNT), "left").where("held IS NULL OR newest > held").select(*ACCOUNT, "newest.*")
     taken = stored_candidates(warehouse).where("archive_name IS NOT NULL").agg(F.max("shape_id")).first()[0]
     ordered = shapes.join(due, [*ACCOUNT, "archive_name"], "left_semi").orderBy("archive_name", "layer", "record_no")
     shape_id = F.monotonically_increasing_id() + (FIRST_DELIVERED_ID if taken is None else taken + 1)
-    return snapshot(parcels.possible_homes(ordered).withColumn("shape_id", shape_id)), due
+    return unsized(snapshot(parcels.possible_homes(ordered).withColumn("shape_id", shape_id))), due
 
 
 def _candidates(deliveries: Deliveries, shapes: DataFrame, records: DataFrame) -> DataFrame:

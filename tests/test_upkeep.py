@@ -229,3 +229,19 @@ def test_a_download_counts_only_with_its_roll(spark, warehouse):
     add_counties(Study(spark, roll_lines=frame(spark, "roll_lines", []), **inputs), warehouse, reloaded=["b"])
     layer = warehouse.read("parcels").select("src", "use_code", "record_no")
     assert_same(layer, [("a", "B1", 1), ("a", "A2", 2), ("a", "A3", 2), ("b", "A1", None)])
+
+
+def test_withdrawn_parcels_are_not_broadcast_for_the_size_of_their_file(study, warehouse, configure, monkeypatch):
+    build_parcel_layer(study, warehouse)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    extend, removals = warehouse.extend, []
+
+    def watched(table, rows, *others):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        removals.extend(line for line in plan.splitlines() if "LeftAnti" in line)
+        extend(table, rows, *others)
+
+    monkeypatch.setattr(warehouse, "extend", watched)
+    layer = upkeep.update_layer(warehouse, study.sources, withdrawn=study.sources.where("src = 'a'"))
+    assert_same(layer.select("shape_id"), [(4,), (5,), (6,)])
+    assert removals and not any("Broadcast" in join for join in removals)
