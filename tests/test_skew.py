@@ -13,6 +13,7 @@ from parcelreach.operators.clusters import density_clusters, facing_packs
 from parcelreach.operators.parcels import ACCOUNT, every_match, with_every_record
 from parcelreach.operators.proximity import settled_cells
 from parcelreach.operators.skew import salted_join
+from parcelreach.operators.spatial_join import BROADCAST_BYTES, PolygonIndex
 from parcelreach.schemas import GEOM
 from tests.support import plane
 from tests.support.frames import assert_same, frame
@@ -78,3 +79,13 @@ def test_only_the_crowded_cell_is_refined(spark):
     coarsest, *finer = (level.selectExpr("inline(points)") for level in settled_cells(places, sites, 3, 100))
     assert_same(coarsest.select("x", "y"), [(float(x), float(y)) for x, y in villages])
     assert sum(level.count() for level in finer) == len(town)
+
+
+def test_more_polygons_are_matched_by_more_tasks(spark, configure):
+    configure(BROADCAST_BYTES[0], 0)
+    configure("spark.parcelreach.tiles.bytesPerTask", 10_000)
+    count = 3 * max(8, spark.sparkContext.defaultParallelism)
+    polygons = frame(spark, f"name int, geom {GEOM}", [(x, [[plane.box(x, 0, x + 0.1, 0.1)]]) for x in range(count)])
+    matches = PolygonIndex(polygons).join(spark.range(count).selectExpr("id", "id + 0.05D AS x", "0.05D AS y"))
+    assert_same(matches.select("id", "name"), [(x, x) for x in range(count)])
+    assert matches.rdd.getNumPartitions() >= count
