@@ -5,7 +5,9 @@ import re
 import pytest
 
 from parcelreach.operators.access import catchments, reach_index
+from parcelreach.operators.census import attach_measures
 from parcelreach.operators.coverage import covered_share
+from parcelreach.operators.isochrones import campus_polygons
 from parcelreach.operators.parcels import assign_tracts, tract_index
 from parcelreach.operators.spatial_join import BROADCAST_BYTES
 from parcelreach.schemas import GEOM
@@ -53,3 +55,23 @@ def test_the_many_tiles_of_a_few_catchments_are_not_broadcast(spark, stored):
     reached = catchments(spark.range(30_000).selectExpr("id", "0.2D AS x", "0.4D AS y"), index, ["opeid8"], border=True)
     assert_same(counts := reached.groupBy("opeid8").count(), [(opeid8, 30_000) for opeid8 in "01234"])
     assert ("cell", "Left") not in broadcast_joins(counts)
+
+
+def test_the_many_measures_of_a_small_survey_file_are_not_broadcast(spark, stored, tmp_path):
+    cells = (f"'{i}' AS measure_{i}" for i in range(30))
+    spark.range(0, 1000, 1, 1).selectExpr("'US' || id AS geo_id", *cells).write.parquet(path := str(tmp_path / "rows"))
+    tracts = stored("geoid", [plane.box(0, 0, 1, 1)] * 3).selectExpr("*", "'07' AS statefp", "'001' AS countyfp")
+    census = attach_measures(tracts, spark.read.parquet(path)).select("tract", "measure_29")
+    assert_same(census, [(tract, 29.0) for tract in "012"])
+    assert not broadcast_joins(census)
+
+
+def test_neither_campuses_nor_their_polygons_are_broadcast_for_their_small_files(spark, stored, tmp_path):
+    listed = spark.range(0, 3000, 1, 1).selectExpr("1L AS unitid_ipeds", "string(id % 3) AS opeid8", "'main' AS kind")
+    listed.write.parquet(path := str(tmp_path / "campuses"))
+    ring = [(i / 1024, 0) for i in range(1024)] + [(1, 1), (0, 0)]
+    polygons = stored("opeid8", [ring] * 3).selectExpr("*", "bigint(size(geom)) AS unitid_ipeds")
+    joined = campus_polygons(spark.read.parquet(path), polygons)
+    counts = joined.selectExpr("kind", "size(geom[0][0]) AS vertices").groupBy("kind", "vertices").count()
+    assert_same(counts, [("main", len(ring), 3000)])
+    assert not broadcast_joins(counts)
