@@ -8,7 +8,7 @@ from parcelreach.operators.campuses import institutions, per_mode
 from parcelreach.operators.components import with_component
 from parcelreach.operators.skew import join_summary, salt_both, spread
 from parcelreach.operators.spatial_join import PolygonIndex
-from parcelreach.workspace import checkpoint, small_table, snapshot
+from parcelreach.workspace import checkpoint, small_table, snapshot, unsized
 
 # Gains within this fraction of the best count as equal to it.
 TIE_TOLERANCE = 1e-9
@@ -77,7 +77,7 @@ def greedy_cover(classes: DataFrame, picks: int) -> DataFrame:
     """
     chosen, rows, covered = [], [], 0.0
     for pick in range(1, picks + 1):
-        taken = classes.where(F.col("candidate").isin(chosen)).select("class")
+        taken = unsized(classes).where(F.col("candidate").isin(chosen)).select("class")
         gains = classes.join(taken, "class", "left_anti").groupBy("candidate").agg(F.expr("sum(people) AS gain"))
         leaders = gains.where("gain > 0").orderBy(F.desc("gain")).limit(_LEADERS).collect()
         if not leaders:

@@ -1,11 +1,13 @@
 """Rows that only look small in their compressed files must not be gathered on Spark's driver for a broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from parcelreach.operators.access import catchments, reach_index
 from parcelreach.operators.census import attach_measures
+from parcelreach.operators.competition import coverage_classes, greedy_cover
 from parcelreach.operators.coverage import covered_share
 from parcelreach.operators.isochrones import campus_polygons
 from parcelreach.operators.parcels import assign_tracts, tract_index
@@ -75,3 +77,13 @@ def test_neither_campuses_nor_their_polygons_are_broadcast_for_their_small_files
     counts = joined.selectExpr("kind", "size(geom[0][0]) AS vertices").groupBy("kind", "vertices").count()
     assert_same(counts, [("main", len(ring), 3000)])
     assert not broadcast_joins(counts)
+
+
+def test_the_land_that_earlier_picks_cover_is_not_broadcast_when_it_is_large(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    pairs = spark.range(1, 4096).selectExpr("id AS shape_id", "explode(sequence(0, 11)) AS candidate", "1D AS people")
+    classes = coverage_classes(pairs.where("bit_get(shape_id, candidate) = 1"))
+    with mock.patch.object(type(classes), "collect", autospec=True, side_effect=type(classes).collect) as collect:
+        picks = greedy_cover(classes, 4)
+    assert_same(picks, [(i + 1, i, 2048 / 2**i, 4096 - 2048 / 2**i) for i in range(4)])
+    assert not broadcast_joins(collect.call_args.args[0])
