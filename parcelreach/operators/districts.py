@@ -2,9 +2,12 @@
 
 With every ring turned to keep its land on the left, a shared side occurs once in each direction and cancels in a sum,
 however large the district. The sides that are left form chains, each of which is traced by itself. Sides are shuffled
-into map order, so that most chains are found within one batch.
+into map order, so that most chains are traced in the task that finds them. Only those that may go on in another map
+cell or batch are shuffled again.
 """
 
+from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -12,19 +15,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreach.functions.geo import outline_key
+from parcelreach.kernels.arrays import lowest_connected, nest, records, run_starts
 from parcelreach.kernels.chains import trace_chains
 from parcelreach.kernels.shapes import Shapes
+from parcelreach.operators import components
 from parcelreach.operators.batches import Expansion, apply_kernel, expand_rows
-from parcelreach.operators.components import label_links, with_component
 from parcelreach.operators.outlines import assemble_polygons, with_shell
 from parcelreach.operators.skew import spread
 from parcelreach.schemas import GEOM
-from parcelreach.workspace import checkpoint, in_parallel
+from parcelreach.workspace import checkpoint, in_parallel, snapshot, unsized
 
 _SIDE = ["x0", "y0", "x1", "y1"]
 # Sides are sorted by map cells, which are large enough to hold most chains whole.
 _CELLS_PER_DEGREE = 16
+# So many Arrow batches of sides are traced as one, which then holds most of its cells whole.
+_BATCHES_AT_ONCE = 8
+_FOUND = f"""
+    link struct<lot bigint, leader bigint, is_final boolean>,
+    border struct<lot bigint, use_class string, x0 double, y0 double, x1 double, y1 double, net bigint>,
+    traced struct<chain bigint, district_id bigint, rings {GEOM}>"""
 
 
 class Districts(NamedTuple):
@@ -40,29 +49,30 @@ def trace_districts(repaired: DataFrame) -> Districts:
     The totals are ``district_id`` (its lowest ``shape_id``), ``use_class``, ``parcels`` and ``area``. Identical
     outlines count as several parcels but add their area once.
     """
-    summary = "min(shape_id) AS lot", "count(*) AS parcels", "any_value(area) AS area", "any_value(geom) AS geom"
-    distinct = repaired.groupBy("use_class", outline_key().alias("outline")).agg(*map(F.expr, summary))
-    lots = checkpoint(distinct.drop("outline")).where("area > 0")
-    sides = expand_rows(
-        lots, _directed_sides, ["lot", "use_class"], "x0 double, y0 double, x1 double, y1 double, way bigint"
-    )
-    tallied = checkpoint(_tally(sides).where("lot != lowest OR net != 0"))
-    links = tallied.where("lot != lowest").select("lot", "lowest")
+    summary = "min(shape_id) AS lot", "count(*) AS parcels", "any_value(area) AS area"
+    lots = checkpoint(repaired.groupBy("use_class", "geom").agg(*map(F.expr, summary))).where("area > 0")
+    side_columns = "x0 double, y0 double, x1 double, y1 double, way bigint, is_astride boolean"
+    sides = expand_rows(lots, _directed_sides, ["lot", "use_class"], side_columns)
     # Ends whose hashes collide merely share a chain. So do districts that touch at a corner, until they are told apart.
     ends = [f"xxhash64(use_class, x{end}, y{end})" for end in "01"]
-    borders = tallied.where("net != 0").select("lot", "use_class", *_SIDE, "net")
-    districts, chained = in_parallel(
+    tallied = _tally(sides).selectExpr("*", f"{ends[0]} AS first", f"{ends[1]} AS second")
+    found = unsized(snapshot(tallied.mapInArrow(_trace_batches, _FOUND)))
+    links, borders, traced = (found.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in found.columns)
+    labels, chained = in_parallel(
         repaired.sparkSession,
-        lambda: checkpoint(with_component(lots.drop("geom"), "lot", links, "district_id")),
-        lambda: label_links(borders, *ends, "chain"),
+        lambda: unsized(components.connected_components(links.where("NOT is_final").drop("is_final"))),
+        lambda: components.label_links(borders, *ends, "chain"),
     )
     rings = (
-        spread(chained.join(districts.select("lot", "district_id"), "lot"), "chain", "district_id")
+        spread(_with_district(chained, labels), "chain", "district_id")
         .groupBy("chain", "district_id")
         .agg(F.expr("sort_array(collect_list(struct(x0, y0, x1, y1, net))) AS sides"))
-        .select("chain", "district_id", F.posexplode(F.flatten(apply_kernel(trace_chains, GEOM, "sides"))))
+        .select("chain", "district_id", apply_kernel(trace_chains, GEOM, "sides").alias("rings"))
+        .union(traced)
+        .selectExpr("chain", "district_id", "posexplode(flatten(rings))")
         .selectExpr("district_id AS part", "xxhash64(chain, pos) AS ring_id", "col AS ring")
     )
+    districts = _with_district(lots.drop("geom"), labels.union(links.where("is_final").drop("is_final")))
     totals = F.expr("sum(parcels) AS parcels"), F.expr("sum(area) AS area")
     return Districts(districts.groupBy("district_id", "use_class").agg(*totals), with_shell(rings))
 
@@ -73,6 +83,11 @@ def dissolve(repaired: DataFrame) -> DataFrame:
     return totals.join(assemble_polygons(rings).withColumnRenamed("part", "district_id"), "district_id", "left")
 
 
+def _with_district(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = rows.join(labels.toDF("lot", "district_id"), "lot", "left")
+    return labelled.withColumn("district_id", F.coalesce("district_id", "lot"))
+
+
 def _tally(sides: DataFrame) -> DataFrame:
     """The sides in map order, each with the ``lowest`` lot that has it. One row of that lot has the ``net`` of ways."""
     # Spark normalises a window's doubles and would shuffle again for them, so the ranges are of whole numbers.
@@ -82,11 +97,54 @@ def _tally(sides: DataFrame) -> DataFrame:
     alike = f"PARTITION BY {', '.join(key + _SIDE)} ORDER BY lot"
     whole = f"OVER ({alike} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     net = f"if(row_number() OVER ({alike}) = 1, sum(way) {whole}, 0) AS net"
-    return ordered.selectExpr("lot", "use_class", *_SIDE, f"min(lot) {whole} AS lowest", net)
+    lowest = f"if(way = 0, lot, min(lot) {whole}) AS lowest"
+    tallied = ordered.selectExpr("cell", "lot", "use_class", *_SIDE, "is_astride", lowest, net)
+    return tallied.where("lot != lowest OR net != 0 OR is_astride").sortWithinPartitions("cell", "use_class")
+
+
+def _trace_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``_trace_whole`` finds, in rows that each have one of the columns ``_FOUND``."""
+    for neighbours in batched(batches, _BATCHES_AT_ONCE):
+        found = _trace_whole(pa.concat_batches(neighbours))
+        for name, rows in found.items():
+            yield pa.record_batch({other: pa.nulls(len(rows), found[other].type) for other in found} | {name: rows})
+
+
+def _trace_whole(sides: pa.RecordBatch) -> dict[str, pa.StructArray]:
+    """The chains that can be ``traced`` from a stretch of tallied sides alone, and each ``border`` side of the others.
+
+    A ``link`` joins a lot to the lowest that the stretch connects it with. That ``is_final`` unless their district may
+    go on elsewhere: through a lot that is astride, or in the first or last cell and class, which may be incomplete.
+    """
+    lots, (lot, lowest) = np.unique([sides["lot"].to_numpy(), sides["lowest"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique([sides["first"].to_numpy(), sides["second"].to_numpy()], return_inverse=True)
+    values = {name: sides[name].to_numpy() for name in (*_SIDE, "net")}
+    is_border = values["net"] != 0
+    leaders, chains = lowest_connected(lot, lowest, len(lots)), lowest_connected(*ends[:, is_border], len(nodes))
+    district, chain = leaders[lot], chains[ends[0]]
+
+    group = np.cumsum(run_starts(sides["cell"].to_numpy(), np.asarray(sides["use_class"])))
+    unfinished = district[np.asarray(sides["is_astride"]) | (group == 1) | (group == group[-1])]
+    is_open = np.isin(chain, chains[ends[:, np.isin(district, unfinished)]])
+
+    whole = np.flatnonzero(is_border & ~is_open)
+    whole = whole[np.lexsort([key[whole] for key in reversed([chain, district, *values.values()])])]
+    starts = np.flatnonzero(run_starts(chain[whole], district[whole]))
+    rings = trace_chains(nest(records(**values).take(whole), np.append(starts, len(whole))))
+    links = records(lot=lots, leader=lots[leaders], is_final=~np.isin(leaders, unfinished))
+    return {
+        "link": links.filter(lots != lots[leaders]),
+        "border": records(lot=lots[district], use_class=sides["use_class"], **values).filter(is_border & is_open),
+        "traced": records(chain=nodes[chain[whole[starts]]], district_id=lots[district[whole[starts]]], rings=rings),
+    }
 
 
 def _directed_sides(batch: pa.RecordBatch) -> Expansion:
-    """Each side of sound rings from its lower to its higher end, with ``way`` 1 if the land is then on its left."""
+    """Each side of sound rings from its lower to its higher end, with ``way`` 1 if the land is then on its left.
+
+    A lot ``is_astride`` if it has vertices in several map cells. A side is sorted into the cell of its lower end. If it
+    ends in another, a side without length or way at that end tells that cell of it.
+    """
     shapes = Shapes(batch["geom"])
     # Adding 0 turns -0 into 0, so that equal sides are spelled alike.
     x, y, following = shapes.x + 0.0, shapes.y + 0.0, shapes.next
@@ -96,5 +154,11 @@ def _directed_sides(batch: pa.RecordBatch) -> Expansion:
     end = following[start]
     ascends = (x[start] < x[end]) | ((x[start] == x[end]) & (y[start] < y[end]))
     low, high = np.where(ascends, start, end), np.where(ascends, end, start)
-    values = x[low], y[low], x[high], y[high], np.where(ascends, 1, -1) * land_on_left[shapes.vertex_ring[start]]
-    return shapes.vertex_shape[start], {name: pa.array(column) for name, column in zip([*_SIDE, "way"], values)}
+    way = np.where(ascends, 1, -1) * land_on_left[shapes.vertex_ring[start]]
+
+    cell, owner = np.rint(np.array([x, y]) * _CELLS_PER_DEGREE), shapes.vertex_shape
+    astride = owner[run_starts(*cell) & ~run_starts(owner)]
+    beyond = high[(cell[:, low] != cell[:, high]).any(axis=0)]
+    low, high, way = np.append(low, beyond), np.append(high, beyond), np.append(way, np.zeros_like(beyond))
+    values = x[low], y[low], x[high], y[high], way, np.isin(owner[low], astride)
+    return owner[low], {name: pa.array(column) for name, column in zip([*_SIDE, "way", "is_astride"], values)}

@@ -18,7 +18,7 @@ from parcelreach.kernels.chains import walk_chains
 from parcelreach.kernels.measures import screen
 from parcelreach.operators.batches import apply_kernel
 from parcelreach.schemas import GEOM
-from parcelreach.workspace import snapshot, temporary_snapshots
+from parcelreach.workspace import checkpoint, snapshot, temporary_snapshots
 
 _SIDE = ("part", "cell", "grain", "low", "high")
 _EXTENT = "greatest({0}high.x - {0}low.x, abs({0}high.y - {0}low.y))"
@@ -74,12 +74,15 @@ def with_shell(rings: DataFrame) -> DataFrame:
         F.expr("count_if(area > 0) AS shells"),
         F.expr("any(area < 0) AS has_holes"),
     )
-    ranked = rings.join(holed := snapshot(summary.where("has_holes").drop("has_holes")), "part", "left")
-    if holed.where("shells > 1").isEmpty():
-        return ranked.selectExpr(*rings.columns, "if(area < 0, largest, ring_id) AS shell_id")
-    doubtful = ranked.where("shells > 1 AND ring_id != largest")
-    shell_id = "if(area < 0, coalesce(nearest, largest), ring_id) AS shell_id"
-    return ranked.join(_nearest_shells(doubtful), ["part", "ring_id"], "left").selectExpr(*rings.columns, shell_id)
+    holed = snapshot(summary.where("has_holes").drop("has_holes"))
+    # A shell is its own, so only holes are shuffled to learn theirs.
+    shells = rings.where("(area < 0) IS NOT TRUE").withColumn("shell_id", F.col("ring_id"))
+    holes = rings.where("area < 0").join(holed, "part", "left")
+    if (several := holed.where("shells > 1")).isEmpty():
+        return shells.union(holes.select(*rings.columns, "largest"))
+    doubtful = checkpoint(rings.join(snapshot(several), "part").where("ring_id != largest"))
+    holes = holes.join(_nearest_shells(doubtful), ["part", "ring_id"], "left")
+    return shells.union(holes.select(*rings.columns, F.coalesce("nearest", "largest")))
 
 
 def assemble_polygons(rings: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from unittest import mock
 
 import pytest
 
+from parcelreach.operators.batches import expand_rows
 from parcelreach.operators.components import connected_components
-from parcelreach.operators.districts import dissolve
+from parcelreach.operators.districts import dissolve, trace_districts
 from parcelreach.operators.maps import page_manifests, tile_features, with_outline_fault, with_tile_file
 from parcelreach.operators.outlines import repair_polygons
 from parcelreach.plans import maps
@@ -125,6 +126,32 @@ def test_the_sides_of_small_districts_are_chained_without_passes_over_all_of_the
     assert sum(call.args[0].count() for call in passes.call_args_list) < len(lots)
 
 
+def test_districts_within_one_map_cell_are_traced_without_shuffling_their_sides_again(spark):
+    step, places = 1 / 256, list(product(range(20), repeat=2))
+    pairs = [("A", [[plane.box(x + i * step, y, x + (i + 1) * step, y + step)]]) for x, y in places for i in (0, 1)]
+    with mock.patch("parcelreach.operators.components.expand_rows", wraps=expand_rows) as chaining:
+        districts = dissolved(spark, pairs)
+    outlines = [[[plane.box(x, y, x + 2 * step, y + step)]] for x, y in places]
+    assert_same(districts, [(2 * i, "A", 2, 2 * step**2, outline) for i, outline in enumerate(outlines)])
+    assert chaining.call_args.args[0].count() < len(places)
+
+
+@pytest.mark.parametrize("batch_rows", [40, 10_000])
+def test_rings_and_their_ids_do_not_depend_on_where_map_cells_and_batches_end(spark, configure, batch_rows):
+    chance = random.Random(2)
+    places = chance.sample(list(product(range(-30, 30), repeat=2)), 1800)
+    boxes = [[plane.box(x / 256, y / 256, (x + 1) / 256, (y + 1) / 256)] for x, y in places]
+    # Some lots have two parts, which mostly lie in different cells.
+    geoms = [[box] for box in boxes[60:]] + [boxes[i : i + 2] for i in range(0, 60, 2)]
+    shapes = lots(spark, [(chance.choice("AAB"), geom) for geom in geoms]).selectExpr("*", "size(geom) / 65536 AS area")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    # With the whole map in one cell, and two classes, no task can tell that it holds a district whole.
+    with mock.patch("parcelreach.operators.districts._CELLS_PER_DEGREE", 1):
+        expected = trace_districts(shapes)
+    for rows, wanted in zip(trace_districts(shapes), expected):
+        assert_same(rows, wanted)
+
+
 def test_scattered_lots_dissolve_into_sound_rings_around_just_their_land(spark):
     grid = list(product(range(16), repeat=2))
     places = random.Random(1).sample(grid, 150)
